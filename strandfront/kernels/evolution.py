@@ -1,0 +1,140 @@
+"""One evolutionary run, whose population is small by definition.
+
+A solver is a way to breed and one of the library's selections. It takes a ``Search`` and the scored
+starting designs, and returns the final ones.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+from strandfront.functions.formulas import Formulas
+from strandfront.kernels.dominance import front_ranks
+from strandfront.kernels.fitness import crowding, population_terms
+from strandfront.kernels.survival import stepwise_survivors, strength_survivors
+from strandfront.kernels.thinning import thin_by_load
+
+# The usual settings: the chance to cross a pair, and the distribution index of crossover and mutation.
+CROSSOVER_CHANCE = 0.9
+DISTRIBUTION_INDEX = 20
+# Differential evolution: the chance to change a variable, and the weight of the difference.
+DIFFERENTIAL_CHANCE = 0.1
+DIFFERENTIAL_WEIGHT = 0.5
+
+
+@dataclass(frozen=True)
+class Designs:
+    variables: np.ndarray
+    objectives: np.ndarray
+    violation: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.violation)
+
+    def __getitem__(self, rows) -> "Designs":
+        return Designs(*(array[rows] for array in vars(self).values()))
+
+    def __add__(self, other: "Designs") -> "Designs":
+        return Designs(*map(np.concatenate, zip(vars(self).values(), vars(other).values())))
+
+    @property
+    def criteria(self) -> np.ndarray:
+        masked = np.where(self.violation[:, None] < 0, np.finfo(float).max, self.objectives)
+        return np.column_stack([masked, -self.violation])
+
+
+@dataclass
+class Search:
+    """A problem, a random stream, and the number of evaluations that are left."""
+
+    formulas: Formulas
+    low: np.ndarray
+    high: np.ndarray
+    random: np.random.Generator
+    budget: int
+
+    def uniform(self, count: int) -> np.ndarray:
+        return self.random.uniform(self.low, self.high, (count, len(self.low)))
+
+    def score(self, variables: np.ndarray) -> Designs:
+        """Score as many designs as the budget allows. One without finite scores is as infeasible as can be."""
+        variables = variables[: self.budget].clip(self.low, self.high)
+        self.budget -= len(variables)
+        with np.errstate(all="ignore"):
+            objectives = np.column_stack(self.formulas.objectives(list(variables.T), np))
+            shortfalls = (np.minimum(value, 0) for value in self.formulas.constraints(list(variables.T), np))
+            violation = sum(shortfalls, np.zeros(len(variables)))
+        undefined = ~np.isfinite(objectives.sum(axis=1) + violation)
+        objectives[undefined], violation[undefined] = 0, np.finfo(float).min
+        return Designs(variables, objectives, violation)
+
+    def breed(self, mothers: np.ndarray, fathers: np.ndarray) -> np.ndarray:
+        """One child per pair, by simulated binary crossover and then polynomial mutation."""
+        crossing, side, spread, mutating, step = self.random.random((5, *mothers.shape))
+        power = 1 / (DISTRIBUTION_INDEX + 1)
+        factor = np.where(spread < 0.5, 2 * spread, 0.5 / (1 - spread)) ** power
+        blend = (mothers + fathers + np.sign(side - 0.5) * factor * (mothers - fathers)) / 2
+        crossed = (crossing < 0.5) & (self.random.random((len(mothers), 1)) < CROSSOVER_CHANCE)
+        shift = np.sign(step - 0.5) * (1 - (1 - abs(2 * step - 1)) ** power) * (self.high - self.low)
+        return np.where(crossed, blend, mothers) + shift * (mutating < 1 / len(self.low))
+
+
+def _by_rank_and_crowding(designs: Designs, keep: int) -> np.ndarray:
+    ranks, isolation = front_ranks(designs.criteria), np.zeros(len(designs))
+    for rank in range(np.sort(ranks)[keep - 1] + 1):
+        isolation[ranks == rank] = crowding(designs.objectives[ranks == rank])
+    return np.lexsort((-isolation, ranks))[:keep]
+
+
+def _by_strength(designs: Designs, keep: int) -> np.ndarray:
+    fitness, kept = strength_survivors(designs.criteria, designs.objectives, keep)
+    return np.flatnonzero(kept)[np.argsort(fitness[kept])]
+
+
+def _by_indicator(designs: Designs, keep: int) -> np.ndarray:
+    feasible = np.flatnonzero(designs.violation == 0)
+    if len(feasible) <= keep:
+        return np.argsort(-designs.violation)[:keep]
+    terms = population_terms(designs.objectives[feasible], designs.objectives[feasible])
+    kept = thin_by_load(terms, keep)
+    return feasible[kept][np.argsort(terms[np.ix_(kept, kept)].sum(axis=0))]
+
+
+def _genetic(select: Callable[[Designs, int], np.ndarray]) -> Callable[[Search, Designs], Designs]:
+    """A generational solver. ``select`` returns the survivors best first, so the earlier wins a tournament."""
+
+    def solve(search: Search, parents: Designs) -> Designs:
+        size = len(parents)
+        parents = parents[select(parents, size)]
+        while search.budget:
+            mothers, fathers = search.random.integers(size, size=(2, 2, size)).min(axis=0)
+            pool = parents + search.score(search.breed(parents.variables[mothers], parents.variables[fathers]))
+            parents = pool[select(pool, size)]
+        return parents
+
+    return solve
+
+
+def _differential(search: Search, parents: Designs) -> Designs:
+    """Generalised differential evolution: a trial first meets its own parent, then the population is cut."""
+    size, width = parents.variables.shape
+    while search.budget:
+        base, plus, minus = parents.variables[search.random.integers(size, size=(3, size))]
+        changed = search.random.random((size, width)) < DIFFERENTIAL_CHANCE
+        changed[np.arange(size), search.random.integers(width, size=size)] = True
+        trials = search.score(np.where(changed, base + DIFFERENTIAL_WEIGHT * (plus - minus), parents.variables))
+        own, rival = parents.criteria[: len(trials)], trials.criteria
+        useless = (own <= rival).all(axis=1)
+        replaced = np.flatnonzero((rival <= own).all(axis=1) & ~useless)
+        pool = parents[np.delete(np.arange(size), replaced)] + trials[~useless]
+        parents = pool[stepwise_survivors(pool.criteria, pool.objectives, size)[1]]
+    return parents
+
+
+SOLVERS = {
+    "NSGAII": _genetic(_by_rank_and_crowding),
+    "SPEA2": _genetic(_by_strength),
+    "IBEA": _genetic(_by_indicator),
+    "GDE3": _differential,
+}
