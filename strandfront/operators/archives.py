@@ -14,7 +14,7 @@ from strandfront.operators.neighbors import with_density
 from strandfront.operators.selection import select_best, select_worst
 from strandfront.operators.skyline import skyline
 from strandfront.plans.groups import Grouping, Groups, keys_of
-from strandfront.plans.lineage import checkpoint, store_partitioned
+from strandfront.plans.lineage import checkpoint, store
 from strandfront.plans.ordering import first_rows, numbered
 from strandfront.plans.tasks import filter_groups
 
@@ -79,7 +79,7 @@ def margin_archive(rows: DataFrame, by: Grouping, id_column: str, factor: float
         blocks = numbered(large, groups, [id_column], "_place").selectExpr(
             *large.columns, f"_place div {groups.limit} AS _block"
         )
-        waiting = store_partitioned(blocks, "_block")
+        waiting = store(blocks, partition_by="_block")
         active = waiting.limit(0)
         for wave in range(2 * (waiting.agg(F.max("_block")).first()[0] or 0) + 1):
             active = checkpoint(meet(active.unionByName(waiting.where(f"_block = {wave}")), wave))

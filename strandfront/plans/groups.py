@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandfront.plans.limits import TASK_ROWS, Limit
-from strandfront.plans.lineage import as_join_side, broadcast_if_small, checkpoint
+from strandfront.plans.lineage import as_join_side, broadcast_if_small, checkpoint, store
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -135,7 +135,7 @@ def shrink_groups(
 ) -> DataFrame:
     """Apply ``step``, which removes rows, to the groups of more than ``fits`` rows until none is left."""
     while True:
-        rows = checkpoint(rows)
+        rows = store(rows)
         groups = Groups.measure(rows, keys, fits)
         if groups.oversized is None:
             return rows

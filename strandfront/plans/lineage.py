@@ -38,10 +38,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store_partitioned(rows: DataFrame, column: str) -> DataFrame:
-    """Like ``checkpoint``, but a later filter on ``column`` reads only the matching files."""
+def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but through a Parquet table.
+
+    Later steps read only the columns and partitions that they need. They also plan with the true size,
+    whereas a checkpoint inherits an estimate, which grows without bound in a loop of joins.
+    """
     path = scratch_path(rows.sparkSession, "table")
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    written = rows if partition_by is None else rows.hint("rebalance", partition_by)
+    written.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

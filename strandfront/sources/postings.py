@@ -25,9 +25,9 @@ def parse_index_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .selectExpr(*others, "split(line, ':') AS fields")
         .selectExpr(
             *others,
-            ascii_upper(r"substring_index(fields[0], '\t', -1)") + " AS kmer",
-            "try_cast(fields[1] AS long) AS stated_freq",
-            "transform(split(substr(fields[2], 2), ';'), entry -> struct(substring_index(entry, '->', 1) AS name, "
+            ascii_upper(r"substring_index(get(fields, 0), '\t', -1)") + " AS kmer",
+            "try_cast(get(fields, 1) AS long) AS stated_freq",
+            "transform(split(substr(get(fields, 2), 2), ';'), entry -> struct(substring_index(entry, '->', 1) AS name, "
             "try_cast(split(substring_index(entry, '>', -1), ',') AS array<long>) AS offsets)) AS entries",
         )
         .selectExpr("*", "size(flatten(entries.offsets)) = stated_freq AS freq_matches")
@@ -54,9 +54,9 @@ def parse_occurrence_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .selectExpr(*others, "split(line, ':') AS fields")
         .selectExpr(
             *others,
-            f"{ascii_upper('trim(fields[0])')} AS kmer",
-            "trim(fields[2]) AS file_name",
-            "try_cast(fields[3] AS long) AS base_offset",
+            f"{ascii_upper('trim(get(fields, 0))')} AS kmer",
+            "trim(get(fields, 2)) AS file_name",
+            "try_cast(get(fields, 3) AS long) AS base_offset",
         )
     )
     return occurrences, lines.where(f"({valid}) IS NOT TRUE")

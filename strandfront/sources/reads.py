@@ -11,6 +11,6 @@ def parse_reads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     reads = (
         lines.where(_HAS_SEQUENCE)
         .selectExpr("*", r"split(line, r'\s', 3) AS fields")
-        .selectExpr(*lines.drop("line").columns, "fields[0] AS chromosome", "fields[1] AS sequence")
+        .selectExpr(*lines.drop("line").columns, "get(fields, 0) AS chromosome", "get(fields, 1) AS sequence")
     )
     return reads, lines.where(f"({_HAS_SEQUENCE}) IS NOT TRUE")

@@ -19,7 +19,7 @@ HIGHER_IS_BETTER = "indicator = 'HV'"
 _FOLDER = "[^/]+/data/[^/]+/[^/]+"
 _INDICATOR_FILE = rf"r'\A{_FOLDER}/(HV|SPREAD|EPSILON|GD|IGD)\z'"
 _VECTOR_FILE = rf"r'\A{_FOLDER}/(FUN|VAR)\.[0-9]{{1,18}}\z'"
-_NAMES = ("segments[0] AS study", "segments[2] AS algorithm", "segments[3] AS problem")
+_NAMES = ("get(segments, 0) AS study", "get(segments, 2) AS algorithm", "get(segments, 3) AS problem")
 
 
 def read_study_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +34,7 @@ def indicator_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where(f"file_path RLIKE {_INDICATOR_FILE}")
         .selectExpr("*", "split(file_path, '/') AS segments")
-        .selectExpr(*lines.columns, *_NAMES, "segments[4] AS indicator", f"{decimal_number('line')} AS value")
+        .selectExpr(*lines.columns, *_NAMES, "get(segments, 4) AS indicator", f"{decimal_number('line')} AS value")
     )
 
 
@@ -53,7 +53,7 @@ def parse_fronts(lines: DataFrame, problems: DataFrame) -> tuple[DataFrame, Data
     parsed = (
         lines.where(f"file_path RLIKE {_VECTOR_FILE}")
         .selectExpr("*", "split(file_path, '/') AS segments", f"{decimal_numbers('line')} AS numbers")
-        .selectExpr("*", *_NAMES, "substr(segments[4], 5) AS run", "startswith(segments[4], 'FUN') AS is_front")
+        .selectExpr("*", *_NAMES, "substr(get(segments, 4), 5) AS run", "startswith(get(segments, 4), 'FUN') AS is_front")
         .join(problems.select("problem", "n_objectives", "n_variables"), "problem", "left")
         .withColumn("valid", F.expr(is_finite_vector("numbers", length)))
     )
@@ -62,7 +62,7 @@ def parse_fronts(lines: DataFrame, problems: DataFrame) -> tuple[DataFrame, Data
     solutions = (
         parsed.where("valid AND is_front")
         .join(variables, line, "left")
-        .selectExpr("file_path", "line_no", *line[:3], "bigint(run) AS run_no", "numbers AS objectives", "variables")
+        .selectExpr("file_path", "line_no", *line[:3], "try_cast(run AS long) AS run_no", "numbers AS objectives", "variables")
     )
     reason = "IF(n_objectives IS NULL, 'unknown_problem', 'bad_numbers') AS reason"
     return solutions, parsed.where("NOT valid").selectExpr(*lines.columns, reason)
