@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandfront.functions.draws import random_bits, uniform, uniform_below
-from strandfront.functions.formulas import Formulas
+from strandfront.functions.formulas import COLUMN_MATH, Formulas
 from strandfront.operators.duplicates import without_near_duplicates
-from strandfront.operators.scoring import BITS_PER_REAL, COLUMN_MATH
+from strandfront.operators.scoring import BITS_PER_REAL
 from strandfront.operators.skyline import skyline
 from strandfront.plans.groups import Groups
 from strandfront.plans.ordering import numbered

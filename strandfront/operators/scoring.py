@@ -1,7 +1,6 @@
 """Scoring proposed designs. Designs that do not fit their problem's encoding are left out."""
 
 from collections.abc import Mapping
-from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -11,7 +10,7 @@ from pyspark.sql.types import IntegerType
 
 from strandfront.functions.binary import count_ones, is_bit_string, unsigned_code
 from strandfront.functions.dominance import total_violation, violated_count
-from strandfront.functions.formulas import Formulas
+from strandfront.functions.formulas import COLUMN_MATH, Formulas
 from strandfront.functions.vectors import is_finite_vector, is_within
 from strandfront.operators.duplicates import without_near_duplicates
 from strandfront.operators.skyline import skyline
@@ -27,8 +26,6 @@ ANTENNA_REACH = 20
 MOST_UNCOVERED_PCT = 10
 MOST_ANTENNAS = 60
 
-COLUMN_MATH = SimpleNamespace(sqrt=F.sqrt, sin=F.sin, cos=F.cos, exp=F.exp, abs=F.abs, divide=F.try_divide)
-
 
 def within_limits(designs: DataFrame, problems: DataFrame) -> DataFrame:
     """The designs whose ``variables`` lie within their problem's limits."""

@@ -54,6 +54,14 @@ def read_ordered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``line_id`` and ``line``, numbered from 0 through all files in the order of their paths."""
+    lines = read_ordered_lines(spark, paths)
+    sizes = lines.groupBy(F.lit(0).alias("input"), "file_path").count()
+    starts = across_blocks(sizes, ["input"], "file_path", first=total_before("count"))
+    return lines.join(starts, "file_path").selectExpr("first + line_no AS line_id", "line")
+
+
 def read_sequence_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """FASTA files as ``file_name``, ``byte_offset`` and ``line``. The name identifies a sequence."""
     names = Counter(path.rpartition("/")[2] for path in _scan(spark, paths).inputFiles())
