@@ -6,7 +6,7 @@ its input or its output folder.
 
 import argparse
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +69,10 @@ def _number(name: str, default: int, text: str) -> Argument:
     return _argument(name, f"{text} (default {default})", type=int, default=default)
 
 
+def _some_of(name: str, choices: Iterable[str]) -> Argument:
+    return _argument(name, "which to use (default all)", nargs="+", choices=list(choices), default=list(choices))
+
+
 INPUTS = _argument("inputs", "text files or folders", nargs="+")
 ONE_INPUT = _argument("inputs", "a file or folder", nargs=1, metavar="input")
 TREE = _argument("inputs", "the folder that holds the studies' folders", nargs=1, metavar="studies")
@@ -206,15 +210,11 @@ def measure_fronts(spark, args):
         values.drop("problem").write.csv(staging, sep="\t", header=True)
 
 
-@_command(
-    TABLES,
-    FOLDER,
-    _argument("--indicators", "which to compute", nargs="+", choices=indicators.INDICATORS, default=indicators.INDICATORS),
-)
+@_command(TABLES, FOLDER, _some_of("--indicators", indicators.INDICATORS))
 def score_runs(spark, args):
     """Add the runs' final fronts and their quality indicators to a study's folder."""
     study = studies.StudyFolder(spark, args.folder)
-    study.add_runs(_screened(spark, args, "front_points", "objectives"), _reference(spark, args), list(args.indicators))
+    study.add_runs(_screened(spark, args, "front_points", "objectives"), _reference(spark, args), args.indicators)
     study.unusable_references.read().show(truncate=False)
 
 
@@ -287,12 +287,12 @@ def evolve(spark, args):
     FOLDER,
     *EFFORT,
     _number("--runs", 100, "runs per algorithm and problem"),
-    _argument("--algorithms", "the solvers", nargs="+", choices=SOLVERS, default=SOLVERS),
+    _some_of("--algorithms", SOLVERS),
 )
 def run_study(spark, args):
     """Run every solver on every problem many times, and save fronts and indicators."""
     problems = read_table(spark, args.tables, "problems")
-    searches.run_study(problems, _reference(spark, args), args.folder, args.runs, _effort(args), list(args.algorithms))
+    searches.run_study(problems, _reference(spark, args), args.folder, args.runs, _effort(args), args.algorithms)
 
 
 @_command(*STREAM)

@@ -1,16 +1,15 @@
 """Expressions that clean and parse text, with results that depend on no locale or session setting."""
 
 import string
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from strandfront.functions.vectors import is_finite
-
 LINE_END = r"r'\r\n|\r|\n'"
-_DECIMAL = r"r'\A\s*+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+\s*+\z'"
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
 def is_header(line: str) -> str:
@@ -23,6 +22,11 @@ def bases_only(text: str) -> str:
     return f"regexp_replace({text}, '[^ACGTacgt]+', '')"
 
 
+def upper_bases(text: str) -> str:
+    """Upper-case a, c, g and t, several times faster than ``ascii_upper``."""
+    return reduce(lambda sql, base: f"replace({sql}, '{base.lower()}', '{base}')", "ACGT", text)
+
+
 def ascii_upper(text: str) -> str:
     """Upper-case the ASCII letters. Unlike ``upper``, this never has to load the Unicode tables."""
     return f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
@@ -48,14 +52,22 @@ def lower_prose(text: str | Column) -> Column:
 
 
 def decimal_number(text: str) -> str:
-    """The finite number that the text spells, with white space around it allowed; else null."""
-    value = f"try_cast({text} AS double)"
-    return f"IF({text} RLIKE {_DECIMAL} AND {is_finite(value)}, {value}, NULL)"
+    """The number that the text spells in decimals, with white space around it allowed; else null.
+
+    A number too large for a double comes out infinite.
+    """
+    return rf"IF({text} RLIKE r'\A\s*+{_DECIMAL}\s*+\z', try_cast({text} AS double), NULL)"
 
 
 def decimal_numbers(line: str) -> str:
-    """The white-space-separated tokens of a line as numbers, null where one is no finite number."""
-    return rf"transform(regexp_extract_all({line}, r'\S+', 0), _token -> {decimal_number('_token')})"
+    """The list of the ``decimal_number`` tokens between a line's white space; null if any is none."""
+    numbers = rf"try_cast(regexp_extract_all({line}, r'\S+', 0) AS array<double>)"
+    return rf"IF({line} RLIKE r'\A\s*+(?:{_DECIMAL}(?:\s++|\z))*+\z', {numbers}, NULL)"
+
+
+def evaluated_once(**columns: str) -> str:
+    """Columns behind a generator, so that a filter on them is not pushed down with a copy of their work."""
+    return f"inline(array(struct({', '.join(f'{sql} AS {name}' for name, sql in columns.items())})))"
 
 
 def number_line(vector: str) -> str:

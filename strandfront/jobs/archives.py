@@ -1,6 +1,7 @@
 """A stored archive of undominated trials, merged day by day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandfront.jobs.daily import pending_days
 from strandfront.operators.skyline import skyline
@@ -27,5 +28,5 @@ class DailyArchive:
             newcomers = logged.selectExpr(*trial, f"{today} AS entered_on", "date(NULL) AS left_on")
             best = skyline(members.unionByName(newcomers), ["problem"])
             admitted = best.where(f"entered_on = {today}").dropDuplicates(["trial_id"])
-            retired = members.join(best, "trial_id", "left_anti").selectExpr(*trial, "entered_on", f"{today} AS left_on")
+            retired = members.join(best, "trial_id", "left_anti").withColumn("left_on", F.expr(today))
             self.table.merge(day, admitted.unionByName(retired))

@@ -12,11 +12,11 @@ from strandfront.operators.windows import (
     merge_instants,
     unused_instants,
 )
-from strandfront.plans.groups import Groups
-from strandfront.plans.lineage import broadcast_if_small, checkpoint
+from strandfront.plans.groups import Groups, attach
+from strandfront.plans.lineage import checkpoint
 from strandfront.sinks.quarantine import QUARANTINE, fail_on_any, quarantine
 from strandfront.sinks.tables import StoredTable
-from strandfront.sources.traffic import classify_readings
+from strandfront.sources.traffic import classify_readings, segment_codes
 from strandfront.storage import publishing
 
 
@@ -29,9 +29,9 @@ def write_windows(lines: DataFrame, output: str, strict: bool = False, true_mean
     with publishing(lines.sparkSession, output) as staging:
         if strict:
             fail_on_any(classified.where("status = 'bad_speed'").select(*lines.columns))
-        codes = lines.where("line IS NOT NULL").selectExpr(r"substring_index(line, '\t', 1) AS tmc")
+        segments = Groups.of(segment_codes(lines), ["tmc"])
         instants = as_instants(classified.where("status = 'ok'"))
-        windows = checkpoint(anchored_windows(instants, Groups.of(codes, ["tmc"]), true_mean=true_mean))
+        windows = checkpoint(anchored_windows(instants, segments, true_mean=true_mean))
         text = r"concat(tmc, ':', end_ms, '\t', concat_ws(':', tmc, start_ms, end_ms, avg_speed))"
         windows.selectExpr(text).write.text(staging)
         quarantine(classified.where("status != 'ok'").select(*lines.columns, "status"), staging)
@@ -69,22 +69,23 @@ class WindowStore:
 
     def load(self, lines: DataFrame) -> None:
         """Apply the days of ``received_at`` that have not been applied yet."""
+        segments = Groups.of(segment_codes(lines).union(self.instants.read().select("tmc")), ["tmc"])
         for day, received in pending_days(lines, "received_at", self.windows):
             instants = merge_instants(as_instants(classify_readings(received).where("status = 'ok'")))
             self.instants.append(day, instants.withColumn("day", F.lit(day)))
-            self.windows.merge(day, self._changes(day), deleted="end_ms IS NULL")
+            self.windows.merge(day, self._changes(day, segments), deleted="end_ms IS NULL")
 
-    def _changes(self, day: int) -> DataFrame:
+    def _changes(self, day: int, segments: Groups) -> DataFrame:
         """Redo each segment from the last window that ends before its earliest reading of the day."""
         instants = self.instants.read()
         earliest = instants.where(f"day = {day}").groupBy("tmc").agg(F.expr("min(time_ms) AS earliest"))
         stored = self.windows.read()
-        restarts = broadcast_if_small(
+        restarts = checkpoint(
             earliest.join(stored, "tmc", "left")
             .groupBy("tmc")
             .agg(F.expr("max(end_ms) FILTER (WHERE end_ms < earliest) AS used_until"))
         )
-        unused = checkpoint(unused_instants(instants.join(restarts, "tmc")))
-        fresh = anchored_windows(unused, Groups.among(unused, unused.count(), ["tmc"]))
+        unused = segments.pin(unused_instants(attach(instants, restarts, segments)))
+        fresh = anchored_windows(unused, segments.remeasured(unused))
         superseded = stored.join(restarts, "tmc").where("used_until IS NULL OR end_ms > used_until")
         return fresh.join(superseded.select(*self.windows.key), self.windows.key, "full")

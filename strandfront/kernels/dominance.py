@@ -4,16 +4,17 @@ from bisect import bisect_right
 
 import numpy as np
 
-from strandfront.kernels.space import BOX_POINTS, Boxes, distinct_rows
+from strandfront.kernels.space import BOX_POINTS, DIRECT_PAIRS, Boxes, distinct_rows
 
 _CHUNK = 4096
 
 
 def at_or_below(points: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """Whether point i is nowhere larger than query j."""
-    result = points[:, None, 0] <= queries[:, 0]
+    columns = np.ascontiguousarray(queries.T)
+    result = points[:, None, 0] <= columns[0]
     for axis in range(1, points.shape[1]):
-        result &= points[:, None, axis] <= queries[:, axis]
+        result &= points[:, None, axis] <= columns[axis]
     return result
 
 
@@ -25,11 +26,12 @@ def beats(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 def fold_below(queries: np.ndarray, points: np.ndarray, values: np.ndarray, fold: np.ufunc) -> np.ndarray:
     """For each query, the sum or the maximum of the ``values`` of the points at or below it, from 0."""
     result = np.zeros(len(queries), values.dtype)
-    if len(points) and len(queries):
-        boxes = Boxes(points)
-        totals = np.array([fold.reduce(values[rows]) for rows in boxes.rows])
-        for rows in (boxes if queries is points else Boxes(queries)).rows:
-            result[rows] = _fold_boxes(queries[rows], points, values, boxes, totals, fold)
+    if len(points) * len(queries) <= DIRECT_PAIRS:
+        return _fold_directly(result, queries, points, values, fold)
+    boxes = Boxes(points)
+    totals = np.array([fold.reduce(values[rows]) for rows in boxes.rows])
+    for rows in (boxes if queries is points else Boxes(queries)).rows:
+        result[rows] = _fold_boxes(queries[rows], points, values, boxes, totals, fold)
     return result
 
 
@@ -120,10 +122,13 @@ def _fold_boxes(queries, points, values, boxes: Boxes, totals, fold: np.ufunc) -
     base = fold.reduce(totals[wholly], initial=0)
     if fold is np.maximum:
         partly &= totals > base
-    result = np.full(len(queries), base, values.dtype)
     near = boxes.members(np.flatnonzero(partly))
-    for start in range(0, len(near), _CHUNK):
-        rows = near[start : start + _CHUNK]
+    return _fold_directly(np.full(len(queries), base, values.dtype), queries, points[near], values[near], fold)
+
+
+def _fold_directly(result, queries, points, values, fold: np.ufunc) -> np.ndarray:
+    for start in range(0, len(points), _CHUNK):
+        rows = slice(start, start + _CHUNK)
         counted = values[rows, None] * at_or_below(points[rows], queries)
         fold(result, fold.reduce(counted, axis=0, dtype=values.dtype), out=result)
     return result

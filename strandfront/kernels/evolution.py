@@ -4,23 +4,29 @@ A solver is a way to breed and one of the library's selections. It takes a ``Sea
 starting designs, and returns the final ones.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 from strandfront.functions.formulas import Formulas
-from strandfront.kernels.dominance import front_ranks
+from strandfront.kernels.dominance import front_ranks, outer_layers
 from strandfront.kernels.fitness import crowding, population_terms
 from strandfront.kernels.survival import stepwise_survivors, strength_survivors
-from strandfront.kernels.thinning import thin_by_load
+from strandfront.kernels.thinning import thin_by_crowding, thin_by_load
 
 # The usual settings: the chance to cross a pair, and the distribution index of crossover and mutation.
 CROSSOVER_CHANCE = 0.9
 DISTRIBUTION_INDEX = 20
+_POWER = 1 / (DISTRIBUTION_INDEX + 1)
 # Differential evolution: the chance to change a variable, and the weight of the difference.
 DIFFERENTIAL_CHANCE = 0.1
 DIFFERENTIAL_WEIGHT = 0.5
+# Swarms: the share of its speed that a particle keeps, the range of the pulls, and one in how many mutates.
+INERTIA = 0.1
+PULL_RANGE = (1.5, 2.5)
+MUTATING_ONE_IN = 6
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,13 @@ class Designs:
         masked = np.where(self.violation[:, None] < 0, np.finfo(float).max, self.objectives)
         return np.column_stack([masked, -self.violation])
 
+    def unless_better(self, rivals: "Designs") -> "Designs":
+        """Each design's rival, where it has one and is not at least as good in every respect."""
+        yields = np.flatnonzero((rivals.criteria < self.criteria[: len(rivals)]).any(axis=1))
+        rows = np.arange(len(self))
+        rows[yields] += len(self)
+        return (self + rivals)[rows]
+
 
 @dataclass
 class Search:
@@ -70,14 +83,24 @@ class Search:
         return Designs(variables, objectives, violation)
 
     def breed(self, mothers: np.ndarray, fathers: np.ndarray) -> np.ndarray:
-        """One child per pair, by simulated binary crossover and then polynomial mutation."""
-        crossing, side, spread, mutating, step = self.random.random((5, *mothers.shape))
-        power = 1 / (DISTRIBUTION_INDEX + 1)
-        factor = np.where(spread < 0.5, 2 * spread, 0.5 / (1 - spread)) ** power
+        """One mutated child per pair, by simulated binary crossover."""
+        crossing, side, spread = self.random.random((3, *mothers.shape))
+        factor = np.where(spread < 0.5, 2 * spread, 0.5 / (1 - spread)) ** _POWER
         blend = (mothers + fathers + np.sign(side - 0.5) * factor * (mothers - fathers)) / 2
         crossed = (crossing < 0.5) & (self.random.random((len(mothers), 1)) < CROSSOVER_CHANCE)
-        shift = np.sign(step - 0.5) * (1 - (1 - abs(2 * step - 1)) ** power) * (self.high - self.low)
-        return np.where(crossed, blend, mothers) + shift * (mutating < 1 / len(self.low))
+        return self.mutate(np.where(crossed, blend, mothers))
+
+    def mutate(self, variables: np.ndarray) -> np.ndarray:
+        """Polynomial mutation of one variable per design, on average."""
+        mutating, step = self.random.random((2, *variables.shape))
+        shift = np.sign(step - 0.5) * (1 - (1 - abs(2 * step - 1)) ** _POWER) * (self.high - self.low)
+        return variables + shift * (mutating < 1 / len(self.low))
+
+    def leaders(self, archive: Designs, count: int) -> np.ndarray:
+        """The variables of members that each are the less crowded of two random ones."""
+        isolation = crowding(archive.objectives)
+        first, second = self.random.integers(len(archive), size=(2, count))
+        return archive.variables[np.where(isolation[first] >= isolation[second], first, second)]
 
 
 def _by_rank_and_crowding(designs: Designs, keep: int) -> np.ndarray:
@@ -132,9 +155,47 @@ def _differential(search: Search, parents: Designs) -> Designs:
     return parents
 
 
+def _archived(designs: Designs, size: int) -> Designs:
+    best = designs[outer_layers(designs.criteria)]
+    return best if len(best) <= size else best[thin_by_crowding(best.objectives, size)]
+
+
+def _cellular(search: Search, grid: Designs) -> Designs:
+    """Each place of a wrapped grid breeds the better of two neighbours with a member of the archive."""
+    size, side = len(grid), math.isqrt(len(grid))
+    steps = [down * side + right for down in (-1, 0, 1) for right in (-1, 0, 1)]
+    archive = _archived(grid, size)
+    while search.budget:
+        first, second = (np.arange(size) + search.random.choice(steps, (2, size))) % size
+        mothers = grid[first].unless_better(grid[second])
+        children = search.score(search.breed(mothers.variables, search.leaders(archive, size)))
+        grid, archive = grid.unless_better(children), _archived(archive + children, size)
+    return archive
+
+
+def _swarm(search: Search, best: Designs) -> Designs:
+    """Particles of limited speed, each pulled towards its own best place and a member of the archive."""
+    size, top_speed = len(best), (search.high - search.low) / 2
+    places, speeds, archive = best.variables, 0.0, _archived(best, size)
+    while search.budget:
+        pulls = search.random.uniform(*PULL_RANGE, (2, size, 1))
+        total = pulls.sum(axis=0)
+        constriction = np.where(total > 4, 2 / (2 - total - np.sqrt(abs(total * (total - 4)))), 1)
+        towards = np.stack([best.variables, search.leaders(archive, size)]) - places
+        pulled = INERTIA * speeds + (pulls * search.random.random(pulls.shape) * towards).sum(axis=0)
+        speeds = (constriction * pulled).clip(-top_speed, top_speed)
+        moved = places + speeds
+        moved[::MUTATING_ONE_IN] = search.mutate(moved[::MUTATING_ONE_IN])
+        swarm = search.score(moved)
+        places, best, archive = swarm.variables, best.unless_better(swarm), _archived(archive + swarm, size)
+    return archive
+
+
 SOLVERS = {
     "NSGAII": _genetic(_by_rank_and_crowding),
     "SPEA2": _genetic(_by_strength),
     "IBEA": _genetic(_by_indicator),
     "GDE3": _differential,
+    "MOCell": _cellular,
+    "SMPSO": _swarm,
 }

@@ -2,18 +2,17 @@
 
 import numpy as np
 
-from strandfront.kernels.space import Boxes, copy_numbers, distinct_rows
+from strandfront.kernels.space import DIRECT_PAIRS, Boxes, copy_numbers, distinct_rows
 
-_DIRECT_PAIRS = 1 << 17
-_MATRIX_CELLS = 1 << 18
+_MATRIX_CELLS = 1 << 15
 
 
 def distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The Euclidean distance from query i to point j, with the squares added from first to last."""
     total = np.zeros((len(queries), len(points)))
     with np.errstate(over="ignore"):
-        for axis in range(queries.shape[1]):
-            step = queries[:, None, axis] - points[:, axis]
+        for axis, column in enumerate(np.ascontiguousarray(points.T)):
+            step = queries[:, None, axis] - column
             total += np.square(step, out=step)
     return np.sqrt(total, out=total)
 
@@ -42,7 +41,7 @@ def nearest(queries: np.ndarray, points: np.ndarray, count: int, apart: bool = F
     There are fewer columns if there are fewer points. With ``apart``, points at distance 0 come last.
     """
     count = min(count, len(points))
-    if len(queries) * len(points) <= _DIRECT_PAIRS:
+    if len(queries) * len(points) <= DIRECT_PAIRS:
         return _nearest_directly(queries, points, count, apart)
     usable = np.flatnonzero(copy_numbers(points) < count)
     first, place = distinct_rows(queries)

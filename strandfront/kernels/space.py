@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 BOX_POINTS = 192
+# Up to this many comparisons, building boxes costs more than it saves.
+DIRECT_PAIRS = 1 << 17
 
 Condense = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 

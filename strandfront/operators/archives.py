@@ -15,7 +15,7 @@ from strandfront.operators.selection import select_best, select_worst
 from strandfront.operators.skyline import skyline
 from strandfront.plans.groups import Grouping, Groups, keys_of
 from strandfront.plans.lineage import checkpoint, store
-from strandfront.plans.ordering import first_rows, numbered
+from strandfront.plans.ordering import first_copies, first_rows, numbered
 from strandfront.plans.tasks import filter_groups
 
 
@@ -92,7 +92,7 @@ def margin_archive(rows: DataFrame, by: Grouping, id_column: str, factor: float
 def _members(rows: DataFrame, by: Grouping, id_column: str, criteria: str) -> tuple[DataFrame, Groups]:
     """The undominated rows, with the lowest id standing for equal objectives."""
     keys = keys_of(by)
-    members = checkpoint(first_rows(skyline(rows, by, criteria), [*keys, "objectives"], [id_column], 1))
+    members = checkpoint(first_copies(skyline(rows, by, criteria), keys, "objectives", [id_column], 1))
     return members, Groups.among(members, members.count(), keys)
 
 

@@ -8,6 +8,7 @@ from strandfront.functions.vectors import vector_sum
 from strandfront.operators.ranking import with_front_rank
 from strandfront.plans.groups import Grouping, Groups
 from strandfront.plans.ordering import following, previous, running
+from strandfront.plans.tasks import spread
 
 
 def with_crowding(rows: DataFrame, by: Grouping, id_column: str) -> DataFrame:
@@ -40,7 +41,7 @@ def with_links(rows: DataFrame, groups: Groups, id_column: str, neighbor: str, *
     keys = groups.keys
     if groups.oversized is None:
         # One shuffle then serves the windows and the regrouping.
-        rows = rows.repartition(*keys)
+        rows = spread(rows, *keys)
     values = rows.selectExpr("*", "posexplode(objectives) AS (_axis, _value)").selectExpr(
         *keys, id_column, *needs, "_axis", "_value", f"IF(_axis = 0, struct({', '.join(rows.columns)}), NULL) AS _row"
     )

@@ -19,9 +19,15 @@ _ASKERS_AT_ONCE = 256
 
 
 def distinct_vectors(rows: DataFrame, by: Grouping, id_column: str) -> DataFrame:
-    """One row per group and distinct ``objectives``: the lowest id, and ``n_rows``, the number of ids."""
-    return rows.groupBy(*keys_of(by), "objectives").agg(
-        F.min(id_column).alias(id_column), F.count_distinct(id_column).alias("n_rows")
+    """Per group and distinct vector: the lowest id, its ``objectives``, and ``n_rows``, the number of ids."""
+    return (
+        rows.groupBy(F.xxhash64("objectives").alias("_hash"), *keys_of(by), F.col("objectives").alias("_vector"))
+        .agg(
+            F.min(id_column).alias(id_column),
+            F.min_by("objectives", id_column).alias("objectives"),
+            F.count_distinct(id_column).alias("n_rows"),
+        )
+        .drop("_hash", "_vector")
     )
 
 

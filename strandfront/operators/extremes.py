@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandfront.plans.groups import Grouping, keys_of
-from strandfront.plans.lineage import broadcast_if_small
+from strandfront.plans.groups import Grouping, attach, keys_of
 
 
 def objective_limits(rows: DataFrame, by: Grouping) -> DataFrame:
@@ -22,7 +21,7 @@ def objective_limits(rows: DataFrame, by: Grouping) -> DataFrame:
 
 def with_limits(rows: DataFrame, by: Grouping) -> DataFrame:
     """Give every row the ``objective_limits`` of its group."""
-    return rows.join(broadcast_if_small(objective_limits(rows, by)), keys_of(by))
+    return attach(rows, objective_limits(rows, by), by)
 
 
 def objective_extremes(rows: DataFrame, by: Grouping, id_column: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Drawing new designs. The same seed gives the same rows, however the input is split."""
 
+import math
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from strandfront.operators.scoring import BITS_PER_REAL
 from strandfront.operators.skyline import skyline
 from strandfront.plans.groups import Groups
 from strandfront.plans.ordering import numbered
+from strandfront.plans.tasks import spread
 
 HAS_LIMITS = "lower_limits IS NOT NULL AND upper_limits IS NOT NULL"
 
@@ -22,12 +27,13 @@ def random_designs(slots: DataFrame, problems: DataFrame, seed: int = 0) -> Data
     reals = f"transform(sequence(0, n_variables - 1), i -> {_between('i', uniform(seed, *identity))})"
     n_bits = f"n_variables * IF(encoding = 'binary_real', {BITS_PER_REAL}, 1)"
     words = f"transform(sequence(0, {n_bits} div 64), i -> lpad(bin({random_bits(seed, *identity)}), 64, '0'))"
+    bits = f"left(concat_ws('', {words}), {n_bits})"
     order = f"sort_array(transform(sequence(0, n_variables - 1), i -> struct({random_bits(seed, *identity)}, i))).i"
     return slots.join(problems, "problem").selectExpr(
         "candidate_id",
         "problem",
         f"IF(encoding = 'real' AND {HAS_LIMITS}, {reals}, NULL) AS variables",
-        f"IF(encoding IN ('binary', 'binary_real', 'site_choice'), left(concat_ws('', {words}), {n_bits}), NULL) AS bits",
+        f"IF(encoding IN ('binary', 'binary_real', 'site_choice'), {bits}, NULL) AS bits",
         f"IF(encoding = 'permutation', {order}, NULL) AS tour",
     )
 
@@ -43,7 +49,7 @@ def stratified_designs(slots: DataFrame, problems: DataFrame, seed: int = 0, sub
     groups = Groups.of(members, batch)
     if groups.oversized is None:
         # One shuffle of the narrow rows then serves both the dealing and the regrouping.
-        members = members.repartition(*batch)
+        members = spread(members, *batch)
     axes = members.withColumn("axis", F.expr("explode(sequence(0, n_variables - 1))"))
     shuffled = [F.expr(random_bits(seed, "candidate_id", "axis", "'turn'")), "candidate_id"]
     subrange = f"(turn + {uniform_below(str(subranges), seed, *batch, 'axis')}) % {subranges}"
@@ -68,22 +74,21 @@ def random_search(problems: DataFrame, problem: str, formulas: Formulas, runs: i
     ranges = zip(limits.lower_limits, limits.upper_limits) if limits else [(0.0, 1.0)] * width
     tasks = max(spark.sparkContext.defaultParallelism, total // _DRAWS_PER_TASK)
     # With one plain column per variable, drawing, scoring and filtering all stay in generated code.
-    drawn = (
+    variables = {
+        f"x{axis}": F.expr(f"{low!r}D + {high - low!r}D * {uniform(seed, 'run_no', 'draw_no', str(axis))}")
+        for axis, (low, high) in enumerate(ranges)
+    }
+    x = [F.col(name) for name in variables]
+    objectives = formulas.objectives(x, COLUMN_MATH)
+    feasible = [value >= 0 for value in formulas.constraints(x, COLUMN_MATH)]
+    defined = [F.abs(value) < math.inf for value in objectives]
+    scored = (
         spark.range(0, total, numPartitions=tasks)
         .selectExpr(f"int(id div {draws}) AS run_no", f"id % {draws} AS draw_no")
-        .selectExpr(
-            "*",
-            *(
-                f"{low!r}D + {high - low!r}D * {uniform(seed, 'run_no', 'draw_no', str(i))} AS x{i}"
-                for i, (low, high) in enumerate(ranges)
-            ),
-        )
+        .withColumns(variables)
+        .where(reduce(and_, feasible + defined))
+        .select("run_no", "draw_no", F.array(*x).alias("variables"), F.array(*objectives).alias("objectives"))
     )
-    x = [F.col(f"x{i}") for i in range(width)]
-    objectives = formulas.objectives(x, COLUMN_MATH)
-    for condition in [*(c >= 0 for c in formulas.constraints(x, COLUMN_MATH)), *(F.abs(f) < float("inf") for f in objectives)]:
-        drawn = drawn.where(condition)
-    scored = drawn.select("run_no", "draw_no", F.array(*x).alias("variables"), F.array(*objectives).alias("objectives"))
     return without_near_duplicates(skyline(scored, ["run_no"], "objectives"), ["run_no"], "draw_no")
 
 

@@ -13,9 +13,9 @@ from strandfront.functions.vectors import scaled, vector_sum
 from strandfront.kernels.fitness import indicator_terms, population_terms, volume_differences
 from strandfront.kernels.thinning import REFRESH_SHARE, remove_most_loaded, thin_by_load
 from strandfront.operators.extremes import with_limits
-from strandfront.plans.groups import Grouping, Groups, shrink_groups
+from strandfront.plans.groups import Grouping, Groups, attach, shrink_groups
 from strandfront.plans.limits import TILE_ROWS
-from strandfront.plans.lineage import broadcast_if_small, checkpoint
+from strandfront.plans.lineage import checkpoint
 from strandfront.plans.ordering import numbered
 from strandfront.plans.tasks import extend_groups, filter_groups, reduce_cogroups
 from strandfront.plans.tiles import TILE, tile_sides
@@ -91,7 +91,7 @@ def _with_scale(rows: DataFrame, groups: Groups, id_column: str) -> DataFrame:
     per_tile = reduce_cogroups(
         *tile_sides(salted, salted), [*keys, *TILE], largest, (_VECTORS, _VECTORS), "_largest double"
     )
-    return points.join(broadcast_if_small(per_tile.groupBy(*keys).agg(F.expr("max(_largest) AS _largest"))), keys)
+    return attach(points, per_tile.groupBy(*keys).agg(F.expr("max(_largest) AS _largest")), groups)
 
 
 def _term_sums(targets: DataFrame, sources: DataFrame, groups: Groups, id_column: str, own_term: bool = True):

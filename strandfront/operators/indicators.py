@@ -18,6 +18,7 @@ from strandfront.operators.extremes import objective_limits
 from strandfront.operators.hypervolume import hypervolume
 from strandfront.operators.neighbors import with_neighbors
 from strandfront.plans.groups import Grouping, Groups, keys_of
+from strandfront.plans.limits import TILE_ROWS
 from strandfront.plans.lineage import broadcast_if_small
 from strandfront.plans.lookup import Lookup
 from strandfront.plans.ordering import previous, running
@@ -95,7 +96,7 @@ def nearest_reference_points(points: DataFrame, reference: ReferenceFronts) -> D
 
 def front_hypervolume(points: DataFrame, reference: ReferenceFronts, by: Grouping) -> DataFrame:
     """``hv``: the share of the reference's bounding box that the front dominates. Higher is better."""
-    return hypervolume(reference.scale(points), Groups.of(points, by))
+    return hypervolume(reference.scale(points), by)
 
 
 def generational_distance(points: DataFrame, reference: ReferenceFronts, by: Grouping) -> DataFrame:
@@ -197,7 +198,7 @@ def score_fronts(
     """One row per front, with a lower-case column for each of the ``INDICATORS``; null where undefined."""
     if unknown := set(names) - set(INDICATORS):
         raise ValueError(f"unknown indicators {sorted(unknown)}; choose from {', '.join(INDICATORS)}")
-    groups = Groups.of(points, by)
+    groups = Groups.of(points, by, TILE_ROWS)
     keys = list(groups.keys)
     scores = (INDICATORS[name](points, reference, groups).select(*keys, name.lower()) for name in names)
     return reduce(lambda table, score: table.join(score, keys, "left"), scores, points.select(*keys).distinct())

@@ -15,12 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandfront.functions.text import ascii_upper, bases_only, is_header
-from strandfront.plans.groups import Groups
-from strandfront.plans.limits import BLOCK_SPAN
-from strandfront.plans.lineage import broadcast_if_small, checkpoint
+from strandfront.functions.text import bases_only, is_header, upper_bases
+from strandfront.plans.arrays import Output
+from strandfront.plans.groups import Groups, attach
+from strandfront.plans.limits import BLOCK_SPAN, settings
+from strandfront.plans.lineage import broadcast_if_small, checkpoint, store
 from strandfront.plans.ordering import across_blocks, previous, running, running_by_position, total_before
-from strandfront.plans.tasks import Output, spread
+from strandfront.plans.tasks import spread
 
 FILE = ("file_name",)
 
@@ -61,7 +62,7 @@ def paginate(pieces: DataFrame, keys: Sequence[str], k: int, page_size: int | No
     placed = pieces.selectExpr(*keys, f"byte_offset div {span} AS block", "byte_offset", "bases")
     lengths = placed.groupBy(*block).agg(F.expr("sum(octet_length(bases)) AS length")).where("length > 0")
     starts = across_blocks(lengths, keys, "block", first=total_before("length"))
-    joined = ascii_upper(_in_order("byte_offset", "bases"))
+    joined = upper_bases(_in_order("byte_offset", "bases"))
     touched = f"sequence(greatest(first - {k - 1}, 0) div {size}, (first + length - 1) div {size})"
     cuts = (
         spread(placed, *block)
@@ -126,11 +127,8 @@ def map_entries(segments: DataFrame) -> DataFrame:
         F.expr("sum(size(offsets)) AS total_freq"), F.expr("count(DISTINCT file_name) AS n_files")
     )
     entry = "concat(file_name, '->', array_join(offsets, ',')) AS entry"
-    return (
-        posting_lists(segments)
-        .join(broadcast_if_small(totals), "kmer")
-        .selectExpr("kmer", "file_name", "total_freq", "n_files", entry)
-    )
+    lists = attach(posting_lists(segments), totals, ["kmer"])
+    return lists.selectExpr("kmer", "file_name", "total_freq", "n_files", entry)
 
 
 def record_segments(lines: DataFrame, k: int) -> DataFrame:
@@ -143,7 +141,7 @@ def record_segments(lines: DataFrame, k: int) -> DataFrame:
     placed = running_by_position(lines, FILE, "byte_offset", headers=total_before(f"int({header})"))
     placed = checkpoint(placed.selectExpr(*lines.columns, f"headers + int({header}) AS record_no"))
     names = placed.where(header).selectExpr(*record, r"regexp_extract(line, r'\A>([^ \t]*)', 1) AS record_name")
-    return index_segments(paginate(clean_lines(placed), record, k).join(broadcast_if_small(names), record, "left"), k)
+    return index_segments(attach(paginate(clean_lines(placed), record, k), names, record, "left"), k)
 
 
 def kmer_frequency(pages: DataFrame, k: int) -> DataFrame:
@@ -175,15 +173,13 @@ def kmer_gaps(pages: DataFrame, k: int) -> DataFrame:
 
 def estimate_distinct_kmers(pages: DataFrame, k: int) -> DataFrame:
     """Per file, ``n_kmers`` and estimates of the ``distinct_in_file`` and the ``distinct_overall``."""
-    sketches = checkpoint(
-        occurrences(pages, k)
-        .groupBy("file_name")
-        .agg(F.expr("count(*) AS n_kmers"), F.expr(f"hll_sketch_agg(kmer, {_SKETCH_PRECISION}) AS sketch"))
-    )
+    totals = "count(*) AS n_kmers", f"hll_sketch_agg(kmer, {_SKETCH_PRECISION}) AS sketch"
+    # By default a task that meets more than 128 files sorts all their k-mers instead of sketching them.
+    with settings(pages.sparkSession, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 8192}):
+        sketches = checkpoint(occurrences(pages, k).groupBy("file_name").agg(*map(F.expr, totals)))
     overall = sketches.selectExpr("hll_sketch_estimate(hll_union_agg(sketch))").scalar()
-    return sketches.select(
-        "file_name", "n_kmers", F.expr("hll_sketch_estimate(sketch) AS distinct_in_file"), overall.alias("distinct_overall")
-    )
+    per_file = sketches.selectExpr("file_name", "n_kmers", "hll_sketch_estimate(sketch) AS distinct_in_file")
+    return per_file.withColumn("distinct_overall", overall)
 
 
 def locate_reads(lines: DataFrame, reads: DataFrame, min_length: int = 21) -> DataFrame:
@@ -196,7 +192,7 @@ def locate_reads(lines: DataFrame, reads: DataFrame, min_length: int = 21) -> Da
     size = max(BLOCK_SPAN(lines.sparkSession) // 256, 2)
     pages = checkpoint(paginate(clean_lines(lines), FILE, min_length, size))
     probes = reads.where(rf"sequence RLIKE r'\A[ACGTacgt]{{{min_length},}}+\z'").selectExpr(
-        "line_id", f"{ascii_upper('sequence')} AS probe"
+        "line_id", f"{upper_bases('sequence')} AS probe"
     )
     seeds = probes.selectExpr(f"left(probe, {min_length}) AS kmer", "length(probe) AS length").distinct()
     hits = (
@@ -215,7 +211,8 @@ def locate_reads(lines: DataFrame, reads: DataFrame, min_length: int = 21) -> Da
         .groupBy("probe")
         .agg(F.expr("sum(n) AS n"), F.expr("count(*) AS files"), F.expr("min(struct(file_name, first)) AS place"))
     )
-    return probes.join(hits, "probe", "left").selectExpr(
+    # Against a stored table, adaptive execution can split the partition of a much-repeated read.
+    return probes.join(store(hits), "probe", "left").selectExpr(
         "line_id",
         "coalesce(n, 0) AS n_hits",
         "coalesce(files, 0) AS n_files",

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from strandfront.kernels.neighbors import nearest, reachable, search_radius
 from strandfront.kernels.space import Boxes, distinct_rows
-from strandfront.plans.cells import Cells
+from strandfront.plans.cells import Cells, join_on_point
 from strandfront.plans.groups import Grouping, Groups
-from strandfront.plans.ordering import first_rows, numbered
+from strandfront.plans.ordering import first_copies, numbered
 from strandfront.plans.tasks import extend_groups
 
 _LISTS = "neighbor_ids array<long>, neighbor_distances array<double>"
@@ -43,7 +43,7 @@ def with_neighbors(
     listed = groups.split(
         rows.withColumn("_point", F.expr(vector)),
         lambda small: extend_groups(small, groups.keys, search, [id_column, "_point"], _LISTS, id_column),
-        lambda large: large.join(_across_cells(large, groups, id_column, count, apart), [*groups.keys, "_point"]),
+        lambda large: _across_cells(large, groups, id_column, count, apart),
     )
     if not apart:
         return listed.drop("_point")
@@ -84,19 +84,20 @@ def torus_neighbors(rows: DataFrame, by: Grouping, id_column: str) -> DataFrame:
 
 
 def _across_cells(points: DataFrame, groups: Groups, id_column: str, count: int, apart: bool) -> DataFrame:
-    """The lists per distinct vector. Its own cell bounds how far it has to look into other cells."""
+    """Search once per distinct vector. The points around it bound how far it must look into other cells."""
 
     def ask(cell, low, high, own):
-        queries = own[distinct_rows(own)[0]]
-        radius = np.full(len(queries), np.inf)
-        if len(own) >= count:
-            radius = search_radius(nearest(queries, own, count, apart)[1], apart)
         targets, asked = [], []
-        for rows in Boxes(queries, compact=True).rows:
-            query, target = reachable(queries[rows], radius[rows], low, high)
+        for rows in Boxes(own, compact=True).rows:
+            queries = own[rows][distinct_rows(own[rows])[0]]
+            around = own[rows] if len(rows) > 2 * count else own
+            radius = np.full(len(queries), np.inf)
+            if len(around) >= count:
+                radius = search_radius(nearest(queries, around, count, apart)[1], apart)
+            query, target = reachable(queries, radius, low, high)
             targets.append(target)
-            asked.append(rows[query])
-        return np.concatenate(targets), queries[np.concatenate(asked)]
+            asked.append(queries[query])
+        return np.concatenate(targets), np.concatenate(asked)
 
     def answer(ids, own, queries):
         order = np.argsort(ids)
@@ -105,13 +106,23 @@ def _across_cells(points: DataFrame, groups: Groups, id_column: str, count: int,
 
     vector = [*groups.keys, "_point"]
     # Of many copies of a vector, only the first few can be on any list.
-    listable = first_rows(points.select(*vector, id_column), groups.within("_point"), [id_column], count)
+    listable = first_copies(points.select(*vector, id_column), groups, "_point", [id_column], count)
     cells = Cells(listable, groups, compact=True)
     questions = cells.send(ask, ["_point"], "_point array<double>")
-    answers = cells.receive(questions, answer, ([id_column, "_point"], ["_point"]), f"_point array<double>, {_LISTS}")
-    entries = f"zip_with(neighbor_distances, neighbor_ids, (d, id) -> struct({apart} AND d = 0 AS unfit, d, id))"
-    return (
-        answers.groupBy(*vector)
-        .agg(F.expr(f"slice(sort_array(flatten(collect_list({entries}))), 1, {count}) AS best"))
-        .selectExpr(*vector, "best.id AS neighbor_ids", "best.d AS neighbor_distances")
+    inputs = [id_column, "_point"], ["_point"]
+    answers = cells.receive(questions, answer, inputs, f"_point array<double>, {_LISTS}")
+    entry = f"struct({apart} AND gap = 0 AS unfit, gap, id)"
+    merged = f"slice(sort_array(zip_with(flatten(found.gaps), flatten(found.ids), (gap, id) -> {entry})), 1, {count})"
+    lists = (
+        answers.withColumn("_hash", F.xxhash64("_point"))
+        .repartition("_hash")
+        .groupBy("_hash", *vector)
+        .agg(F.expr("collect_list(struct(neighbor_ids AS ids, neighbor_distances AS gaps)) AS found"))
+        .withColumn("merged", F.expr(f"IF(size(found) > 1, {merged}, NULL)"))
+        .selectExpr(
+            *vector,
+            "coalesce(merged.id, found[0].ids) AS neighbor_ids",
+            "coalesce(merged.gap, found[0].gaps) AS neighbor_distances",
+        )
     )
+    return join_on_point(points, lists, groups.keys)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from strandfront.operators.statistics import sample_statistics, value_counts
-from strandfront.plans.groups import Grouping, Groups
-from strandfront.plans.lineage import broadcast_if_small
+from strandfront.operators.statistics import sample_statistics
+from strandfront.plans.groups import Grouping, Groups, attach
 from strandfront.plans.ordering import running, total_before
 
 SIGNIFICANCE = 0.05
@@ -20,21 +19,19 @@ EXACT_BELOW = 50
 
 
 def rank_sum_tests(
-    values: DataFrame, contests: Grouping, higher_is_better: str, significance: float = SIGNIFICANCE
+    counted: DataFrame, contests: Grouping, higher_is_better: str, significance: float = SIGNIFICANCE
 ) -> DataFrame:
     """One test per two algorithms of a contest, with a ``verdict`` on the first: better, worse or none.
 
     ``u`` counts the pairs of values in which the first is greater, ties as half. It comes from a running
-    count over the distinct values, so no pair of values is formed. When a difference is significant, the
+    count over the ``value_counts``, so no pair of values is formed. When a difference is significant, the
     medians decide, in the direction of the predicate ``higher_is_better``.
     """
-    groups = Groups.of(values, contests)
-    keys = list(groups.keys)
+    groups = Groups.of(counted, contests)
     samples, duels = groups.within("algorithm"), groups.within("algorithm_a", "algorithm_b")
-    medians = broadcast_if_small(sample_statistics(values, samples).select(*samples.keys, "median"))
+    opponents = sample_statistics(counted, samples).selectExpr(*groups.keys, "algorithm AS opponent", "median")
     pooled = (
-        value_counts(values, samples)
-        .join(medians.toDF(*keys, "opponent", "median"), keys)
+        attach(counted, opponents, groups)
         .where("algorithm != opponent")
         .selectExpr(
             "*",

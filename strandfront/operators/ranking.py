@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from strandfront.functions.dominance import CONSTRAINED
 from strandfront.kernels.dominance import fold_below, front_ranks, outer_layers
 from strandfront.kernels.space import shadows
-from strandfront.plans.cells import Cells
+from strandfront.plans.cells import Cells, join_on_point
 from strandfront.plans.groups import Grouping, Groups
 from strandfront.plans.lineage import broadcast_if_small, scratch_path
 from strandfront.plans.tasks import extend_groups, reduce_groups
@@ -27,7 +27,7 @@ def with_front_rank(rows: DataFrame, by: Grouping, criteria: str = CONSTRAINED)
     return groups.split(
         rows.withColumn("_point", F.expr(criteria)),
         lambda small: extend_groups(small, groups.keys, front_ranks, ["_point"], "front_rank long"),
-        lambda large: large.join(_rank_in_waves(large, groups), [*groups.keys, "_point"]),
+        lambda large: join_on_point(large, _rank_in_waves(large, groups), groups.keys),
     ).drop("_point")
 
 

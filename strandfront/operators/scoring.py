@@ -14,8 +14,8 @@ from strandfront.functions.formulas import COLUMN_MATH, Formulas
 from strandfront.functions.vectors import is_finite_vector, is_within
 from strandfront.operators.duplicates import without_near_duplicates
 from strandfront.operators.skyline import skyline
-from strandfront.plans.groups import Grouping
-from strandfront.plans.lineage import broadcast_if_small, checkpoint
+from strandfront.plans.groups import Grouping, attach
+from strandfront.plans.lineage import checkpoint
 
 BITS_PER_REAL = 30
 
@@ -59,7 +59,8 @@ def decode_binary_reals(designs: DataFrame, problems: DataFrame, bits: int = BIT
         .where(is_bit_string("bits", f"{bits} * n_variables"))
         .selectExpr("*", f"posexplode(regexp_extract_all(bits, '[01]{{{bits}}}', 0)) AS (variable_no, chunk)")
         .withColumn("code", F.expr(unsigned_code("chunk")))
-        .selectExpr("candidate_id", "variable_no", "code", f"{low} + code * ({high} - {low}) / {2**bits - 1} AS decoded")
+        .withColumn("decoded", F.expr(f"{low} + code * ({high} - {low}) / {2**bits - 1}"))
+        .select("candidate_id", "variable_no", "code", "decoded")
     )
 
 
@@ -78,9 +79,7 @@ def tour_lengths(designs: DataFrame, problems: DataFrame) -> DataFrame:
         .selectExpr("candidate_id", "problem", f"aggregate({legs}, 0L, (total, leg) -> total + leg) AS tour_length")
     )
     shortest = lengths.groupBy("problem").agg(F.expr("min(struct(tour_length, candidate_id)).candidate_id AS best"))
-    return lengths.join(broadcast_if_small(shortest), "problem").selectExpr(
-        *lengths.columns, "candidate_id = best AS is_shortest"
-    )
+    return attach(lengths, shortest, ["problem"]).selectExpr(*lengths.columns, "candidate_id = best AS is_shortest")
 
 
 def antenna_coverage(designs: DataFrame, problems: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from strandfront.operators.strength import with_strength_fitness
 from strandfront.operators.thinning import thin_crowded, thin_dense
 from strandfront.plans.groups import Grouping, Groups
 from strandfront.plans.limits import TILE_ROWS
-from strandfront.plans.lineage import broadcast_if_small, checkpoint
+from strandfront.plans.lineage import as_join_side, checkpoint
 from strandfront.plans.ordering import Order, across_blocks, first_rows, numbered, total_before
 from strandfront.plans.tasks import extend_groups
 
@@ -55,10 +55,9 @@ def select_by_stepwise_crowding(
         def survive(criteria, objectives):
             return stepwise_survivors(criteria, objectives, keep)
 
-        points = small.withColumn("_point", F.expr(criteria))
         added = "front_rank long, _kept boolean"
-        marked = extend_groups(points, keys, survive, ["_point", "objectives"], added, id_column)
-        return marked.where("_kept").drop("_point", "_kept")
+        marked = extend_groups(small, keys, survive, [criteria, "objectives"], added, id_column)
+        return marked.where("_kept").drop("_kept")
 
     def in_steps(large: DataFrame) -> DataFrame:
         front = [*keys, "front_rank"]
@@ -83,10 +82,9 @@ def select_by_strength(rows: DataFrame, by: Grouping, id_column: str, keep: int,
             fitness, kept = strength_survivors(criteria, objectives, keep)
             return fitness < 1, kept
 
-        points = small.withColumn("_point", F.expr(criteria))
         added = "undominated boolean, _kept boolean"
-        marked = extend_groups(points, keys, survive, ["_point", "objectives"], added, id_column)
-        return marked.where("_kept").drop("_point", "_kept")
+        marked = extend_groups(small, keys, survive, [criteria, "objectives"], added, id_column)
+        return marked.where("_kept").drop("_kept")
 
     def in_steps(large: DataFrame) -> DataFrame:
         scored = with_strength_fitness(large, keys, id_column, criteria)
@@ -113,19 +111,19 @@ def select_diverse(
         def pick(criteria, objectives, variables):
             return diverse_picks(criteria, objectives, variables, best, farthest)
 
-        points = small.withColumn("_point", F.expr(criteria))
-        inputs, added = ["_point", "objectives", "variables"], "pick_no int, separation double"
-        return extend_groups(points, keys, pick, inputs, added, id_column).where("pick_no > 0").drop("_point")
+        inputs, added = [criteria, "objectives", "variables"], "pick_no int, separation double"
+        return extend_groups(small, keys, pick, inputs, added, id_column).where("pick_no > 0")
 
     def in_passes(large: DataFrame) -> DataFrame:
         scored = with_strength_fitness(large, groups, id_column, criteria)
         picks = first_rows(scored, groups, ["fitness", id_column], best, "pick_no")
         picks = checkpoint(picks.selectExpr(*large.columns, "int(pick_no)", "0D AS separation"))
         separation = f"array_min(transform(_picks, _pick -> {distance('variables', '_pick.variables')}))"
+        most_picks = groups.oversized.count() * (best + farthest)
         for number in range(best + 1, best + farthest + 1):
             so_far = picks.groupBy(*keys).agg(F.expr(f"collect_list(struct({id_column}, variables)) AS _picks"))
             unpicked = (
-                large.join(broadcast_if_small(so_far), keys)
+                large.join(as_join_side(so_far, most_picks), keys)
                 .where(f"NOT array_contains(_picks.{id_column}, {id_column})")
                 .selectExpr(*large.columns, f"{number} AS pick_no", f"{separation} AS separation")
             )

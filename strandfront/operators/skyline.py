@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from strandfront.functions.dominance import CONSTRAINED
 from strandfront.kernels.dominance import fold_below, outer_layers, undominated
 from strandfront.kernels.space import shadows
-from strandfront.plans.cells import Cells
+from strandfront.plans.arrays import split_by_keys, to_numpy
+from strandfront.plans.cells import Cells, join_on_point
 from strandfront.plans.groups import Grouping, Groups, keys_of
 from strandfront.plans.limits import TASK_ROWS, TILE_ROWS
 from strandfront.plans.lineage import checkpoint
-from strandfront.plans.tasks import filter_groups, split_by_keys, spread, to_numpy
+from strandfront.plans.tasks import filter_groups, spread
 from strandfront.plans.tiles import TILE, tile_sides
 
 
@@ -63,7 +64,7 @@ def local_skylines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def best_of(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in split_by_keys(pa.Table.from_batches(batches), keys):
-            yield from part.filter(undominated(to_numpy(part["_point"]))).to_batches()
+            yield from part.filter(undominated(*to_numpy(part, ["_point"]))).to_batches()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -88,8 +89,7 @@ def _across_cells(points: DataFrame, groups: Groups) -> DataFrame:
         own = own[undominated(own)]
         return own[fold_below(own, others, np.ones(len(others), np.int8), np.maximum) == 0]
 
-    vector = [*groups.keys, "_point"]
-    cells = Cells(points.select(*vector).distinct(), groups)
+    cells = Cells(points.select(*groups.keys, "_point").distinct(), groups)
     messages = cells.send(cast_shadows, ["_point"], "_point array<double>")
     best = cells.receive(messages, survive, (["_point"], ["_point"]), "_point array<double>")
-    return points.join(best, vector, "left_semi")
+    return join_on_point(points, best, groups.keys)

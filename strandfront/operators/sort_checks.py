@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandfront.functions.binary import byte_hash
-from strandfront.plans.lineage import broadcast_if_small
+from strandfront.plans.groups import attach
 from strandfront.plans.ordering import previous, running_by_position
 
 Partitioner = Callable[[Column, Column], Column]
@@ -54,7 +54,7 @@ def partition_violations(records: DataFrame, partitioner: Partitioner = hash_par
     output = records.where(_IS_OUTPUT)
     counts = output.groupBy("job_id").agg(F.expr("int(count(DISTINCT file_name)) AS n_files"))
     return (
-        output.join(broadcast_if_small(counts), "job_id")
+        attach(output, counts, ["job_id"])
         .select(
             *_FILE,
             "record_pos",

@@ -1,10 +1,13 @@
-"""Exact summaries of samples of any size. A sample is a group of rows with a finite ``value``."""
+"""Summaries of samples of any size. A sample is a group of rows with a finite ``value``.
+
+The exact summaries read their input several times, so they start from its ``value_counts``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandfront.plans.groups import Grouping, Groups, keys_of
-from strandfront.plans.lineage import broadcast_if_small
+from strandfront.plans.groups import Grouping, Groups, attach, keys_of
+from strandfront.plans.lineage import store
 from strandfront.plans.ordering import numbered, running, total_before
 
 # Box plots: whiskers reach this many box heights, and notches this many per root of the sample size.
@@ -13,23 +16,21 @@ NOTCH_WIDTH = 1.58
 
 
 def value_counts(values: DataFrame, by: Grouping) -> DataFrame:
-    """The distinct values of each sample with their number of ``copies``."""
-    return values.groupBy(*keys_of(by), "value").agg(F.expr("count(*) AS copies"))
+    """The distinct values of each sample with their number of ``copies``, computed now and kept."""
+    return store(values.groupBy(*keys_of(by), "value").agg(F.expr("count(*) AS copies")))
 
 
-def sample_statistics(values: DataFrame, by: Grouping) -> DataFrame:
+def sample_statistics(counted: DataFrame, by: Grouping) -> DataFrame:
     """Per sample: ``n``, ``mean``, the population ``std_dev``, ``median``, the extremes and the quartiles.
 
     Quartiles are medians of the lower and the upper half. For ``iqr`` the halves leave out the middle
     value of an odd count; for ``lower_hinge`` and ``upper_hinge`` both include it.
     """
-    groups = Groups.of(values, by)
-    counted = groups.pin(value_counts(values, groups))
-    sized = groups.with_totals(counted, n="sum(copies)", total="sum(copies * value)")
+    groups = Groups.of(counted, by)
+    placed = running(counted, groups, ["value"], ahead=total_before("copies"))
+    sized = groups.with_totals(placed, n="sum(copies)", total="sum(copies * value)")
     # Deviations from a first estimate of the mean keep nearly constant samples precise.
-    placed = running(sized, groups, ["value"], ahead=total_before("copies")).withColumn(
-        "deviation", F.expr("value - total / n")
-    )
+    centred = sized.withColumn("deviation", F.expr("value - total / n"))
     summaries = {
         "estimate": "max(total / n)",
         "drift": "sum(copies * deviation) / n",
@@ -42,7 +43,7 @@ def sample_statistics(values: DataFrame, by: Grouping) -> DataFrame:
         "upper_hinge": _median("n div 2", "n"),
     }
     return (
-        placed.groupBy(*groups.keys, "n")
+        centred.groupBy(*groups.keys, "n")
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in summaries.items()))
         .selectExpr(
             "*",
@@ -53,17 +54,18 @@ def sample_statistics(values: DataFrame, by: Grouping) -> DataFrame:
     )
 
 
-def box_plots(values: DataFrame, by: Grouping) -> DataFrame:
+def box_plots(counted: DataFrame, by: Grouping) -> DataFrame:
     """Per sample, the numbers of a notched box plot, and ``n_outliers`` beyond its whiskers."""
-    keys = keys_of(by)
+    groups = Groups.of(counted, by)
+    keys = groups.keys
     box = ["n", "lower_hinge", "median", "upper_hinge"]
     height = "(upper_hinge - lower_hinge)"
     reach, notch = f"{WHISKER_REACH}D * {height}", f"{NOTCH_WIDTH}D * {height} / sqrt(n)"
     return (
-        values.join(broadcast_if_small(sample_statistics(values, by).select(*keys, *box)), keys)
-        .withColumn("inlier", F.expr(f"IF(value BETWEEN lower_hinge - {reach} AND upper_hinge + {reach}, value, NULL)"))
+        attach(counted, sample_statistics(counted, groups).select(*keys, *box), groups)
+        .where(f"value BETWEEN lower_hinge - {reach} AND upper_hinge + {reach}")
         .groupBy(*keys, *box)
-        .agg(F.expr("min(inlier) AS low"), F.expr("max(inlier) AS high"), F.expr("count(inlier) AS inliers"))
+        .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("sum(copies) AS inliers"))
         .selectExpr(
             *keys,
             "n",
@@ -87,15 +89,15 @@ def approximate_quartiles(values: DataFrame, by: Grouping, rank_error: float = 0
     )
 
 
-def compare_algorithms(values: DataFrame, contests: Grouping, higher_is_better: str) -> DataFrame:
+def compare_algorithms(counted: DataFrame, contests: Grouping, higher_is_better: str) -> DataFrame:
     """Place the algorithms of each contest, once on the ``basis`` of the mean and once of the median.
 
     The ``centre`` decides, in the direction that the predicate ``higher_is_better`` gives, then the smaller
     ``dispersion``, then the name. ``mark`` names the best and the second.
     """
-    groups = Groups.of(values, contests)
+    groups = Groups.of(counted, contests)
     bases = "stack(2, 'mean', mean, std_dev, 'median', median, iqr) AS (basis, centre, dispersion)"
-    entries = sample_statistics(values, groups.within("algorithm")).selectExpr(*groups.keys, "algorithm", bases)
+    entries = sample_statistics(counted, groups.within("algorithm")).selectExpr(*groups.keys, "algorithm", bases)
     order = [F.expr(f"IF({higher_is_better}, -centre, centre)"), "dispersion", "algorithm"]
     return numbered(groups.pin(entries), groups.within("basis"), order, "place", start=1).selectExpr(
         *entries.columns, "int(place)", "CASE place WHEN 1 THEN 'best' WHEN 2 THEN 'second' END AS mark"

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from strandfront.functions.dominance import CONSTRAINED, MARGIN_FACTOR, dominates, with_margin
 from strandfront.functions.vectors import negated
 from strandfront.kernels.dominance import dominator_weight, fold_below, pooled_weights
-from strandfront.kernels.fitness import strength_scores
+from strandfront.kernels.fitness import margin_scores, strength_scores
 from strandfront.kernels.space import distinct_rows, shadows
 from strandfront.operators.crowding import with_crowding
 from strandfront.operators.neighbors import with_density
-from strandfront.plans.cells import Cells
+from strandfront.plans.cells import Cells, join_on_point
 from strandfront.plans.groups import Grouping, Groups
+from strandfront.plans.lineage import checkpoint
 from strandfront.plans.tasks import extend_groups
 
 
@@ -25,7 +26,7 @@ def with_dominator_weight(rows: DataFrame, by: Grouping, criteria: str, weight:
     return groups.split(
         rows.selectExpr("*", f"{criteria} AS _point", f"bigint({weight}) AS _weight"),
         lambda small: extend_groups(small, groups.keys, dominator_weight, ["_point", "_weight"], f"{name} long"),
-        lambda large: large.join(_across_cells(large, groups, name), [*groups.keys, "_point"]),
+        lambda large: join_on_point(large, _across_cells(large, groups, name), groups.keys),
     ).drop("_point", "_weight")
 
 
@@ -38,9 +39,8 @@ def with_strength_fitness(rows: DataFrame, by: Grouping, id_column: str, criteri
     groups = Groups.of(rows, by)
 
     def at_once(small: DataFrame) -> DataFrame:
-        points = small.withColumn("_point", F.expr(criteria))
         added = "strength long, raw_fitness long, fitness double"
-        return extend_groups(points, groups.keys, strength_scores, ["_point", "objectives"], added).drop("_point")
+        return extend_groups(small, groups.keys, strength_scores, [criteria, "objectives"], added)
 
     def in_steps(large: DataFrame) -> DataFrame:
         dense = with_density(_with_strengths(large, groups, criteria), groups, id_column, "fitness")
@@ -72,36 +72,55 @@ def margin_counts(rows: DataFrame, by: Grouping, id_column: str, factor: float =
     at the first objective.
     """
     groups = Groups.of(rows, by)
+    inputs = ["shortfall", "objectives", "eased"]
+
+    def at_once(small: DataFrame) -> DataFrame:
+        added = "n_beats long, n_beaten_by long, n_beats_on_first long"
+        return extend_groups(small, groups.keys, margin_scores, inputs, added).drop(*inputs)
+
     prepared = rows.selectExpr(
-        *groups.keys, id_column, "objectives", "greatest(-violation, 0D) AS shortfall"
-    ).selectExpr(
+        id_column,
+        *groups.keys,
+        "greatest(-violation, 0D) AS shortfall",
+        "objectives",
+        f"{with_margin('objectives', factor)} AS eased",
+    )
+    return groups.split(prepared, at_once, lambda large: _margin_counts_in_cells(large, groups, id_column))
+
+
+def _margin_counts_in_cells(rows: DataFrame, groups: Groups, id_column: str) -> DataFrame:
+    """Put five dominance counts as one: each row asks with one vector and is counted with another."""
+    # With a value and its negative in front, only rows that agree in it can dominate each other.
+    vectors = rows.selectExpr(
         "*",
-        # With a value and its negative in front, only rows that agree in it can dominate each other.
         "concat(array(shortfall, -shortfall), objectives) AS plain",
-        f"concat(array(shortfall, -shortfall), {with_margin('objectives', factor)}) AS favoured",
+        "concat(array(shortfall, -shortfall), eased) AS favoured",
     )
-    # Per question: the count it adds to, the vector with which a row asks, the vector of a row counted.
-    questions = [
-        ("n_beats", "array(-shortfall)", "array(-shortfall)"),
-        ("n_beats", negated("favoured"), negated("plain")),
-        ("n_beaten_by", "array(shortfall)", "array(shortfall)"),
-        ("n_beaten_by", "plain", "favoured"),
-        ("n_beats_on_first", "array(-favoured[2])", "array(-plain[2])"),
-    ]
+    questions = {
+        "worse_off": ("array(-shortfall)", "array(-shortfall)"),
+        "outdone": (negated("favoured"), negated("plain")),
+        "better_off": ("array(shortfall)", "array(shortfall)"),
+        "outdoing": ("plain", "favoured"),
+        "behind": ("array(-eased[0])", "array(-objectives[0])"),
+    }
     roles = ", ".join(
-        f"struct({number}, {asking} AS col2, 0, int({dominates(counted, asking)})), "
-        f"struct({number}, {counted} AS col2, 1, 0)"
-        for number, (_, asking, counted) in enumerate(questions)
-    )
-    points = prepared.selectExpr(
-        *groups.keys, id_column, f"inline(array({roles})) AS (question, vector, counted, itself)"
+        f"struct('{name}', {asking} AS vector, 0, int({dominates(counted, asking)})), "
+        f"struct('{name}', {counted} AS vector, 1, 0)"
+        for name, (asking, counted) in questions.items()
     )
-    answers = with_dominator_weight(points, groups.within("question"), "vector", "counted", "n").where("counted = 0")
-    numbers = {name: [str(i) for i, q in enumerate(questions) if q[0] == name] for name, _, _ in questions}
-    return answers.groupBy(id_column, *groups.keys).agg(
-        *(
-            F.expr(f"sum(n - itself) FILTER (WHERE question IN ({', '.join(asked)})) AS {name}")
-            for name, asked in numbers.items()
+    stacked = f"inline(array({roles})) AS (question, vector, counted, itself)"
+    points = checkpoint(vectors.selectExpr(id_column, *groups.keys, stacked))
+    return (
+        with_dominator_weight(points, [*groups.keys, "question"], "vector", "counted", "n")
+        .where("counted = 0")
+        .groupBy(id_column, *groups.keys)
+        .agg(*(F.expr(f"sum(n - itself) FILTER (WHERE question = '{name}') AS {name}") for name in questions))
+        .selectExpr(
+            id_column,
+            *groups.keys,
+            "worse_off + outdone AS n_beats",
+            "better_off + outdoing AS n_beaten_by",
+            "behind AS n_beats_on_first",
         )
     )
 

@@ -17,10 +17,10 @@ from strandfront.kernels.thinning import (
 )
 from strandfront.operators.crowding import with_crowding, with_links
 from strandfront.operators.neighbors import with_neighbors
-from strandfront.plans.groups import Grouping, Groups, keys_of, shrink_groups
+from strandfront.plans.groups import Grouping, Groups, attach, keys_of, shrink_groups
 from strandfront.plans.limits import TASK_ROWS, TILE_ROWS
-from strandfront.plans.lineage import broadcast_if_small, checkpoint
-from strandfront.plans.ordering import first_rows, numbered
+from strandfront.plans.lineage import checkpoint
+from strandfront.plans.ordering import first_copies, first_rows, numbered
 from strandfront.plans.tasks import filter_groups
 
 
@@ -92,13 +92,13 @@ def _crowding_pass(rows: DataFrame, groups: Groups, id_column: str, keep: int) -
         *rows.columns, f"_place div {groups.limit} AS _block", *(f"{sql} AS {name}" for name, sql in links.items())
     )
     inputs = [id_column, "objectives", *links, "_stop_crowding", "_stop_id"]
-    thinned = filter_groups(blocks.join(broadcast_if_small(stops), keys), [*keys, "_block"], thin_block, inputs, id_column)
+    thinned = filter_groups(attach(blocks, stops, groups), [*keys, "_block"], thin_block, inputs, id_column)
     return thinned.select(*rows.columns)
 
 
 def _without_spare_copies(rows: DataFrame, keys: list[str], id_column: str, keep: int) -> DataFrame:
     """Copies are removed first, lowest id first, until only those needed to make up ``keep`` are left."""
-    latest = checkpoint(first_rows(rows, [*keys, "objectives"], [F.desc(id_column)], keep, "_copy"))
+    latest = checkpoint(first_copies(rows, keys, "objectives", [F.desc(id_column)], keep, "_copy"))
     counted = Groups.of(latest, keys).with_totals(latest, _distinct="count_if(_copy = 1)")
     return counted.where(f"_copy <= greatest(1, {keep} - _distinct + 1)").select(*rows.columns)
 

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandfront.plans.arrays import Output
 from strandfront.plans.groups import Grouping, Groups
 from strandfront.plans.lineage import checkpoint
-from strandfront.plans.tasks import Output, reduce_cogroups, reduce_groups, spread
+from strandfront.plans.tasks import reduce_cogroups, reduce_groups, spread
 
 WINDOW_MS = 5 * 60 * 1000
 INSTANT_SCHEMA = "tmc string, time_ms long, n long, total long, slowest int"
@@ -73,8 +74,9 @@ def unused_instants(instants: DataFrame) -> DataFrame:
     closing = "time_ms <=> used_until"
     return (
         merge_instants(instants.where("used_until IS NULL OR time_ms >= used_until"), "used_until")
-        .selectExpr("tmc", "time_ms", f"n - int({closing}) AS n", f"total - IF({closing}, slowest, 0) AS total", "slowest")
+        .withColumns({"n": F.expr(f"n - int({closing})"), "total": F.expr(f"total - IF({closing}, slowest, 0)")})
         .where("n > 0")
+        .drop("used_until")
     )
 
 

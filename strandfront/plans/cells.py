@@ -115,3 +115,13 @@ class Cells:
         """Run ``kernel`` on every cell's points and the messages addressed to it."""
         cell = [*self.keys, "_cell"]
         return reduce_cogroups(self.points, messages, cell, kernel, inputs, returns).drop("_cell")
+
+
+def join_on_point(rows: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give rows the results computed for their group's distinct ``_point``; drop those without one.
+
+    Joining on a hash as well spares the sort from comparing vectors, which is slow. Adaptive execution
+    splits the partition of a vector with very many copies.
+    """
+    left, right = (side.withColumn("_hash", F.xxhash64("_point")) for side in (rows, results))
+    return left.join(right.hint("merge"), ["_hash", *keys, "_point"]).drop("_hash")

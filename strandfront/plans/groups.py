@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandfront.plans.limits import TASK_ROWS, Limit
+from strandfront.plans.limits import BROADCAST_ROWS, TASK_ROWS, Limit
 from strandfront.plans.lineage import as_join_side, broadcast_if_small, checkpoint, store
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -25,26 +25,27 @@ class Groups:
 
     keys: tuple[str, ...]
     limit: int
-    oversized: DataFrame | None
+    oversized: DataFrame | None = None
+    n_oversized: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, by: Grouping, limit: Limit = TASK_ROWS) -> Groups:
         """Measure the groups of ``rows``, unless ``by`` is already a strict enough measurement."""
         bound = limit(rows.sparkSession)
         if isinstance(by, Groups) and by.limit <= bound:
-            return by
+            return by.relaxed(bound)
         return cls.measure(rows, keys_of(by), bound)
 
     @classmethod
     def among(cls, rows: DataFrame, count: int, keys: Sequence[str]) -> Groups:
         """Like ``of`` for a table known to have ``count`` rows, which may make measuring needless."""
         bound = TASK_ROWS(rows.sparkSession)
-        return cls(tuple(keys), bound, None) if count <= bound else cls.measure(rows, keys, bound)
+        return cls(tuple(keys), bound) if count <= bound else cls.measure(rows, keys, bound)
 
     @classmethod
     def bounded(cls, keys: Sequence[str]) -> Groups:
         """Groups that the caller knows to fit a task for any work, so that none is ever measured."""
-        return cls(tuple(keys), 0, None)
+        return cls(tuple(keys), 0)
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> Groups:
@@ -57,8 +58,11 @@ class Groups:
             .agg(F.expr("count(*) AS _rows"))
             .where(f"IF({no_key}, raise_error('grouping columns must not be null'), _rows > {limit})")
         )
-        count = sizes.count()
-        return cls(tuple(keys), limit, as_join_side(sizes, count) if count else None)
+        return cls._listing(keys, limit, sizes)
+
+    @classmethod
+    def _listing(cls, keys: Sequence[str], limit: int, sizes: DataFrame) -> Groups:
+        return cls(tuple(keys), limit) if sizes.isEmpty() else cls(tuple(keys), limit, sizes, sizes.count())
 
     def within(self, *columns: str) -> Groups:
         """The subgroups by further ``columns``, each taken to be as large as its whole group."""
@@ -70,14 +74,13 @@ class Groups:
 
     def relaxed(self, limit: int) -> Groups:
         """The same measurement under a higher limit."""
-        if self.oversized is None:
-            return replace(self, limit=limit)
-        sizes = self.oversized.where(f"_rows > {limit}")
-        return Groups(self.keys, limit, None if sizes.isEmpty() else sizes)
+        if self.oversized is None or limit == self.limit:
+            return self
+        return self._listing(self.keys, limit, self.oversized.where(f"_rows > {limit}"))
 
     def sized(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` with the sizes of the oversized groups."""
-        return rows.join(self.oversized, self.oversized.columns[:-1], how)
+        return rows.join(as_join_side(self.oversized, self.n_oversized), self.oversized.columns[:-1], how)
 
     def small(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that fit a task."""
@@ -117,7 +120,7 @@ class Groups:
             group = Window.partitionBy(*self.keys)
             return rows.withColumns({name: F.expr(sql).over(group) for name, sql in aggregates.items()})
         totals = rows.groupBy(*self.keys).agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
-        return rows.join(broadcast_if_small(totals), list(self.keys)).select(*rows.columns, *aggregates)
+        return attach(rows, totals, self).select(*rows.columns, *aggregates)
 
 
 Grouping = Groups | Sequence[str]
@@ -130,6 +133,24 @@ def keys_of(by: Grouping) -> list[str]:
     return list(by.keys if isinstance(by, Groups) else by)
 
 
+def attach(rows: DataFrame, summary: DataFrame, by: Grouping, how: str = "inner") -> DataFrame:
+    """Join rows with a summary of their groups, without ever sending a hot group to one task.
+
+    The summary is computed and counted first. If it is small it is broadcast. Otherwise only its part
+    about oversized groups is, and the rows of all other groups are shuffled.
+    """
+    keys = keys_of(by)
+    summary = checkpoint(summary)
+    if summary.count() <= BROADCAST_ROWS(rows.sparkSession):
+        return rows.join(F.broadcast(summary), keys, how)
+    groups = Groups.of(rows, by)
+    return groups.split(
+        rows,
+        lambda small: small.join(summary.hint("merge"), keys, how),
+        lambda large: large.join(broadcast_if_small(groups.large(summary)), keys, how),
+    )
+
+
 def shrink_groups(
     rows: DataFrame, keys: Sequence[str], fits: int, step: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The size bounds at which operators change strategy. Each is a Spark setting."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,3 +29,19 @@ BROADCAST_ROWS = Limit("spark.strandfront.broadcastRows", 500_000)
 BLOCK_SPAN = Limit("spark.strandfront.blockSpan", 1 << 20)
 # Items (bases, lines, offsets) after which a written file or index line continues in another.
 VOLUME_ITEMS = Limit("spark.strandfront.volumeItems", 1 << 28)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -4,11 +4,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strandfront.plans.limits import BROADCAST_ROWS
 
+_CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's folder below ``spark.checkpoint.dir``.
@@ -33,9 +36,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and cut their lineage."""
-    checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now, once, and cut their lineage. A checkpoint is returned as it is."""
+    if rows not in _CHECKPOINTS:
+        checkpoint_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _CHECKPOINTS.add(rows)
+    return rows
 
 
 def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strandfront.plans.arrays import Output, split_by_keys, to_numpy
 from strandfront.plans.groups import Groups
 from strandfront.plans.limits import BROADCAST_ROWS
-from strandfront.plans.tasks import Kernel, Output, reduce_cogroups, reduce_groups, split_by_keys, to_numpy
+from strandfront.plans.tasks import Kernel, reduce_cogroups, reduce_groups
 
 
 class Lookup:
@@ -25,8 +26,7 @@ class Lookup:
         head = side.limit(limit + 1).toArrow()
         self.whole = head.num_rows <= limit
         if self.whole:
-            parts = split_by_keys(head, on)
-            arrays = {key: [to_numpy(part[name]) for name in self.columns] for key, part in parts}
+            arrays = {key: to_numpy(part, self.columns) for key, part in split_by_keys(head, on)}
             self._shared = side.sparkSession.sparkContext.broadcast(arrays)
         else:
             salted = Groups.of(side, on).salted(side, ", ".join(self.columns))
@@ -65,7 +65,7 @@ class Lookup:
             for batch in batches:
                 for key, own in split_by_keys(pa.Table.from_batches([batch]), on):
                     if key in shared.value:
-                        result = kernel(*(to_numpy(own[name]) for name in inputs), *shared.value[key])
-                        yield from output.table(own, result, per_row=False).to_batches()
+                        result = kernel(*to_numpy(own, inputs), *shared.value[key])
+                        yield from output.table(own, [result], [0]).to_batches()
 
         return rows.mapInArrow(scan, output.schema)

@@ -112,6 +112,14 @@ def first_rows(rows: DataFrame, by: Grouping, order: Order, count: int, name: st
     return placed.where(f"{place} <= {count}").drop("_place")
 
 
+def first_copies(
+    rows: DataFrame, by: Grouping, vector: str, order: Order, count: int, name: str | None = None
+) -> DataFrame:
+    """``first_rows`` among a group's rows with an equal ``vector``. A leading hash makes the sort fast."""
+    hashed = rows.withColumn("_hash", F.xxhash64(vector))
+    return first_rows(hashed, ["_hash", *keys_of(by), vector], order, count, name).drop("_hash")
+
+
 def _windowed(rows: DataFrame, keys: Sequence[str], order: Order, carries: dict[str, Carry]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns({name: c.within(F.expr(c.value), window) for name, c in carries.items()})

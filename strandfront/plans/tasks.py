@@ -1,19 +1,19 @@
-"""Grouped Arrow functions written in terms of numpy arrays.
+"""Running numpy kernels on groups of rows.
 
 A kernel takes one array per input column, a matrix for a list column, and returns an array or a
 tuple of arrays, one per output column. Callers must have bounded the size of the groups.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-Kernel = Callable[..., np.ndarray | tuple]
+from strandfront.plans.arrays import Output, Result, sliceable, to_numpy, whole_groups
+
+Kernel = Callable[..., Result]
 
 
 def task_count(rows: DataFrame) -> int:
@@ -30,62 +30,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Repartition a scan that has fewer splits than the cluster has cores; leave any other alone."""
+def use_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Repartition a scan that has fewer splits than the cluster has cores; leave any other alone.
+
+    A stream cannot be asked for its splits, so it is judged by ``like``, a batch scan of the same files.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
-def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column as an array. Lists become the rows of a matrix, short ones padded with zeros."""
-    if not pa.types.is_list(column.type):
-        return column.to_numpy(zero_copy_only=False)
-    lengths = pc.list_value_length(column).fill_null(0).to_numpy()
-    values = pc.list_flatten(column).to_numpy(zero_copy_only=False)
-    width = int(lengths.max(initial=0))
-    if len(values) == len(lengths) * width:
-        return values.reshape(len(lengths), width)
-    padded = np.zeros((len(lengths), width), values.dtype)
-    padded[np.arange(width) < lengths[:, None]] = values
-    return padded
-
-
-def to_arrow(values: np.ndarray | list | pa.Array, kind: pa.DataType) -> pa.Array:
-    """An array as a column of the given type. The rows of a matrix become lists."""
-    if isinstance(values, np.ndarray) and values.ndim == 2:
-        offsets = np.arange(len(values) + 1) * values.shape[1]
-        values = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.ravel()))
-    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-
-
-def split_by_keys(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
-    """The rows of an Arrow table by key, each part in its original order."""
-    indexed = table.select(list(keys)).append_column("_row", pa.array(np.arange(table.num_rows)))
-    parts = indexed.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])
-    for key, members in zip(zip(*(parts[name].to_pylist() for name in keys)), parts["_row_list"]):
-        yield key, table.take(members.values)
-
-
-class Output:
-    """The schema of a kernel's result: ``kept`` columns of the input, then the DDL ``added``."""
-
-    def __init__(self, rows: DataFrame, kept: Sequence[str], added: str):
-        self.kept = list(kept)
-        fields = [rows.schema[name] for name in kept] + StructType.fromDDL(added).fields
-        self.schema = StructType(fields).toNullable()
-        self.arrow = to_arrow_schema(self.schema)
-
-    def table(self, source: pa.Table, result: np.ndarray | tuple | None, per_row: bool) -> pa.Table:
-        """Put a result beside the kept columns of the matching row, or else of the first one."""
-        if result is None:
-            return self.arrow.empty_table()
-        arrays = result if isinstance(result, tuple) else (result,)
-        kinds = self.arrow.types[len(self.kept) :]
-        added = [to_arrow(values, kind) for values, kind in zip(arrays, kinds, strict=True)]
-        kept = source.select(self.kept)
-        if not per_row:
-            kept = kept.take(np.zeros(len(added[0]), np.int64))
-        return pa.Table.from_arrays([*kept.columns, *added], schema=self.arrow)
+    splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows
 
 
 def extend_groups(
@@ -96,14 +48,11 @@ def extend_groups(
     added: str,
     order_by: str | None = None,
 ) -> DataFrame:
-    """Add the columns that ``kernel`` computes for the rows of each group."""
-    output = Output(rows, rows.columns, added)
-
-    def extend(table: pa.Table) -> pa.Table:
-        table = table.sort_by(order_by) if order_by else table
-        return output.table(table, kernel(*(to_numpy(table[name]) for name in inputs)), per_row=True)
-
-    return spread(rows, *keys).groupBy(*keys).applyInArrow(extend, output.schema)
+    """Add the columns that ``kernel`` computes, from the SQL expressions ``inputs``, for each group's rows."""
+    computed = {f"_input{at}": sql for at, sql in enumerate(inputs) if sql not in rows.columns}
+    names = [sql if sql in rows.columns else f"_input{at}" for at, sql in enumerate(inputs)]
+    ordered = _grouped(rows, keys, order_by).withColumns({name: F.expr(sql) for name, sql in computed.items()})
+    return _map_groups(ordered, keys, kernel, names, Output(rows, rows.columns, added), per_row=True)
 
 
 def filter_groups(
@@ -117,12 +66,8 @@ def reduce_groups(
     rows: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], returns: str
 ) -> DataFrame:
     """Replace each group by its keys and the rows, any number of them, that ``kernel`` returns."""
-    output = Output(rows, keys, returns)
-
-    def reduce(table: pa.Table) -> pa.Table:
-        return output.table(table, kernel(*(to_numpy(table[name]) for name in inputs)), per_row=False)
-
-    return spread(_project(rows, keys, inputs), *keys).groupBy(*keys).applyInArrow(reduce, output.schema)
+    ordered = _grouped(_project(rows, keys, inputs), keys)
+    return _map_groups(ordered, keys, kernel, inputs, Output(rows, keys, returns), per_row=False)
 
 
 def reduce_cogroups(
@@ -137,17 +82,36 @@ def reduce_cogroups(
     output = Output(left, keys, returns)
 
     def reduce(own: pa.Table, other: pa.Table) -> pa.Table:
-        if own.num_rows == 0:
-            return output.arrow.empty_table()
-        arrays = [to_numpy(side[name]) for side, names in zip((own, other), inputs) for name in names]
-        return output.table(own, kernel(*arrays), per_row=False)
-
-    first, second = (
-        spread(_project(side, keys, names), *keys).groupBy(*keys) for side, names in zip((left, right), inputs)
-    )
+        result = kernel(*to_numpy(own, inputs[0]), *to_numpy(other, inputs[1])) if own.num_rows else None
+        return output.table(own, [result], [0])
+
+    # These groups are few and heavy. With spare partitions, they seldom have to share one.
+    tasks = max(task_count(left), 4 * left.sparkSession.sparkContext.defaultParallelism)
+    first = _project(left, keys, inputs[0]).repartition(tasks, *keys).groupBy(*keys)
+    second = _project(right, keys, inputs[1]).repartition(tasks, *keys).groupBy(*keys)
     return first.cogroup(second).applyInArrow(reduce, output.schema)
 
 
+def _grouped(rows: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
+    # A leading hash tells most rows apart without a look at their keys.
+    order = [F.xxhash64(*keys), *keys, *([order_by] if order_by else [])]
+    return spread(rows, *keys).sortWithinPartitions(*order)
+
+
+def _map_groups(
+    rows: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], output: Output, per_row: bool
+) -> DataFrame:
+    """Like ``applyInArrow``, but many small groups share a batch, which saves most of its cost per group."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, keys):
+            columns = [sliceable(table[name]) for name in inputs]
+            results = [kernel(*(column[start:end] for column in columns)) for start, end in pairwise(bounds)]
+            yield from output.table(table, results, None if per_row else bounds[:-1]).to_batches()
+
+    return rows.mapInArrow(scan, output.schema)
+
+
 def _project(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str]) -> DataFrame:
     # The aliases keep the two sides of a cogroup apart when both stem from one table.
     return rows.selectExpr(*(f"{name} AS {name}" for name in dict.fromkeys([*keys, *inputs])))

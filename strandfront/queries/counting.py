@@ -19,7 +19,7 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the word counts current while documents stream in."""
     counts = WordCounts(spark, scratch_path(spark, "word-counts"))
-    counts.follow(stream_table(spark, folder, "documents"))
+    counts.follow(use_all_cores(stream_table(spark, folder, "documents"), read_table(spark, folder, "documents")))
     return counts.table.read()
 
 

@@ -1,4 +1,4 @@
-"""Queries that judge ``front_points``, the fronts saved by solver runs, against ``reference_points``."""
+"""Queries that measure ``front_points``, the fronts saved by solver runs, against ``reference_points``."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandfront.jobs.studies import StudyFolder, update_reference
 from strandfront.operators import indicators, runs
+from strandfront.plans.limits import TILE_ROWS
 from strandfront.plans.lineage import scratch_path
 from strandfront.queries.inputs import front_points, measured, reference_fronts
 
@@ -62,7 +63,7 @@ def front_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluations_to_target(spark: SparkSession, folder: str) -> DataFrame:
     """The effort each run needed to reach 98% of the reference front's hypervolume."""
-    fronts = measured(spark, folder, "front_points", runs.FRONT)
+    fronts = measured(spark, folder, "front_points", runs.FRONT, TILE_ROWS)
     return runs.evaluations_to_target(front_points(spark, folder), reference_fronts(spark, folder), fronts=fronts)
 
 
@@ -74,7 +75,7 @@ def study_run_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def study_algorithm_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the algorithms on each problem by the median hypervolume of their runs."""
-    groups = measured(spark, folder, "front_points", runs.RUN)
+    groups = measured(spark, folder, "front_points", runs.RUN, TILE_ROWS)
     return runs.rank_algorithms(front_points(spark, folder), reference_fronts(spark, folder), groups)
 
 
@@ -85,5 +86,5 @@ def reference_front_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _per_front(spark: SparkSession, folder: str, indicator: Callable, condition: str = "true") -> DataFrame:
-    fronts = measured(spark, folder, "front_points", runs.FRONT)
+    fronts = measured(spark, folder, "front_points", runs.FRONT, TILE_ROWS)
     return indicator(front_points(spark, folder).where(condition), reference_fronts(spark, folder), fronts)

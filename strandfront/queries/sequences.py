@@ -70,7 +70,7 @@ def kmer_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 def index_text_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the text of the primary and the replica index into a typed table."""
     entries = load_index(_postings(spark, folder, "primary", "replica"), scratch_path(spark, "entries"))
-    return entries.select("line_id", "entry_no", "origin", "kmer", "file_name", "offsets", "stated_freq", "freq_matches")
+    return entries.select("line_id", "entry_no", *entries.drop("line_id", "entry_no").columns)
 
 
 def occurrence_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,9 @@ def _values(table: str) -> str:
 
 def _cells(table: str) -> str:
     position = "IF(low = high, 0, greatest(ceil(32 * (x - low) / (high - low)) - 1, 0))::BIGINT"
-    return f"(SELECT trial_id, problem, sum({position} << (5 * axis))::BIGINT AS cell FROM {_values(table)} GROUP BY ALL)"
+    return f"""(
+        SELECT trial_id, problem, sum({position} << (5 * axis))::BIGINT AS cell
+        FROM {_values(table)} GROUP BY ALL)"""
 
 
 def _pairs(table: str) -> str:
@@ -34,7 +36,8 @@ SKYLINE_INCREMENTAL_MERGE = f"""
     HAVING left_on IS NULL OR left_on > entered_on"""
 
 DISTINCT_OBJECTIVE_VECTORS = f"""
-    WITH {_USABLE} SELECT min(trial_id) AS trial_id, problem, objectives, count(*) AS n_trials FROM usable GROUP BY ALL"""
+    WITH {_USABLE}
+    SELECT min(trial_id) AS trial_id, problem, objectives, count(*) AS n_trials FROM usable GROUP BY ALL"""
 
 TRIAL_ORDERINGS = f"""
     WITH {_USABLE}
@@ -48,7 +51,9 @@ TRIAL_ORDERINGS = f"""
 NEAREST_DISTINCT_NEIGHBOR = f"""
     WITH {_USABLE}
     SELECT trial_id, problem, best.other AS neighbor_id, best.d AS distance
-    FROM (SELECT trial_id, problem, min({{d: d, other: other}}) FILTER (d > 0) AS best FROM {_pairs("usable")} GROUP BY ALL)"""
+    FROM (
+        SELECT trial_id, problem, min({{d: d, other: other}}) FILTER (d > 0) AS best
+        FROM {_pairs("usable")} GROUP BY ALL)"""
 
 NEAREST_NEIGHBORS = f"""
     WITH {_USABLE}

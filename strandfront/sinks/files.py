@@ -76,7 +76,7 @@ def _runs_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.B
 def _write_file(filesystem, path: str, chunks: Iterator[pa.Buffer], compression=None, append_as=None) -> None:
     folder, name = path.rsplit("/", 1)
     filesystem.create_dir(folder)
-    hidden = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    hidden = f"{folder}/.unfinished-{uuid.uuid4().hex}"
     with filesystem.open_output_stream(hidden, compression=compression) as stream:
         if append_as is not None:
             stream.writelines(_earlier_content(filesystem, path, f"{folder}/.{name}.before-{append_as}"))

@@ -6,8 +6,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandfront.functions.text import decimal_number, decimal_numbers
-from strandfront.functions.vectors import is_finite_vector
+from strandfront.functions.text import decimal_number, decimal_numbers, evaluated_once
+from strandfront.functions.vectors import is_finite, is_finite_vector
 from strandfront.sources.text_files import original_name, read_ordered_lines
 from strandfront.storage import qualified
 
@@ -19,7 +19,6 @@ HIGHER_IS_BETTER = "indicator = 'HV'"
 _FOLDER = "[^/]+/data/[^/]+/[^/]+"
 _INDICATOR_FILE = rf"r'\A{_FOLDER}/(HV|SPREAD|EPSILON|GD|IGD)\z'"
 _VECTOR_FILE = rf"r'\A{_FOLDER}/(FUN|VAR)\.[0-9]{{1,18}}\z'"
-_NAMES = ("get(segments, 0) AS study", "get(segments, 2) AS algorithm", "get(segments, 3) AS problem")
 
 
 def read_study_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -32,9 +31,9 @@ def read_study_tree(spark: SparkSession, root: str) -> DataFrame:
 def indicator_lines(lines: DataFrame) -> DataFrame:
     """The lines of indicator files, with the ``SAMPLE`` from the path and a ``value``, null if unusable."""
     return (
-        lines.where(f"file_path RLIKE {_INDICATOR_FILE}")
-        .selectExpr("*", "split(file_path, '/') AS segments")
-        .selectExpr(*lines.columns, *_NAMES, "get(segments, 4) AS indicator", f"{decimal_number('line')} AS value")
+        _with_names(lines, _INDICATOR_FILE, decimal_number("line"))
+        .withColumnRenamed("file", "indicator")
+        .selectExpr(*lines.columns, *SAMPLE, f"IF({is_finite('parsed')}, parsed, NULL) AS value")
     )
 
 
@@ -49,23 +48,22 @@ def parse_fronts(lines: DataFrame, problems: DataFrame) -> tuple[DataFrame, Data
     A line must hold one finite number per objective or variable of its problem. A solution's
     ``variables`` are null if the matching line is missing or rejected.
     """
-    length = "IF(is_front, n_objectives, n_variables)"
-    parsed = (
-        lines.where(f"file_path RLIKE {_VECTOR_FILE}")
-        .selectExpr("*", "split(file_path, '/') AS segments", f"{decimal_numbers('line')} AS numbers")
-        .selectExpr("*", *_NAMES, "substr(get(segments, 4), 5) AS run", "startswith(get(segments, 4), 'FUN') AS is_front")
+    vectors = (
+        _with_names(lines, _VECTOR_FILE, decimal_numbers("line"))
+        .selectExpr("*", "substr(file, 5) AS run", "startswith(file, 'FUN') AS is_front")
         .join(problems.select("problem", "n_objectives", "n_variables"), "problem", "left")
-        .withColumn("valid", F.expr(is_finite_vector("numbers", length)))
+        .withColumn("valid", F.expr(is_finite_vector("parsed", "IF(is_front, n_objectives, n_variables)")))
     )
-    line = ["study", "algorithm", "problem", "run", "line_no"]
-    variables = parsed.where("valid AND NOT is_front").selectExpr(*line, "numbers AS variables")
+    folder = ["study", "algorithm", "problem"]
+    variables = vectors.where("valid AND NOT is_front").selectExpr(*folder, "run", "line_no", "parsed AS variables")
     solutions = (
-        parsed.where("valid AND is_front")
-        .join(variables, line, "left")
-        .selectExpr("file_path", "line_no", *line[:3], "try_cast(run AS long) AS run_no", "numbers AS objectives", "variables")
+        vectors.where("valid AND is_front")
+        .selectExpr("*", "try_cast(run AS long) AS run_no", "parsed AS objectives")
+        .join(variables, [*folder, "run", "line_no"], "left")
+        .select("file_path", "line_no", *folder, "run_no", "objectives", "variables")
     )
     reason = "IF(n_objectives IS NULL, 'unknown_problem', 'bad_numbers') AS reason"
-    return solutions, parsed.where("NOT valid").selectExpr(*lines.columns, reason)
+    return solutions, vectors.where("NOT valid").selectExpr(*lines.columns, reason)
 
 
 def read_vector_files(spark: SparkSession, paths: Sequence[str], length: int) -> DataFrame:
@@ -75,7 +73,7 @@ def read_vector_files(spark: SparkSession, paths: Sequence[str], length: int) ->
     """
     return (
         read_ordered_lines(spark, paths)
-        .selectExpr("file_path", "line_no", f"{decimal_numbers('line')} AS vector")
+        .selectExpr("file_path", "line_no", evaluated_once(vector=decimal_numbers("line")))
         .where(is_finite_vector("vector", str(length)))
     )
 
@@ -97,3 +95,13 @@ def read_population_files(spark: SparkSession, folder: str) -> DataFrame:
             F.expr("any_value(numbers) FILTER (WHERE NOT is_front) AS variables"),
         )
     )
+
+
+def _with_names(lines: DataFrame, path_pattern: str, parsed: str) -> DataFrame:
+    """The lines of the matching files, with the segments of the path and the ``parsed`` line."""
+    positions = {"study": 0, "algorithm": 2, "problem": 3, "file": 4}
+    return (
+        lines.where(f"file_path RLIKE {path_pattern}")
+        .selectExpr("*", evaluated_once(segments="split(file_path, '/')", parsed=parsed))
+        .selectExpr("*", *(f"get(segments, {position}) AS {name}" for name, position in positions.items()))
+    )

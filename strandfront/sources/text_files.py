@@ -39,8 +39,12 @@ def read_ordered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             r"explode(split(concat(value, '\n'), r'(?<=\r)(?!\n)')) AS ended",
         )
     )
-    sizes = lines.groupBy("file_path", "split").agg(F.expr("count(*) AS n"), F.expr("sum(octet_length(ended)) AS bytes"))
-    starts = across_blocks(sizes, ["file_path"], "split", first_line=total_before("n"), first_byte=total_before("bytes"))
+    sizes = lines.groupBy("file_path", "split").agg(
+        F.expr("count(*) AS lines"), F.expr("sum(octet_length(ended)) AS bytes")
+    )
+    starts = across_blocks(
+        sizes, ["file_path"], "split", first_line=total_before("lines"), first_byte=total_before("bytes")
+    )
     in_split = "(PARTITION BY file_path, split ORDER BY arrival ROWS UNBOUNDED PRECEDING)"
     return (
         lines.withColumn("arrival", F.monotonically_increasing_id())

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from strandfront.functions.text import evaluated_once
+
 _TIME = r"r'\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}\z'"
 _SPEED = r"r'\A[+-]?[0-9]+\z'"
 
@@ -12,16 +14,16 @@ def classify_readings(lines: DataFrame) -> DataFrame:
     Good lines also get ``tmc``, ``time_ms`` and ``speed``. Nothing is trimmed, and dates never roll over.
     """
     time, speed = "get(fields, 1)", "get(fields, 2)"
-    parsed = (
-        rf"coalesce(size(split(trim(TRAILING '\t' FROM line), '\t', 3)), 0) < 3 AS short, get(fields, 0) AS code, "
-        f"IF({time} RLIKE {_TIME}, unix_millis(try_cast(concat({time}, 'Z') AS timestamp_ltz)), NULL) AS instant, "
-        f"IF({speed} RLIKE {_SPEED}, try_cast({speed} AS int), NULL) AS number"
+    parsed = evaluated_once(
+        short=r"replace(concat_ws('', get(fields, 2), get(fields, 3)), '\t') = ''",
+        code="get(fields, 0)",
+        instant=f"IF({time} RLIKE {_TIME}, unix_millis(try_cast(concat({time}, 'Z') AS timestamp_ltz)), NULL)",
+        number=f"IF({speed} RLIKE {_SPEED}, try_cast({speed} AS int), NULL)",
     )
     status = "CASE WHEN short THEN 'short' WHEN instant IS NULL THEN 'bad_time' WHEN number IS NULL THEN 'bad_speed'"
-    # Going through a generator keeps later filters from being pushed down with a copy of all the parsing.
     return (
         lines.selectExpr("*", r"split(line, '\t', 4) AS fields")
-        .selectExpr("*", f"inline(array(struct({parsed})))")
+        .selectExpr("*", parsed)
         .selectExpr("*", f"{status} ELSE 'ok' END AS status")
         .selectExpr(
             *lines.columns,
@@ -31,3 +33,8 @@ def classify_readings(lines: DataFrame) -> DataFrame:
             "IF(status = 'ok', number, NULL) AS speed",
         )
     )
+
+
+def segment_codes(lines: DataFrame) -> DataFrame:
+    """The ``tmc`` of every line, good or bad, which bounds the segments' sizes without any parsing."""
+    return lines.where("line IS NOT NULL").selectExpr(r"substring_index(line, '\t', 1) AS tmc")

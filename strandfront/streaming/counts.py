@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from strandfront.functions.text import ascii_upper, lower_prose
+from strandfront.functions.text import lower_prose, upper_bases
 from strandfront.operators.counting import text_lines, tokens
 from strandfront.operators.kmers import clean_lines, occurrences, paginate
 from strandfront.plans.limits import BLOCK_SPAN
 from strandfront.sinks.tables import StoredTable
 from strandfront.streaming.batches import run_batches
 
+_COUNT_SCHEMA = "file_name string, kmer string, freq long"
+_BLOCK_SCHEMA = "file_name string, block long, bases string"
 # Stands for bases that are left out. No k-mer is counted across it.
 _GAP = "|"
 
@@ -43,8 +45,8 @@ class KmerCounts:
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 3):
         self.folder, self.k = folder, k
-        self.table = StoredTable(spark, f"{folder}/counts", "file_name string, kmer string, freq long", ["file_name", "kmer"])
-        self._blocks = StoredTable(spark, f"{folder}/blocks", "file_name string, block long, bases string", ["file_name", "block"])
+        self.table = StoredTable(spark, f"{folder}/counts", _COUNT_SCHEMA, ["file_name", "kmer"])
+        self._blocks = StoredTable(spark, f"{folder}/blocks", _BLOCK_SCHEMA, ["file_name", "block"])
 
     def follow(self, lines: DataFrame, every: str | None = None) -> None:
         k = self.k
@@ -67,7 +69,7 @@ class KmerCounts:
         changes = (
             clean_lines(lines)
             .where("bases != ''")
-            .withColumn("bases", F.expr(ascii_upper("bases")))
+            .withColumn("bases", F.expr(upper_bases("bases")))
             .withColumn("block", F.expr(f"byte_offset div {BLOCK_SPAN(lines.sparkSession)}"))
             .groupBy("file_name", "block")
             .applyInPandasWithState(

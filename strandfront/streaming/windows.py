@@ -10,7 +10,8 @@ from strandfront.operators.windows import (
     as_instants,
     unused_instants,
 )
-from strandfront.plans.lineage import broadcast_if_small, checkpoint
+from strandfront.plans.groups import Groups, attach
+from strandfront.plans.lineage import checkpoint
 from strandfront.sinks.quarantine import QUARANTINE
 from strandfront.sinks.tables import StoredTable
 from strandfront.sources.traffic import classify_readings
@@ -37,7 +38,8 @@ class LiveWindows:
 
     def follow(self, lines: DataFrame, every: str | None = None) -> None:
         """Process arriving lines. Bad ones, and readings that are untimely or too late, are quarantined."""
-        if self.windows.next_version() == self._clock.next_version() + 1 and self._clock.next_version() % 2:
+        if self._clock.next_version() in self.windows.versions():
+            # An ending was cut short. It must be completed before the next batch builds on it.
             self.finish()
         untimely = f"abs(time_ms * 1000 - unix_micros(received_at)) > {self.tolerance_ms * 1000}"
         classified = classify_readings(lines).withColumn("status", F.expr(f"IF({untimely}, 'untimely', status)"))
@@ -47,7 +49,7 @@ class LiveWindows:
         """Declare the input ended, which makes the waiting readings final."""
         # Batches take the even versions, which leaves an odd one for an ending after any of them.
         version = self._clock.next_version()
-        if version % 2:
+        if version % 2 == 1:
             waiting = self._waiting.read(before=version)
             ends = [self._final_before(version), waiting.agg(F.expr("max(time_ms) + 1")).first()[0]]
             self._advance(waiting, version, max(end for end in ends if end is not None))
@@ -62,10 +64,11 @@ class LiveWindows:
         self._advance(instants, version, lines.agg(F.expr(latest)).first()[0])
 
     def _advance(self, instants: DataFrame, version: int, final: int) -> None:
-        closed = checkpoint(anchored_windows(instants.where(f"time_ms < {final}")))
+        segments = Groups.of(instants, ["tmc"])
+        closed = checkpoint(anchored_windows(instants.where(f"time_ms < {final}"), segments))
         self.windows.append(version, closed)
-        ends = broadcast_if_small(closed.groupBy("tmc").agg(F.expr("max(end_ms) AS used_until")))
-        self._waiting.replace(version, unused_instants(instants.join(ends, "tmc", "left")))
+        ends = closed.groupBy("tmc").agg(F.expr("max(end_ms) AS used_until"))
+        self._waiting.replace(version, unused_instants(attach(instants, ends, segments, "left")))
         self._clock.replace(version, self.spark.sql(f"SELECT {final} AS final_before"))
 
     def _final_before(self, version: int) -> int:

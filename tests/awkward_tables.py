@@ -125,8 +125,8 @@ def _traffic(rng):
             lines.append(reading(code, at, rng.choice([-90, -1, 3, 40, "+07", "55\textra"]), delay))
     for step, speed in enumerate([2**31 - 1, 2**31 - 1, 2**31, "4.5", " 4", "", "\t\t", "\tx", "٣"]):
         lines.append(reading("edge", START + timedelta(minutes=5 * step), speed))
-    for time in ["2023-02-29 10:00:00.000", "2024-13-01 10:00:00.000", "2024-03-01 24:00:00.000", "2024-03-01 10:00:00"]:
-        lines.append((START, f"edge\t{time}\t5"))
+    for time in ["02-29 10:00:00.000", "13-01 10:00:00.000", "03-01 24:00:00.000", "03-01 10:00:00"]:
+        lines.append((START, f"edge\t2023-{time}\t5"))
     lines += [(START, None), (START, ""), (START, "tmc\ttime\tspeed")]
     rows = [(number, at, rng.choice(["a", None]), line) for number, (at, line) in enumerate(lines)]
     return rows + rng.sample(rows, 40)
@@ -141,13 +141,16 @@ def byte_hash(data):
 
 def _sort_records(rng):
     for job, size in enumerate([150, 20, 20, 20, 20]):
-        records = [(bytes(rng.choices([0, 1, 127, 128, 255], k=rng.randrange(4))), rng.randbytes(rng.randrange(40))) for _ in range(size)]
+        keys = [bytes(rng.choices([0, 1, 127, 128, 255], k=rng.randrange(4))) for _ in range(size)]
+        records = [(key, rng.randbytes(rng.randrange(40))) for key in keys]
         yield from ((job, "input", "chunk", at, *record) for at, record in enumerate(records))
         written = records if job in (0, 2) else sorted(records) + [max(records)] * (2 if job == 3 else 0)
         for at, (key, value) in enumerate(written):
             number = (byte_hash(key) & 0x7FFFFFFF) % 2 if job != 4 else at % 3
             yield job, "output", f"part-{number:05d}", at * at - 50, key, value
-    yield from [(1, "output", "part-1", 0, b"a", b""), (5, "input", "x", 0, b"", b""), (6, "log", "part-00000", 0, b"", b"")]
+    yield 1, "output", "part-1", 0, b"a", b""
+    yield 5, "input", "x", 0, b"", b""
+    yield 6, "log", "part-00000", 0, b"", b""
 
 
 def _study_lines(rng):
@@ -182,7 +185,8 @@ def _problems(rng):
     weights = {"a cube/3": f"# weights\n1 0 0\n1 0\n{lattice}1 0 NaN", "plane": "0 1\n" * 12, "line": "1\n0"}
     for name, objectives in OBJECTIVE_COUNTS.items():
         yield name, "real", 3, objectives, None if name == "bare" else [0, -5, 2], [1, 5, 3], None, weights.get(name)
-    yield from ((name, "real", n, m, [0] * n, [1] * n, None, None) for name, n, m in [("convex", 30, 2), ("broken", 30, 2), ("sphere", 12, 3)])
+    for name, width, objectives in [("convex", 30, 2), ("broken", 30, 2), ("sphere", 12, 3)]:
+        yield name, "real", width, objectives, [0] * width, [1] * width, None, None
     yield "disc", "real", 2, 2, [-20, -20], [20, 20], None, None
     yield "wedge", "real", 2, 2, [0, 0], [1, 5], None, None
     yield "coded", "binary_real", 2, 2, [-12, 0.5], [12, 80], None, None
@@ -235,8 +239,17 @@ def _violation(rng, style):
 
 
 def _solutions(rng):
-    shapes = [("plane", 190, "surface"), ("a cube/3", 170, "surface"), ("plane", 150, "cloud"), ("a cube/3", 150, "grid")]
-    shapes += [("plane", 1, "cloud"), ("plane", 2, "grid"), ("line", 7, "grid"), ("wide", 14, "cloud"), ("flat", 34, "grid")]
+    shapes = [
+        ("plane", 190, "surface"),
+        ("a cube/3", 170, "surface"),
+        ("plane", 150, "cloud"),
+        ("a cube/3", 150, "grid"),
+        ("plane", 1, "cloud"),
+        ("plane", 2, "grid"),
+        ("line", 7, "grid"),
+        ("wide", 14, "cloud"),
+        ("flat", 34, "grid"),
+    ]
     for population, (problem, size, style) in enumerate(shapes):
         for point in _points(rng, OBJECTIVE_COUNTS[problem], size, style):
             near_copy = [0.5 + 4e-11 * rng.randrange(6), 1e3, 0.0]
@@ -258,7 +271,8 @@ def _trials(rng):
 
 
 def _candidates(rng):
-    for problem, width, low, high in [("convex", 30, 0, 1), ("broken", 30, 0, 1), ("sphere", 12, 0, 1), ("disc", 2, -21, 21), ("wedge", 2, 0, 1)]:
+    for problem, width in [("convex", 30), ("broken", 30), ("sphere", 12), ("disc", 2), ("wedge", 2)]:
+        low, high = (-21, 21) if problem == "disc" else (0, 1)
         for number in range(130 if problem in ("disc", "convex") else 20):
             variables = [rng.uniform(low, high) for _ in range(width)]
             yield problem, number // 120, variables, None, None
@@ -266,8 +280,8 @@ def _candidates(rng):
                 yield problem, 0, [variables[0] + rng.choice([0, 3e-11]), *variables[1:]], None, None
         for variables in [None, [0.5], [NAN] * width, [None] * width, [low] * width, [high] * width]:
             yield problem, 0, variables, None, None
-    for problem, length, size, letters in [("coded", 60, 9, "01"), ("switches", 70, 60, "01"), ("masts", 70, 20, "0111")]:
-        strings = [_bases(rng, length, letters) for _ in range(size)]
+    for problem, length, size in [("coded", 60, 9), ("switches", 70, 60), ("masts", 70, 20)]:
+        strings = [_bases(rng, length, "0111") for _ in range(size)]
         for bits in [*strings, "0" * length, "1" * length, "1" * length + "\n", "2" * length, "", None, "01"]:
             yield problem, 7, None, None, bits
     yield from (("masts", 8, None, None, ("1" * used).ljust(70, "0")) for used in (45, 47, 47, 49))

@@ -59,7 +59,7 @@ def indicator_terms(rows):
     """What a adds to the fitness of b, by their ids."""
     limits = [(min(values), max(values)) for values in zip(*(row.objectives for row in rows))]
     scaled = {
-        row.id: [(x - low) / (2 * (high - low)) if high > low else 0.0 for x, (low, high) in zip(row.objectives, limits)]
+        row.id: [(x - low) / (2 * (high - low) or 1) for x, (low, high) in zip(row.objectives, limits)]
         for row in rows
     }
 

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from strandfront.plans.limits import settings
 from tests.awkward_tables import write_tables
-from tests.support import TINY_LIMITS, settings
+from tests.support import TINY_LIMITS
 
 
 @pytest.fixture(scope="session")

@@ -126,7 +126,8 @@ class Reference:
 def _saved_fronts(folder):
     """Per run, its fronts by their evaluations."""
     for run, rows in grouped(usable(folder, "front_points"), *RUN).items():
-        yield run, {effort: [row.objectives for row in front] for (effort,), front in grouped(rows, "evaluations").items()}
+        fronts = grouped(rows, "evaluations")
+        yield run, {effort: [row.objectives for row in front] for (effort,), front in fronts.items()}
 
 
 def front_hypervolume(folder):
@@ -164,7 +165,8 @@ def study_run_indicators(folder):
         scores = [None] * 4
         if front := reference.scaled(problem, points):
             target = reference.scaled(problem, known)
-            scores = reference.hypervolume(problem, points), mean_gap(front, target), mean_gap(target, front), spread(front, target)
+            volume = reference.hypervolume(problem, points)
+            scores = volume, mean_gap(front, target), mean_gap(target, front), spread(front, target)
         yield *run, *scores, max(shifts, default=None)
 
 

@@ -1,8 +1,7 @@
-"""Helpers for comparing results and changing settings."""
+"""Helpers for reading and comparing results."""
 
 import math
 from collections import defaultdict
-from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
@@ -22,18 +21,6 @@ TINY_LIMITS = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 @cache
 def table_rows(folder, name):
     return [SimpleNamespace(**row) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]

@@ -10,9 +10,10 @@ from strandfront.cli import main
 from strandfront.jobs.postings import StoredIndex
 from strandfront.jobs.traffic import ReadingStore
 from strandfront.operators.kmers import posting_lists
+from strandfront.plans.limits import settings
 from tests.awkward_tables import byte_hash
 from tests.expected import usable
-from tests.support import output_lines, settings, tuples, visible_files
+from tests.support import output_lines, table_rows, tuples, visible_files
 
 
 @pytest.fixture
@@ -82,7 +83,8 @@ def test_merging_occurrences_twice_changes_nothing(spark, run, write, tmp_path):
     for _ in range(2):
         run("merge-index", delta, tmp_path / "store", "--occurrences")
     index = StoredIndex(spark, tmp_path / "store")
-    assert sorted(tuples(posting_lists(index.segments.read()))) == [("AAA", "ch1", 3, [0, 7, 2044]), ("AAA", "ch2", 1, [3044])]
+    lists = sorted(tuples(posting_lists(index.segments.read())))
+    assert lists == [("AAA", "ch1", 3, [0, 7, 2044]), ("AAA", "ch2", 1, [3044])]
     assert tuples(index.rejected.read()) == [("broken",)]
     run("deduplicate-occurrences", delta, tmp_path / "once")
     assert parquet_rows(tmp_path / "once") == [("AAA", "ch1", 7, 2, 0), ("AAA", "ch2", 3044, 1, 1)]
@@ -131,7 +133,7 @@ def test_loading_the_same_readings_again_adds_nothing(spark, run, awkward_tables
         run("ingest-readings", awkward_tables, tmp_path)
     store = ReadingStore(spark, tmp_path)
     stored = [row.line_id for table in (store.readings, store.rejected) for row in table.read().collect()]
-    assert sorted(stored) == sorted(set(pq.read_table(f"{awkward_tables}/traffic_lines.parquet")["line_id"].to_pylist()))
+    assert sorted(stored) == sorted({row.line_id for row in table_rows(awkward_tables, "traffic_lines")})
     assert dict(tuples(store.report.read()))["ok"] == store.readings.read().count()
     assert "bad_speed" in capsys.readouterr().out
 
@@ -143,7 +145,7 @@ def test_only_the_deep_check_finds_faults_that_cancel_in_the_checksum(spark, run
         return tmp_path / name
 
     def sort(records):
-        return [sorted(record for record in records if (byte_hash(record[0]) & 0x7FFFFFFF) % 2 == part) for part in (0, 1)]
+        return [sorted(record for record in records if byte_hash(record[0]) % 2 == part) for part in (0, 1)]
 
     common = [(b"\xff", b""), (b"a", b"1"), (b"b", b"2"), (b"", b"3")]
     source = save("in", [common, [(b"c", b"x")] * 2])
@@ -178,7 +180,8 @@ def test_reports_on_a_study_tree(run, write, awkward_tables, tmp_path):
     write("tree/s/data/a/plane/FUN.3", "1 2 \nbad\n"), write("tree/s/data/a/plane/VAR.3", "4 5 6 \n")
     for command in ("study-statistics", "comparison-tables", "rank-sum-tables"):
         run(command, tmp_path / "tree", tmp_path / command)
-    assert parquet_rows(tmp_path / "study-statistics")[0][4:] == pytest.approx((4, 1, 0.25, 0.0125**0.5, 0.25, 0.2, 0.1, 0.4))
+    first_sample = parquet_rows(tmp_path / "study-statistics")[0]
+    assert first_sample[4:] == pytest.approx((4, 1, 0.25, 0.0125**0.5, 0.25, 0.2, 0.1, 0.4))
     assert parquet_rows(tmp_path / "study-statistics/_rejected") == [("s/data/a/plane/HV", 2, "NaN")]
     assert visible_files(tmp_path / "comparison-tables")["s/HV.median.tsv"].splitlines() == [
         "problem\ta\tb\tc",

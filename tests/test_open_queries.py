@@ -13,10 +13,11 @@ from strandfront.kernels.evolution import SOLVERS
 from strandfront.kernels.volume import union_volume
 from strandfront.operators import generation, sampling
 from strandfront.operators.evolution import Effort
+from strandfront.plans.limits import settings
 from strandfront.queries import designs, populations, sequences, studies, trials
 from strandfront.sources.tables import read_table
 from tests import brute_force, expected
-from tests.support import TINY_LIMITS, grouped, settings, table_rows, tuples
+from tests.support import TINY_LIMITS, grouped, table_rows, tuples
 
 
 def assert_plausible(counts, expectations):
@@ -90,7 +91,8 @@ def test_every_population_gets_half_as_many_pairs_as_rows(spark, awkward_tables)
 
 
 def cells_by_problem(folder):
-    return {key: brute_force.grid_cells(rows) for key, rows in grouped(expected.usable(folder, "trials"), "problem").items()}
+    problems = grouped(expected.usable(folder, "trials"), "problem")
+    return {key: brute_force.grid_cells(rows) for key, rows in problems.items()}
 
 
 def test_cells_are_drawn_inversely_to_their_density(spark, awkward_tables):
@@ -145,7 +147,7 @@ def test_random_designs_are_uniform_in_every_encoding(spark, awkward_tables):
 
 
 def test_the_seed_decides_the_random_designs(spark, awkward_tables):
-    first, again, other = (sorted(designs.random_candidates(spark, awkward_tables, seed).collect()) for seed in (1, 1, 2))
+    first, again, other = (sorted(designs.random_candidates(spark, awkward_tables, s).collect()) for s in (1, 1, 2))
     known = {row.problem for row in table_rows(awkward_tables, "problems")}
     assert len(first) == sum(row.problem in known for row in table_rows(awkward_tables, "candidates"))
     assert first == again != other

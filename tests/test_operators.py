@@ -16,9 +16,10 @@ from strandfront.operators.indicator_fitness import select_by_indicator
 from strandfront.operators.indicators import ReferenceFronts
 from strandfront.operators.skyline import skyline, unbeaten
 from strandfront.plans.groups import Groups
+from strandfront.plans.limits import settings
 from strandfront.sources.tables import SCHEMAS
 from tests import awkward_tables, brute_force
-from tests.support import settings, tuples, visible_files
+from tests.support import tuples, visible_files
 from tests.test_kernels import points_of, rows_of
 from tests.test_streams import stopped_after
 
@@ -86,7 +87,8 @@ def test_windows_are_the_same_when_cut_into_blocks_of_time(spark):
     instants = windows.as_instants(spark.createDataFrame(rows, "tmc string, time_ms long, speed int"))
     with settings(spark, {"spark.strandfront.taskRows": 2, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         found = sorted(tuples(windows.anchored_windows(instants, window_ms=5)))
-    assert found == sorted((tmc, *w) for tmc, readings in segments.items() for w in brute_force.anchored_windows(readings, 5))
+    truth = [(tmc, *window) for tmc in segments for window in brute_force.anchored_windows(segments[tmc], 5)]
+    assert found == sorted(truth)
 
 
 @pytest.mark.parametrize("width", [2, 3])

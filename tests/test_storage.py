@@ -5,12 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from strandfront.plans.limits import settings
 from strandfront.plans.lineage import checkpoint_folder
 from strandfront.sinks.files import file_path, write_files
 from strandfront.sinks.tables import StoredTable
 from strandfront.sources.text_files import read_ordered_lines
 from strandfront.storage import publishing
-from tests.support import settings, tuples, visible_files
+from tests.support import tuples, visible_files
 
 
 def test_a_failed_run_publishes_nothing_and_can_be_repeated(spark, tmp_path):
@@ -49,7 +50,8 @@ def test_merges_update_insert_and_delete_across_a_rewrite(spark, tmp_path, monke
 def test_names_from_the_data_stay_inside_the_folder(spark, tmp_path):
     names = spark.createDataFrame([(name,) for name in ["..", "a/b", "", "_x", "é +"]], "name string")
     write_files(names.selectExpr(f"{file_path(names, 'name')} AS path", "name AS text"), tmp_path / "a %20#", [])
-    assert visible_files(tmp_path / "a %20#") == {"%2E.": "..", "a%2Fb": "a/b", "%": "", "%5Fx": "_x", "%C3%A9%20%2B": "é +"}
+    written = visible_files(tmp_path / "a %20#")
+    assert written == {"%2E.": "..", "a%2Fb": "a/b", "%": "", "%5Fx": "_x", "%C3%A9%20%2B": "é +"}
 
 
 def test_a_repeated_append_adds_its_text_once(spark, tmp_path):

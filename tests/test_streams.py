@@ -12,6 +12,7 @@ import pytest
 
 from strandfront.jobs.archives import DailyArchive
 from strandfront.jobs.traffic import WindowStore
+from strandfront.plans.limits import settings
 from strandfront.queries import counting_sql, sequences_sql, traffic_sql, trials_sql
 from strandfront.sinks.tables import StoredTable
 from strandfront.sources.tables import SCHEMAS, read_table, stream_files
@@ -19,7 +20,7 @@ from strandfront.streaming.counts import KmerCounts, WordCounts
 from strandfront.streaming.skyline import LiveSkyline
 from strandfront.streaming.windows import LiveWindows
 from tests.awkward_tables import START
-from tests.support import assert_same_rows, run_sql, settings, tuples
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 def deliver(table, folder, files, first=0):
@@ -74,11 +75,12 @@ def test_kmer_counts_survive_a_stop_and_lines_in_any_order(spark, awkward_tables
 
 
 def test_the_live_skyline_survives_a_stop(spark, awkward_tables, tmp_path):
-    arguments = shuffled_stream(spark, awkward_tables, "trials", tmp_path / "in"), read_table(spark, awkward_tables, "problems")
+    trials = shuffled_stream(spark, awkward_tables, "trials", tmp_path / "in")
+    problems = read_table(spark, awkward_tables, "problems")
     live = LiveSkyline(spark, tmp_path / "job")
     with stopped_after("archive", 1):
-        live.follow(*arguments)
-    live.follow(*arguments)
+        live.follow(trials, problems)
+    live.follow(trials, problems)
     assert_same_rows(tuples(live.table.read()), run_sql(awkward_tables, trials_sql.UNDOMINATED_TRIALS)[1])
 
 
@@ -104,7 +106,8 @@ def test_live_windows_are_appended_once(spark, awkward_tables, tmp_path):
 
 def test_a_late_reading_replaces_stored_windows(spark, tmp_path):
     def lines(*readings):
-        rows = [(0, START + timedelta(days=day), None, f"a\t1970-01-01 00:{minute:02}:00.000\t10") for day, minute in readings]
+        line = "a\t1970-01-01 00:{:02}:00.000\t10"
+        rows = [(0, START + timedelta(days=day), None, line.format(minute)) for day, minute in readings]
         return spark.createDataFrame(rows, SCHEMAS["traffic_lines"])
 
     def minutes():
@@ -125,7 +128,8 @@ def test_a_late_reading_replaces_stored_windows(spark, tmp_path):
 
 
 def test_the_daily_archive_applies_no_day_twice(spark, tmp_path):
-    rows = [(number, START + timedelta(days=number // 2), "p", point, 0.0) for number, point in enumerate([[1.0, 3.0], [3.0, 1.0], [0.0, 2.0], [4.0, 4.0]])]
+    points = [[1.0, 3.0], [3.0, 1.0], [0.0, 2.0], [4.0, 4.0]]
+    rows = [(number, START + timedelta(days=number // 2), "p", point, 0.0) for number, point in enumerate(points)]
     trials, archive = spark.createDataFrame(rows, SCHEMAS["trials"]), DailyArchive(spark, tmp_path)
     archive.merge(trials.where("trial_id < 2"))
     archive.merge(trials)
