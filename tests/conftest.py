@@ -8,6 +8,16 @@ from strandfront.plans.limits import settings
 from tests.awkward_tables import write_tables
 from tests.support import TINY_LIMITS
 
+# The tests run thousands of tiny jobs, so these cut the fixed cost of each.
+SMALL_JOB_SETTINGS = {
+    "spark.buffer.pageSize": "512k",
+    "spark.default.parallelism": "1",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SMALL_JOB_SETTINGS)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # No result may depend on the session's time zone, so the tests use one far from UTC.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

@@ -18,6 +18,7 @@ TINY_LIMITS = {
     limits.BROADCAST_ROWS.key: 40,
     limits.BLOCK_SPAN.key: 128,
     limits.VOLUME_ITEMS.key: 100,
+    "spark.sql.shuffle.partitions": 3,
 }
 
 

@@ -19,7 +19,7 @@ from strandfront.plans.groups import Groups
 from strandfront.plans.limits import settings
 from strandfront.sources.tables import SCHEMAS
 from tests import awkward_tables, brute_force
-from tests.support import tuples, visible_files
+from tests.support import TINY_LIMITS, tuples, visible_files
 from tests.test_kernels import points_of, rows_of
 from tests.test_streams import stopped_after
 
@@ -95,7 +95,7 @@ def test_windows_are_the_same_when_cut_into_blocks_of_time(spark):
 def test_blocks_thin_a_front_like_the_sequential_rule(spark, width):
     points = points_of("surface", 240, width).round(2)
     front = frame_of(spark, points).selectExpr("*", "3 AS quota")
-    with settings(spark, {"spark.strandfront.taskRows": 70}):
+    with settings(spark, {**TINY_LIMITS, "spark.strandfront.taskRows": 70}):
         kept = ids(thinning.thin_crowded(front, ["family"], "id", "quota"))
     one_front = rows_of(points)
     for row in one_front:
@@ -106,7 +106,7 @@ def test_blocks_thin_a_front_like_the_sequential_rule(spark, width):
 def test_a_crowd_of_copies_larger_than_a_tile_is_thinned_by_indicator(spark):
     points = points_of("cloud", 100, 2)
     points[::4], points[1::4], points[2::4] = [0.7, 0.7], [0.7, 0.7], [0.7, 0.7]
-    with settings(spark, {"spark.strandfront.tileRows": 45}):
+    with settings(spark, {**TINY_LIMITS, "spark.strandfront.tileRows": 45}):
         kept = ids(select_by_indicator(frame_of(spark, points), ["family"], "id", 20))
     assert kept == [row.id for row in brute_force.select_by_indicator(rows_of(points), 20)]
 
