@@ -46,11 +46,6 @@ def bit_words(bits: str) -> str:
     return f"transform({chunks}, _chunk -> bigint(conv(_chunk, 2, 10)))"
 
 
-def hamming_distance(a: str, b: str) -> str:
-    """The number of bits in which two equally long lists of ``bit_words`` differ."""
-    return f"aggregate(zip_with({a}, {b}, (_a, _b) -> bit_count(_a ^ _b)), 0, (_sum, _n) -> _sum + _n)"
-
-
 def unsigned_code(bits: str) -> str:
     """The integer that a bit string spells, least significant bit first."""
     return f"bigint(conv(reverse({bits}), 2, 10))"

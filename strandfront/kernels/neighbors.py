@@ -2,9 +2,7 @@
 
 import numpy as np
 
-from strandfront.kernels.space import DIRECT_PAIRS, Boxes, copy_numbers, distinct_rows
-
-_MATRIX_CELLS = 1 << 15
+from strandfront.kernels.space import DIRECT_PAIRS, Boxes, copy_numbers, distinct_rows, row_slices
 
 
 def distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -65,7 +63,7 @@ def nearest(queries: np.ndarray, points: np.ndarray, count: int, apart: bool = F
 def least_worst(queries: np.ndarray, points: np.ndarray, gap: np.ufunc):
     """For each query, the first point whose largest ``gap(point, query)`` over the axes is least, and that."""
     found, values = np.empty(len(queries), np.intp), np.empty(len(queries))
-    for rows in _slices(len(queries), len(points)):
+    for rows in row_slices(len(queries), len(points)):
         with np.errstate(all="ignore"):
             worst = gap(points[:, 0], queries[rows, None, 0])
             for axis in range(1, points.shape[1]):
@@ -80,14 +78,9 @@ def search_radius(gaps: np.ndarray, apart: bool) -> np.ndarray:
     return np.where(last > 0, last, np.inf) if apart else last
 
 
-def _slices(rows: int, columns: int) -> list[slice]:
-    step = max(1, _MATRIX_CELLS // columns)
-    return [slice(start, start + step) for start in range(0, rows, step)]
-
-
 def _nearest_directly(queries: np.ndarray, points: np.ndarray, count: int, apart: bool):
     found, gaps = np.empty((len(queries), count), np.intp), np.empty((len(queries), count))
-    for rows in _slices(len(queries), len(points)):
+    for rows in row_slices(len(queries), len(points)):
         matrix = distances(queries[rows], points)
         keys = np.where(matrix > 0, np.minimum(matrix, np.finfo(float).max), np.inf) if apart else matrix
         found[rows] = _least_columns(keys, count)

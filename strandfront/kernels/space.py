@@ -7,10 +7,17 @@ import numpy as np
 BOX_POINTS = 192
 # Up to this many comparisons, building boxes costs more than it saves.
 DIRECT_PAIRS = 1 << 17
+_CACHED_CELLS = 1 << 15
 
 Condense = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
 
+def row_slices(rows: int, columns: int) -> list[slice]:
+    """Cut the rows of a matrix into pieces that stay in the processor's cache."""
+    step = max(1, _CACHED_CELLS // columns)
+    return [slice(start, start + step) for start in range(0, rows, step)]
+
+
 def distinct_rows(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first row of each distinct vector, in lexicographic order, and each row's place among them."""
     order = np.lexsort(points.T[::-1])

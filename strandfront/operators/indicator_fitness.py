@@ -81,8 +81,8 @@ def _terms(a, a_criteria, b, b_criteria, largest) -> np.ndarray:
 def _with_scale(rows: DataFrame, groups: Groups, id_column: str) -> DataFrame:
     """Add the objectives ``_scaled`` to half the unit cube, and the group's ``_largest`` difference."""
 
-    def largest(*vectors):
-        return np.abs(volume_differences(*vectors)).max(keepdims=True)[0]
+    def largest(a, a_criteria, b, b_criteria):
+        return ([np.abs(volume_differences(a, a_criteria, b, b_criteria)).max()],) if len(b) else None
 
     keys = list(groups.keys)
     halves = f"transform({scaled('objectives', '_low', '_high')}, _share -> coalesce(_share / 2, 0D)) AS _scaled"

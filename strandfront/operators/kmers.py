@@ -195,19 +195,11 @@ def locate_reads(lines: DataFrame, reads: DataFrame, min_length: int = 21) -> Da
         "line_id", f"{upper_bases('sequence')} AS probe"
     )
     seeds = probes.selectExpr(f"left(probe, {min_length}) AS kmer", "length(probe) AS length").distinct()
+    places = occurrences(pages, min_length).join(broadcast_if_small(seeds), "kmer")
     hits = (
-        occurrences(pages, min_length)
-        .join(broadcast_if_small(seeds), "kmer")
-        .selectExpr("file_name", "base_offset", "base_offset + length AS end")
-        .withColumn("page", F.expr(f"explode(sequence(base_offset div {size}, (end - 1) div {size}))"))
-        .join(pages.hint("merge"), ["file_name", "page"])
-        .selectExpr("*", "greatest(base_offset, start) AS at")
-        .selectExpr("*", f"string(substr(text, at - start + 1, least(end, start + {size}) - at)) AS cut")
-        .groupBy("file_name", "base_offset", "end")
-        .agg(F.expr(f"{_in_order('at', 'cut')} AS probe"))
-        .where("length(probe) = end - base_offset")
+        _texts_at(places.selectExpr("file_name", "base_offset", "base_offset + length AS end"), pages, size)
         .groupBy("probe", "file_name")
-        .agg(F.expr("count(*) AS n"), F.expr("min(base_offset) AS first"))
+        .agg(F.expr("sum(n) AS n"), F.expr("min(first) AS first"))
         .groupBy("probe")
         .agg(F.expr("sum(n) AS n"), F.expr("count(*) AS files"), F.expr("min(struct(file_name, first)) AS place"))
     )
@@ -221,6 +213,29 @@ def locate_reads(lines: DataFrame, reads: DataFrame, min_length: int = 21) -> Da
     )
 
 
+def _texts_at(places: DataFrame, pages: DataFrame, size: int) -> DataFrame:
+    """The text ``probe`` from ``base_offset`` to ``end``, for ``n`` places of which the lowest is ``first``.
+
+    Equal texts inside pages are pooled before the shuffle. Only places that span pages are pieced together.
+    """
+    cuts = checkpoint(
+        places.withColumn("page", F.expr(f"explode(sequence(base_offset div {size}, (end - 1) div {size}))"))
+        .join(pages.hint("merge"), ["page", "file_name"])
+        .selectExpr("*", "greatest(base_offset, start) AS at")
+        .selectExpr("*", f"string(substr(text, at - start + 1, least(end, start + {size}) - at)) AS cut")
+        .selectExpr("*", "IF(length(cut) < end - base_offset, struct(base_offset, end, at), NULL) AS part")
+        .groupBy("file_name", "cut", "part")
+        .agg(F.expr("count(*) AS n"), F.expr("min(base_offset) AS first"))
+    )
+    pieced = (
+        cuts.where("part IS NOT NULL")
+        .groupBy("file_name", "first", "part.end")
+        .agg(F.expr(f"{_in_order('part.at', 'cut')} AS cut"), F.expr("1L AS n"))
+        .where("length(cut) = end - first")
+    )
+    return cuts.where("part IS NULL").drop("part").unionByName(pieced.drop("end")).withColumnRenamed("cut", "probe")
+
+
 def _in_order(position: str, text: str) -> str:
     """The aggregate that joins a bounded number of texts by position."""
     return f"concat_ws('', sort_array(collect_list(struct({position}, {text} AS piece))).piece)"

@@ -1,15 +1,18 @@
 """Reports whose result is one row per pair of rows in a group."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from strandfront.functions.binary import bit_words, count_ones, hamming_distance, is_bit_string
-from strandfront.functions.dominance import CONSTRAINED, dominates
-from strandfront.functions.vectors import distance
+from strandfront.functions.binary import bit_words, count_ones, is_bit_string
+from strandfront.functions.dominance import CONSTRAINED
+from strandfront.functions.vectors import vector_sum
 from strandfront.operators.crowding import with_rank_and_crowding
 from strandfront.plans.groups import Grouping, keys_of
 from strandfront.plans.lineage import checkpoint
 from strandfront.plans.tiles import unordered_pairs
 
+_MOST_ELEMENT_COLUMNS = 16
+
 
 def dominance_pairs(rows: DataFrame, by: Grouping, id_column: str, criteria: str = CONSTRAINED) -> DataFrame:
     """Per pair, ``dominance`` (-1 if a wins, 1 if b does), ``same_objectives`` and a tournament's winner.
@@ -19,27 +22,29 @@ def dominance_pairs(rows: DataFrame, by: Grouping, id_column: str, criteria: str
     scored = with_rank_and_crowding(rows, by, id_column, criteria).selectExpr(
         *keys_of(by), f"{id_column} AS id", "objectives", f"{criteria} AS criteria", "crowding"
     )
-    a_wins, b_wins = dominates("a.criteria", "b.criteria"), dominates("b.criteria", "a.criteria")
-    return (
-        unordered_pairs(checkpoint(scored), by, "id")
-        .selectExpr("a", "b", f"CASE WHEN {a_wins} THEN -1 WHEN {b_wins} THEN 1 ELSE 0 END AS dominance")
-        .selectExpr(
-            "a.id AS id_a",
-            "b.id AS id_b",
-            "dominance",
-            "a.objectives = b.objectives AS same_objectives",
-            "CASE WHEN dominance < 0 THEN a.id WHEN dominance > 0 THEN b.id "
-            "WHEN a.crowding > b.crowding THEN a.id WHEN a.crowding < b.crowding THEN b.id END AS preferred_id",
-        )
+    pairs = _pairs_with_sums(
+        checkpoint(scored),
+        by,
+        ahead=("criteria", "int({a} < {b})"),
+        behind=("criteria", "int({a} > {b})"),
+        unequal=("objectives", "int({a} != {b})"),
+    )
+    return pairs.withColumn("dominance", F.expr("int(behind > 0) - int(ahead > 0)")).selectExpr(
+        "id_a",
+        "id_b",
+        "dominance",
+        "unequal = 0 AS same_objectives",
+        "CASE WHEN dominance < 0 THEN id_a WHEN dominance > 0 THEN id_b "
+        "WHEN crowding_a > crowding_b THEN id_a WHEN crowding_a < crowding_b THEN id_b END AS preferred_id",
     )
 
 
 def pair_distances(rows: DataFrame, by: Grouping, id_column: str, **vectors: str) -> DataFrame:
     """Per pair, one Euclidean distance for each named vector expression; null if either vector is null."""
-    points = rows.selectExpr(*keys_of(by), f"{id_column} AS id", *(f"{v} AS {name}" for name, v in vectors.items()))
-    return unordered_pairs(points, by, "id").selectExpr(
-        "a.id AS id_a", "b.id AS id_b", *(f"{distance(f'a.{name}', f'b.{name}')} AS {name}" for name in vectors)
-    )
+    lists = (f"{sql} AS {name}_vector" for name, sql in vectors.items())
+    squares = {name: (f"{name}_vector", "({a} - {b}) * ({a} - {b})") for name in vectors}
+    pairs = _pairs_with_sums(rows.selectExpr(*keys_of(by), f"{id_column} AS id", *lists), by, **squares)
+    return pairs.selectExpr("id_a", "id_b", *(f"sqrt({name}) AS {name}" for name in vectors))
 
 
 def hamming_pairs(rows: DataFrame, by: Grouping, id_column: str) -> DataFrame:
@@ -55,16 +60,27 @@ def hamming_pairs(rows: DataFrame, by: Grouping, id_column: str) -> DataFrame:
         f"{count_ones('bits')} AS ones",
         f"{bit_words('bits')} AS words",
     )
-    return (
-        unordered_pairs(packed, [*keys, "n_bits"], "id")
-        .selectExpr("*", f"{hamming_distance('a.words', 'b.words')} AS distance")
-        .selectExpr(
-            "a.id AS id_a",
-            "b.id AS id_b",
-            *keys,
-            "a.ones AS ones_a",
-            "b.ones AS ones_b",
-            "distance",
-            "distance >= n_bits div 4 AS may_mate",
-        )
+    return _pairs_with_sums(packed, [*keys, "n_bits"], distance=("words", "bit_count({a} ^ {b})")).selectExpr(
+        "id_a", "id_b", *keys, "ones_a", "ones_b", "int(distance)", "distance >= n_bits div 4 AS may_mate"
+    )
+
+
+def _pairs_with_sums(rows: DataFrame, by: Grouping, **sums: tuple[str, str]) -> DataFrame:
+    """Pair rows by ``id``. Each sum names a list column and a term over its elements {a} and {b}.
+
+    Spark interprets list functions but compiles arithmetic, so short lists become columns before the join.
+    """
+    lists = sorted({name for name, _ in sums.values()})
+    widths = rows.agg(*(F.max(F.array_size(name)).alias(name) for name in lists)).first().asDict()
+    short = {name: width for name, width in widths.items() if 0 < (width or 0) <= _MOST_ELEMENT_COLUMNS}
+    elements = (
+        f"IF(array_size({name}) <= {i}, 0, {name}[{i}]) AS {name}{i}" for name in short for i in range(short[name])
     )
+
+    def total(name: str, term: str) -> str:
+        if name in short:
+            return " + ".join(term.format(a=f"{name}{i}_a", b=f"{name}{i}_b") for i in range(short[name]))
+        return vector_sum(f"zip_with({name}_a, {name}_b, (_a, _b) -> {term.format(a='_a', b='_b')})")
+
+    pairs = unordered_pairs(rows.selectExpr("*", *elements), by, "id")
+    return pairs.withColumns({column: F.expr(total(*definition)) for column, definition in sums.items()})

@@ -22,20 +22,20 @@ def tile_sides(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def unordered_pairs(rows: DataFrame, by: Grouping, id_column: str) -> DataFrame:
-    """One row per pair within a group: the keys, and the rows as structs ``a`` and ``b``, lower id first.
+    """One row per pair within a group: the keys, and every other column with ``_a`` and with ``_b``.
 
-    This is only for reports whose result lists every pair. However large a group is, a task joins one
-    tile of it.
+    Row a has the lower id. This is only for reports whose result lists every pair. However large a group
+    is, a task joins one tile of it.
     """
     groups = Groups.of(rows, by, TILE_ROWS)
-    tile = [*groups.keys, *TILE]
-    row = f"struct({', '.join(rows.drop(*groups.keys).columns)}) AS _row"
-    salted = groups.salted(rows, id_column).selectExpr(*groups.keys, "_part", "_parts", row)
     if groups.oversized is None:
         # Every group is one tile, and both sides can read the same shuffle.
-        tile = list(groups.keys)
-        left = right = spread(salted.drop("_part", "_parts"), *tile)
+        tile, sides = list(groups.keys), (rows, rows)
     else:
-        left, right = (spread(side, *tile) for side in tile_sides(salted, salted))
-    pairs = left.withColumnRenamed("_row", "a").join(right.withColumnRenamed("_row", "b").hint("merge"), tile)
-    return pairs.where(f"a.{id_column} < b.{id_column}").drop(*TILE)
+        salted = groups.salted(rows, id_column)
+        tile, sides = [*groups.keys, *TILE], tile_sides(salted, salted)
+    left, right = (
+        spread(side, *tile).withColumnsRenamed({name: name + suffix for name in side.drop(*tile).columns})
+        for side, suffix in zip(sides, ("_a", "_b"))
+    )
+    return left.join(right.hint("merge"), tile).where(f"{id_column}_a < {id_column}_b").drop(*TILE)

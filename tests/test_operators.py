@@ -1,6 +1,7 @@
 """Options and laws of the operators that the ready-made queries do not show."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from strandfront.operators import scoring, selection, sort_checks, thinning, win
 from strandfront.operators.duplicates import near_duplicates
 from strandfront.operators.indicator_fitness import select_by_indicator
 from strandfront.operators.indicators import ReferenceFronts
+from strandfront.operators.pairs import pair_distances
 from strandfront.operators.skyline import skyline, unbeaten
 from strandfront.plans.groups import Groups
 from strandfront.plans.limits import settings
@@ -133,3 +135,9 @@ def test_a_study_folder_gets_each_value_once_and_in_run_order(spark, tmp_path):
     assert files["data/a/r/FUN.12"] == "0.75 \n" and "data/a/q/HV" not in files
     assert scores.count() == 9
     assert sorted(tuples(study.unusable_references.read())) == [("q", "constant_objective"), ("r", "no_points")]
+
+
+def test_distances_between_long_vectors(spark):
+    points = points_of("cloud", 4, 40)
+    found = sorted(tuples(pair_distances(frame_of(spark, points), ["family"], "id", gap="objectives")))
+    assert found == [(a, b, brute_force.distance(points[a], points[b])) for a, b in combinations(range(4), 2)]
