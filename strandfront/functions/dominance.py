@@ -24,8 +24,8 @@ def constrained(objectives: str, violation: str) -> str:
     An infeasible row gets the worst possible value in every objective, so two rows with the same
     negative violation never beat each other.
     """
-    masked = f"transform({objectives}, _x -> IF({violation} < 0, {sys.float_info.max!r}D, _x))"
-    return f"concat({masked}, array(IF({violation} < 0, -{violation}, 0D)))"
+    worst = f"array_repeat({sys.float_info.max!r}D, size({objectives}))"
+    return f"IF({violation} < 0, concat({worst}, array(-{violation})), concat({objectives}, array(0D)))"
 
 
 CONSTRAINED = constrained("objectives", "violation")

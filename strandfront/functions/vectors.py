@@ -8,7 +8,9 @@ def is_finite(value: str) -> str:
 
 def is_finite_vector(vector: str, length: str) -> str:
     """Whether a list has exactly ``length`` elements, all finite. Never null."""
-    return f"((array_size({vector}) = {length} AND forall({vector}, _x -> {is_finite('_x')})) IS TRUE)"
+    # A failed search gives null, not false, if the list holds a null, so these tests exclude nulls too.
+    finite = " AND ".join(f"NOT array_contains({vector}, double('{x}'))" for x in ("NaN", "Infinity", "-Infinity"))
+    return f"((array_size({vector}) = {length} AND {finite}) IS TRUE)"
 
 
 def is_within(vector: str, low: str, high: str) -> str:

@@ -15,7 +15,9 @@ INDEX_FORMS = {
 }
 
 
-def build_index(lines: DataFrame, output: str, k: int = 3, form: str = "per-file", legacy_carry: bool = False):
+def build_index(
+    lines: DataFrame, output: str, k: int = 3, form: str = "per-file", legacy_carry: bool = False
+) -> DataFrame:
     """Write the positions of every k-mer in one of the ``INDEX_FORMS``, and return the index's segments."""
     with publishing(lines.sparkSession, output) as staging:
         segments = checkpoint(index_segments(sequence_pages(lines, k, legacy_carry), k))
@@ -23,7 +25,7 @@ def build_index(lines: DataFrame, output: str, k: int = 3, form: str = "per-file
     return segments
 
 
-def clean_files(lines: DataFrame, output: str, compression: str | None = None, as_table: bool = False):
+def clean_files(lines: DataFrame, output: str, compression: str | None = None, as_table: bool = False) -> DataFrame:
     """Write, per input file, ``>`` and its name followed at once by all its bases. Returns the clean lines.
 
     With ``as_table`` those lines are written as Parquet instead.

@@ -54,8 +54,11 @@ class ReadingStore:
         """
         distinct = lines.groupBy("line_id", "received_at", "feed", "line").agg(F.expr("count(*) AS n_deliveries"))
         classified = checkpoint(classify_readings(distinct))
+        # Ids rise with receipt, so their range lets the scan skip nearly all stored files.
+        lowest, highest = classified.agg(F.min("line_id"), F.max("line_id")).first()
         for table, condition in ((self.readings, "status = 'ok'"), (self.rejected, "status != 'ok'")):
-            table.append(table.next_version(), classified.where(condition).join(table.read(), "line_id", "left_anti"))
+            seen = table.read().where(F.col("line_id").between(lowest, highest))
+            table.append(table.next_version(), classified.where(condition).join(seen, "line_id", "left_anti"))
         self.report.replace(self.report.next_version(), classified.groupBy("status").count())
         return classified
 

@@ -115,7 +115,9 @@ def _without_constants(points: np.ndarray) -> np.ndarray:
     return points[:, varies] if varies.any() else points[:, :1]
 
 
-def _fold_boxes(queries, points, values, boxes: Boxes, totals, fold: np.ufunc) -> np.ndarray:
+def _fold_boxes(
+    queries: np.ndarray, points: np.ndarray, values: np.ndarray, boxes: Boxes, totals: np.ndarray, fold: np.ufunc
+) -> np.ndarray:
     """``fold_below`` for queries close together: a box wholly below them counts by its total."""
     wholly = (boxes.high <= queries.min(axis=0)).all(axis=1)
     partly = (boxes.low <= queries.max(axis=0)).all(axis=1) & ~wholly
@@ -126,7 +128,9 @@ def _fold_boxes(queries, points, values, boxes: Boxes, totals, fold: np.ufunc) -
     return _fold_directly(np.full(len(queries), base, values.dtype), queries, points[near], values[near], fold)
 
 
-def _fold_directly(result, queries, points, values, fold: np.ufunc) -> np.ndarray:
+def _fold_directly(
+    result: np.ndarray, queries: np.ndarray, points: np.ndarray, values: np.ndarray, fold: np.ufunc
+) -> np.ndarray:
     for start in range(0, len(points), _CHUNK):
         rows = slice(start, start + _CHUNK)
         counted = values[rows, None] * at_or_below(points[rows], queries)

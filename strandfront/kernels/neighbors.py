@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from strandfront.kernels.space import DIRECT_PAIRS, Boxes, copy_numbers, distinct_rows, row_slices
+from strandfront.kernels.space import DIRECT_PAIRS, Arrays, Boxes, copy_numbers, distinct_rows, row_slices
 
 
 def distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -15,7 +15,7 @@ def distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.sqrt(total, out=total)
 
 
-def box_distances(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray):
+def box_distances(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray) -> np.ndarray:
     """The distance from box i to other box j. Rounding never lifts it above that of two members."""
     total = np.zeros((len(low), len(other_low)))
     with np.errstate(over="ignore"):
@@ -25,7 +25,7 @@ def box_distances(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, othe
     return np.sqrt(total)
 
 
-def reachable(queries: np.ndarray, radius: np.ndarray, low: np.ndarray, high: np.ndarray):
+def reachable(queries: np.ndarray, radius: np.ndarray, low: np.ndarray, high: np.ndarray) -> Arrays:
     """The (query, box) pairs in which the box comes within the query's radius."""
     hull = queries.min(axis=0, keepdims=True), queries.max(axis=0, keepdims=True)
     boxes = np.flatnonzero(box_distances(*hull, low, high)[0] <= radius.max())
@@ -33,7 +33,7 @@ def reachable(queries: np.ndarray, radius: np.ndarray, low: np.ndarray, high: np
     return query, boxes[box]
 
 
-def nearest(queries: np.ndarray, points: np.ndarray, count: int, apart: bool = False):
+def nearest(queries: np.ndarray, points: np.ndarray, count: int, apart: bool = False) -> Arrays:
     """The rows of each query's ``count`` nearest points, earlier rows first on ties, and their distances.
 
     There are fewer columns if there are fewer points. With ``apart``, points at distance 0 come last.
@@ -60,7 +60,7 @@ def nearest(queries: np.ndarray, points: np.ndarray, count: int, apart: bool = F
     return found[place], gaps[place]
 
 
-def least_worst(queries: np.ndarray, points: np.ndarray, gap: np.ufunc):
+def least_worst(queries: np.ndarray, points: np.ndarray, gap: np.ufunc) -> Arrays:
     """For each query, the first point whose largest ``gap(point, query)`` over the axes is least, and that."""
     found, values = np.empty(len(queries), np.intp), np.empty(len(queries))
     for rows in row_slices(len(queries), len(points)):
@@ -78,7 +78,7 @@ def search_radius(gaps: np.ndarray, apart: bool) -> np.ndarray:
     return np.where(last > 0, last, np.inf) if apart else last
 
 
-def _nearest_directly(queries: np.ndarray, points: np.ndarray, count: int, apart: bool):
+def _nearest_directly(queries: np.ndarray, points: np.ndarray, count: int, apart: bool) -> Arrays:
     found, gaps = np.empty((len(queries), count), np.intp), np.empty((len(queries), count))
     for rows in row_slices(len(queries), len(points)):
         matrix = distances(queries[rows], points)

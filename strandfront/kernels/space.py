@@ -9,7 +9,8 @@ BOX_POINTS = 192
 DIRECT_PAIRS = 1 << 17
 _CACHED_CELLS = 1 << 15
 
-Condense = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+Arrays = tuple[np.ndarray, ...]
+Condense = Callable[[np.ndarray, np.ndarray], Arrays]
 
 
 def row_slices(rows: int, columns: int) -> list[slice]:
@@ -18,7 +19,7 @@ def row_slices(rows: int, columns: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, rows, step)]
 
 
-def distinct_rows(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct_rows(points: np.ndarray) -> Arrays:
     """The first row of each distinct vector, in lexicographic order, and each row's place among them."""
     order = np.lexsort(points.T[::-1])
     ordered = points[order]
@@ -80,7 +81,7 @@ class KdTree:
             waiting += [(rows[~below], axis + 1, nodes[-1]), (rows[below], axis + 1, None)]
         self.axis, self.cut, self.link = map(np.array, zip(*nodes))
 
-    def regions(self) -> tuple[np.ndarray, np.ndarray]:
+    def regions(self) -> Arrays:
         """The lower (inclusive) and upper (exclusive) corner of each node's part of the space."""
         high = np.full((len(self.axis), self.width), np.inf)
         low = -high
@@ -117,7 +118,7 @@ class Boxes:
 
 def shadows(
     points: np.ndarray, low: np.ndarray, high: np.ndarray, condense: Condense, skip: int | None = None
-) -> tuple[np.ndarray, ...]:
+) -> Arrays:
     """For every region but ``skip``, the rows that can be at or below something inside it.
 
     Moving those rows up to the region's lower corner changes no comparison inside the region, but

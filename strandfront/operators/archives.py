@@ -19,13 +19,17 @@ from strandfront.plans.ordering import first_copies, first_rows, numbered
 from strandfront.plans.tasks import filter_groups
 
 
-def crowding_archive(rows: DataFrame, by: Grouping, id_column: str, size: int, criteria: str = CONSTRAINED):
+def crowding_archive(
+    rows: DataFrame, by: Grouping, id_column: str, size: int, criteria: str = CONSTRAINED
+) -> DataFrame:
     """The ``size`` undominated, distinct rows of greatest ``crowding`` among all of those."""
     members, groups = _members(rows, by, id_column, criteria)
     return select_worst(with_crowding(members, groups, id_column), groups, id_column, ["crowding"], size)
 
 
-def strength_archive(rows: DataFrame, by: Grouping, id_column: str, size: int, criteria: str = CONSTRAINED):
+def strength_archive(
+    rows: DataFrame, by: Grouping, id_column: str, size: int, criteria: str = CONSTRAINED
+) -> DataFrame:
     """The ``size`` undominated, distinct rows of least ``fitness``: the farthest from their nearest one."""
     members, groups = _members(rows, by, id_column, criteria)
     return select_best(with_density(members, groups, id_column, "fitness"), groups, id_column, ["fitness"], size)
@@ -96,7 +100,15 @@ def _members(rows: DataFrame, by: Grouping, id_column: str, criteria: str) -> tu
     return members, Groups.among(members, members.count(), keys)
 
 
-def _offer(is_member, may_join, factor, shortfall, objectives, variables, lengths) -> np.ndarray:
+def _offer(
+    is_member: np.ndarray,
+    may_join: np.ndarray,
+    factor: float,
+    shortfall: np.ndarray,
+    objectives: np.ndarray,
+    variables: np.ndarray,
+    lengths: np.ndarray,
+) -> np.ndarray:
     """Mark the members that stay, and the newcomers that no member of this station turns away."""
     stays = np.ones(len(is_member), bool)
     members = np.flatnonzero(is_member)

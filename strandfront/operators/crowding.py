@@ -25,7 +25,7 @@ def with_crowding(rows: DataFrame, by: Grouping, id_column: str) -> DataFrame:
     return linked.withColumn("crowding", F.expr(vector_sum(f"transform(_links, _link -> {share})"))).drop("_links")
 
 
-def with_rank_and_crowding(rows: DataFrame, by: Grouping, id_column: str, criteria: str = CONSTRAINED):
+def with_rank_and_crowding(rows: DataFrame, by: Grouping, id_column: str, criteria: str = CONSTRAINED) -> DataFrame:
     """Add ``front_rank``, and ``crowding`` among the group's rows of that rank."""
     groups = Groups.of(rows, by)
     ranked = groups.pin(with_front_rank(rows, groups, criteria))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from strandfront.functions.vectors import vector_sum
 from strandfront.kernels.neighbors import box_distances, distances
+from strandfront.kernels.space import Arrays
 from strandfront.plans.groups import Grouping, Groups, keys_of
 from strandfront.plans.limits import TASK_ROWS
 from strandfront.plans.lineage import broadcast_if_small, checkpoint
@@ -117,7 +118,9 @@ def _tiles(rows: DataFrame, groups: Groups) -> DataFrame:
     return own.select(*columns).union(earlier.select(*columns))
 
 
-def _earlier_matches(ids, points, weights, asks, tolerance: float):
+def _earlier_matches(
+    ids: np.ndarray, points: np.ndarray, weights: np.ndarray, asks: np.ndarray, tolerance: float
+) -> Arrays:
     """For the asking rows with any: the lowest id, and the weight, of the earlier rows within reach."""
     order = np.argsort(ids)
     ids, points, weights = ids[order], points[order], weights[order]

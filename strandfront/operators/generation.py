@@ -63,7 +63,9 @@ def stratified_designs(slots: DataFrame, problems: DataFrame, seed: int = 0, sub
     )
 
 
-def random_search(problems: DataFrame, problem: str, formulas: Formulas, runs: int, draws: int, seed: int = 0):
+def random_search(
+    problems: DataFrame, problem: str, formulas: Formulas, runs: int, draws: int, seed: int = 0
+) -> DataFrame:
     """Per ``run_no``, the feasible and undominated ones of ``draws`` uniform designs; near copies once.
 
     There are no rows if the problem or its limits are missing.

@@ -23,7 +23,7 @@ from strandfront.plans.tiles import TILE, tile_sides
 _VECTORS = ["_scaled", "_criteria"]
 
 
-def with_indicator_fitness(rows: DataFrame, by: Grouping, id_column: str, criteria: str = CONSTRAINED):
+def with_indicator_fitness(rows: DataFrame, by: Grouping, id_column: str, criteria: str = CONSTRAINED) -> DataFrame:
     """Add ``fitness``: the sum over all other rows of exp(-difference / (0.05 * largest difference))."""
     groups = Groups.of(rows, by, TILE_ROWS)
 
@@ -44,7 +44,9 @@ def with_indicator_fitness(rows: DataFrame, by: Grouping, id_column: str, criter
     ).drop("_criteria")
 
 
-def select_by_indicator(rows: DataFrame, by: Grouping, id_column: str, keep: int, criteria: str = CONSTRAINED):
+def select_by_indicator(
+    rows: DataFrame, by: Grouping, id_column: str, keep: int, criteria: str = CONSTRAINED
+) -> DataFrame:
     """Cut each group to ``keep`` rows by repeatedly removing the row of greatest fitness.
 
     The lowest id goes on ties. Fitness follows the remaining rows; scaling stays that of the whole group.
@@ -74,7 +76,9 @@ def select_by_indicator(rows: DataFrame, by: Grouping, id_column: str, keep: int
     ).drop("_criteria")
 
 
-def _terms(a, a_criteria, b, b_criteria, largest) -> np.ndarray:
+def _terms(
+    a: np.ndarray, a_criteria: np.ndarray, b: np.ndarray, b_criteria: np.ndarray, largest: np.ndarray
+) -> np.ndarray:
     return indicator_terms(volume_differences(a, a_criteria, b, b_criteria), largest[0])
 
 
@@ -94,7 +98,9 @@ def _with_scale(rows: DataFrame, groups: Groups, id_column: str) -> DataFrame:
     return attach(points, per_tile.groupBy(*keys).agg(F.expr("max(_largest) AS _largest")), groups)
 
 
-def _term_sums(targets: DataFrame, sources: DataFrame, groups: Groups, id_column: str, own_term: bool = True):
+def _term_sums(
+    targets: DataFrame, sources: DataFrame, groups: Groups, id_column: str, own_term: bool = True
+) -> DataFrame:
     """Per target id, the ``_sum`` of the sources' terms, added in a fixed order so that copies tie."""
 
     def add_up(ids, points, criteria, largest, source_ids, source_points, source_criteria):

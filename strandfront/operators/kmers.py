@@ -241,7 +241,7 @@ def _in_order(position: str, text: str) -> str:
     return f"concat_ws('', sort_array(collect_list(struct({position}, {text} AS piece))).piece)"
 
 
-def _group_by_kmer(texts: list[bytes], starts: np.ndarray, k: int):
+def _group_by_kmer(texts: list[bytes], starts: np.ndarray, k: int) -> tuple[np.ndarray, pa.Array, pa.Array]:
     """For each k-mer of each text: the text's number, the k-mer, and its offsets."""
     lengths = np.fromiter(map(len, texts), np.int64)
     ends = np.cumsum(lengths)

@@ -107,7 +107,7 @@ def _across_cells(points: DataFrame, groups: Groups, id_column: str, count: int,
     vector = [*groups.keys, "_point"]
     # Of many copies of a vector, only the first few can be on any list.
     listable = first_copies(points.select(*vector, id_column), groups, "_point", [id_column], count)
-    cells = Cells(listable, groups, compact=True)
+    cells = Cells.of(listable, groups, compact=True)
     questions = cells.send(ask, ["_point"], "_point array<double>")
     inputs = [id_column, "_point"], ["_point"]
     answers = cells.receive(questions, answer, inputs, f"_point array<double>, {_LISTS}")

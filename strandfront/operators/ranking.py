@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 
 from strandfront.functions.dominance import CONSTRAINED
 from strandfront.kernels.dominance import fold_below, front_ranks, outer_layers
-from strandfront.kernels.space import shadows
+from strandfront.kernels.space import Arrays, shadows
 from strandfront.plans.cells import Cells, join_on_point
 from strandfront.plans.groups import Grouping, Groups
 from strandfront.plans.lineage import broadcast_if_small, scratch_path
 from strandfront.plans.tasks import extend_groups, reduce_groups
 from strandfront.storage import exists
 
+_RANKED = "_point array<double>, front_rank long"
 _UNRANKED = -1
-_RESULT = -1
+# The address to which a cell sends its finished ranks.
+_RESULTS = -1
 
 
 def with_front_rank(rows: DataFrame, by: Grouping, criteria: str = CONSTRAINED) -> DataFrame:
@@ -27,43 +29,65 @@ def with_front_rank(rows: DataFrame, by: Grouping, criteria: str = CONSTRAINED)
     return groups.split(
         rows.withColumn("_point", F.expr(criteria)),
         lambda small: extend_groups(small, groups.keys, front_ranks, ["_point"], "front_rank long"),
-        lambda large: join_on_point(large, _rank_in_waves(large, groups), groups.keys),
+        lambda large: join_on_point(large, _Waves(large, groups).ranks(), groups.keys),
     ).drop("_point")
 
 
-def _rank_in_waves(points: DataFrame, groups: Groups) -> DataFrame:
-    """Rank the distinct vectors through a scratch table with one partition per wave.
+class _Waves:
+    """Ranks distinct vectors through a scratch table with one partition per wave.
 
     A partition holds the unranked points of its cells and the ranked ones that earlier waves sent them.
-    Each wave reads only its own partition, and appends to later ones and to the partition of results.
+    Each wave reads only its own partition, and appends to later ones and to that of the results.
     """
-    spark, keys = points.sparkSession, list(groups.keys)
-    cell = [*keys, "_cell"]
-    cells = Cells(points.select(*keys, "_point").distinct(), groups)
-    waves = broadcast_if_small(
-        reduce_groups(cells.regions, keys, _schedule, ["_cell", "_low", "_high"], "_cell long, _wave long")
-    )
-    path = scratch_path(spark, "ranks")
 
-    def post(rows: DataFrame) -> DataFrame:
-        # The address of the results, and the only cell of a group without a tree, are their own wave.
-        posted = rows.join(waves, cell, "left").withColumn("_wave", F.expr("coalesce(_wave, _cell)"))
-        posted.write.mode("append").partitionBy("_wave").parquet(path)
-        return posted
-
-    schema = post(cells.points.withColumn("front_rank", F.lit(_UNRANKED).cast("long"))).drop("_wave").schema
-
-    def fetch(wave: int) -> DataFrame:
-        folder = f"{path}/_wave={wave}"
-        return spark.read.schema(schema).parquet(*[folder] if exists(spark, folder) else [])
-
-    for wave in range(1 + (waves.agg(F.max("_wave")).first()[0] or 0)):
-        senders = waves.where(f"_wave = {wave}").select(*cell), fetch(wave)
-        post(cells.send(_rank_cell, ["_point", "front_rank"], "_point array<double>, front_rank long", senders))
-    return fetch(_RESULT).drop("_cell")
-
-
-def _schedule(cells: np.ndarray, low: np.ndarray, high: np.ndarray):
+    def __init__(self, points: DataFrame, groups: Groups):
+        self.spark, self.cell = points.sparkSession, [*groups.keys, "_cell"]
+        self.path = scratch_path(self.spark, "ranks")
+        self.cells = Cells.of(points.select(*groups.keys, "_point").distinct(), groups)
+        self.unranked = self.cells.points.withColumn("front_rank", F.lit(_UNRANKED).cast("long"))
+        regions = self.cells.regions
+        self.schedule = broadcast_if_small(
+            reduce_groups(regions, groups.keys, _schedule, ["_cell", "_low", "_high"], "_cell long, _wave long")
+        )
+
+    def ranks(self) -> DataFrame:
+        self._post(self.unranked)
+        last_wave = self.schedule.agg(F.max("_wave")).first()[0] or 0
+        for wave in range(last_wave + 1):
+            rows = self._fetch(wave)
+            due = self.schedule.where(f"_wave = {wave}").select(*self.cell)
+            own = rows.where(f"front_rank = {_UNRANKED}")
+            received = self._condensed(self.cells.only(due, own), rows.where(f"front_rank != {_UNRANKED}"))
+            senders = self.cells.only(due, own.unionByName(received))
+            self._post(senders.send(_rank_cell, ["_point", "front_rank"], _RANKED))
+        return self._fetch(_RESULTS).drop("_cell")
+
+    def _condensed(self, cells: Cells, received: DataFrame) -> DataFrame:
+        """Where a cell got more than a task can hold, keep only the deepest dominator of each of its points."""
+
+        def deepest(own, others, ranks):
+            return own, fold_below(own, others, ranks + 1, np.maximum) - 1
+
+        def per_point(large: DataFrame) -> DataFrame:
+            found = cells.receive(large, deepest, (["_point"], ["_point", "front_rank"]), _RANKED)
+            dominated = found.where("front_rank >= 0")
+            return dominated.groupBy(*self.cell, "_point").agg(F.expr("max(front_rank) AS front_rank"))
+
+        return Groups.of(received, self.cell).split(received, lambda small: small, per_point)
+
+    def _post(self, rows: DataFrame) -> None:
+        # The results, and the only cell of a group too small for a tree, are not on the schedule.
+        addressed = rows.join(self.schedule, self.cell, "left").withColumn("_wave", F.expr("coalesce(_wave, _cell)"))
+        addressed.write.parquet(self.path, mode="append", partitionBy="_wave")
+
+    def _fetch(self, wave: int) -> DataFrame:
+        folder = f"{self.path}/_wave={wave}"
+        if not exists(self.spark, folder):
+            return self.unranked.limit(0)
+        return self.spark.read.schema(self.unranked.schema).parquet(folder)
+
+
+def _schedule(cells: np.ndarray, low: np.ndarray, high: np.ndarray) -> Arrays:
     """Put each cell one wave after the last of the cells that could hold a dominator of its points."""
     order = np.argsort(cells)
     low, high = low[order], high[order]
@@ -73,7 +97,8 @@ def _schedule(cells: np.ndarray, low: np.ndarray, high: np.ndarray):
     return cells[order], waves
 
 
-def _rank_cell(cell: int, low: np.ndarray, high: np.ndarray, points: np.ndarray, known: np.ndarray):
+def _rank_cell(cell: int, low: np.ndarray, high: np.ndarray, points: np.ndarray, known: np.ndarray) -> Arrays:
+    """Rank a cell's own points, and send later cells those that could set a rank there."""
     received = known != _UNRANKED
     own = points[~received]
     ranks = front_ranks(own, fold_below(own, points[received], known[received] + 1, np.maximum))
@@ -82,4 +107,5 @@ def _rank_cell(cell: int, low: np.ndarray, high: np.ndarray, points: np.ndarray,
         return (rows[outer_layers(np.column_stack([moved, -ranks[rows]]))],)
 
     targets, rows = shadows(own, low, high, deepest, skip=cell)
-    return np.r_[np.full(len(own), _RESULT), targets], np.vstack([own, own[rows]]), np.r_[ranks, ranks[rows]]
+    sent = np.append(np.arange(len(own)), rows)
+    return np.append(np.full(len(own), _RESULTS), targets), own[sent], ranks[sent]

@@ -72,7 +72,9 @@ def select_by_stepwise_crowding(
     return groups.split(rows, at_once, in_steps)
 
 
-def select_by_strength(rows: DataFrame, by: Grouping, id_column: str, keep: int, criteria: str = CONSTRAINED):
+def select_by_strength(
+    rows: DataFrame, by: Grouping, id_column: str, keep: int, criteria: str = CONSTRAINED
+) -> DataFrame:
     """Keep the rows of least strength fitness; if too many are undominated, thin their densest regions."""
     groups = Groups.of(rows, by, TILE_ROWS)
     keys = list(groups.keys)

@@ -39,7 +39,7 @@ def skyline(rows: DataFrame, by: Grouping, criteria: str = CONSTRAINED) -> DataF
     ).drop("_point")
 
 
-def unbeaten(rows: DataFrame, by: Grouping, id_column: str, beats: Callable[[Column, Column], Column]):
+def unbeaten(rows: DataFrame, by: Grouping, id_column: str, beats: Callable[[Column, Column], Column]) -> DataFrame:
     """``skyline`` under any rule: ``beats(a, b)`` gets two different rows as structs.
 
     Nothing is assumed about the rule, not even that it is transitive, so no row can be ruled out
@@ -48,14 +48,14 @@ def unbeaten(rows: DataFrame, by: Grouping, id_column: str, beats: Callable[[Col
     groups = Groups.of(rows, by, TILE_ROWS)
     tile = [*groups.keys, *TILE]
     salted = groups.salted(rows, id_column)
-    row = f"struct({', '.join(rows.columns)})"
     own, rivals = (
-        spread(side.selectExpr(f"struct({', '.join(tile)}) AS {name}_tile", f"{row} AS {name}"), f"{name}_tile")
+        spread(side, *tile).select(*tile, F.struct(*rows.columns).alias(name))
         for side, name in zip(tile_sides(salted, salted), ("own", "rival"))
     )
-    meets = F.expr(f"own_tile = rival_tile AND own.{id_column} != rival.{id_column}")
-    beaten = own.join(rivals.hint("merge"), meets & beats(F.col("rival"), F.col("own")), "left_semi")
-    return rows.join(beaten.select("own.*"), [*groups.keys, id_column], "left_anti").select(*rows.columns)
+    contests = own.join(rivals.hint("merge"), tile).where(f"own.{id_column} != rival.{id_column}")
+    row = [*groups.keys, id_column]
+    beaten = contests.where(beats(F.col("rival"), F.col("own"))).select("own.*").select(*row).distinct()
+    return rows.join(beaten, row, "left_anti").select(*rows.columns)
 
 
 def local_skylines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,11 +85,11 @@ def _across_cells(points: DataFrame, groups: Groups) -> DataFrame:
         targets, rows = shadows(own, low, high, lambda rows, moved: (rows[outer_layers(moved)],), skip=cell)
         return targets, own[rows]
 
-    def survive(own, others):
-        own = own[undominated(own)]
-        return own[fold_below(own, others, np.ones(len(others), np.int8), np.maximum) == 0]
+    def find_beaten(own, others):
+        shadowed = fold_below(own, others, np.ones(len(others), np.int8), np.maximum) > 0
+        return own[shadowed | ~undominated(own)]
 
-    cells = Cells(points.select(*groups.keys, "_point").distinct(), groups)
+    cells = Cells.of(points.select(*groups.keys, "_point").distinct(), groups)
     messages = cells.send(cast_shadows, ["_point"], "_point array<double>")
-    best = cells.receive(messages, survive, (["_point"], ["_point"]), "_point array<double>")
-    return join_on_point(points, best, groups.keys)
+    beaten = cells.receive(messages, find_beaten, (["_point"], ["_point"]), "_point array<double>")
+    return join_on_point(points, beaten, groups.keys, "left_anti")

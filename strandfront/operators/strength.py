@@ -30,7 +30,7 @@ def with_dominator_weight(rows: DataFrame, by: Grouping, criteria: str, weight:
     ).drop("_point", "_weight")
 
 
-def with_strength_fitness(rows: DataFrame, by: Grouping, id_column: str, criteria: str = CONSTRAINED):
+def with_strength_fitness(rows: DataFrame, by: Grouping, id_column: str, criteria: str = CONSTRAINED) -> DataFrame:
     """Add ``strength`` (rows dominated), ``raw_fitness`` (the dominators' strength) and ``fitness``.
 
     ``fitness`` adds a density of at most one half to the raw value, so it is below 1 exactly for
@@ -49,7 +49,7 @@ def with_strength_fitness(rows: DataFrame, by: Grouping, id_column: str, criteri
     return groups.split(rows, at_once, in_steps)
 
 
-def with_net_strength(rows: DataFrame, by: Grouping, id_column: str, criteria: str = CONSTRAINED):
+def with_net_strength(rows: DataFrame, by: Grouping, id_column: str, criteria: str = CONSTRAINED) -> DataFrame:
     """Add ``undominated``, ``net_strength`` and a ``fitness`` for which higher is better.
 
     Net strength is the strength of the rows dominated minus that of the dominators. It is the fitness
@@ -139,10 +139,15 @@ def _across_cells(points: DataFrame, groups: Groups, name: str) -> DataFrame:
         targets, rows, pooled = shadows(own, low, high, merge_equal, skip=cell)
         return targets, own[rows], pooled
 
-    def add_up(own, weights, others, other_weights):
-        return own, dominator_weight(own, weights) + fold_below(own, others, other_weights, np.add)
+    def add_up(own, weights, part, others, other_weights):
+        from_own_cell = dominator_weight(own, weights) if part[0] == 0 else 0
+        return own, from_own_cell + fold_below(own, others, other_weights, np.add)
+
+    def summed(rows: DataFrame, column: str) -> DataFrame:
+        return rows.groupBy(*groups.keys, "_point").agg(F.sum(column).alias(column))
 
     weighted = ["_point", "_weight"]
-    cells = Cells(points.groupBy(*groups.keys, "_point").agg(F.expr("sum(_weight) AS _weight")), groups)
+    cells = Cells.of(summed(points, "_weight"), groups)
     messages = cells.send(cast_shadows, weighted, "_point array<double>, _weight long")
-    return cells.receive(messages, add_up, (weighted, weighted), f"_point array<double>, {name} long")
+    inputs = [*weighted, "_part"], weighted
+    return summed(cells.receive(messages, add_up, inputs, f"_point array<double>, {name} long"), name)

@@ -103,7 +103,7 @@ def _without_spare_copies(rows: DataFrame, keys: list[str], id_column: str, keep
     return counted.where(f"_copy <= greatest(1, {keep} - _distinct + 1)").select(*rows.columns)
 
 
-def _distance_pass(rows: DataFrame, groups: Groups, id_column: str, keep: int, depth: int, shortlist: int):
+def _distance_pass(rows: DataFrame, groups: Groups, id_column: str, keep: int, depth: int, shortlist: int) -> DataFrame:
     """Find everyone's ``depth`` neighbours, and let one task per group remove among the densest rows."""
 
     def removed(ids, neighbor_ids, gaps, places, size):

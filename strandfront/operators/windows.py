@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandfront.kernels.space import Arrays
 from strandfront.plans.arrays import Output
 from strandfront.plans.groups import Grouping, Groups
 from strandfront.plans.lineage import checkpoint
@@ -135,7 +136,7 @@ class _Timeline:
         self.next_start = np.where(counts > 1, times, np.append(times[1:], times[-1]))
         self.next_close = np.searchsorted(times, self.next_start + window_ms)
 
-    def windows(self, start: int = 0, n: int = 0, total: int = 0):
+    def windows(self, start: int = 0, n: int = 0, total: int = 0) -> Arrays:
         """Start, end, count and speed sum of the closed windows, given one open with ``n`` readings."""
         start = start if n else self.times[0]
         closers, at = [], np.searchsorted(self.times, start + self.window_ms)
@@ -147,7 +148,7 @@ class _Timeline:
         counts, totals = np.append(-n, self.used_n[closers]), np.append(-total, self.used_total[closers])
         return starts, self.times[closers], np.diff(counts), np.diff(totals)
 
-    def outcomes(self):
+    def outcomes(self) -> Arrays:
         """The window left open at the end, by the latest time at which the one handed in falls due.
 
         The first row applies if none is handed in. The last applies if it stays open, and adds to it.

@@ -8,7 +8,10 @@ A cell holds about ``max(limit, 8 * sqrt(n))`` of a group's ``n`` points. The se
 copies of the region list together smaller than the data.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,65 +25,49 @@ from strandfront.plans.tasks import Kernel, reduce_cogroups, reduce_groups, spre
 
 SAMPLES_PER_CELL = 48
 
+_NODE_SCHEMA = (
+    "_node long, _axis long, _cut double, _link long, _low array<double>, _high array<double>, "
+    "_cells long, _packs long"
+)
+
 
+@dataclass(frozen=True)
 class Cells:
-    """The points of oversized groups, each with the number ``_cell`` of its cell.
+    """The ``points`` of oversized groups, each with its ``_cell``, and the cells' ``regions``.
 
-    ``points`` holds the group keys, the vector ``_point`` and further numeric columns. A vector may
-    repeat only a bounded number of times, since its copies share a cell. No point is at or below a
-    point of a lower-numbered cell in every coordinate. ``compact`` asks for cells that are short in
-    every direction, as distance searches need.
+    No point is at or below a point of a lower-numbered cell in every coordinate.
     """
 
-    def __init__(self, points: DataFrame, groups: Groups, compact: bool = False):
-        self.keys = keys = list(groups.keys)
-        payload = points.drop(*keys)
-        columns = payload.columns
-        samples = min(SAMPLES_PER_CELL, groups.limit)
+    keys: list[str]
+    points: DataFrame
+    regions: DataFrame
+    selection: DataFrame | None = None
+
+    @classmethod
+    def of(cls, points: DataFrame, groups: Groups, compact: bool = False) -> Cells:
+        """Partition rows of the group keys, the vector ``_point`` and any further numeric columns.
+
+        A vector may repeat only a bounded number of times, since its copies share a cell. ``compact`` asks
+        for cells that are short in every direction, as distance searches need.
+        """
+        keys = list(groups.keys)
         cell_rows = f"greatest({groups.limit}, 8 * sqrt(_rows))"
-        sized = groups.sized(points).withColumn("_packs", F.expr(f"ceil(_rows / {cell_rows})"))
-
-        def grow(sample, packs):
-            tree = KdTree(sample, samples, compact)
-            nodes = len(tree.axis)
-            counts = np.full(nodes, len(tree.leaves)), np.full(nodes, packs[0])
-            return np.arange(nodes), tree.axis, tree.cut, tree.link, *tree.regions(), *counts
-
-        def place(*arrays):
-            *values, node, axis, cut, link = arrays
-            order = np.argsort(node)
-            return *values, locate(values[columns.index("_point")], axis[order], cut[order], link[order])
-
-        sample = sized.where(f"{uniform(0, *columns)} * {cell_rows} < {samples}")
-        node_schema = (
-            "_node long, _axis long, _cut double, _link long, _low array<double>, _high array<double>, "
-            "_cells long, _packs long"
+        sized = groups.sized(points).selectExpr(
+            "*", f"{cell_rows} AS _cell_rows", f"ceil(_rows / {cell_rows}) AS _packs"
         )
-        trees = reduce_groups(sample, keys, grow, ["_point", "_packs"], node_schema)
-        trees = checkpoint(spread(trees, *keys, "_node"))
-        placed = reduce_cogroups(
-            sized.withColumn("_pack", F.expr("pmod(xxhash64(_point), _packs)")),
-            trees.withColumn("_pack", F.expr("explode(sequence(0L, _packs - 1))")),
-            [*keys, "_pack"],
-            place,
-            (columns, ["_node", "_axis", "_cut", "_link"]),
-            f"{payload.schema.toDDL()}, _cell long",
-        )
-        self.points = checkpoint(placed.drop("_pack"))
-        self.regions = trees.where("_axis < 0").selectExpr(*keys, "_link AS _cell", "_low", "_high", "_cells")
-
-    def send(
-        self,
-        kernel: Kernel,
-        inputs: Sequence[str],
-        message: str,
-        senders: tuple[DataFrame, DataFrame] | None = None,
-    ) -> DataFrame:
+        trees = _grow_trees(sized, keys, min(SAMPLES_PER_CELL, groups.limit), compact)
+        regions = trees.where("_axis < 0").selectExpr(*keys, "_link AS _cell", "_low", "_high", "_cells")
+        return cls(keys, checkpoint(_route(sized, trees, keys, points.drop(*keys))), regions)
+
+    def only(self, cells: DataFrame, points: DataFrame) -> Cells:
+        """Just the listed ``cells``, with the given rows as their points. They still see all regions."""
+        return replace(self, points=points, selection=cells)
+
+    def send(self, kernel: Kernel, inputs: Sequence[str], message: str) -> DataFrame:
         """Let every cell address rows to cells; in the result ``_cell`` is the addressee.
 
         ``kernel(cell, low, high, *inputs)`` gets its own number and the corners of all regions by
-        cell number. It returns the addressees, then the columns of the DDL ``message``. ``senders``
-        narrows this down to a list of cells, and gives the rows to use as their points.
+        cell number. It returns the addressees, then the columns of the DDL ``message``.
         """
 
         def address(cell, point, *arrays):
@@ -92,36 +79,68 @@ class Cells:
             order = np.argsort(region)
             return kernel(cell[0], low[order], high[order], *values)
 
-        copies = self.regions.withColumnRenamed("_cell", "_region")
-        if senders is None:
-            points = self.points
-            copies = copies.withColumn("_cell", F.expr("explode(sequence(0L, _cells - 1))"))
+        regions = self.regions.withColumnRenamed("_cell", "_region")
+        if self.selection is None:
+            copies = regions.withColumn("_cell", F.expr("explode(sequence(0L, _cells - 1))"))
         else:
-            cells, points = senders
-            copies = copies.join(cells, self.keys)
-        sent = reduce_cogroups(
-            points,
-            copies,
-            [*self.keys, "_cell"],
-            address,
-            (["_cell", "_point", *inputs], ["_region", "_low", "_high"]),
-            f"_to long, {message}",
-        )
+            copies = regions.join(self.selection, self.keys)
+        both_inputs = ["_cell", "_point", *inputs], ["_region", "_low", "_high"]
+        sent = reduce_cogroups(self.points, copies, [*self.keys, "_cell"], address, both_inputs, f"_to long, {message}")
         return sent.drop("_cell").withColumnRenamed("_to", "_cell")
 
     def receive(
         self, messages: DataFrame, kernel: Kernel, inputs: tuple[Sequence[str], Sequence[str]], returns: str
     ) -> DataFrame:
-        """Run ``kernel`` on every cell's points and the messages addressed to it."""
+        """Run ``kernel`` on every cell's points and the messages addressed to it, if any.
+
+        A cell can get far more messages than it has points. They are then dealt into parts, numbered by
+        the points' column ``_part``, and the kernel runs once for each part.
+        """
         cell = [*self.keys, "_cell"]
-        return reduce_cogroups(self.points, messages, cell, kernel, inputs, returns).drop("_cell")
+        messages = checkpoint(messages)
+        inboxes = Groups.of(messages, cell)
+        copies = inboxes.salted(self.points, "0").withColumn("_part", F.expr("explode(sequence(0L, _parts - 1))"))
+        parts = inboxes.salted(messages, "_point")
+        return reduce_cogroups(copies, parts, [*cell, "_part"], kernel, inputs, returns).drop("_part")
 
 
-def join_on_point(rows: DataFrame, results: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give rows the results computed for their group's distinct ``_point``; drop those without one.
+def join_on_point(rows: DataFrame, results: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with the results computed for their group's distinct ``_point``.
 
     Joining on a hash as well spares the sort from comparing vectors, which is slow. Adaptive execution
     splits the partition of a vector with very many copies.
     """
     left, right = (side.withColumn("_hash", F.xxhash64("_point")) for side in (rows, results))
-    return left.join(right.hint("merge"), ["_hash", *keys, "_point"]).drop("_hash")
+    return left.join(right.hint("merge"), ["_hash", *keys, "_point"], how).drop("_hash")
+
+
+def _grow_trees(sized: DataFrame, keys: list[str], samples_per_cell: int, compact: bool) -> DataFrame:
+    """One row per node of each group's tree."""
+
+    def grow(sample, packs):
+        tree = KdTree(sample, samples_per_cell, compact)
+        nodes = len(tree.axis)
+        counts = np.full(nodes, len(tree.leaves)), np.full(nodes, packs[0])
+        return np.arange(nodes), tree.axis, tree.cut, tree.link, *tree.regions(), *counts
+
+    sample = sized.where(f"{uniform(0, *sized.columns)} * _cell_rows < {samples_per_cell}")
+    return checkpoint(spread(reduce_groups(sample, keys, grow, ["_point", "_packs"], _NODE_SCHEMA), *keys, "_node"))
+
+
+def _route(sized: DataFrame, trees: DataFrame, keys: list[str], payload: DataFrame) -> DataFrame:
+    """Find each point's cell. The points are dealt into packs, and every pack gets a copy of the tree."""
+    columns = payload.columns
+
+    def place(*arrays):
+        *values, node, axis, cut, link = arrays
+        order = np.argsort(node)
+        return *values, locate(values[columns.index("_point")], axis[order], cut[order], link[order])
+
+    return reduce_cogroups(
+        sized.withColumn("_pack", F.expr("pmod(xxhash64(_point), _packs)")),
+        trees.withColumn("_pack", F.expr("explode(sequence(0L, _packs - 1))")),
+        [*keys, "_pack"],
+        place,
+        (columns, ["_node", "_axis", "_cut", "_link"]),
+        f"{payload.schema.toDDL()}, _cell long",
+    ).drop("_pack")

@@ -73,7 +73,13 @@ def _runs_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.B
             yield path.as_py(), text.as_buffer()
 
 
-def _write_file(filesystem, path: str, chunks: Iterator[pa.Buffer], compression=None, append_as=None) -> None:
+def _write_file(
+    filesystem: fs.FileSystem,
+    path: str,
+    chunks: Iterator[pa.Buffer],
+    compression: str | None = None,
+    append_as: int | None = None,
+) -> None:
     folder, name = path.rsplit("/", 1)
     filesystem.create_dir(folder)
     hidden = f"{folder}/.unfinished-{uuid.uuid4().hex}"
@@ -84,7 +90,7 @@ def _write_file(filesystem, path: str, chunks: Iterator[pa.Buffer], compression=
     filesystem.move(hidden, path)
 
 
-def _earlier_content(filesystem, path: str, note: str) -> Iterator[bytes]:
+def _earlier_content(filesystem: fs.FileSystem, path: str, note: str) -> Iterator[bytes]:
     """What the file held before an addition. Its length is noted at the first attempt."""
     present, noted = filesystem.get_file_info([path, note])
     if not noted.is_file:

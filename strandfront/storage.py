@@ -49,7 +49,7 @@ def publishing(spark: SparkSession, output: str) -> Iterator[str]:
         raise
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple:
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     filesystem = target.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem, filesystem.makeQualified(target)

@@ -1,15 +1,19 @@
-"""Helpers for reading and comparing results."""
+"""Helpers for building inputs, stopping jobs, and reading and comparing results."""
 
 import math
 from collections import defaultdict
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from strandfront.plans import limits
+from strandfront.sinks.tables import StoredTable
 from strandfront.sources.tables import SCHEMAS
 
 TINY_LIMITS = {
@@ -59,6 +63,41 @@ def output_lines(folder):
     return sorted(line for text in visible_files(folder).values() for line in text.split("\n")[:-1])
 
 
+def points_of(shape, count, width, seed=0):
+    """A random matrix: a "cloud", a "grid" of ties, an undominated "surface", a "diagonal", or many "copies"."""
+    rng = np.random.default_rng(seed)
+    points = rng.random((count, width))
+    if shape == "grid":
+        return np.floor(points * 12) - 3
+    if shape == "surface":
+        return points / points.sum(axis=1, keepdims=True)
+    if shape == "diagonal":
+        return points[:, :1] + points / 50
+    if shape == "copies":
+        points[rng.random(count) < 0.4] = points[0]
+    return points
+
+
+def rows_of(points):
+    """A matrix as feasible rows for the brute-force versions."""
+    return [SimpleNamespace(id=number, objectives=point, violation=0) for number, point in enumerate(points.tolist())]
+
+
+@contextmanager
+def stopped_after(table_name, version):
+    """Expect the job to fail right after it has stored that version of a table."""
+    commit = StoredTable._commit
+
+    def commit_and_stop(table, number, *arguments):
+        commit(table, number, *arguments)
+        if table.folder.endswith(table_name) and number == version:
+            raise RuntimeError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(StoredTable, "_commit", commit_and_stop)
+        yield
+
+
 def assert_same_rows(actual, expected):
     """Equal as multisets, doubles up to a relative 1e-9 or an absolute 1e-12."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

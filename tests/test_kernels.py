@@ -1,7 +1,6 @@
 """The in-task routines against brute force, on inputs large enough to use their spatial indexes."""
 
 from fractions import Fraction
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,28 +9,10 @@ from hypothesis import strategies as st
 
 from strandfront.kernels import dominance, fitness, neighbors, space, survival, thinning, volume
 from tests import brute_force
+from tests.support import points_of, rows_of
 
 SHAPES = ["cloud", "grid", "surface", "diagonal", "copies"]
 
-
-def points_of(shape, count, width, seed=0):
-    rng = np.random.default_rng(seed)
-    points = rng.random((count, width))
-    if shape == "grid":
-        return np.floor(points * 12) - 3
-    if shape == "surface":
-        return points / points.sum(axis=1, keepdims=True)
-    if shape == "diagonal":
-        return points[:, :1] + points / 50
-    if shape == "copies":
-        points[rng.random(count) < 0.4] = points[0]
-    return points
-
-
-def rows_of(points):
-    return [SimpleNamespace(id=number, objectives=point, violation=0) for number, point in enumerate(points.tolist())]
-
-
 small_sets = st.integers(1, 4).flatmap(
     lambda width: st.lists(st.lists(st.integers(0, 6), min_size=width, max_size=width), min_size=1, max_size=25)
 ).map(lambda rows: np.array(rows, float))

@@ -16,14 +16,14 @@ from strandfront.operators.duplicates import near_duplicates
 from strandfront.operators.indicator_fitness import select_by_indicator
 from strandfront.operators.indicators import ReferenceFronts
 from strandfront.operators.pairs import pair_distances
+from strandfront.operators.ranking import with_front_rank
 from strandfront.operators.skyline import skyline, unbeaten
+from strandfront.operators.strength import with_dominator_weight
 from strandfront.plans.groups import Groups
 from strandfront.plans.limits import settings
 from strandfront.sources.tables import SCHEMAS
 from tests import awkward_tables, brute_force
-from tests.support import TINY_LIMITS, tuples, visible_files
-from tests.test_kernels import points_of, rows_of
-from tests.test_streams import stopped_after
+from tests.support import TINY_LIMITS, points_of, rows_of, stopped_after, tuples, visible_files
 
 
 def frame_of(spark, points):
@@ -141,3 +141,14 @@ def test_distances_between_long_vectors(spark):
     points = points_of("cloud", 4, 40)
     found = sorted(tuples(pair_distances(frame_of(spark, points), ["family"], "id", gap="objectives")))
     assert found == [(a, b, brute_force.distance(points[a], points[b])) for a, b in combinations(range(4), 2)]
+
+
+def test_cells_that_get_more_messages_than_a_task_holds(spark):
+    points = points_of("cloud", 400, 5)
+    frame, rows = frame_of(spark, points), rows_of(points)
+    ranks = brute_force.ranks(rows)
+    with settings(spark, {**TINY_LIMITS, "spark.strandfront.taskRows": 15}):
+        assert dict(tuples(with_front_rank(frame, ["family"]).select("id", "front_rank"))) == ranks
+        counted = with_dominator_weight(frame, ["family"], "objectives", "id", "total")
+        totals = dict(tuples(counted.select("id", "total")))
+    assert totals == {b.id: sum(a.id for a in rows if brute_force.dominates(a, b)) for b in rows}

@@ -3,7 +3,6 @@
 import os
 import random
 from collections import Counter
-from contextlib import contextmanager
 from datetime import timedelta
 
 import pyarrow as pa
@@ -14,13 +13,12 @@ from strandfront.jobs.archives import DailyArchive
 from strandfront.jobs.traffic import WindowStore
 from strandfront.plans.limits import settings
 from strandfront.queries import counting_sql, sequences_sql, traffic_sql, trials_sql
-from strandfront.sinks.tables import StoredTable
 from strandfront.sources.tables import SCHEMAS, read_table, stream_files
 from strandfront.streaming.counts import KmerCounts, WordCounts
 from strandfront.streaming.skyline import LiveSkyline
 from strandfront.streaming.windows import LiveWindows
 from tests.awkward_tables import START
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, run_sql, stopped_after, tuples
 
 
 def deliver(table, folder, files, first=0):
@@ -39,21 +37,6 @@ def shuffled_stream(spark, tables, name, folder, files=3):
     return stream_files(spark, folder, name, files_per_batch=1)
 
 
-@contextmanager
-def stopped_after(table_name, version):
-    """Expect the job to fail right after it has stored that version of a table."""
-    commit = StoredTable._commit
-
-    def commit_and_stop(table, number, *arguments):
-        commit(table, number, *arguments)
-        if table.folder.endswith(table_name) and number == version:
-            raise RuntimeError("stopped for the test")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(StoredTable, "_commit", commit_and_stop)
-        yield
-
-
 def test_word_counts_survive_a_stop(spark, awkward_tables, tmp_path):
     texts = shuffled_stream(spark, awkward_tables, "documents", tmp_path / "in")
     counts = WordCounts(spark, tmp_path / "job")
