@@ -8,6 +8,7 @@ import argparse
 import sys
 from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from strandfront.functions.formulas import KNOWN_PROBLEMS
@@ -44,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("strandfront").config("spark.ui.enabled", "false").getOrCreate()
     try:
         return args.run(spark, args) or 0
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"strandfront: {error}", file=sys.stderr)
         return 2
 

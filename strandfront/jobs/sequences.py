@@ -20,7 +20,8 @@ def build_index(
 ) -> DataFrame:
     """Write the positions of every k-mer in one of the ``INDEX_FORMS``, and return the index's segments."""
     with publishing(lines.sparkSession, output) as staging:
-        segments = checkpoint(index_segments(sequence_pages(lines, k, legacy_carry), k))
+        # Pages take one byte per base and segments eight, so it is the pages that are kept.
+        segments = index_segments(checkpoint(sequence_pages(lines, k, legacy_carry)), k)
         INDEX_FORMS[form](segments, staging)
     return segments
 

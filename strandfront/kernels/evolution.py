@@ -11,15 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 
 from strandfront.functions.formulas import Formulas
+from strandfront.functions.variation import CROSSOVER_CHANCE, SPREAD_POWER
 from strandfront.kernels.dominance import front_ranks, outer_layers
 from strandfront.kernels.fitness import crowding, population_terms
 from strandfront.kernels.survival import stepwise_survivors, strength_survivors
 from strandfront.kernels.thinning import thin_by_crowding, thin_by_load
 
-# The usual settings: the chance to cross a pair, and the distribution index of crossover and mutation.
-CROSSOVER_CHANCE = 0.9
-DISTRIBUTION_INDEX = 20
-_POWER = 1 / (DISTRIBUTION_INDEX + 1)
 # Differential evolution: the chance to change a variable, and the weight of the difference.
 DIFFERENTIAL_CHANCE = 0.1
 DIFFERENTIAL_WEIGHT = 0.5
@@ -85,7 +82,7 @@ class Search:
     def breed(self, mothers: np.ndarray, fathers: np.ndarray) -> np.ndarray:
         """One mutated child per pair, by simulated binary crossover."""
         crossing, side, spread = self.random.random((3, *mothers.shape))
-        factor = np.where(spread < 0.5, 2 * spread, 0.5 / (1 - spread)) ** _POWER
+        factor = np.where(spread < 0.5, 2 * spread, 0.5 / (1 - spread)) ** SPREAD_POWER
         blend = (mothers + fathers + np.sign(side - 0.5) * factor * (mothers - fathers)) / 2
         crossed = (crossing < 0.5) & (self.random.random((len(mothers), 1)) < CROSSOVER_CHANCE)
         return self.mutate(np.where(crossed, blend, mothers))
@@ -93,7 +90,7 @@ class Search:
     def mutate(self, variables: np.ndarray) -> np.ndarray:
         """Polynomial mutation of one variable per design, on average."""
         mutating, step = self.random.random((2, *variables.shape))
-        shift = np.sign(step - 0.5) * (1 - (1 - abs(2 * step - 1)) ** _POWER) * (self.high - self.low)
+        shift = np.sign(step - 0.5) * (1 - (1 - abs(2 * step - 1)) ** SPREAD_POWER) * (self.high - self.low)
         return variables + shift * (mutating < 1 / len(self.low))
 
     def leaders(self, archive: Designs, count: int) -> np.ndarray:

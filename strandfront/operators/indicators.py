@@ -16,7 +16,7 @@ from strandfront.functions.vectors import distance, scaled
 from strandfront.kernels.neighbors import least_worst, nearest
 from strandfront.operators.extremes import objective_limits
 from strandfront.operators.hypervolume import hypervolume
-from strandfront.operators.neighbors import with_neighbors
+from strandfront.operators.neighbors import nearest_members, with_neighbors
 from strandfront.plans.groups import Grouping, Groups, keys_of
 from strandfront.plans.limits import TILE_ROWS
 from strandfront.plans.lineage import broadcast_if_small
@@ -79,19 +79,7 @@ def normalized_objectives(points: DataFrame, reference: ReferenceFronts) -> Data
 
 def nearest_reference_points(points: DataFrame, reference: ReferenceFronts) -> DataFrame:
     """Per point, the ``ref_id`` of the nearest reference point, lowest on ties, and its unscaled ``distance``."""
-
-    def search(ids, own, ref_ids, others):
-        order = np.argsort(ref_ids)
-        found, gaps = nearest(own, others[order], 1)
-        return ids, ref_ids[order][found[:, 0]], gaps[:, 0]
-
-    found = reference.plain.meet(
-        points, search, ["point_id", "objectives"], "point_id long, ref_id long, distance double"
-    )
-    if not reference.plain.whole:
-        best = found.groupBy("point_id", "problem").agg(F.expr("min(struct(distance, ref_id)) AS best"))
-        found = best.select("point_id", "problem", "best.*")
-    return found.select("point_id", "problem", "ref_id", "distance")
+    return nearest_members(points, reference.plain, "point_id").withColumnRenamed("member_id", "ref_id")
 
 
 def front_hypervolume(points: DataFrame, reference: ReferenceFronts, by: Grouping) -> DataFrame:

@@ -8,6 +8,7 @@ from strandfront.kernels.neighbors import nearest, reachable, search_radius
 from strandfront.kernels.space import Boxes, distinct_rows
 from strandfront.plans.cells import Cells, join_on_point
 from strandfront.plans.groups import Grouping, Groups
+from strandfront.plans.lookup import Lookup
 from strandfront.plans.ordering import first_copies, numbered
 from strandfront.plans.tasks import extend_groups
 
@@ -61,6 +62,24 @@ def with_density(rows: DataFrame, by: Grouping, id_column: str, name: str) -> Da
     )
 
 
+def nearest_members(rows: DataFrame, members: Lookup, id_column: str, vector: str = "objectives") -> DataFrame:
+    """Per id, the ``member_id`` of the nearest vector in another set, the lowest on ties, and its ``distance``.
+
+    Beside its keys, the side table ``members`` has an id and a vector.
+    """
+
+    def search(ids, own, member_ids, others):
+        order = np.argsort(member_ids)
+        found, gaps = nearest(own, others[order], 1)
+        return ids, member_ids[order][found[:, 0]], gaps[:, 0]
+
+    row = [id_column, *members.on]
+    found = members.meet(rows, search, [id_column, vector], f"{id_column} long, member_id long, distance double")
+    if not members.whole:
+        found = found.groupBy(*row).agg(F.expr("min(struct(distance, member_id)) AS best")).select(*row, "best.*")
+    return found.select(*row, "member_id", "distance")
+
+
 def torus_neighbors(rows: DataFrame, by: Grouping, id_column: str) -> DataFrame:
     """Lay each group of a square size on a wrapped grid, in id order, and list every row's 8 neighbours."""
     groups = Groups.of(rows, by)

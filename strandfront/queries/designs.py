@@ -2,17 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandfront.functions.dominance import constrained
+from strandfront.functions.dominance import constrained, sort_order
 from strandfront.functions.formulas import CONSTRAINED_PROBLEMS, KNOWN_PROBLEMS
 from strandfront.jobs.searches import evolve_batches, run_study, search_randomly
-from strandfront.operators import generation, pairs, scoring
+from strandfront.operators import breeding, generation, pairs, scoring
+from strandfront.operators.crowding import with_rank_and_crowding
 from strandfront.operators.evolution import Effort
 from strandfront.operators.skyline import skyline
+from strandfront.plans.groups import Groups
 from strandfront.plans.lineage import scratch_path
-from strandfront.queries.inputs import reference_fronts
+from strandfront.queries.inputs import measured, reference_fronts
 from strandfront.sources.tables import read_table
 
 _CANDIDATE = ("candidate_id", "problem")
+_PLAN_OBJECTIVES = "array(n_sites, uncovered_pct)"
 _TWO_OBJECTIVES = ("objectives[0] AS f1", "objectives[1] AS f2")
 
 
@@ -58,7 +61,22 @@ def antenna_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def antenna_plan_front(spark: SparkSession, folder: str) -> DataFrame:
     """The radio network plans with the best trade-off between antennas and coverage."""
     plans = antenna_coverage(spark, folder).drop("n_violated")
-    return skyline(plans, ["problem"], constrained("array(n_sites, uncovered_pct)", "violation")).select(*plans.columns)
+    return skyline(plans, ["problem"], constrained(_PLAN_OBJECTIVES, "violation")).select(*plans.columns)
+
+
+def breed_tours(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """The next generation of each problem's tours, from parents that win on length."""
+    tours = read_table(spark, folder, "candidates").join(tour_lengths(spark, folder), list(_CANDIDATE))
+    return breeding.breed_tours(tours, _problem_groups(spark, folder), "candidate_id", ["tour_length"], seed)
+
+
+def breed_antenna_plans(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """The next generation of each problem's radio network plans, from parents that win on rank and crowding."""
+    groups = _problem_groups(spark, folder)
+    scores = antenna_coverage(spark, folder).selectExpr(*_CANDIDATE, f"{_PLAN_OBJECTIVES} AS objectives", "violation")
+    ranked = with_rank_and_crowding(groups.pin(scores), groups, "candidate_id")
+    plans = read_table(spark, folder, "candidates").select(*_CANDIDATE, "bits").join(ranked, list(_CANDIDATE))
+    return breeding.breed_bits(plans, groups, "candidate_id", sort_order("rank_crowding"), seed)
 
 
 def random_candidates(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
@@ -98,3 +116,7 @@ def study_run_solvers(
 
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "candidates"), read_table(spark, folder, "problems")
+
+
+def _problem_groups(spark: SparkSession, folder: str) -> Groups:
+    return measured(spark, folder, "candidates", ("problem",))

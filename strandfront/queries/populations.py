@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strandfront.functions.dominance import sort_order
 from strandfront.jobs.studies import export_populations
 from strandfront.operators import hypervolume, neighbors, pairs, selection, strength
 from strandfront.operators.archives import margin_archive
+from strandfront.operators.breeding import breed_reals
 from strandfront.operators.crowding import with_rank_and_crowding
 from strandfront.operators.duplicates import near_duplicates
 from strandfront.operators.indicator_fitness import select_by_indicator, with_indicator_fitness
 from strandfront.operators.ranking import with_front_rank
 from strandfront.operators.sampling import random_pairs
 from strandfront.operators.screening import CHECKS, with_dimensions
+from strandfront.operators.skyline import skyline
+from strandfront.plans.groups import Groups
 from strandfront.plans.limits import TILE_ROWS
-from strandfront.plans.lineage import scratch_path
+from strandfront.plans.lineage import checkpoint, scratch_path
+from strandfront.plans.lookup import Lookup
 from strandfront.queries.inputs import POPULATION, measured, populations, screened
 from strandfront.sources.studies import read_population_files
 from strandfront.sources.tables import read_table
@@ -96,9 +101,8 @@ def select_indicator_fitness(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_diverse_subset(spark: SparkSession, folder: str) -> DataFrame:
     """Ten solutions per population for quality, and ten more for being far from those picked."""
-    solutions = screened(spark, folder, "solutions", "objectives", "violation", "variables")
-    groups = measured(spark, folder, "solutions", POPULATION)
-    return selection.select_diverse(solutions, groups, _ID, 10, 10).select(*_SOLUTION, "pick_no", "separation")
+    picks = selection.select_diverse(*_complete_solutions(spark, folder), _ID, best=10, farthest=10)
+    return picks.select(*_SOLUTION, "pick_no", "separation")
 
 
 def epsilon_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +133,20 @@ def distance_matrix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def distance_to_best_front(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each solution's variables are from those of the nearest undominated one of its population."""
+    solutions, groups = _complete_solutions(spark, folder)
+    best = checkpoint(skyline(solutions, groups).select(*POPULATION, _ID, "variables"))
+    return neighbors.nearest_members(solutions, Lookup(best, POPULATION), _ID, "variables")
+
+
+def breed_populations(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """The next generation of every population, from parents that win on rank and crowding."""
+    solutions, groups = _complete_solutions(spark, folder)
+    scored = with_rank_and_crowding(solutions, groups, _ID)
+    return breed_reals(scored, read_table(spark, folder, "problems"), groups, _ID, sort_order("rank_crowding"), seed)
+
+
 def torus_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Each solution's eight neighbours when its population is laid on a wrapped square grid."""
     return neighbors.torus_neighbors(read_table(spark, folder, "solutions"), POPULATION, _ID)
@@ -146,3 +164,8 @@ def front_files_export(spark: SparkSession, folder: str) -> DataFrame:
     with publishing(spark, output) as staging:
         export_populations(screened(spark, folder, "solutions", "objectives", "variables"), staging)
     return read_population_files(spark, output)
+
+
+def _complete_solutions(spark: SparkSession, folder: str) -> tuple[DataFrame, Groups]:
+    solutions = screened(spark, folder, "solutions", "objectives", "violation", "variables")
+    return solutions, measured(spark, folder, "solutions", POPULATION)

@@ -108,6 +108,16 @@ NEAR_DUPLICATE_SOLUTIONS = f"""
     WHERE a.solution_id < b.solution_id AND {distance("a.variables", "b.variables")} < 1e-10
     GROUP BY ALL"""
 
+DISTANCE_TO_BEST_FRONT = f"""
+    WITH members AS ({screened("solutions", f"isfinite(violation) AND {_HAS_VARIABLES}")}),
+    best AS (
+        SELECT b.* FROM members b
+        ANTI JOIN members a ON a.problem = b.problem AND a.population_id = b.population_id AND {A_DOMINATES_B})
+    SELECT a.solution_id, {_POPULATION}, b.solution_id AS member_id,
+        {distance("a.variables", "b.variables")} AS distance
+    FROM members a JOIN best b USING ({_POPULATION})
+    QUALIFY row_number() OVER (PARTITION BY a.solution_id ORDER BY distance, member_id) = 1"""
+
 TORUS_NEIGHBORS = f"""
     WITH placed AS (
         SELECT {_SOLUTION}, sqrt(count(*) OVER population)::BIGINT AS side,

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from strandfront.sources.tables import SCHEMAS
-from strandfront.storage import entry_names
+from strandfront.storage import entry_names, exists
 
 _SPLIT_SHIFT = 36
 
@@ -24,15 +24,12 @@ def read_sort_folders(spark: SparkSession, sort_input: str, sort_output: str, jo
 
         return context.sequenceFile(f"{folder}/{name}").mapPartitionsWithIndex(label)
 
-    files = [
-        records(side, folder, name)
-        for side, folder in (("input", sort_input), ("output", sort_output))
-        for name in entry_names(spark, folder)
-        if not name.startswith(("_", "."))
-    ]
-    if not files:
-        raise FileNotFoundError(f"no files in {sort_input} or {sort_output}")
-    return spark.createDataFrame(context.union(files), SCHEMAS["sort_records"], verifySchema=False)
+    files = []
+    for side, folder in (("input", sort_input), ("output", sort_output)):
+        if not exists(spark, folder):
+            raise FileNotFoundError(f"{folder} does not exist")
+        files += [records(side, folder, name) for name in entry_names(spark, folder) if not name.startswith(("_", "."))]
+    return spark.createDataFrame(context.union(files) if files else [], SCHEMAS["sort_records"], verifySchema=False)
 
 
 def _as_bytes(field: bytes | bytearray | str | None) -> bytes:

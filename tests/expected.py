@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from types import SimpleNamespace
 
+from strandfront.queries.studies_sql import FRONT_FILES_LOAD
 from tests import brute_force
 from tests.brute_force import distance, finite
-from tests.support import grouped, table_rows
+from tests.support import grouped, run_sql, table_rows
 
 RUN = ("algorithm", "problem", "run_no")
 
@@ -148,7 +149,7 @@ def evaluations_to_target(folder):
             yield *run, len(fronts), target, max(volumes.values()), needed
 
 
-def study_run_indicators(folder):
+def _five_indicators(reference, problem, points):
     def mean_gap(points, others):
         return math.sqrt(sum(min(distance(a, b) for b in others) ** 2 for a in points)) / len(points)
 
@@ -158,16 +159,25 @@ def study_run_indicators(folder):
         mean = sum(gaps) / max(len(gaps), 1)
         return (offset + sum(abs(gap - mean) for gap in gaps)) / (offset + sum(gaps)) if gaps else 1.0
 
+    known = reference.points.get(problem, [])
+    epsilon = max((min(max(x - y for x, y in zip(a, r)) for a in points) for r in known), default=None)
+    if not (front := reference.scaled(problem, points)):
+        return None, None, None, None, epsilon
+    target, volume = reference.scaled(problem, known), reference.hypervolume(problem, points)
+    return volume, mean_gap(front, target), mean_gap(target, front), spread(front, target), epsilon
+
+
+def study_run_indicators(folder):
     reference = Reference(folder)
     for run, fronts in _saved_fronts(folder):
-        problem, points, known = run[1], fronts[max(fronts)], reference.points.get(run[1], [])
-        shifts = (min(max(x - y for x, y in zip(a, r)) for a in points) for r in known)
-        scores = [None] * 4
-        if front := reference.scaled(problem, points):
-            target = reference.scaled(problem, known)
-            volume = reference.hypervolume(problem, points)
-            scores = volume, mean_gap(front, target), mean_gap(target, front), spread(front, target)
-        yield *run, *scores, max(shifts, default=None)
+        yield *run, *_five_indicators(reference, run[1], fronts[max(fronts)])
+
+
+def archived_run_indicators(folder):
+    reference = Reference(folder)
+    columns = "file_path, study, algorithm, problem, run_no, list(objectives)"
+    for *front, points in run_sql(folder, f"SELECT {columns} FROM ({FRONT_FILES_LOAD}) GROUP BY ALL")[1]:
+        yield *front, *_five_indicators(reference, front[3], points)
 
 
 def study_algorithm_ranking(folder):

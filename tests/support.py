@@ -98,6 +98,21 @@ def stopped_after(table_name, version):
         yield
 
 
+def assert_plausible(counts, expectations):
+    """Every count lies within six standard deviations of its expectation."""
+    assert set(counts) <= set(expectations)
+    for outcome, mean in expectations.items():
+        assert abs(counts.get(outcome, 0) - mean) <= 6 * math.sqrt(mean) + 6, outcome
+
+
+def however_split(spark, query):
+    """The rows of ``query()``, which must not change when groups are split and partitions differ."""
+    rows = query().collect()
+    with limits.settings(spark, TINY_LIMITS):
+        assert sorted(query().collect()) == sorted(rows)
+    return rows
+
+
 def assert_same_rows(actual, expected):
     """Equal as multisets, doubles up to a relative 1e-9 or an absolute 1e-12."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

@@ -62,6 +62,12 @@ def test_the_legacy_carry_doubles_line_ends(run, write, tmp_path):
     assert output_lines(tmp_path / "out") == ["ACG:a.fa\t1:0", "CGC:a.fa\t1:1", "CGT:a.fa\t1:3", "GCG:a.fa\t1:2"]
 
 
+def test_missing_input_is_refused_and_leaves_no_output(run, tmp_path):
+    assert run("count-words", tmp_path / "missing", tmp_path / "out") == 2
+    assert run("validate-sort", tmp_path, tmp_path / "missing", tmp_path / "out") == 2
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_two_sequence_files_may_not_share_a_name(run, write, tmp_path):
     assert run("kmer-index", write("x/a.fa", "ACG"), write("y/a.fa", "TTT"), tmp_path / "out") == 2
 

@@ -13,26 +13,10 @@ from strandfront.kernels.evolution import SOLVERS
 from strandfront.kernels.volume import union_volume
 from strandfront.operators import generation, sampling
 from strandfront.operators.evolution import Effort
-from strandfront.plans.limits import settings
 from strandfront.queries import designs, populations, sequences, studies, trials
 from strandfront.sources.tables import read_table
 from tests import brute_force, expected
-from tests.support import TINY_LIMITS, grouped, table_rows, tuples
-
-
-def assert_plausible(counts, expectations):
-    """Every count lies within six standard deviations of its expectation."""
-    assert set(counts) <= set(expectations)
-    for outcome, mean in expectations.items():
-        assert abs(counts.get(outcome, 0) - mean) <= 6 * math.sqrt(mean) + 6, outcome
-
-
-def however_split(spark, query):
-    """The rows of ``query()``, which must not change when groups are split and partitions differ."""
-    rows = query().collect()
-    with settings(spark, TINY_LIMITS):
-        assert sorted(query().collect()) == sorted(rows)
-    return rows
+from tests.support import assert_plausible, grouped, however_split, table_rows, tuples
 
 
 def test_distinct_kmers_are_estimated_within_five_percent(spark, sample_tables):
