@@ -1,7 +1,8 @@
 """Fitness from the differences in dominated volume between solutions; lower is better.
 
 Every row's fitness has a term for every other row, so the work is quadratic by definition. The terms
-are summed inside tiles of bounded size and never become rows.
+are summed inside tiles of bounded size and never become rows. A row's *load* is its fitness plus its
+term for itself.
 """
 
 import numpy as np
@@ -9,18 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandfront.functions.dominance import CONSTRAINED
-from strandfront.functions.vectors import scaled, vector_sum
+from strandfront.functions.vectors import vector_sum
 from strandfront.kernels.fitness import indicator_terms, population_terms, volume_differences
 from strandfront.kernels.thinning import REFRESH_SHARE, remove_most_loaded, thin_by_load
 from strandfront.operators.extremes import with_limits
 from strandfront.plans.groups import Grouping, Groups, attach, shrink_groups
-from strandfront.plans.limits import TILE_ROWS
+from strandfront.plans.limits import TASK_ROWS, TILE_ROWS
 from strandfront.plans.lineage import checkpoint
 from strandfront.plans.ordering import numbered
 from strandfront.plans.tasks import extend_groups, filter_groups, reduce_cogroups
 from strandfront.plans.tiles import TILE, tile_sides
 
 _VECTORS = ["_scaled", "_criteria"]
+_SOURCES_AT_ONCE = 32
 
 
 def with_indicator_fitness(rows: DataFrame, by: Grouping, id_column: str, criteria: str = CONSTRAINED) -> DataFrame:
@@ -33,15 +35,15 @@ def with_indicator_fitness(rows: DataFrame, by: Grouping, id_column: str, criter
         return terms.sum(axis=0)
 
     def in_tiles(large: DataFrame) -> DataFrame:
-        salted = groups.salted(_with_scale(large, groups, id_column), id_column)
+        salted = groups.salted(_with_scale(large, groups, id_column, criteria), id_column)
         sums = _term_sums(salted, salted, groups, id_column, own_term=False)
         return large.join(sums.withColumnRenamed("_sum", "fitness"), [*groups.keys, id_column])
 
     return groups.split(
-        rows.withColumn("_criteria", F.expr(criteria)),
-        lambda small: extend_groups(small, groups.keys, fitness, ["_criteria", "objectives"], "fitness double"),
+        rows,
+        lambda small: extend_groups(small, groups.keys, fitness, [criteria, "objectives"], "fitness double"),
         in_tiles,
-    ).drop("_criteria")
+    )
 
 
 def select_by_indicator(
@@ -52,45 +54,35 @@ def select_by_indicator(
     The lowest id goes on ties. Fitness follows the remaining rows; scaling stays that of the whole group.
     """
     groups = Groups.of(rows, by, TILE_ROWS)
-    keys = groups.keys
 
     def thin(criteria, objectives):
         if len(objectives) <= keep:
             return np.ones(len(objectives), bool)
         return thin_by_load(population_terms(criteria, objectives), keep)
 
-    def finish(points, criteria, largest):
-        return thin_by_load(_terms(points, criteria, points, criteria, largest), keep)
+    def removal_pass(rest: DataFrame, sizes: Groups) -> DataFrame:
+        loaded = _with_fresh_loads(rest, sizes, id_column)
+        return _without(loaded, _most_loaded(loaded, sizes, id_column, keep), sizes, id_column)
 
     def in_passes(large: DataFrame) -> DataFrame:
-        unloaded = _with_scale(large, groups, id_column).selectExpr("*", "0D AS _load", "1D AS _floor")
-        shrunk = shrink_groups(
-            unloaded, keys, max(keep, groups.limit), lambda rest, sizes: _removal_pass(rest, sizes, id_column, keep)
-        )
-        return filter_groups(shrunk, keys, finish, [*_VECTORS, "_largest"], id_column).select(*large.columns)
+        unloaded = _with_scale(large, groups, id_column, criteria).selectExpr("*", "0D AS _load", "1D AS _floor")
+        return shrink_groups(unloaded, groups.keys, keep, removal_pass).select(*large.columns)
 
     return groups.split(
-        rows.withColumn("_criteria", F.expr(criteria)),
-        lambda small: filter_groups(small, keys, thin, ["_criteria", "objectives"], id_column),
-        in_passes,
-    ).drop("_criteria")
-
-
-def _terms(
-    a: np.ndarray, a_criteria: np.ndarray, b: np.ndarray, b_criteria: np.ndarray, largest: np.ndarray
-) -> np.ndarray:
-    return indicator_terms(volume_differences(a, a_criteria, b, b_criteria), largest[0])
+        rows, lambda small: filter_groups(small, groups.keys, thin, [criteria, "objectives"], id_column), in_passes
+    )
 
 
-def _with_scale(rows: DataFrame, groups: Groups, id_column: str) -> DataFrame:
-    """Add the objectives ``_scaled`` to half the unit cube, and the group's ``_largest`` difference."""
+def _with_scale(rows: DataFrame, groups: Groups, id_column: str, criteria: str) -> DataFrame:
+    """Add ``_criteria``, the objectives ``_scaled`` to half the unit cube, and the ``_largest`` difference."""
 
     def largest(a, a_criteria, b, b_criteria):
         return ([np.abs(volume_differences(a, a_criteria, b, b_criteria)).max()],) if len(b) else None
 
-    keys = list(groups.keys)
-    halves = f"transform({scaled('objectives', '_low', '_high')}, _share -> coalesce(_share / 2, 0D)) AS _scaled"
-    points = with_limits(rows, keys).selectExpr(*rows.columns, halves)
+    keys = groups.keys
+    share = "try_divide(_x / 2 - _low[_i] / 2, _high[_i] / 2 - _low[_i] / 2)"
+    halves = f"transform(objectives, (_x, _i) -> coalesce({share} / 2, 0D))"
+    points = with_limits(rows, groups).selectExpr(*rows.columns, f"{halves} AS _scaled", f"{criteria} AS _criteria")
     salted = groups.salted(points, id_column)
     per_tile = reduce_cogroups(
         *tile_sides(salted, salted), [*keys, *TILE], largest, (_VECTORS, _VECTORS), "_largest double"
@@ -104,13 +96,13 @@ def _term_sums(
     """Per target id, the ``_sum`` of the sources' terms, added in a fixed order so that copies tie."""
 
     def add_up(ids, points, criteria, largest, source_ids, source_points, source_criteria):
-        if len(source_ids) == 0:
-            return ids, np.zeros(len(ids))
-        order = np.argsort(source_ids)
-        terms = _terms(source_points[order], source_criteria[order], points, criteria, largest)
-        if not own_term:
-            terms[source_ids[order, None] == ids] = 0
-        return ids, np.cumsum(terms, axis=0, out=terms)[-1]
+        order, total = np.argsort(source_ids), np.zeros(len(ids))
+        for start in range(0, len(order), _SOURCES_AT_ONCE):
+            rows = order[start : start + _SOURCES_AT_ONCE]
+            differences = volume_differences(source_points[rows], source_criteria[rows], points, criteria)
+            for source, terms in zip(source_ids[rows], indicator_terms(differences, largest[0])):
+                total += terms if own_term else terms * (ids != source)
+        return ids, total
 
     inputs = [id_column, *_VECTORS, "_largest"], [id_column, *_VECTORS]
     per_tile = reduce_cogroups(
@@ -120,36 +112,48 @@ def _term_sums(
     return per_tile.groupBy(*groups.keys, id_column).agg(F.expr(f"{vector_sum(ordered)} AS _sum"))
 
 
-def _removal_pass(rows: DataFrame, groups: Groups, id_column: str, keep: int) -> DataFrame:
-    """Let one task per group remove among its most loaded rows, then take their terms off the rest."""
-    keys, last = list(groups.keys), groups.limit
-    row = [*keys, id_column]
-    columns = rows.columns
-    if not rows.groupBy(*keys).agg(F.expr("max(_load) < max(_floor) AS worn")).where("worn").isEmpty():
-        salted = groups.salted(rows, id_column)
-        loads = checkpoint(_term_sums(salted, salted, groups, id_column).withColumnRenamed("_sum", "_load"))
-        loads = groups.with_totals(loads, _floor=f"max(_load * {REFRESH_SHARE}D)")
-        rows = rows.drop("_load", "_floor").join(loads, row)
+def _with_fresh_loads(rows: DataFrame, groups: Groups, id_column: str) -> DataFrame:
+    """Sum every ``_load`` anew if subtractions have brought a group's greatest below its ``_floor``."""
+    worn = rows.groupBy(*groups.keys).agg(F.expr("max(_load) < max(_floor) AS worn")).where("worn")
+    if worn.isEmpty():
+        return rows
+    salted = groups.salted(rows, id_column, TILE_ROWS)
+    loads = checkpoint(_term_sums(salted, salted, groups, id_column).withColumnRenamed("_sum", "_load"))
+    loads = groups.with_totals(loads, _floor=f"max(_load * {REFRESH_SHARE}D)")
+    return rows.drop("_load", "_floor").join(loads, [*groups.keys, id_column])
+
+
+def _most_loaded(rows: DataFrame, groups: Groups, id_column: str, keep: int) -> DataFrame:
+    """The next rows to go, found by one task per group that follows the loads of a shortlist.
+
+    The last row of the shortlist stands in for its copies; the other rows behind it set a bound.
+    """
+    last = TASK_ROWS(rows.sparkSession)
+
+    def removed(points, criteria, largest, loads, places, bound, size):
+        def terms_of(row: int) -> np.ndarray:
+            return indicator_terms(volume_differences(points[[row]], criteria[[row]], points, criteria), largest[0])[0]
+
+        stand_in = places.argmax() if len(places) < size[0] else None
+        return ~remove_most_loaded(terms_of, loads, size[0] - keep, bound[0], stand_in)
 
-    # The last row of the shortlist stands in for its copies; the rows behind it set a bound.
     placed = checkpoint(numbered(rows, groups, [F.desc("_load"), id_column], "_place"))
     vectors = "struct(_scaled, _criteria)"
+    marked = groups.with_totals(placed, _stand_in=f"max(IF(_place = {last}, {vectors}, NULL))")
     bounded = groups.with_totals(
-        groups.with_totals(placed, _stand_in=f"max(IF(_place = {last}, {vectors}, NULL))"),
-        _bound=f"max(IF(_place > {last} AND {vectors} != _stand_in, greatest(_load, _floor), _floor))",
+        marked, _bound=f"max(IF(_place > {last} AND {vectors} != _stand_in, greatest(_load, _floor), _floor))"
     )
-
-    def removed(points, criteria, largest, loads, places, bound, size):
-        terms = _terms(points, criteria, points, criteria, largest)
-        return ~remove_most_loaded(terms, loads, size[0] - keep, bound[0], places.argmax())
-
+    shortlist = groups.sized(bounded.where(f"_place <= {last}"))
     inputs = [*_VECTORS, "_largest", "_load", "_place", "_bound", "_rows"]
-    gone = checkpoint(filter_groups(groups.sized(bounded.where(f"_place <= {last}")), keys, removed, inputs, id_column))
-    rest = placed.join(gone.select(*row), row, "left_anti")
-    relief = _term_sums(
-        groups.salted(rest, id_column).withColumn("_parts", F.expr("1L")),
-        groups.salted(gone.drop("_rows"), id_column).withColumn("_part", F.expr("0L")),
-        groups,
-        id_column,
-    )
-    return rest.join(relief, row).withColumn("_load", F.expr("_load - _sum")).select(*columns)
+    return checkpoint(filter_groups(shortlist, groups.keys, removed, inputs, id_column).select(*rows.columns))
+
+
+def _without(rows: DataFrame, gone: DataFrame, groups: Groups, id_column: str) -> DataFrame:
+    """The other rows, with the terms of those ``gone`` taken off their loads."""
+    row = [*groups.keys, id_column]
+    rest = rows.join(gone.select(*row), row, "left_anti")
+    # The rows gone fit one task, so they form a single part that meets every part of the rest.
+    targets = groups.salted(rest, id_column, TILE_ROWS).withColumn("_parts", F.expr("1L"))
+    sources = groups.salted(gone, id_column, TILE_ROWS).withColumn("_part", F.expr("0L"))
+    relief = _term_sums(targets, sources, groups, id_column)
+    return rest.join(relief, row).withColumn("_load", F.expr("_load - _sum")).drop("_sum")

@@ -4,6 +4,8 @@ Passes over the cluster remove many rows at once, each of which the sequential r
 remove too. Once a front fits a task, that task finishes it.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +47,15 @@ def thin_dense(rows: DataFrame, by: Grouping, id_column: str, keep: int) -> Data
     """
     spark, keys = rows.sparkSession, keys_of(by)
     tile = TILE_ROWS(spark)
-    depth, rows_before = FIRST_NEIGHBOR_COUNT, None
+    depth, rows_before = FIRST_NEIGHBOR_COUNT, math.inf
 
     def densest_pass(rest: DataFrame, groups: Groups) -> DataFrame:
         nonlocal depth, rows_before
-        # A pass that removed nothing met a tie that only farther neighbours can settle.
-        rows_now = rest.count()
-        depth, rows_before = 2 * depth if rows_now == rows_before else depth, rows_now
+        rows_now, largest = groups.oversized.agg(F.sum("_rows"), F.max("_rows")).first()
+        if rows_before - rows_now <= tile // 16:
+            # The last pass removed little: it met ties that only farther neighbours can settle.
+            depth = min(4 * depth, largest)
+        rows_before = rows_now
         shortlist = max(2, min(TASK_ROWS(spark), tile * tile // depth))
         return _distance_pass(rest, groups, id_column, keep, depth, shortlist)
 
@@ -99,8 +103,8 @@ def _crowding_pass(rows: DataFrame, groups: Groups, id_column: str, keep: int) -
 def _without_spare_copies(rows: DataFrame, keys: list[str], id_column: str, keep: int) -> DataFrame:
     """Copies are removed first, lowest id first, until only those needed to make up ``keep`` are left."""
     latest = checkpoint(first_copies(rows, keys, "objectives", [F.desc(id_column)], keep, "_copy"))
-    counted = Groups.of(latest, keys).with_totals(latest, _distinct="count_if(_copy = 1)")
-    return counted.where(f"_copy <= greatest(1, {keep} - _distinct + 1)").select(*rows.columns)
+    needed = first_rows(latest, keys, ["_copy", id_column], keep).groupBy(*keys).agg(F.expr("max(_copy) AS _needed"))
+    return attach(latest, needed, keys).where("_copy <= _needed").select(*rows.columns)
 
 
 def _distance_pass(rows: DataFrame, groups: Groups, id_column: str, keep: int, depth: int, shortlist: int) -> DataFrame:

@@ -102,14 +102,14 @@ class Groups:
         """Checkpoint costly ``rows`` if the plans for oversized groups will read them repeatedly."""
         return rows if self.oversized is None else checkpoint(rows)
 
-    def salted(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Deal every group into ``_parts`` parts of about ``limit`` rows, by a hash of ``salt``.
+    def salted(self, rows: DataFrame, salt: str, size: Limit | None = None) -> DataFrame:
+        """Deal every group, by a hash of ``salt``, into ``_parts`` parts of about ``size`` or ``limit`` rows.
 
         ``_part`` is the row's part. A small group is a single part.
         """
         if self.oversized is None:
             return rows.selectExpr("*", "1L AS _parts", "0L AS _part")
-        parts = f"coalesce(ceil(_rows / {self.limit}), 1)"
+        parts = f"coalesce(ceil(_rows / {size(rows.sparkSession) if size else self.limit}), 1)"
         return self.sized(rows, "left").selectExpr(
             *rows.columns, f"{parts} AS _parts", f"pmod(xxhash64({salt}), {parts}) AS _part"
         )
