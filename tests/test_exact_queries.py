@@ -1,12 +1,14 @@
 """Every query with a fixed result, against its SQL or else against brute force."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from strandfront.plans.limits import settings
 from strandfront.queries import counting_sql, sequences_sql, traffic_sql, trials_sql
 from tests import expected
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import TINY_LIMITS, assert_same_rows, run_sql, tuples
 
 MODULES = ["sequences", "counting", "traffic", "sorts", "studies", "fronts", "designs", "trials", "populations"]
 # The SQL of a query is the constant of the same name in capitals, except for these.
@@ -40,11 +42,24 @@ def check(spark, folder, query, truth):
     return rows
 
 
-@pytest.mark.parametrize("query, truth", list(exact_queries()))
-def test_on_the_sample_tables(spark, sample_tables, query, truth):
-    check(spark, sample_tables, query, truth)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_tables, awkward_tables):
+    """The selected checks as futures. Tiny Spark jobs mostly wait, so several queries run at a time."""
+    strained = spark.newSession()
+    inputs = {"sample": (spark, sample_tables), "awkward": (strained, awkward_tables)}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    with settings(strained, TINY_LIMITS):
+        yield {
+            (case["tables"], case["query"]): pool.submit(check, *inputs[case["tables"]], case["query"], case["truth"])
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query, truth", list(exact_queries()))
-def test_on_awkward_tables_whose_hot_groups_exceed_a_task(spark, awkward_tables, tiny_limits, query, truth):
-    assert check(spark, awkward_tables, query, truth)
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+def test_the_result_is_exact(outcomes, tables, query, truth):
+    """The awkward tables are read under limits that their hot groups exceed, and give every query rows."""
+    rows = outcomes[tables, query].result()
+    assert rows or tables == "sample"
