@@ -5,14 +5,10 @@ from pyspark.sql import DataFrame
 from strandfront.operators.kmers import clean_lines, index_segments, sequence_pages
 from strandfront.plans.lineage import checkpoint
 from strandfront.sinks.files import file_path, write_files
-from strandfront.sinks.index_text import write_map_index, write_per_file_index
+from strandfront.sinks.index_text import TEXT_FORMS, write_index_text
 from strandfront.storage import publishing
 
-INDEX_FORMS = {
-    "per-file": write_per_file_index,
-    "map": write_map_index,
-    "table": lambda segments, folder: segments.write.parquet(folder),
-}
+INDEX_FORMS = (*TEXT_FORMS, "table")
 
 
 def build_index(
@@ -21,8 +17,13 @@ def build_index(
     """Write the positions of every k-mer in one of the ``INDEX_FORMS``, and return the index's segments."""
     with publishing(lines.sparkSession, output) as staging:
         # Pages take one byte per base and segments eight, so it is the pages that are kept.
-        segments = index_segments(checkpoint(sequence_pages(lines, k, legacy_carry)), k)
-        INDEX_FORMS[form](segments, staging)
+        pages = checkpoint(sequence_pages(lines, k, legacy_carry))
+        segments = index_segments(pages, k)
+        if form == "table":
+            segments.write.parquet(staging)
+        else:
+            n_bases = pages.selectExpr("coalesce(sum(length(text)), 0)").first()[0]
+            write_index_text(segments, staging, form, at_most=n_bases)
     return segments
 
 
@@ -40,5 +41,5 @@ def clean_files(lines: DataFrame, output: str, compression: str | None = None, a
             path = file_path(lines, "file_name", position="byte_offset")
             pieces = cleaned.select("file_name", "byte_offset", "bases").union(titles)
             pieces = pieces.selectExpr(f"{path} AS path", "byte_offset", "bases AS text")
-            write_files(pieces, staging, ["byte_offset"], compression)
+            write_files(pieces, staging, ["byte_offset"], compression=compression)
     return cleaned

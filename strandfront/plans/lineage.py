@@ -39,7 +39,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and cut their lineage. A checkpoint is returned as it is."""
     if rows not in _CHECKPOINTS:
         checkpoint_folder(rows.sparkSession)
-        rows = rows.checkpoint()
+        # Renaming gives the columns new identities, so the result can be joined with its own source.
+        rows = rows.toDF(*rows.columns).checkpoint()
         _CHECKPOINTS.add(rows)
     return rows
 

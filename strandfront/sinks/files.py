@@ -39,14 +39,15 @@ def file_path(rows: DataFrame, *segments: str, position: str | None = None) -> s
     return f"concat({path}, IF({volume} > 0, format_string('.volume-%05d', {volume}), ''))"
 
 
-def write_files(
-    pieces: DataFrame,
-    folder: str,
-    order: Sequence[str | Column],
-    compression: str | None = None,
-    append_as: int | None = None,
+def write_files(pieces: DataFrame, folder: str, order: Sequence[str | Column], **options) -> None:
+    """Write, for every ``path`` below ``folder``, its rows' ``text`` in ``order`` with nothing between."""
+    write_sorted_files(spread(pieces, "path").sortWithinPartitions("path", *order), folder, **options)
+
+
+def write_sorted_files(
+    pieces: DataFrame, folder: str, compression: str | None = None, append_as: int | None = None
 ) -> None:
-    """Write, for every ``path`` below ``folder``, its rows' ``text`` in ``order`` with nothing between.
+    """``write_files`` for pieces that already lie together, file by file and in order.
 
     Tasks stream the pieces to a hidden file and rename it, so a file is complete or absent, and a retried
     task does no harm. With ``append_as`` the text goes after a file's present content; repeating the call
@@ -60,8 +61,8 @@ def write_files(
             _write_file(filesystem, f"{base}/{path}{suffix}", (run[1] for run in runs), compression, append_as)
         yield from ()
 
-    ordered = spread(pieces, "path").sortWithinPartitions("path", *order).selectExpr("path", "binary(text)")
-    ordered.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    encoded = pieces.selectExpr("path", "binary(text)")
+    encoded.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
 def _runs_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:

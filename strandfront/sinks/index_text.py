@@ -1,50 +1,56 @@
 """The two text forms of a k-mer index, written from its segments without assembling any line."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandfront.plans.limits import VOLUME_ITEMS
 from strandfront.plans.lineage import broadcast_if_small
-from strandfront.plans.tasks import spread, task_count
-from strandfront.sinks.files import write_files
-
-
-def write_per_file_index(segments: DataFrame, folder: str) -> None:
-    """Lines ``kmer:file<tab>freq:o1,o2,...``."""
-    _write_lines(segments, folder, ["kmer", "file_name"], r"concat(kmer, ':', file_name, '\t', freq, ':')")
-
-
-def write_map_index(segments: DataFrame, folder: str) -> None:
-    """Lines ``kmer<tab>kmer:freq:[file->o1,o2;file2->o3``. The format never closes the bracket."""
-    _write_lines(segments, folder, ["kmer"], r"concat(kmer, '\t', kmer, ':', freq, ':[', file_name, '->')")
-
-
-def _write_lines(segments: DataFrame, folder: str, key: list[str], opening: str) -> None:
-    """One line per key. A key with more offsets than a line reader could load gets several lines."""
-    overlong = (
-        segments.groupBy(*key)
-        .agg(F.expr(f"ceil(sum(size(offsets)) / {VOLUME_ITEMS(segments.sparkSession)}) AS n_lines"))
-        .where("n_lines > 1")
-    )
-    line = ", ".join([*key, "line_no"])
-    placed = (
-        segments.join(broadcast_if_small(overlong), key, "left")
-        .withColumn("line_no", F.expr("pmod(xxhash64(file_name, page), coalesce(n_lines, 1))"))
-        .withColumn("path", F.expr(f"format_string('part-%05d', pmod(xxhash64({line}), {task_count(segments)}))"))
-    )
-    in_line = f"(PARTITION BY path, {line} ORDER BY file_name, page)"
+from strandfront.plans.tasks import spread
+from strandfront.sinks.files import write_sorted_files
+
+# Per form: the columns that identify a line, and the text before its first offset.
+TEXT_FORMS = {
+    # kmer:file<tab>freq:o1,o2
+    "per-file": (["kmer", "file_name"], r"concat(kmer, ':', file_name, '\t', freq, ':')"),
+    # kmer<tab>kmer:freq:[file->o1,o2;file2->o3 with the bracket left open
+    "map": (["kmer"], r"concat(kmer, '\t', kmer, ':', freq, ':[', file_name, '->')"),
+}
+
+
+def write_index_text(segments: DataFrame, folder: str, form: str, at_most: float = math.inf) -> None:
+    """Write one line per key. A key with more offsets than a line reader could load gets several lines.
+
+    ``at_most`` bounds the offsets in all, which for a small index spares the search for such keys.
+    """
+    key, opening = TEXT_FORMS[form]
+    longest = VOLUME_ITEMS(segments.sparkSession)
+    placed = segments.withColumn("line_no", F.lit(0))
+    if at_most > longest:
+        needs = segments.groupBy(*key).agg(F.expr(f"ceil(sum(size(offsets)) / {longest}) AS n_lines"))
+        placed = segments.join(broadcast_if_small(needs.where("n_lines > 1")), key, "left").withColumn(
+            "line_no", F.expr("pmod(xxhash64(file_name, page), coalesce(n_lines, 1))")
+        )
+    line = [*key, "line_no"]
+    whole_line = f"PARTITION BY {', '.join(line)}"
+    along_line = f"{whole_line} ORDER BY file_name, page"
     lead_in = (
         f"CASE WHEN file_before IS NULL THEN {opening} "
         "WHEN file_before = file_name THEN ',' ELSE concat(';', file_name, '->') END"
     )
     pieces = (
-        spread(placed, "path")
+        spread(placed, *line)
         .selectExpr(
             "*",
-            f"sum(size(offsets)) OVER (PARTITION BY path, {line}) AS freq",
-            f"lag(file_name) OVER {in_line} AS file_before",
-            rf"IF(lead(page) OVER {in_line} IS NULL, '\n', '') AS ending",
+            f"lag(file_name) OVER ({along_line}) AS file_before",
+            rf"IF(lead(page) OVER ({along_line}) IS NULL, '\n', '') AS ending",
+            f"sum(size(offsets)) OVER ({whole_line}) AS freq",
+        )
+        .sortWithinPartitions(*line, "file_name", "page")
+        .selectExpr(
+            "format_string('part-%05d', spark_partition_id()) AS path",
+            f"concat({lead_in}, array_join(offsets, ','), ending) AS text",
         )
-        .withColumn("text", F.expr(f"concat({lead_in}, array_join(offsets, ','), ending)"))
     )
-    write_files(pieces, folder, [*key, "line_no", "file_name", "page"])
+    write_sorted_files(pieces, folder)
