@@ -18,6 +18,7 @@ from strandfront.operators import indicators
 from strandfront.operators.counting import text_lines
 from strandfront.operators.evolution import Effort
 from strandfront.operators.screening import well_formed
+from strandfront.queries.catalog import QUERIES
 from strandfront.sinks.files import COMPRESSION_SUFFIXES
 from strandfront.sources.records import read_sort_folders
 from strandfront.sources.studies import read_study_tree, read_vector_files
@@ -324,6 +325,13 @@ def stream_skyline(spark, args):
     LiveSkyline(spark, args.folder).follow(_arrivals(spark, args, "trials"), problems, args.every)
 
 
+@_command(_argument("name", f"one of: {', '.join(QUERIES)}", choices=QUERIES, metavar="name"), TABLES, OUTPUT)
+def query(spark, args):
+    """Run a ready-made query, and write its result as Parquet."""
+    with publishing(spark, args.output) as staging:
+        QUERIES[args.name](spark, args.tables).write.parquet(staging)
+
+
 def _input(spark: SparkSession, args, table: str, read_text: Callable) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(*args.inputs) if args.parquet else read_text(spark, args.inputs)
 

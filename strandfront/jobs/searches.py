@@ -15,6 +15,7 @@ from strandfront.operators.indicators import ReferenceFronts
 from strandfront.operators.runs import RUN
 from strandfront.operators.scoring import within_limits
 from strandfront.plans.lineage import checkpoint
+from strandfront.plans.ordering import numbered
 from strandfront.plans.tasks import task_count
 from strandfront.sinks.studies import write_fronts
 from strandfront.sinks.tables import StoredTable
@@ -36,7 +37,7 @@ def search_randomly(
     """Write and return the fronts of independent random searches. An existing ``output`` is refused."""
     with publishing(problems.sparkSession, output) as staging:
         fronts = checkpoint(random_search(problems, problem, formulas[problem], runs, draws, seed))
-        write_fronts(fronts.withColumnRenamed("draw_no", "line_no"), staging, [], "run_no")
+        write_fronts(numbered(fronts, ["run_no"], ["draw_no"], "line_no"), staging, [], "run_no")
     return fronts
 
 

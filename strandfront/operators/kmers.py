@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from strandfront.functions.text import bases_only, is_header, upper_bases
 from strandfront.plans.arrays import Output
-from strandfront.plans.groups import Groups, attach
+from strandfront.plans.groups import attach
 from strandfront.plans.limits import BLOCK_SPAN, settings
 from strandfront.plans.lineage import broadcast_if_small, checkpoint, store
-from strandfront.plans.ordering import across_blocks, previous, running, running_by_position, total_before
+from strandfront.plans.ordering import across_blocks, previous, running_by_position, total_before
 from strandfront.plans.tasks import spread
 
 FILE = ("file_name",)
@@ -152,16 +152,11 @@ def kmer_frequency(pages: DataFrame, k: int) -> DataFrame:
 
 def kmer_gaps(pages: DataFrame, k: int) -> DataFrame:
     """Every occurrence with its ``occurrence_no`` in its file and the ``gap`` to the one before."""
-    pages = checkpoint(pages)
-    # A k-mer has at most one segment per page, so the files' page counts bound these groups.
-    lists = Groups.among(pages, pages.count(), FILE).within("kmer")
-    linked = running(
-        index_segments(pages, k),
-        lists,
-        ["page"],
-        earlier=total_before("size(offsets)"),
-        last=previous("element_at(offsets, -1)"),
-    )
+    segments = index_segments(checkpoint(pages), k)
+    segment = ["file_name", "kmer", "page"]
+    summaries = segments.selectExpr(*segment, "size(offsets) AS n", "element_at(offsets, -1) AS end")
+    carried = across_blocks(summaries, ["file_name", "kmer"], "page", earlier=total_before("n"), last=previous("end"))
+    linked = segments.join(carried, segment)
     return linked.selectExpr("*", "posexplode(offsets) AS (at, base_offset)").selectExpr(
         "file_name",
         "base_offset",

@@ -27,7 +27,7 @@ TILE_ROWS = Limit("spark.strandfront.tileRows", 2_000)
 BROADCAST_ROWS = Limit("spark.strandfront.broadcastRows", 500_000)
 # Successive positions of one file (bytes, bases, records) that form a block.
 BLOCK_SPAN = Limit("spark.strandfront.blockSpan", 1 << 20)
-# Items (bases, lines, offsets) after which a written file or index line continues in another.
+# Bytes of a written file, or offsets of an index line, after which it continues in another.
 VOLUME_ITEMS = Limit("spark.strandfront.volumeItems", 1 << 28)
 
 

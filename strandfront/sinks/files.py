@@ -21,15 +21,15 @@ _COPY_BYTES = 1 << 24
 
 
 def safe_name(name: str) -> str:
-    """SQL for a value as one visible path segment: other characters are percent-encoded."""
-    encoded = f"replace(replace(url_encode(string({name})), '+', '%20'), '*', '%2A')"
+    """SQL for a value as one visible path segment, with unsafe characters percent-encoded."""
+    encoded = f"replace(replace(url_encode(string({name})), '+', ' '), '*', '%2A')"
     return f"coalesce(nullif(regexp_replace(regexp_replace({encoded}, '^[.]', '%2E'), '^_', '%5F'), ''), '%')"
 
 
 def file_path(rows: DataFrame, *segments: str, position: str | None = None) -> str:
     """SQL for the relative path made of the expressions ``segments``.
 
-    With the ``position`` of a piece, an overlong file continues in ``<name>.volume-00001`` and so on,
+    With the rough byte ``position`` of a piece, an overlong file continues in ``<name>.volume-00001`` and so on,
     which separate tasks write. The readers of this library take the volumes as one file.
     """
     path = f"concat_ws('/', {', '.join(map(safe_name, segments))})"

@@ -38,7 +38,8 @@ class LiveWindows:
 
     def follow(self, lines: DataFrame, every: str | None = None) -> None:
         """Process arriving lines. Bad ones, and readings that are untimely or too late, are quarantined."""
-        if self._clock.next_version() in self.windows.versions():
+        ending = self._clock.next_version()
+        if ending % 2 == 1 and ending in self.windows.versions():
             # An ending was cut short. It must be completed before the next batch builds on it.
             self.finish()
         untimely = f"abs(time_ms * 1000 - unix_micros(received_at)) > {self.tolerance_ms * 1000}"
@@ -49,6 +50,8 @@ class LiveWindows:
         """Declare the input ended, which makes the waiting readings final."""
         # Batches take the even versions, which leaves an odd one for an ending after any of them.
         version = self._clock.next_version()
+        if self.rejected.next_version() > version:
+            raise ValueError("a batch was cut short; follow the stream again before ending it")
         if version % 2 == 1:
             waiting = self._waiting.read(before=version)
             ends = [self._final_before(version), waiting.agg(F.expr("max(time_ms) + 1")).first()[0]]

@@ -210,7 +210,7 @@ def test_exporting_again_replaces_the_files(run, awkward_tables, tmp_path):
 def test_new_reference_fronts_are_one_file_per_problem(run, awkward_tables, tmp_path):
     run("update-reference", awkward_tables, tmp_path / "out")
     files = visible_files(tmp_path / "out")
-    assert sorted(files) == ["a%20cube%2F3.pf", "bare.pf", "flat.pf", "line.pf", "plane.pf", "wide.pf"]
+    assert sorted(files) == ["a cube%2F3.pf", "bare.pf", "flat.pf", "line.pf", "plane.pf", "wide.pf"]
     least = min(row.objectives[0] for row in usable(awkward_tables, "front_points") if row.problem == "line")
     assert [float(line) for line in files["line.pf"].splitlines()] == [least]
 
@@ -232,3 +232,26 @@ def test_a_restarted_study_adds_only_the_missing_runs(run, awkward_tables, tmp_p
     after = visible_files(tmp_path)
     assert len(before) == 10 and len(after) == 20
     assert before.items() <= after.items()
+
+
+def test_any_query_can_be_written_as_parquet(run, awkward_tables, tmp_path):
+    assert run("query", "word_count", awkward_tables, tmp_path / "out") == 0
+    assert ("world", 2) in parquet_rows(tmp_path / "out")
+
+
+@pytest.mark.parametrize(
+    "arguments, written",
+    [
+        (["score-runs", "{tables}", "{job}", "--indicators", "EPSILON"], "data/a/plane/EPSILON"),
+        (["evolve", "{tables}", "{job}", "--population", 200, "--evaluations", 300], "disc/VAR.0"),
+        (["merge-archive", "{tables}", "{job}"], "full_*/*.parquet"),
+        (["update-windows", "{tables}", "{job}"], "windows/changed_*/*.parquet"),
+        (["stream-words", "{tables}/documents*", "{job}"], "counts/full_0/*.parquet"),
+        (["stream-kmers", "{tables}/fasta*", "{job}", "-k", 1], "counts/full_0/*.parquet"),
+        (["stream-windows", "{tables}/traffic*", "{job}", "--finish"], "windows/added_1/*.parquet"),
+        (["stream-skyline", "{tables}", "{tables}/trials*", "{job}"], "archive/full_0/*.parquet"),
+    ],
+)
+def test_commands_that_keep_a_folder_fill_it(run, awkward_tables, tmp_path, arguments, written):
+    assert run(*(str(argument).format(tables=awkward_tables, job=tmp_path) for argument in arguments)) == 0
+    assert list(tmp_path.glob(written))

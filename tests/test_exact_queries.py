@@ -7,10 +7,10 @@ import pytest
 
 from strandfront.plans.limits import settings
 from strandfront.queries import counting_sql, sequences_sql, traffic_sql, trials_sql
+from strandfront.queries.catalog import QUERIES
 from tests import expected
 from tests.support import TINY_LIMITS, assert_same_rows, run_sql, tuples
 
-MODULES = ["sequences", "counting", "traffic", "sorts", "studies", "fronts", "designs", "trials", "populations"]
 # The SQL of a query is the constant of the same name in capitals, except for these.
 SHARED_SQL = {
     "kmer_count_stream": sequences_sql.KMER_COUNTS_PER_FILE,
@@ -22,13 +22,10 @@ SHARED_SQL = {
 
 
 def exact_queries():
-    for module in MODULES:
-        queries, statements = (import_module(f"strandfront.queries.{module}{suffix}") for suffix in ("", "_sql"))
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and not name.startswith("_"):
-                truth = getattr(statements, name.upper(), None) or SHARED_SQL.get(name) or getattr(expected, name, None)
-                if truth:
-                    yield pytest.param(query, truth, id=name)
+    for name, query in QUERIES.items():
+        statements = import_module(f"{query.__module__}_sql")
+        if truth := getattr(statements, name.upper(), None) or SHARED_SQL.get(name) or getattr(expected, name, None):
+            yield pytest.param(query, truth, id=name)
 
 
 def check(spark, folder, query, truth):

@@ -51,7 +51,7 @@ def test_names_from_the_data_stay_inside_the_folder(spark, tmp_path):
     names = spark.createDataFrame([(name,) for name in ["..", "a/b", "", "_x", "é +"]], "name string")
     write_files(names.selectExpr(f"{file_path(names, 'name')} AS path", "name AS text"), tmp_path / "a %20#", [])
     written = visible_files(tmp_path / "a %20#")
-    assert written == {"%2E.": "..", "a%2Fb": "a/b", "%": "", "%5Fx": "_x", "%C3%A9%20%2B": "é +"}
+    assert written == {"%2E.": "..", "a%2Fb": "a/b", "%": "", "%5Fx": "_x", "%C3%A9 %2B": "é +"}
 
 
 def test_a_repeated_append_adds_its_text_once(spark, tmp_path):

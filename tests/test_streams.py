@@ -73,6 +73,8 @@ def test_live_windows_are_appended_once(spark, awkward_tables, tmp_path):
     lines, live = stream_files(spark, tmp_path / "in", "traffic_lines", 1), LiveWindows(spark, tmp_path / "job")
     with stopped_after("windows", 2):
         live.follow(lines)
+    with pytest.raises(ValueError, match="cut short"):
+        live.finish()
     live.follow(lines)
     with stopped_after("windows", 5):
         live.finish()
