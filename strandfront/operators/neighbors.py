@@ -97,9 +97,8 @@ def torus_neighbors(rows: DataFrame, by: Grouping, id_column: str) -> DataFrame:
         "direction",
         "pmod(_place div _side + _down, _side) * _side + pmod(_place + _right, _side) AS _place",
     )
-    return wanted.join(
-        placed.selectExpr(*keys, "_place", f"{id_column} AS neighbor_id"), [*keys, "_place"]
-    ).selectExpr(id_column, "direction", "neighbor_id", "length(direction) = 2 AS diagonal")
+    found = wanted.join(placed.selectExpr(*keys, "_place", f"{id_column} AS neighbor_id"), [*keys, "_place"])
+    return found.selectExpr(id_column, "direction", "neighbor_id", "length(direction) = 2 AS diagonal")
 
 
 def _across_cells(points: DataFrame, groups: Groups, id_column: str, count: int, apart: bool) -> DataFrame:
@@ -130,9 +129,14 @@ def _across_cells(points: DataFrame, groups: Groups, id_column: str, count: int,
     questions = cells.send(ask, ["_point"], "_point array<double>")
     inputs = [id_column, "_point"], ["_point"]
     answers = cells.receive(questions, answer, inputs, f"_point array<double>, {_LISTS}")
+    return join_on_point(points, _merged_lists(answers, vector, count, apart), groups.keys)
+
+
+def _merged_lists(answers: DataFrame, vector: list[str], count: int, apart: bool) -> DataFrame:
+    """The best of the lists that a vector got from its cells. Most get only one, which needs no sorting."""
     entry = f"struct({apart} AND gap = 0 AS unfit, gap, id)"
     merged = f"slice(sort_array(zip_with(flatten(found.gaps), flatten(found.ids), (gap, id) -> {entry})), 1, {count})"
-    lists = (
+    return (
         answers.withColumn("_hash", F.xxhash64("_point"))
         .repartition("_hash")
         .groupBy("_hash", *vector)
@@ -144,4 +148,3 @@ def _across_cells(points: DataFrame, groups: Groups, id_column: str, count: int,
             "coalesce(merged.gap, found[0].gaps) AS neighbor_distances",
         )
     )
-    return join_on_point(points, lists, groups.keys)

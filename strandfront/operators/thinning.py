@@ -65,20 +65,6 @@ def thin_dense(rows: DataFrame, by: Grouping, id_column: str, keep: int) -> Data
 
 def _crowding_pass(rows: DataFrame, groups: Groups, id_column: str, keep: int) -> DataFrame:
     """Let blocks of neighbouring rows thin themselves, up to a crowding that ``keep`` rows exceed."""
-
-    def thin_block(ids, objectives, spans, link_ids, link_values, link_crowding, stop_crowding, stop_id):
-        count, width = objectives.shape
-        links = np.searchsorted(ids, link_ids).clip(max=count - 1)
-        missing = link_crowding < 0
-        outside = ~missing & (ids[links] != link_ids)
-        links[outside], links[missing] = count + np.arange(outside.sum()), -1
-        values = np.hstack([objectives.T, np.tile(link_values[outside], (width, 1))])
-        # The ends of a front fix its ranges, so they are left to the task that sees all of it.
-        stop = min((stop_crowding[0], -int(stop_id[0])), (np.inf, -np.inf))
-        before, after = links.T[:width], links.T[width:]
-        all_ids = np.append(ids, link_ids[outside])
-        return unlink_crowded(all_ids, values, before, after, spans[0], link_crowding[outside], stop=stop)
-
     keys = list(groups.keys)
     scored = checkpoint(with_crowding(rows, groups, id_column))
     stops = first_rows(scored, groups, [F.desc("crowding"), id_column], keep, "_stop").where(f"_stop = {keep}")
@@ -96,10 +82,40 @@ def _crowding_pass(rows: DataFrame, groups: Groups, id_column: str, keep: int) -
         *rows.columns, f"_place div {groups.limit} AS _block", *(f"{sql} AS {name}" for name, sql in links.items())
     )
     inputs = [id_column, "objectives", *links, "_stop_crowding", "_stop_id"]
-    thinned = filter_groups(attach(blocks, stops, groups), [*keys, "_block"], thin_block, inputs, id_column)
+    thinned = filter_groups(attach(blocks, stops, groups), [*keys, "_block"], _thin_block, inputs, id_column)
     return thinned.select(*rows.columns)
 
 
+def _thin_block(
+    ids: np.ndarray,
+    objectives: np.ndarray,
+    spans: np.ndarray,
+    link_ids: np.ndarray,
+    link_values: np.ndarray,
+    link_crowding: np.ndarray,
+    stop_crowding: np.ndarray,
+    stop_id: np.ndarray,
+) -> np.ndarray:
+    """Mark the rows of a block that stay. A row's links list its predecessors, then its successors."""
+    count, width = objectives.shape
+    # Ids become row numbers. Every link that leaves the block gets an extra row, and a missing link -1.
+    links = np.searchsorted(ids, link_ids).clip(max=count - 1)
+    missing = link_crowding < 0
+    outside = ~missing & (ids[links] != link_ids)
+    links[outside] = count + np.arange(outside.sum())
+    links[missing] = -1
+    return unlink_crowded(
+        ids=np.append(ids, link_ids[outside]),
+        values=np.hstack([objectives.T, np.tile(link_values[outside], (width, 1))]),
+        before=links.T[:width],
+        after=links.T[width:],
+        spans=spans[0],
+        outside=link_crowding[outside],
+        # The ends of a front fix its ranges, so they are left to the task that sees all of it.
+        stop=min((stop_crowding[0], -int(stop_id[0])), (np.inf, -np.inf)),
+    )
+
+
 def _without_spare_copies(rows: DataFrame, keys: list[str], id_column: str, keep: int) -> DataFrame:
     """Copies are removed first, lowest id first, until only those needed to make up ``keep`` are left."""
     latest = checkpoint(first_copies(rows, keys, "objectives", [F.desc(id_column)], keep, "_copy"))

@@ -64,28 +64,21 @@ def running(rows: DataFrame, by: Grouping, order: Order, **carries: Carry) -> Da
     groups = Groups.of(rows, by)
     if groups.oversized is None:
         return _windowed(rows, groups.keys, order, carries)
+    tasks = task_count(rows)
+    ranges = rows.repartitionByRange(tasks, *groups.keys, *order)
     # Range bounds come from a sample, so the blocks are fixed before they are read twice.
-    blocks = checkpoint(
-        rows.repartitionByRange(task_count(rows), *groups.keys, *order).withColumn(
-            "_block", F.spark_partition_id()
-        )
-    )
-
-    def across(summaries: DataFrame, outer: dict[str, Carry]) -> DataFrame:
-        return broadcast_if_small(_windowed(summaries, groups.keys, ["_block"], outer))
-
-    return _blockwise(blocks, groups.keys, "_block", order, carries, across)
+    blocks = checkpoint(ranges.withColumn("_block", F.spark_partition_id()))
+    summaries, outer = _summarised(blocks, groups.keys, order, carries)
+    # A group has at most one block per task, which bounds this window.
+    outside = broadcast_if_small(_windowed(summaries, groups.keys, ["_block"], outer))
+    return _blockwise(blocks.repartitionById(tasks, "_block"), outside, groups.keys, order, carries)
 
 
 def running_by_position(rows: DataFrame, keys: Sequence[str], position: str, **carries: Carry) -> DataFrame:
     """``running`` for rows ordered by a distinct integer, which yields blocks without a sampling pass."""
-    block = f"_{position}_block"
-    blocks = rows.withColumn(block, F.expr(f"{position} div {BLOCK_SPAN(rows.sparkSession)}"))
-
-    def across(summaries: DataFrame, outer: dict[str, Carry]) -> DataFrame:
-        return across_blocks(summaries, keys, block, **outer)
-
-    return _blockwise(blocks, keys, block, [position], carries, across)
+    blocks = rows.withColumn("_block", F.expr(f"{position} div {BLOCK_SPAN(rows.sparkSession)}"))
+    summaries, outer = _summarised(blocks, keys, [position], carries)
+    return _blockwise(blocks, across_blocks(summaries, keys, "_block", **outer), keys, [position], carries)
 
 
 def across_blocks(summaries: DataFrame, keys: Sequence[str], block: str, **carries: Carry) -> DataFrame:
@@ -125,23 +118,20 @@ def _windowed(rows: DataFrame, keys: Sequence[str], order: Order, carries: dict[
     return rows.withColumns({name: c.within(F.expr(c.value), window) for name, c in carries.items()})
 
 
+def _summarised(
+    blocks: DataFrame, keys: Sequence[str], order: Order, carries: dict[str, Carry]
+) -> tuple[DataFrame, dict[str, Carry]]:
+    """One row per block, and the same carries restated to run over those rows."""
+    summaries = blocks.groupBy(*keys, "_block").agg(
+        *(carry.summary(F.expr(carry.value), order).alias(f"_own_{name}") for name, carry in carries.items())
+    )
+    return summaries, {f"_outside_{name}": replace(carry, value=f"_own_{name}") for name, carry in carries.items()}
+
+
 def _blockwise(
-    rows: DataFrame,
-    keys: Sequence[str],
-    block: str,
-    order: Order,
-    carries: dict[str, Carry],
-    across: Callable[[DataFrame, dict[str, Carry]], DataFrame],
+    blocks: DataFrame, outside: DataFrame, keys: Sequence[str], order: Order, carries: dict[str, Carry]
 ) -> DataFrame:
-    """Window each block, and merge in what ``across`` computes over the blocks' summaries."""
-    block_keys = [*keys, block]
-    summaries = rows.groupBy(*block_keys).agg(
-        *(c.summary(F.expr(c.value), order).alias(f"_own_{name}") for name, c in carries.items())
-    )
-    outer = {f"_outside_{name}": replace(c, value=f"_own_{name}") for name, c in carries.items()}
-    inside = _windowed(rows, block_keys, order, carries)
-    return (
-        inside.join(across(summaries, outer), block_keys)
-        .withColumns({name: c.merge(F.col(name), F.col(f"_outside_{name}")) for name, c in carries.items()})
-        .select(*(column for column in inside.columns if column != block))
-    )
+    """Window each block, and merge in what was carried from ``outside`` it."""
+    inside = _windowed(blocks, [*keys, "_block"], order, carries)
+    merged = {name: carry.merge(F.col(name), F.col(f"_outside_{name}")) for name, carry in carries.items()}
+    return inside.join(outside, [*keys, "_block"]).withColumns(merged).select(*inside.drop("_block").columns)
