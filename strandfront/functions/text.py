@@ -46,7 +46,7 @@ def lower_prose(text: str | Column) -> Column:
 
     @F.pandas_udf(StringType())
     def lower_case(texts: pd.Series) -> pd.Series:
-        return texts.str.lower()
+        return texts.map(str.lower, na_action="ignore")
 
     return lower_case(text)
 

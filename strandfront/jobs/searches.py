@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandfront.arguments import require_positive
 from strandfront.functions.formulas import KNOWN_PROBLEMS, Formulas
 from strandfront.jobs.studies import RUN_FOLDER, StudyFolder
 from strandfront.kernels.evolution import SOLVERS
@@ -71,6 +72,7 @@ def run_study(
 
     A restart does only what is missing. Returns each run's indicators and the size of its front.
     """
+    require_positive(runs=runs)
     grid = (
         _solvable(problems, formulas)
         .withColumn("algorithm", F.explode(F.lit(list(algorithms))))

@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandfront.arguments import require_positive
 from strandfront.functions.draws import random_bits, uniform, uniform_below
 from strandfront.functions.formulas import COLUMN_MATH, Formulas
 from strandfront.operators.duplicates import without_near_duplicates
@@ -70,6 +71,7 @@ def random_search(
 
     There are no rows if the problem or its limits are missing.
     """
+    require_positive(runs=runs, draws=draws)
     spark, width = problems.sparkSession, formulas.n_variables
     limits = problems.where(F.col("problem") == problem).where(f"{HAS_LIMITS} AND n_variables = {width}").first()
     total = runs * draws if limits else 0

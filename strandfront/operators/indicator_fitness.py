@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandfront.arguments import require_positive
 from strandfront.functions.dominance import CONSTRAINED
 from strandfront.functions.vectors import vector_sum
 from strandfront.kernels.fitness import indicator_terms, population_terms, volume_differences
@@ -53,6 +54,7 @@ def select_by_indicator(
 
     The lowest id goes on ties. Fitness follows the remaining rows; scaling stays that of the whole group.
     """
+    require_positive(keep=keep)
     groups = Groups.of(rows, by, TILE_ROWS)
 
     def thin(criteria, objectives):

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandfront.arguments import require_positive
 from strandfront.functions.text import bases_only, is_header, upper_bases
 from strandfront.plans.arrays import Output
 from strandfront.plans.groups import attach
@@ -25,7 +26,7 @@ from strandfront.plans.tasks import spread
 
 FILE = ("file_name",)
 
-_BASES_AT_ONCE = 1 << 20
+_BASES_AT_ONCE = 1 << 17
 # 2^14 registers give the distinct counts a standard error of 0.8%.
 _SKETCH_PRECISION = 14
 
@@ -54,8 +55,7 @@ def paginate(pieces: DataFrame, keys: Sequence[str], k: int, page_size: int | No
     Page number ``page`` holds, as the upper-case bytes ``text``, the bases from ``start`` on, and ``k - 1``
     more than its share, so that every k-mer starts in exactly one page.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
+    require_positive(k=k)
     span = BLOCK_SPAN(pieces.sparkSession)
     size = page_size or max(span // 16, 2)
     block = [*keys, "block"]
@@ -189,8 +189,9 @@ def locate_reads(lines: DataFrame, reads: DataFrame, min_length: int = 21) -> Da
     probes = reads.where(rf"sequence RLIKE r'\A[ACGTacgt]{{{min_length},}}+\z'").selectExpr(
         "line_id", f"{upper_bases('sequence')} AS probe"
     )
-    seeds = probes.selectExpr(f"left(probe, {min_length}) AS kmer", "length(probe) AS length").distinct()
-    places = occurrences(pages, min_length).join(broadcast_if_small(seeds), "kmer")
+    seeds = probes.selectExpr(f"xxhash64(left(probe, {min_length})) AS seed", "length(probe) AS length").distinct()
+    starts = occurrences(pages, min_length).withColumn("seed", F.xxhash64("kmer"))
+    places = starts.join(broadcast_if_small(seeds), "seed")
     hits = (
         _texts_at(places.selectExpr("file_name", "base_offset", "base_offset + length AS end"), pages, size)
         .groupBy("probe", "file_name")

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandfront.arguments import require_positive
 from strandfront.kernels.neighbors import nearest, reachable, search_radius
 from strandfront.kernels.space import Boxes, distinct_rows
 from strandfront.plans.cells import Cells, join_on_point
@@ -35,6 +36,7 @@ def with_neighbors(
     They are ordered by Euclidean distance, then id, and a row is among its own neighbours. With ``apart``
     rows at distance 0 do not count. Lists are shorter where the group has no more to offer.
     """
+    require_positive(count=count)
     groups = Groups.of(rows, by)
 
     def search(ids, points):

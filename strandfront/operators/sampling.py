@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandfront.arguments import require_positive
 from strandfront.functions.draws import uniform, uniform_below
 from strandfront.operators.grid import BISECTIONS, cell_counts, with_grid_cell
 from strandfront.plans.groups import Grouping, Groups
@@ -82,6 +83,5 @@ def sparse_cell_members(
 
 
 def _numbered_draws(groups: DataFrame, draws: int) -> DataFrame:
-    if draws < 1:
-        raise ValueError("the number of draws must be positive")
+    require_positive(draws=draws)
     return groups.withColumn("draw_no", F.expr(f"explode(sequence(0, {draws - 1}))"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandfront.arguments import require_positive
 from strandfront.functions.dominance import CONSTRAINED, sort_order
 from strandfront.functions.vectors import distance
 from strandfront.kernels.survival import diverse_picks, stepwise_survivors, strength_survivors
@@ -48,6 +49,7 @@ def select_by_stepwise_crowding(
     rows: DataFrame, by: Grouping, id_column: str, keep: int, criteria: str = CONSTRAINED
 ) -> DataFrame:
     """Keep whole fronts while they fit, and thin the next one row by row, renewing crowding each time."""
+    require_positive(keep=keep)
     groups = Groups.of(rows, by)
     keys = list(groups.keys)
 
@@ -76,6 +78,7 @@ def select_by_strength(
     rows: DataFrame, by: Grouping, id_column: str, keep: int, criteria: str = CONSTRAINED
 ) -> DataFrame:
     """Keep the rows of least strength fitness; if too many are undominated, thin their densest regions."""
+    require_positive(keep=keep)
     groups = Groups.of(rows, by, TILE_ROWS)
     keys = list(groups.keys)
 
@@ -104,8 +107,7 @@ def select_diverse(
 
     Adds ``pick_no`` from 1 and, for the second kind, the ``separation`` in variable space.
     """
-    if best < 1:
-        raise ValueError("at least one row must be picked for its fitness")
+    require_positive(best=best)
     groups = Groups.of(rows, by)
     keys = list(groups.keys)
 
@@ -121,7 +123,7 @@ def select_diverse(
         picks = first_rows(scored, groups, ["fitness", id_column], best, "pick_no")
         picks = checkpoint(picks.selectExpr(*large.columns, "int(pick_no)", "0D AS separation"))
         separation = f"array_min(transform(_picks, _pick -> {distance('variables', '_pick.variables')}))"
-        most_picks = groups.oversized.count() * (best + farthest)
+        most_picks = groups.n_oversized * (best + farthest)
         for number in range(best + 1, best + farthest + 1):
             so_far = picks.groupBy(*keys).agg(F.expr(f"collect_list(struct({id_column}, variables)) AS _picks"))
             unpicked = (

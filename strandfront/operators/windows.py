@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandfront.arguments import require_positive
 from strandfront.kernels.space import Arrays
 from strandfront.plans.arrays import Output
 from strandfront.plans.groups import Grouping, Groups
@@ -51,8 +52,7 @@ def anchored_windows(
     ``avg_speed`` is the speed sum over one less than the number of readings, as existing reports have it;
     ``true_mean`` divides by the full number. Both truncate toward zero.
     """
-    if window_ms < 1:
-        raise ValueError("a window must last at least a millisecond")
+    require_positive(window_ms=window_ms)
     groups = Groups.of(instants, segments)
 
     def whole_segment(*columns):
