@@ -17,6 +17,8 @@ from strandfront.functions.vectors import vector_sum
 # Dividing its objectives by this factor gives a solution a relative margin of 0.75%.
 MARGIN_FACTOR = 1.0075
 
+_WORST = f"{sys.float_info.max!r}D"
+
 
 def constrained(objectives: str, violation: str) -> str:
     """Criteria under which the smaller shortfall wins and only feasible rows compare by objectives.
@@ -24,13 +26,18 @@ def constrained(objectives: str, violation: str) -> str:
     An infeasible row gets the worst possible value in every objective, so two rows with the same
     negative violation never beat each other.
     """
-    worst = f"array_repeat({sys.float_info.max!r}D, size({objectives}))"
+    worst = f"array_repeat({_WORST}, size({objectives}))"
     return f"IF({violation} < 0, concat({worst}, array(-{violation})), concat({objectives}, array(0D)))"
 
 
 CONSTRAINED = constrained("objectives", "violation")
 
 
+def marks_infeasible(vector: str) -> str:
+    """Whether ``constrained`` made this vector for an infeasible row. Other criteria must not look like that."""
+    return f"(size({vector}) > 1 AND get({vector}, 0) = {_WORST} AND try_element_at({vector}, -1) > 0)"
+
+
 def dominates(a: str, b: str) -> str:
     """Whether vector ``a`` is nowhere larger than ``b`` and somewhere smaller."""
     return f"({a} < {b} AND forall(zip_with({a}, {b}, (_a, _b) -> _a <= _b), _ok -> _ok))"

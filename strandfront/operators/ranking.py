@@ -4,12 +4,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandfront.functions.dominance import CONSTRAINED
+from strandfront.functions.dominance import CONSTRAINED, marks_infeasible
 from strandfront.kernels.dominance import fold_below, front_ranks, outer_layers
 from strandfront.kernels.space import Arrays, shadows
 from strandfront.plans.cells import Cells, join_on_point
-from strandfront.plans.groups import Grouping, Groups
+from strandfront.plans.groups import Grouping, Groups, attach
 from strandfront.plans.lineage import broadcast_if_small, scratch_path
+from strandfront.plans.ordering import numbered
 from strandfront.plans.tasks import extend_groups, reduce_groups
 from strandfront.storage import exists
 
@@ -23,16 +24,25 @@ def with_front_rank(rows: DataFrame, by: Grouping, criteria: str = CONSTRAINED)
     """Add ``front_rank``: 0 for an undominated row, else one more than its dominators' highest.
 
     A group beyond one task is ranked cell by cell. Cells that cannot dominate each other form a wave
-    and run together, so the number of jobs follows the width of the grid, not the number of fronts.
+    and run together, so the jobs grow with about the root of the cells, not with the number of fronts.
     """
     groups = Groups.of(rows, by)
     return groups.split(
         rows.withColumn("_point", F.expr(criteria)),
         lambda small: extend_groups(small, groups.keys, front_ranks, ["_point"], "front_rank long"),
-        lambda large: join_on_point(large, _Waves(large, groups).ranks(), groups.keys),
+        lambda large: join_on_point(large, _vector_ranks(large, groups), groups.keys),
     ).drop("_point")
 
 
+def _vector_ranks(points: DataFrame, groups: Groups) -> DataFrame:
+    """Rank the distinct vectors. The infeasible ones form one chain behind all others, so they are just numbered."""
+    vectors, infeasible = points.select(*groups.keys, "_point").distinct(), marks_infeasible("_point")
+    ranked = _Waves(vectors.where(f"NOT {infeasible}"), groups).ranks()
+    depths = ranked.groupBy(*groups.keys).agg(F.expr("max(front_rank) + 1 AS _fronts"))
+    chain = attach(numbered(vectors.where(infeasible), groups, ["_point"], "_place"), depths, groups, "left")
+    return ranked.unionByName(chain.selectExpr(*vectors.columns, "coalesce(_fronts, 0) + _place AS front_rank"))
+
+
 class _Waves:
     """Ranks distinct vectors through a scratch table with one partition per wave.
 
@@ -40,10 +50,10 @@ class _Waves:
     Each wave reads only its own partition, and appends to later ones and to that of the results.
     """
 
-    def __init__(self, points: DataFrame, groups: Groups):
-        self.spark, self.cell = points.sparkSession, [*groups.keys, "_cell"]
+    def __init__(self, vectors: DataFrame, groups: Groups):
+        self.spark, self.cell = vectors.sparkSession, [*groups.keys, "_cell"]
         self.path = scratch_path(self.spark, "ranks")
-        self.cells = Cells.of(points.select(*groups.keys, "_point").distinct(), groups)
+        self.cells = Cells.of(vectors, groups)
         self.unranked = self.cells.points.withColumn("front_rank", F.lit(_UNRANKED).cast("long"))
         regions = self.cells.regions
         self.schedule = broadcast_if_small(
