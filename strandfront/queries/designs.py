@@ -99,8 +99,8 @@ def evolve_front(spark: SparkSession, folder: str, effort: Effort = Effort()) ->
     """Evolve each batch of designs for the problem ``convex``, within the unit cube, towards its best front."""
     width = KNOWN_PROBLEMS["convex"].n_variables
     problem = spark.sql(
-        f"SELECT 'convex' AS problem, {width} AS n_variables, "
-        f"array_repeat(0D, {width}) AS lower_limits, array_repeat(1D, {width}) AS upper_limits"
+        f"VALUES ('convex', {width}, array_repeat(0D, {width}), array_repeat(1D, {width})) "
+        "AS unit_cube(problem, n_variables, lower_limits, upper_limits)"
     )
     fronts = evolve_batches(read_table(spark, folder, "candidates"), problem, scratch_path(spark, "evolved"), effort)
     return fronts.selectExpr("batch_id", "int(line_no) AS point_no", "variables", *_TWO_OBJECTIVES)

@@ -30,8 +30,8 @@ def logged_trials(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_trials(spark: SparkSession, folder: str) -> tuple[DataFrame, Groups]:
     """The usable trials, once each, and their problems."""
-    trials = logged_trials(spark, folder).dropDuplicates(["trial_id", "problem"])
-    return trials, measured(spark, folder, "trials", ("problem",))
+    groups = measured(spark, folder, "trials", ("problem",))
+    return groups.pin(logged_trials(spark, folder).dropDuplicates(["trial_id", "problem"])), groups
 
 
 def populations(
