@@ -78,7 +78,9 @@ def running_by_position(rows: DataFrame, keys: Sequence[str], position: str, **c
     """``running`` for rows ordered by a distinct integer, which yields blocks without a sampling pass."""
     blocks = rows.withColumn("_block", F.expr(f"{position} div {BLOCK_SPAN(rows.sparkSession)}"))
     summaries, outer = _summarised(blocks, keys, [position], carries)
-    return _blockwise(blocks, across_blocks(summaries, keys, "_block", **outer), keys, [position], carries)
+    # The summaries may be cut into blocks of their own, so theirs goes by another name meanwhile.
+    outside = across_blocks(summaries.withColumnRenamed("_block", "_span"), keys, "_span", **outer)
+    return _blockwise(blocks, outside.withColumnRenamed("_span", "_block"), keys, [position], carries)
 
 
 def across_blocks(summaries: DataFrame, keys: Sequence[str], block: str, **carries: Carry) -> DataFrame:
