@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 
 from strandfront.plans.limits import VOLUME_ITEMS
 from strandfront.plans.tasks import spread
-from strandfront.storage import qualified
+from strandfront.storage import qualified, task_filesystem
 
 COMPRESSION_SUFFIXES = {None: "", "gzip": ".gz", "bz2": ".bz2", "zstd": ".zst"}
 
@@ -56,7 +55,7 @@ def write_sorted_files(
     root, suffix = qualified(pieces.sparkSession, folder), COMPRESSION_SUFFIXES[compression]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = fs.FileSystem.from_uri(quote(root.replace("s3a:", "s3:", 1), safe="/:@"))
+        filesystem, base = task_filesystem(root)
         for path, runs in groupby(_runs_by_path(batches), key=lambda run: run[0]):
             _write_file(filesystem, f"{base}/{path}{suffix}", (run[1] for run in runs), compression, append_as)
         yield from ()

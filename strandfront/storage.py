@@ -3,7 +3,9 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote, unquote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -17,12 +19,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[1].toString()
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that is named by a URI, as in ``DataFrame.inputFiles``."""
+    filesystem, target = _resolve(spark, unquote(uri))
+    return filesystem.getFileStatus(target).getLen()
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is missing."""
     filesystem, target = _resolve(spark, folder)
     return [status.getPath().getName() for status in filesystem.listStatus(target)] if exists(spark, folder) else []
 
 
+def task_filesystem(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """The file system through which a Python task reaches a ``qualified`` path, and the path in its terms."""
+    return fs.FileSystem.from_uri(quote(qualified_path.replace("s3a:", "s3:", 1), safe="/:@"))
+
+
 @contextmanager
 def publishing(spark: SparkSession, output: str) -> Iterator[str]:
     """Yield a fresh path to write to, and rename it to ``output`` once the block has succeeded.
