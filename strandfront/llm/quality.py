@@ -80,7 +80,8 @@ def fit_quality_model(
     if not target.any():
         return model
     held_out = texts.join(F.broadcast(verdicts.where("NOT target")), "doc_id")
-    scored = with_fields(held_out, F.struct(_passes_base(F.col("text")), model.score(F.col("text"))), ["sound", "score"])
+    judged = F.struct(_passes_base(F.col("text")), model.score(F.col("text")))
+    scored = with_fields(held_out, judged, ["sound", "score"])
     steps = scored.where("sound").groupBy(F.floor(F.col("score") * _STEPS_PER_NAT))
     histogram = steps.agg(F.count_if("good"), F.count_if(~F.col("good"))).collect()
     return replace(model, threshold=_best_threshold(*np.array(histogram, int).reshape(-1, 3).T))
@@ -144,8 +145,8 @@ def _weighted(texts: DataFrame) -> DataFrame:
     """Add each row's ``weight``. Only ``_COMMON_ONE_IN`` texts can be common, which bounds the broadcast."""
     hashed = texts.withColumn("hash", F.xxhash64("text"))
     common = hashed.groupBy("hash").count().where(F.col("count") > max(1, texts.count() / _COMMON_ONE_IN))
-    shares = F.broadcast(store(common))
-    return hashed.join(shares, "hash", "left").withColumn("weight", F.ceil(_TEXT_WEIGHT / F.coalesce("count", F.lit(1))))
+    weight = F.ceil(_TEXT_WEIGHT / F.coalesce("count", F.lit(1)))
+    return hashed.join(F.broadcast(store(common)), "hash", "left").withColumn("weight", weight)
 
 
 def _count_ngrams(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,24 +189,35 @@ def _base_failed(n_words: Column, n_repeated: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """How many of the words lie in a window that occurs more than once."""
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + offset] for offset in range(WINDOW_WORDS)))
+    def doubled(hashes: Column, width: Column) -> Column:
+        return F.transform(hashes, lambda value, at: F.xxhash64(value, F.get(hashes, at + width)))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1).window == entry.window) | (F.get(ordered, at + 1).window == entry.window)
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", *(words[start + offset] for offset in range(WINDOW_WORDS)))
+        return F.struct(window.alias("key"), start.alias("start"))
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def covered(starts: Column) -> Column:
+        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))))
+
+    def count(hashes: Column) -> Column:
+        alike = _starts_with_twins(F.transform(hashes, lambda key, at: F.struct(key.alias("key"), at.alias("start"))))
+        whole = F.filter(alike, lambda start: start + WINDOW_WORDS <= F.size(words))
+        # Most texts repeat nothing, which a set tells faster than a sort. Words are compared where hashes agree.
+        repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(repeats, let(_starts_with_twins(F.transform(whole, spelled)), covered)).otherwise(0)
+
+    widths = F.lit([1 << level for level in range(WINDOW_WORDS.bit_length() - 1)])
+    return let(F.aggregate(widths, F.transform(words, lambda word: F.xxhash64(word)), doubled), count)
 
-    def covered(found: Column) -> Column:
-        return total(F.transform(found, lambda start, at: F.least(F.get(found, at + 1) - start, F.lit(WINDOW_WORDS))))
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start"))))
-        # Most texts repeat nothing, which a hash set tells faster than a sort.
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(let(ordered, repeated_starts), covered))
+def _starts_with_twins(entries: Column) -> Column:
+    """In order, the ``start`` of every entry whose ``key`` another has too."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (F.get(ordered, at - 1).key == entry.key) | (F.get(ordered, at + 1).key == entry.key)
+
+        return F.sort_array(F.filter(ordered, has_twin).start)
 
-    repeated = F.when(F.size(words) > WINDOW_WORDS, let(F.transform(starts, window), count))
-    return F.coalesce(repeated, F.lit(0).cast("long"))
+    return let(F.sort_array(entries), among)

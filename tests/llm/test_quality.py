@@ -37,7 +37,8 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def labels(spark):
-    return spark.createDataFrame([(n, int(not is_junk(n))) for n in range(300)] + [(None, 1), (1, None), (2, 1)], LABELS)
+    rows = [(n, int(not is_junk(n))) for n in range(300)]
+    return spark.createDataFrame([*rows, (None, 1), (1, None), (2, 1)], LABELS)
 
 
 @pytest.fixture(scope="module")
