@@ -5,7 +5,7 @@ root. Each merge changes three leaves and their paths, so a piece of n bytes tak
 encodes each distinct piece of a run of texts once, and steps the trees of all those pieces together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from strandfront.llm.batches import bounds_of, concatenated, expand_ranges, joined_bytes, lists_of, pieces_of, runs_of
 from strandfront.llm.columns import named, text_of
+from strandfront.llm.minimum_trees import MinimumTrees
 from strandfront.llm.vocabulary import NO_TOKEN, Vocabulary
 
 # Bytes of text, or tokens, that a task works on at once.
 _RUN_BYTES = 1 << 22
 _RUN_TOKENS = 1 << 20
+# Fewer pieces than this, such as a single very long one, are faster stepped one by one.
+_FEWEST_TOGETHER = 12
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -106,44 +109,22 @@ def _merge_rows(padded: np.ndarray, vocabulary: Vocabulary) -> None:
     tokens, cells = padded.ravel(), np.arange(padded.size).reshape(padded.shape)
     following, preceding = np.roll(cells, -1, axis=1).ravel(), np.roll(cells, 1, axis=1).ravel()
     trees = MinimumTrees(vocabulary.ranks(tokens, tokens[following]).reshape(padded.shape))
-    rows = np.arange(len(padded))
-    while True:
-        rank, left = trees.minimum(rows)
-        mergeable = rank != vocabulary.no_rank
-        rows, rank, left = rows[mergeable], rank[mergeable], left[mergeable]
-        if not len(rows):
-            return
+
+    def merge(rank, left, rank_of: Callable, update: Callable) -> None:
         before, right = preceding[left], following[left]
         after = following[right]
         tokens[left], tokens[right] = vocabulary.merged_ids[rank], NO_TOKEN
         following[left], preceding[after] = after, left
-        trees.update(right, vocabulary.no_rank)
-        trees.update(left, vocabulary.ranks(tokens[left], tokens[after]))
-        trees.update(before, vocabulary.ranks(tokens[before], tokens[left]))
-
-
-class MinimumTrees:
-    """One segment tree for each row of a matrix whose width is a power of two. Cells count row by row."""
-
-    def __init__(self, values: np.ndarray):
-        self.width = width = values.shape[1]
-        self.levels = np.arange(width.bit_length())[:, None]
-        # A node holds value and column in one number, so that the leftmost of equal values is the least.
-        nodes = np.empty((len(values), 2 * width), np.int64)
-        nodes[:, width:] = values * width + np.arange(width)
-        while width := width // 2:
-            children = nodes[:, 2 * width : 4 * width]
-            nodes[:, width : 2 * width] = np.minimum(children[:, ::2], children[:, 1::2])
-        self.nodes = nodes.ravel()
-
-    def minimum(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least value of each of the rows, and the first cell that holds it."""
-        values, columns = np.divmod(self.nodes[rows * (2 * self.width) + 1], self.width)
-        return values, rows * self.width + columns
-
-    def update(self, cells: np.ndarray, values: np.ndarray | int) -> None:
-        """Set at most one cell per row. Each node above it is the least of the new leaf and the siblings so far."""
-        columns = cells & (self.width - 1)
-        paths = 2 * (cells - columns) + ((columns + self.width) >> self.levels)
-        below = np.concatenate([[values * self.width + columns], self.nodes[paths[:-1] ^ 1]])
-        self.nodes[paths] = np.minimum.accumulate(below)
+        update(right, vocabulary.no_rank)
+        update(before, rank_of(tokens[before], tokens[left]))
+        update(left, rank_of(tokens[left], tokens[after]))
+
+    rows = np.arange(len(padded))
+    while len(rows) >= _FEWEST_TOGETHER:
+        rank, left = trees.minimum(rows)
+        mergeable = rank != vocabulary.no_rank
+        merge(rank[mergeable], left[mergeable], vocabulary.ranks, trees.update)
+        rows = rows[mergeable]
+    for row in rows:
+        while (least := trees.minimum(row))[0] != vocabulary.no_rank:
+            merge(*least, vocabulary.rank, trees.update_one)

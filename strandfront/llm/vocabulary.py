@@ -50,7 +50,7 @@ class Vocabulary:
         pattern = _piece_pattern(spec)
         _require_supported(spec, pattern)
 
-        ids, alphabet = model["vocab"], _byte_alphabet()
+        ids, alphabet, suffix = model["vocab"], _byte_alphabet(), model["end_of_word_suffix"] or ""
         special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(special_ids, key=len, reverse=True)
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
@@ -64,7 +64,7 @@ class Vocabulary:
             special_pattern=regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})"),
             special_ids=special_ids,
             byte_ids=np.array([ids[letter] for letter in alphabet], np.int32),
-            last_byte_ids=np.array([ids[letter + (model["end_of_word_suffix"] or "")] for letter in alphabet], np.int32),
+            last_byte_ids=np.array([ids[letter + suffix] for letter in alphabet], np.int32),
             sorted_pairs=np.array(sorted(ranks)),
             pair_ranks=np.array([ranks[pair] for pair in sorted(ranks)]),
             merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
@@ -82,6 +82,11 @@ class Vocabulary:
         places = self.sorted_pairs.searchsorted(pairs)
         return np.where(self.sorted_pairs[places] == pairs, self.pair_ranks[places], self.no_rank)
 
+    def rank(self, left: int, right: int) -> int:
+        pair = int(left) << 32 | int(right)
+        place = self.sorted_pairs.searchsorted(pair)
+        return self.pair_ranks[place] if self.sorted_pairs[place] == pair else self.no_rank
+
     def pieces(self, text: str) -> list[str]:
         """The names of special tokens, and the normalised pieces of the text between them, in order."""
         found = []

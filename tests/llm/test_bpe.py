@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from strandfront.llm import queries
-from strandfront.llm.bpe import MinimumTrees, decode, encode, encode_texts
+from strandfront.llm.bpe import decode, encode, encode_texts
+from strandfront.llm.minimum_trees import MinimumTrees
 from strandfront.llm.vocabulary import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_of, prose, sample_rows, with_clashing_columns
 
@@ -34,7 +35,8 @@ def test_the_root_holds_the_leftmost_least_value_after_every_update():
     for _ in range(50):
         columns = rng.integers(16, size=6)
         values[rows, columns] = rng.integers(9, size=6)
-        trees.update(rows * 16 + columns, values[rows, columns])
+        trees.update((rows * 16 + columns)[1:], values[rows, columns][1:])
+        trees.update_one(columns[0], values[0, columns[0]])
         assert np.array_equal(trees.minimum(rows), [values.min(axis=1), rows * 16 + values.argmin(axis=1)])
 
 
@@ -62,7 +64,8 @@ def test_odd_and_long_texts_are_encoded_and_decoded_as_by_the_library(spark, fil
 def test_decoding_skips_unknown_ids_and_mends_cut_characters(spark):
     vocabulary, library = both(BYTES)
     cut = library.encode("😀").ids[:1]
-    lists = spark.createDataFrame([(0, None), (1, [64, None, -7, 10**6, 65]), (2, cut)], "doc_id long, token_ids array<int>")
+    rows = [(0, None), (1, [64, None, -7, 10**6, 65]), (2, cut)]
+    lists = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")
     assert [row.decoded for row in by_id(decode(lists, vocabulary))] == ["", "ab", library.decode(cut)]
 
 
@@ -81,8 +84,8 @@ def test_a_tokenizer_with_other_rules_is_refused(tmp_path):
 
 
 def test_the_report_of_the_sample_documents(spark, sample_tables):
-    library = both(WORDS)[1]
-    for document, row in zip(sample_rows(sample_tables, "documents"), by_id(queries.token_report(spark, sample_tables))):
+    library, rows = both(WORDS)[1], by_id(queries.token_report(spark, sample_tables))
+    for document, row in zip(sample_rows(sample_tables, "documents"), rows, strict=True):
         ids = library.encode(document["text"], add_special_tokens=False).ids
         texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
         assert row == (document["doc_id"], len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in texts))
