@@ -27,6 +27,7 @@ _ENDED_BY = {
     **dict.fromkeys(("tr", "tbody", "tfoot"), {"td", "th", "tr"}),
     **dict.fromkeys(HEADINGS | {"p"}, HEADINGS),
 }
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -54,8 +55,8 @@ def parse_blocks(html: str) -> tuple[list[Element], list[Block]]:
     Any string is a page: missing end tags are implied and stray ones ignored, much as in a browser.
     """
     parser = _BlockParser()
-    # Marked sections are comments in HTML, but the standard parser refuses most of them.
-    parser.feed(html.replace("<![", "<! ["))
+    # The standard parser refuses most marked sections, which are comments in HTML, and very long numbers.
+    parser.feed(_OVERLONG_REFERENCE.sub("&#0", html.replace("<![", "<! [")))
     parser.close()
     parser.end_block()
     return parser.elements, parser.blocks
@@ -80,7 +81,8 @@ class _BlockParser(HTMLParser):
             self.end_block()
             while self.current.tag == "p" or self.current.tag in _ENDED_BY.get(tag, ()):
                 self.close_element()
-            names = [attributes.get(key) or "" for key in ("class", "id", "role")]
+            # The id of a heading repeats its words, and tells nothing about its part in the page.
+            names = [attributes.get(key) or "" for key in ("class", "role", "id")[: 2 if tag in HEADINGS else 3]]
             self.current = Element(tag, "hidden" if hidden else " ".join(names).strip(), self.current)
             self.elements.append(self.current)
             self.open_tags[tag] += 1

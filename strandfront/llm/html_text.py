@@ -8,8 +8,8 @@ captions beside the paragraphs, and a threshold relative to the best path select
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -37,7 +37,7 @@ _PUNCTUATION = ".,;:!?。，、！？।،"
 _RUN_BYTES = 1 << 22
 
 # How many times more a path counts inside <article> or <main>, and beside the headline.
-_DECLARED_WEIGHT, _HEADLINE_WEIGHT = 100, 10
+_DECLARED_WEIGHT, _HEADLINE_WEIGHT = 10, 4
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text", threshold: float = 0.5) -> DataFrame:
@@ -72,10 +72,10 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     if not blocks:
         return ""
 
-    scores = _smoothed(paths)
+    scores = _smoothed(paths, _totals(elements, blocks, lambda block: 1))
     least = threshold * max(scores.values())
     chosen = [at for at, block in enumerate(blocks) if scores[places[block.element]] >= least]
-    return "\n".join(block.text for block in blocks[_headline_before(blocks, chosen[0]) : chosen[-1] + 1])
+    return "\n".join(block.text for block in _with_headline(blocks, chosen[0], chosen[-1]))
 
 
 @dataclass(frozen=True)
@@ -94,10 +94,16 @@ class _Place:
 def _places(elements: list[Element], blocks: list[Block]) -> dict[Element, _Place]:
     """The place of every element. A step of a path is a tag, its names, and whether it holds a headline.
 
-    An element that holds <main>, or a headline and most of the text, wraps the article whatever it is called.
+    An <article> with a headline is no furniture whatever it is called, nor is an element that holds <main>, or a
+    headline and most of the text.
     """
     headed, numbers = _holders(elements, "h1"), {}
-    wrappers = _holders(elements, "main") | _with_most_text(headed, elements, blocks)
+    lengths = _totals(elements, blocks, _unlinked_length)
+    wrappers = _holders(elements, "main") | {
+        element
+        for element in headed
+        if element.tag == "article" or (element.tag != "header" and 2 * lengths[element] > lengths[elements[0]])
+    }
     places = {elements[0]: _Place()}
     for element in elements[1:]:
         above, tag = places[element.parent], element.tag
@@ -132,13 +138,14 @@ def _holders(elements: list[Element], tag: str) -> set[Element]:
     return found - {elements[0]}
 
 
-def _with_most_text(candidates: set[Element], elements: list[Element], blocks: list[Block]) -> set[Element]:
-    lengths = defaultdict(float)
+def _totals(elements: list[Element], blocks: list[Block], measure: Callable[[Block], float]) -> Counter:
+    """For every element, the sum of a measure over all blocks below it."""
+    totals = Counter()
     for block in blocks:
-        lengths[block.element] += _unlinked_length(block)
+        totals[block.element] += measure(block)
     for element in reversed(elements[1:]):
-        lengths[element.parent] += lengths[element]
-    return {element for element in candidates if 2 * lengths[element] > lengths[elements[0]] and element.tag != "header"}
+        totals[element.parent] += totals[element]
+    return totals
 
 
 def _unlinked_length(block: Block) -> float:
@@ -150,21 +157,24 @@ def _is_link_list(blocks: list[Block]) -> bool:
     return mostly_links and blocks[0].element.tag != "h1"
 
 
-def _fused_ratio(blocks: list[Block]) -> float:
-    """The geometric mean of a path's text length and punctuation, per root of the parents they are spread over.
+def _fused_ratio(blocks: list[Block], n_blocks: Counter) -> float:
+    """The geometric mean of a path's text length and its punctuation, each per node that groups its blocks.
 
-    An article keeps its paragraphs under one parent, whereas teasers and comments each have their own.
+    An article keeps its paragraphs under one node, whereas teasers and comments each have their own.
     """
+    groups = {block.element for block in blocks}
+    while lone := {element for element in groups if n_blocks[element] == 1 and element.parent}:
+        groups = groups - lone | {element.parent for element in lone}
     length = sum(map(_unlinked_length, blocks))
     punctuation = sum(sum(map(block.text.count, _PUNCTUATION)) * (1 - block.linked) for block in blocks)
-    return math.sqrt(length * (1 + punctuation) / len({block.element.parent for block in blocks}))
+    return math.sqrt(length / len(groups) * (1 + punctuation / len(groups)))
 
 
-def _smoothed(paths: dict[_Place, list[Block]]) -> dict[_Place, float]:
+def _smoothed(paths: dict[_Place, list[Block]], n_blocks: Counter) -> dict[_Place, float]:
     """Each path's score: the fused ratios of all paths in its section, weighted by where the section lies."""
     sections, headed = defaultdict(float), set()
     for place, blocks in paths.items():
-        sections[place.section] += _fused_ratio(blocks) * (_DECLARED_WEIGHT if place.declared else 1)
+        sections[place.section] += _fused_ratio(blocks, n_blocks) * (_DECLARED_WEIGHT if place.declared else 1)
         if blocks[0].element.tag == "h1":
             headed.add(place.section)
     with_prose = {place.section for place, blocks in paths.items() if blocks[0].element.tag not in HEADINGS}
@@ -173,6 +183,7 @@ def _smoothed(paths: dict[_Place, list[Block]]) -> dict[_Place, float]:
     return {place: sections[place.section] for place in paths}
 
 
-def _headline_before(blocks: list[Block], first: int) -> int:
-    """Where the article starts: at a headline shortly before its first chosen block, if it has none itself."""
-    return next((at for at in range(first, max(first - 3, -1), -1) if blocks[at].element.tag == "h1"), first)
+def _with_headline(blocks: list[Block], first: int, last: int) -> list[Block]:
+    """The blocks from ``first`` to ``last``; if they lack a headline, from one shortly before them."""
+    headlines = [at for at in range(max(first - 2, 0), last + 1) if blocks[at].element.tag == "h1"]
+    return blocks[min([first, *headlines[-1:]]) : last + 1]

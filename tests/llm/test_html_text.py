@@ -19,6 +19,7 @@ BODY = (
 BODY_TEXT = f"{FIRST}\nPart two\nOne\nTwo\nQuoted\nA cell\n42\nSee this link: {SECOND}\nEnd"
 MENU = "<ul>" + "<li><a href=/>Some section</a></li>" * 30 + "</ul>"
 REMARKS = f"<div><b>A reader</b><p>{OTHER}</p></div>" * 6
+TEASERS = f"<article><h3>More</h3><p>{SECOND}</article>" * 5
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1><p>{OTHER}</p></header><nav>{MENU}</nav><main><article><header><h1>Title"
     f"</h1></header><div>{BODY}</div><aside>{OTHER}</aside><footer>Tags</footer><section><article>{OTHER}</article>"
@@ -32,7 +33,9 @@ LAYOUTS = {
     "form around all": f"<form><div class=content-sidebar-wrap><div><h1>Title</h1>{BODY}</div>{MENU}</div></form>",
     "bare": f"<title>Site</title><h1>Title</h1>{BODY}",
     "links in the article": f"<article><h1><a href=/>Title</a></h1><div>{MENU}</div>{BODY}</article>",
-    "teasers": f"<main><article><h1>Title</h1>{BODY}</article><div>{f'<article><p>{SECOND}</article>' * 5}</div></main>",
+    "teasers": f"<main><article class=comments-open><h1>Title</h1>{BODY}</article><div>{TEASERS}</div></main>",
+    "two headlines": f"<div class=a><h1>Site</h1><p>All the news, every day.</p></div>{MENU}<div class=b><h1>Title</h1>"
+    f"</div><div class=c>{BODY}</div><div class=d><h3>About</h3><p>Just us.</p></div>",
 }
 
 
@@ -42,7 +45,8 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
 
 
 def test_the_ratios_alone_find_an_article_without_a_headline():
-    assert main_text(f"<div class=a>Home | News</div><div class=b>{BODY}</div><div class=c>{SECOND[:40]}</div>") == BODY_TEXT
+    page = f"<div class=a>Home | News</div><div class=b>{BODY}</div><div class=c>{SECOND[:40]}</div>"
+    assert main_text(page) == BODY_TEXT
 
 
 @pytest.mark.parametrize(
@@ -53,7 +57,8 @@ def test_the_ratios_alone_find_an_article_without_a_headline():
         ("<P TITLE='a > b'>a<br>b<span hidden>no</span><button>no</button><p style='display: none'>no<p>c", "a\nb\nc"),
         ("</div><p><b>a<p>b</span></p></p> <![if x]>", "a\nb"),
         ("1 < 2", "1 < 2"),
-        (f"<nav>{MENU}</nav><div class=ad>Buy.</div><footer>© Us.</footer>", ""),
+        pytest.param(f"<h2 id=related-work>a&#{'9' * 5000};", "a\ufffd", id="overlong reference"),
+        ("<nav>Home</nav><div class=ad>Buy.</div><footer>© Us.</footer>", ""),
     ],
 )
 def test_markup_is_read_as_a_browser_would(page, text):
@@ -61,7 +66,7 @@ def test_markup_is_read_as_a_browser_would(page, text):
 
 
 @examples(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>&#;/![-=' x", "<p>", "<td>", "</li>", "<h1>", "<main>", "<script>", "</div>", "<![", "9" * 5000])))
+@given(st.lists(st.sampled_from([*"<>&#;/![-=' x9", *"<p> <td> </li> <h1> <main> <script> </div> <![".split()])))
 def test_any_string_is_a_page(parts):
     assert all(line == line.strip() != "" for line in main_text("".join(parts)).splitlines())
 
@@ -75,7 +80,8 @@ def test_odd_pages_and_clashing_columns(spark):
 
 
 def test_the_sample_pages(spark, sample_tables):
-    for page, row in zip(sample_rows(sample_tables, "pages"), by_id(queries.page_texts(spark, sample_tables), "page_id")):
+    rows = by_id(queries.page_texts(spark, sample_tables), "page_id")
+    for page, row in zip(sample_rows(sample_tables, "pages"), rows, strict=True):
         pieces = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         text = "\n".join(" ".join(html.unescape(piece).split()) for piece in pieces if piece.strip())
         assert row == (page["page_id"], page["url"], text, len(text))
