@@ -27,6 +27,8 @@ _PARTS = "first_key string, last_key string, blocks string, directory string, di
 _URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www[0-9]*\.)?([^/?#:]*)(:[0-9]*)?([^?#]*)\??([^#]*)"
 _LONGEST_KEY = 500
 
+_first, _second = itemgetter(0), itemgetter(1)
+
 
 def url_key(url: Column) -> Column:
     """A URL as in ``com,example,blog)/path?a=1&b=2``, so that the pages of a domain sort together.
@@ -77,7 +79,8 @@ def search_index(ranges: DataFrame, folder: str) -> DataFrame:
     spark = ranges.sparkSession
     root = qualified(spark, folder)
     # There is one part per task that wrote the index, and keys are of bounded length.
-    parts = spark.sparkContext.broadcast(sorted(map(tuple, spark.read.schema(_PARTS).parquet(f"{root}/parts").collect())))
+    listed = spark.read.schema(_PARTS).parquet(f"{root}/parts").collect()
+    parts = spark.sparkContext.broadcast(sorted(map(tuple, listed)))
 
     def find_blocks(wanted: Iterable[tuple]) -> Iterator[tuple]:
         with closing(MemberReader(root)) as reader:
@@ -92,19 +95,19 @@ def search_index(ranges: DataFrame, folder: str) -> DataFrame:
             block = lru_cache(1)(lambda *place: _split_lines(reader.read(*place)))
             for *place, low, high in wanted:
                 lines = block(*place)
-                yield from lines[bisect_left(lines, low, key=itemgetter(0)) : bisect_right(lines, high, key=itemgetter(0))]
+                yield from lines[bisect_left(lines, low, key=_first) : bisect_right(lines, high, key=_first)]
 
     # In key order a task meets each directory and each block in one run, and so reads it once.
     ordered = ranges.select("low", "high").repartitionByRange(task_count(ranges), "low").sortWithinPartitions("low")
     blocks = store(map_rows(ordered, find_blocks, "file string, offset long, length long, low string, high string"))
     # One range may cover a great many blocks, and a great many ranges may fall into one block.
-    dealt = blocks.repartitionByRange(task_count(ranges), "file", "offset", "low").sortWithinPartitions("file", "offset")
-    return map_rows(dealt, find_lines, "key string, entry string")
+    dealt = blocks.repartitionByRange(task_count(ranges), "file", "offset", "low")
+    return map_rows(dealt.sortWithinPartitions("file", "offset"), find_lines, "key string, entry string")
 
 
 def _overlapping(directory: Sequence[Sequence], low: str, high: str) -> Sequence[Sequence]:
     """The entries, which start with their first and last key, that reach into a range of keys."""
-    return directory[bisect_left(directory, low, key=itemgetter(1)) : bisect_right(directory, high, key=itemgetter(0))]
+    return directory[bisect_left(directory, low, key=_second) : bisect_right(directory, high, key=_first)]
 
 
 def _split_lines(block: bytes) -> list[list[str]]:

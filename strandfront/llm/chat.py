@@ -88,7 +88,8 @@ def _prefixes(turns: DataFrame, groups: Groups) -> DataFrame:
     """
     groups = Groups.of(turns, groups)
     placed = numbered(turns.drop("text").distinct(), groups, _ORDER, "position")
-    hashed = placed.withColumns({f"own_{lane}": F.xxhash64(F.lit(lane), "position", "role", "digest") for lane in _LANES})
+    turn = "position", "role", "digest"
+    hashed = placed.withColumns({f"own_{lane}": F.xxhash64(F.lit(lane), *turn) for lane in _LANES})
     return store(running(hashed, groups, _ORDER, **{lane: _hash_before(f"own_{lane}") for lane in _LANES}))
 
 

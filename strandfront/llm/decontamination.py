@@ -99,8 +99,8 @@ class _Phrases:
         first, last = words.bounds[:-1], words.bounds[1:]
         owners, starts = expand_ranges(first, np.minimum(np.maximum(last - window, first) + 1, last))
         ids = pa.array([item.item_id for item in items], pa.string()).dictionary_encode(null_encoding="encode")
-        ends = np.minimum(starts + window, last[owners])
-        return cls(words, starts.astype(np.int32), ends.astype(np.int32), ids.indices.to_numpy()[owners], ids.dictionary)
+        ends = np.minimum(starts + window, last[owners]).astype(np.int32)
+        return cls(words, starts.astype(np.int32), ends, ids.indices.to_numpy()[owners], ids.dictionary)
 
 
 def _searched(documents: DataFrame, benchmark: DataFrame, window: int, text: str) -> tuple[DataFrame, str]:

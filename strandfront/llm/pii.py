@@ -86,10 +86,11 @@ def pii_spans(text: Column, model: PiiModel) -> Column:
     is always reported. Any other candidate is reported if its chance reaches the model's threshold.
     """
     table = lookup_table(model.chances)
-    judged = F.transform(
-        _candidates(text), lambda span: span.withField("chance", table[span.features] / _PER_CHANCE).dropFields("features")
-    )
-    return F.filter(judged, lambda span: span.base | (span.chance >= model.threshold))
+
+    def judged(span: Column) -> Column:
+        return span.withField("chance", table[span.features] / _PER_CHANCE).dropFields("features")
+
+    return F.filter(F.transform(_candidates(text), judged), lambda span: span.base | (span.chance >= model.threshold))
 
 
 def find_pii(documents: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:

@@ -173,7 +173,8 @@ KINDS = (
         "telephone",
         "[0-9]",
         r"(?=[(0-9])(?<![\w+.-])(?<![0-9)] )"
-        r"(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[0-9]{1,4}(?:[ /.-][0-9]{2,8}){1,4})(?![ .-]?[0-9])",
+        r"(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[0-9]{1,4}(?:[ /.-][0-9]{2,8}){1,4})"
+        r"(?![ .-]?[0-9])",
         _CALL_CUES,
         by_format=lambda value: _vote(value.rlike(r"^\(|^...([.-])...\1....$"), ~_is_phone(value)),
     ),

@@ -116,8 +116,9 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(text_of("text").cast("binary")).alias("text_crc32"),
     )
     placed = sharding.assign_shards(manifest, SHARDS, keys=["doc_id", "size", "text_crc32"])
-    no_growth = F.lit(None).cast("int").alias("grown_shard")
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", no_growth, "source")
+    # The balance is by rows, so one more shard would move most of them: no row has a fixed place after growth.
+    placement = "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return placed.selectExpr("doc_id", "size", "text_crc32", *placement, "source")
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:

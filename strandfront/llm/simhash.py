@@ -51,7 +51,8 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3, text: str = "text
     votes = hashes.groupBy("doc_id", "text_hash").agg(
         F.expr(f"array({sums}) AS votes"), F.expr("count(*) div 2 AS half"), F.expr("count_if(start = 0) AS n_rows")
     )
-    two_bits = f"shiftleft(bigint(pair & {(1 << 32) - 1} > half) | shiftleft(bigint(pair >> 32 > half), 32), bit)"
+    low, high = f"pair & {(1 << 32) - 1}", "shiftright(pair, 32)"
+    two_bits = f"shiftleft(bigint({low} > half) | shiftleft(bigint({high} > half), 32), bit)"
     fingerprint = f"reduce(transform(votes, (pair, bit) -> {two_bits}), 0L, (so_far, bits) -> so_far | bits)"
     return votes.selectExpr("doc_id", f"{fingerprint} AS fingerprint", "text_hash", "n_rows")
 

@@ -87,13 +87,12 @@ class WebArchive:
             with closing(MemberReader(root)) as reader:
                 for *place, original, url in wanted:
                     head, payload = _split_record(reader.read(*place))
-                    original_head, payload = _split_record(reader.read(*original.values())) if original else (None, payload)
-                    yield url, head, original_head, payload
+                    yield url, head, *(_split_record(reader.read(*original.values())) if original else (None, payload))
 
         places = store(captures.select("file", "offset", "length", "original", "url"))
         ordered = places.repartitionByRange(task_count(places), "file", "offset").sortWithinPartitions("file", "offset")
         records = map_rows(ordered, fetch, "url string, head string, original_head string, payload binary")
-        headers, original_headers = (F.str_to_map(head, F.lit(_LINE_END), F.lit(": ")) for head in ("head", "original_head"))
+        headers, original_headers = _fields("head"), _fields("original_head")
         return records.select(
             headers["WARC-Page-ID"].cast("long").alias("page_id"),
             "url",
@@ -123,7 +122,8 @@ def _records(pages: DataFrame, captured_at: str, revisit_bytes: int) -> DataFram
     is_revisit = F.expr("response IS NOT NULL AND NOT response.page_id <=> page_id")
     record_type = F.when(is_revisit, "revisit").otherwise("response")
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
-    http_head = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")})
+    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    http_head = _head("HTTP/1.1 200 OK", http_fields)
     warc_head = _head(
         "WARC/1.1",
         {
@@ -155,6 +155,11 @@ def _head(first_line: str, fields: dict[str, Column | str]) -> Column:
     return F.concat(F.concat_ws(_LINE_END, F.lit(first_line), *lines).cast("binary"), F.lit(_HEAD_END))
 
 
+def _fields(head: str) -> Column:
+    """The fields of a header, after its first line, as a map."""
+    return F.str_to_map(F.split(head, _LINE_END, 2)[1], F.lit(_LINE_END), F.lit(": "))
+
+
 def _split_record(record: bytes) -> tuple[str, bytes]:
     warc_head, _, rest = record.split(_HEAD_END, 2)
     return warc_head.decode(), rest.removesuffix(_HEAD_END)

@@ -29,7 +29,7 @@ def test_snapshots_collapse_as_by_brute_force_however_the_work_is_split(spark):
 
     long = talk(200)
     conversations = [*(talk(rng.randint(1, 4)) for _ in range(150)), long[:130], long, long[:199], long[::-1]]
-    rows = [(number, 3 * at + number, *turn) for number, turns in enumerate(conversations) for at, turn in enumerate(turns)]
+    rows = [(key, 3 * at + key, *turn) for key, turns in enumerate(conversations) for at, turn in enumerate(turns)]
     log = spark.createDataFrame(rng.sample(rows * 2, 2 * len(rows)), LOG)
     assert sorted(maximal_conversations(log).collect()) == maximal(conversations)
 

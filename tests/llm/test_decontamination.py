@@ -16,6 +16,7 @@ from strandfront.plans.limits import settings
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_of, prose, sample_rows, with_clashing_columns
 
 ITEMS = "item_id long, text string"
+SYMBOLS = st.integers(1, 3)
 
 
 def words_of(text):
@@ -41,7 +42,7 @@ def brute_force(texts, items, window=10):
 
 
 @examples(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(1, 3), max_size=70), min_size=1, max_size=4), st.lists(st.integers(1, 3), min_size=1, max_size=4))
+@given(st.lists(st.lists(SYMBOLS, max_size=70), min_size=1, max_size=4), st.lists(SYMBOLS, min_size=1, max_size=4))
 def test_the_index_locates_exactly_the_occurrences(documents, phrase):
     symbols = [symbol for document in [*documents, *documents, [1, 2, 3]] for symbol in [*document, 0]]
     index = FMIndex(np.array(symbols, np.int32))
@@ -55,7 +56,8 @@ def test_leaks_equal_brute_force_in_one_block_and_in_several(spark, limits):
     rng = random.Random(0)
 
     def text(length):
-        return "".join(rng.choice(["a", "A", "b", "é", "É", "7😀"]) + rng.choice([" ", ", ", "_\n"]) for _ in range(length))
+        words = rng.choices(["a", "A", "b", "é", "É", "7😀"], k=length)
+        return "".join(word + rng.choice([" ", ", ", "_\n"]) for word in words)
 
     items = [(number, text(rng.randint(3, 14))) for number in range(25)]
     items += [(30, None), (31, " ,"), (None, "two WORDS"), (32, "One"), (33, "one"), items[0], (1, "same line")]

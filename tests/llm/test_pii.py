@@ -83,7 +83,8 @@ def test_reliabilities_are_recovered_without_labels():
     rng, true_reliabilities = np.random.default_rng(0), np.array([0.95, 0.8, 0.65])
     truth = rng.choice([-1, 1], size=(100_000, 1))
     votes = np.where(rng.random((100_000, 3)) < true_reliabilities, truth, -truth) * (rng.random((100_000, 3)) < 0.7)
-    assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(true_reliabilities, abs=0.02)
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    assert estimate_reliabilities(patterns, counts) == pytest.approx(true_reliabilities, abs=0.02)
 
 
 def test_a_labeler_that_the_others_outvote_loses_its_weight(spark):

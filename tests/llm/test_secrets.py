@@ -16,7 +16,8 @@ RULES = [
     ("hex", "[0-9a-f]+", 0, 24),
 ]
 # These fragments of credentials are made up for the test.
-FRAGMENTS = "password PassWd SECRET token toKen api_key ApiKey ' \" = : abc hunter22 AKIA EXAMPLE0 0123456789ab é 😀".split()
+NAMES = ["password", "PassWd", "SECRET", "token", "to\N{KELVIN SIGN}en", "api_key", "ApiKey"]
+FRAGMENTS = [*NAMES, *"'\"=:é😀", "abc", "hunter22", "AKIA", "EXAMPLE0", "0123456789ab"]
 
 
 def rule_spans(text):

@@ -29,7 +29,8 @@ def first_reachable(values, radius=2):
         while waiting:
             if labels[at := waiting.pop()] is None:
                 labels[at] = first
-                waiting += [to for to, value in enumerate(values) if ((value ^ values[at]) & ALL_BITS).bit_count() <= radius]
+                gaps = (((value ^ values[at]) & ALL_BITS).bit_count() for value in values)
+                waiting += [to for to, gap in enumerate(gaps) if gap <= radius]
     return labels
 
 

@@ -22,9 +22,9 @@ def test_overlapping_spans_are_replaced_together_and_touching_ones_apart(spark):
         ("none", [], "none"),
         (None, [], None),
     ]
-    rows = spark.createDataFrame(cases, "text string, spans array<struct<start int, end int, by string>>, result string")
+    rows = spark.createDataFrame(cases, "text string, spans array<struct<start int, end int, by string>>, want string")
     for row in rows.withColumn("cut", replace_spans(F.col("text"), F.col("spans"), lambda span: span.by)).collect():
-        assert row.cut == row.result
+        assert row.cut == row.want
 
 
 def test_a_text_with_very_many_spans_is_rewritten(spark):

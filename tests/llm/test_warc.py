@@ -84,7 +84,8 @@ def test_repeated_rows_and_null_ids(spark, tmp_path, tiny_limits):
     rows = [(2, "a", COMMON), (2, "a", COMMON), (1, "a", COMMON), (1, "a", COMMON), (None, None, COMMON)]
     pages = spark.createDataFrame(rows, PAGES)
     archive = WebArchive.write(pages, str(tmp_path / "archive"))
-    found = [(row.page_id, row.refers_to, row.payload.decode()) for row in archive.read(archive.captures_of(pages)).collect()]
+    records = archive.read(archive.captures_of(pages)).collect()
+    found = [(row.page_id, row.refers_to, row.payload.decode()) for row in records]
     assert sorted(found, key=repr) == [(1, 2, COMMON)] * 2 + [(2, None, COMMON)] * 2 + [(None, 2, COMMON)]
 
 
