@@ -20,8 +20,9 @@ from strandfront.functions.text import bases_only, is_header, upper_bases
 from strandfront.plans.arrays import Output
 from strandfront.plans.groups import attach
 from strandfront.plans.limits import BLOCK_SPAN, settings
-from strandfront.plans.lineage import broadcast_if_small, checkpoint, store
+from strandfront.plans.lineage import checkpoint, store
 from strandfront.plans.ordering import across_blocks, previous, running_by_position, total_before
+from strandfront.plans.sieve import sieved_join
 from strandfront.plans.tasks import spread
 
 FILE = ("file_name",)
@@ -110,6 +111,15 @@ def index_segments(pages: DataFrame, k: int) -> DataFrame:
     return pages.where(f"length(text) >= {k}").mapInArrow(scan, output.schema)
 
 
+def index_pages(lines: DataFrame, k: int, page_width: int) -> DataFrame:
+    """Per k-mer, file and ``page_no`` of that width: its ``offsets`` there, and its ``freq`` in the file."""
+    require_positive(page_width=page_width)
+    posting = ["kmer", "file_name"]
+    segments = index_segments(paginate(clean_lines(lines), FILE, k, page_width), k)
+    pages = store(segments.selectExpr(*posting, "page AS page_no", "size(offsets) AS n_offsets", "offsets"))
+    return attach(pages, pages.groupBy(*posting).agg(F.expr("sum(n_offsets) AS freq")), posting)
+
+
 def posting_lists(segments: DataFrame) -> DataFrame:
     """Join segments into one row per list, with all its ``offsets`` and their number ``freq``.
 
@@ -191,7 +201,7 @@ def locate_reads(lines: DataFrame, reads: DataFrame, min_length: int = 21) -> Da
     )
     seeds = probes.selectExpr(f"xxhash64(left(probe, {min_length})) AS seed", "length(probe) AS length").distinct()
     starts = occurrences(pages, min_length).withColumn("seed", F.xxhash64("kmer"))
-    places = starts.join(broadcast_if_small(seeds), "seed")
+    places = sieved_join(starts, seeds, "seed")
     hits = (
         _texts_at(places.selectExpr("file_name", "base_offset", "base_offset + length AS end"), pages, size)
         .groupBy("probe", "file_name")

@@ -8,8 +8,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandfront.plans.limits import BROADCAST_ROWS, TASK_ROWS, Limit
+from strandfront.plans.limits import TASK_ROWS, Limit
 from strandfront.plans.lineage import as_join_side, broadcast_if_small, checkpoint, store
+from strandfront.plans.sizes import Size
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -26,7 +27,7 @@ class Groups:
     keys: tuple[str, ...]
     limit: int
     oversized: DataFrame | None = None
-    n_oversized: int = 0
+    listing: Size = Size(0, 0)
 
     @classmethod
     def of(cls, rows: DataFrame, by: Grouping, limit: Limit = TASK_ROWS) -> Groups:
@@ -62,7 +63,7 @@ class Groups:
 
     @classmethod
     def _listing(cls, keys: Sequence[str], limit: int, sizes: DataFrame) -> Groups:
-        return cls(tuple(keys), limit) if sizes.isEmpty() else cls(tuple(keys), limit, sizes, sizes.count())
+        return cls(tuple(keys), limit) if sizes.isEmpty() else cls(tuple(keys), limit, sizes, Size.of(sizes))
 
     def within(self, *columns: str) -> Groups:
         """The subgroups by further ``columns``, each taken to be as large as its whole group."""
@@ -80,7 +81,7 @@ class Groups:
 
     def sized(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` with the sizes of the oversized groups."""
-        return rows.join(as_join_side(self.oversized, self.n_oversized), self.oversized.columns[:-1], how)
+        return rows.join(as_join_side(self.oversized, self.listing), self.oversized.columns[:-1], how)
 
     def small(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that fit a task."""
@@ -136,12 +137,12 @@ def keys_of(by: Grouping) -> list[str]:
 def attach(rows: DataFrame, summary: DataFrame, by: Grouping, how: str = "inner") -> DataFrame:
     """Join rows with a summary of their groups, without ever sending a hot group to one task.
 
-    The summary is computed and counted first. If it is small it is broadcast. Otherwise only its part
+    The summary is computed and measured first. If it is small it is broadcast. Otherwise only its part
     about oversized groups is, and the rows of all other groups are shuffled.
     """
     keys = keys_of(by)
     summary = checkpoint(summary)
-    if summary.count() <= BROADCAST_ROWS(rows.sparkSession):
+    if Size.of(summary).fits_broadcast(rows.sparkSession):
         return rows.join(F.broadcast(summary), keys, how)
     groups = Groups.of(rows, by)
     return groups.split(

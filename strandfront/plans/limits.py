@@ -23,12 +23,13 @@ class Limit:
 TASK_ROWS = Limit("spark.strandfront.taskRows", 100_000)
 # Rows of one group that a task compares each with each.
 TILE_ROWS = Limit("spark.strandfront.tileRows", 2_000)
-# Narrow rows that may be broadcast.
+# Rows, and their bytes, that may be broadcast.
 BROADCAST_ROWS = Limit("spark.strandfront.broadcastRows", 500_000)
+BROADCAST_BYTES = Limit("spark.strandfront.broadcastBytes", 1 << 26)
 # Successive positions of one file (bytes, bases, records) that form a block.
 BLOCK_SPAN = Limit("spark.strandfront.blockSpan", 1 << 20)
-# Bytes of a written file, or offsets of an index line, after which it continues in another.
-VOLUME_ITEMS = Limit("spark.strandfront.volumeItems", 1 << 28)
+# Bytes of one written file that a task formats. The sections of a longer file are joined afterwards.
+SECTION_BYTES = Limit("spark.strandfront.sectionBytes", 1 << 27)
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandfront.plans.limits import BROADCAST_ROWS
+from strandfront.plans.sizes import Size
 
 _CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
 
@@ -57,12 +57,13 @@ def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def as_join_side(rows: DataFrame, count: int) -> DataFrame:
-    """Mark a table of ``count`` rows for broadcast if that is few, and for a shuffle join otherwise."""
-    return rows.hint("broadcast" if count <= BROADCAST_ROWS(rows.sparkSession) else "merge")
+def as_join_side(rows: DataFrame, size: Size | int) -> DataFrame:
+    """Mark a table of a known size, or count of rows, for broadcast if it is small, and else for a shuffle join."""
+    size = size if isinstance(size, Size) else Size.of(rows, size)
+    return rows.hint("broadcast" if size.fits_broadcast(rows.sparkSession) else "merge")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute and count a summary first, so that the table it joins is not shuffled for nothing."""
+    """Compute and measure a summary first, so that the table it joins is not shuffled for nothing."""
     rows = checkpoint(rows)
-    return as_join_side(rows, rows.count())
+    return as_join_side(rows, Size.of(rows))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 
 from strandfront.plans.arrays import Output, split_by_keys, to_numpy
 from strandfront.plans.groups import Groups
-from strandfront.plans.limits import BROADCAST_ROWS
+from strandfront.plans.sizes import Size
 from strandfront.plans.tasks import Kernel, reduce_cogroups, reduce_groups
 
 
 class Lookup:
     """A side table whose rows concern all rows with the same ``on`` columns.
 
-    A side that proves small is broadcast. Otherwise it is cut into parts and joined; then ``whole`` is
+    A side measured to be small is broadcast. Otherwise it is cut into parts and joined; then ``whole`` is
     false, and a kernel gives one partial result per part. Kernels get their own inputs first, then all
     other columns of the side. Rows for which the side has nothing drop out.
     """
@@ -22,20 +22,27 @@ class Lookup:
     def __init__(self, side: DataFrame, on: Sequence[str]):
         self.on = list(on)
         self.columns = side.drop(*on).columns
-        limit = BROADCAST_ROWS(side.sparkSession)
-        head = side.limit(limit + 1).toArrow()
-        self.whole = head.num_rows <= limit
+        self.whole = Size.of(side).fits_broadcast(side.sparkSession)
         if self.whole:
-            arrays = {key: to_numpy(part, self.columns) for key, part in split_by_keys(head, on)}
+            arrays = {key: to_numpy(part, self.columns) for key, part in split_by_keys(side.toArrow(), on)}
             self._shared = side.sparkSession.sparkContext.broadcast(arrays)
         else:
             salted = Groups.of(side, on).salted(side, ", ".join(self.columns))
             self._parts = salted.drop("_parts").withColumnRenamed("_part", "_side_part")
 
     def meet_groups(
-        self, rows: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], returns: str
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        kernel: Kernel,
+        inputs: Sequence[str],
+        returns: str,
+        also_alone: bool = False,
     ) -> DataFrame:
-        """Reduce each group of ``rows`` together with its side rows. The groups must be bounded."""
+        """Reduce each group of ``rows`` together with its side rows. The groups must be bounded.
+
+        With ``also_alone``, which needs a whole side, a group without side rows is reduced by itself.
+        """
         on = self.on
         if not self.whole:
             left = rows.join(self._parts.select(*on, "_side_part").distinct(), on)
@@ -46,8 +53,8 @@ class Lookup:
         shared = self._shared
 
         def with_side(*arrays):
-            side = shared.value.get(tuple(values[0] for values in arrays[: len(on)]))
-            return None if side is None else kernel(*arrays[len(on) :], *side)
+            side = shared.value.get(tuple(values[0] for values in arrays[: len(on)]), ())
+            return kernel(*arrays[len(on) :], *side) if side or also_alone else None
 
         return reduce_groups(rows, keys, with_side, [*on, *inputs], returns)
 

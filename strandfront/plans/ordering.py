@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strandfront.plans.groups import Grouping, Groups, keys_of
 from strandfront.plans.limits import BLOCK_SPAN
 from strandfront.plans.lineage import as_join_side, broadcast_if_small, checkpoint
+from strandfront.plans.sizes import Size
 from strandfront.plans.tasks import task_count
 
 Order = Sequence[str | Column]
@@ -86,8 +87,10 @@ def running_by_position(rows: DataFrame, keys: Sequence[str], position: str, **c
 def across_blocks(summaries: DataFrame, keys: Sequence[str], block: str, **carries: Carry) -> DataFrame:
     """``running`` over a table with one row per block, made ready to be joined to the blocks."""
     summaries = checkpoint(summaries)
-    count = summaries.count()
-    return as_join_side(running(summaries, Groups.among(summaries, count, keys), [block], **carries), count)
+    size = Size.of(summaries)
+    carried = running(summaries, Groups.among(summaries, size.rows, keys), [block], **carries)
+    # What a row is given is a sum, or a value of another row.
+    return as_join_side(carried, Size(size.rows, 2 * size.bytes))
 
 
 def numbered(rows: DataFrame, by: Grouping, order: Order, name: str, start: int = 0) -> DataFrame:
