@@ -1,10 +1,13 @@
 """Jobs on sequence files. Each refuses an existing ``output`` and publishes it only when complete."""
 
-from pyspark.sql import DataFrame
+import math
 
-from strandfront.operators.kmers import clean_lines, index_segments, sequence_pages
-from strandfront.plans.lineage import checkpoint
-from strandfront.sinks.files import file_path, write_files
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from strandfront.operators.kmers import clean_lines, index_pages, index_segments, sequence_pages
+from strandfront.plans.lineage import store
+from strandfront.sinks.files import file_path, section_at, write_files
 from strandfront.sinks.index_text import TEXT_FORMS, write_index_text
 from strandfront.storage import publishing
 
@@ -16,17 +19,24 @@ def build_index(
 ) -> DataFrame:
     """Write the positions of every k-mer in one of the ``INDEX_FORMS``, and return the index's segments."""
     with publishing(lines.sparkSession, output) as staging:
-        # Pages take one byte per base and segments eight, so it is the pages that are kept.
-        pages = checkpoint(sequence_pages(lines, k, legacy_carry))
-        segments = index_segments(pages, k)
+        total = Observation()
+        segments = index_segments(sequence_pages(lines, k, legacy_carry), k)
+        segments = store(segments.observe(total, F.expr("coalesce(sum(size(offsets)), 0) AS offsets")))
         if form == "table":
             segments.write.parquet(staging)
         else:
-            n_bases = pages.selectExpr("coalesce(sum(length(text)), 0)").first()[0]
-            write_index_text(segments, staging, form, at_most=n_bases)
+            write_index_text(segments, staging, form, at_most=total.get.get("offsets", math.inf))
     return segments
 
 
+def build_paged_index(lines: DataFrame, output: str, k: int = 3, page_width: int = 4096) -> DataFrame:
+    """Write and return the ``index_pages``, a table whose rows are bounded however long the sequences are."""
+    with publishing(lines.sparkSession, output) as staging:
+        pages = index_pages(lines, k, page_width)
+        pages.write.parquet(staging)
+    return lines.sparkSession.read.schema(pages.schema).parquet(str(output))
+
+
 def clean_files(lines: DataFrame, output: str, compression: str | None = None, as_table: bool = False) -> DataFrame:
     """Write, per input file, ``>`` and its name followed at once by all its bases. Returns the clean lines.
 
@@ -37,9 +47,8 @@ def clean_files(lines: DataFrame, output: str, compression: str | None = None, a
         if as_table:
             cleaned.write.parquet(staging, compression=compression)
         else:
-            titles = lines.selectExpr("file_name", "bigint(NULL)", "concat('>', file_name)").distinct()
-            path = file_path(lines, "file_name", position="byte_offset")
+            titles = lines.selectExpr("file_name", "-1L", "concat('>', file_name)").distinct()
+            place = file_path("file_name"), section_at(lines, "byte_offset"), "byte_offset"
             pieces = cleaned.select("file_name", "byte_offset", "bases").union(titles)
-            pieces = pieces.selectExpr(f"{path} AS path", "byte_offset", "bases AS text")
-            write_files(pieces, staging, ["byte_offset"], compression=compression)
+            write_files(pieces.selectExpr(*place, "bases AS text"), staging, ["byte_offset"], compression=compression)
     return cleaned

@@ -55,7 +55,7 @@ def whole_groups(
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
-        starts = [0, *_key_changes(table, keys)]
+        starts = [0, *key_changes(table, keys)]
         if len(starts) > 1:
             yield table.slice(0, starts[-1]), starts
         held = table.slice(starts[-1])
@@ -85,7 +85,8 @@ class Output:
         return pa.Table.from_arrays([*kept.columns, *added], schema=self.arrow)
 
 
-def _key_changes(table: pa.Table, keys: Sequence[str]) -> list[int]:
+def key_changes(table: pa.Table, keys: Sequence[str]) -> list[int]:
+    """The rows whose keys differ from those of the row before."""
     ends = [pc.run_end_encode(table[key].combine_chunks()).run_ends for key in keys]
     return np.unique(np.concatenate(ends))[:-1].tolist()
 

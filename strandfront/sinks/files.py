@@ -1,22 +1,29 @@
-"""Text files with exact names, which Spark's own writers cannot produce."""
+"""Files with exact names, which Spark's own writers cannot produce.
 
+A long file is formatted and compressed in *sections* by many tasks, and one task then joins their bytes. The
+file is the same at every size.
+"""
+
+import hashlib
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from strandfront.plans.limits import VOLUME_ITEMS
+from strandfront.plans.arrays import key_changes
+from strandfront.plans.limits import SECTION_BYTES
 from strandfront.plans.tasks import spread
 from strandfront.storage import qualified, task_filesystem
 
 COMPRESSION_SUFFIXES = {None: "", "gzip": ".gz", "bz2": ".bz2", "zstd": ".zst"}
 
 _COPY_BYTES = 1 << 24
+_SECTION = ["path", "section"]
 
 
 def safe_name(name: str) -> str:
@@ -25,81 +32,111 @@ def safe_name(name: str) -> str:
     return f"coalesce(nullif(regexp_replace(regexp_replace({encoded}, '^[.]', '%2E'), '^_', '%5F'), ''), '%')"
 
 
-def file_path(rows: DataFrame, *segments: str, position: str | None = None) -> str:
-    """SQL for the relative path made of the expressions ``segments``.
+def file_path(*segments: str) -> str:
+    """SQL for the column ``path``, the relative path made of the expressions ``segments``."""
+    return f"concat_ws('/', {', '.join(map(safe_name, segments))}) AS path"
 
-    With the rough byte ``position`` of a piece, an overlong file continues in ``<name>.volume-00001`` and so on,
-    which separate tasks write. The readers of this library take the volumes as one file.
-    """
-    path = f"concat_ws('/', {', '.join(map(safe_name, segments))})"
-    if position is None:
-        return path
-    volume = f"({position}) div {VOLUME_ITEMS(rows.sparkSession)}"
-    return f"concat({path}, IF({volume} > 0, format_string('.volume-%05d', {volume}), ''))"
+
+def section_at(rows: DataFrame, position: str) -> str:
+    """SQL for the column ``section`` of a piece that lies at about the byte ``position`` of its file."""
+    return f"({position}) div {SECTION_BYTES(rows.sparkSession)} AS section"
 
 
 def write_files(pieces: DataFrame, folder: str, order: Sequence[str | Column], **options) -> None:
-    """Write, for every ``path`` below ``folder``, its rows' ``text`` in ``order`` with nothing between."""
-    write_sorted_files(spread(pieces, "path").sortWithinPartitions("path", *order), folder, **options)
+    """Write, for every ``path`` below ``folder``, its rows' ``text`` in ``order`` with nothing between.
+
+    Pieces of files that can be long should have a ``section`` that never falls along that order.
+    """
+    if "section" not in pieces.columns:
+        pieces = pieces.withColumn("section", F.lit(0))
+    write_sorted_files(spread(pieces, *_SECTION).sortWithinPartitions(*_SECTION, *order), folder, **options)
 
 
-def write_sorted_files(
-    pieces: DataFrame, folder: str, compression: str | None = None, append_as: int | None = None
-) -> None:
-    """``write_files`` for pieces that already lie together, file by file and in order.
+def write_sorted_files(pieces: DataFrame, folder: str, compression: str | None = None, append: bool = False) -> None:
+    """``write_files`` for pieces that already lie together, section by section and in order.
 
-    Tasks stream the pieces to a hidden file and rename it, so a file is complete or absent, and a retried
-    task does no harm. With ``append_as`` the text goes after a file's present content; repeating the call
-    with the same number replaces that addition instead of making another.
+    A file appears by a rename, so it is complete or absent, and a retried task does no harm. With ``append``
+    the text goes after what the file held before the first such call, in place of what earlier ones added.
     """
-    root, suffix = qualified(pieces.sparkSession, folder), COMPRESSION_SUFFIXES[compression]
+    root, suffix, call = qualified(pieces.sparkSession, folder), COMPRESSION_SUFFIXES[compression], uuid.uuid4().hex
+
+    def section_file(target: str, section: int) -> str:
+        parent, name = target.rsplit("/", 1)
+        return f"{parent}/.section-{call}-{hashlib.sha1(name.encode()).hexdigest()}-{section}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = task_filesystem(root)
-        for path, runs in groupby(_runs_by_path(batches), key=lambda run: run[0]):
-            _write_file(filesystem, f"{base}/{path}{suffix}", (run[1] for run in runs), compression, append_as)
+        written = []
+        for (path, section), runs in groupby(_runs_by_section(batches), key=lambda run: run[:2]):
+            _write_file(filesystem, section_file(f"{base}/{path}", section), (run[2] for run in runs), compression)
+            written.append({"path": path, "section": section})
+        yield from pa.Table.from_pylist(written).to_batches()
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = task_filesystem(root)
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for path, sections in groupby(rows, key=lambda row: row["path"]):
+            files = [section_file(f"{base}/{path}", row["section"]) for row in sections]
+            _join_sections(filesystem, files, f"{base}/{path}{suffix}", append)
         yield from ()
 
-    encoded = pieces.selectExpr("path", "binary(text)")
-    encoded.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    written = pieces.selectExpr(*_SECTION, "binary(text)").mapInArrow(write, "path string, section long")
+    joined = spread(written, "path").sortWithinPartitions(*_SECTION).mapInArrow(join, "path string")
+    joined.write.format("noop").mode("append").save()
 
 
-def _runs_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+def _runs_by_section(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Buffer]]:
     for batch in batches:
-        paths = pc.run_end_encode(batch["path"])
-        bounds = pa.array(np.append(0, paths.run_ends), pa.int32())
-        texts = batch["text"].cast(pa.binary())
-        for path, text in zip(paths.values, pc.binary_join(pa.ListArray.from_arrays(bounds, texts), b"")):
-            yield path.as_py(), text.as_buffer()
-
-
-def _write_file(
-    filesystem: fs.FileSystem,
-    path: str,
-    chunks: Iterator[pa.Buffer],
-    compression: str | None = None,
-    append_as: int | None = None,
-) -> None:
-    folder, name = path.rsplit("/", 1)
+        starts = [0, *key_changes(pa.Table.from_batches([batch]), _SECTION)]
+        runs = pa.ListArray.from_arrays([*starts, batch.num_rows], batch["text"].cast(pa.binary()))
+        paths, sections = (batch[name].take(starts).to_pylist() for name in _SECTION)
+        yield from zip(paths, sections, (text.as_buffer() for text in pc.binary_join(runs, b"")))
+
+
+def _write_file(filesystem: fs.FileSystem, path: str, chunks: Iterable, compression: str | None = None) -> None:
+    folder = path.rsplit("/", 1)[0]
     filesystem.create_dir(folder)
     hidden = f"{folder}/.unfinished-{uuid.uuid4().hex}"
     with filesystem.open_output_stream(hidden, compression=compression) as stream:
-        if append_as is not None:
-            stream.writelines(_earlier_content(filesystem, path, f"{folder}/.{name}.before-{append_as}"))
         stream.writelines(chunks)
     filesystem.move(hidden, path)
 
 
-def _earlier_content(filesystem: fs.FileSystem, path: str, note: str) -> Iterator[bytes]:
-    """What the file held before an addition. Its length is noted at the first attempt."""
-    present, noted = filesystem.get_file_info([path, note])
-    if not noted.is_file:
-        _write_file(filesystem, note, iter([b"%d" % (present.size or 0)]))
-    with filesystem.open_input_file(note) as stream:
-        length = int(stream.read())
+def _join_sections(filesystem: fs.FileSystem, files: list[str], path: str, append: bool) -> None:
+    """Turn the sections that this call wrote into the file. They go only once the file is there."""
+    sections = filesystem.get_file_info(files)
+    if not all(section.is_file for section in sections):
+        if not filesystem.get_file_info(path).is_file:
+            raise FileNotFoundError(f"a section of {path} is missing; all executors must share that folder")
+        return
+    earlier = _earlier_length(filesystem, path) if append else 0
+    if len(files) == 1 and not earlier:
+        filesystem.move(files[0], path)
+        return
+    parts = [_whole_lines(filesystem, path, earlier), *(_read(filesystem, each.path, each.size) for each in sections)]
+    _write_file(filesystem, path, chain.from_iterable(parts))
+    for file in files:
+        filesystem.delete_file(file)
+
+
+def _earlier_length(filesystem: fs.FileSystem, path: str) -> int:
+    """How long a file was before anything was appended to it. The first append notes that beside it."""
+    present, note = filesystem.get_file_info([path, "/.".join(path.rsplit("/", 1)) + ".earlier-bytes"])
+    if not note.is_file:
+        _write_file(filesystem, note.path, [b"%d" % (present.size or 0)])
+    with filesystem.open_input_file(note.path) as stream:
+        return int(stream.read())
+
+
+def _whole_lines(filesystem: fs.FileSystem, path: str, length: int) -> Iterator[bytes]:
+    chunk = b"\n"
+    for chunk in _read(filesystem, path, length):
+        yield chunk
+    yield b"" if chunk.endswith(b"\n") else b"\n"
+
+
+def _read(filesystem: fs.FileSystem, path: str, length: int) -> Iterator[bytes]:
     if length:
         with filesystem.open_input_file(path) as stream:
             for start in range(0, length, _COPY_BYTES):
                 yield stream.read_at(min(_COPY_BYTES, length - start), start)
-            if stream.read_at(1, length - 1) != b"\n":
-                yield b"\n"

@@ -5,10 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandfront.plans.limits import VOLUME_ITEMS
-from strandfront.plans.lineage import broadcast_if_small
+from strandfront.plans.limits import SECTION_BYTES
+from strandfront.plans.lineage import broadcast_if_small, checkpoint
+from strandfront.plans.ordering import previous, running, total_before
 from strandfront.plans.tasks import spread
-from strandfront.sinks.files import write_sorted_files
+from strandfront.sinks.files import section_at, write_files, write_sorted_files
 
 # Per form: the columns that identify a line, and the text before its first offset.
 TEXT_FORMS = {
@@ -18,39 +19,53 @@ TEXT_FORMS = {
     "map": (["kmer"], r"concat(kmer, '\t', kmer, ':', freq, ':[', file_name, '->')"),
 }
 
+_SEGMENT = ["kmer", "file_name", "page"]
+_BYTES_PER_OFFSET = 8
+
 
 def write_index_text(segments: DataFrame, folder: str, form: str, at_most: float = math.inf) -> None:
-    """Write one line per key. A key with more offsets than a line reader could load gets several lines.
+    """Write one line per key, however long. A line beyond one section gets a file that many tasks format.
 
-    ``at_most`` bounds the offsets in all, which for a small index spares the search for such keys.
+    ``at_most`` bounds the offsets in all, which for a small index spares the search for such lines.
     """
     key, opening = TEXT_FORMS[form]
-    longest = VOLUME_ITEMS(segments.sparkSession)
-    placed = segments.withColumn("line_no", F.lit(0))
+    longest = SECTION_BYTES(segments.sparkSession) // _BYTES_PER_OFFSET
     if at_most > longest:
-        needs = segments.groupBy(*key).agg(F.expr(f"ceil(sum(size(offsets)) / {longest}) AS n_lines"))
-        placed = segments.join(broadcast_if_small(needs.where("n_lines > 1")), key, "left").withColumn(
-            "line_no", F.expr("pmod(xxhash64(file_name, page), coalesce(n_lines, 1))")
-        )
-    line = [*key, "line_no"]
-    whole_line = f"PARTITION BY {', '.join(line)}"
+        totals = segments.groupBy(*key).agg(F.expr("sum(size(offsets)) AS freq"))
+        long_lines = broadcast_if_small(totals.where(f"freq > {longest}"))
+        _write_long_lines(segments.join(long_lines, key), folder, key, opening)
+        segments = segments.join(long_lines, key, "left_anti")
+
+    whole_line = f"PARTITION BY {', '.join(key)}"
     along_line = f"{whole_line} ORDER BY file_name, page"
+    placed = spread(segments, *key).selectExpr(
+        "*",
+        f"lag(file_name) OVER ({along_line}) AS file_before",
+        f"lead(page) OVER ({along_line}) IS NULL AS is_last",
+        f"sum(size(offsets)) OVER ({whole_line}) AS freq",
+    )
+    pieces = placed.sortWithinPartitions(*_SEGMENT).selectExpr(
+        "format_string('part-%05d', spark_partition_id()) AS path", "0 AS section", _piece(opening)
+    )
+    write_sorted_files(pieces, folder)
+
+
+def _write_long_lines(segments: DataFrame, folder: str, key: list[str], opening: str) -> None:
+    sizes = checkpoint(segments.selectExpr(*_SEGMENT, "size(offsets) AS n"))
+    places = running(sizes, key, ["file_name", "page"], earlier=total_before("n"), file_before=previous("file_name"))
+    placed = segments.join(broadcast_if_small(places), _SEGMENT).withColumn("is_last", F.expr("earlier + n = freq"))
+    pieces = placed.selectExpr(
+        f"concat('part-', sha1(concat_ws(':', {', '.join(key)}))) AS path",
+        section_at(segments, f"earlier * {_BYTES_PER_OFFSET}"),
+        "earlier",
+        _piece(opening),
+    )
+    write_files(pieces, folder, ["earlier"])
+
+
+def _piece(opening: str) -> str:
     lead_in = (
         f"CASE WHEN file_before IS NULL THEN {opening} "
         "WHEN file_before = file_name THEN ',' ELSE concat(';', file_name, '->') END"
     )
-    pieces = (
-        spread(placed, *line)
-        .selectExpr(
-            "*",
-            f"lag(file_name) OVER ({along_line}) AS file_before",
-            rf"IF(lead(page) OVER ({along_line}) IS NULL, '\n', '') AS ending",
-            f"sum(size(offsets)) OVER ({whole_line}) AS freq",
-        )
-        .sortWithinPartitions(*line, "file_name", "page")
-        .selectExpr(
-            "format_string('part-%05d', spark_partition_id()) AS path",
-            f"concat({lead_in}, array_join(offsets, ','), ending) AS text",
-        )
-    )
-    write_sorted_files(pieces, folder)
+    return rf"concat({lead_in}, array_join(offsets, ','), IF(is_last, '\n', '')) AS text"

@@ -1,6 +1,5 @@
 """Plain text files as tables of lines."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from strandfront.plans.ordering import across_blocks, total_before
 
 # Spark reports a path as a URI. ``url_decode`` would take its plus signs for blanks.
 _PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-_VOLUME = r"r'\.volume-([0-9]+)(?=(\.\w+)?\z)'"
 
 
 def original_name(segment: str) -> str:
@@ -30,14 +28,10 @@ def read_ordered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     are added, so no task has to read a whole file.
     """
     # Splitting at line feeds only keeps carriage returns in the text, where they can be counted.
-    lines = (
-        _scan(spark, paths, lineSep="\n")
-        .selectExpr(f"{_PATH} AS path", "_metadata.file_block_start AS start", "value")
-        .selectExpr(
-            f"regexp_replace(path, {_VOLUME}, '') AS file_path",
-            f"struct(coalesce(try_cast(regexp_extract(path, {_VOLUME}, 1) AS long), 0) AS volume, start) AS split",
-            r"explode(split(concat(value, '\n'), r'(?<=\r)(?!\n)')) AS ended",
-        )
+    lines = _scan(spark, paths, lineSep="\n").selectExpr(
+        f"{_PATH} AS file_path",
+        "_metadata.file_block_start AS split",
+        r"explode(split(concat(value, '\n'), r'(?<=\r)(?!\n)')) AS ended",
     )
     sizes = lines.groupBy("file_path", "split").agg(
         F.expr("count(*) AS lines"), F.expr("sum(octet_length(ended)) AS bytes")
@@ -68,9 +62,9 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def read_sequence_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """FASTA files as ``file_name``, ``byte_offset`` and ``line``. The name identifies a sequence."""
-    names = Counter(path.rpartition("/")[2] for path in _scan(spark, paths).inputFiles())
-    if repeated := sorted(name for name, count in names.items() if count > 1):
-        raise ValueError(f"several input files are named {repeated[0]}")
+    files = spark.read.load(list(map(str, paths)), "binaryFile", recursiveFileLookup=True)
+    for name, _ in files.groupBy(F.substring_index("path", "/", -1)).count().where("count > 1").take(1):
+        raise ValueError(f"several input files are named {name}")
     return read_ordered_lines(spark, paths).selectExpr(
         "substring_index(file_path, '/', -1) AS file_name", "byte_offset", "line"
     )

@@ -21,7 +21,7 @@ TINY_LIMITS = {
     limits.TILE_ROWS.key: 50,
     limits.BROADCAST_ROWS.key: 40,
     limits.BLOCK_SPAN.key: 128,
-    limits.VOLUME_ITEMS.key: 100,
+    limits.SECTION_BYTES.key: 400,
     "spark.sql.shuffle.partitions": 3,
 }
 

@@ -3,11 +3,15 @@
 import gzip
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from strandfront.plans.limits import settings
-from strandfront.plans.lineage import checkpoint_folder
-from strandfront.sinks.files import file_path, write_files
+from strandfront.plans.limits import BROADCAST_BYTES, settings
+from strandfront.plans.lineage import broadcast_if_small, checkpoint_folder
+from strandfront.plans.lookup import Lookup
+from strandfront.plans.sieve import sieved_join
+from strandfront.plans.sizes import Size
+from strandfront.sinks.files import file_path, section_at, write_files
 from strandfront.sinks.tables import StoredTable
 from strandfront.sources.text_files import read_ordered_lines
 from strandfront.storage import publishing
@@ -49,22 +53,46 @@ def test_merges_update_insert_and_delete_across_a_rewrite(spark, tmp_path, monke
 
 def test_names_from_the_data_stay_inside_the_folder(spark, tmp_path):
     names = spark.createDataFrame([(name,) for name in ["..", "a/b", "", "_x", "é +"]], "name string")
-    write_files(names.selectExpr(f"{file_path(names, 'name')} AS path", "name AS text"), tmp_path / "a %20#", [])
+    write_files(names.selectExpr(file_path("name"), "name AS text"), tmp_path / "a %20#", [])
     written = visible_files(tmp_path / "a %20#")
     assert written == {"%2E.": "..", "a%2Fb": "a/b", "%": "", "%5Fx": "_x", "%C3%A9 %2B": "é +"}
 
 
-def test_a_repeated_append_adds_its_text_once(spark, tmp_path):
+def test_an_append_keeps_foreign_text_and_replaces_its_own(spark, tmp_path):
     (tmp_path / "log").write_text("old")
-    for step, text in [(0, "a"), (1, "b"), (1, "b")]:
-        write_files(spark.sql(f"SELECT 'log' AS path, '{text}\\n' AS text"), tmp_path, [], append_as=step)
+    for text in ["b\n", "a\nb\n", "a\nb\n"]:
+        write_files(spark.sql(f"SELECT 'log' AS path, '{text}' AS text"), tmp_path, [], append=True)
     assert visible_files(tmp_path) == {"log": "old\na\nb\n"}
 
 
-def test_lines_keep_their_place_across_splits_and_volumes(spark, tmp_path):
+@pytest.mark.parametrize("compression", [None, "gzip", "bz2", "zstd"])
+def test_the_sections_of_many_tasks_become_one_file(spark, tmp_path, tiny_limits, compression):
+    numbers = spark.range(5000)
+    pieces = numbers.selectExpr("'long' AS path", section_at(numbers, "id"), "id", "concat(id, ',') AS text")
+    write_files(pieces, tmp_path, ["id"], compression=compression)
+    (file,) = tmp_path.iterdir()
+    assert pa.input_stream(file).read().decode() == "".join(f"{number}," for number in range(5000))
+
+
+def test_few_rows_are_not_broadcast_if_they_are_wide(spark):
+    wide = spark.range(3).selectExpr("id", "array(struct(repeat('x', 1000)), NULL) AS texts", "sequence(1, 100) AS n")
+    assert 3 * 1800 <= Size.of(wide).bytes <= 3 * 2000
+    for limit, is_small in [(10_000, True), (5000, False)]:
+        with settings(spark, {BROADCAST_BYTES.key: limit}):
+            plan = spark.range(9).join(broadcast_if_small(wide), "id")._jdf.queryExecution().executedPlan().toString()
+            assert ("Broadcast" in plan) == is_small
+            assert is_small or not Lookup(wide, ["id"]).whole
+
+
+def test_the_sieve_before_a_large_join_loses_no_match(spark, tiny_limits):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS key")
+    joined = sieved_join(rows, rows.where("id % 7 = 0").select("key"), "key")
+    assert sorted(row.id for row in joined.collect()) == list(range(0, 20_000, 7))
+
+
+def test_lines_keep_their_place_across_splits(spark, tmp_path):
     lines = [f"é{number}" * (number % 7) + ["\r\n", "\n", "x\r"][number % 3] for number in range(300)]
-    (tmp_path / "a +%41").write_bytes("".join(lines[:200]).encode())
-    (tmp_path / "a +%41.volume-00002").write_bytes("".join(lines[200:]).encode())
+    (tmp_path / "a +%41").write_bytes("".join(lines).encode())
     (tmp_path / "b.gz").write_bytes(gzip.compress(b"one\n\ntwo"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
         rows = sorted(tuples(read_ordered_lines(spark, [tmp_path])))
