@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandfront.jobs.daily import pending_days
+from strandfront.jobs.daily import days_of, stored_among, utc_day
 from strandfront.operators.skyline import skyline
+from strandfront.plans.lineage import store
 from strandfront.sinks.tables import StoredTable
 
 TRIAL_SCHEMA = "trial_id long, problem string, objectives array<double>, violation double"
@@ -15,18 +16,34 @@ class DailyArchive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(spark, folder, f"{TRIAL_SCHEMA}, entered_on date, left_on date", ["trial_id"])
+        self.applied = StoredTable(spark, f"{folder}/applied", "trial_id long")
 
     def merge(self, trials: DataFrame) -> None:
-        """Apply the days of ``logged_at`` that have not been applied yet. The trials must be well formed.
+        """Apply the trials that have not been applied yet, by the day of ``logged_at``. They must be well formed.
 
-        Dominance is transitive, so a day's trials need only meet the present members.
+        A day may come in parts, and however late. The days after it are then replayed from the archive alone,
+        since a trial that never entered it cannot matter any more.
         """
-        trial = self.table.schema.names[:-2]
-        for day, logged in pending_days(trials, "logged_at", self.table):
-            today = f"date_from_unix_date({day})"
-            members = self.table.read().where("left_on IS NULL")
-            newcomers = logged.selectExpr(*trial, f"{today} AS entered_on", "date(NULL) AS left_on")
-            best = skyline(members.unionByName(newcomers), ["problem"])
-            admitted = best.where(f"entered_on = {today}").dropDuplicates(["trial_id"])
-            retired = members.join(best, "trial_id", "left_anti").withColumn("left_on", F.expr(today))
-            self.table.merge(day, admitted.unionByName(retired))
+        unseen = trials.join(stored_among(self.applied, trials, "trial_id"), "trial_id", "left_anti")
+        unseen = store(unseen.selectExpr(*self.table.schema.names[:-2], utc_day("logged_at")), "day")
+        new_days = days_of(unseen)
+        if not new_days:
+            return
+        entries = self.table.read().selectExpr("unix_date(entered_on) AS day")
+        replayed, unrecorded_from = days_of(entries.where(f"day > {new_days[0]}")), new_days[0]
+        for day in sorted({*new_days, *replayed}):
+            self._apply(day, unseen.where(f"day = {day}").drop("day"))
+            if day >= max(replayed, default=day):
+                settled = unseen.where(F.col("day").between(unrecorded_from, day))
+                self.applied.append(self.applied.next_version(), settled)
+                unrecorded_from = day + 1
+
+    def _apply(self, day: int, logged: DataFrame) -> None:
+        """Dominance is transitive, so a day's trials need only meet the members of that day."""
+        today = f"date_from_unix_date({day})"
+        members = self.table.read().where(f"entered_on <= {today} AND (left_on IS NULL OR left_on > {today})")
+        newcomers = logged.selectExpr("*", f"{today} AS entered_on", "date(NULL) AS left_on")
+        best = skyline(members.unionByName(newcomers), ["problem"])
+        admitted = best.where(f"entered_on = {today} AND left_on IS NULL").dropDuplicates(["trial_id"])
+        retired = members.join(best, "trial_id", "left_anti").withColumn("left_on", F.expr(today))
+        self.table.merge(self.table.next_version(), admitted.unionByName(retired), deleted="entered_on <=> left_on")

@@ -1,24 +1,29 @@
 """Feeding a stored table one UTC day at a time."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strandfront.sinks.tables import StoredTable
 
 _DAY_SECONDS = 24 * 60 * 60
 
 
-def pending_days(rows: DataFrame, time_column: str, table: StoredTable) -> Iterator[tuple[int, DataFrame]]:
-    """The days, counted from 1970, that are not yet versions of ``table``, in order, with their rows.
+def utc_day(time_column: str) -> str:
+    """SQL for the column ``day``: the UTC day of a timestamp, counted from 1970."""
+    return f"int(floor(unix_seconds({time_column}) / {_DAY_SECONDS})) AS day"
+
+
+def days_of(rows: DataFrame) -> list[int]:
+    """The distinct values of ``day``, in order. The calendar bounds this list."""
+    return sorted(day for (day,) in rows.select("day").distinct().collect())
+
+
+def stored_among(table: StoredTable, rows: DataFrame, id_column: str) -> DataFrame:
+    """The rows of ``table`` within the range of the ids in ``rows``.
 
-    A day is applied once, so it must be complete when it is first offered.
+    Ids rise with time, so that range lets the scan skip nearly all stored files.
     """
-    applied = table.versions()
-    # The calendar bounds this list.
-    days = rows.selectExpr(f"floor(unix_seconds({time_column}) / {_DAY_SECONDS})").distinct().collect()
-    for day in sorted({day for (day,) in days} - set(applied)):
-        if applied and day < applied[-1]:
-            raise ValueError(f"day {day} lies before day {applied[-1]}, which has already been applied")
-        start, end = (f"timestamp_seconds({number * _DAY_SECONDS})" for number in (day, day + 1))
-        yield day, rows.where(f"{time_column} >= {start} AND {time_column} < {end}")
+    if not table.versions():
+        return table.read()
+    lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
+    return table.read().where(F.col(id_column).between(lowest, highest))

@@ -3,22 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandfront.jobs.daily import pending_days
-from strandfront.operators.windows import (
-    INSTANT_SCHEMA,
-    WINDOW_SCHEMA,
-    anchored_windows,
-    as_instants,
-    merge_instants,
-    unused_instants,
-)
+from strandfront.jobs.daily import days_of, stored_among, utc_day
+from strandfront.operators.windows import WINDOW_SCHEMA, anchored_windows, as_instants, unused_instants
 from strandfront.plans.groups import Groups, attach
-from strandfront.plans.lineage import checkpoint
+from strandfront.plans.lineage import checkpoint, store
 from strandfront.sinks.quarantine import QUARANTINE, fail_on_any, quarantine
 from strandfront.sinks.tables import StoredTable
 from strandfront.sources.traffic import classify_readings, segment_codes
 from strandfront.storage import publishing
 
+_READING = ("line_id", "tmc", "time_ms", "speed")
+_READING_SCHEMA = "line_id long, tmc string, time_ms long, speed int, day int"
+
 
 def write_windows(lines: DataFrame, output: str, strict: bool = False, true_mean: bool = False) -> DataFrame:
     """Write the lines ``tmc:end_ms<tab>tmc:start_ms:end_ms:avg_speed``, and return the windows.
@@ -54,41 +50,59 @@ class ReadingStore:
         """
         distinct = lines.groupBy("line_id", "received_at", "feed", "line").agg(F.expr("count(*) AS n_deliveries"))
         classified = checkpoint(classify_readings(distinct))
-        # Ids rise with receipt, so their range lets the scan skip nearly all stored files.
-        lowest, highest = classified.agg(F.min("line_id"), F.max("line_id")).first()
         for table, condition in ((self.readings, "status = 'ok'"), (self.rejected, "status != 'ok'")):
-            seen = table.read().where(F.col("line_id").between(lowest, highest))
+            seen = stored_among(table, classified, "line_id")
             table.append(table.next_version(), classified.where(condition).join(seen, "line_id", "left_anti"))
         self.report.replace(self.report.next_version(), classified.groupBy("status").count())
         return classified
 
 
 class WindowStore:
-    """Speed windows that stay right while readings arrive in daily loads, however late."""
+    """Speed windows that stay right while readings arrive in daily loads, however late.
+
+    Each step is one version of three tables: the ``readings`` that it applies, each segment's ``earliest`` time
+    among them, and last the changes to the ``windows``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.instants = StoredTable(spark, f"{folder}/instants", f"{INSTANT_SCHEMA}, day long")
+        self.readings = StoredTable(spark, f"{folder}/readings", f"{_READING_SCHEMA}, step long")
+        self.earliest = StoredTable(spark, f"{folder}/earliest", "tmc string, earliest long, step long")
         self.windows = StoredTable(spark, f"{folder}/windows", WINDOW_SCHEMA, ["tmc", "start_ms"])
 
     def load(self, lines: DataFrame) -> None:
-        """Apply the days of ``received_at`` that have not been applied yet."""
-        segments = Groups.of(segment_codes(lines).union(self.instants.read().select("tmc")), ["tmc"])
-        for day, received in pending_days(lines, "received_at", self.windows):
-            instants = merge_instants(as_instants(classify_readings(received).where("status = 'ok'")))
-            self.instants.append(day, instants.withColumn("day", F.lit(day)))
-            self.windows.merge(day, self._changes(day, segments), deleted="end_ms IS NULL")
-
-    def _changes(self, day: int, segments: Groups) -> DataFrame:
-        """Redo each segment from the last window that ends before its earliest reading of the day."""
-        instants = self.instants.read()
-        earliest = instants.where(f"day = {day}").groupBy("tmc").agg(F.expr("min(time_ms) AS earliest"))
+        """Apply the lines that have not been applied yet, one day of ``received_at`` at a time.
+
+        A day may come in parts, and however late. A line counts as often as any one load holds it.
+        """
+        for step in sorted(set(self.readings.versions()) - set(self.windows.versions())):
+            self._finish(step)
+        offered = classify_readings(lines).where("status = 'ok'").selectExpr(*_READING, utc_day("received_at"))
+        if self.readings.versions():
+            offered = offered.exceptAll(stored_among(self.readings, lines, "line_id").drop("step"))
+        unseen = store(offered, "day")
+        for day in days_of(unseen):
+            step = self.readings.next_version()
+            self.readings.append(step, unseen.where(f"day = {day}").withColumn("step", F.lit(step)))
+            self._finish(step)
+
+    def _finish(self, step: int) -> None:
+        """Redo each segment from the last window that ends before its earliest reading of the step."""
+        own = self.readings.read().where(f"step = {step}")
+        self.earliest.append(step, own.groupBy("tmc", "step").agg(F.expr("min(time_ms) AS earliest")))
+        times = F.expr(f"min(earliest) FILTER (WHERE step = {step}) AS news"), F.expr("min(earliest) AS first")
+        touched = self.earliest.read().groupBy("tmc").agg(*times).where("news IS NOT NULL")
         stored = self.windows.read()
         restarts = checkpoint(
-            earliest.join(stored, "tmc", "left")
-            .groupBy("tmc")
-            .agg(F.expr("max(end_ms) FILTER (WHERE end_ms < earliest) AS used_until"))
+            touched.join(stored, "tmc", "left")
+            .groupBy("tmc", "first")
+            .agg(F.expr("max(end_ms) FILTER (WHERE end_ms < news) AS used_until"))
         )
+        # A step's files hold about one day of readings, so this bound lets the scan skip the older ones.
+        since = restarts.selectExpr("min(coalesce(used_until, first))").first()[0]
+        instants = as_instants(self.readings.read().where(F.col("time_ms") >= since))
+        segments = Groups.of(instants, ["tmc"])
         unused = segments.pin(unused_instants(attach(instants, restarts, segments)))
         fresh = anchored_windows(unused, segments.remeasured(unused))
         superseded = stored.join(restarts, "tmc").where("used_until IS NULL OR end_ms > used_until")
-        return fresh.join(superseded.select(*self.windows.key), self.windows.key, "full")
+        changes = fresh.join(superseded.select(*self.windows.key), self.windows.key, "full")
+        self.windows.merge(step, changes, deleted="end_ms IS NULL")

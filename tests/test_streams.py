@@ -13,6 +13,7 @@ from strandfront.jobs.archives import DailyArchive
 from strandfront.jobs.traffic import WindowStore
 from strandfront.plans.limits import settings
 from strandfront.queries import counting_sql, sequences_sql, traffic_sql, trials_sql
+from strandfront.queries.inputs import screened
 from strandfront.sources.tables import SCHEMAS, read_table, stream_files
 from strandfront.streaming.counts import KmerCounts, WordCounts
 from strandfront.streaming.skyline import LiveSkyline
@@ -103,13 +104,13 @@ def test_a_late_reading_replaces_stored_windows(spark, tmp_path):
     store.load(lines(*first_day))
     assert minutes() == [(0, 5), (10, 16)]
     both_days = lines(*first_day, (2, 5), (2, 21))
-    with stopped_after("instants", store.windows.next_version() + 1):
+    with stopped_after("readings", store.windows.next_version()):
         store.load(both_days)
     assert minutes() == [(0, 5), (10, 16)]
     store.load(both_days)
     assert minutes() == [(0, 5), (5, 10), (16, 21)]
-    with pytest.raises(ValueError, match="already been applied"):
-        store.load(lines((1, 30)))
+    store.load(lines((1, 30), (2, 36)))
+    assert minutes() == [(0, 5), (5, 10), (16, 21), (30, 36)]
 
 
 def test_the_daily_archive_applies_no_day_twice(spark, tmp_path):
@@ -123,3 +124,27 @@ def test_the_daily_archive_applies_no_day_twice(spark, tmp_path):
     assert len(archive.table.versions()) == 2
     history = sorted(tuples(archive.table.read().select("trial_id", "entered_on", "left_on")))
     assert history == [(0, first, second), (1, first, None), (2, second, None)]
+
+
+def test_the_archive_is_the_same_when_days_come_in_parts_and_late(spark, awkward_tables, tmp_path):
+    trials = screened(spark, awkward_tables, "trials", "objectives", "violation")
+    archive = DailyArchive(spark, tmp_path)
+    archive.merge(trials.where("trial_id % 2 = 0"))
+    with stopped_after(tmp_path.name, archive.table.next_version() + 1):
+        archive.merge(trials.where("trial_id % 2 = 1"))
+    archive.merge(trials.where("trial_id % 2 = 1"))
+    versions = archive.table.versions()
+    archive.merge(trials)
+    assert archive.table.versions() == versions
+    columns, rows = run_sql(awkward_tables, trials_sql.SKYLINE_INCREMENTAL_MERGE)
+    assert_same_rows(tuples(archive.table.read().select(*columns)), rows)
+
+
+def test_the_windows_are_the_same_when_days_come_in_parts_and_late(spark, awkward_tables, tmp_path):
+    lines, store = read_table(spark, awkward_tables, "traffic_lines"), WindowStore(spark, tmp_path)
+    for part in (1, 0):
+        store.load(lines.where(f"line_id % 2 = {part}"))
+    versions = store.windows.versions()
+    store.load(lines)
+    assert store.windows.versions() == versions
+    assert_same_rows(tuples(store.windows.read()), run_sql(awkward_tables, traffic_sql.TRAFFIC_WINDOWS)[1])
