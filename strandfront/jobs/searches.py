@@ -1,19 +1,14 @@
 """Jobs that search for good designs and save every run's front as FUN and VAR files."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandfront.arguments import require_positive
 from strandfront.functions.formulas import KNOWN_PROBLEMS, Formulas
-from strandfront.jobs.studies import RUN_FOLDER, StudyFolder
-from strandfront.kernels.evolution import SOLVERS
-from strandfront.operators.evolution import Effort, evolve, starting_populations
+from strandfront.operators.evolution import Effort, evolve
 from strandfront.operators.generation import HAS_LIMITS, random_search
-from strandfront.operators.indicators import ReferenceFronts
-from strandfront.operators.runs import RUN
 from strandfront.operators.scoring import within_limits
 from strandfront.plans.lineage import checkpoint
 from strandfront.plans.ordering import numbered
@@ -24,6 +19,9 @@ from strandfront.storage import publishing
 
 # Runs are saved in waves of this many per task, which bounds the work that a stop can cost.
 _RUNS_PER_TASK = 256
+_FRONT_SCHEMA = (
+    "problem string, batch_id long, line_no long, variables array<double>, objectives array<double>, violation double"
+)
 
 
 def search_randomly(
@@ -47,66 +45,23 @@ def evolve_batches(
     problems: DataFrame,
     folder: str,
     effort: Effort = Effort(),
-    algorithm: str = "NSGAII",
     formulas: Mapping[str, Formulas] = KNOWN_PROBLEMS,
 ) -> DataFrame:
-    """Evolve each problem's batches of candidates as independent runs, skipping those already in ``folder``."""
-    keys = ["problem", "batch_id"]
-    solvable = _solvable(problems, formulas)
-    designs = within_limits(candidates.select(*keys, "candidate_id", "variables"), solvable)
-    starts = starting_populations(designs, keys, "candidate_id", formulas, effort.population)
-    runs = starts.join(solvable, "problem").withColumn("algorithm", F.lit(algorithm))
-    return _solve_missing(runs, keys, formulas, effort, folder, ["problem"])
+    """Evolve each problem's batches of candidates as independent runs, skipping those already in ``folder``.
 
-
-def run_study(
-    problems: DataFrame,
-    reference: ReferenceFronts,
-    folder: str,
-    runs: int,
-    effort: Effort = Effort(),
-    algorithms: Sequence[str] = tuple(SOLVERS),
-    formulas: Mapping[str, Formulas] = KNOWN_PROBLEMS,
-) -> DataFrame:
-    """Run every algorithm ``runs`` times on every problem that has formulas, and fill the study's folder.
-
-    A restart does only what is missing. Returns each run's indicators and the size of its front.
+    Returns the fronts of all these runs. Problems without limits, or without fitting formulas, have no runs.
     """
-    require_positive(runs=runs)
-    grid = (
-        _solvable(problems, formulas)
-        .withColumn("algorithm", F.explode(F.lit(list(algorithms))))
-        .selectExpr("*", f"explode(sequence(0L, {runs - 1}L, 1L)) AS run_no", "cast(array() AS array<double>) AS start")
-    )
-    fronts = _solve_missing(grid, list(RUN), formulas, effort, folder, RUN_FOLDER)
-    points = fronts.selectExpr(*RUN, f"{effort.evaluations}L AS evaluations", "line_no AS point_id", "objectives")
-    scores = StudyFolder(problems.sparkSession, folder).add_runs(points, reference, with_fronts=False)
-    return points.groupBy(*RUN).agg(F.expr("count(*) AS n_points")).join(scores, list(RUN))
-
-
-def _solvable(problems: DataFrame, formulas: Mapping[str, Formulas]) -> DataFrame:
+    run = ["problem", "batch_id"]
     widths = F.map_from_arrays(F.lit(list(formulas)), F.lit([each.n_variables for each in formulas.values()]))
-    fitting = problems.where(HAS_LIMITS).where(F.try_element_at(widths, "problem") == F.col("n_variables"))
-    return fitting.select("problem", "lower_limits", "upper_limits")
+    solvable = problems.where(HAS_LIMITS).where(F.try_element_at(widths, "problem") == F.col("n_variables"))
+    designs = within_limits(candidates.select(*run, "candidate_id", "variables"), solvable)
 
-
-def _solve_missing(
-    runs: DataFrame,
-    keys: list[str],
-    formulas: Mapping[str, Formulas],
-    effort: Effort,
-    folder: str,
-    subfolders: Sequence[str],
-) -> DataFrame:
-    """Evolve the runs that the folder's table lacks, and return all fronts. The last key numbers the files."""
-    solution = "line_no long, variables array<double>, objectives array<double>, violation double"
-    schema = f"{runs.select(*keys).schema.toNullable().toDDL()}, {solution}"
-    finished = StoredTable(runs.sparkSession, f"{folder}/_fronts", schema)
-    missing = checkpoint(runs.join(finished.read(), keys, "left_anti"))
-    waves = math.ceil(missing.count() / (_RUNS_PER_TASK * task_count(runs)))
+    finished = StoredTable(candidates.sparkSession, f"{folder}/_fronts", _FRONT_SCHEMA)
+    missing = checkpoint(designs.join(finished.read().select(*run).distinct(), run, "left_anti"))
+    waves = math.ceil(missing.select(*run).distinct().count() / (_RUNS_PER_TASK * task_count(missing)))
     for wave in range(waves):
-        due = missing.where(f"pmod(xxhash64({', '.join(keys)}), {waves}) = {wave}")
-        fronts = checkpoint(evolve(due, keys, formulas, effort))
-        write_fronts(fronts, folder, subfolders, keys[-1])
+        due = missing.where(F.pmod(F.xxhash64(*run), F.lit(waves)) == wave)
+        fronts = checkpoint(evolve(due, solvable, run, "candidate_id", formulas, effort))
+        write_fronts(fronts, folder, ["problem"], "batch_id")
         finished.append(finished.next_version(), fronts)
-    return finished.read().join(runs, keys, "left_semi")
+    return finished.read().join(designs.select(*run).distinct(), run, "left_semi")

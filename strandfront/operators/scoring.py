@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -64,6 +64,21 @@ def decode_binary_reals(designs: DataFrame, problems: DataFrame, bits: int = BIT
     )
 
 
+def bit_counts(designs: DataFrame, problems: DataFrame) -> DataFrame:
+    """The ``n_ones`` of every plain bit string, and minus that as its ``objective``.
+
+    ``is_best`` marks one design per problem, the lowest id among equals.
+    """
+    counts = (
+        designs.join(problems.where("encoding = 'binary'"), "problem")
+        .where(is_bit_string("bits", "n_variables"))
+        .selectExpr("candidate_id", "problem", f"{count_ones('bits')} AS n_ones")
+        .selectExpr("*", "-n_ones AS objective")
+    )
+    best = counts.groupBy("problem").agg(F.expr("min(struct(objective, candidate_id)).candidate_id AS best"))
+    return attach(counts, best, ["problem"]).selectExpr(*counts.columns, "candidate_id = best AS is_best")
+
+
 def tour_lengths(designs: DataFrame, problems: DataFrame) -> DataFrame:
     """The ``tour_length`` of every tour that visits each site once, with legs rounded to whole numbers.
 
@@ -85,9 +100,10 @@ def tour_lengths(designs: DataFrame, problems: DataFrame) -> DataFrame:
 def antenna_coverage(designs: DataFrame, problems: DataFrame) -> DataFrame:
     """Score plans, which have one bit per site, by the ``n_sites`` used and the terrain left uncovered."""
 
-    @F.pandas_udf(IntegerType())
-    def covered_cells(xs: pd.Series, ys: pd.Series) -> pd.Series:
-        return pd.Series(map(_covered_cells, xs, ys), dtype="int32")
+    @F.arrow_udf(IntegerType())
+    def covered_cells(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        antennas = (array.to_numpy() for array in (xs.value_parent_indices(), xs.flatten(), ys.flatten()))
+        return pa.array(_covered_cells(*antennas, len(xs)))
 
     limits = f"array({MOST_UNCOVERED_PCT} - uncovered_pct, {MOST_ANTENNAS} - n_sites) AS constraints"
     plans = (
@@ -102,25 +118,43 @@ def antenna_coverage(designs: DataFrame, problems: DataFrame) -> DataFrame:
     return _rolled_up(plans)
 
 
-def _covered_cells(xs: np.ndarray, ys: np.ndarray) -> int:
-    centres = np.column_stack([xs, ys])
-    corners = np.hstack([np.ceil(centres - ANTENNA_REACH), np.floor(centres + ANTENNA_REACH) + 1])
-    terrain = np.zeros((TERRAIN_SIDE, TERRAIN_SIDE), bool)
-    for left, top, right, bottom in corners.clip(0, TERRAIN_SIDE).astype(int).tolist():
-        terrain[left:right, top:bottom] = True
-    return np.count_nonzero(terrain)
+def formula_values(formulas: Mapping[str, Formulas], name: str) -> Column:
+    """The values of the formula ``name`` of a design's ``problem``, for ``variables`` of the right length."""
+    values = F.expr("cast(NULL AS array<double>)")
+    for problem, formula in formulas.items():
+        x = [F.expr(f"get(variables, {i})") for i in range(formula.n_variables)]
+        values = F.when(F.col("problem") == problem, F.array(*getattr(formula, name)(x, COLUMN_MATH))).otherwise(values)
+    return values
+
+
+def _covered_cells(plans: np.ndarray, xs: np.ndarray, ys: np.ndarray, count: int) -> np.ndarray:
+    """The cells that each of ``count`` plans covers, from the plan and the place of every antenna.
+
+    A word holds 64 cells of a column of the terrain. An antenna's mask is set in its first column and 31 before
+    its last, and five doublings then widen all masks at once to 32 columns.
+    """
+    margin = 2 * ANTENNA_REACH + 1
+    centres = np.stack([xs, ys]).clip(-ANTENNA_REACH - 1, TERRAIN_SIDE + ANTENNA_REACH)
+    (left, top), (right, bottom) = np.ceil(centres - ANTENNA_REACH), np.floor(centres + ANTENNA_REACH) + 1
+    low_bits = np.array([(1 << length) - 1 for length in range(65)], np.uint64)
+    covered = np.zeros(count, np.int32)
+    for first in range(0, TERRAIN_SIDE, 64):
+        start, end = ((edge.clip(0, TERRAIN_SIDE) - first).clip(0, 64).astype(int) for edge in (top, bottom))
+        words = np.zeros((TERRAIN_SIDE + 2 * margin, count), np.uint64)
+        for column in (left, right - 32):
+            np.bitwise_or.at(words, (column.astype(int) + margin, plans), low_bits[end] ^ low_bits[start])
+        for step in (1, 2, 4, 8, 16):
+            words[step:] |= words[:-step]
+        covered += np.bitwise_count(words[margin:-margin]).sum(axis=0, dtype=np.int32)
+    return covered
 
 
 def _apply(designs: DataFrame, formulas: Mapping[str, Formulas], name: str) -> DataFrame:
     """Add the list of values of the formula ``name``, and drop the designs to which none applies."""
-    values: Column = F.expr("cast(NULL AS array<double>)")
     applies = F.lit(False)
     for problem, formula in formulas.items():
-        x = [F.expr(f"get(variables, {i})") for i in range(formula.n_variables)]
-        fits = (F.col("problem") == problem) & F.expr(f"array_size(variables) = {formula.n_variables}")
-        values = F.when(fits, F.array(*getattr(formula, name)(x, COLUMN_MATH))).otherwise(values)
-        applies |= fits
-    return designs.where(applies).withColumn(name, values)
+        applies |= (F.col("problem") == problem) & F.expr(f"array_size(variables) = {formula.n_variables}")
+    return designs.where(applies).withColumn(name, formula_values(formulas, name))
 
 
 def _rolled_up(designs: DataFrame) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandfront.functions.dominance import constrained, sort_order
 from strandfront.functions.formulas import CONSTRAINED_PROBLEMS, KNOWN_PROBLEMS
-from strandfront.jobs.searches import evolve_batches, run_study, search_randomly
+from strandfront.jobs.searches import evolve_batches, search_randomly
 from strandfront.operators import breeding, generation, pairs, scoring
 from strandfront.operators.crowding import with_rank_and_crowding
 from strandfront.operators.evolution import Effort
 from strandfront.operators.skyline import skyline
 from strandfront.plans.groups import Groups
 from strandfront.plans.lineage import scratch_path
-from strandfront.queries.inputs import measured, reference_fronts
+from strandfront.queries.inputs import measured
 from strandfront.sources.tables import read_table
 
 _CANDIDATE = ("candidate_id", "problem")
@@ -43,6 +43,11 @@ def decode_binary_reals(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.decode_binary_reals(*_tables(spark, folder))
 
 
+def bit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of set bits of every bit-string design, with each problem's best marked."""
+    return scoring.bit_counts(*_tables(spark, folder))
+
+
 def hamming_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """How much every two bit strings of a batch differ, and whether that is enough to recombine them."""
     return pairs.hamming_pairs(read_table(spark, folder, "candidates"), ["batch_id"], "candidate_id")
@@ -106,14 +111,6 @@ def evolve_front(spark: SparkSession, folder: str, effort: Effort = Effort()) ->
     return fronts.selectExpr("batch_id", "int(line_no) AS point_no", "variables", *_TWO_OBJECTIVES)
 
 
-def study_run_solvers(
-    spark: SparkSession, folder: str, runs: int = 5, effort: Effort = Effort(evaluations=10_000)
-) -> DataFrame:
-    """Run every solver several times on every problem with known formulas, and score each run."""
-    problems = read_table(spark, folder, "problems")
-    return run_study(problems, reference_fronts(spark, folder), scratch_path(spark, "study"), runs, effort)
-
-
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "candidates"), read_table(spark, folder, "problems")
 

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 
 from strandfront.functions.formulas import KNOWN_PROBLEMS
-from strandfront.kernels.evolution import SOLVERS
 from strandfront.kernels.volume import union_volume
 from strandfront.operators import generation, sampling
 from strandfront.operators.evolution import Effort
@@ -186,8 +185,12 @@ def test_evolution_nearly_reaches_the_optimal_front(spark, awkward_tables):
             assert (row.f1, row.f2) == pytest.approx((row.variables[0], g * (1 - math.sqrt(row.variables[0] / g))))
 
 
-def test_every_solver_of_a_study_converges(spark, sample_tables):
-    rows = designs.study_run_solvers(spark, sample_tables, runs=1, effort=Effort(40, 10_000)).collect()
-    assert sorted(row[:3] for row in rows) == sorted(product(SOLVERS, KNOWN_PROBLEMS, [0]))
-    assert all(10 <= row.n_points <= 40 for row in rows)
-    assert {row.algorithm for row in rows if row.problem == "convex" and row.hv > 0.55} == set(SOLVERS)
+def test_a_batch_larger_than_the_population_is_scored_whole_within_the_budget(spark, awkward_tables):
+    def fronts(evaluations):
+        return designs.evolve_front(spark, awkward_tables, Effort(population=2, evaluations=evaluations))
+
+    given = grouped((row for row in table_rows(awkward_tables, "candidates") if row.problem == "convex"), "batch_id")
+    (batch,), designs_given = max(given.items(), key=lambda item: len(item[1]))
+    starts = [row.variables for row in designs_given]
+    assert all(row.variables in starts for row in fronts(3).collect() if row.batch_id == batch)
+    assert any(row.variables not in starts for row in however_split(spark, lambda: fronts(len(starts) + 10)))
