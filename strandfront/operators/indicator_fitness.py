@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 from strandfront.arguments import require_positive
 from strandfront.functions.dominance import CONSTRAINED
 from strandfront.functions.vectors import vector_sum
-from strandfront.kernels.fitness import indicator_terms, population_terms, volume_differences
-from strandfront.kernels.thinning import REFRESH_SHARE, remove_most_loaded, thin_by_load
+from strandfront.kernels.fitness import (
+    half_scaled,
+    indicator_terms,
+    largest_difference,
+    population_terms,
+    volume_differences,
+)
+from strandfront.kernels.survival import indicator_survivors
+from strandfront.kernels.thinning import REFRESH_SHARE, remove_most_loaded
 from strandfront.operators.extremes import with_limits
 from strandfront.plans.groups import Grouping, Groups, attach, shrink_groups
 from strandfront.plans.limits import TASK_ROWS, TILE_ROWS
@@ -53,22 +60,29 @@ def select_by_indicator(
     """Cut each group to ``keep`` rows by repeatedly removing the row of greatest fitness.
 
     The lowest id goes on ties. Fitness follows the remaining rows; scaling stays that of the whole group.
+    A group beyond one task shrinks in passes over the cluster until a task can finish it.
     """
     require_positive(keep=keep)
-    groups = Groups.of(rows, by, TILE_ROWS)
+    groups = Groups.of(rows, by)
 
     def thin(criteria, objectives):
         if len(objectives) <= keep:
             return np.ones(len(objectives), bool)
-        return thin_by_load(population_terms(criteria, objectives), keep)
+        scaled = half_scaled(objectives)
+        return indicator_survivors(criteria, scaled, largest_difference(scaled, criteria, scaled, criteria), keep)
+
+    def finish(scaled, criteria, largest):
+        return indicator_survivors(criteria, scaled, largest[0], keep)
 
     def removal_pass(rest: DataFrame, sizes: Groups) -> DataFrame:
         loaded = _with_fresh_loads(rest, sizes, id_column)
         return _without(loaded, _most_loaded(loaded, sizes, id_column, keep), sizes, id_column)
 
     def in_passes(large: DataFrame) -> DataFrame:
-        unloaded = _with_scale(large, groups, id_column, criteria).selectExpr("*", "0D AS _load", "1D AS _floor")
-        return shrink_groups(unloaded, groups.keys, keep, removal_pass).select(*large.columns)
+        scaled = _with_scale(large, Groups.of(large, groups, TILE_ROWS), id_column, criteria)
+        unloaded = scaled.selectExpr("*", "0D AS _load", "1D AS _floor")
+        shrunk = shrink_groups(unloaded, groups.keys, max(keep, groups.limit), removal_pass)
+        return filter_groups(shrunk, groups.keys, finish, [*_VECTORS, "_largest"], id_column).select(*large.columns)
 
     return groups.split(
         rows, lambda small: filter_groups(small, groups.keys, thin, [criteria, "objectives"], id_column), in_passes
@@ -79,7 +93,7 @@ def _with_scale(rows: DataFrame, groups: Groups, id_column: str, criteria: str)
     """Add ``_criteria``, the objectives ``_scaled`` to half the unit cube, and the ``_largest`` difference."""
 
     def largest(a, a_criteria, b, b_criteria):
-        return ([np.abs(volume_differences(a, a_criteria, b, b_criteria)).max()],) if len(b) else None
+        return ([largest_difference(a, a_criteria, b, b_criteria)],) if len(b) else None
 
     keys = groups.keys
     share = "try_divide(_x / 2 - _low[_i] / 2, _high[_i] / 2 - _low[_i] / 2)"

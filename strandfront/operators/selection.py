@@ -1,6 +1,6 @@
 """Choosing the solutions of a population that are worth keeping."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandfront.arguments import require_positive
@@ -11,9 +11,8 @@ from strandfront.operators.crowding import with_rank_and_crowding
 from strandfront.operators.ranking import with_front_rank
 from strandfront.operators.strength import with_strength_fitness
 from strandfront.operators.thinning import thin_crowded, thin_dense
-from strandfront.plans.groups import Grouping, Groups
-from strandfront.plans.limits import TILE_ROWS
-from strandfront.plans.lineage import as_join_side, checkpoint
+from strandfront.plans.groups import Grouping, Groups, keys_of
+from strandfront.plans.lineage import broadcast_if_small, checkpoint
 from strandfront.plans.ordering import Order, across_blocks, first_rows, numbered, total_before
 from strandfront.plans.tasks import extend_groups
 
@@ -36,6 +35,22 @@ def select_worst(rows: DataFrame, by: Grouping, id_column: str, order: Order, ke
     return select_best(rows, by, id_column, [F.desc(column) for column in order], keep)
 
 
+def best_and_worst(rows: DataFrame, by: Grouping, id_column: str, **orders: Order) -> DataFrame:
+    """Per group and named ``ordering``, the ``best_id`` and the ``worst_id``; ties go to the lower id in both.
+
+    The orders must be ascending. All of them are settled in one aggregation.
+    """
+    own_id = F.col(id_column)
+
+    def ends(name: str, order: Order) -> Column:
+        best = F.min_by(own_id, F.struct(*order, own_id))
+        worst = F.max_by(own_id, F.struct(*order, F.bitwise_not(own_id)))
+        return F.struct(F.lit(name).alias("ordering"), best.alias("best_id"), worst.alias("worst_id"))
+
+    found = rows.groupBy(*keys_of(by)).agg(F.array(*(ends(*named) for named in orders.items())).alias("_ends"))
+    return found.select(*keys_of(by), F.inline("_ends"))
+
+
 def select_by_rank_and_crowding(
     rows: DataFrame, by: Grouping, id_column: str, keep: int, criteria: str = CONSTRAINED
 ) -> DataFrame:
@@ -79,7 +94,7 @@ def select_by_strength(
 ) -> DataFrame:
     """Keep the rows of least strength fitness; if too many are undominated, thin their densest regions."""
     require_positive(keep=keep)
-    groups = Groups.of(rows, by, TILE_ROWS)
+    groups = Groups.of(rows, by)
     keys = list(groups.keys)
 
     def at_once(small: DataFrame) -> DataFrame:
@@ -123,11 +138,10 @@ def select_diverse(
         picks = first_rows(scored, groups, ["fitness", id_column], best, "pick_no")
         picks = checkpoint(picks.selectExpr(*large.columns, "int(pick_no)", "0D AS separation"))
         separation = f"array_min(transform(_picks, _pick -> {distance('variables', '_pick.variables')}))"
-        most_picks = groups.n_oversized * (best + farthest)
         for number in range(best + 1, best + farthest + 1):
             so_far = picks.groupBy(*keys).agg(F.expr(f"collect_list(struct({id_column}, variables)) AS _picks"))
             unpicked = (
-                large.join(as_join_side(so_far, most_picks), keys)
+                large.join(broadcast_if_small(so_far), keys)
                 .where(f"NOT array_contains(_picks.{id_column}, {id_column})")
                 .selectExpr(*large.columns, f"{number} AS pick_no", f"{separation} AS separation")
             )

@@ -59,7 +59,8 @@ def thin_dense(rows: DataFrame, by: Grouping, id_column: str, keep: int) -> Data
         shortlist = max(2, min(TASK_ROWS(spark), tile * tile // depth))
         return _distance_pass(rest, groups, id_column, keep, depth, shortlist)
 
-    shrunk = shrink_groups(_without_spare_copies(rows, keys, id_column, keep), keys, max(keep, tile), densest_pass)
+    distinct = _without_spare_copies(rows, keys, id_column, keep)
+    shrunk = shrink_groups(distinct, keys, max(keep, TASK_ROWS(spark)), densest_pass)
     return filter_groups(shrunk, keys, lambda points: thin_by_distances(points, keep), ["objectives"], id_column)
 
 

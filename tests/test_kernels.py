@@ -98,5 +98,16 @@ def test_evenly_spaced_points_are_told_apart_by_their_farthest_neighbours():
 @pytest.mark.parametrize("shape", ["cloud", "surface", "diagonal", "copies"])
 def test_subtracting_terms_does_not_lose_the_small_ones(shape):
     points = points_of(shape, 90, 2)
-    kept = np.flatnonzero(thinning.thin_by_load(fitness.population_terms(points, points), 4))
+    terms = fitness.population_terms(points, points)
+    kept = np.flatnonzero(thinning.thin_by_load(lambda *sides: terms[np.ix_(*sides)], 90, 4))
     assert kept.tolist() == [row.id for row in brute_force.select_by_indicator(rows_of(points), 4)]
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_ties_of_any_depth_are_settled_as_by_comparing_whole_lists(seed):
+    rng = np.random.default_rng(seed)
+    lattice = np.indices([[70], [9, 8], [4, 4, 4]][seed % 3]).reshape(seed % 3 + 1, -1).T
+    points = rng.permutation(np.column_stack([lattice, -lattice.sum(axis=1)]))[seed // 3 * 3 :].astype(float)
+    expected = sorted(row.id for row in brute_force.select_by_strength(rows_of(points), 5))
+    assert np.flatnonzero(thinning.thin_by_distances(points, 5)).tolist() == expected
+    assert np.flatnonzero(thinning.remove_tied(points, np.zeros(len(points)), len(points) - 5)).tolist() == expected
