@@ -49,16 +49,37 @@ def halve(points: np.ndarray, axes: Iterable[int]) -> tuple[int, float] | None:
     return None
 
 
+class _Quantiles:
+    """Where points lie among all others on each axis, as binary fractions."""
+
+    def __init__(self, points: np.ndarray):
+        self.values = np.sort(points, axis=0).T
+        self.steps = np.array([(values.searchsorted(values) << 32) // len(points) for values in self.values])
+        self.places = np.take_along_axis(self.steps, points.argsort(axis=0).argsort(axis=0).T, axis=1)
+
+    def coarsest_cut(self, rows: np.ndarray) -> tuple[int, float] | None:
+        """The axis and value of the roundest quantile that parts the rows."""
+        lowest, highest = self.places[:, rows].min(axis=1), self.places[:, rows].max(axis=1)
+        digits = np.frexp(lowest ^ highest)[1]
+        axis = digits.argmax()
+        if not digits[axis]:
+            return None
+        step = highest[axis] >> digits[axis] - 1 << digits[axis] - 1
+        return axis, self.values[axis, self.steps[axis].searchsorted(step)]
+
+
 class KdTree:
     """A k-d tree as arrays of nodes in preorder.
 
     Points below ``cut`` on ``axis`` go to the next node, the others to node ``link``. A leaf has axis
     -1, and its link is its place in ``leaves``, the lists of row numbers. Axes take turns, unless the
-    tree is ``compact`` and always cuts the widest.
+    tree is ``compact`` and always cuts the widest. An ``aligned`` tree cuts at the halves, quarters and so on
+    of all points rather than of the node's, so that neighbouring leaves share their cuts as in a grid.
     """
 
-    def __init__(self, points: np.ndarray, leaf_size: int = BOX_POINTS, compact: bool = False):
+    def __init__(self, points: np.ndarray, leaf_size: int = BOX_POINTS, compact: bool = False, aligned: bool = False):
         self.width = points.shape[1]
+        quantiles = _Quantiles(points) if aligned else None
         self.leaves = []
         nodes = []
         waiting = [(np.arange(len(points)), 0, None)]
@@ -67,7 +88,9 @@ class KdTree:
             if parent is not None:
                 parent[2] = len(nodes)
             split = None
-            if len(rows) > leaf_size:
+            if len(rows) > leaf_size and aligned:
+                split = quantiles.coarsest_cut(rows)
+            elif len(rows) > leaf_size:
                 own = points[rows]
                 axes = np.argsort(-np.ptp(own, axis=0)) if compact else np.roll(np.arange(self.width), -turn)
                 split = halve(own, axes)

@@ -1,7 +1,9 @@
 """Sorting groups into successive non-dominated fronts."""
 
+from dataclasses import replace
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strandfront.functions.dominance import CONSTRAINED, marks_infeasible
@@ -9,7 +11,8 @@ from strandfront.kernels.dominance import fold_below, front_ranks, outer_layers
 from strandfront.kernels.space import Arrays, shadows
 from strandfront.plans.cells import Cells, join_on_point
 from strandfront.plans.groups import Grouping, Groups, attach
-from strandfront.plans.lineage import broadcast_if_small, scratch_path
+from strandfront.plans.limits import TASK_ROWS
+from strandfront.plans.lineage import broadcast_if_small, scratch_path, store
 from strandfront.plans.ordering import numbered
 from strandfront.plans.tasks import extend_groups, reduce_groups
 from strandfront.storage import exists
@@ -53,23 +56,25 @@ class _Waves:
     def __init__(self, vectors: DataFrame, groups: Groups):
         self.spark, self.cell = vectors.sparkSession, [*groups.keys, "_cell"]
         self.path = scratch_path(self.spark, "ranks")
-        self.cells = Cells.of(vectors, groups)
+        self.cells = Cells.of(vectors, groups, aligned=True)
         self.unranked = self.cells.points.withColumn("front_rank", F.lit(_UNRANKED).cast("long"))
         regions = self.cells.regions
         self.schedule = broadcast_if_small(
             reduce_groups(regions, groups.keys, _schedule, ["_cell", "_low", "_high"], "_cell long, _wave long")
         )
+        self.n_waves = (self.schedule.agg(F.max("_wave")).first()[0] or 0) + 1
+        self.n_received = np.zeros(self.n_waves, np.int64)
 
     def ranks(self) -> DataFrame:
         self._post(self.unranked)
-        last_wave = self.schedule.agg(F.max("_wave")).first()[0] or 0
-        for wave in range(last_wave + 1):
+        copies = store(self.cells.region_copies().join(self.schedule, self.cell), "_wave")
+        for wave in range(self.n_waves):
             rows = self._fetch(wave)
-            due = self.schedule.where(f"_wave = {wave}").select(*self.cell)
-            own = rows.where(f"front_rank = {_UNRANKED}")
-            received = self._condensed(self.cells.only(due, own), rows.where(f"front_rank != {_UNRANKED}"))
-            senders = self.cells.only(due, own.unionByName(received))
-            self._post(senders.send(_rank_cell, ["_point", "front_rank"], _RANKED))
+            if self.n_received[wave] > TASK_ROWS(self.spark):
+                own, received = rows.where(f"front_rank = {_UNRANKED}"), rows.where(f"front_rank != {_UNRANKED}")
+                rows = own.unionByName(self._condensed(replace(self.cells, points=own), received))
+            senders, due = replace(self.cells, points=rows), copies.where(f"_wave = {wave}")
+            self._post(senders.send(_rank_cell, ["_point", "front_rank"], _RANKED, due))
         return self._fetch(_RESULTS).drop("_cell")
 
     def _condensed(self, cells: Cells, received: DataFrame) -> DataFrame:
@@ -86,9 +91,13 @@ class _Waves:
         return Groups.of(received, self.cell).split(received, lambda small: small, per_point)
 
     def _post(self, rows: DataFrame) -> None:
+        """File rows under the wave of their cell, and count on the way how many ranked ones each wave gets."""
         # The results, and the only cell of a group too small for a tree, are not on the schedule.
         addressed = rows.join(self.schedule, self.cell, "left").withColumn("_wave", F.expr("coalesce(_wave, _cell)"))
-        addressed.write.parquet(self.path, mode="append", partitionBy="_wave")
+        counts = ", ".join(f"count_if(_wave = {wave} AND front_rank != {_UNRANKED})" for wave in range(self.n_waves))
+        counted = addressed.observe(posted := Observation(), F.expr(f"array({counts}) AS counts"))
+        counted.write.parquet(self.path, mode="append", partitionBy="_wave")
+        self.n_received += posted.get.get("counts", 0)
 
     def _fetch(self, wave: int) -> DataFrame:
         folder = f"{self.path}/_wave={wave}"

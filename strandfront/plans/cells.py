@@ -11,7 +11,7 @@ copies of the region list together smaller than the data.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -41,33 +41,34 @@ class Cells:
     keys: list[str]
     points: DataFrame
     regions: DataFrame
-    selection: DataFrame | None = None
 
     @classmethod
-    def of(cls, points: DataFrame, groups: Groups, compact: bool = False) -> Cells:
+    def of(cls, points: DataFrame, groups: Groups, **shape: bool) -> Cells:
         """Partition rows of the group keys, the vector ``_point`` and any further numeric columns.
 
-        A vector may repeat only a bounded number of times, since its copies share a cell. ``compact`` asks
-        for cells that are short in every direction, as distance searches need.
+        A vector may repeat only a bounded number of times, since its copies share a cell. ``shape`` takes the
+        options of ``KdTree``: distance searches need ``compact`` cells, and fewer ``aligned`` ones depend on another.
         """
         keys = list(groups.keys)
         cell_rows = f"greatest({groups.limit}, 8 * sqrt(_rows))"
         sized = groups.sized(points).selectExpr(
             "*", f"{cell_rows} AS _cell_rows", f"ceil(_rows / {cell_rows}) AS _packs"
         )
-        trees = _grow_trees(sized, keys, min(SAMPLES_PER_CELL, groups.limit), compact)
+        trees = _grow_trees(sized, keys, min(SAMPLES_PER_CELL, groups.limit), shape)
         regions = trees.where("_axis < 0").selectExpr(*keys, "_link AS _cell", "_low", "_high", "_cells")
         return cls(keys, checkpoint(_route(sized, trees, keys, points.drop(*keys))), regions)
 
-    def only(self, cells: DataFrame, points: DataFrame) -> Cells:
-        """Just the listed ``cells``, with the given rows as their points. They still see all regions."""
-        return replace(self, points=points, selection=cells)
+    def region_copies(self) -> DataFrame:
+        """For every ``_cell``, all regions of its group, each numbered by ``_region``."""
+        regions = self.regions.withColumnRenamed("_cell", "_region")
+        return regions.withColumn("_cell", F.expr("explode(sequence(0L, _cells - 1))"))
 
-    def send(self, kernel: Kernel, inputs: Sequence[str], message: str) -> DataFrame:
+    def send(self, kernel: Kernel, inputs: Sequence[str], message: str, copies: DataFrame | None = None) -> DataFrame:
         """Let every cell address rows to cells; in the result ``_cell`` is the addressee.
 
         ``kernel(cell, low, high, *inputs)`` gets its own number and the corners of all regions by
-        cell number. It returns the addressees, then the columns of the DDL ``message``.
+        cell number. It returns the addressees, then the columns of the DDL ``message``. A caller that
+        holds the ``region_copies`` of the sending cells can pass them.
         """
 
         def address(cell, point, *arrays):
@@ -79,11 +80,7 @@ class Cells:
             order = np.argsort(region)
             return kernel(cell[0], low[order], high[order], *values)
 
-        regions = self.regions.withColumnRenamed("_cell", "_region")
-        if self.selection is None:
-            copies = regions.withColumn("_cell", F.expr("explode(sequence(0L, _cells - 1))"))
-        else:
-            copies = regions.join(self.selection, self.keys)
+        copies = self.region_copies() if copies is None else copies
         both_inputs = ["_cell", "_point", *inputs], ["_region", "_low", "_high"]
         sent = reduce_cogroups(self.points, copies, [*self.keys, "_cell"], address, both_inputs, f"_to long, {message}")
         return sent.drop("_cell").withColumnRenamed("_to", "_cell")
@@ -114,11 +111,11 @@ def join_on_point(rows: DataFrame, results: DataFrame, keys: Sequence[str], how:
     return left.join(right.hint("merge"), ["_hash", *keys, "_point"], how).drop("_hash")
 
 
-def _grow_trees(sized: DataFrame, keys: list[str], samples_per_cell: int, compact: bool) -> DataFrame:
+def _grow_trees(sized: DataFrame, keys: list[str], samples_per_cell: int, shape: dict[str, bool]) -> DataFrame:
     """One row per node of each group's tree."""
 
     def grow(sample, packs):
-        tree = KdTree(sample, samples_per_cell, compact)
+        tree = KdTree(sample, samples_per_cell, **shape)
         nodes = len(tree.axis)
         counts = np.full(nodes, len(tree.leaves)), np.full(nodes, packs[0])
         return np.arange(nodes), tree.axis, tree.cut, tree.link, *tree.regions(), *counts

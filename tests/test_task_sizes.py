@@ -2,12 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from strandfront.functions.vectors import vector_sum
+from strandfront.operators.archives import margin_archive
 from strandfront.operators.duplicates import near_duplicates
 from strandfront.operators.hypervolume import hypervolume
-from strandfront.operators.indicator_fitness import with_indicator_fitness
+from strandfront.operators.indicator_fitness import select_by_indicator, with_indicator_fitness
 from strandfront.operators.neighbors import with_neighbors
 from strandfront.operators.ranking import with_front_rank
+from strandfront.operators.selection import select_by_stepwise_crowding, select_by_strength
 from strandfront.operators.skyline import skyline
 from strandfront.operators.strength import with_dominator_weight
 from strandfront.operators.windows import anchored_windows, as_instants
@@ -17,14 +21,31 @@ from strandfront.plans.limits import TASK_ROWS, TILE_ROWS, settings
 GROUP_ROWS, LIMIT = 6000, 500
 FAMILY = ["family"]
 
+
+def with_variables(rows):
+    return rows.withColumn("variables", F.col("objectives"))
+
+
+def on_a_simplex(rows, width):
+    """The same rows as a front of more objectives, in which no point dominates another."""
+    shares = f"transform(sequence(1, {width}), axis -> 1D + pmod(xxhash64(objectives, axis), 16))"
+    return rows.withColumn("objectives", F.expr(f"transform({shares}, share -> share / {vector_sum(shares)})"))
+
+
 OPERATORS = {
     "skyline": lambda rows: skyline(rows, FAMILY),
     "ranks": lambda rows: with_front_rank(rows, FAMILY),
     "neighbors": lambda rows: with_neighbors(rows, FAMILY, "id", 5),
     "dominators": lambda rows: with_dominator_weight(rows, FAMILY, "objectives", "1", "n"),
     "hypervolume": lambda rows: hypervolume(rows, FAMILY),
+    "hypervolume in 3": lambda rows: hypervolume(on_a_simplex(rows, 3), FAMILY),
+    "hypervolume in 5": lambda rows: hypervolume(on_a_simplex(rows, 5), FAMILY),
+    "by crowding": lambda rows: select_by_stepwise_crowding(rows.where("id < 2500"), FAMILY, "id", 20),
+    "by distances": lambda rows: select_by_strength(rows.where("id < 2500"), FAMILY, "id", 1200),
+    "by indicator": lambda rows: select_by_indicator(rows.where("id < 1600"), FAMILY, "id", 1450),
+    "margin archive": lambda rows: margin_archive(with_variables(rows.where("id < 1600")), FAMILY, "id"),
     "indicator": lambda rows: with_indicator_fitness(rows, FAMILY, "id"),
-    "duplicates": lambda rows: near_duplicates(rows.withColumnRenamed("objectives", "variables"), FAMILY, "id"),
+    "duplicates": lambda rows: near_duplicates(with_variables(rows), FAMILY, "id"),
     "windows": lambda rows: anchored_windows(
         as_instants(rows.selectExpr("'hot' AS tmc", "bigint(objectives[0] * 1e8) AS time_ms", "1 AS speed"))
     ),
