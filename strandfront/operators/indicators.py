@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandfront.functions.vectors import distance, scaled
-from strandfront.kernels.neighbors import least_worst, nearest
+from strandfront.kernels.indicators import indicator_values, nearest_gaps
+from strandfront.kernels.neighbors import least_worst
 from strandfront.operators.extremes import objective_limits
 from strandfront.operators.hypervolume import hypervolume
 from strandfront.operators.neighbors import nearest_members, with_neighbors
@@ -23,6 +24,7 @@ from strandfront.plans.lineage import broadcast_if_small
 from strandfront.plans.lookup import Lookup
 from strandfront.plans.ordering import previous, running
 
+_HAS_CONSTANT = "array_contains(zip_with(_low, _high, (_a, _b) -> _a = _b), true)"
 _SIGNS = "transform(objectives, _x -> int(signum(_x)))"
 
 
@@ -39,7 +41,7 @@ class ReferenceFronts:
     @cached_property
     def usable_limits(self) -> DataFrame:
         """The limits of the problems whose reference has a range in every objective."""
-        return self.limits.where("NOT array_contains(zip_with(_low, _high, (_a, _b) -> _a = _b), true)")
+        return self.limits.where(f"NOT {_HAS_CONSTANT}")
 
     @cached_property
     def plain(self) -> Lookup:
@@ -56,13 +58,9 @@ class ReferenceFronts:
 
     def unusable(self, rows: DataFrame) -> DataFrame:
         """The problems among ``rows`` whose points cannot be scaled, with the ``reason``."""
-        return (
-            rows.select("problem")
-            .distinct()
-            .join(self.usable_limits, "problem", "left_anti")
-            .join(self.limits, "problem", "left")
-            .selectExpr("problem", "IF(_low IS NULL, 'no_points', 'constant_objective') AS reason")
-        )
+        problems = rows.select("problem").distinct().join(objective_limits(self.points, ["problem"]), "problem", "left")
+        reason = "IF(_low IS NULL, 'no_points', 'constant_objective') AS reason"
+        return problems.where(f"_low IS NULL OR {_HAS_CONSTANT}").selectExpr("problem", reason)
 
 
 def normalized_objectives(points: DataFrame, reference: ReferenceFronts) -> DataFrame:
@@ -159,7 +157,7 @@ def generalized_spread(points: DataFrame, reference: ReferenceFronts, by: Groupi
         .groupBy("problem", "axis")
         .agg(F.expr("max_by(objectives, struct(reverse(slice(objectives, 1, axis)), ref_id)) AS objectives"))
     )
-    offsets = _fold_gaps(on_scale, groups, Lookup(extremes, ["problem"]), _gaps, "sum")
+    offsets = _fold_gaps(on_scale, groups, Lookup(extremes, ["problem"]), nearest_gaps, "sum")
     gaps = with_neighbors(on_scale, groups, "point_id", 1, apart=True).selectExpr(
         *groups.keys, "get(neighbor_distances, 0) AS gap"
     )
@@ -183,21 +181,33 @@ INDICATORS = {
 def score_fronts(
     points: DataFrame, reference: ReferenceFronts, by: Grouping, names: Sequence[str] = tuple(INDICATORS)
 ) -> DataFrame:
-    """One row per front, with a lower-case column for each of the ``INDICATORS``; null where undefined."""
+    """One row per front, with a lower-case column for each of the ``INDICATORS``; null where undefined.
+
+    Fronts that fit a tile are shuffled once and get all their indicators together.
+    """
     if unknown := set(names) - set(INDICATORS):
         raise ValueError(f"unknown indicators {sorted(unknown)}; choose from {', '.join(INDICATORS)}")
     groups = Groups.of(points, by, TILE_ROWS)
-    keys = list(groups.keys)
-    scores = (INDICATORS[name](points, reference, groups).select(*keys, name.lower()) for name in names)
-    return reduce(lambda table, score: table.join(score, keys, "left"), scores, points.select(*keys).distinct())
+    keys, columns = list(groups.keys), [name.lower() for name in names]
+
+    def measure(front, ref_ids=None, others=None):
+        values = [np.nan] * len(names) if others is None else indicator_values(front, others, names)
+        return tuple([value] for value in values)
+
+    def together(small: DataFrame) -> DataFrame:
+        returns = ", ".join(f"{column} double" for column in columns)
+        values = reference.plain.meet_groups(small, keys, measure, ["objectives"], returns, also_alone=True)
+        return values.selectExpr(*keys, *(f"nanvl({column}, NULL) AS {column}" for column in columns))
 
+    def one_by_one(large: DataFrame) -> DataFrame:
+        scores = (INDICATORS[name](large, reference, groups).select(*keys, name.lower()) for name in names)
+        return reduce(lambda table, score: table.join(score, keys, "left"), scores, large.select(*keys).distinct())
 
-def _gaps(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return nearest(queries, others, 1)[1][:, 0]
+    return groups.split(points, together, one_by_one) if reference.plain.whole else one_by_one(points)
 
 
 def _squared_gaps(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return _gaps(queries, others) ** 2
+    return nearest_gaps(queries, others) ** 2
 
 
 def _fold_gaps(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strandfront.functions.text import decimal_number, decimal_numbers, evaluated_once
 from strandfront.functions.vectors import is_finite, is_finite_vector
+from strandfront.operators.skyline import skyline
 from strandfront.sources.text_files import original_name, read_ordered_lines
 from strandfront.storage import qualified
 
@@ -42,23 +43,22 @@ def indicator_values(lines: DataFrame) -> DataFrame:
     return indicator_lines(lines).where("value IS NOT NULL").select(*SAMPLE, "value")
 
 
+def front_lines(lines: DataFrame, problems: DataFrame) -> DataFrame:
+    """The ``objectives`` in the files ``FUN.<run>``: the lines with one finite number per objective of the problem."""
+    fronts = _vector_lines(lines.where("contains(file_path, '/FUN.')"), problems).where("valid AND is_front")
+    return fronts.selectExpr("*", "try_cast(run AS long) AS run_no", "parsed AS objectives")
+
+
 def parse_fronts(lines: DataFrame, problems: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The solutions in the files ``FUN.<run>`` and ``VAR.<run>``, and the lines rejected from either.
 
     A line must hold one finite number per objective or variable of its problem. A solution's
     ``variables`` are null if the matching line is missing or rejected.
     """
-    vectors = (
-        _with_names(lines, _VECTOR_FILE, decimal_numbers("line"))
-        .selectExpr("*", "substr(file, 5) AS run", "startswith(file, 'FUN') AS is_front")
-        .join(problems.select("problem", "n_objectives", "n_variables"), "problem", "left")
-        .withColumn("valid", F.expr(is_finite_vector("parsed", "IF(is_front, n_objectives, n_variables)")))
-    )
-    folder = ["study", "algorithm", "problem"]
+    vectors, folder = _vector_lines(lines, problems), ["study", "algorithm", "problem"]
     variables = vectors.where("valid AND NOT is_front").selectExpr(*folder, "run", "line_no", "parsed AS variables")
     solutions = (
-        vectors.where("valid AND is_front")
-        .selectExpr("*", "try_cast(run AS long) AS run_no", "parsed AS objectives")
+        front_lines(lines, problems)
         .join(variables, [*folder, "run", "line_no"], "left")
         .select("file_path", "line_no", *folder, "run_no", "objectives", "variables")
     )
@@ -66,16 +66,25 @@ def parse_fronts(lines: DataFrame, problems: DataFrame) -> tuple[DataFrame, Data
     return solutions, vectors.where("NOT valid").selectExpr(*lines.columns, reason)
 
 
+def read_reference_front(spark: SparkSession, path: str, length: int, undominated: bool = False) -> DataFrame:
+    """``ref_id`` and ``objectives`` of the points in a file, under the empty ``problem``; all, or the undominated."""
+    vectors = read_vector_files(spark, [path], length)
+    points = vectors.selectExpr("'' AS problem", "line_no AS ref_id", "vector AS objectives")
+    return skyline(points, ["problem"], "objectives") if undominated else points
+
+
 def read_vector_files(spark: SparkSession, paths: Sequence[str], length: int) -> DataFrame:
     """``file_path``, ``line_no`` and ``vector`` of the lines with ``length`` finite numbers.
 
     This is the form of front files, reference fronts and files of preference vectors.
     """
-    return (
-        read_ordered_lines(spark, paths)
-        .selectExpr("file_path", "line_no", evaluated_once(vector=decimal_numbers("line")))
-        .where(is_finite_vector("vector", str(length)))
-    )
+    return parse_vectors(read_ordered_lines(spark, paths), length)
+
+
+def parse_vectors(lines: DataFrame, length: int) -> DataFrame:
+    """``read_vector_files`` for lines that have been read already."""
+    parsed = lines.selectExpr("file_path", "line_no", evaluated_once(vector=decimal_numbers("line")))
+    return parsed.where(is_finite_vector("vector", str(length)))
 
 
 def read_population_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +106,15 @@ def read_population_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _vector_lines(lines: DataFrame, problems: DataFrame) -> DataFrame:
+    return (
+        _with_names(lines, _VECTOR_FILE, decimal_numbers("line"))
+        .selectExpr("*", "substr(file, 5) AS run", "startswith(file, 'FUN') AS is_front")
+        .join(problems.select("problem", "n_objectives", "n_variables"), "problem", "left")
+        .withColumn("valid", F.expr(is_finite_vector("parsed", "IF(is_front, n_objectives, n_variables)")))
+    )
+
+
 def _with_names(lines: DataFrame, path_pattern: str, parsed: str) -> DataFrame:
     """The lines of the matching files, with the segments of the path and the ``parsed`` line."""
     positions = {"study": 0, "algorithm": 2, "problem": 3, "file": 4}

@@ -119,7 +119,8 @@ def test_near_duplicates_are_found_across_bucket_borders(spark):
     assert sorted(found) == [(number, number - 1, 1) for number in range(1, 40_000)]
 
 
-def test_a_study_folder_gets_each_value_once_and_in_run_order(spark, tmp_path):
+@pytest.mark.parametrize("early_run", [10, 12])
+def test_a_study_folder_gets_each_value_once_and_in_run_order(spark, tmp_path, early_run):
     def points(*runs):
         rows = [(run, "a", problem, run, 1, [run / 16]) for run in runs for problem in ("p", "q", "r")]
         return spark.createDataFrame(rows, SCHEMAS["front_points"]).checkpoint()
@@ -127,7 +128,7 @@ def test_a_study_folder_gets_each_value_once_and_in_run_order(spark, tmp_path):
     known = spark.createDataFrame([(0, "p", [0.0]), (1, "p", [1.0]), (2, "q", [0.0])], SCHEMAS["reference_points"])
     study, reference = StudyFolder(spark, tmp_path), ReferenceFronts(known.checkpoint())
     with stopped_after("_scores", 0):
-        study.add_runs(points(10, 2), reference, ["HV"])
+        study.add_runs(points(early_run, 2), reference, ["HV"])
     scores = study.add_runs(points(10, 12, 2), reference, ["HV", "EPSILON"])
     files = visible_files(tmp_path)
     assert files["data/a/p/HV"] == "0.875\n0.375\n0.25\n"
