@@ -3,11 +3,6 @@
 import string
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
 LINE_END = r"r'\r\n|\r|\n'"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
@@ -32,25 +27,19 @@ def ascii_upper(text: str) -> str:
     return f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
 
 
+def unicode_lower(text: str) -> str:
+    """Lower-case text of any script by Unicode rules. Plain ``lower`` may follow each executor's locale."""
+    return f"collate(lower(collate({text}, 'UNICODE')), 'UTF8_BINARY')"
+
+
 def lower_name(text: str) -> str:
-    """Lower-case a name by Unicode rules, whose tables are loaded only if one is not plain ASCII."""
+    """``unicode_lower`` for short texts, which loads the Unicode tables only if one is not plain ASCII."""
     return (
         f"IF(length({text}) = octet_length({text}), "
-        f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), "
-        f"collate(lower(collate({text}, 'UNICODE')), 'UTF8_BINARY'))"
+        f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), {unicode_lower(text)})"
     )
 
 
-def lower_prose(text: str | Column) -> Column:
-    """Lower-case text of any script by Unicode rules. ``lower`` would follow each executor's locale."""
-
-    @F.pandas_udf(StringType())
-    def lower_case(texts: pd.Series) -> pd.Series:
-        return texts.map(str.lower, na_action="ignore")
-
-    return lower_case(text)
-
-
 def decimal_number(text: str) -> str:
     """The number that the text spells in decimals, with white space around it allowed; else null.
 

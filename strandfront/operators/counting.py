@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandfront.functions.text import LINE_END, lower_prose
+from strandfront.functions.text import LINE_END, unicode_lower
 
 
 def text_lines(texts: DataFrame) -> DataFrame:
@@ -15,17 +15,17 @@ def text_lines(texts: DataFrame) -> DataFrame:
 
 
 def tokens(lines: DataFrame) -> DataFrame:
-    """One ``word`` per piece of a line between blanks.
+    """One lower-cased ``word`` per piece of a line between blanks.
 
     Empty pieces count, except at the end of a line; an empty line is one empty word.
     """
-    return lines.where("line = '' OR rtrim(line) != ''").selectExpr("explode(split(rtrim(line), ' ')) AS word")
+    words = f"explode(split({unicode_lower('rtrim(line)')}, ' ')) AS word"
+    return lines.where("line = '' OR rtrim(line) != ''").selectExpr(words)
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
-    """The number ``n`` of each lower-cased ``word``. Spellings are counted first, and only they are folded."""
-    spellings = tokens(lines).groupBy("word").count()
-    return spellings.groupBy(lower_prose("word").alias("word")).agg(F.expr("sum(count) AS n"))
+    """The number ``n`` of each lower-cased ``word``."""
+    return tokens(lines).groupBy("word").agg(F.expr("count(*) AS n"))
 
 
 def triplet_counts(reads: DataFrame) -> DataFrame:

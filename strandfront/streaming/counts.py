@@ -1,20 +1,18 @@
 """Running counts of words and of k-mers."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from strandfront.functions.text import lower_prose, upper_bases
-from strandfront.operators.counting import text_lines, tokens
+from strandfront.functions.text import upper_bases
+from strandfront.operators.counting import text_lines, word_counts
 from strandfront.operators.kmers import clean_lines, occurrences, paginate
 from strandfront.plans.limits import BLOCK_SPAN
+from strandfront.plans.lineage import checkpoint
 from strandfront.sinks.tables import StoredTable
 from strandfront.streaming.batches import run_batches
 
 _COUNT_SCHEMA = "file_name string, kmer string, freq long"
+_LINE_SCHEMA = "file_name string, block long, byte_offset long, outline string"
 _BLOCK_SCHEMA = "file_name string, block long, bases string"
 # Stands for bases that are left out. No k-mer is counted across it.
 _GAP = "|"
@@ -28,8 +26,7 @@ class WordCounts:
         self.table = StoredTable(spark, f"{folder}/counts", "word string, n long", ["word"])
 
     def follow(self, texts: DataFrame, every: str | None = None) -> None:
-        words = tokens(text_lines(texts.select(lower_prose("text").alias("text"))))
-        counts = words.groupBy("word").agg(F.expr("count(*) AS n"))
+        counts = word_counts(text_lines(texts))
         run_batches(counts, self.folder, lambda changed, number: self.table.merge(number, changed), "update", every)
 
 
@@ -38,57 +35,50 @@ class KmerCounts:
 
     After every batch the counts are those of the lines seen so far. A line that lands between two others
     adds its own k-mers and replaces those that spanned the joint. Only the *outline* of a line, its first
-    and last ``k - 1`` bases, is needed for that. Streaming state holds the outlines of one block of a file,
-    and a second table holds one outline per block for the joints between blocks. ``k`` and the block span
-    must stay the same for the life of a folder.
+    and last ``k - 1`` bases, is needed for that. One table holds those, and a batch redoes the joints in the
+    blocks that it touches; another holds one outline per block for the joints between blocks. ``k`` and the
+    block span must stay the same for the life of a folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 3):
         self.folder, self.k = folder, k
         self.table = StoredTable(spark, f"{folder}/counts", _COUNT_SCHEMA, ["file_name", "kmer"])
+        self._lines = StoredTable(spark, f"{folder}/lines", _LINE_SCHEMA)
         self._blocks = StoredTable(spark, f"{folder}/blocks", _BLOCK_SCHEMA, ["file_name", "block"])
 
     def follow(self, lines: DataFrame, every: str | None = None) -> None:
-        k = self.k
-
-        def absorb(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            """Yield texts whose k-mers count with ``sign`` 1 or -1, and with sign 0 the block's outline."""
-            outlines = dict(zip(*state.get)) if state.exists else {}
-            joints_before, whole_lines = "".join(outlines.values()), []
-            for rows in arrivals:
-                for offset, bases in zip(rows["byte_offset"].tolist(), rows["bases"]):
-                    if offset not in outlines:
-                        outlines[offset] = _outline(bases, k)
-                        whole_lines.append(bases)
-            offsets, ordered = map(list, zip(*sorted(outlines.items())))
-            state.update((offsets, ordered))
-            joints = "".join(ordered)
-            texts = [_GAP.join([*whole_lines, joints]), joints_before, _outline(joints, k)]
-            yield pd.DataFrame({"file_name": key[0], "block": key[1], "sign": [1, -1, 0], "bases": texts})
-
-        changes = (
-            clean_lines(lines)
-            .where("bases != ''")
-            .withColumn("bases", F.expr(upper_bases("bases")))
-            .withColumn("block", F.expr(f"byte_offset div {BLOCK_SPAN(lines.sparkSession)}"))
-            .groupBy("file_name", "block")
-            .applyInPandasWithState(
-                absorb,
-                "file_name string, block long, sign long, bases string",
-                "offsets array<long>, outlines array<string>",
-                "append",
-                GroupStateTimeout.NoTimeout,
+        placed = clean_lines(lines).where("bases != ''").selectExpr(
+            "file_name",
+            f"byte_offset div {BLOCK_SPAN(lines.sparkSession)} AS block",
+            "byte_offset",
+            f"{upper_bases('bases')} AS bases",
+        )
+        run_batches(placed, self.folder, self._apply, every=every)
+
+    def _apply(self, lines: DataFrame, number: int) -> None:
+        block, line = self._blocks.key, [*self._blocks.key, "byte_offset"]
+        stored = self._lines.read(before=number)
+        unseen = lines.dropDuplicates(line).join(stored, line, "left_anti")
+        unseen = checkpoint(unseen.withColumn("outline", F.expr(_outline("bases", self.k))))
+        joints = checkpoint(
+            stored.join(unseen.select(*block).distinct(), block, "left_semi")
+            .unionByName(unseen, allowMissingColumns=True)
+            .groupBy(*block)
+            .agg(F.expr("sort_array(collect_list(struct(byte_offset, outline, bases))) AS lines"))
+            .selectExpr(
+                *block,
+                "concat_ws('', filter(lines, line -> line.bases IS NULL).outline) AS old_joints",
+                "concat_ws('', lines.outline) AS joints",
+                f"concat_ws('{_GAP}', lines.bases) AS insides",
             )
         )
-        run_batches(changes, self.folder, self._apply, every=every)
-
-    def _apply(self, changes: DataFrame, number: int) -> None:
-        renewed = changes.where("sign = 0").drop("sign")
+        texts = "stack(3, 1, insides, 1, joints, -1, old_joints) AS (sign, text)"
+        inside = joints.selectExpr("file_name", "0L AS start", texts).withColumn("text", F.expr("binary(text)"))
+        renewed = joints.selectExpr(*block, f"{_outline('joints', self.k)} AS bases")
         before = self._blocks.read(before=number).join(renewed, "file_name", "left_semi")
         after = before.join(renewed, self._blocks.key, "left_anti").unionByName(renewed)
         outlines = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
         across = paginate(outlines.withColumnRenamed("block", "byte_offset"), ["file_name", "sign"], self.k)
-        inside = changes.where("sign != 0").selectExpr("file_name", "sign", "0L AS start", "binary(bases) AS text")
         counts = (
             occurrences(inside.unionByName(across.drop("page")), self.k)
             .where(f"NOT contains(kmer, '{_GAP}')")
@@ -100,8 +90,9 @@ class KmerCounts:
         )
         self.table.merge(number, counts, deleted="freq = 0")
         self._blocks.merge(number, renewed)
+        self._lines.append(number, unseen)
 
 
 def _outline(bases: str, k: int) -> str:
-    """The text with a gap in place of its inside, so that no k-mer lies wholly in it."""
-    return bases if len(bases) < k else bases[: k - 1] + _GAP + bases[len(bases) - k + 1 :]
+    """SQL for the text with a gap in place of its inside, so that no k-mer lies wholly in it."""
+    return f"IF(length({bases}) < {k}, {bases}, concat(left({bases}, {k - 1}), '{_GAP}', right({bases}, {k - 1})))"
