@@ -1,9 +1,40 @@
-"""Validation of sort jobs, whose latest findings are kept in a folder."""
+"""Sort jobs, and their validation, whose latest findings are kept in a folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from strandfront.operators.sort_checks import record_differences, validation_report
+from strandfront.arguments import require_positive
+from strandfront.operators.sort_checks import hash_partitioner, record_differences, validation_report
+from strandfront.plans.groups import attach
+from strandfront.plans.lineage import store
+from strandfront.sinks.records import write_sorted_records
 from strandfront.sinks.tables import StoredTable
+from strandfront.sources.records import read_sort_side, read_sorted_jobs
+from strandfront.storage import publishing
+
+
+class FaultySort(RuntimeError):
+    """The files that a sort wrote do not hold its input, in order and rightly partitioned."""
+
+
+def sort_records(records: DataFrame, output: str, n_files: int) -> DataFrame:
+    """Sort the input side of job 0 into ``n_files`` SequenceFiles directly in ``output``; see ``sort_jobs``."""
+    require_positive(n_files=n_files)
+    counts = records.sparkSession.sql(f"SELECT 0L AS job_id, {n_files} AS n_files")
+    with publishing(records.sparkSession, output) as staging:
+        _write_sorted(records, counts, staging)
+        return _validated(records, read_sort_side(records.sparkSession, staging, "output"), counts, staging)
+
+
+def sort_jobs(records: DataFrame, counts: DataFrame, output: str) -> DataFrame:
+    """Sort each job's input side into its ``n_files`` of ``counts``, as ``<job_id>/part-NNNNN``, empty ones too.
+
+    The files are read back, validated and returned, and the report is kept in ``_validation``. If a job does not
+    pass, ``FaultySort`` is raised and nothing is published. An existing ``output`` is refused.
+    """
+    with publishing(records.sparkSession, output) as staging:
+        _write_sorted(records, counts, staging, "job_id")
+        return _validated(records, read_sorted_jobs(records.sparkSession, staging), counts, staging)
 
 
 def store_report(records: DataFrame, folder: str) -> DataFrame:
@@ -24,6 +55,25 @@ def validate(records: DataFrame, folder: str, deep: bool = False) -> bool:
     return all(found.isEmpty() for found in faults)
 
 
+def _write_sorted(records: DataFrame, counts: DataFrame, folder: str, *subfolders: str) -> None:
+    routed = attach(records.where("side = 'input'"), counts, ["job_id"]).select(
+        "job_id",
+        hash_partitioner(F.col("rec_key"), F.col("n_files")).alias("file_no"),
+        F.struct("file_name", "record_pos").alias("origin"),
+        "rec_key",
+        "rec_value",
+    )
+    files = counts.selectExpr("job_id", "explode(sequence(0, n_files - 1)) AS file_no")
+    write_sorted_records(store(routed), files, folder, *subfolders)
+
+
+def _validated(records: DataFrame, written: DataFrame, counts: DataFrame, folder: str) -> DataFrame:
+    report = validation_report(records.where("side = 'input'").unionByName(written), counts=counts)
+    for job in _replace(report, f"{folder}/_validation").where("NOT passed").take(1):
+        raise FaultySort(f"the sorted files do not match their input: {job.asDict()}")
+    return written
+
+
 def _replace(findings: DataFrame, folder: str) -> DataFrame:
     table = StoredTable(findings.sparkSession, folder, findings.schema.toNullable().toDDL())
     table.replace(table.next_version(), findings)

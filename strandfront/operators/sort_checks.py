@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strandfront.functions.binary import byte_hash
 from strandfront.plans.groups import attach
-from strandfront.plans.ordering import previous, running_by_position
+from strandfront.plans.ordering import previous, running_by_position, total_before
 
 Partitioner = Callable[[Column, Column], Column]
 
@@ -24,6 +24,20 @@ def hash_partitioner(key: Column, n_files: Column) -> Column:
     return byte_hash(key).bitwiseAND(0x7FFFFFFF) % n_files
 
 
+def file_counts(records: DataFrame) -> DataFrame:
+    """Per job, ``n_files``: its output files, or 1 if it wrote none."""
+    written = f"count(DISTINCT IF({_IS_OUTPUT}, file_name, NULL))"
+    return records.groupBy("job_id").agg(F.expr(f"int(greatest({written}, 1)) AS n_files"))
+
+
+def sorted_contents(records: DataFrame) -> DataFrame:
+    """Each distinct output record with its file, its ``n_copies``, and ``key_pos``: the records before its key."""
+    output, key = records.where(_IS_OUTPUT), [*_FILE, "rec_key"]
+    places = running_by_position(output.select(*key, "record_pos"), _FILE, "record_pos", place=total_before("1"))
+    distinct = output.groupBy(*key, "rec_value").agg(F.expr("count(*) AS n_copies"))
+    return attach(distinct, places.groupBy(*key).agg(F.expr("min(place) AS key_pos")), key)
+
+
 def file_statistics(records: DataFrame) -> DataFrame:
     """Count, bytes, checksum and key range of each output file, and whether it ``follows_previous``."""
     totals = (
@@ -49,12 +63,16 @@ def order_violations(records: DataFrame) -> DataFrame:
     )
 
 
-def partition_violations(records: DataFrame, partitioner: Partitioner = hash_partitioner) -> DataFrame:
-    """The output records that are not in the file to which ``partitioner`` assigns their key."""
+def partition_violations(
+    records: DataFrame, partitioner: Partitioner = hash_partitioner, counts: DataFrame | None = None
+) -> DataFrame:
+    """The output records that are not in the file to which ``partitioner`` assigns their key.
+
+    Empty files leave no records, so pass each job's ``n_files`` as ``counts`` if there may be any.
+    """
     output = records.where(_IS_OUTPUT)
-    counts = output.groupBy("job_id").agg(F.expr("int(count(DISTINCT file_name)) AS n_files"))
     return (
-        attach(output, counts, ["job_id"])
+        attach(output, file_counts(output) if counts is None else counts, ["job_id"])
         .select(
             *_FILE,
             "record_pos",
@@ -66,7 +84,9 @@ def partition_violations(records: DataFrame, partitioner: Partitioner = hash_par
     )
 
 
-def validation_report(records: DataFrame, partitioner: Partitioner = hash_partitioner) -> DataFrame:
+def validation_report(
+    records: DataFrame, partitioner: Partitioner = hash_partitioner, counts: DataFrame | None = None
+) -> DataFrame:
     """Per job: records, bytes and checksum of both sides, the counts of faults, and whether it ``passed``."""
     measures = {"records": "count(*)", "bytes": "sum(size)", "checksum": "bit_xor(hash)"}
     sides = (
@@ -75,7 +95,8 @@ def validation_report(records: DataFrame, partitioner: Partitioner = hash_partit
         for side in ("in", "out")
     )
     report = _measured(records.where(_IS_RECORD)).groupBy("job_id").agg(*sides)
-    faults = {"n_unsorted": order_violations(records), "n_misplaced": partition_violations(records, partitioner)}
+    misplaced = partition_violations(records, partitioner, counts)
+    faults = {"n_unsorted": order_violations(records), "n_misplaced": misplaced}
     for name, found in faults.items():
         report = report.join(found.groupBy("job_id").agg(F.expr(f"count(*) AS {name}")), "job_id", "left")
     conditions = [*(f"in_{name} = out_{name}" for name in measures), *(f"{name} = 0" for name in faults)]

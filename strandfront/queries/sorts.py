@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandfront.jobs.sorts import store_differences, store_report
+from strandfront.jobs.sorts import sort_jobs, store_differences, store_report
 from strandfront.operators import sort_checks
-from strandfront.plans.lineage import scratch_path
+from strandfront.plans.groups import attach
+from strandfront.plans.lineage import checkpoint, scratch_path
 from strandfront.sources.tables import read_table
 
 
@@ -31,3 +32,12 @@ def sort_order_violations(spark: SparkSession, folder: str) -> DataFrame:
 def partition_violations(spark: SparkSession, folder: str) -> DataFrame:
     """List the records that were written to the wrong file."""
     return sort_checks.partition_violations(read_table(spark, folder, "sort_records"))
+
+
+def sort_and_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Redo every job from its input into as many files as it wrote, validate them, and list what they hold."""
+    records = read_table(spark, folder, "sort_records")
+    counts = checkpoint(sort_checks.file_counts(records))
+    contents = sort_checks.sorted_contents(sort_jobs(records, counts, scratch_path(spark, "sorted")))
+    columns = "job_id", "rec_key", "rec_value", "n_files", "file_name", "key_pos", "n_copies"
+    return attach(contents, counts, ["job_id"]).select(*columns)

@@ -59,3 +59,14 @@ SORT_VALIDATION_DEEP = f"""
     SELECT job_id, rec_key, rec_value, count(*) FILTER (side = 'input') AS n_input,
         count(*) FILTER (side = 'output') AS n_output
     FROM records GROUP BY ALL HAVING n_input != n_output"""
+
+SORT_AND_VALIDATE = f"""
+    WITH {_RECORDS},
+    counts AS (SELECT job_id, count(DISTINCT file_name) AS n FROM written GROUP BY job_id),
+    routed AS (
+        SELECT job_id, rec_key, rec_value, coalesce(n, 1)::INT AS n_files,
+            printf('part-%05d', (key_hash & 2147483647) % n_files) AS new_file
+        FROM records LEFT JOIN counts USING (job_id) WHERE side = 'input'),
+    placed AS (SELECT *, rank() OVER (PARTITION BY job_id, new_file ORDER BY rec_key) - 1 AS key_pos FROM routed)
+    SELECT job_id, rec_key, rec_value, n_files, new_file AS file_name, key_pos, count(*) AS n_copies
+    FROM placed GROUP BY ALL"""

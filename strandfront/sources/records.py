@@ -1,35 +1,57 @@
-"""The input and output folders of a sort job, holding SequenceFiles of binary keys and values."""
+"""The input and output folders of sort jobs, holding SequenceFiles of binary keys and values."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandfront.sources.tables import SCHEMAS
-from strandfront.storage import entry_names, exists
+from strandfront.plans.lineage import store
+from strandfront.plans.tasks import task_count
+from strandfront.storage import exists, matches_any
 
+_RECORDS = "folder string, file_name string, record_pos long, rec_key binary, rec_value binary"
 _SPLIT_SHIFT = 36
 
 
 def read_sort_folders(spark: SparkSession, sort_input: str, sort_output: str, job_id: int = 0) -> DataFrame:
-    """The records of both folders. ``record_pos`` rises, with gaps, in the order of each file.
+    """The records of both folders, on the sides ``input`` and ``output`` of one job."""
+    given = read_sort_side(spark, sort_input, "input", job_id)
+    return given.union(read_sort_side(spark, sort_output, "output", job_id))
 
-    Spark reads SequenceFiles only as RDDs, and without file names, so each file is opened by itself.
-    """
-    context = spark.sparkContext
 
-    def records(side: str, folder: str, name: str):
-        def label(split: int, pairs: Iterator[tuple]) -> Iterator[tuple]:
-            for position, pair in enumerate(pairs, split << _SPLIT_SHIFT):
-                yield job_id, side, name, position, *map(_as_bytes, pair)
+def read_sort_side(spark: SparkSession, folder: str, side: str, job_id: int = 0) -> DataFrame:
+    """The records of the files in a folder, as one side of a job."""
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"{folder} does not exist")
+    return _as_side(_read_files(spark, folder, "*"), f"{job_id}L", side)
+
+
+def read_sorted_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the files ``<job_id>/part-*``, as the output side of those jobs."""
+    return _as_side(_read_files(spark, folder, "[!_]*/part-*"), "bigint(folder)", "output")
+
 
-        return context.sequenceFile(f"{folder}/{name}").mapPartitionsWithIndex(label)
+def _as_side(records: DataFrame, job_id: str, side: str) -> DataFrame:
+    return records.selectExpr(f"{job_id} AS job_id", f"'{side}' AS side", *records.columns[1:])
 
-    files = []
-    for side, folder in (("input", sort_input), ("output", sort_output)):
-        if not exists(spark, folder):
-            raise FileNotFoundError(f"{folder} does not exist")
-        files += [records(side, folder, name) for name in entry_names(spark, folder) if not name.startswith(("_", "."))]
-    return spark.createDataFrame(context.union(files) if files else [], SCHEMAS["sort_records"], verifySchema=False)
+
+def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The records of the matching files. ``record_pos`` rises, with gaps, in the order of each file.
+
+    Spark reads SequenceFiles only as an RDD, so the records pass through Python once and are then stored.
+    """
+    paths = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(folder)) + f"/{pattern}"
+    if not matches_any(spark, paths):
+        return spark.createDataFrame([], _RECORDS)
+    pairs = spark.sparkContext.sequenceFile(paths, minSplits=1)
+    files = [split.inputSplit().value().getPath().toString().split("/")[-2:] for split in pairs._jrdd.partitions()]
+
+    def label(split: int, records: Iterator[tuple]) -> Iterator[tuple]:
+        for position, pair in enumerate(records, split << _SPLIT_SHIFT):
+            yield *files[split], position, *map(_as_bytes, pair)
+
+    labelled = spark.createDataFrame(pairs.mapPartitionsWithIndex(label), _RECORDS, verifySchema=False)
+    return store(labelled.coalesce(task_count(labelled)))
 
 
 def _as_bytes(field: bytes | bytearray | str | None) -> bytes:

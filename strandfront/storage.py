@@ -14,6 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    filesystem, target = _resolve(spark, pattern)
+    return len(filesystem.globStatus(target) or ()) > 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     return _resolve(spark, path)[1].toString()
