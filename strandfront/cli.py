@@ -10,18 +10,20 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strandfront.functions.dominance import MARGIN_FACTOR
 from strandfront.functions.formulas import KNOWN_PROBLEMS
 from strandfront.jobs import archives, counting, postings, searches, sequences, sorts, studies, traffic
-from strandfront.kernels.evolution import SOLVERS
-from strandfront.operators import indicators
+from strandfront.operators import extremes, indicators, preferences
 from strandfront.operators.counting import text_lines
 from strandfront.operators.evolution import Effort
 from strandfront.operators.screening import well_formed
+from strandfront.plans.lineage import checkpoint
 from strandfront.queries.catalog import QUERIES
 from strandfront.sinks.files import COMPRESSION_SUFFIXES
-from strandfront.sources.records import read_sort_folders
-from strandfront.sources.studies import read_study_tree, read_vector_files
+from strandfront.sources.records import read_sort_folders, read_sort_side
+from strandfront.sources.studies import parse_vectors, read_reference_front, read_study_tree, read_vector_files
 from strandfront.sources.tables import SCHEMAS, read_table, stream_files
 from strandfront.sources.text_files import read_lines, read_numbered_lines, read_sequence_files
 from strandfront.storage import publishing
@@ -46,6 +48,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("strandfront").config("spark.ui.enabled", "false").getOrCreate()
     try:
         return args.run(spark, args) or 0
+    except sorts.FaultySort as error:
+        print(f"strandfront: {error}", file=sys.stderr)
+        return 1
     except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"strandfront: {error}", file=sys.stderr)
         return 2
@@ -92,7 +97,9 @@ STREAM = (
     _argument("--files-per-batch", "the most files in one batch", type=int),
     _argument("--every", "keep running, with batches at an interval such as '1 minute'"),
 )
+OBJECTIVES = _number("--objectives", 2, "the number of objectives")
 FRONT_INDICATORS = {
+    "all": indicators.score_fronts,
     **{name.lower(): indicator for name, indicator in indicators.INDICATORS.items()},
     "generalized-spread": indicators.generalized_spread,
     "multiplicative-epsilon": indicators.multiplicative_epsilon,
@@ -113,6 +120,13 @@ def kmer_index(spark, args):
     sequences.build_index(lines, args.output, args.k, args.form, args.legacy_carry)
 
 
+@_command(INPUTS, OUTPUT, PARQUET, K, _number("--page-width", 4096, "the offsets that one page spans"))
+def paged_index(spark, args):
+    """Index sequence files as a Parquet table of bounded pages."""
+    lines = _input(spark, args, "fasta_lines", read_sequence_files)
+    sequences.build_paged_index(lines, args.output, args.k, args.page_width)
+
+
 @_command(
     INPUTS,
     OUTPUT,
@@ -175,10 +189,16 @@ def ingest_readings(spark, args):
 
 @_command(TABLES, FOLDER)
 def update_windows(spark, args):
-    """Merge new days of traffic lines into the stored speed windows."""
+    """Merge new traffic lines into the stored speed windows."""
     traffic.WindowStore(spark, args.folder).load(read_table(spark, args.tables, "traffic_lines"))
 
 
+@_command(_argument("sort_input", "a folder of SequenceFiles"), OUTPUT, _number("--files", 1, "the files to write"))
+def sort_records(spark, args):
+    """Sort binary records into partitioned SequenceFiles, and validate those."""
+    sorts.sort_records(read_sort_side(spark, args.sort_input, "input"), args.output, args.files)
+
+
 @_command(
     _argument("sort_input", "the folder of SequenceFiles that the sort read"),
     _argument("sort_output", "the folder that it wrote"),
@@ -197,19 +217,55 @@ def validate_sort(spark, args):
     _argument("reference", "the file with the reference front"),
     _argument("fronts", "files with one front each, or folders of them", nargs="+"),
     OUTPUT,
-    _number("--objectives", 2, "the number of objectives"),
+    OBJECTIVES,
+    _flag("--filter-reference", "drop the dominated points of the reference front first"),
 )
 def measure_fronts(spark, args):
-    """Compute a quality indicator for each front file, as tab-separated text."""
+    """Compute a quality indicator, or all five of a study, for each front file, as tab-separated text."""
+    with publishing(spark, args.output) as staging:
+        best = checkpoint(read_reference_front(spark, args.reference, args.objectives, args.filter_reference))
+        vectors = read_vector_files(spark, args.fronts, args.objectives)
+        points = vectors.selectExpr("'' AS problem", "file_path", "line_no AS point_id", "vector AS objectives")
+        measure = FRONT_INDICATORS[args.indicator]
+        values = measure(checkpoint(points), indicators.ReferenceFronts(best), ["problem", "file_path"])
+        values.drop("problem").write.csv(staging, sep="\t", header=True)
 
-    def points(paths: Sequence[str], id_column: str) -> DataFrame:
-        vectors = read_vector_files(spark, paths, args.objectives)
-        return vectors.selectExpr("'' AS problem", "file_path", f"line_no AS {id_column}", "vector AS objectives")
 
+@_command(_argument("fronts", "a folder of front files"), OUTPUT, OBJECTIVES)
+def filter_fronts(spark, args):
+    """Copy a tree of front files without their dominated points."""
+    vectors = parse_vectors(read_study_tree(spark, args.fronts), args.objectives)
+    studies.filter_fronts(vectors.withColumnRenamed("vector", "objectives"), args.output)
+
+
+@_command(
+    TABLES,
+    _argument("problem", "the problem whose trials compete"),
+    _argument("weights", "a file with one preference vector per line"),
+    OUTPUT,
+    OBJECTIVES,
+)
+def best_by_preference(spark, args):
+    """Pick the best trial for each preference vector of a file, as a Parquet table."""
     with publishing(spark, args.output) as staging:
-        reference = indicators.ReferenceFronts(points([args.reference], "ref_id"))
-        values = FRONT_INDICATORS[args.indicator](points(args.fronts, "point_id"), reference, ["problem", "file_path"])
-        values.drop("problem").write.csv(staging, sep="\t", header=True)
+        trials = _screened(spark, args, "trials", "objectives", "violation")
+        trials = trials.where((F.col("problem") == args.problem) & (F.size("objectives") == args.objectives))
+        vectors = read_vector_files(spark, [args.weights], args.objectives)
+        weights = vectors.select(F.lit(args.problem), "line_no", "vector").toDF("problem", "weight_no", "weights")
+        preferences.best_by_preference(trials, checkpoint(weights), "trial_id").write.parquet(staging)
+
+
+@_command(
+    TABLES,
+    OUTPUT,
+    _argument("--factor", f"the margin (default {MARGIN_FACTOR})", type=float, default=MARGIN_FACTOR),
+    _argument("--on", "the objectives to compare on, from 0 (default all)", type=int, nargs="+"),
+)
+def shortlist(spark, args):
+    """List the trials that come within a relative margin of the best value of an objective."""
+    with publishing(spark, args.output) as staging:
+        trials = _screened(spark, args, "trials", "objectives", "violation")
+        extremes.near_best(trials, ["problem"], "trial_id", args.factor, args.on).write.parquet(staging)
 
 
 @_command(TABLES, FOLDER, _some_of("--indicators", indicators.INDICATORS))
@@ -246,7 +302,7 @@ def load_fronts(spark, args):
 
 @_command(TABLES, FOLDER)
 def export_populations(spark, args):
-    """Write every population as a FUN and a VAR file."""
+    """Write every population as a FUN and a VAR file, in the folder's next export_N."""
     studies.export_populations(_screened(spark, args, "solutions", "objectives", "variables"), args.folder)
 
 
@@ -259,7 +315,7 @@ def update_reference(spark, args):
 
 @_command(TABLES, FOLDER)
 def merge_archive(spark, args):
-    """Merge new days of trials into the stored archive of undominated designs."""
+    """Merge new trials into the stored archive of undominated designs."""
     archives.DailyArchive(spark, args.folder).merge(_screened(spark, args, "trials", "objectives", "violation"))
 
 
@@ -277,24 +333,11 @@ def random_search(spark, args):
     searches.search_randomly(problems, args.problem, args.output, args.runs, args.draws, args.seed)
 
 
-@_command(TABLES, FOLDER, *EFFORT, _argument("--algorithm", "the solver", choices=SOLVERS, default="NSGAII"))
+@_command(TABLES, FOLDER, *EFFORT)
 def evolve(spark, args):
     """Evolve every batch of candidates as a run of its own."""
     tables = (read_table(spark, args.tables, name) for name in ("candidates", "problems"))
-    searches.evolve_batches(*tables, args.folder, _effort(args), args.algorithm)
-
-
-@_command(
-    TABLES,
-    FOLDER,
-    *EFFORT,
-    _number("--runs", 100, "runs per algorithm and problem"),
-    _some_of("--algorithms", SOLVERS),
-)
-def run_study(spark, args):
-    """Run every solver on every problem many times, and save fronts and indicators."""
-    problems = read_table(spark, args.tables, "problems")
-    searches.run_study(problems, _reference(spark, args), args.folder, args.runs, _effort(args), args.algorithms)
+    searches.evolve_batches(*tables, args.folder, Effort(args.population, args.evaluations, args.seed))
 
 
 @_command(*STREAM)
@@ -348,9 +391,5 @@ def _reference(spark: SparkSession, args) -> indicators.ReferenceFronts:
     return indicators.ReferenceFronts(_screened(spark, args, "reference_points", "objectives"))
 
 
-def _effort(args) -> Effort:
-    return Effort(args.population, args.evaluations, args.seed)
-
-
 def _arrivals(spark: SparkSession, args, table: str) -> DataFrame:
     return stream_files(spark, args.arrivals, table, args.files_per_batch)

@@ -71,7 +71,7 @@ def sort_order(name: str, objective: int = 0) -> list[Column]:
         "rank_crowding": ["front_rank", "-crowding"],
         "fitness": ["fitness"],
         "fitness_crowding": ["fitness", "-crowding"],
-        "net_strength": ["NOT undominated", "-fitness"],
+        "net_strength": ["NOT undominated", "-IF(undominated, crowding, net_strength)"],
         "distance": ["distance"],
     }
     if name not in orders:

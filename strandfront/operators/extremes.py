@@ -1,8 +1,11 @@
 """Least and greatest values of vectors within groups."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandfront.functions.dominance import MARGIN_FACTOR
 from strandfront.plans.groups import Grouping, attach, keys_of
 
 
@@ -40,3 +43,25 @@ def objective_extremes(rows: DataFrame, by: Grouping, id_column: str) -> DataFra
             "worst.id AS worst_id",
         )
     )
+
+
+def near_best(
+    rows: DataFrame,
+    by: Grouping,
+    id_column: str,
+    factor: float = MARGIN_FACTOR,
+    objectives: Sequence[int] | None = None,
+) -> DataFrame:
+    """Per objective, by default each, the rows whose ``value`` divided by ``factor`` is at most the ``best_value``.
+
+    A row that attains the best value always passes, and is marked ``is_best``. Repeated rows count once.
+    """
+    values = with_limits(rows, by).selectExpr("*", "posexplode(objectives) AS (objective_no, value)")
+    if objectives is not None:
+        values = values.where(F.col("objective_no").isin(*objectives))
+    return (
+        values.selectExpr(id_column, "objective_no", *keys_of(by), "value", "_low[objective_no] AS best_value")
+        .withColumn("is_best", F.expr("value = best_value"))
+        .where(f"is_best OR value / {factor!r}D <= best_value")
+        .dropDuplicates([id_column, "objective_no", *keys_of(by)])
+    )

@@ -50,18 +50,19 @@ def with_strength_fitness(rows: DataFrame, by: Grouping, id_column: str, criteri
 
 
 def with_net_strength(rows: DataFrame, by: Grouping, id_column: str, criteria: str = CONSTRAINED) -> DataFrame:
-    """Add ``undominated``, ``net_strength`` and a ``fitness`` for which higher is better.
+    """Add ``raw_fitness``, ``undominated``, ``net_strength`` and a ``fitness`` for which higher is better.
 
     Net strength is the strength of the rows dominated minus that of the dominators. It is the fitness
-    of a dominated row; an undominated row gets its crowding among the undominated.
+    of a dominated row; an undominated row gets its ``crowding`` among the undominated, which is 0 for the others.
     """
     groups = Groups.of(rows, by)
     strengths = _with_strengths(rows, groups, criteria)
     scored = with_dominator_weight(strengths, groups, negated(criteria), "strength", "_gained").selectExpr(
-        *rows.columns, "raw_fitness = 0 AS undominated", "_gained - raw_fitness AS net_strength"
+        *rows.columns, "raw_fitness", "raw_fitness = 0 AS undominated", "_gained - raw_fitness AS net_strength"
     )
     crowded = with_crowding(groups.pin(scored), groups.within("undominated"), id_column)
-    return crowded.selectExpr(*scored.columns, "IF(undominated, crowding, net_strength) AS fitness")
+    added = "IF(undominated, crowding, 0) AS crowding", "IF(undominated, crowding, net_strength) AS fitness"
+    return crowded.selectExpr(*scored.columns, *added)
 
 
 def margin_counts(rows: DataFrame, by: Grouping, id_column: str, factor: float = MARGIN_FACTOR) -> DataFrame:

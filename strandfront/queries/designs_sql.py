@@ -100,3 +100,9 @@ ANTENNA_COVERAGE = """
 ANTENNA_PLAN_FRONT = f"""
     WITH rivals AS (SELECT *, [n_sites, uncovered_pct] AS objectives FROM ({ANTENNA_COVERAGE}))
     SELECT * EXCLUDE (n_violated, objectives) FROM ({undominated("rivals")})"""
+
+BIT_COUNTS = """
+    SELECT candidate_id, problem, len(regexp_extract_all(bits, '1'))::INT AS n_ones, -n_ones AS objective,
+        row_number() OVER (PARTITION BY problem ORDER BY objective, candidate_id) = 1 AS is_best
+    FROM candidates JOIN problems USING (problem)
+    WHERE encoding = 'binary' AND regexp_full_match(bits, '[01]*') AND length(bits) = n_variables"""

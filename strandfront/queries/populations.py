@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandfront.functions.dominance import sort_order
-from strandfront.jobs.studies import export_populations
+from strandfront.jobs.studies import export_populations, latest_export
 from strandfront.operators import hypervolume, neighbors, pairs, selection, strength
 from strandfront.operators.archives import margin_archive
 from strandfront.operators.breeding import breed_reals
@@ -19,9 +19,7 @@ from strandfront.plans.limits import TILE_ROWS
 from strandfront.plans.lineage import checkpoint, scratch_path
 from strandfront.plans.lookup import Lookup
 from strandfront.queries.inputs import POPULATION, measured, populations, screened
-from strandfront.sources.studies import read_population_files
 from strandfront.sources.tables import read_table
-from strandfront.storage import publishing
 
 SURVIVORS = 100
 
@@ -90,13 +88,13 @@ def select_stepwise_crowding(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_environmental(spark: SparkSession, folder: str) -> DataFrame:
     """Each population's survivors by strength fitness, with dense regions thinned."""
-    kept = selection.select_by_strength(*populations(spark, folder, TILE_ROWS), _ID, SURVIVORS)
+    kept = selection.select_by_strength(*populations(spark, folder), _ID, SURVIVORS)
     return kept.select(*_SOLUTION, "undominated")
 
 
 def select_indicator_fitness(spark: SparkSession, folder: str) -> DataFrame:
     """Each population's survivors when the worst by hypervolume differences goes, one at a time."""
-    return select_by_indicator(*populations(spark, folder, TILE_ROWS), _ID, SURVIVORS).select(*_SOLUTION)
+    return select_by_indicator(*populations(spark, folder), _ID, SURVIVORS).select(*_SOLUTION)
 
 
 def select_diverse_subset(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,12 +156,22 @@ def random_pair_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataF
     return drawn.selectExpr(*POPULATION, "int(draw_no)", "id_a", "id_b")
 
 
+def best_worst_by_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Each population's best and worst solution under seven of the named orders."""
+    solutions, groups = populations(spark, folder)
+    near = groups.pin(neighbors.with_neighbors(solutions, groups, _ID, 2))
+    near = near.selectExpr(*solutions.columns, "get(neighbor_distances, 1) AS distance")
+    scored = strength.with_net_strength(near, groups, _ID).drop("fitness")
+    scored = scored.selectExpr("*", "raw_fitness + 1 / (distance + 2) AS fitness", "int(violation < 0) AS n_violated")
+    names = "objective", "violated_count", "crowding", "fitness", "fitness_crowding", "net_strength", "distance"
+    return selection.best_and_worst(scored, groups, _ID, **{name: sort_order(name) for name in names})
+
+
 def front_files_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write every population as objective and variable files, and read them back."""
     output = scratch_path(spark, "populations")
-    with publishing(spark, output) as staging:
-        export_populations(screened(spark, folder, "solutions", "objectives", "variables"), staging)
-    return read_population_files(spark, output)
+    export_populations(screened(spark, folder, "solutions", "objectives", "variables"), output)
+    return latest_export(spark, output)
 
 
 def _complete_solutions(spark: SparkSession, folder: str) -> tuple[DataFrame, Groups]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strandfront.jobs.postings import StoredIndex, deduplicate_occurrences, load_index
-from strandfront.jobs.sequences import build_index, clean_files
+from strandfront.jobs.sequences import build_index, build_paged_index, clean_files
 from strandfront.operators import kmers
 from strandfront.operators.postings import index_differences, merge_outcomes
 from strandfront.plans.lineage import scratch_path
@@ -34,6 +34,11 @@ def kmer_index_per_record(spark: SparkSession, folder: str) -> DataFrame:
     return lists.select("file_name", "record_no", "kmer", "record_name", "freq", "offsets")
 
 
+def kmer_index_paged(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the 3-mer index as pages of 4,096 offsets, so that no row grows with the length of a sequence."""
+    return build_paged_index(_lines(spark, folder), scratch_path(spark, "index"))
+
+
 def fasta_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Write every sequence file with nothing but its bases, and list the cleaned lines."""
     return clean_files(_lines(spark, folder), scratch_path(spark, "cleaned"))

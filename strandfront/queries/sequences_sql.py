@@ -119,3 +119,10 @@ INDEX_COMPARE = f"""
         CASE WHEN there IS NULL THEN 'only_primary' WHEN here IS NULL THEN 'only_replica' ELSE 'offsets' END
             AS difference
     FROM lists WHERE here IS DISTINCT FROM there"""
+
+KMER_INDEX_PAGED = f"""
+    WITH {_occurrences(3)}
+    SELECT kmer, file_name, base_offset // 4096 AS page_no, count(*)::INT AS n_offsets,
+        list(base_offset ORDER BY base_offset) AS offsets,
+        (sum(count(*)) OVER (PARTITION BY kmer, file_name))::BIGINT AS freq
+    FROM occurrences GROUP BY kmer, file_name, page_no"""

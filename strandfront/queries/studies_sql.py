@@ -1,6 +1,6 @@
 """The results of the study queries, as DuckDB SQL."""
 
-from strandfront.queries.inputs_sql import finite_list, number, numbers
+from strandfront.queries.inputs_sql import finite_list, number, numbers, pareto
 
 _NAMES = """split_part(file_path, '/', 1) AS study, split_part(file_path, '/', 3) AS algorithm,
     split_part(file_path, '/', 4) AS problem"""
@@ -60,3 +60,10 @@ FRONT_FILES_LOAD = rf"""
         ON v.line_no = f.line_no AND v.file_path = regexp_replace(f.file_path, 'FUN(\.[0-9]+)$', 'VAR\1')
     WHERE regexp_full_match(f.file_path, '[^/]+/data/[^/]+/[^/]+/FUN\.[0-9]{{1,18}}')
         AND {finite_list("f.vector", "n_objectives")}"""
+
+FRONT_FILES_FILTER = f"""
+    WITH points AS (
+        SELECT file_path, line_no, objectives, count(*) OVER (PARTITION BY file_path) AS n_points
+        FROM ({FRONT_FILES_LOAD}))
+    SELECT b.*, count(*) OVER (PARTITION BY b.file_path) AS n_kept
+    FROM points b ANTI JOIN points a ON a.file_path = b.file_path AND {pareto("a.objectives", "b.objectives")}"""

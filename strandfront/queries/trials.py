@@ -82,6 +82,11 @@ def objective_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return extremes.objective_extremes(logged_trials(spark, folder), _PROBLEM, _ID)
 
 
+def near_best_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """For every objective, the trials within a relative margin of 0.75% of their problem's best value."""
+    return extremes.near_best(logged_trials(spark, folder), _PROBLEM, _ID)
+
+
 def best_by_preference(spark: SparkSession, folder: str) -> DataFrame:
     """The best trial for each of a problem's preference vectors."""
     weights = preferences.weight_vectors(read_table(spark, folder, "problems"), even_pairs=100)

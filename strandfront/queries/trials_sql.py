@@ -120,3 +120,10 @@ BEST_BY_PREFERENCE = f"""
         FROM usable JOIN ideals USING (problem) JOIN weights USING (problem))
     SELECT problem, weight_no, arg_min(trial_id, (score, trial_id)) AS trial_id, min(score) AS score
     FROM scores GROUP BY ALL"""
+
+NEAR_BEST_TRIALS = f"""
+    WITH listed AS (
+        SELECT trial_id, unnest(range(len(objectives)))::INT AS objective_no, problem, unnest(objectives) AS value
+        FROM ({screened("trials", "isfinite(violation)")}))
+    SELECT *, min(value) OVER (PARTITION BY problem, objective_no) AS best_value, value = best_value AS is_best
+    FROM listed QUALIFY is_best OR value / 1.0075::DOUBLE <= best_value"""

@@ -50,6 +50,25 @@ def grid_archive(folder):
         yield from ((number, *key, cell) for number, cell in cells.items())
 
 
+def best_worst_by_order(folder):
+    for key, rows in _populations(folder):
+        beaten = {a.id: [b.id for b in rows if brute_force.dominates(a, b)] for a in rows}
+        fitness = brute_force.strength_fitness(rows)
+        crowding = defaultdict(float, brute_force.crowding([row for row in rows if fitness[row.id] < 1]))
+        standings = defaultdict(dict)
+        for row in rows:
+            net = sum(len(beaten[other]) for other in beaten[row.id]) - math.floor(fitness[row.id])
+            gaps = (distance(row.objectives, other.objectives) for other in rows if other is not row)
+            standings["objective"][row.id] = row.objectives[0]
+            standings["violated_count"][row.id] = row.violation < 0
+            standings["crowding"][row.id] = -crowding[row.id]
+            standings["fitness"][row.id] = fitness[row.id]
+            standings["fitness_crowding"][row.id] = fitness[row.id], -crowding[row.id]
+            standings["net_strength"][row.id] = (0, -crowding[row.id]) if fitness[row.id] < 1 else (1, -net)
+            standings["distance"][row.id] = min(gaps, default=0)
+        yield from ((*key, name, min(own, key=own.get), max(own, key=own.get)) for name, own in standings.items())
+
+
 def indicator_fitness(folder):
     for key, rows in _populations(folder):
         fitness = brute_force.indicator_fitness(rows, brute_force.indicator_terms(rows))

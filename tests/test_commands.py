@@ -7,13 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from strandfront.cli import main
+from strandfront.jobs.archives import DailyArchive
 from strandfront.jobs.postings import StoredIndex
-from strandfront.jobs.traffic import ReadingStore
+from strandfront.jobs.studies import export_populations, latest_export
+from strandfront.jobs.traffic import ReadingStore, WindowStore
 from strandfront.operators.kmers import posting_lists
-from strandfront.plans.limits import settings
+from strandfront.plans.limits import SECTION_BYTES, settings
+from strandfront.queries import counting_sql, sequences_sql, traffic_sql, trials_sql
+from strandfront.sources.tables import SCHEMAS
+from strandfront.streaming.counts import KmerCounts, WordCounts
+from strandfront.streaming.skyline import LiveSkyline
+from strandfront.streaming.windows import LiveWindows
 from tests.awkward_tables import byte_hash
-from tests.expected import usable
-from tests.support import output_lines, table_rows, tuples, visible_files
+from tests.expected import study_run_indicators, usable
+from tests.support import assert_same_rows, output_lines, run_sql, table_rows, tuples, visible_files
 
 
 @pytest.fixture
@@ -72,14 +79,27 @@ def test_two_sequence_files_may_not_share_a_name(run, write, tmp_path):
     assert run("kmer-index", write("x/a.fa", "ACG"), write("y/a.fa", "TTT"), tmp_path / "out") == 2
 
 
-def test_an_overlong_list_is_written_as_several_lines_that_load_back(spark, run, write, tmp_path):
-    with settings(spark, {"spark.strandfront.volumeItems": 50, "spark.strandfront.blockSpan": 128}):
-        run("kmer-index", write("a.fa", "A" * 202), tmp_path / "index", "--form", "map")
-    assert len(output_lines(tmp_path / "index")) == 4
-    assert run("load-index", tmp_path / "index", tmp_path / "table", "--strict") == 0
-    entries = spark.read.parquet(str(tmp_path / "table")).collect()
-    assert sorted(row.line_id for row in entries if row.freq_matches) == [0, 1, 2, 3]
-    assert sorted(offset for row in entries for offset in row.offsets) == list(range(200))
+def test_a_list_that_many_tasks_format_is_still_one_line(run, write, tmp_path, tiny_limits):
+    inputs = write("a.fa", "A" * 602 + "C"), write("b.fa", "A" * 12)
+    first, second = (",".join(map(str, range(count))) for count in (600, 10))
+    run("kmer-index", *inputs, tmp_path / "map", "--form", "map")
+    assert output_lines(tmp_path / "map") == [f"AAA\tAAA:610:[a.fa->{first};b.fa->{second}", "AAC\tAAC:1:[a.fa->600"]
+    run("kmer-index", *inputs, tmp_path / "flat")
+    assert output_lines(tmp_path / "flat") == [f"AAA:a.fa\t600:{first}", f"AAA:b.fa\t10:{second}", "AAC:a.fa\t1:600"]
+
+
+def test_files_with_similar_names_stay_apart(run, write, tmp_path):
+    run("kmer-index", write("x.volume-1.fa", "ACG"), write("x.volume-2.fa", "TTT"), tmp_path / "out")
+    assert output_lines(tmp_path / "out") == ["ACG:x.volume-1.fa\t1:0", "TTT:x.volume-2.fa\t1:0"]
+
+
+def test_the_paged_index_cuts_lists_at_the_page_width(run, write, tmp_path):
+    run("paged-index", write("a.fa", ">x\naaaa\nNAAC\n"), tmp_path / "out", "-k", 2, "--page-width", 3)
+    assert parquet_rows(tmp_path / "out") == [
+        ("AA", "a.fa", 0, 3, [0, 1, 2], 5),
+        ("AA", "a.fa", 1, 2, [3, 4], 5),
+        ("AC", "a.fa", 1, 1, [5], 1),
+    ]
 
 
 def test_merging_occurrences_twice_changes_nothing(spark, run, write, tmp_path):
@@ -101,10 +121,10 @@ def test_cleaned_files_hold_only_a_title_and_bases(spark, run, write, tmp_path):
     write("in/a.fa", ">x\nBAAbANATnG\nCCaN\n"), write("in/b.fa", ">only a header\n")
     run("clean-sequences", tmp_path / "in", tmp_path / "plain")
     assert visible_files(tmp_path / "plain") == {"a.fa": ">a.faAAAATGCCa", "b.fa": ">b.fa"}
-    with settings(spark, {"spark.strandfront.volumeItems": 10}):
+    with settings(spark, {SECTION_BYTES.key: 10}):
         run("clean-sequences", tmp_path / "in", tmp_path / "packed", "--compression", "gzip")
-    volumes = sorted((tmp_path / "packed").glob("a.fa*.gz"))
-    assert [gzip.decompress(path.read_bytes()) for path in volumes] == [b">a.faAAAATG", b"CCa"]
+    (packed,) = (tmp_path / "packed").glob("a.fa*")
+    assert gzip.decompress(packed.read_bytes()) == b">a.faAAAATGCCa"
     run("clean-sequences", tmp_path / "in", tmp_path / "table", "--as-table")
     assert parquet_rows(tmp_path / "table") == [("a.fa", 3, "AAAATG"), ("a.fa", 14, "CCa")]
 
@@ -162,6 +182,18 @@ def test_only_the_deep_check_finds_faults_that_cancel_in_the_checksum(spark, run
     assert run("validate-sort", source, source, tmp_path / "report") == 1
 
 
+def test_sorted_files_are_sequence_files_and_a_faulty_sort_publishes_nothing(spark, run, tmp_path, monkeypatch):
+    records = [(b"b", b"2"), (b"", b""), (b"\xfe", bytes(100_000)), (b"b", b"2"), (b"a", b"1"), (b"^", bytes(70_000))]
+    pairs = spark.sparkContext.parallelize([tuple(map(bytearray, pair)) for pair in records])
+    pairs.saveAsSequenceFile(f"{tmp_path}/in")
+    assert run("sort-records", tmp_path / "in", tmp_path / "out", "--files", 4) == 0
+    files = [spark.sparkContext.sequenceFile(f"{tmp_path}/out/part-0000{number}", minSplits=3) for number in range(4)]
+    assert [file.keys().collect() for file in files] == [[b"a"], [b"", b"^", b"b", b"b", b"\xfe"], [], []]
+    monkeypatch.setattr("strandfront.jobs.sorts.hash_partitioner", lambda key, n_files: n_files - 1)
+    assert run("sort-records", tmp_path / "in", tmp_path / "faulty", "--files", 4) == 1
+    assert not (tmp_path / "faulty").exists()
+
+
 @pytest.mark.parametrize(
     "indicator, front, value",
     [
@@ -179,6 +211,27 @@ def test_indicators_of_front_files(run, write, tmp_path, indicator, front, value
     assert float(line.split("\t")[-1]) == pytest.approx(value)
 
 
+def test_all_indicators_of_a_tree_of_front_files(run, write, tmp_path):
+    def measure(name, *options):
+        run("measure-fronts", "all", best, tmp_path / "tree", tmp_path / name, *options)
+        rows = (line.split("\t") for line in output_lines(tmp_path / name) if "FUN" in line)
+        return {path[-1]: list(map(float, values)) for path, *values in rows}
+
+    best = write("best", "0 1\n0.5 0.5\n2 2\n1 0\n")
+    write("tree/a/FUN.0", "0.25 1\n1 0.25\n"), write("tree/b/c/FUN.1", "0 1\n0.5 0.5\n1 0\n")
+    filtered = measure("filtered", "--filter-reference")
+    assert filtered["0"] == pytest.approx([0, 0.1767766952966369, 0.22047927592204922, 0.32037724101704074, 0.5])
+    assert filtered["1"] == pytest.approx([0.25, 0, 0, 0, 0])
+    assert measure("as-given")["1"][0] == pytest.approx(0.8125)
+
+
+def test_filtered_fronts_keep_their_paths_and_the_order_of_their_lines(run, write, tmp_path):
+    write("tree/a/FUN.0", "3 1\n2 2.5\nbad\n2 2\n1e0 3\n2.0 2\n"), write("tree/other", "9 9\n")
+    run("filter-fronts", tmp_path / "tree", tmp_path / "out")
+    kept = "3.0 1.0 \n2.0 2.0 \n1.0 3.0 \n2.0 2.0 \n"
+    assert visible_files(tmp_path / "out") == {"a/FUN.0": kept, "other": "9.0 9.0 \n"}
+
+
 def test_reports_on_a_study_tree(run, write, awkward_tables, tmp_path):
     write("tree/s/data/a/plane/HV", "0.1\n0.2\nNaN\n0.3\n0.4\n")
     write("tree/s/data/b/plane/HV", "0.5\n0.6\n0.7\n0.8\n")
@@ -200,11 +253,12 @@ def test_reports_on_a_study_tree(run, write, awkward_tables, tmp_path):
     assert parquet_rows(tmp_path / "fronts/_rejected") == [("s/data/a/plane/FUN.3", 1, "bad", "bad_numbers")]
 
 
-def test_exporting_again_replaces_the_files(run, awkward_tables, tmp_path):
-    for _ in range(2):
-        run("export-populations", awkward_tables, tmp_path)
-    files = visible_files(tmp_path)
+def test_a_smaller_export_takes_the_place_of_a_larger_one(spark, run, awkward_tables, tmp_path):
+    run("export-populations", awkward_tables, tmp_path)
+    files = visible_files(tmp_path / "export_0")
     assert (files["bare/FUN.1"], files["bare/VAR.1"]) == ("1.0 1.0 \n", "0.0 0.0 0.0 \n")
+    export_populations(spark.createDataFrame([(7, "bare", 1, [0.5], [2.0], 0.0)], SCHEMAS["solutions"]), tmp_path)
+    assert tuples(latest_export(spark, tmp_path)) == [("bare", 1, 0, [2.0], [0.5])]
 
 
 def test_new_reference_fronts_are_one_file_per_problem(run, awkward_tables, tmp_path):
@@ -224,14 +278,14 @@ def test_random_searches_write_matching_objectives_and_variables(run, awkward_ta
     assert vectors["FUN"] == [[a, (1 + b) / a] for a, b in vectors["VAR"]]
 
 
-def test_a_restarted_study_adds_only_the_missing_runs(run, awkward_tables, tmp_path):
-    effort = "--population", 6, "--evaluations", 20, "--algorithms", "GDE3"
-    run("run-study", awkward_tables, tmp_path, "--runs", 1, *effort)
+def test_a_restarted_evolution_skips_finished_runs(run, awkward_tables, tmp_path):
+    run("evolve", awkward_tables, tmp_path, "--population", 200, "--evaluations", 300)
     before = visible_files(tmp_path)
-    run("run-study", awkward_tables, tmp_path, "--runs", 2, "--seed", 9, *effort)
-    after = visible_files(tmp_path)
-    assert len(before) == 10 and len(after) == 20
-    assert before.items() <= after.items()
+    files = (before[f"wedge/{kind}.0"].splitlines() for kind in ("FUN", "VAR"))
+    objectives, variables = ([list(map(float, line.split())) for line in lines] for lines in files)
+    assert objectives == [[a, (1 + b) / a] for a, b in variables]
+    run("evolve", awkward_tables, tmp_path, "--seed", 9)
+    assert visible_files(tmp_path) == before
 
 
 def test_any_query_can_be_written_as_parquet(run, awkward_tables, tmp_path):
@@ -239,19 +293,26 @@ def test_any_query_can_be_written_as_parquet(run, awkward_tables, tmp_path):
     assert ("world", 2) in parquet_rows(tmp_path / "out")
 
 
+def test_scored_runs_are_written_in_run_order(run, awkward_tables, tmp_path):
+    run("score-runs", awkward_tables, tmp_path, "--indicators", "EPSILON")
+    runs = sorted(row for row in study_run_indicators(awkward_tables) if row[:2] == ("a", "plane"))
+    written = visible_files(tmp_path)["data/a/plane/EPSILON"].split()
+    assert list(map(float, written)) == pytest.approx([row[-1] for row in runs])
+
+
 @pytest.mark.parametrize(
-    "arguments, written",
+    "arguments, job, table, sql",
     [
-        (["score-runs", "{tables}", "{job}", "--indicators", "EPSILON"], "data/a/plane/EPSILON"),
-        (["evolve", "{tables}", "{job}", "--population", 200, "--evaluations", 300], "disc/VAR.0"),
-        (["merge-archive", "{tables}", "{job}"], "full_*/*.parquet"),
-        (["update-windows", "{tables}", "{job}"], "windows/changed_*/*.parquet"),
-        (["stream-words", "{tables}/documents*", "{job}"], "counts/full_0/*.parquet"),
-        (["stream-kmers", "{tables}/fasta*", "{job}", "-k", 1], "counts/full_0/*.parquet"),
-        (["stream-windows", "{tables}/traffic*", "{job}", "--finish"], "windows/added_1/*.parquet"),
-        (["stream-skyline", "{tables}", "{tables}/trials*", "{job}"], "archive/full_0/*.parquet"),
+        (["merge-archive", "{}"], DailyArchive, "table", trials_sql.SKYLINE_INCREMENTAL_MERGE),
+        (["update-windows", "{}"], WindowStore, "windows", traffic_sql.TRAFFIC_WINDOWS),
+        (["stream-words", "{}/documents*"], WordCounts, "table", counting_sql.WORD_COUNT),
+        (["stream-kmers", "{}/fasta*"], KmerCounts, "table", sequences_sql.KMER_COUNTS_PER_FILE),
+        (["stream-windows", "--finish", "{}/traffic*"], LiveWindows, "windows", traffic_sql.TIMELY_WINDOWS),
+        (["stream-skyline", "{}", "{}/trials*"], LiveSkyline, "table", trials_sql.UNDOMINATED_TRIALS),
     ],
+    ids=lambda value: value[0] if isinstance(value, list) else "",
 )
-def test_commands_that_keep_a_folder_fill_it(run, awkward_tables, tmp_path, arguments, written):
-    assert run(*(str(argument).format(tables=awkward_tables, job=tmp_path) for argument in arguments)) == 0
-    assert list(tmp_path.glob(written))
+def test_commands_that_keep_a_folder_fill_it(spark, run, awkward_tables, tmp_path, arguments, job, table, sql):
+    assert run(*(argument.format(awkward_tables) for argument in arguments), tmp_path) == 0
+    columns, rows = run_sql(awkward_tables, sql)
+    assert_same_rows(tuples(getattr(job(spark, tmp_path), table).read().select(*columns)), rows)
