@@ -67,15 +67,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", text
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each text."""
     data, text_bounds = joined_bytes(texts)
-    # Where a blank follows a visible ASCII character, a piece ends and normalising looks no further.
+    # Where a blank or line end follows a visible character of one or two bytes, a piece ends and normalising
+    # looks no further.
+    ends_visible = (data > ord(" ")) & (data < 128)
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 128)
+    is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & ends_visible[:-1]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pieces_of(data, cuts).dictionary_encode()
 
-    split = [vocabulary.pieces(chunk.decode(errors="replace")) for chunk in chunks.dictionary.to_numpy(False)]
-    split = pa.array(split, pa.list_(pa.large_string()))
+    split = vocabulary.pieces(chunks.dictionary)
     pieces = split.flatten().dictionary_encode()
     piece_ids = _encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices)
     chunk_ids = concatenated(piece_ids, split.offsets.to_numpy())

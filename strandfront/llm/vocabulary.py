@@ -10,15 +10,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
+from strandfront.llm.batches import joined_bytes, lists_of, pieces_of
+
 NO_TOKEN = -1
 
 # The two patterns that cut texts into pieces: one keeps white space, the other drops it.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SQUEEZE_BLANKS = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+# The UTF-8 bytes of a word of Latin-1 letters, with the blank before it and the marks after it.
+_MARKS = ".,:;!?"
+_PLAIN_WORD = rf"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+[{_MARKS}]*$"
 
 
 @dataclass(frozen=True)
@@ -87,7 +93,28 @@ class Vocabulary:
         place = self.sorted_pairs.searchsorted(pair)
         return self.pair_ranks[place] if self.sorted_pairs[place] == pair else self.no_rank
 
-    def pieces(self, text: str) -> list[str]:
+    def pieces(self, texts: pa.Array) -> pa.ListArray:
+        """The pieces of each text, given as bytes. Texts that are one plain word are cut all at once."""
+        is_word = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(False)
+        for name in self.special_ids:
+            is_word = is_word & ~pc.match_substring(texts, name).to_numpy(False)
+        others = [self._pieces(text.decode(errors="replace")) for text in texts.filter(~is_word).to_numpy(False)]
+        both = [pa.array(others, pa.list_(pa.large_string())), self._word_pieces(texts.filter(is_word))]
+        places = np.where(is_word, len(others) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
+        return pa.concat_arrays(both).take(places)
+
+    def _word_pieces(self, words: pa.Array) -> pa.ListArray:
+        """The letters of each plain word, and its marks if it has any."""
+        words = words.cast(pa.large_string())
+        words = pc.utf8_lower(words) if self.lowers else words
+        words = pc.ascii_ltrim(words, " ") if self.piece_pattern.pattern == _WORD_PATTERN else words
+        data, bounds = joined_bytes(words)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = is_cut[bounds[:-1] + pc.binary_length(pc.ascii_rtrim(words, _MARKS)).to_numpy()] = True
+        cuts = np.flatnonzero(is_cut)
+        return lists_of(pieces_of(data, cuts).cast(pa.large_string()), np.searchsorted(cuts, bounds))
+
+    def _pieces(self, text: str) -> list[str]:
         """The names of special tokens, and the normalised pieces of the text between them, in order."""
         found = []
         for at, part in enumerate(self.special_pattern.split(text)):
@@ -132,7 +159,8 @@ def _require_supported(spec: dict, pattern: str) -> None:
 
     def is_plain(token: dict) -> bool:
         has_options = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-        return not (has_options or " " in token["content"] or regex.fullmatch(pattern, token["content"]))
+        has_blanks = regex.search("[ \n]", token["content"])
+        return not (has_options or has_blanks or regex.fullmatch(pattern, token["content"]))
 
     supported = {
         "model": model["type"] == "BPE"

@@ -49,6 +49,14 @@ def test_any_text_is_encoded_as_by_the_tokenizers_library(file, texts):
     assert encode_texts(pa.array(texts), vocabulary).to_pylist() == expected
 
 
+@pytest.mark.parametrize("file", [WORDS, BYTES])
+def test_every_short_character_is_cut_from_its_neighbours_as_by_the_library(file):
+    vocabulary, library = both(file)
+    texts = ["{0} A{0}b?! {0}. a{0}  b{0}\n\n{0}\nc {0}".format(chr(code)) for code in range(0x800)]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encode_texts(pa.array(texts), vocabulary).to_pylist() == expected
+
+
 @pytest.mark.parametrize("file", [WORDS, BYTES])
 def test_odd_and_long_texts_are_encoded_and_decoded_as_by_the_library(spark, file):
     vocabulary, library = both(file)
