@@ -2,13 +2,14 @@
 
 The rows of each source are shuffled by a seeded hash and ranked. Rank over count spreads every source evenly
 from 0 to 1, so any stretch of the rows in that order holds the mixture of the whole. Equal stretches are
-the shards. Both rankings work on blocks of even size, so no source is ever sorted by a single task.
+the shards. Both rankings work on blocks of even size, so no source is ever sorted by a single task,
+nor are the rows of a key that repeats.
 """
 
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandfront.arguments import require_positive
@@ -27,23 +28,24 @@ def assign_shards(
 
     The shards' row counts differ by one at most, and every shard, and every stretch of its slots, holds each
     stratum ``by`` in about its overall share. Null is a stratum like any other. The result follows from
-    ``seed`` and the columns ``by`` and ``keys``; rows equal in those take successive ranks in any order.
+    ``seed`` and the columns ``by`` and ``keys``; rows equal in those are scattered like any others, and
+    only which of them takes which of their places is open.
     With fewer rows than shards some shards stay empty. All columns are shuffled twice, so pass few.
     """
     require_positive(shards=shards)
     blocks = _BLOCKS_PER_TASK * task_count(rows)
     carried = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
     stratum = F.to_json(F.struct(*map(named, by)))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(named, keys)), 1)
-    drawn = rows.select(F.struct("*").alias("row"), stratum.alias("stratum"), draw.alias("draw"))
-    drawn = store(drawn.withColumn("block", F.floor(F.col("draw") / 2.0**63 * blocks)))
-    ranked = _ranked(drawn, ["stratum"], [F.col("draw"), *(F.col("row")[key] for key in keys)])
+    keyed = rows.select(F.struct("*").alias("row"), stratum.alias("stratum"), F.struct(*map(named, keys)).alias("key"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", "copy"), 1)
+    drawn = _with_copy_numbers(keyed).withColumns({"draw": draw, "block": F.floor(draw / 2.0**63 * blocks)})
+    ranked = _ranked(drawn, ["stratum"], ["draw", "key", "copy"])
 
     # Each stratum has a phase of its own, or else all the small ones would meet in the middle shard.
     phase = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 11) / 2.0**53
     spread = ranked.select("row", "stratum", ((F.col("rank") + phase) / F.col("count")).alias("fraction"))
     spread = store(spread.withColumns({"block": F.floor(F.col("fraction") * blocks), "all": F.lit(True)}))
-    placed = _ranked(spread, ["all"], [F.col("fraction"), F.col("stratum")])
+    placed = _ranked(spread, ["all"], ["fraction", "stratum"])
 
     cut = placed.withColumn("shard", F.expr(f"int(rank * {shards} div count)"))
     slot = F.expr(f"rank - (shard * count + {shards - 1}) div {shards}")
@@ -55,20 +57,31 @@ def write_shards(
 ) -> None:
     """Write whole rows as Parquet, one folder ``shard=N`` per shard, whose files in name order hold its slots.
 
-    Only ``key`` and ``by`` are ranked, and the rows then fetch their places. Rows equal in those columns
-    share a place. An ``output`` that exists is refused.
+    Only ``key`` and ``by`` are ranked, and the rows then fetch their places. Every row has a place of its
+    own, even if its key is null or repeats. An ``output`` that exists is refused.
     """
     identity = f"identity_{uuid.uuid4().hex}"
-    keyed = rows.withColumn(identity, F.struct(*map(named, dict.fromkeys([key, *by]))))
-    distinct = keyed.select(identity).distinct().select(identity, f"{identity}.*")
-    places = assign_shards(distinct, shards, by, [key], seed).select(identity, "shard", "slot")
-    placed = keyed.drop("shard", "slot").join(broadcast_if_small(places), identity).drop(identity)
+    # Once written, the numbers stay the same when a task is run again.
+    numbered = store(rows.drop("shard", "slot").withColumn(identity, F.monotonically_increasing_id()))
+    narrow = numbered.select(identity, *map(named, dict.fromkeys([key, *by])))
+    places = assign_shards(narrow, shards, by, [key], seed).select(identity, "shard", "slot")
+    placed = numbered.join(broadcast_if_small(places), identity).drop(identity)
     ordered = placed.repartitionByRange(task_count(rows), "shard", "slot").sortWithinPartitions("shard", "slot")
     with publishing(rows.sparkSession, output) as staging:
         ordered.write.partitionBy("shard").parquet(staging)
 
 
-def _ranked(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+def _with_copy_numbers(keyed: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers the rows that share ``stratum`` and ``key``; it is null for a row that is alone."""
+    identity = ["stratum", "key"]
+    keyed = store(keyed.withColumn("block", F.spark_partition_id()))
+    repeated = broadcast_if_small(keyed.groupBy(*identity).count().where("count > 1").drop("count"))
+    copies = _ranked(store(keyed.join(repeated, identity, "semi")), identity, ["block"])
+    alone = keyed.join(repeated, identity, "left_anti").select("row", *identity, F.lit(None).cast("long").alias("copy"))
+    return alone.union(copies.select("row", *identity, "rank"))
+
+
+def _ranked(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Add each row's ``rank`` in its group, from 0, and the group's ``count``. ``block`` rises with ``order``."""
     group = Window.partitionBy(*keys)
     sizes = rows.groupBy(*keys, "block").agg(F.count("*").alias("size"))

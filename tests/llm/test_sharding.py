@@ -49,6 +49,24 @@ def test_few_rows_with_null_ids_repeats_and_clashing_columns(spark, count):
     assert_even_and_gapless(rows, 8)
 
 
+def test_a_key_that_holds_a_third_of_the_rows_is_scattered_however_they_are_split(spark):
+    def places(partitions):
+        rows = spark.range(0, 1200, 1, partitions).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'web' AS source")
+        return sorted(assign_shards(rows, 4).collect(), key=lambda row: (row.shard, row.slot))
+
+    rows = places(5)
+    assert rows == places(2)
+    assert_even_and_gapless(rows, 4)
+    assert all(70 < sum(row.doc_id is None for row in rows if row.shard == shard) < 130 for shard in range(4))
+
+
+def test_written_shards_stay_even_when_keys_repeat(spark, tmp_path):
+    write_shards(spark.range(200).selectExpr("id", "nullif(id % 2, 0) AS doc_id", "'web' AS source"), f"{tmp_path}/out", 4)
+    rows = by_id(spark.read.parquet(f"{tmp_path}/out"), "id")
+    assert [row.id for row in rows] == list(range(200))
+    assert_even_and_gapless(rows, 4)
+
+
 def test_the_files_of_a_shard_hold_its_rows_in_order(spark, tmp_path):
     rows = with_clashing_columns(mixture(spark, 300), "text")
     write_shards(rows, str(tmp_path / "out"), 4)
