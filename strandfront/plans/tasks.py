@@ -31,6 +31,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def grouped(rows: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
+    """Bring the rows of each group next to each other in one partition."""
+    # A leading hash tells most rows apart without a look at their keys.
+    order = [F.xxhash64(*keys), *keys, *([order_by] if order_by else [])]
+    return spread(rows, *keys).sortWithinPartitions(*order)
+
+
 def use_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Repartition a scan that has fewer splits than the cluster has cores; leave any other alone.
 
@@ -52,7 +59,7 @@ def extend_groups(
     """Add the columns that ``kernel`` computes, from the SQL expressions ``inputs``, for each group's rows."""
     computed = {f"_input{at}": sql for at, sql in enumerate(inputs) if sql not in rows.columns}
     names = [sql if sql in rows.columns else f"_input{at}" for at, sql in enumerate(inputs)]
-    ordered = _grouped(rows, keys, order_by).withColumns({name: F.expr(sql) for name, sql in computed.items()})
+    ordered = grouped(rows, keys, order_by).withColumns({name: F.expr(sql) for name, sql in computed.items()})
     return _map_groups(ordered, keys, kernel, names, Output(rows, rows.columns, added), per_row=True)
 
 
@@ -67,8 +74,17 @@ def reduce_groups(
     rows: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], returns: str
 ) -> DataFrame:
     """Replace each group by its keys and the rows, any number of them, that ``kernel`` returns."""
-    ordered = _grouped(_project(rows, keys, inputs), keys)
-    return _map_groups(ordered, keys, kernel, inputs, Output(rows, keys, returns), per_row=False)
+    return reduce_adjacent(grouped(_project(rows, keys, inputs), keys), keys, kernel, inputs, returns)
+
+
+def reduce_adjacent(
+    rows: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], returns: str
+) -> DataFrame:
+    """``reduce_groups`` without a shuffle, for rows that are ``grouped`` already.
+
+    The result is grouped too, and stays so through projections, filters and checkpoints.
+    """
+    return _map_groups(rows, keys, kernel, inputs, Output(rows, keys, returns), per_row=False)
 
 
 def reduce_cogroups(
@@ -93,12 +109,6 @@ def reduce_cogroups(
     return first.cogroup(second).applyInArrow(reduce, output.schema)
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
-    # A leading hash tells most rows apart without a look at their keys.
-    order = [F.xxhash64(*keys), *keys, *([order_by] if order_by else [])]
-    return spread(rows, *keys).sortWithinPartitions(*order)
-
-
 def _map_groups(
     rows: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], output: Output, per_row: bool
 ) -> DataFrame:
