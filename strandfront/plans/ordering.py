@@ -40,6 +40,16 @@ def total_before(value: str) -> Carry:
     )
 
 
+def xor_before(value: str) -> Carry:
+    """The exclusive or of the integer ``value`` over all earlier rows; 0 in the first."""
+    return Carry(
+        value,
+        lambda v, window: F.zeroifnull(F.bit_xor(v).over(window.rowsBetween(Window.unboundedPreceding, -1))),
+        lambda v, order: F.bit_xor(v),
+        lambda inside, outside: inside.bitwiseXOR(outside),
+    )
+
+
 def previous(value: str) -> Carry:
     """A never-null ``value`` in the row before; null in the first. The order must be ascending."""
     return Carry(
