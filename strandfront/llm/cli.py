@@ -5,10 +5,12 @@ import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strandfront.llm import bpe, chat, decontamination, html_text, pii, quality, secrets, sharding, simhash
+from strandfront.llm import chat, decontamination, html_text, pii, quality, secrets, sharding, simhash
 from strandfront.llm.columns import spread_if_small
-from strandfront.llm.vocabulary import Vocabulary
+from strandfront.llm.periodic_runs import find_runs
+from strandfront.llm.prefix_trie import prefix_trie
 from strandfront.llm.warc import WebArchive
 from strandfront.storage import publishing
 
@@ -62,11 +64,36 @@ def format_chats(spark: SparkSession, log: str, output: str) -> None:
     _publish(chat.format_chats(spark.read.parquet(log)), output)
 
 
+def chat_trie(spark: SparkSession, log: str, output: str) -> None:
+    """Store a log as the nodes of its prefix trie, every shared turn once, and the endings of its conversations."""
+    rows = spark.read.parquet(log)
+    with publishing(spark, output) as staging:
+        trie = prefix_trie(rows)
+        trie.with_turns(rows).write.parquet(f"{staging}/nodes")
+        trie.endings.write.parquet(f"{staging}/endings")
+
+
+def collapse_runs(spark: SparkSession, documents: str, output: str, repeats: int = 4, words: int = 6) -> None:
+    """Cut every passage that repeats itself down to one period. Texts without such a run stay as they are."""
+    found = find_runs(_read(spark, documents), repeats, words)
+    _publish(found.withColumn("text", F.expr("IF(size(runs) > 0, collapsed, text)")).drop("collapsed"), output)
+
+
 def encode(spark: SparkSession, documents: str, tokenizer: str, output: str) -> None:
     """Add the token ids of every text. The tokenizer's file is looked up in TOKENIZER_DIR."""
+    from strandfront.llm import bpe
+    from strandfront.llm.vocabulary import Vocabulary
+
     _publish(bpe.encode(_read(spark, documents), Vocabulary.load(tokenizer)), output)
 
 
+def encode_bytes(spark: SparkSession, documents: str, ranks: str, output: str) -> None:
+    """Add the token ids of every text by a .tiktoken file, which is looked up in TOKENIZER_DIR."""
+    from strandfront.llm import byte_bpe
+
+    _publish(byte_bpe.encode(_read(spark, documents), byte_bpe.RankFile.load(ranks)), output)
+
+
 def shard(spark: SparkSession, documents: str, output: str, shards: int = 40, by: str = "source", seed: int = 0) -> None:
     """Shuffle documents into shards of equal row counts, each with the same mixture of one column."""
     sharding.write_shards(spark.read.parquet(documents), output, shards, [by], seed=seed)
@@ -82,7 +109,10 @@ COMMANDS = (
     redact_pii,
     redact_secrets,
     format_chats,
+    chat_trie,
+    collapse_runs,
     encode,
+    encode_bytes,
     shard,
 )
 

@@ -2,20 +2,23 @@
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id,
 text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text). Reports give long
-outputs as digests, so that two runs can be compared cheaply.
+outputs as digests, so that two runs can be compared cheaply. The tokenizers need optional packages, so only the
+reports that use them import them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandfront.llm import bpe, chat, decontamination, html_text, pii, quality, secrets, sharding, simhash
+from strandfront.llm import chat, decontamination, html_text, pii, quality, secrets, sharding, simhash
 from strandfront.llm.columns import spread_if_small, text_of
+from strandfront.llm.periodic_runs import find_runs, strongest_run
+from strandfront.llm.prefix_trie import prefix_trie
 from strandfront.llm.spans import listing
-from strandfront.llm.vocabulary import Vocabulary
 from strandfront.llm.warc import WebArchive
 from strandfront.plans.lineage import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 40
 # The bytes that a stored document takes besides its text.
 RECORD_OVERHEAD = 16
@@ -61,6 +64,9 @@ def token_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_tokens(documents: DataFrame) -> DataFrame:
     """Add ``token_ids`` and ``decoded``, and the columns of ``token_report``."""
+    from strandfront.llm import bpe
+    from strandfront.llm.vocabulary import Vocabulary
+
     vocabulary = Vocabulary.load(TOKENIZER_FILE)
     return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).withColumns(
         {
@@ -121,6 +127,44 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return placed.selectExpr("doc_id", "size", "text_crc32", *placement, "source")
 
 
+def trie_report(log: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Per node of a log's ``prefix_trie``, its totals and a digest of the conversations that end there."""
+    trie = prefix_trie(log, conversations)
+    columns = "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"
+    nodes = trie.nodes.join(trie.ending_digests().hint("merge"), "node", "left")
+    return nodes.selectExpr(*columns, "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256")
+
+
+def byte_token_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of byte-level tokens, and digests of their packed ids and of their decoded bytes."""
+    from strandfront.llm import byte_bpe
+
+    tokenizer = byte_bpe.RankFile.load(RANK_FILE)
+    return byte_bpe.decode(byte_bpe.encode(_texts(spark, folder), tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.packed_ids(), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the strongest, and digests of all runs and of the collapsed text."""
+    lines = "transform(runs, run -> concat(concat_ws(',', run.start, run.length, run.period), chr(10)))"
+    return (
+        find_runs(documents.select("doc_id", "text"))
+        .withColumn("strongest", strongest_run(F.col("runs")))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "strongest.*",
+            "1000 * strongest.length div strongest.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return spread_if_small(read_table(spark, folder, "documents").select("doc_id", "text"))
 

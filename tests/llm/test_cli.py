@@ -1,7 +1,7 @@
 import pytest
 
 from strandfront.llm.cli import main
-from strandfront.llm.queries import TOKENIZER_FILE
+from strandfront.llm.queries import RANK_FILE, TOKENIZER_FILE
 from tests.llm.corpus import by_id, prose
 
 
@@ -52,3 +52,11 @@ def test_chats_are_rendered_and_an_existing_output_is_refused(spark, table, run)
     assert spark.read.parquet(run("format-chats", log)).select("conv_id", "n_turns").collect() == [(2, 2)]
     with pytest.raises(FileExistsError):
         run("format-chats", log)
+    nodes = spark.read.parquet(run("chat-trie", log) + "/nodes")
+    assert sorted(nodes.select("depth", "text", "n_convs").collect()) == [(0, None, 2), (1, "Hi", 2), (2, "Hello", 1)]
+
+
+def test_runs_are_collapsed_before_encoding(spark, table, run):
+    path = table("raw", [(0, "so\n" + "on and " * 9), (1, "as\nit was")], "doc_id long, text string")
+    rows = by_id(spark.read.parquet(run("encode-bytes", run("collapse-runs", path), RANK_FILE)))
+    assert [(row.text, len(row.token_ids)) for row in rows] == [("so on and", 3), ("as\nit was", 4)]
