@@ -28,8 +28,10 @@ BROADCAST_ROWS = Limit("spark.strandfront.broadcastRows", 500_000)
 BROADCAST_BYTES = Limit("spark.strandfront.broadcastBytes", 1 << 26)
 # Successive positions of one file (bytes, bases, records) that form a block.
 BLOCK_SPAN = Limit("spark.strandfront.blockSpan", 1 << 20)
-# Bytes of one written file that a task formats. The sections of a longer file are joined afterwards.
+# Bytes of one file that a task formats or decodes. The written sections of a longer file are joined afterwards.
 SECTION_BYTES = Limit("spark.strandfront.sectionBytes", 1 << 27)
+# Rows of one key range of a stored table, all of which are rewritten when one of them changes.
+RANGE_ROWS = Limit("spark.strandfront.rangeRows", 250_000)
 
 
 @contextmanager

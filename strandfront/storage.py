@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import quote, unquote
 
 from pyarrow import fs
@@ -14,11 +14,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    filesystem, target = _resolve(spark, pattern)
-    return len(filesystem.globStatus(target) or ()) > 0
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     return _resolve(spark, path)[1].toString()
@@ -36,6 +31,24 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(target)] if exists(spark, folder) else []
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, target = _resolve(spark, folder)
+    filesystem.mkdirs(target)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, target = _resolve(spark, path)
+    with closing(filesystem.open(target)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file. One that exists is refused."""
+    filesystem, target = _resolve(spark, path)
+    with closing(filesystem.create(target, False)) as stream:
+        stream.write(text.encode())
+
+
 def task_filesystem(qualified_path: str) -> tuple[fs.FileSystem, str]:
     """The file system through which a Python task reaches a ``qualified`` path, and the path in its terms."""
     return fs.FileSystem.from_uri(quote(qualified_path.replace("s3a:", "s3:", 1), safe="/:@"))

@@ -1,18 +1,22 @@
 """Helpers for building inputs, stopping jobs, and reading and comparing results."""
 
 import math
-from collections import defaultdict
+import os
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from strandfront.plans import limits
+from strandfront.sinks.ranged_tables import RangedTable
 from strandfront.sinks.tables import StoredTable
 from strandfront.sources.tables import SCHEMAS
 
@@ -22,6 +26,7 @@ TINY_LIMITS = {
     limits.BROADCAST_ROWS.key: 40,
     limits.BLOCK_SPAN.key: 128,
     limits.SECTION_BYTES.key: 400,
+    limits.RANGE_ROWS.key: 100,
     "spark.sql.shuffle.partitions": 3,
 }
 
@@ -63,6 +68,16 @@ def output_lines(folder):
     return sorted(line for text in visible_files(folder).values() for line in text.split("\n")[:-1])
 
 
+def deliver(table, folder, files, first=0):
+    """Write a table as files that seem to have arrived one after another."""
+    folder.mkdir(exist_ok=True)
+    size = -(-len(table) // files)
+    for number in range(files):
+        path = folder / f"{first + number}.parquet"
+        pq.write_table(table.slice(number * size, size), path)
+        os.utime(path, (1e9 + first + number, 1e9 + first + number))
+
+
 def points_of(shape, count, width, seed=0):
     """A random matrix: a "cloud", a "grid" of ties, an undominated "surface", a "diagonal", or many "copies"."""
     rng = np.random.default_rng(seed)
@@ -86,18 +101,44 @@ def rows_of(points):
 @contextmanager
 def stopped_after(table_name, version):
     """Expect the job to fail right after it has stored that version of a table."""
-    commit = StoredTable._commit
 
-    def commit_and_stop(table, number, *arguments):
-        commit(table, number, *arguments)
-        if table.folder.endswith(table_name) and number == version:
-            raise RuntimeError("stopped for the test")
+    def stopping(commit):
+        def commit_and_stop(table, number, *arguments, **options):
+            commit(table, number, *arguments, **options)
+            if table.folder.endswith(table_name) and number == version:
+                raise RuntimeError("stopped for the test")
+
+        return commit_and_stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(StoredTable, "_commit", commit_and_stop)
+        patch.setattr(StoredTable, "_commit", stopping(StoredTable._commit))
+        patch.setattr(RangedTable, "merge", stopping(RangedTable.merge))
         yield
 
 
+@contextmanager
+def watched_files(folder):
+    """Collect the Parquet files below a folder that Spark is told to read, and those that appear, by table."""
+
+    def stored():
+        return set(Path(folder).rglob("*.parquet"))
+
+    def parquet(reader, *paths, **options):
+        frame = read(reader, *paths, **options)
+        opened.update(Path(unquote(urlparse(file).path)) for file in frame.inputFiles())
+        return frame
+
+    def by_table(paths):
+        return Counter(path.relative_to(folder).parts[0] for path in paths)
+
+    read, opened, before = DataFrameReader.parquet, set(), stored()
+    files = SimpleNamespace()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", parquet)
+        yield files
+    files.read, files.written = by_table(opened & before), by_table(stored() - before)
+
+
 def assert_plausible(counts, expectations):
     """Every count lies within six standard deviations of its expectation."""
     assert set(counts) <= set(expectations)
