@@ -7,7 +7,8 @@ from strandfront.arguments import require_positive
 from strandfront.operators.sort_checks import hash_partitioner, record_differences, validation_report
 from strandfront.plans.groups import attach
 from strandfront.plans.lineage import store
-from strandfront.sinks.records import write_sorted_records
+from strandfront.sinks.files import file_path
+from strandfront.sinks.records import write_sequence_files
 from strandfront.sinks.tables import StoredTable
 from strandfront.sources.records import read_sort_side, read_sorted_jobs
 from strandfront.storage import publishing
@@ -23,7 +24,8 @@ def sort_records(records: DataFrame, output: str, n_files: int) -> DataFrame:
     counts = records.sparkSession.sql(f"SELECT 0L AS job_id, {n_files} AS n_files")
     with publishing(records.sparkSession, output) as staging:
         _write_sorted(records, counts, staging)
-        return _validated(records, read_sort_side(records.sparkSession, staging, "output"), counts, staging)
+        _require_sound(records, read_sort_side(records.sparkSession, staging, "output"), counts, staging)
+    return read_sort_side(records.sparkSession, output, "output")
 
 
 def sort_jobs(records: DataFrame, counts: DataFrame, output: str) -> DataFrame:
@@ -34,7 +36,19 @@ def sort_jobs(records: DataFrame, counts: DataFrame, output: str) -> DataFrame:
     """
     with publishing(records.sparkSession, output) as staging:
         _write_sorted(records, counts, staging, "job_id")
-        return _validated(records, read_sorted_jobs(records.sparkSession, staging), counts, staging)
+        _require_sound(records, read_sorted_jobs(records.sparkSession, staging), counts, staging)
+    return read_sorted_jobs(records.sparkSession, output)
+
+
+def export_records(records: DataFrame, output: str, compression: str = "'none'") -> None:
+    """Write a table of records as the SequenceFiles ``<job_id>/<side>/<file_name>``, each in the order of ``record_pos``.
+
+    ``compression`` is SQL over those three columns. An existing ``output`` is refused.
+    """
+    file = file_path("job_id", "side", "file_name"), f"{compression} AS compression"
+    placed = records.selectExpr(*file, "record_pos", "rec_key", "rec_value")
+    with publishing(records.sparkSession, output) as staging:
+        write_sequence_files(placed, records.selectExpr(*file).distinct(), staging, ["record_pos"])
 
 
 def store_report(records: DataFrame, folder: str) -> DataFrame:
@@ -64,14 +78,15 @@ def _write_sorted(records: DataFrame, counts: DataFrame, folder: str, *subfolder
         "rec_value",
     )
     files = counts.selectExpr("job_id", "explode(sequence(0, n_files - 1)) AS file_no")
-    write_sorted_records(store(routed), files, folder, *subfolders)
+    file = file_path(*subfolders, "format_string('part-%05d', file_no)"), "'none' AS compression"
+    placed = store(routed.selectExpr(*file, "origin", "rec_key", "rec_value"))
+    write_sequence_files(placed, files.selectExpr(*file), folder, ["rec_key", "origin"])
 
 
-def _validated(records: DataFrame, written: DataFrame, counts: DataFrame, folder: str) -> DataFrame:
+def _require_sound(records: DataFrame, written: DataFrame, counts: DataFrame, folder: str) -> None:
     report = validation_report(records.where("side = 'input'").unionByName(written), counts=counts)
     for job in _replace(report, f"{folder}/_validation").where("NOT passed").take(1):
         raise FaultySort(f"the sorted files do not match their input: {job.asDict()}")
-    return written
 
 
 def _replace(findings: DataFrame, folder: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandfront.jobs.sorts import sort_jobs, store_differences, store_report
+from strandfront.jobs.sorts import export_records, sort_jobs, store_differences, store_report
 from strandfront.operators import sort_checks
 from strandfront.plans.groups import attach
 from strandfront.plans.lineage import checkpoint, scratch_path
+from strandfront.sources.records import read_record_tree
 from strandfront.sources.tables import read_table
 
 
@@ -41,3 +42,10 @@ def sort_and_validate(spark: SparkSession, folder: str) -> DataFrame:
     contents = sort_checks.sorted_contents(sort_jobs(records, counts, scratch_path(spark, "sorted")))
     columns = "job_id", "rec_key", "rec_value", "n_files", "file_name", "key_pos", "n_copies"
     return attach(contents, counts, ["job_id"]).select(*columns)
+
+
+def record_files_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Export all records as SequenceFiles, the jobs taking turns in the three compressions, and load those files."""
+    output, compression = scratch_path(spark, "records"), "elt(int(pmod(job_id, 3)) + 1, 'none', 'record', 'block')"
+    export_records(read_table(spark, folder, "sort_records"), output, compression)
+    return read_record_tree(spark, output)

@@ -70,3 +70,9 @@ SORT_AND_VALIDATE = f"""
     placed AS (SELECT *, rank() OVER (PARTITION BY job_id, new_file ORDER BY rec_key) - 1 AS key_pos FROM routed)
     SELECT job_id, rec_key, rec_value, n_files, new_file AS file_name, key_pos, count(*) AS n_copies
     FROM placed GROUP BY ALL"""
+
+RECORD_FILES_LOAD = """
+    SELECT job_id, side, file_name,
+        row_number() OVER (PARTITION BY job_id, side, file_name ORDER BY record_pos) - 1 AS record_no,
+        rec_key, rec_value, ['none', 'record', 'block'][(job_id % 3 + 3) % 3 + 1] AS compression
+    FROM sort_records"""

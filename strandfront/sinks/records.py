@@ -1,36 +1,52 @@
-"""Sorted, partitioned SequenceFiles of binary keys and values."""
+"""SequenceFiles of binary keys and values."""
 
-import hashlib
+import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strandfront.plans.ordering import running, total_before
-from strandfront.sinks.files import file_path, section_at, write_files
+from strandfront.kernels.sequence_format import COMPRESSIONS, encode_header, encode_records
+from strandfront.plans.arrays import key_changes
+from strandfront.plans.ordering import Order, running, total_before
+from strandfront.plans.tasks import spread
+from strandfront.sinks.files import section_at, write_sorted_files
 
-# An uncompressed SequenceFile of version 6: the names of the key and value class, two flags, no metadata, and
-# the marker at which a reader can resume.
-_CLASS_NAME = b"org.apache.hadoop.io.BytesWritable"
-_MARKER = hashlib.sha256(_CLASS_NAME).digest()[:16]
-_HEADER = b"SEQ\x06" + 2 * (bytes([len(_CLASS_NAME)]) + _CLASS_NAME) + bytes(6) + _MARKER
-_MARKER_EVERY = 1 << 16
+_SECTION = ["path", "section"]
 
 
-def write_sorted_records(records: DataFrame, files: DataFrame, folder: str, *subfolders: str) -> None:
-    """Write the file ``part-NNNNN`` for each ``job_id`` and ``file_no`` in ``files``, with its records by key.
+def write_sequence_files(records: DataFrame, files: DataFrame, folder: str, order: Order) -> None:
+    """Write one file for each ``path`` and ``compression`` in ``files``, with its records in ``order``.
 
-    ``records`` also has ``rec_key``, ``rec_value``, and an ``origin`` that tells equal ones apart.
-    ``subfolders`` are SQL expressions. A large file is sorted and encoded by many tasks.
+    ``records`` has the same two columns, ``rec_key`` and ``rec_value``, null being empty. The compression is none,
+    record or block. A large file is sorted, encoded and compressed by many tasks.
     """
-    path = file_path(*subfolders, "format_string('part-%05d', file_no)")
-    size = "(16L + length(rec_key) + length(rec_value))"
-    lengths = f"{size} - 8", "4 + length(rec_key)", "length(rec_key)"
-    marker = f"IF(earlier % {_MARKER_EVERY} + {size} >= {_MARKER_EVERY}, X'ffffffff{_MARKER.hex()}', X'')"
-    encoded = f"concat({', '.join(map(_int32, lengths))}, rec_key, {_int32('length(rec_value)')}, rec_value)"
-
-    placed = running(records, ["job_id", "file_no"], ["rec_key", "origin"], earlier=total_before(size))
-    bodies = placed.selectExpr(path, section_at(records, "earlier"), "earlier", f"concat({marker}, {encoded}) AS text")
-    write_files(bodies.union(files.selectExpr(path, "0L", "-1L", f"X'{_HEADER.hex()}'")), folder, ["earlier"])
-
-
-def _int32(number: str) -> str:
-    return f"unhex(lpad(hex({number}), 8, '0'))"
+    # The marker must not occur in any record, not even in one that holds another such file.
+    token = uuid.uuid4().bytes
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds, pieces = [0, *key_changes(pa.Table.from_batches([batch]), _SECTION), len(batch)], []
+            for rows in map(slice, bounds, bounds[1:]):
+                path, section, compression = (batch[name][rows.start].as_py() for name in (*_SECTION, "compression"))
+                texts = _encoded(batch["rec_key"][rows], batch["rec_value"][rows], compression, token)
+                pieces += ({"path": path, "section": section, "text": text} for text in texts)
+            yield pa.RecordBatch.from_pylist(pieces)
+
+    key, value = "coalesce(rec_key, X'')", "coalesce(rec_value, X'')"
+    placed = running(records, ["path"], order, earlier=total_before(f"16L + length({key}) + length({value})"))
+    contents = f"{key} AS rec_key", f"{value} AS rec_value"
+    bodies = placed.selectExpr("path", "compression", section_at(records, "earlier"), "earlier", *contents)
+    rows = bodies.union(files.selectExpr("path", "compression", "0L", "-1L", "NULL", "NULL"))
+    ordered = spread(rows, *_SECTION).sortWithinPartitions(*_SECTION, "earlier")
+    write_sorted_files(ordered.mapInArrow(encode, "path string, section long, text binary"), folder)
+
+
+def _encoded(keys: pa.Array, values: pa.Array, compression: str, token: bytes) -> Iterator[bytes]:
+    """The bytes of successive rows of a file. A row of nulls stands for its header."""
+    if compression not in COMPRESSIONS:
+        raise ValueError(f"the compression must be one of {', '.join(COMPRESSIONS)}, not {compression}")
+    if keys.null_count:
+        yield encode_header(compression, token)
+    if keys.null_count < len(keys):
+        yield from encode_records(keys.drop_null(), values.drop_null(), compression, token)

@@ -1,16 +1,11 @@
 """The input and output folders of sort jobs, holding SequenceFiles of binary keys and values."""
 
-import re
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
-from strandfront.plans.lineage import store
-from strandfront.plans.tasks import task_count
-from strandfront.storage import exists, matches_any
+from strandfront.sources.sequence_files import read_numbered_records, read_sequence_files
+from strandfront.sources.text_files import original_name
 
-_RECORDS = "folder string, file_name string, record_pos long, rec_key binary, rec_value binary"
-_SPLIT_SHIFT = 36
+_RECORD = ("record_pos", "rec_key", "rec_value")
 
 
 def read_sort_folders(spark: SparkSession, sort_input: str, sort_output: str, job_id: int = 0) -> DataFrame:
@@ -21,40 +16,22 @@ def read_sort_folders(spark: SparkSession, sort_input: str, sort_output: str, jo
 
 def read_sort_side(spark: SparkSession, folder: str, side: str, job_id: int = 0) -> DataFrame:
     """The records of the files in a folder, as one side of a job."""
-    if not exists(spark, folder):
-        raise FileNotFoundError(f"{folder} does not exist")
-    return _as_side(_read_files(spark, folder, "*"), f"{job_id}L", side)
+    file = f"{job_id}L AS job_id", f"'{side}' AS side", "path AS file_name"
+    return read_sequence_files(spark, folder).selectExpr(*file, *_RECORD)
 
 
 def read_sorted_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the files ``<job_id>/part-*``, as the output side of those jobs."""
-    return _as_side(_read_files(spark, folder, "[!_]*/part-*"), "bigint(folder)", "output")
-
-
-def _as_side(records: DataFrame, job_id: str, side: str) -> DataFrame:
-    return records.selectExpr(f"{job_id} AS job_id", f"'{side}' AS side", *records.columns[1:])
-
-
-def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The records of the matching files. ``record_pos`` rises, with gaps, in the order of each file.
-
-    Spark reads SequenceFiles only as an RDD, so the records pass through Python once and are then stored.
-    """
-    paths = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(folder)) + f"/{pattern}"
-    if not matches_any(spark, paths):
-        return spark.createDataFrame([], _RECORDS)
-    pairs = spark.sparkContext.sequenceFile(paths, minSplits=1)
-    files = [split.inputSplit().value().getPath().toString().split("/")[-2:] for split in pairs._jrdd.partitions()]
+    """The records of the files ``<job_id>/<file_name>``, as the output side of those jobs."""
+    file = f"bigint({_segment(1)}) AS job_id", "'output' AS side", f"{_segment(2)} AS file_name"
+    return read_sequence_files(spark, folder, depth=1).selectExpr(*file, *_RECORD)
 
-    def label(split: int, records: Iterator[tuple]) -> Iterator[tuple]:
-        for position, pair in enumerate(records, split << _SPLIT_SHIFT):
-            yield *files[split], position, *map(_as_bytes, pair)
 
-    labelled = spark.createDataFrame(pairs.mapPartitionsWithIndex(label), _RECORDS, verifySchema=False)
-    return store(labelled.coalesce(task_count(labelled)))
+def read_record_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the files ``<job_id>/<side>/<file_name>``, with their ``record_no`` and ``compression``."""
+    file = f"bigint({_segment(1)}) AS job_id", f"{_segment(2)} AS side", f"{_segment(3)} AS file_name"
+    records = read_numbered_records(spark, folder, depth=2)
+    return records.selectExpr(*file, "record_no", "rec_key", "rec_value", "compression")
 
 
-def _as_bytes(field: bytes | bytearray | str | None) -> bytes:
-    if isinstance(field, int | float):
-        raise TypeError("keys and values must be bytes or text")
-    return field.encode() if isinstance(field, str) else bytes(field or b"")
+def _segment(number: int) -> str:
+    return original_name(f"split_part(path, '/', {number})")
