@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from strandfront.functions.formulas import KNOWN_PROBLEMS, Formulas
 from strandfront.operators.evolution import Effort, evolve
-from strandfront.operators.generation import HAS_LIMITS, random_search
-from strandfront.operators.scoring import within_limits
+from strandfront.operators.generation import random_search
+from strandfront.operators.scoring import HAS_LIMITS, real_designs, variable_count
 from strandfront.plans.lineage import checkpoint
 from strandfront.plans.ordering import numbered
 from strandfront.plans.tasks import task_count
@@ -34,6 +34,8 @@ def search_randomly(
     formulas: Mapping[str, Formulas] = KNOWN_PROBLEMS,
 ) -> DataFrame:
     """Write and return the fronts of independent random searches. An existing ``output`` is refused."""
+    if problem not in formulas:
+        raise ValueError(f"there are no formulas for {problem!r}, only for {', '.join(formulas)}")
     with publishing(problems.sparkSession, output) as staging:
         fronts = checkpoint(random_search(problems, problem, formulas[problem], runs, draws, seed))
         write_fronts(numbered(fronts, ["run_no"], ["draw_no"], "line_no"), staging, [], "run_no")
@@ -50,11 +52,11 @@ def evolve_batches(
     """Evolve each problem's batches of candidates as independent runs, skipping those already in ``folder``.
 
     Returns the fronts of all these runs. Problems without limits, or without fitting formulas, have no runs.
+    Bit-coded candidates are decoded, and evolve as real variables.
     """
     run = ["problem", "batch_id"]
-    widths = F.map_from_arrays(F.lit(list(formulas)), F.lit([each.n_variables for each in formulas.values()]))
-    solvable = problems.where(HAS_LIMITS).where(F.try_element_at(widths, "problem") == F.col("n_variables"))
-    designs = within_limits(candidates.select(*run, "candidate_id", "variables"), solvable)
+    solvable = problems.where(HAS_LIMITS).where(variable_count(formulas) == F.col("n_variables"))
+    designs = real_designs(candidates, solvable).select(*run, "candidate_id", "variables")
 
     finished = StoredTable(candidates.sparkSession, f"{folder}/_fronts", _FRONT_SCHEMA)
     missing = checkpoint(designs.join(finished.read().select(*run).distinct(), run, "left_anti"))

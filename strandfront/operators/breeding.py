@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strandfront.functions.draws import random_bits, uniform_below
 from strandfront.functions.variation import blended, flipped, perturbed, rerouted, spliced, swapped
-from strandfront.operators.generation import HAS_LIMITS
+from strandfront.operators.scoring import HAS_LIMITS
 from strandfront.plans.groups import Grouping, Groups
 from strandfront.plans.lineage import checkpoint
 from strandfront.plans.ordering import Order, numbered

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from strandfront.arguments import require_positive
 from strandfront.functions.draws import random_bits, uniform, uniform_below
-from strandfront.functions.formulas import COLUMN_MATH, Formulas
+from strandfront.functions.formulas import Formulas
 from strandfront.operators.duplicates import without_near_duplicates
-from strandfront.operators.scoring import BITS_PER_REAL
+from strandfront.operators.scoring import BITS_PER_REAL, HAS_LIMITS
 from strandfront.operators.skyline import skyline
 from strandfront.plans.groups import Groups
 from strandfront.plans.ordering import numbered
 from strandfront.plans.tasks import spread
 
-HAS_LIMITS = "lower_limits IS NOT NULL AND upper_limits IS NOT NULL"
-
 _DRAWS_PER_TASK = 1 << 22
 
 
@@ -82,9 +80,9 @@ def random_search(
         f"x{axis}": F.expr(f"{low!r}D + {high - low!r}D * {uniform(seed, 'run_no', 'draw_no', str(axis))}")
         for axis, (low, high) in enumerate(ranges)
     }
-    x = [F.col(name) for name in variables]
-    objectives = formulas.objectives(x, COLUMN_MATH)
-    feasible = [value >= 0 for value in formulas.constraints(x, COLUMN_MATH)]
+    x = list(variables)
+    objectives = formulas.values("objectives", x)
+    feasible = [value >= 0 for value in formulas.values("constraints", x)]
     defined = [F.abs(value) < math.inf for value in objectives]
     scored = (
         spark.range(0, total, numPartitions=tasks)

@@ -18,6 +18,7 @@ from strandfront.plans.groups import Grouping, attach
 from strandfront.plans.lineage import checkpoint
 
 BITS_PER_REAL = 30
+HAS_LIMITS = "lower_limits IS NOT NULL AND upper_limits IS NOT NULL"
 
 # Radio network planning: the terrain's side in cells, and how many cells an antenna reaches each way.
 TERRAIN_SIDE = 287
@@ -33,33 +34,55 @@ def within_limits(designs: DataFrame, problems: DataFrame) -> DataFrame:
     return limited.where(is_within("variables", "lower_limits", "upper_limits")).select(*designs.columns)
 
 
+def real_designs(candidates: DataFrame, problems: DataFrame, bits: int = BITS_PER_REAL) -> DataFrame:
+    """The candidates that stand for real ``variables`` within their problem's limits.
+
+    Those of a problem with the encoding ``binary_real`` get their variables from their ``bits``.
+    """
+    chunks = f"regexp_extract_all(bits, '[01]{{{bits}}}', 0)"
+    decoded = f"transform({chunks}, (_chunk, _i) -> {_decoded(unsigned_code('_chunk'), '_i', bits)})"
+    fits = is_bit_string("bits", f"{bits} * _width"), is_within("variables", "lower_limits", "upper_limits")
+    limits = problems.where(HAS_LIMITS).selectExpr(
+        "problem", "encoding = 'binary_real' AS _coded", "n_variables AS _width", "lower_limits", "upper_limits"
+    )
+    return (
+        candidates.join(limits, "problem")
+        .where(f"IF(_coded, {fits[0]}, {fits[1]})")
+        .withColumn("variables", F.expr(f"IF(_coded, {decoded}, variables)"))
+        .select(*candidates.columns)
+    )
+
+
+def with_scores(designs: DataFrame, formulas: Mapping[str, Formulas]) -> DataFrame:
+    """``with_objectives`` and ``with_violation``: one projection, without a shuffle or Python."""
+    return _checked(with_objectives(designs, formulas), formulas)
+
+
 def with_objectives(designs: DataFrame, formulas: Mapping[str, Formulas]) -> DataFrame:
     """Add ``objectives`` by the formulas of each design's problem."""
-    return _apply(designs, formulas, "objectives")
+    return _fitting(designs, formulas).withColumn("objectives", formula_values(formulas, "objectives"))
 
 
 def with_violation(designs: DataFrame, formulas: Mapping[str, Formulas]) -> DataFrame:
     """Add ``n_violated`` and the summed ``violation`` of the constraints of each design's problem."""
-    return _rolled_up(_apply(designs, formulas, "constraints"))
+    return _checked(_fitting(designs, formulas), formulas)
 
 
 def best_designs(designs: DataFrame, formulas: Mapping[str, Formulas], by: Grouping, id_column: str) -> DataFrame:
     """Score designs and keep each group's undominated ones; of near copies, the lowest id."""
-    scored = with_violation(with_objectives(designs, formulas), formulas)
-    defined = scored.where(is_finite_vector("objectives", "array_size(objectives)"))
+    defined = with_scores(designs, formulas).where(is_finite_vector("objectives", "array_size(objectives)"))
     return without_near_duplicates(skyline(defined, by), by, id_column)
 
 
 def decode_binary_reals(designs: DataFrame, problems: DataFrame, bits: int = BITS_PER_REAL) -> DataFrame:
     """One row per design and variable, with the integer ``code`` and the real value it is ``decoded`` to."""
-    low, high = "get(lower_limits, variable_no)", "get(upper_limits, variable_no)"
-    encoded = problems.where("encoding = 'binary_real' AND lower_limits IS NOT NULL AND upper_limits IS NOT NULL")
+    encoded = problems.where(f"encoding = 'binary_real' AND {HAS_LIMITS}")
     return (
         designs.join(encoded, "problem")
         .where(is_bit_string("bits", f"{bits} * n_variables"))
         .selectExpr("*", f"posexplode(regexp_extract_all(bits, '[01]{{{bits}}}', 0)) AS (variable_no, chunk)")
         .withColumn("code", F.expr(unsigned_code("chunk")))
-        .withColumn("decoded", F.expr(f"{low} + code * ({high} - {low}) / {2**bits - 1}"))
+        .withColumn("decoded", F.expr(_decoded("code", "variable_no", bits)))
         .select("candidate_id", "variable_no", "code", "decoded")
     )
 
@@ -120,13 +143,24 @@ def antenna_coverage(designs: DataFrame, problems: DataFrame) -> DataFrame:
 
 def formula_values(formulas: Mapping[str, Formulas], name: str) -> Column:
     """The values of the formula ``name`` of a design's ``problem``, for ``variables`` of the right length."""
-    values = F.expr("cast(NULL AS array<double>)")
+    values = F.when(F.lit(False), F.expr("cast(NULL AS array<double>)"))
     for problem, formula in formulas.items():
-        x = [F.expr(f"get(variables, {i})") for i in range(formula.n_variables)]
-        values = F.when(F.col("problem") == problem, F.array(*getattr(formula, name)(x, COLUMN_MATH))).otherwise(values)
+        variables = [f"get(variables, {i})" for i in range(formula.n_variables)]
+        values = values.when(F.col("problem") == problem, F.array(*formula.values(name, variables)))
     return values
 
 
+def variable_count(formulas: Mapping[str, Formulas]) -> Column:
+    """The number of variables in the formulas of a row's ``problem``; null if it has none."""
+    counts = F.map_from_arrays(F.lit(list(formulas)), F.lit([each.n_variables for each in formulas.values()]))
+    return F.try_element_at(counts, "problem") if formulas else F.lit(None)
+
+
+def _decoded(code: str, variable_no: str, bits: int) -> str:
+    low, high = f"get(lower_limits, {variable_no})", f"get(upper_limits, {variable_no})"
+    return f"{low} + {code} * ({high} - {low}) / {2**bits - 1}"
+
+
 def _covered_cells(plans: np.ndarray, xs: np.ndarray, ys: np.ndarray, count: int) -> np.ndarray:
     """The cells that each of ``count`` plans covers, from the plan and the place of every antenna.
 
@@ -149,12 +183,13 @@ def _covered_cells(plans: np.ndarray, xs: np.ndarray, ys: np.ndarray, count: int
     return covered
 
 
-def _apply(designs: DataFrame, formulas: Mapping[str, Formulas], name: str) -> DataFrame:
-    """Add the list of values of the formula ``name``, and drop the designs to which none applies."""
-    applies = F.lit(False)
-    for problem, formula in formulas.items():
-        applies |= (F.col("problem") == problem) & F.expr(f"array_size(variables) = {formula.n_variables}")
-    return designs.where(applies).withColumn(name, formula_values(formulas, name))
+def _fitting(designs: DataFrame, formulas: Mapping[str, Formulas]) -> DataFrame:
+    """The designs that have as many variables as the formulas of their problem."""
+    return designs.where(F.array_size("variables") == variable_count(formulas))
+
+
+def _checked(designs: DataFrame, formulas: Mapping[str, Formulas]) -> DataFrame:
+    return _rolled_up(designs.withColumn("constraints", formula_values(formulas, "constraints")))
 
 
 def _rolled_up(designs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from strandfront.operators.skyline import skyline
 from strandfront.plans.groups import Groups
 from strandfront.plans.lineage import scratch_path
 from strandfront.queries.inputs import measured
+from strandfront.sources.formulas import read_formulas
 from strandfront.sources.tables import read_table
 
 _CANDIDATE = ("candidate_id", "problem")
@@ -25,6 +26,17 @@ def score_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return scored.selectExpr(*_CANDIDATE, *_TWO_OBJECTIVES, "get(objectives, 2) AS f3")
 
 
+def score_by_formulas(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all candidates and solutions, real or bit-coded, by the texts in ``problem_formulas``."""
+    candidates, problems = _tables(spark, folder)
+    proposed = scoring.real_designs(candidates, problems)
+    evolved = scoring.within_limits(read_table(spark, folder, "solutions"), problems)
+    designs = proposed.selectExpr("'candidates' AS origin", "candidate_id AS design_id", "problem", "variables")
+    designs = designs.union(evolved.selectExpr("'solutions'", "solution_id", "problem", "variables"))
+    formulas = read_formulas(read_table(spark, folder, "problem_formulas"), problems)
+    return scoring.with_scores(designs, formulas).select(*designs.columns, "objectives", "n_violated", "violation")
+
+
 def constraint_violation(spark: SparkSession, folder: str) -> DataFrame:
     """How many constraints each design violates, and by how much."""
     checked = scoring.with_violation(scoring.within_limits(*_tables(spark, folder)), CONSTRAINED_PROBLEMS)
@@ -104,8 +116,8 @@ def evolve_front(spark: SparkSession, folder: str, effort: Effort = Effort()) ->
     """Evolve each batch of designs for the problem ``convex``, within the unit cube, towards its best front."""
     width = KNOWN_PROBLEMS["convex"].n_variables
     problem = spark.sql(
-        f"VALUES ('convex', {width}, array_repeat(0D, {width}), array_repeat(1D, {width})) "
-        "AS unit_cube(problem, n_variables, lower_limits, upper_limits)"
+        f"VALUES ('convex', 'real', {width}, array_repeat(0D, {width}), array_repeat(1D, {width})) "
+        "AS unit_cube(problem, encoding, n_variables, lower_limits, upper_limits)"
     )
     fronts = evolve_batches(read_table(spark, folder, "candidates"), problem, scratch_path(spark, "evolved"), effort)
     return fronts.selectExpr("batch_id", "int(line_no) AS point_no", "variables", *_TWO_OBJECTIVES)

@@ -14,6 +14,7 @@ SCHEMAS = {
         "problem string, encoding string, n_variables int, n_objectives int, lower_limits array<double>, "
         "upper_limits array<double>, sites array<struct<x: double, y: double>>, weight_file string"
     ),
+    "problem_formulas": "problem string, objective_formulas array<string>, constraint_formulas array<string>",
     "reference_points": "ref_id long, problem string, objectives array<double>",
     "front_points": (
         "point_id long, algorithm string, problem string, run_no long, evaluations long, objectives array<double>"

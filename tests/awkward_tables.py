@@ -23,6 +23,15 @@ _TYPES = {
     **dict.fromkeys(["objectives", "variables", "lower_limits", "upper_limits"], _VECTOR),
 }
 OBJECTIVE_COUNTS = {"line": 1, "plane": 2, "a cube/3": 3, "flat": 2, "wide": 5, "bare": 2}
+_FORMULAS = [
+    ("line", ["x1-x2-x3/2/x3"], []),
+    ("plane", ["floor(x2*3-.5)", "-pow(x1 - 1, 2) * cos(x3)"], ["x2", "0.5-x1", "0"]),
+    ("a cube/3", ["x1", "x2", "sqrt(x3)"], ["sin(9*x1)"]),
+    ("bare", ["x1", "x2"], []),
+    ("coded", ["x1/x2", "pow(x2,0.5)-x1"], ["x1-x2/10"]),
+    ("disc", ["2+pow(x1-2,2)+pow(x2-1,2)", "9*x1-pow(x2-1,2)"], ["1-(x1*x1+x2*x2)/225", "(3*x2-x1)/10-1"]),
+    ("unknown", ["x1"], []),
+]
 
 
 def write_tables(folder, seed=0):
@@ -48,6 +57,7 @@ def write_tables(folder, seed=0):
         ),
         "trials": ("trial_id logged_at problem objectives violation", _trials(rng)),
         "candidates": ("candidate_id problem batch_id variables tour bits", _with_ids(_candidates(rng))),
+        "problem_formulas": ("problem objective_formulas constraint_formulas", _FORMULAS),
     }
     for name, (columns, rows) in tables.items():
         rows = list(rows)

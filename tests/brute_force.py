@@ -1,10 +1,13 @@
 """Slow, literal versions of the operators that SQL cannot state. Rows are objects with attributes."""
 
+import ast
 import math
 import statistics
 from functools import cache
 from itertools import combinations
 
+import numpy as np
+
 
 def finite(vector, length):
     return vector is not None and len(vector) == length and all(x is not None and math.isfinite(x) for x in vector)
@@ -211,3 +214,24 @@ def anchored_windows(readings, length=300_000):
             average = abs(total) // (len(window) - 1)
             yield window[0][0], time, len(window), average if total >= 0 else -average
             window = []
+
+
+def formula_value(text, variables):
+    """The value of a formula, by walking the tree that Python's own parser makes of it."""
+    operators = {ast.Add: np.add, ast.Sub: np.subtract, ast.Mult: np.multiply, ast.Div: np.divide}
+    operators |= {ast.USub: np.negative, ast.UAdd: np.positive}
+
+    def value(node):
+        match node:
+            case ast.Constant():
+                return float(node.value)
+            case ast.Name():
+                return variables[int(node.id[1:]) - 1]
+            case ast.UnaryOp():
+                return operators[type(node.op)](value(node.operand))
+            case ast.BinOp():
+                return operators[type(node.op)](value(node.left), value(node.right))
+        return getattr(np, node.func.id)(*map(value, node.args))
+
+    with np.errstate(all="ignore"):
+        return float(value(ast.parse(text, mode="eval").body))

@@ -236,3 +236,24 @@ def study_win_counts(folder):
         tallies[study, indicator, a][["better", "worse", "none"].index(verdict)] += 1
         tallies[study, indicator, b][["worse", "better", "none"].index(verdict)] += 1
     return [(*key, *tally) for key, tally in tallies.items()]
+
+
+def score_by_formulas(folder):
+    formulas = {row.problem: row for row in table_rows(folder, "problem_formulas")}
+    problems = {row.problem: row for row in table_rows(folder, "problems") if row.lower_limits and row.upper_limits}
+    for origin in ("candidates", "solutions"):
+        for row in table_rows(folder, origin):
+            if row.problem not in formulas.keys() & problems.keys():
+                continue
+            problem, texts, x = problems[row.problem], formulas[row.problem], row.variables
+            limits = list(zip(problem.lower_limits, problem.upper_limits))
+            if origin == "candidates" and problem.encoding == "binary_real":
+                if len(row.bits or "") != 30 * len(limits) or set(row.bits) - set("01"):
+                    continue
+                codes = (int(row.bits[at : at + 30][::-1], 2) for at in range(0, len(row.bits), 30))
+                x = [low + code * (high - low) / (2**30 - 1) for code, (low, high) in zip(codes, limits)]
+            elif not (finite(x, len(limits)) and all(a <= v <= b for v, (a, b) in zip(x, limits))):
+                continue
+            objectives = [brute_force.formula_value(text, x) for text in texts.objective_formulas]
+            violated = [value for text in texts.constraint_formulas if (value := brute_force.formula_value(text, x)) < 0]
+            yield origin, getattr(row, f"{origin[:-1]}_id"), row.problem, x, objectives, len(violated), sum(violated, 0.0)
