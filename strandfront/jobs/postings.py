@@ -2,13 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandfront.operators.postings import (
-    SEGMENT,
-    distinct_occurrences,
-    entry_occurrences,
-    grown_segments,
-)
+from strandfront.operators.postings import distinct_occurrences, entry_occurrences, grown_segments, stored_segments
+from strandfront.plans.lineage import checkpoint
 from strandfront.sinks.quarantine import QUARANTINE, fail_on_any, quarantine
+from strandfront.sinks.ranged_tables import RangedTable
 from strandfront.sinks.tables import StoredTable
 from strandfront.sources.postings import parse_index_lines, parse_occurrence_lines
 from strandfront.storage import publishing
@@ -26,11 +23,14 @@ def deduplicate_occurrences(lines: DataFrame, output: str, strict: bool = False)
 
 
 class StoredIndex:
-    """An index kept as a table of segments. A merge is atomic, and repeating one changes nothing."""
+    """An index kept as a table of segments. A merge is atomic, and repeating one changes nothing.
+
+    The segments are stored by file and page, so a merge reads and rewrites only the stretches that it adds to.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "kmer string, file_name string, page long, offsets array<long>"
-        self.segments = StoredTable(spark, f"{folder}/segments", schema, SEGMENT)
+        self.segments = RangedTable(spark, f"{folder}/segments", schema, ["file_name", "page", "kmer"])
         self.rejected = StoredTable(spark, f"{folder}/{QUARANTINE}", "line string")
 
     def merge_index_lines(self, lines: DataFrame, strict: bool = False) -> None:
@@ -45,7 +45,8 @@ class StoredIndex:
             fail_on_any(rejected)
         unseen = rejected.join(self.rejected.read(), "line", "left_anti")
         self.rejected.append(self.rejected.next_version(), unseen)
-        self.segments.merge(self.segments.next_version(), grown_segments(self.segments.read(), occurrences))
+        offered = checkpoint(stored_segments(occurrences))
+        self.segments.merge(self.segments.next_version(), grown_segments(self.segments.read_near(offered), offered))
 
 
 def _publish_table(rows: DataFrame, rejected: DataFrame, output: str, strict: bool) -> DataFrame:

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from strandfront.jobs.daily import days_of, stored_among, utc_day
 from strandfront.operators.windows import WINDOW_SCHEMA, anchored_windows, as_instants, unused_instants
-from strandfront.plans.groups import Groups, attach
-from strandfront.plans.lineage import checkpoint, store
+from strandfront.plans.groups import Groups
+from strandfront.plans.lineage import as_join_side, checkpoint, store
+from strandfront.plans.sizes import Size
 from strandfront.sinks.quarantine import QUARANTINE, fail_on_any, quarantine
+from strandfront.sinks.ranged_tables import RangedTable
 from strandfront.sinks.tables import StoredTable
 from strandfront.sources.traffic import classify_readings, segment_codes
 from strandfront.storage import publishing
 
 _READING = ("line_id", "tmc", "time_ms", "speed")
-_READING_SCHEMA = "line_id long, tmc string, time_ms long, speed int, day int"
+_SEGMENT_DAY = ["day", "tmc"]
+_DAY_MS = 24 * 60 * 60 * 1000
 
 
 def write_windows(lines: DataFrame, output: str, strict: bool = False, true_mean: bool = False) -> DataFrame:
@@ -60,49 +63,74 @@ class ReadingStore:
 class WindowStore:
     """Speed windows that stay right while readings arrive in daily loads, however late.
 
-    Each step is one version of three tables: the ``readings`` that it applies, each segment's ``earliest`` time
-    among them, and last the changes to the ``windows``.
+    Each step is one version of three tables: the ``readings`` that it applies, the ``restarts``, which tell where a
+    segment's last window of a day ends, and last the ``windows``. Readings and windows are stored by day and
+    segment, so a step reads and rewrites only the days that it redoes, and of those only its segments' ranges.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.readings = StoredTable(spark, f"{folder}/readings", f"{_READING_SCHEMA}, step long")
-        self.earliest = StoredTable(spark, f"{folder}/earliest", "tmc string, earliest long, step long")
-        self.windows = StoredTable(spark, f"{folder}/windows", WINDOW_SCHEMA, ["tmc", "start_ms"])
-
-    def load(self, lines: DataFrame) -> None:
+        readings = "tmc string, time_ms long, speed int, line_id long, received int, load_id string, n long, step long"
+        key = [*_SEGMENT_DAY, "time_ms", "speed", "line_id", "received", "load_id"]
+        self.readings = RangedTable(spark, f"{folder}/readings", readings, key, day=_day("time_ms"))
+        self.restarts = RangedTable(spark, f"{folder}/restarts", "tmc string, day int, last_end long", ["tmc", "day"])
+        key = [*_SEGMENT_DAY, "start_ms"]
+        self.windows = RangedTable(spark, f"{folder}/windows", WINDOW_SCHEMA, key, day=_day("end_ms"))
+
+    def load(self, lines: DataFrame, load_id: str = "") -> None:
         """Apply the lines that have not been applied yet, one day of ``received_at`` at a time.
 
-        A day may come in parts, and however late. A line counts as often as any one load holds it.
+        A day may come in parts, and however late. Calls with the same ``load_id`` repeat or continue one load, in
+        which a line counts as often as any one call holds it. Under another id it is a further delivery.
         """
-        for step in sorted(set(self.readings.versions()) - set(self.windows.versions())):
+        for step in range(self.windows.next_version(), self.readings.next_version()):
             self._finish(step)
-        offered = classify_readings(lines).where("status = 'ok'").selectExpr(*_READING, utc_day("received_at"))
-        if self.readings.versions():
-            offered = offered.exceptAll(stored_among(self.readings, lines, "line_id").drop("step"))
-        unseen = store(offered, "day")
-        for day in days_of(unseen):
+        good = classify_readings(lines).where("status = 'ok'").selectExpr(*_READING, utc_day("received_at"))
+        offered = good.groupBy(*_READING, F.col("day").alias("received")).agg(F.expr("count(*) AS n"))
+        offered = offered.withColumns({"load_id": F.lit(load_id), "day": F.expr(_day("time_ms"))})
+        if self.readings.next_version():
+            offered = checkpoint(offered)
+            applied = self.readings.read_near(offered).selectExpr(*self.readings.key, "n AS applied")
+            offered = offered.join(applied, self.readings.key, "left").where("n > coalesce(applied, 0)")
+        unseen = store(offered, "received")
+        for day in days_of(unseen.selectExpr("received AS day")):
             step = self.readings.next_version()
-            self.readings.append(step, unseen.where(f"day = {day}").withColumn("step", F.lit(step)))
+            self.readings.merge(step, unseen.where(f"received = {day}").withColumn("step", F.lit(step)))
             self._finish(step)
 
     def _finish(self, step: int) -> None:
-        """Redo each segment from the last window that ends before its earliest reading of the step."""
-        own = self.readings.read().where(f"step = {step}")
-        self.earliest.append(step, own.groupBy("tmc", "step").agg(F.expr("min(time_ms) AS earliest")))
-        times = F.expr(f"min(earliest) FILTER (WHERE step = {step}) AS news"), F.expr("min(earliest) AS first")
-        touched = self.earliest.read().groupBy("tmc").agg(*times).where("news IS NOT NULL")
-        stored = self.windows.read()
-        restarts = checkpoint(
-            touched.join(stored, "tmc", "left")
-            .groupBy("tmc", "first")
-            .agg(F.expr("max(end_ms) FILTER (WHERE end_ms < news) AS used_until"))
+        """Redo the days that a step's readings affect, and store the windows that come out differently."""
+        due = self._due_days(step)
+        on_due_days = as_join_side(due, Size.of(due))
+        readings = self.readings.read_near(due).join(on_due_days, _SEGMENT_DAY)
+        instants = readings.selectExpr("tmc", "time_ms", "n", "n * speed AS total", "speed AS slowest", "used_until")
+        unused = checkpoint(unused_instants(instants))
+        fresh = checkpoint(anchored_windows(unused).withColumn("day", F.expr(_day("end_ms"))))
+
+        kept_ends = due.selectExpr(*_SEGMENT_DAY, f"IF(day = {_day('used_until')}, used_until, NULL) AS end_ms")
+        ends = kept_ends.union(fresh.select(*kept_ends.columns))
+        self.restarts.merge(step, ends.groupBy(*_SEGMENT_DAY).agg(F.expr("max(end_ms) AS last_end")))
+
+        figures = "struct(end_ms, n_readings, avg_speed)"
+        stored = self.windows.read_near(due).join(on_due_days, _SEGMENT_DAY)
+        redone = stored.where("(end_ms > used_until) IS NOT FALSE").selectExpr(*self.windows.key, f"{figures} AS old")
+        changes = fresh.join(redone, self.windows.key, "full").where(f"NOT old <=> {figures}")
+        changes = changes.withColumn("end_ms", F.coalesce("end_ms", "old.end_ms"))
+        self.windows.merge(step, changes, deleted="n_readings IS NULL")
+
+    def _due_days(self, step: int) -> DataFrame:
+        """Each touched segment's days with readings, from that of ``used_until``: its last restart before the news."""
+        news = self.readings.written_by(step).where(f"step = {step}")
+        news = news.groupBy(*_SEGMENT_DAY).agg(F.expr("min(time_ms) AS earliest"))
+        days = self.restarts.read_near(news.select("tmc"), before=step).unionByName(news, allowMissingColumns=True)
+        # The calendar bounds a segment's rows here.
+        return checkpoint(
+            days.withColumn("earliest", F.expr("min(earliest) OVER (PARTITION BY tmc)"))
+            .withColumn("used_until", F.expr("max(IF(last_end < earliest, last_end, NULL)) OVER (PARTITION BY tmc)"))
+            .where(f"earliest IS NOT NULL AND (day >= {_day('used_until')}) IS NOT FALSE")
+            .select(*_SEGMENT_DAY, "used_until")
+            .distinct()
         )
-        # A step's files hold about one day of readings, so this bound lets the scan skip the older ones.
-        since = restarts.selectExpr("min(coalesce(used_until, first))").first()[0]
-        instants = as_instants(self.readings.read().where(F.col("time_ms") >= since))
-        segments = Groups.of(instants, ["tmc"])
-        unused = segments.pin(unused_instants(attach(instants, restarts, segments)))
-        fresh = anchored_windows(unused, segments.remeasured(unused))
-        superseded = stored.join(restarts, "tmc").where("used_until IS NULL OR end_ms > used_until")
-        changes = fresh.join(superseded.select(*self.windows.key), self.windows.key, "full")
-        self.windows.merge(step, changes, deleted="end_ms IS NULL")
+
+
+def _day(time_ms: str) -> str:
+    return f"int(floor({time_ms} / {_DAY_MS}))"

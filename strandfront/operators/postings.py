@@ -32,11 +32,10 @@ def stored_segments(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def grown_segments(index: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The segments that new occurrences create or add to, in their merged form."""
+def grown_segments(index: DataFrame, offered: DataFrame) -> DataFrame:
+    """The segments that those ``offered`` create or add to, in their merged form."""
     return (
-        stored_segments(occurrences)
-        .join(index.withColumnRenamed("offsets", "known"), list(SEGMENT), "left")
+        offered.join(index.withColumnRenamed("offsets", "known"), list(SEGMENT), "left")
         .where("known IS NULL OR size(array_except(offsets, known)) > 0")
         .selectExpr(*SEGMENT, "coalesce(sort_array(array_union(offsets, known)), offsets) AS offsets")
     )

@@ -8,6 +8,7 @@ from strandfront.operators.counting import text_lines, word_counts
 from strandfront.operators.kmers import clean_lines, occurrences, paginate
 from strandfront.plans.limits import BLOCK_SPAN
 from strandfront.plans.lineage import checkpoint
+from strandfront.sinks.ranged_tables import RangedTable
 from strandfront.sinks.tables import StoredTable
 from strandfront.streaming.batches import run_batches
 
@@ -36,15 +37,16 @@ class KmerCounts:
     After every batch the counts are those of the lines seen so far. A line that lands between two others
     adds its own k-mers and replaces those that spanned the joint. Only the *outline* of a line, its first
     and last ``k - 1`` bases, is needed for that. One table holds those, and a batch redoes the joints in the
-    blocks that it touches; another holds one outline per block for the joints between blocks. ``k`` and the
-    block span must stay the same for the life of a folder.
+    blocks that it touches; another holds one outline per block for the joints between blocks. Of each table a batch
+    reads only the key ranges of its own blocks or files. ``k`` and the block span must stay the same for the life
+    of a folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 3):
         self.folder, self.k = folder, k
-        self.table = StoredTable(spark, f"{folder}/counts", _COUNT_SCHEMA, ["file_name", "kmer"])
-        self._lines = StoredTable(spark, f"{folder}/lines", _LINE_SCHEMA)
-        self._blocks = StoredTable(spark, f"{folder}/blocks", _BLOCK_SCHEMA, ["file_name", "block"])
+        self.table = RangedTable(spark, f"{folder}/counts", _COUNT_SCHEMA, ["file_name", "kmer"])
+        self._lines = RangedTable(spark, f"{folder}/lines", _LINE_SCHEMA, ["file_name", "block", "byte_offset"])
+        self._blocks = RangedTable(spark, f"{folder}/blocks", _BLOCK_SCHEMA, ["file_name", "block"])
 
     def follow(self, lines: DataFrame, every: str | None = None) -> None:
         placed = clean_lines(lines).where("bases != ''").selectExpr(
@@ -57,7 +59,7 @@ class KmerCounts:
 
     def _apply(self, lines: DataFrame, number: int) -> None:
         block, line = self._blocks.key, [*self._blocks.key, "byte_offset"]
-        stored = self._lines.read(before=number)
+        stored = self._lines.read_near(lines.select(*block), before=number)
         unseen = lines.dropDuplicates(line).join(stored, line, "left_anti")
         unseen = checkpoint(unseen.withColumn("outline", F.expr(_outline("bases", self.k))))
         joints = checkpoint(
@@ -75,22 +77,22 @@ class KmerCounts:
         texts = "stack(3, 1, insides, 1, joints, -1, old_joints) AS (sign, text)"
         inside = joints.selectExpr("file_name", "0L AS start", texts).withColumn("text", F.expr("binary(text)"))
         renewed = joints.selectExpr(*block, f"{_outline('joints', self.k)} AS bases")
-        before = self._blocks.read(before=number).join(renewed, "file_name", "left_semi")
+        files = joints.select("file_name")
+        before = self._blocks.read_near(files, before=number).join(renewed, "file_name", "left_semi")
         after = before.join(renewed, self._blocks.key, "left_anti").unionByName(renewed)
         outlines = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
         across = paginate(outlines.withColumnRenamed("block", "byte_offset"), ["file_name", "sign"], self.k)
-        counts = (
+        changes = checkpoint(
             occurrences(inside.unionByName(across.drop("page")), self.k)
             .where(f"NOT contains(kmer, '{_GAP}')")
             .groupBy(*self.table.key)
             .agg(F.expr("sum(sign) AS change"))
             .where("change != 0")
-            .join(self.table.read(before=number), self.table.key, "left")
-            .withColumn("freq", F.expr("coalesce(freq, 0) + change"))
         )
-        self.table.merge(number, counts, deleted="freq = 0")
+        counts = changes.join(self.table.read_near(changes, before=number), self.table.key, "left")
+        self.table.merge(number, counts.withColumn("freq", F.expr("coalesce(freq, 0) + change")), deleted="freq = 0")
         self._blocks.merge(number, renewed)
-        self._lines.append(number, unseen)
+        self._lines.merge(number, unseen)
 
 
 def _outline(bases: str, k: int) -> str:
