@@ -56,7 +56,7 @@ def anchored_windows(
     groups = Groups.of(instants, segments)
 
     def whole_segment(*columns):
-        return _Timeline(*columns, window_ms).windows()
+        return Timeline(*columns, window_ms).windows()
 
     closed = groups.split(
         instants,
@@ -89,10 +89,10 @@ def _in_time_blocks(instants: DataFrame, window_ms: int) -> DataFrame:
     """
 
     def outcomes(*columns):
-        return _Timeline(*columns, window_ms).outcomes()
+        return Timeline(*columns, window_ms).outcomes()
 
     def windows(*columns):
-        return _Timeline(*columns[:4], window_ms).windows(*(column[0] for column in columns[4:]))
+        return Timeline(*columns[:4], window_ms).windows(*(column[0] for column in columns[4:]))
 
     block = ["tmc", "block"]
     number = F.expr(f"floor(time_ms / {_WINDOWS_PER_BLOCK * window_ms})")
@@ -123,7 +123,7 @@ def _hand_overs(batches: Iterator[pa.RecordBatch], window_ms: int, schema: pa.Sc
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-class _Timeline:
+class Timeline:
     """Sorted instants. For each: what is used up if it closes a window, and which instant closes the next."""
 
     def __init__(self, times, counts, totals, slowest, window_ms: int):

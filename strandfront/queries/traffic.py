@@ -29,6 +29,5 @@ def traffic_windows_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def traffic_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Emit the windows of the timely readings from the lines as a live feed."""
     live = LiveWindows(spark, scratch_path(spark, "live-windows"))
-    live.follow(stream_table(spark, folder, "traffic_lines"))
-    live.finish()
+    live.finish(stream_table(spark, folder, "traffic_lines"))
     return live.windows.read()

@@ -1,12 +1,26 @@
-"""Running a stream whose micro-batches update stored tables."""
+"""Running a stream, and one whose micro-batches update stored tables."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from strandfront.plans.lineage import checkpoint
 
 
+def run_stream(writer: DataStreamWriter, folder: str, every: str | None = None) -> None:
+    """Run a stream until the present input is used up, keeping its progress in ``folder``.
+
+    With an interval such as ``"1 minute"`` for ``every``, the stream runs until it is stopped.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_progress")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def run_batches(
     stream: DataFrame,
     folder: str,
@@ -14,22 +28,14 @@ def run_batches(
     output_mode: str = "append",
     every: str | None = None,
 ) -> None:
-    """Call ``apply(rows, number)`` for each batch, until the present input is used up.
+    """``run_stream`` with a call of ``apply(rows, number)`` for each batch.
 
-    With an interval such as ``"1 minute"`` for ``every``, the stream runs until it is stopped. Progress is
-    kept in ``folder``. After a stop Spark repeats the last batch under the same number, which tables that
-    use the number as their version ignore.
+    After a stop Spark repeats the last batch under the same number, which tables that use the number as their
+    version ignore.
     """
 
     def apply_once(rows: DataFrame, number: int) -> None:
         # A stateful batch must be computed exactly once, even if its result has already been stored.
         apply(checkpoint(rows), number)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = stream.writeStream.foreachBatch(apply_once).trigger(**trigger).start(
-        outputMode=output_mode, checkpointLocation=f"{folder}/_progress"
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    run_stream(stream.writeStream.foreachBatch(apply_once).outputMode(output_mode), folder, every)

@@ -1,79 +1,167 @@
-"""Anchored speed windows from a live feed."""
+"""Anchored speed windows from a live feed, with keyed state and an event-time watermark."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from strandfront.operators.windows import (
-    INSTANT_SCHEMA,
-    WINDOW_SCHEMA,
-    anchored_windows,
-    as_instants,
-    unused_instants,
-)
-from strandfront.plans.groups import Groups, attach
-from strandfront.plans.lineage import checkpoint
-from strandfront.sinks.quarantine import QUARANTINE
-from strandfront.sinks.tables import StoredTable
+from strandfront.operators.windows import INSTANT_SCHEMA, WINDOW_MS, Timeline
+from strandfront.plans.limits import settings
+from strandfront.plans.tasks import task_count
 from strandfront.sources.traffic import classify_readings
-from strandfront.streaming.batches import run_batches
+from strandfront.storage import exists, make_folder
+from strandfront.streaming.batches import run_stream
 
 TOLERANCE_MS = 10 * 60 * 1000
 
+_INSTANT = ["time_ms", "n", "total", "slowest"]
+_STATE = "final_before long, latest long, instants binary"
+_EMITTED = ["status", "tmc", "start_ms", "end_ms", "n_readings", "total", "line_id"]
+_EMITTED_SCHEMA = "status string, tmc string, start_ms long, end_ms long, n_readings long, total long, line_id long"
+_LONG_AGO = -(2**62)
+
+
+@dataclass(frozen=True)
+class _Output:
+    """The rows of one kind among the committed files of the stream."""
+
+    spark: SparkSession
+    folder: str
+    kind: str
+    columns: tuple[str, ...]
+
+    def read(self) -> DataFrame:
+        rows = self.spark.read.schema(f"{_EMITTED_SCHEMA}, line string, kind string").parquet(self.folder)
+        return rows.where(F.col("kind") == self.kind).selectExpr(*self.columns)
+
 
 class LiveWindows:
-    """Appends each window to a stored table once no further reading can change it.
+    """Appends each window to Parquet files, exactly once, when no further reading can change it.
 
     Lines must arrive in the order of ``received_at``, and a reading's own time must be within the tolerance
-    of that. Everything older than the latest receipt less the tolerance is then final. Readings in no
-    closed window yet wait in a table. Keyed streaming state would put all of a busy segment's readings in
-    one task; a table lets every batch use the batch operator, which splits such segments.
+    of that. Everything older than the latest receipt less the tolerance is then final, which is the watermark.
+
+    A segment's state is its open window and its readings that are not final, merged to one per millisecond, so it
+    is bounded by twice the tolerance however busy the segment is. Readings are merged like that before the shuffle
+    too. A batch touches only the segments that it has news for or whose window falls due.
+
+    ``rejected`` holds bad and untimely lines. Readings that break the order of arrival are there as ``late``, merged
+    by segment and millisecond under their lowest ``line_id``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance_ms: int = TOLERANCE_MS):
         self.spark, self.folder, self.tolerance_ms = spark, folder, tolerance_ms
-        self.windows = StoredTable(spark, f"{folder}/windows", WINDOW_SCHEMA)
-        self.rejected = StoredTable(spark, f"{folder}/{QUARANTINE}", "line_id long, line string, status string")
-        self._waiting = StoredTable(spark, f"{folder}/waiting", INSTANT_SCHEMA)
-        self._clock = StoredTable(spark, f"{folder}/clock", "final_before long")
+        window = "tmc", "start_ms", "end_ms", "n_readings", "total div (n_readings - 1) AS avg_speed"
+        rejection = "line_id", "line", "status", "tmc", "start_ms AS time_ms", "n_readings", "total"
+        self.windows = _Output(spark, f"{folder}/output", "window", window)
+        self.rejected = _Output(spark, f"{folder}/output", "rejected", rejection)
 
     def follow(self, lines: DataFrame, every: str | None = None) -> None:
-        """Process arriving lines. Bad ones, and readings that are untimely or too late, are quarantined."""
-        ending = self._clock.next_version()
-        if ending % 2 == 1 and ending in self.windows.versions():
-            # An ending was cut short. It must be completed before the next batch builds on it.
-            self.finish()
+        """Process arriving lines; see ``run_stream``."""
         untimely = f"abs(time_ms * 1000 - unix_micros(received_at)) > {self.tolerance_ms * 1000}"
         classified = classify_readings(lines).withColumn("status", F.expr(f"IF({untimely}, 'untimely', status)"))
-        run_batches(classified, self.folder, self._apply, every=every)
-
-    def finish(self) -> None:
-        """Declare the input ended, which makes the waiting readings final."""
-        # Batches take the even versions, which leaves an odd one for an ending after any of them.
-        version = self._clock.next_version()
-        if self.rejected.next_version() > version:
-            raise ValueError("a batch was cut short; follow the stream again before ending it")
-        if version % 2 == 1:
-            waiting = self._waiting.read(before=version)
-            ends = [self._final_before(version), waiting.agg(F.expr("max(time_ms) + 1")).first()[0]]
-            self._advance(waiting, version, max(end for end in ends if end is not None))
-
-    def _apply(self, lines: DataFrame, number: int) -> None:
-        version = 2 * number
-        final = self._final_before(version)
-        lines = lines.withColumn("status", F.expr(f"IF(status = 'ok' AND time_ms < {final}, 'late', status)"))
-        self.rejected.append(version, lines.where("status != 'ok'"))
-        latest = f"greatest(max(unix_millis(received_at)) - {self.tolerance_ms}, {final})"
-        instants = self._waiting.read(before=version).unionByName(as_instants(lines.where("status = 'ok'")))
-        self._advance(instants, version, lines.agg(F.expr(latest)).first()[0])
-
-    def _advance(self, instants: DataFrame, version: int, final: int) -> None:
-        segments = Groups.of(instants, ["tmc"])
-        closed = checkpoint(anchored_windows(instants.where(f"time_ms < {final}"), segments))
-        self.windows.append(version, closed)
-        ends = closed.groupBy("tmc").agg(F.expr("max(end_ms) AS used_until"))
-        self._waiting.replace(version, unused_instants(attach(instants, ends, segments, "left")))
-        self._clock.replace(version, self.spark.sql(f"SELECT {final} AS final_before"))
-
-    def _final_before(self, version: int) -> int:
-        clock = self._clock.read(before=version).first()
-        return clock.final_before if clock else -(2**62)
+        bad = classified.where("status != 'ok'").selectExpr("status", "tmc", "time_ms AS start_ms", "line_id", "line")
+        rows = self._closed(classified.where("status = 'ok'")).unionByName(bad, allowMissingColumns=True)
+        writer = rows.withColumn("kind", F.expr("IF(status = 'ok', 'window', 'rejected')")).writeStream
+        # The first start fixes the number of state stores.
+        with settings(self.spark, {"spark.sql.shuffle.partitions": task_count(lines)}):
+            run_stream(writer.format("parquet").partitionBy("kind").option("path", self.windows.folder), self.folder, every)
+
+    def finish(self, lines: DataFrame) -> None:
+        """Process what has arrived and declare the input ended, which makes all waiting readings final."""
+        self.follow(lines)
+        if exists(self.spark, f"{self.folder}/_progress/state"):
+            waiting = self.spark.read.load(f"{self.folder}/_progress", "statestore").select("value.groupState.*")
+            latest = waiting.where("latest >= final_before").agg(F.max("latest")).first()[0]
+            if latest is not None:
+                tick = f"timestamp_millis({max(latest, 1) + 1 + self.tolerance_ms}) AS tick"
+                self.spark.range(1, numPartitions=1).selectExpr(tick).write.parquet(f"{self.folder}/_endings", "append")
+                self.follow(lines)
+
+    def _closed(self, readings: DataFrame) -> DataFrame:
+        """The windows that close, with the status ok, and the instants that come too late.
+
+        Only *ticks* carry an event time: the latest receipt that a task saw, or an ending. So the watermark moves,
+        but Spark drops no reading behind it unseen.
+        """
+        tolerance_ms = self.tolerance_ms
+
+        def advance(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            return _advance(key[0], frames, state, tolerance_ms)
+
+        make_folder(self.spark, f"{self.folder}/_endings")
+        endings = self.spark.readStream.schema("tick timestamp_ltz").parquet(f"{self.folder}/_endings")
+        return (
+            readings.select("tmc", "time_ms", "speed", "line_id", "received_at")
+            .mapInArrow(_instants_and_ticks, f"{INSTANT_SCHEMA}, line_id long, tick timestamp_ltz")
+            .unionByName(endings, allowMissingColumns=True)
+            .withWatermark("tick", f"{tolerance_ms} milliseconds")
+            .where("tick IS NULL")
+            .groupBy("tmc")
+            .applyInPandasWithState(advance, _EMITTED_SCHEMA, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        )
+
+
+def _instants_and_ticks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = [("speed", "count"), ("speed", "sum"), ("speed", "min"), ("line_id", "min")]
+    for batch in batches:
+        merged = pa.Table.from_batches([batch]).group_by(["tmc", "time_ms"], use_threads=False).aggregate(totals)
+        tick = pa.table({"tick": pa.repeat(pc.max(batch["received_at"]), 1)})
+        parts = [merged.rename_columns(["tmc", *_INSTANT, "line_id"]), tick]
+        yield from pa.concat_tables(parts, promote_options="default").to_batches()
+
+
+def _advance(tmc: str, frames: Iterator[pd.DataFrame], state: GroupState, tolerance_ms: int) -> Iterator[pd.DataFrame]:
+    """Take in a segment's new instants and close its windows among the final ones.
+
+    The state is a matrix of instants, of which the first may stand for all readings of the open window.
+    """
+    final, _, stored = state.getOption or (_LONG_AGO, None, b"")
+    final = max(final, state.getCurrentWatermarkMs() or _LONG_AGO)
+    parts = [np.frombuffer(stored, np.int64).reshape(-1, len(_INSTANT))]
+    for frame in () if state.hasTimedOut else frames:
+        fresh = np.column_stack([frame[name].to_numpy(np.int64) for name in _INSTANT])
+        if (late := fresh[:, 0] < final).any():
+            yield _emitted("late", tmc, fresh[late, 0], *fresh[late, :3].T, frame["line_id"].to_numpy()[late])
+        parts.append(fresh[~late])
+        if sum(map(len, parts)) > 2 * len(parts[0]):
+            parts = [_merged(parts)]
+    if len(instants := _merged(parts)) == 0:
+        return
+
+    # The watermark is one batch behind, but the latest reading tells how late its own receipt was at least.
+    latest = int(instants[-1, 0])
+    final = max(final, latest - 2 * tolerance_ms)
+    ready, waiting = np.split(instants, [np.searchsorted(instants[:, 0], final)])
+    if len(ready):
+        timeline = Timeline(*ready.T, WINDOW_MS)
+        starts, ends, counts, totals = timeline.windows()
+        if len(ends):
+            yield _emitted("ok", tmc, starts, ends, counts, totals, None)
+        if unused := timeline.n - counts.sum():
+            start = timeline.next_start[np.searchsorted(timeline.times, ends[-1])] if len(ends) else ready[0, 0]
+            waiting = np.vstack([[start, unused, timeline.total - totals.sum(), 0], waiting])
+
+    state.update((final, latest, waiting.tobytes()))
+    if len(waiting) and len(closers := waiting[waiting[:, 0] >= waiting[0, 0] + WINDOW_MS]):
+        state.setTimeoutTimestamp(max(int(closers[0, 0]), 1))
+
+
+def _merged(parts: list[np.ndarray]) -> np.ndarray:
+    """One instant per millisecond, in order."""
+    rows = np.vstack(parts)
+    rows = rows[np.lexsort((rows[:, 3], rows[:, 0]))]
+    firsts = np.flatnonzero(np.diff(rows[:, 0], prepend=_LONG_AGO))
+    merged = rows[firsts]
+    merged[:, 1:3] = np.add.reduceat(rows[:, 1:3], firsts)
+    return merged
+
+
+def _emitted(*columns) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(_EMITTED, columns, strict=True)))

@@ -1,6 +1,5 @@
 """Streams and daily loads, over several batches and with stops in the middle of one."""
 
-import os
 import random
 from collections import Counter
 from datetime import timedelta
@@ -19,17 +18,7 @@ from strandfront.streaming.counts import KmerCounts, WordCounts
 from strandfront.streaming.skyline import LiveSkyline
 from strandfront.streaming.windows import LiveWindows
 from tests.awkward_tables import START
-from tests.support import assert_same_rows, run_sql, stopped_after, tuples
-
-
-def deliver(table, folder, files, first=0):
-    """Write a table as files that seem to have arrived one after another."""
-    folder.mkdir(exist_ok=True)
-    size = -(-len(table) // files)
-    for number in range(files):
-        path = folder / f"{first + number}.parquet"
-        pq.write_table(table.slice(number * size, size), path)
-        os.utime(path, (1e9 + first + number, 1e9 + first + number))
+from tests.support import assert_same_rows, deliver, run_sql, stopped_after, tuples
 
 
 def shuffled_stream(spark, tables, name, folder, files=3):
@@ -70,26 +59,37 @@ def test_the_live_skyline_survives_a_stop(spark, awkward_tables, tmp_path):
 
 def test_live_windows_are_appended_once(spark, awkward_tables, tmp_path):
     table = pq.read_table(f"{awkward_tables}/traffic_lines.parquet").sort_by("received_at")
-    deliver(table, tmp_path / "in", 3)
+    deliver(table, tmp_path / "in", 9)
     lines, live = stream_files(spark, tmp_path / "in", "traffic_lines", 1), LiveWindows(spark, tmp_path / "job")
-    with stopped_after("windows", 2):
-        live.follow(lines)
-    with pytest.raises(ValueError, match="cut short"):
-        live.finish()
-    live.follow(lines)
-    with stopped_after("windows", 5):
-        live.finish()
+    stop = f"IF(line_id = {table['line_id'][len(table) // 2]}, raise_error('stopped for the test'), line) AS line"
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}), pytest.raises(Exception, match="stopped for the test"):
+        live.follow(lines.selectExpr("line_id", "received_at", stop))
+    live.finish(lines)
 
     # A line from long ago comes too late to count.
     stale = {"line_id": -1, "received_at": START, "line": f"hot\t{START:%Y-%m-%d %H:%M:%S}.000\t1"}
-    deliver(pa.Table.from_pylist([stale], table.schema), tmp_path / "in", 1, first=3)
-    live.follow(lines)
-    live.finish()
+    deliver(pa.Table.from_pylist([stale], table.schema), tmp_path / "in", 1, first=9)
+    live.finish(lines)
     assert_same_rows(tuples(live.windows.read()), run_sql(awkward_tables, traffic_sql.TIMELY_WINDOWS)[1])
     statuses = Counter(row.status for row in live.rejected.read().collect())
     assert statuses["late"] == 1 and set(statuses) == {"short", "bad_time", "bad_speed", "untimely", "late"}
 
 
+def test_the_watermark_closes_a_silent_segment_and_a_busy_one_keeps_little_state(spark, tmp_path):
+    def line(tmc, second):
+        at = START + timedelta(seconds=second)
+        return {"line_id": second, "received_at": at, "line": f"{tmc}\t{at:%Y-%m-%d %H:%M:%S}.000\t10"}
+
+    rows = [line("silent", 0), line("silent", 300), *(line("busy", second) for second in range(7200) for _ in range(9))]
+    deliver(pa.Table.from_pylist(rows), tmp_path / "in", 2)
+    live = LiveWindows(spark, tmp_path / "job")
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        live.follow(stream_files(spark, tmp_path / "in", "traffic_lines", 1))
+    assert Counter(row.tmc for row in live.windows.read().collect()) == {"silent": 1, "busy": 21}
+    states = spark.read.load(f"{tmp_path}/job/_progress", "statestore")
+    assert dict(tuples(states.selectExpr("key.tmc", "length(value.groupState.instants) / 32"))) == {"silent": 0, "busy": 602}
+
+
 def test_a_late_reading_replaces_stored_windows(spark, tmp_path):
     def lines(*readings):
         line = "a\t1970-01-01 00:{:02}:00.000\t10"
@@ -111,6 +111,9 @@ def test_a_late_reading_replaces_stored_windows(spark, tmp_path):
     assert minutes() == [(0, 5), (5, 10), (16, 21)]
     store.load(lines((1, 30), (2, 36)))
     assert minutes() == [(0, 5), (5, 10), (16, 21), (30, 36)]
+    for _ in range(2):
+        store.load(lines((1, 30)), load_id="sent again")
+        assert max(store.windows.read().collect()).n_readings == 3
 
 
 def test_the_daily_archive_applies_no_day_twice(spark, tmp_path):
