@@ -8,25 +8,28 @@ import argparse
 import sys
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandfront.functions.dominance import MARGIN_FACTOR
-from strandfront.functions.formulas import KNOWN_PROBLEMS
+from strandfront.functions.formulas import KNOWN_PROBLEMS, Formulas
 from strandfront.jobs import archives, counting, postings, searches, sequences, sorts, studies, traffic
-from strandfront.operators import extremes, indicators, preferences
+from strandfront.kernels.sequence_format import COMPRESSIONS
+from strandfront.operators import extremes, indicators, preferences, scoring
 from strandfront.operators.counting import text_lines
 from strandfront.operators.evolution import Effort
 from strandfront.operators.screening import well_formed
 from strandfront.plans.lineage import checkpoint
 from strandfront.queries.catalog import QUERIES
 from strandfront.sinks.files import COMPRESSION_SUFFIXES
+from strandfront.sources.formulas import read_formulas
 from strandfront.sources.records import read_sort_folders, read_sort_side
+from strandfront.sources.sequence_files import read_numbered_records
 from strandfront.sources.studies import parse_vectors, read_reference_front, read_study_tree, read_vector_files
 from strandfront.sources.tables import SCHEMAS, read_table, stream_files
 from strandfront.sources.text_files import read_lines, read_numbered_lines, read_sequence_files
-from strandfront.storage import publishing
+from strandfront.storage import exists, publishing
 from strandfront.streaming.counts import KmerCounts, WordCounts
 from strandfront.streaming.skyline import LiveSkyline
 from strandfront.streaming.windows import LiveWindows
@@ -51,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except sorts.FaultySort as error:
         print(f"strandfront: {error}", file=sys.stderr)
         return 1
-    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, PythonException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"strandfront: {error}", file=sys.stderr)
         return 2
 
@@ -187,10 +190,23 @@ def ingest_readings(spark, args):
     store.report.read().orderBy("status").show()
 
 
-@_command(TABLES, FOLDER)
+@_command(TABLES, FOLDER, _argument("--load-id", "lines count anew under each id, and once within it", default=""))
 def update_windows(spark, args):
     """Merge new traffic lines into the stored speed windows."""
-    traffic.WindowStore(spark, args.folder).load(read_table(spark, args.tables, "traffic_lines"))
+    traffic.WindowStore(spark, args.folder).load(read_table(spark, args.tables, "traffic_lines"), args.load_id)
+
+
+@_command(_argument("files", "a folder of SequenceFiles"), OUTPUT, _number("--depth", 0, "subfolders above the files"))
+def load_records(spark, args):
+    """Load SequenceFiles, plain or compressed, into a table that keeps every record's file and number."""
+    with publishing(spark, args.output) as staging:
+        read_numbered_records(spark, args.files, args.depth).write.parquet(staging)
+
+
+@_command(TABLES, OUTPUT, _argument("--compression", "what is compressed", choices=COMPRESSIONS, default="none"))
+def export_records(spark, args):
+    """Write the table of sort records as SequenceFiles, in a folder per job and side."""
+    sorts.export_records(read_table(spark, args.tables, "sort_records"), args.output, f"'{args.compression}'")
 
 
 @_command(_argument("sort_input", "a folder of SequenceFiles"), OUTPUT, _number("--files", 1, "the files to write"))
@@ -319,9 +335,20 @@ def merge_archive(spark, args):
     archives.DailyArchive(spark, args.folder).merge(_screened(spark, args, "trials", "objectives", "violation"))
 
 
+@_command(TABLES, OUTPUT, _flag("--best", "keep only the undominated designs of each problem"))
+def score_designs(spark, args):
+    """Score the real-valued and bit-coded candidates by their problems' formulas, as a Parquet table."""
+    with publishing(spark, args.output) as staging:
+        designs = scoring.real_designs(*_candidates(spark, args)).select("candidate_id", "problem", "variables")
+        if args.best:
+            scoring.best_designs(designs, _formulas(spark, args), ["problem"], "candidate_id").write.parquet(staging)
+        else:
+            scoring.with_scores(designs, _formulas(spark, args)).write.parquet(staging)
+
+
 @_command(
     TABLES,
-    _argument("problem", "the problem to search", choices=KNOWN_PROBLEMS),
+    _argument("problem", "the problem to search"),
     OUTPUT,
     _number("--runs", 100, "independent searches"),
     _number("--draws", 25_000, "designs per search"),
@@ -329,15 +356,15 @@ def merge_archive(spark, args):
 )
 def random_search(spark, args):
     """Search a problem at random, and write each run's front."""
-    problems = read_table(spark, args.tables, "problems")
-    searches.search_randomly(problems, args.problem, args.output, args.runs, args.draws, args.seed)
+    problems, formulas = read_table(spark, args.tables, "problems"), _formulas(spark, args)
+    searches.search_randomly(problems, args.problem, args.output, args.runs, args.draws, args.seed, formulas)
 
 
 @_command(TABLES, FOLDER, *EFFORT)
 def evolve(spark, args):
     """Evolve every batch of candidates as a run of its own."""
-    tables = (read_table(spark, args.tables, name) for name in ("candidates", "problems"))
-    searches.evolve_batches(*tables, args.folder, Effort(args.population, args.evaluations, args.seed))
+    effort = Effort(args.population, args.evaluations, args.seed)
+    searches.evolve_batches(*_candidates(spark, args), args.folder, effort, _formulas(spark, args))
 
 
 @_command(*STREAM)
@@ -355,10 +382,11 @@ def stream_kmers(spark, args):
 @_command(*STREAM, _flag("--finish", "no more input will come: emit the remaining windows"))
 def stream_windows(spark, args):
     """Append speed windows while traffic lines arrive."""
-    live = LiveWindows(spark, args.folder)
-    live.follow(_arrivals(spark, args, "traffic_lines"), args.every)
+    live, lines = LiveWindows(spark, args.folder), _arrivals(spark, args, "traffic_lines")
     if args.finish:
-        live.finish()
+        live.finish(lines)
+    else:
+        live.follow(lines, args.every)
 
 
 @_command(TABLES, *STREAM)
@@ -387,6 +415,18 @@ def _screened(spark: SparkSession, args, table: str, *columns: str) -> DataFrame
     return well_formed(read_table(spark, args.tables, table), read_table(spark, args.tables, "problems"), *columns)
 
 
+def _candidates(spark: SparkSession, args) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, args.tables, "candidates"), read_table(spark, args.tables, "problems")
+
+
+def _formulas(spark: SparkSession, args) -> dict[str, Formulas]:
+    """The built-in problems, and over them those of the table ``problem_formulas`` if there is one."""
+    if not exists(spark, f"{args.tables}/problem_formulas.parquet"):
+        return KNOWN_PROBLEMS
+    tables = (read_table(spark, args.tables, name) for name in ("problem_formulas", "problems"))
+    return KNOWN_PROBLEMS | read_formulas(*tables)
+
+
 def _reference(spark: SparkSession, args) -> indicators.ReferenceFronts:
     return indicators.ReferenceFronts(_screened(spark, args, "reference_points", "objectives"))
 
