@@ -2,8 +2,8 @@
 
 Two multinomials over hashed unigrams and bigrams describe the trusted documents and the whole corpus. A
 document's score is the mean log ratio of the two over its n-grams (Xie et al., "Data Selection for
-Language Models via Importance Resampling", 2023). Everything that touches documents is SQL, and only
-bucket counts are shuffled.
+Language Models via Importance Resampling", 2023). Everything that touches documents is SQL. Texts are shuffled
+only for fitting, and only if the hashes of those with copies are too many to broadcast.
 """
 
 from dataclasses import dataclass, replace
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strandfront.arguments import require_positive
 from strandfront.llm.columns import blank_separated_words, let, lookup_table, text_of, total, with_fields
+from strandfront.plans.groups import attach
 from strandfront.plans.lineage import store
 
 LEAST_WORDS = 20
@@ -31,8 +32,6 @@ _STEPS_PER_NAT = 100
 _DEFAULT_THRESHOLD = -0.3
 # An example this many steps from the threshold counts as a quarter of an error.
 _MARGIN_STEPS = 5
-# The weight of a text in the counts, which its copies share if it makes up over one in so many rows.
-_TEXT_WEIGHT, _COMMON_ONE_IN = 1024, 100_000
 
 
 @dataclass(frozen=True)
@@ -63,10 +62,10 @@ def fit_quality_model(
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for trusted and 0 for poor. At most ``sample_size`` of its rows
     are used, chosen by a hash of the id. Three quarters of the trusted ones form the target; the rest and the
-    poor ones choose the threshold that misjudges the fewest. Labels with a null are ignored, and an id with
-    both labels is poor. Without trusted documents every score is 0, and the model rejects nothing.
+    poor ones choose the threshold that misjudges the fewest, the lowest on ties. Labels with a null are ignored,
+    and an id with both labels is poor. Without trusted documents every score is 0, and the model rejects nothing.
 
-    A text must not look poor merely for being copied often, so the copies of a common text share one weight.
+    A text must not look poor merely for being copied often, so each of its n copies counts as one n-th.
     More ``buckets`` tell finer differences, but let a large group of near copies lower its own score.
     """
     require_positive(sample_size=sample_size, buckets=buckets)
@@ -97,7 +96,8 @@ def judge_quality(documents: DataFrame, model: QualityModel, text: str = "text")
     - ``base_failed``: there are under 20 words, or over 30% of them are repeated;
     - ``score``, and ``kept``: the base rules hold and the score reaches the threshold.
 
-    A null text counts as empty, and so fails. Repeated rows stay, and no rows give no rows.
+    A null text counts as empty, and so fails; one of any length is judged whole. Repeated rows stay, and no rows
+    give no rows.
     """
     whole = text_of(text)
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -142,11 +142,10 @@ def _buckets(token: Column, previous: Column, count: int) -> list[Column]:
 
 
 def _weighted(texts: DataFrame) -> DataFrame:
-    """Add each row's ``weight``. Only ``_COMMON_ONE_IN`` texts can be common, which bounds the broadcast."""
+    """Add each row's ``weight``, one over the number of rows with its text."""
     hashed = texts.withColumn("hash", F.xxhash64("text"))
-    common = hashed.groupBy("hash").count().where(F.col("count") > max(1, texts.count() / _COMMON_ONE_IN))
-    weight = F.ceil(_TEXT_WEIGHT / F.coalesce("count", F.lit(1)))
-    return hashed.join(F.broadcast(store(common)), "hash", "left").withColumn("weight", weight)
+    copied = hashed.groupBy("hash").count().where("count > 1")
+    return attach(hashed, copied, ["hash"], "left").withColumn("weight", 1 / F.coalesce("count", F.lit(1)))
 
 
 def _count_ngrams(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +157,8 @@ def _count_ngrams(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarra
     counts = np.zeros((2, buckets))
     for bucket, *found in ngrams.groupBy("bucket").agg(F.sum("weight"), F.expr("sum(IF(target, weight, 0))")).collect():
         counts[:, bucket] = found
-    return counts[0] / _TEXT_WEIGHT, counts[1] / _TEXT_WEIGHT
+    # The order in which shares are added must not show in the model.
+    return counts[0].round(), counts[1].round(6)
 
 
 def _log_ratios(raw: np.ndarray, target: np.ndarray) -> tuple[int, ...]:
@@ -176,7 +176,7 @@ def _best_threshold(steps: np.ndarray, good: np.ndarray, poor: np.ndarray) -> fl
     cuts = np.arange(steps.min(), steps.max() + 1)[:, None]
     rejected = (1 + np.tanh((cuts - steps) / (2 * _MARGIN_STEPS))) / 2
     errors = rejected @ good + (1 - rejected) @ poor
-    return int(cuts[errors.argmin(), 0]) / _STEPS_PER_NAT
+    return int(cuts[errors.astype(np.float32).argmin(), 0]) / _STEPS_PER_NAT
 
 
 def _passes_base(text: Column) -> Column:

@@ -2,10 +2,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+import xxhash
 
-from strandfront.llm import queries
+from strandfront.llm import quality, queries
 from strandfront.llm.quality import REPORT_COLUMNS, filter_quality, fit_quality_model, judge_quality
+from strandfront.plans.limits import BROADCAST_ROWS, settings
 from tests.llm.corpus import ODD_TEXTS, assert_native, by_id, documents_of, prose, sample_rows, with_clashing_columns
 
 LABELS = "doc_id long, quality int"
@@ -65,6 +68,34 @@ def test_the_model_does_not_depend_on_the_partitioning(corpus, labels, model):
     assert fit_quality_model(corpus.repartition(5), labels.repartition(2)) == model
 
 
+def test_the_score_is_the_mean_weight_of_the_hashed_ngrams(spark, model):
+    def weight(*parts):
+        value = 42
+        for part in parts:
+            value = xxhash.xxh64_intdigest(part.encode(), value)
+        return model.weights[value % len(model.weights)]
+
+    texts = [*ODD_TEXTS, prose(1, 300), prose(2, 50).replace(" ", " | ")]
+    for text, row in zip(texts, by_id(judge_quality(documents_of(spark, texts), model)), strict=True):
+        tokens = re.findall(r"[A-Za-z0-9\x80-\U0010ffff]+|[!-/:-@\[-`{-~]+", text or "")
+        total = sum(weight(token) + weight(before, token) for before, token in zip(["", *tokens], tokens))
+        assert row.score == pytest.approx(total / 2000 / max(len(tokens), 1))
+
+
+@pytest.mark.parametrize("rows, broadcast_rows", [(0, 500_000), (310_000, 500_000), (0, 2)])
+def test_copies_count_once_in_a_table_of_any_size(spark, corpus, labels, model, rows, broadcast_rows):
+    unlabelled = corpus.where("doc_id BETWEEN 400 AND 410")
+    copies = unlabelled.selectExpr("explode(sequence(1001L, IF(doc_id = 400, 4000, 1002))) AS doc_id", "text")
+    padding = spark.range(10_000, 10_000 + rows).selectExpr("id", "''")
+    with settings(spark, {BROADCAST_ROWS.key: broadcast_rows}):
+        assert fit_quality_model(corpus.union(copies).union(padding), labels) == model
+
+
+def test_the_lowest_of_equally_good_thresholds_is_chosen():
+    steps, counts = np.array([-20, 30]), np.array([1, 1])
+    assert quality._best_threshold(steps, counts, counts) == -0.2
+
+
 def test_a_good_document_with_very_many_copies_is_kept(spark, corpus, labels):
     copies = spark.range(1000, 1300).selectExpr("id AS doc_id", f"'{prose(-1, 100)}' AS text")
     assert filter_quality(copies, fit_quality_model(corpus.union(copies), labels)).count() == 300
