@@ -18,6 +18,8 @@ _UNSEEN_TAGS = set(
     "audio button canvas datalist iframe noframes noscript object script select style svg template textarea title "
     "video".split()
 )
+_OTHER_DOCUMENT_TAGS = {"iframe", "noframes", "noscript", "object", "template"}
+_LIST_TAGS = ("dl", "ol", "table", "ul")
 _BLOCK_TAGS = TEXT_TAGS | TABLE_TAGS | CONTAINER_TAGS
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -33,32 +35,43 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. ``names`` holds its class, id and role."""
+    """A block-level element. ``names`` holds its class, id and role, and it holds the blocks ``start`` up to ``end``."""
 
     tag: str
     names: str
     parent: "Element | None"
+    hidden: bool = False
+    start: int = 0
+    end: int = 0
 
 
 @dataclass(frozen=True, slots=True)
 class Block:
-    """Text between two block boundaries, and the share of it that lies in links."""
+    """Text between two block boundaries, its number in the page, and the share of it that lies in links."""
 
     element: Element
+    number: int
     text: str
     linked: float
 
+    @property
+    def unlinked_length(self) -> float:
+        return len(self.text) * (1 - self.linked)
+
 
 def parse_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The elements and the blocks of a page, in page order. The first element is the root.
 
-    Any string is a page: missing end tags are implied and stray ones ignored, much as in a browser.
+    Any string is a page: missing end tags are implied and stray ones ignored, much as in a browser. What a
+    browser would not show gives no blocks.
     """
     parser = _BlockParser()
     # The standard parser refuses most marked sections, which are comments in HTML, and very long numbers.
     parser.feed(_OVERLONG_REFERENCE.sub("&#0", html.replace("<![", "<! [")))
     parser.close()
     parser.end_block()
+    while parser.current:
+        parser.close_element()
     return parser.elements, parser.blocks
 
 
@@ -69,12 +82,14 @@ class _BlockParser(HTMLParser):
         self.elements, self.blocks = [self.current], []
         self.open_tags = Counter()
         self.pieces, self.linked_length, self.in_link = [], 0, False
-        self.unseen_tag, self.unseen_depth = None, 0
+        # The element whose content is being skipped, and the tags that are open from there on.
+        self.unseen_tag, self.unseen = None, Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.unseen_depth:
-            self.unseen_depth += tag == self.unseen_tag
+        if self.unseen_tag and not self.ends_unseen(tag):
+            self.unseen[tag] += 1
             return
+        self.unseen_tag = None
         attributes = dict(attrs)
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         if tag in _BLOCK_TAGS:
@@ -83,22 +98,25 @@ class _BlockParser(HTMLParser):
                 self.close_element()
             # The id of a heading repeats its words, and tells nothing about its part in the page.
             names = [attributes.get(key) or "" for key in ("class", "role", "id")[: 2 if tag in HEADINGS else 3]]
-            self.current = Element(tag, "hidden" if hidden else " ".join(names).strip(), self.current)
+            hidden = bool(hidden or self.current.hidden)
+            self.current = Element(tag, " ".join(names).strip(), self.current, hidden, len(self.blocks))
             self.elements.append(self.current)
             self.open_tags[tag] += 1
         elif tag in ("br", "hr"):
             self.end_block()
         elif tag in _UNSEEN_TAGS or (hidden and tag not in _VOID_TAGS and tag not in ("html", "body")):
-            self.unseen_tag, self.unseen_depth = tag, 1
+            self.unseen_tag, self.unseen = tag, Counter([tag])
         elif tag == "a":
             self.in_link = "href" in attributes
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unseen_depth:
-            self.unseen_depth -= tag == self.unseen_tag
+        if self.unseen_tag and self.unseen[tag]:
+            self.unseen[tag] -= 1
+            self.unseen_tag = self.unseen_tag if self.unseen[self.unseen_tag] else None
         elif tag == "a":
             self.in_link = False
         elif self.open_tags[tag]:
+            self.unseen_tag = None
             self.end_block()
             while self.close_element() != tag:
                 pass
@@ -106,11 +124,19 @@ class _BlockParser(HTMLParser):
             self.end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self.unseen_depth:
+        if not (self.unseen_tag or self.current.hidden):
             self.pieces.append(data)
             self.linked_length += len(data.strip()) if self.in_link else 0
 
+    def ends_unseen(self, tag: str) -> bool:
+        """Whether a start tag shows that the skipped element was left open."""
+        if self.unseen_tag in _OTHER_DOCUMENT_TAGS:
+            return False
+        is_next_item = tag == self.current.tag and tag in _ENDED_BY and not any(map(self.unseen.get, _LIST_TAGS))
+        return is_next_item or tag in ("article", "h1", "main")
+
     def close_element(self) -> str:
+        self.current.end = len(self.blocks)
         tag, self.current = self.current.tag, self.current.parent
         self.open_tags[tag] -= 1
         self.in_link = self.in_link and tag not in ("li", "nav")
@@ -118,5 +144,6 @@ class _BlockParser(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            self.blocks.append(Block(self.current, text, min(self.linked_length / len(text), 1)))
+            linked = 0 if self.current.tag == "h1" else min(self.linked_length / len(text), 1)
+            self.blocks.append(Block(self.current, len(self.blocks), text, linked))
         self.pieces, self.linked_length = [], 0

@@ -2,14 +2,15 @@
 
 Blocks that share a path of tags from the root play the same part in a page, and the article's paths carry
 the most text and punctuation for the nodes they take (Wu et al., "Web News Extraction via Path Ratios",
-2013). Both ratios are fused into a score per path. Smoothing lends that score to the headings, lists and
-captions beside the paragraphs, and a threshold relative to the best path selects the blocks.
+2013). Both ratios are fused per path and summed per *section*, the paths below one path of containers.
+Smoothing then draws every path towards the best section, by a Gaussian of the distance between the two. So the
+headings, the lead and the ending need little text of their own, and an insert or a thread of comments very much.
+A threshold on the smoothed score of its path decides about each block.
 """
 
 import math
-import re
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,32 +20,31 @@ from pyspark.sql import functions as F
 
 from strandfront.llm.batches import runs_of
 from strandfront.llm.columns import text_of
-from strandfront.llm.html_blocks import HEADINGS, TABLE_TAGS, TEXT_TAGS, Block, Element, parse_blocks
-
-# Elements, and words in a class, id or role, by which a page marks what is not its article.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav", "search"}
-_FURNITURE_WORDS = set(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr hidden login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply respond responses search share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
-)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Class names such as "has-sidebar" or "tag-cookies" describe an article and do not name a part of the page.
-_DESCRIPTIVE_NAME = re.compile(r"\b(has|with|no|tag|category)[-_]\S+")
+from strandfront.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
+from strandfront.llm.html_paths import Place, is_label, places_of
+
 _PUNCTUATION = ".,;:!?。，、！？।،"
 _RUN_BYTES = 1 << 22
 
-# How many times more a path counts inside <article> or <main>, and beside the headline.
+# How many times more a section counts inside <article> or <main>, and with paragraphs under a headline.
 _DECLARED_WEIGHT, _HEADLINE_WEIGHT = 10, 4
+# A section can be the best only if its ratio, weighted twice, reaches this. Furniture thus needs much text.
+_LEAST_RATIO = 0.4
+# A path with a smaller share of text outside links loses weight in proportion.
+_UNLINKED_SHARE = 0.6
+# Repeated containers are records, such as comments, if each has a block this short, such as a name.
+_BYLINE_LENGTH = 40
+_MOST_BLOCKS_AFTER_HEADLINE = 4
+_EXHIBIT_TAGS = {"blockquote", "caption", "figcaption", "pre", "td", "th"}
+# What a section's distance from the best is made of. At 0.2 it needs 4% of the best ratio, at 0.5 41%, at 1 136%.
+_BESIDE, _NAMED, _LOOSE, _NESTED, _REPEATED, _INSERTED, _OUTSIDE = 0.1, 0.1, 0.3, 0.4, 0.9, 1.0, 1.5
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """Add the column ``text``, the ``main_text`` of each whole page, in place of any column of that name.
+    """Add the column ``text``, the ``main_text`` of each page, in place of any column of that name.
 
-    A null page, or one without an article, gives the empty text. Pages are handled one by one and never
-    shuffled, so repeated rows stay and no rows give no rows.
+    A null page, or one without an article, gives the empty text, and a page of any length or depth is read whole.
+    Pages are handled one by one and never shuffled, so repeated rows stay and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -57,133 +57,124 @@ def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text",
 
 
 def main_text(html: str, threshold: float = 0.5) -> str:
-    """The blocks whose smoothed score reaches ``threshold`` times the best, in page order, one per line.
+    """The blocks whose path's smoothed score reaches ``threshold`` times the best, in page order, one per line.
 
-    Character references are decoded and white space is squeezed; ``<br>`` ends a block.
+    Of equally good sections the first is the best. Character references are decoded and white space is squeezed;
+    ``<br>`` ends a block.
     """
     elements, blocks = parse_blocks(html)
-    places = _places(elements, blocks)
-    paths = defaultdict(list)
+    places, members = places_of(elements, blocks), defaultdict(list)
     for block in blocks:
-        if not places[block.element].furniture:
-            paths[places[block.element]].append(block)
-    paths = {place: members for place, members in paths.items() if not _is_link_list(members)}
-    blocks = [block for block in blocks if places[block.element] in paths]
-    if not blocks:
+        members[places[block.element].section].append(block)
+    sections = [_Section(own, places) for own in members.values()]
+    eligible = [section for section in sections if section.ratio * section.place.weight**2 >= _LEAST_RATIO]
+    if not eligible:
         return ""
 
-    scores = _smoothed(paths, _totals(elements, blocks, lambda block: 1))
-    least = threshold * max(scores.values())
-    chosen = [at for at, block in enumerate(blocks) if scores[places[block.element]] >= least]
-    return "\n".join(block.text for block in _with_headline(blocks, chosen[0], chosen[-1]))
+    article, chosen = _Article.around(max(eligible, key=_Section.promise), blocks, places), []
+    for section in sections:
+        for part, distance in article.distances(section, places):
+            smoothed = (part.ratio / article.core.ratio) ** distance * math.exp(-(distance**2))
+            for path, weight in part.paths:
+                if smoothed * min(1, weight / article.core.weight) >= threshold:
+                    chosen += path
+    chosen.sort(key=lambda block: block.number)
+    # A last heading goes with the blocks below it.
+    while chosen and chosen[-1].element.tag in HEADINGS - {"h1"} and chosen[-1].number + 1 < chosen[-1].element.parent.end:
+        chosen.pop()
+    return "\n".join(block.text for block in chosen)
+
+
+class _Section:
+    """The blocks below one path of containers, their ``paths`` with a weight each, and the summed ``ratio``."""
+
+    def __init__(self, blocks: list[Block], places: dict[Element, Place]):
+        self.blocks, by_path = blocks, defaultdict(list)
+        self.containers = list(dict.fromkeys(places[block.element].container for block in blocks))
+        self.place, self.depth = places[self.containers[0]], places[blocks[0].element].depth
+        for block in blocks:
+            by_path[places[block.element].path].append(block)
+        self.paths = [(path, places[path[0].element].weight * _link_weight(path)) for path in by_path.values()]
+        self.n_prose = sum(block.element.tag not in HEADINGS for block in blocks)
+        self.is_chapter = blocks[0].element.tag in ("h2", "h3") and self.n_prose > 0 and not is_label(blocks[0])
+
+        # An article is one node however its paragraphs are wrapped, whereas each record is a node of its own.
+        n_short = sum(each.end - each.start for each in self.containers) - sum(len(b.text) > _BYLINE_LENGTH for b in blocks)
+        are_records = not self.is_chapter and n_short >= len(self.containers)
+        ratios = [_fused_ratio(path, len(self.containers) if are_records else 1) * weight for path, weight in self.paths]
+        self.weight = self.paths[ratios.index(max(ratios))][1]
+        self.ratio = sum(ratios) / self.place.weight if self.place.weight else 0.0
+
+    def promise(self) -> tuple[bool, float]:
+        """How likely this is the heart of the article."""
+        headed = self.n_prose > 1 and any(block.element.tag == "h1" for block in self.blocks)
+        boost = (_DECLARED_WEIGHT if self.place.declared else 1) * (_HEADLINE_WEIGHT if headed else 1)
+        return self.n_prose > 0, self.ratio * self.place.weight * boost
 
 
 @dataclass(frozen=True)
-class _Place:
-    """Where an element lies. ``path`` numbers its tag path, and ``section`` that of the container around it."""
-
-    path: int = 0
-    section: int = 0
-    # The section for elements inside; that is a new one if a table cell is used to lay out blocks.
-    inner_section: int = 0
-    in_article: bool = False
-    declared: bool = False
-    furniture: bool = False
-
-
-def _places(elements: list[Element], blocks: list[Block]) -> dict[Element, _Place]:
-    """The place of every element. A step of a path is a tag, its names, and whether it holds a headline.
-
-    An <article> with a headline is no furniture whatever it is called, nor is an element that holds <main>, or a
-    headline and most of the text.
-    """
-    headed, numbers = _holders(elements, "h1"), {}
-    lengths = _totals(elements, blocks, _unlinked_length)
-    wrappers = _holders(elements, "main") | {
-        element
-        for element in headed
-        if element.tag == "article" or (element.tag != "header" and 2 * lengths[element] > lengths[elements[0]])
-    }
-    places = {elements[0]: _Place()}
-    for element in elements[1:]:
-        above, tag = places[element.parent], element.tag
-        words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", element.names))]
-        path = numbers.setdefault((above.path, tag, element in headed, *words), len(numbers) + 1)
-        stays = above.in_article or tag in TEXT_TAGS or tag in TABLE_TAGS
-        section = above.inner_section if stays else path
-        marked = (
-            tag in _FURNITURE_TAGS
-            or (tag == "header" and not above.declared)
-            or (tag == "article" and above.in_article)
-            or not _FURNITURE_WORDS.isdisjoint(words)
-            or ("header" in words and not above.declared and {"article", "entry", "post"}.isdisjoint(words))
-        )
-        places[element] = _Place(
-            path,
-            section,
-            inner_section=path if tag == "td" and not above.in_article else section,
-            in_article=above.in_article or tag == "article",
-            declared=above.declared or tag in ("article", "main"),
-            furniture=above.furniture or (marked and element not in wrappers),
-        )
-    return places
-
-
-def _holders(elements: list[Element], tag: str) -> set[Element]:
-    """The elements of a tag, and all that lie around one, short of the root."""
-    found = set()
-    for element in reversed(elements[1:]):
-        if element.tag == tag or element in found:
-            found.update((element, element.parent))
-    return found - {elements[0]}
-
-
-def _totals(elements: list[Element], blocks: list[Block], measure: Callable[[Block], float]) -> Counter:
-    """For every element, the sum of a measure over all blocks below it."""
-    totals = Counter()
-    for block in blocks:
-        totals[block.element] += measure(block)
-    for element in reversed(elements[1:]):
-        totals[element.parent] += totals[element]
-    return totals
-
-
-def _unlinked_length(block: Block) -> float:
-    return len(block.text) * (1 - block.linked)
-
-
-def _is_link_list(blocks: list[Block]) -> bool:
-    mostly_links = sum(map(_unlinked_length, blocks)) < 0.3 * sum(len(block.text) for block in blocks)
-    return mostly_links and blocks[0].element.tag != "h1"
-
-
-def _fused_ratio(blocks: list[Block], n_blocks: Counter) -> float:
-    """The geometric mean of a path's text length and its punctuation, each per node that groups its blocks.
-
-    An article keeps its paragraphs under one node, whereas teasers and comments each have their own.
-    """
-    groups = {block.element for block in blocks}
-    while lone := {element for element in groups if n_blocks[element] == 1 and element.parent}:
-        groups = groups - lone | {element.parent for element in lone}
-    length = sum(map(_unlinked_length, blocks))
-    punctuation = sum(sum(map(block.text.count, _PUNCTUATION)) * (1 - block.linked) for block in blocks)
-    return math.sqrt(length / len(groups) * (1 + punctuation / len(groups)))
-
-
-def _smoothed(paths: dict[_Place, list[Block]], n_blocks: Counter) -> dict[_Place, float]:
-    """Each path's score: the fused ratios of all paths in its section, weighted by where the section lies."""
-    sections, headed = defaultdict(float), set()
-    for place, blocks in paths.items():
-        sections[place.section] += _fused_ratio(blocks, n_blocks) * (_DECLARED_WEIGHT if place.declared else 1)
-        if blocks[0].element.tag == "h1":
-            headed.add(place.section)
-    with_prose = {place.section for place, blocks in paths.items() if blocks[0].element.tag not in HEADINGS}
-    for section in headed & with_prose:
-        sections[section] *= _HEADLINE_WEIGHT
-    return {place: sections[place.section] for place in paths}
-
-
-def _with_headline(blocks: list[Block], first: int, last: int) -> list[Block]:
-    """The blocks from ``first`` to ``last``; if they lack a headline, from one shortly before them."""
-    headlines = [at for at in range(max(first - 2, 0), last + 1) if blocks[at].element.tag == "h1"]
-    return blocks[min([first, *headlines[-1:]]) : last + 1]
+class _Article:
+    """The best section, the element that holds it and its headline, and the numbers of the blocks in between."""
+
+    core: _Section
+    root: Element
+    span: range
+
+    @classmethod
+    def around(cls, core: _Section, blocks: list[Block], places: dict[Element, Place]) -> "_Article":
+        first, last = core.blocks[0].number, core.blocks[-1].number
+        root = _holder(core.place.article or core.containers[0], first, last)
+        titles = [each for each in blocks[: last + 1] if each.element.tag == "h1" and places[each.element].weight > 0.5]
+        if titles and titles[-1].number < root.start:
+            wider = _holder(root, titles[-1].number, last)
+            is_near = first - titles[-1].number <= _MOST_BLOCKS_AFTER_HEADLINE + 1 and not core.place.declared
+            if is_near or places[wider].declared or titles[-1].number == root.start - 1:
+                return cls(core, wider, range(titles[-1].number, wider.end))
+        return cls(core, root, range(root.start, root.end))
+
+    def distances(self, section: _Section, places: dict[Element, Place]) -> Iterator[tuple[_Section, float]]:
+        """The parts of a section inside and outside the span, and how far the paths of each are from the best."""
+        inside = [block for block in section.blocks if block.number in self.span]
+        outside = [block for block in section.blocks if block.number not in self.span]
+        if inside:
+            part = _Section(inside, places) if outside else section
+            yield part, 0.0 if section is self.core else self._distance(part)
+        if outside:
+            yield _Section(outside, places) if inside else section, _OUTSIDE
+
+    def _distance(self, part: _Section) -> float:
+        core, container, first = self.core, part.containers[0], part.blocks[0].number
+        start, end = core.blocks[0].number, core.blocks[-1].number
+        tags = {block.element.tag for block in part.blocks}
+        if (first < start and "h1" in tags) or (first < core.containers[-1].end and tags <= _EXHIBIT_TAGS):
+            return 0.0
+        # If no element holds the article together, only plain paragraphs are likely to continue it.
+        loose = _LOOSE * (self.root.parent is None and first > end and part.blocks[0].element.tag != "p")
+        if part.depth < core.depth and container.start <= start < container.end:
+            return loose
+        named = first > start and (container.names != "" or part.place.named > core.place.named)
+        if named and first < end:
+            return _INSERTED
+        if part.is_chapter and not loose:
+            return _BESIDE
+        deeper, repeated = part.depth > core.depth, len(part.containers) > 1 and first > end
+        return _BESIDE + loose + _NAMED * named + deeper * (_NESTED * named + _REPEATED * repeated)
+
+
+def _holder(element: Element, first: int, last: int) -> Element:
+    """The nearest element, from this one upwards, that holds the blocks of both numbers."""
+    while not element.start <= first <= last < element.end:
+        element = element.parent
+    return element
+
+
+def _link_weight(path: list[Block]) -> float:
+    share = sum(block.unlinked_length for block in path) / sum(len(block.text) for block in path)
+    return 1.0 if path[0].element.tag in HEADINGS else min(1, share / _UNLINKED_SHARE)
+
+
+def _fused_ratio(path: list[Block], nodes: int) -> float:
+    """The geometric mean of a path's text length and its punctuation, outside links and each per node."""
+    length = sum(block.unlinked_length for block in path)
+    punctuation = sum(sum(map(block.text.count, _PUNCTUATION)) * (1 - block.linked) for block in path)
+    return math.sqrt(length / nodes * (1 + punctuation / nodes))

@@ -44,6 +44,61 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == f"Title\n{BODY_TEXT}"
 
 
+P = [f"<p>{prose(number, 35)}.</p>" for number in range(10, 16)]
+LEAD, OUTRO = "<p>A short lead, to begin with.</p>", "<p>That is all, for now.</p>"
+FRAME = f"<nav>{MENU}</nav>{{}}<footer>© Us.</footer>"
+# What is not the article stands between double brackets.
+ARTICLES = {
+    "sections with telling ids": f"<article><h1>T</h1>{P[0]}<section id=related-work><h2>Related work</h2>{P[1]}</section>"
+    f"<section id=side-effects><h2>Side effects</h2>{LEAD}</section><section id=discussion>{P[2]}</section>"
+    f"<section id=market-share><h2>Market share</h2>{P[3]}</section>[[<section id=comments><h2>Comments</h2>{P[4]}"
+    "</section>]]</article>",
+    "utility classes": f"<h1>T</h1><div class='prose overflow-hidden'>{P[0]}{P[1]}</div>",
+    "layout classes": f"<main><h1>T</h1><div class='content right-sidebar'>{P[0]}{P[1]}</div></main>",
+    "a misleading class alone": f"<h1>T</h1><div class=right-sidebar>{P[0]}{P[1]}{P[2]}</div>",
+    **{
+        f"lead, body and ending in {wrapper}": f"<{wrapper}><div class=lead><h1>T</h1>{LEAD}</div><div class=body>"
+        f"{''.join(P)}</div><div class=outro>{OUTRO}{P[0]}</div></{wrapper}>"
+        for wrapper in ("span", "div", "main", "article")
+    },
+    "a short ending": f"<div><h1>T</h1><div class=lead>{LEAD}</div><div class=body>{P[0]}{P[1]}{P[2]}</div>"
+    f"<div class=outro>{OUTRO}</div></div>",
+    "an open button": f"[[<nav><button>Menu</nav><ul><li><button>A<li><a href=/>B</a></ul>]]<div>{P[0]}{P[1]}</div>",
+    "an open hidden span": f"[[<div><span hidden>Skip</div>]]<p>Seen.[[<span style='display:none'>no]]{P[0]}",
+    "an open button in the body": f"[[<button>Menu]]<article><h1>T</h1>{P[0]}</article>",
+    "an advert of any name": f"<div class=story><h1>T</h1>{P[0]}[[<div class=k7>{P[5]}</div>]]{P[1]}</div>",
+    "comments and adverts of any name": f"<article><h1>T</h1>{P[0]}[[<div class=partner>Buy shoes, today!</div>]]{P[1]}"
+    f"[[<div class=box>Try it, for free.</div><h2>Your views</h2><div class=voices>{REMARKS}</div>]]</article>",
+    "comments of one block each": f"<article><h1>T</h1>{P[0]}{P[1]}[[<section class=talk><h2>3 comments</h2>"
+    + f"<div class=v>{P[2]}</div>" * 3
+    + "</section>]]</article>",
+    "wrapped exhibits": f"<article><h1>T</h1>{P[0]}<div class=scroll><table><tr><td>1<td>2</table></div>{P[1]}"
+    f"<div class=highlight><pre>x = 1</pre></div><div>{LEAD}</div>{P[2]}</article>",
+    "chapters": f"<article><h1>T</h1>{P[0]}{P[1]}" + f"<div class=part><h2>Part</h2>{P[2]}</div>" * 3 + "</article>",
+    "wrapped paragraphs": f"<article><h1>T</h1>{P[0]}" + f"<div class=unit>{P[1]}{P[2]}</div>" * 3 + "</article>",
+    "a header of the post": f"<div class=post><header><h1>T</h1></header>{P[0]}{P[1]}</div>",
+    "an empty article": f"[[<div class=ad>{prose(4, 15)}</div>]]<article></article>",
+}
+
+
+def misjudged_articles():
+    for name, markup in ARTICLES.items():
+        pieces = re.split("<[^>]*>", re.sub(r"\[\[.*?\]\]", "", markup))
+        if main_text(FRAME.format(re.sub(r"\[\[|\]\]", "", markup))) != "\n".join(filter(None, pieces)):
+            yield name
+
+
+def test_articles_come_out_whole_whatever_their_parts_are_called():
+    assert list(misjudged_articles()) == []
+
+
+def test_the_ratios_and_the_threshold_decide(monkeypatch):
+    page = f"<div class=a>Home, again.</div><div class=b>{BODY}</div><div class=ad>Buy.</div>"
+    assert (main_text(page), main_text(page, threshold=0)) == (BODY_TEXT, f"Home, again.\n{BODY_TEXT}\nBuy.")
+    monkeypatch.setattr("strandfront.llm.html_text._fused_ratio", lambda path, nodes: 1.0)
+    assert len(list(misjudged_articles())) > 1
+
+
 def test_the_ratios_alone_find_an_article_without_a_headline():
     page = f"<div class=a>Home | News</div><div class=b>{BODY}</div><div class=c>{SECOND[:40]}</div>"
     assert main_text(page) == BODY_TEXT
