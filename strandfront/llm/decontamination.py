@@ -1,8 +1,9 @@
 """Benchmark decontamination: find and cut the passages that documents share with test items.
 
 Each task cuts its documents into shards and builds an FM-index over the words of one shard at a time. The
-items' phrases are searched backwards in it, and their occurrences are located and merged into spans. The
-documents are never shuffled, and the result is exact, since words are compared and not hashed.
+items lie in blocks on shared storage. Block by block their phrases are searched backwards in the index, and the
+occurrences are located and merged into spans. The documents are read once and never shuffled, and the result is
+exact, since words are compared and not hashed.
 
 A word is a run of ASCII letters and digits and of characters beyond ASCII; A to Z count as a to z.
 """
@@ -10,11 +11,14 @@ A word is a run of ASCII letters and digits and of characters beyond ASCII; A to
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandfront.arguments import require_positive
@@ -24,10 +28,12 @@ from strandfront.llm.fm_index import FMIndex
 from strandfront.llm.spans import replace_spans
 from strandfront.plans.limits import Limit
 from strandfront.plans.lineage import store
+from strandfront.plans.sizes import Size
+from strandfront.storage import task_filesystem
 
 # Bytes of documents in one index. Building it takes about 20 times as much memory.
 SHARD_BYTES = Limit("spark.strandfront.shardBytes", 1 << 22)
-# Bytes of items that are broadcast at once. A larger benchmark takes one pass over the documents per block.
+# Bytes of items that a task holds at once. Several blocks are read anew for every shard, so make those larger then.
 ITEM_BLOCK_BYTES = Limit("spark.strandfront.itemBlockBytes", 1 << 25)
 
 _SPANS = "array<struct<start: int, end: int, first_word: int, end_word: int>>"
@@ -43,13 +49,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10, tex
       ``end_word`` in words, ends being exclusive.
 
     ``benchmark`` has ``item_id`` and ``text``. The phrases of an item are its runs of ``window`` words, or all
-    its words if it has fewer. Null texts have no words. An item without an id hits words but is not listed.
-    Repeated items count once, repeated documents stay, and an empty benchmark hits nothing.
+    its words if it has fewer. Null texts have no words, and texts of any length are searched whole. An item without
+    an id hits words but is not listed. Repeated items count once, repeated documents stay, an empty benchmark hits
+    nothing, and no documents give no rows.
     """
     rows, found = _searched(documents, benchmark, window, text)
     spans = F.col(found).spans
     n_hit = total(F.transform(spans, lambda span: span.end_word - span.first_word))
-    report = F.struct(F.col(found).n_words, n_hit, F.array_sort(F.col(found).item_ids), spans)
+    item_ids = F.array_distinct(F.array_compact(F.col(found).item_ids))
+    report = F.struct(F.col(found).n_words, n_hit, F.array_sort(item_ids), spans)
     return with_fields(rows, report, ["n_words", "n_hit", "item_ids", "leaks"]).drop(found)
 
 
@@ -94,11 +102,13 @@ class _Phrases:
     item_ids: pa.Array
 
     @classmethod
-    def of(cls, items: list[Row], window: int) -> "_Phrases":
-        words = _Words.of(pa.array([item.text for item in items], pa.large_string()))
+    def read(cls, file: str, window: int) -> "_Phrases":
+        filesystem, path = task_filesystem(unquote(file))
+        items = pq.ParquetFile(path, filesystem=filesystem).read(use_threads=False)
+        words = _Words.of(items["text"].combine_chunks())
         first, last = words.bounds[:-1], words.bounds[1:]
         owners, starts = expand_ranges(first, np.minimum(np.maximum(last - window, first) + 1, last))
-        ids = pa.array([item.item_id for item in items], pa.string()).dictionary_encode(null_encoding="encode")
+        ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
         ends = np.minimum(starts + window, last[owners]).astype(np.int32)
         return cls(words, starts.astype(np.int32), ends, ids.indices.to_numpy()[owners], ids.dictionary)
 
@@ -106,62 +116,52 @@ class _Phrases:
 def _searched(documents: DataFrame, benchmark: DataFrame, window: int, text: str) -> tuple[DataFrame, str]:
     """The documents with one more column, and its name: a struct of ``n_words``, ``item_ids`` and ``spans``."""
     require_positive(window=window)
-    spark, found = documents.sparkSession, f"found_{uuid.uuid4().hex}"
-    items = benchmark.select(F.col("item_id").cast("string"), _ended(text_of("text")).alias("text")).distinct()
-    rows, item_ids, spans = documents, F.array().cast("array<string>"), F.array().cast(_SPANS)
-    for number, block in enumerate(_blocks(items.toLocalIterator(), ITEM_BLOCK_BYTES(spark))):
-        rows = store(rows) if number else rows
-        result = _search_column(_ended(text_of(text)), spans, _Phrases.of(block, window), SHARD_BYTES(spark))
-        rows = with_fields(rows, F.struct(result, item_ids), [found, f"{found}_earlier"])
-        all_ids = F.array_union(F.array_compact(F.col(found).item_ids), f"{found}_earlier")
-        rows = rows.withColumn(found, F.col(found).withField("item_ids", all_ids)).drop(f"{found}_earlier")
-        item_ids, spans = F.col(found).item_ids, F.col(found).spans
-    return rows, found
+    shard_bytes, files, found = SHARD_BYTES(documents.sparkSession), _stored_blocks(benchmark), f"found_{uuid.uuid4().hex}"
 
-
-def _ended(text: Column) -> Column:
-    """A text with a closing blank, so that no word runs on into the next text of a batch."""
-    return F.concat(text, F.lit(" "))
-
-
-def _blocks(items: Iterable[Row], limit: int) -> Iterator[list[Row]]:
-    """At least one block of items, each within ``limit`` bytes unless it is a single item."""
-    block, used = [], 0
-    for item in items:
-        size = len(item.text.encode()) + len(item.item_id or "")
-        if block and used + size > limit:
-            yield block
-            block, used = [], 0
-        block.append(item)
-        used += size
-    yield block
-
-
-def _search_column(text: Column, earlier_spans: Column, phrases: _Phrases, shard_bytes: int) -> Column:
     @F.arrow_udf(f"n_words long, item_ids array<string>, spans {_SPANS}")
-    def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, earlier in batches:
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        block_of = lru_cache(1)(partial(_Phrases.read, window=window))
+        for texts in batches:
             for shard in runs_of(pc.binary_length(texts), shard_bytes):
-                yield _search_shard(texts[shard], earlier[shard], phrases)
+                yield _search_shard(texts[shard], map(block_of, files))
 
-    return search(text, earlier_spans)
+    return with_fields(documents, F.struct(search(_ended(text_of(text)))), [found]), found
 
 
-def _search_shard(texts: pa.Array, earlier: pa.ListArray, phrases: _Phrases) -> pa.StructArray:
-    words = _Words.of(texts)
-    firsts, ends, documents, items = _occurrences(words, phrases)
-    item_ids = lists_of(phrases.item_ids.take(items), np.searchsorted(documents, np.arange(len(texts) + 1)))
+def _stored_blocks(benchmark: DataFrame) -> list[str]:
+    """Write the distinct items to shared storage, and return the files, of which each is one block."""
+    items = benchmark.select(F.col("item_id").cast("string"), _ended(text_of("text")).alias("text"))
+    blocks = Size.of(items).bytes // ITEM_BLOCK_BYTES(benchmark.sparkSession) + 1
+    return store(items.distinct().repartition(blocks, "item_id", "text")).inputFiles()
+
 
-    offsets, carried = np.repeat(words.bounds[:-1], pc.list_value_length(earlier)), earlier.flatten()
-    firsts = np.concatenate([firsts, offsets + carried.field("first_word").to_numpy()])
-    ends = np.concatenate([ends, offsets + carried.field("end_word").to_numpy()])
-    spans = _merged_spans(texts, words.bounds, firsts, ends)
-    return pa.StructArray.from_arrays([np.diff(words.bounds), item_ids, spans], ["n_words", "item_ids", "spans"])
+def _ended(text: Column) -> Column:
+    """A text with a closing blank, so that no word runs on into the next text of a batch."""
+    return F.concat(text, F.lit(" "))
 
 
-def _occurrences(words: _Words, phrases: _Phrases) -> tuple[np.ndarray, ...]:
-    """The word ranges in which phrases occur, and the distinct pairs of document and item, by document."""
+def _search_shard(texts: pa.Array, blocks: Iterable[_Phrases]) -> pa.StructArray:
+    """Index a shard once, and search it for the phrases of one block after the other."""
+    words = _Words.of(texts)
     index = FMIndex(np.insert(words.numbers + 1, words.bounds[1:], 0))
+    # For each word, the end of the longest phrase that occurs there.
+    reach = np.zeros(len(words.numbers), np.int64)
+    owners, item_ids = [np.empty(0, np.int64)], [pa.array([], pa.string())]
+    for phrases in blocks:
+        firsts, ends, documents, items = _occurrences(words, index, phrases)
+        np.maximum.at(reach, firsts, ends)
+        owners.append(documents)
+        item_ids.append(phrases.item_ids.take(items))
+
+    documents = np.concatenate(owners)
+    by_document = pa.concat_arrays(item_ids).take(np.argsort(documents))
+    listed = lists_of(by_document, bounds_of(np.bincount(documents, minlength=len(texts))))
+    spans = _merged_spans(texts, words.bounds, np.flatnonzero(reach), reach[reach > 0])
+    return pa.StructArray.from_arrays([np.diff(words.bounds), listed, spans], ["n_words", "item_ids", "spans"])
+
+
+def _occurrences(words: _Words, index: FMIndex, phrases: _Phrases) -> tuple[np.ndarray, ...]:
+    """The word ranges in which phrases occur, and the distinct pairs of document and item, by document."""
     known = pc.index_in(phrases.words.vocabulary, words.vocabulary).fill_null(-1).to_numpy()
     symbols = known[phrases.words.numbers] + 1
     unknown_before = bounds_of(symbols == 0)
