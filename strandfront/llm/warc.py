@@ -19,7 +19,8 @@ from strandfront.llm.columns import text_of, with_fields
 from strandfront.llm.gzip_members import MemberReader, MemberWriter
 from strandfront.llm.streams import map_rows
 from strandfront.plans.groups import attach
-from strandfront.plans.lineage import store
+from strandfront.plans.lineage import checkpoint, store
+from strandfront.plans.ordering import numbered
 from strandfront.plans.tasks import task_count
 from strandfront.storage import publishing, qualified
 
@@ -51,10 +52,10 @@ class WebArchive:
     ) -> "WebArchive":
         """Write one record per row of ``page_id``, ``url`` and ``html``, and index them; other columns are ignored.
 
-        The payload is the html in UTF-8, null being empty. Among equal payloads of at least ``revisit_bytes``,
-        the largest id is the response, and the others are revisits that do not repeat the payload. A null id is
-        the smallest, repeated rows give a record each, and a null URL is recorded as ``about:blank``. No rows
-        give an empty archive. A ``folder`` that exists is refused.
+        The payload is the html in UTF-8, however long, null being empty. Among equal payloads of at least
+        ``revisit_bytes``, the largest id is the response, and the others are revisits that do not repeat the payload.
+        A null id is the smallest, repeated rows give records with different record ids, and a null URL is recorded
+        as ``about:blank``. No rows give an empty archive. A ``folder`` that exists is refused.
         """
         require_positive(file_bytes=file_bytes, block_lines=block_lines)
         with publishing(pages.sparkSession, folder) as staging:
@@ -115,9 +116,10 @@ def _records(pages: DataFrame, captured_at: str, revisit_bytes: int) -> DataFram
         text_of("html").cast("binary").alias("payload"),
     )
     payloads = with_fields(payloads, F.struct(F.sha1("payload")), ["digest"]).withColumn("record_id", _record_id())
+    repeated = pages.groupBy(_page_hash()).count().where("count > 1").drop("count")
     equal = payloads.where(F.length("payload") >= revisit_bytes).groupBy("digest")
     responses = equal.agg(F.max(F.struct("page_id", "record_id")).alias("response"), F.count("*").alias("count"))
-    rows = attach(payloads, responses.where("count > 1").drop("count"), ["digest"], "left")
+    rows = attach(_told_apart(payloads, checkpoint(repeated)), responses.where("count > 1").drop("count"), ["digest"], "left")
 
     is_revisit = F.expr("response IS NOT NULL AND NOT response.page_id <=> page_id")
     record_type = F.when(is_revisit, "revisit").otherwise("response")
@@ -143,9 +145,24 @@ def _records(pages: DataFrame, captured_at: str, revisit_bytes: int) -> DataFram
     return rows.select("page_id", "url", record_type.alias("record_type"), "digest", record.alias("record"))
 
 
-def _record_id() -> Column:
+def _told_apart(payloads: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give all but the first of equal rows a further ``record_id``. Only the pages that are ``repeated`` are shuffled."""
+    if repeated.isEmpty():
+        return payloads
+    hashed = payloads.select("*", _page_hash())
+    alone, copies = (attach(hashed, repeated, ["page_hash"], how) for how in ("left_anti", "left_semi"))
+    copies = numbered(store(copies.withColumn("row", F.monotonically_increasing_id())), ["record_id"], ["row"], "copy")
+    copies = copies.withColumn("record_id", _record_id(F.nullifzero("copy")))
+    return alone.select(*payloads.columns).union(copies.select(*payloads.columns))
+
+
+def _page_hash() -> Column:
+    return F.expr("xxhash64(bigint(page_id), make_valid_utf8(string(url))) AS page_hash")
+
+
+def _record_id(*copy: Column) -> Column:
     """A name-based UUID, so that a task that is run again writes the same bytes."""
-    name = F.md5(F.concat_ws(" ", "page_id", "digest", "url"))
+    name = F.md5(F.to_json(F.struct("page_id", "digest", "url", *copy)))
     return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 

@@ -87,6 +87,9 @@ def test_repeated_rows_and_null_ids(spark, tmp_path, tiny_limits):
     records = archive.read(archive.captures_of(pages)).collect()
     found = [(row.page_id, row.refers_to, row.payload.decode()) for row in records]
     assert sorted(found, key=repr) == [(1, 2, COMMON)] * 2 + [(2, None, COMMON)] * 2 + [(None, 2, COMMON)]
+    types = {row.headers["WARC-Record-ID"]: row.record_type for row in records}
+    assert len(types) == len(rows)
+    assert {types[row.headers["WARC-Refers-To"]] for row in records if row.refers_to} == {"response"}
 
 
 def test_an_empty_archive_has_no_captures_and_is_not_overwritten(pages, tmp_path):
