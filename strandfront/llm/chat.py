@@ -11,15 +11,13 @@ repeated rows count once. Turns go by number, those without one last, and then b
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandfront.arguments import require_positive
-from strandfront.llm import spans
-from strandfront.llm.columns import let, text_of, with_fields
-from strandfront.plans.groups import Groups
-from strandfront.plans.lineage import broadcast_if_small, store
-from strandfront.plans.ordering import Carry, numbered, running
+from strandfront.llm.columns import text_of
+from strandfront.plans.groups import Groups, attach
+from strandfront.plans.lineage import store
+from strandfront.plans.ordering import numbered, running, total_before, xor_before
 
 _ORDER = ["unnumbered", "turn", "role", "digest"]
 # Two independent 64-bit hashes name a prefix.
@@ -46,27 +44,34 @@ def maximal_conversations(log: DataFrame) -> DataFrame:
     return _maximal(_prefixes(turns, Groups.of(turns, ["conv_id"])))
 
 
-def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1000) -> DataFrame:
-    """The ``maximal_conversations`` with their ``text``, and the ``trained_spans`` that a loss should cover.
+def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """One row per turn of the ``maximal_conversations``, so that no conversation is too long for a row.
 
-    A span runs, in code points, from the text of a turn of the trained role to the end of that turn. Texts are
-    copied as they are. A conversation of over ``part_turns`` turns continues in further rows, which ``part``
-    numbers from 0; joined in that order they are the whole conversation.
+    ``position`` numbers the turns from 0. Their rendered ``text``, joined in that order, is the whole conversation,
+    in which each reaches from the code point ``start`` up to ``end``. For a turn of the trained role a loss should
+    cover what lies from ``trained_start`` on; for the others that is null. Texts of any length are copied as they are.
     """
-    require_positive(part_turns=part_turns)
     turns = _turns(log)
-    groups = Groups.measure(turns, ["conv_id"], part_turns)
+    groups = Groups.of(turns, ["conv_id"])
     prefixes = _prefixes(turns, groups)
-    kept = broadcast_if_small(_maximal(prefixes))
-
-    def in_one_part(rows: DataFrame) -> DataFrame:
-        return _rendered(rows.withColumn("part", F.lit(0).cast("long")).join(kept, "conv_id"), template)
-
-    def in_parts(rows: DataFrame) -> DataFrame:
-        parts = groups.large(prefixes).select("conv_id", *_ORDER, F.expr(f"position div {part_turns} AS part"))
-        return _rendered(rows.join(kept, "conv_id").join(parts, ["conv_id", *_ORDER]), template)
-
-    return groups.split(turns, in_one_part, in_parts)
+    opening = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
+    kept = attach(prefixes, _maximal(prefixes), groups).withColumn("opening", opening)
+    length = f"length(opening) + n_chars + {len(template.after_text)}L"
+    placed = running(kept, groups, ["position"], start=total_before(length))
+    turn = ["conv_id", *_ORDER]
+    # A set merges repeated rows on either side of the shuffle, and that shuffle serves the join as well.
+    texts = turns.groupBy(*turn).agg(F.collect_set("text")[0].alias("text"))
+    return texts.join(placed.hint("shuffle_hash"), turn).select(
+        "conv_id",
+        "position",
+        "n_turns",
+        "n_copies",
+        "role",
+        F.concat("opening", "text", F.lit(template.after_text)).alias("text"),
+        "start",
+        F.expr(f"start + {length} AS end"),
+        F.when(F.col("role") == template.trained_role, F.col("start") + F.length("opening")).alias("trained_start"),
+    )
 
 
 def _turns(log: DataFrame) -> DataFrame:
@@ -76,6 +81,7 @@ def _turns(log: DataFrame) -> DataFrame:
         F.zeroifnull("turn").alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.md5(text_of("text")).alias("digest"),
+        F.length(text_of("text")).alias("n_chars"),
         text_of("text").alias("text"),
     )
 
@@ -90,16 +96,7 @@ def _prefixes(turns: DataFrame, groups: Groups) -> DataFrame:
     placed = numbered(turns.drop("text").distinct(), groups, _ORDER, "position")
     turn = "position", "role", "digest"
     hashed = placed.withColumns({f"own_{lane}": F.xxhash64(F.lit(lane), *turn) for lane in _LANES})
-    return store(running(hashed, groups, _ORDER, **{lane: _hash_before(f"own_{lane}") for lane in _LANES}))
-
-
-def _hash_before(value: str) -> Carry:
-    return Carry(
-        value,
-        lambda v, window: F.zeroifnull(F.bit_xor(v).over(window.rowsBetween(Window.unboundedPreceding, -1))),
-        lambda v, order: F.bit_xor(v),
-        lambda inside, outside: inside.bitwiseXOR(outside),
-    )
+    return store(running(hashed, groups, _ORDER, **{lane: xor_before(f"own_{lane}") for lane in _LANES}))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -109,24 +106,3 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     distinct = whole.groupBy("n_turns", *_LANES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.where("position > 0").select(F.col("position").alias("n_turns"), *_LANES).distinct()
     return distinct.join(continued, ["n_turns", *_LANES], "left_anti").select("conv_id", "n_turns", "n_copies")
-
-
-def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    def opening(turn: Column) -> Column:
-        return F.concat(F.lit(template.before_role), turn.role, F.lit(template.after_role))
-
-    def body(turn: Column) -> Column:
-        return F.concat(turn.text, F.lit(template.after_text))
-
-    def trained_span(turn: Column, end: Column) -> Column:
-        span = F.struct((end - F.length(body(turn))).alias("start"), end.alias("end"))
-        return F.when(turn.role == template.trained_role, span)
-
-    def text_and_spans(written: Column) -> Column:
-        ends = spans.running(F.transform(written, lambda turn: F.length(turn)), lambda before, own: before + own)
-        return F.struct(F.array_join(written, ""), F.array_compact(F.zip_with("turns", ends, trained_span)))
-
-    ordered = F.sort_array(F.collect_set(F.struct(*_ORDER, "text"))).alias("turns")
-    parts = turns.groupBy("conv_id", "part", "n_turns", "n_copies").agg(ordered)
-    written = F.transform("turns", lambda turn: F.concat(opening(turn), body(turn)))
-    return with_fields(parts, let(written, text_and_spans), ["text", "trained_spans"]).drop("turns")

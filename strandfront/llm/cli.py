@@ -60,7 +60,7 @@ def redact_secrets(spark: SparkSession, documents: str, output: str) -> None:
 
 
 def format_chats(spark: SparkSession, log: str, output: str) -> None:
-    """Render the conversations of a log (conv_id, turn, role, text) that begin no longer one."""
+    """Render, turn by turn, the conversations of a log (conv_id, turn, role, text) that begin no longer one."""
     _publish(chat.format_chats(spark.read.parquet(log)), output)
 
 

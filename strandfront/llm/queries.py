@@ -59,22 +59,25 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of tokens, and digests of their ids and of the text that they decode to."""
-    return with_tokens(_texts(spark, folder)).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    from strandfront.llm import bpe
+    from strandfront.llm.vocabulary import Vocabulary
+
+    vocabulary = Vocabulary.load(TOKENIZER_FILE)
+    return bpe.decode(bpe.encode(_texts(spark, folder), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def with_tokens(documents: DataFrame) -> DataFrame:
-    """Add ``token_ids`` and ``decoded``, and the columns of ``token_report``."""
+    """Add the ``token_ids`` of ``token_report``, and their number ``n_tokens``."""
     from strandfront.llm import bpe
     from strandfront.llm.vocabulary import Vocabulary
 
-    vocabulary = Vocabulary.load(TOKENIZER_FILE)
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
-            "decoded_sha256": F.sha2("decoded", 256),
-        }
-    )
+    encoded = bpe.encode(documents, Vocabulary.load(TOKENIZER_FILE))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +93,7 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """The maximal conversations of the log in ChatML, with the spans that the assistant wrote."""
+    """The turns of the log's maximal conversations in ChatML, with their offsets and what the assistant wrote."""
     return chat.format_chats(read_table(spark, folder, "conversations"))
 
 
@@ -114,7 +117,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its size, checksum and place among 40 shards of equal row counts and equal mixture of sources."""
+    """Per document, its size, checksum and place among 40 shards of equal row counts and equal mixture of sources.
+
+    Both figures cover all UTF-8 bytes of the text. A null or empty one has the size 16 and the checksum 0.
+    """
     manifest = read_table(spark, folder, "documents").select(
         "doc_id",
         "source",

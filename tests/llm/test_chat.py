@@ -33,13 +33,20 @@ def test_snapshots_collapse_as_by_brute_force_however_the_work_is_split(spark):
     log = spark.createDataFrame(rng.sample(rows * 2, 2 * len(rows)), LOG)
     assert sorted(maximal_conversations(log).collect()) == maximal(conversations)
 
-    parts = grouped(sorted(however_split(spark, lambda: format_chats(log, part_turns=50))), "conv_id")
-    assert [(*key, found[0].n_turns, found[0].n_copies) for key, found in parts.items()] == maximal(conversations)
-    for (number,), found in parts.items():
-        assert "".join(part.text for part in found) == chat_ml(conversations[number])
-        trained = [part.text[span.start : span.end] for part in found for span in part.trained_spans]
+    rendered = grouped(sorted(however_split(spark, lambda: format_chats(log))), "conv_id")
+    assert [(*key, found[0].n_turns, found[0].n_copies) for key, found in rendered.items()] == maximal(conversations)
+    for (number,), found in rendered.items():
+        whole = chat_ml(conversations[number])
+        assert "".join(turn.text for turn in found) == whole
+        assert all(whole[turn.start : turn.end] == turn.text for turn in found)
+        trained = [whole[turn.trained_start : turn.end] for turn in found if turn.trained_start is not None]
         assert trained == [f"{text}<|im_end|>\n" for role, text in conversations[number] if role == "assistant"]
-    assert len(parts[151,]) == 4
+
+
+def test_short_and_very_long_conversations_come_in_the_same_form(spark):
+    log = spark.range(10_010).selectExpr("int(id < 10) AS conv_id", "id AS turn", "'user' AS role", "hex(id) AS text")
+    totals = format_chats(log).groupBy("n_turns").agg({"*": "count", "position": "max"})
+    assert sorted(map(sorted, totals.collect())) == [[9, 10, 10], [9999, 10_000, 10_000]]
 
 
 def test_nulls_ties_and_clashing_columns(spark):
@@ -48,8 +55,10 @@ def test_nulls_ties_and_clashing_columns(spark):
     log = with_clashing_columns(spark.createDataFrame(rows, LOG), "part", "position", "digest")
     found = sorted(format_chats(log, ChatTemplate("<", ">", ";", "user")).collect())
     assert found == [
-        (1, 0, 3, 1, "<unknown>tied;<user>;<user>last;", [(20, 21), (27, 32)]),
-        (3, 0, 1, 1, f"<user>{'x' * 500_000};", [(6, 500_007)]),
+        (1, 0, 3, 1, "unknown", "<unknown>tied;", 0, 14, None),
+        (1, 1, 3, 1, "user", "<user>;", 14, 21, 20),
+        (1, 2, 3, 1, "user", "<user>last;", 21, 32, 27),
+        (3, 0, 1, 1, "user", f"<user>{'x' * 500_000};", 0, 500_007, 6),
     ]
     assert format_chats(log.limit(0)).count() == 0
 
@@ -58,5 +67,6 @@ def test_the_sample_conversations(spark, sample_tables):
     turns = {}
     for row in sorted(tuple(row.values()) for row in sample_rows(sample_tables, "conversations")):
         turns[row[0]] = (*turns.get(row[0], ()), row[2:])
-    found = sorted(queries.formatted_chats(spark, sample_tables).select("conv_id", "text").collect())
+    rendered = grouped(sorted(queries.formatted_chats(spark, sample_tables).collect()), "conv_id")
+    found = [(*key, "".join(turn.text for turn in own)) for key, own in rendered.items()]
     assert found == [(number, chat_ml(turns[number])) for number, _, _ in maximal(list(turns.values()))]

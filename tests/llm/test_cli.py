@@ -49,7 +49,7 @@ def test_chats_are_rendered_and_an_existing_output_is_refused(spark, table, run)
     # The turns are made up for the test.
     turns = [(1, 0, "user", "Hi"), (2, 0, "user", "Hi"), (2, 1, "assistant", "Hello")]
     log = table("log", turns, "conv_id long, turn int, role string, text string")
-    assert spark.read.parquet(run("format-chats", log)).select("conv_id", "n_turns").collect() == [(2, 2)]
+    assert spark.read.parquet(run("format-chats", log)).select("conv_id", "n_turns").collect() == [(2, 2)] * 2
     with pytest.raises(FileExistsError):
         run("format-chats", log)
     nodes = spark.read.parquet(run("chat-trie", log) + "/nodes")
