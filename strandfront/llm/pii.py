@@ -96,7 +96,8 @@ def pii_spans(text: Column, model: PiiModel) -> Column:
 def find_pii(documents: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
     """Add ``pii``, the ``pii_spans`` of every row, in place of any column of that name.
 
-    A null or empty text has none. Rows are scanned one by one, so repeated rows stay and no rows give no rows.
+    A null or empty text has none, and one of any length is scanned whole. Rows are scanned one by one, so repeated
+    rows stay and no rows give no rows.
     """
     return with_fields(documents, F.struct(pii_spans(text_of(text), model)), ["pii"])
 

@@ -156,7 +156,8 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
 def find_secrets(documents: DataFrame, model: SecretModel, text: str = "text") -> DataFrame:
     """Add ``secrets``, the ``secret_spans`` of every row, in place of any column of that name.
 
-    A null or empty text has none. Rows are scanned one by one, so repeated rows stay and no rows give no rows.
+    A null or empty text has none, and one of any length is scanned whole. Rows are scanned one by one, so repeated
+    rows stay and no rows give no rows.
     """
     return with_fields(documents, F.struct(secret_spans(text_of(text), model)), ["secrets"])
 

@@ -29,8 +29,9 @@ def assign_shards(
     The shards' row counts differ by one at most, and every shard, and every stretch of its slots, holds each
     stratum ``by`` in about its overall share. Null is a stratum like any other. The result follows from
     ``seed`` and the columns ``by`` and ``keys``; rows equal in those are scattered like any others, and
-    only which of them takes which of their places is open.
-    With fewer rows than shards some shards stay empty. All columns are shuffled twice, so pass few.
+    only which of them takes which of their places is open. Equal texts are not kept together.
+    No rows give no rows. With fewer rows than shards some shards stay empty. All columns are shuffled twice,
+    so pass few.
     """
     require_positive(shards=shards)
     blocks = _BLOCKS_PER_TASK * task_count(rows)

@@ -61,7 +61,8 @@ def near_duplicates(documents: DataFrame, radius: int = 2, shingle_words: int =
     """For every row ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that it can reach.
 
     Documents link if their ``fingerprints`` differ in at most ``radius`` bits; texts without words link like
-    any others. Repeated rows stay. A null id is never the smallest unless its component has no other.
+    any others. Repeated rows stay. A null id is never the smallest unless its component has no other. Texts of
+    any length count whole, all other columns are ignored whatever their names, and no rows give no rows.
     """
     classes = _classes(documents, radius, shingle_words, text)
     each_row = classes.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))

@@ -1,8 +1,11 @@
+import json
+import struct
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from strandfront.llm import queries
 from strandfront.llm.sharding import assign_shards, write_shards
@@ -31,6 +34,30 @@ def test_every_shard_holds_the_mixture_however_the_work_is_split(spark):
     assert all(abs(found[shard, source] - total / 7) < 2.5 for shard in range(7) for source, total in totals.items())
 
 
+def test_the_places_equal_brute_force(spark):
+    def seeded(data):
+        return xxhash.xxh64_intdigest(data, xxhash.xxh64_intdigest(struct.pack("<i", 3), 42))
+
+    rows, line = assign_shards(mixture(spark, 1003), 7, seed=3).collect(), []
+    for (source,), members in grouped(rows, "source").items():
+        stratum = json.dumps({"source": source} if source else {}, separators=(",", ":"))
+        phase = (seeded(stratum.encode()) >> 11) / 2**53
+        members.sort(key=lambda row: seeded(struct.pack("<q", row.doc_id)))
+        line += [((rank + phase) / len(members), row.doc_id) for rank, row in enumerate(members)]
+    shards = [[] for _ in range(7)]
+    for rank, (_, doc_id) in enumerate(sorted(line)):
+        shards[rank * 7 // len(line)].append(doc_id)
+    assert all(shards[row.shard][row.slot] == row.doc_id for row in rows)
+
+
+def test_the_size_and_checksum_of_null_empty_and_very_long_texts(spark, tmp_path):
+    long = "é" * 2_000_000
+    documents = spark.createDataFrame([(0, None, None), (1, "", "a"), (2, long, "a")], ["doc_id", "text", "source"])
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = [row[1:3] for row in by_id(queries.shard_assignment(spark, tmp_path))]
+    assert found == [(16, 0), (16, 0), (4_000_016, zlib.crc32(long.encode()))]
+
+
 def test_the_seed_shuffles_the_rows(spark):
     first, second = (by_id(assign_shards(mixture(spark, 500), 5, seed=seed)) for seed in (1, 2))
     assert 60 < sum(one.shard == other.shard for one, other in zip(first, second)) < 140
