@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, redact and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the tables. All
-but the last return the columns of their input.
+but the last return the columns of their input, whatever those are called. Every stage reads whole texts, however
+long, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,35 +13,46 @@ from strandfront.llm.decontamination import remove_leaks
 from strandfront.llm.pii import fit_pii_model, redact_pii
 from strandfront.llm.quality import filter_quality, fit_quality_model
 from strandfront.llm.queries import read_table, with_tokens
+from strandfront.llm.secrets import fit_secret_model, labelled_samples, redact_secrets
 from strandfront.llm.simhash import drop_near_duplicates
 from strandfront.plans.lineage import store
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short (null ones too), too repetitive, or unlike the trusted ones."""
+    """Drop the documents that are too short (null ones too), too repetitive, or unlike the trusted ones.
+
+    Repeated rows share their fate.
+    """
     docs = spread_if_small(docs)
     return filter_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of every group of exact and near copies."""
+    """Keep one row, that of the smallest id, of every group of exact and near copies.
+
+    Null and empty texts are one group, a null id comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(spread_if_small(docs), radius=2, shingle_words=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of the benchmark out, and drop the documents that held nothing else."""
+    """Cut the passages of the benchmark out, and drop the documents that held nothing else.
+
+    Null and empty texts stay as they are, and so do repeated rows.
+    """
     return _recounted(remove_leaks(spread_if_small(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Every row stays, and a null text stays null."""
+    """Replace secrets, and then personal data, by the name of their kind. Every row stays, and null stays null."""
+    secrets = fit_secret_model(labelled_samples(docs))
     docs = spread_if_small(docs)
-    return _recounted(redact_pii(docs, fit_pii_model(docs)))
+    return _recounted(redact_pii(redact_secrets(docs, secrets), fit_pii_model(docs)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's token ids, their count, and digests of them and their decoding. Null has no tokens."""
-    return with_tokens(spread_if_small(docs)).drop("decoded")
+    """Add ``token_ids`` and ``n_tokens`` to every row, in place of any columns so named. Null has no tokens."""
+    return with_tokens(spread_if_small(docs))
 
 
 STAGES = [
