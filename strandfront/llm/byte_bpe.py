@@ -1,19 +1,13 @@
 """Byte-level BPE with a ``.tiktoken`` file of ranks, as a reduction over a tree.
 
-Encodings form a monoid. A list of tokens is the encoding of its bytes exactly if every two neighbours are the
-encoding of theirs, so two encodings can be joined by mending the seam alone: a window around it is encoded anew,
-and is doubled until its outermost tokens come out unchanged. A piece of text is encoded by joining the encodings
-of its halves. Decoding joins the halves' bytes.
-
-A task encodes each distinct word of a run of texts once, and remembers the short ones. Nothing is shuffled.
+A piece of text is encoded by joining the encodings of its halves, as ``seams`` explains, and decoding joins the
+halves' bytes. A task encodes each distinct word of a run of texts once. Nothing is shuffled.
 """
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -23,10 +17,9 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandfront.llm.batches import bounds_of, concatenated, expand_ranges, joined_bytes, pieces_of, runs_of
+from strandfront.llm.batches import bounds_of, concatenated, expand_ranges, joined_bytes, lists_of, pieces_of, runs_of
 from strandfront.llm.columns import named, text_of
-
-Tokens = tuple[bytes, ...]
+from strandfront.llm.seams import HOLE, Merges
 
 # The pattern that cuts a text into the pieces which are encoded separately.
 _PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -39,9 +32,9 @@ _RECENT_RANGES = """
     1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
 _RECENT = regex.compile("[%s]" % regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _RECENT_RANGES))
+# The UTF-8 bytes of a word of Latin-1 letters with the blank before it, which is one piece.
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
 
-_LEAF_BYTES = 4
-_REMEMBERED_BYTES, _REMEMBERED_ENTRIES = 64, 1 << 17
 # Bytes of text, or tokens, that a task works on at once.
 _RUN_BYTES, _RUN_TOKENS = 1 << 21, 1 << 19
 
@@ -77,13 +70,13 @@ def encode(documents: DataFrame, tokenizer: RankFile, text: str = "text", ids: s
     or word of any length is encoded whole. Bytes that are no UTF-8 are encoded as they are. Rows are encoded one
     by one, so repeated rows stay and no rows give no rows.
     """
+    merges, spellings = Merges(tokenizer.ranks), tokenizer.spellings()
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TreeEncoder(tokenizer.ranks)
         for texts in batches:
             for run in runs_of(pc.binary_length(texts), _RUN_BYTES):
-                yield encoder.encode_texts(texts[run])
+                yield encode_texts(texts[run], merges, spellings)
 
     return documents.withColumn(ids, token_ids(text_of(text).cast("binary")))
 
@@ -123,74 +116,46 @@ def packed_ids(ids: str = "token_ids") -> Column:
     return packed(named(ids))
 
 
-class TreeEncoder:
-    """Encodes bytes by their ranks. Each task has its own, since it remembers what it has encoded."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self._word_ids, self._reduced, self.merged = map(_remembering, (self._word_ids, self._reduced, self.merged))
-
-    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        data, text_bounds = joined_bytes(texts)
-        # No piece runs on into a blank or line end that follows a visible character.
-        visible = (data > ord(" ")) & (data < 0x80)
-        visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pieces_of(data, cuts).dictionary_encode()
-        ids = pa.array(map(self._word_ids, words.dictionary.to_numpy(zero_copy_only=False)), pa.list_(pa.int32()))
-        return concatenated(ids.take(words.indices), np.searchsorted(cuts, text_bounds))
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of the bytes of two encodings, one after the other."""
-        back = ahead = 1
-        while True:
-            seam = self.merged(b"".join(left[-back:] + right[:ahead]))
-            left_holds = back >= len(left) or seam[0] == left[-back]
-            right_holds = ahead >= len(right) or seam[-1] == right[ahead - 1]
-            if left_holds and right_holds:
-                return left[:-back] + seam + right[ahead:]
-            back, ahead = back if left_holds else 2 * back, ahead if right_holds else 2 * ahead
-
-    def merged(self, data: bytes) -> Tokens:
-        """Encode a leaf or a window directly: merge the neighbours of the lowest rank, the leftmost on ties."""
-        ranks, size = self.ranks, len(data)
-        # By position: the end of the token that starts there, or 0, and the start of the token that ends there.
-        ends, starts = list(range(1, size + 2)), list(range(-1, size))
-        queue = [(ranks[pair], at, at + 2) for at in range(size - 1) if (pair := data[at : at + 2]) in ranks]
-        heapify(queue)
-        while queue:
-            _, start, end = heappop(queue)
-            if (middle := ends[start]) and ends[middle] == end:
-                ends[start], ends[middle], starts[end] = end, 0, start
-                if start and (pair := data[starts[start] : end]) in ranks:
-                    heappush(queue, (ranks[pair], starts[start], end))
-                if end < size and (pair := data[start : ends[end]]) in ranks:
-                    heappush(queue, (ranks[pair], start, ends[end]))
-        return tuple([data[start:end] for start, end in enumerate(ends[:size]) if end])
-
-    def _reduced(self, data: bytes) -> Tokens:
-        if len(data) <= _LEAF_BYTES:
-            return self.merged(data)
-        # Cuts at powers of two give the same halves again and again in a repetitive piece.
-        half = 1 << (len(data) - 1).bit_length() - 1
-        return self.join(self._reduced(data[:half]), self._reduced(data[half:]))
-
-    def _word_ids(self, data: bytes) -> tuple[int, ...]:
-        word, ids = data.decode(errors="surrogateescape"), []
-        for match in _PIECE.finditer(word if word.isascii() else _RECENT.sub("�", word)):
-            piece = word[match.start() : match.end()].encode(errors="surrogateescape")
-            # A piece that is a token stands for itself, even if no merges lead to it.
-            ids += map(self.ranks.get, (piece,) if piece in self.ranks else self._reduced(piece))
-        return tuple(ids)
-
-
-def _remembering(function: Callable[[bytes], tuple]) -> Callable[[bytes], tuple]:
-    remembered = lru_cache(_REMEMBERED_ENTRIES)(function)
-    return lambda data: remembered(data) if len(data) <= _REMEMBERED_BYTES else function(data)
+def encode_texts(texts: pa.Array, merges: Merges, spellings: pa.Array) -> pa.ListArray:
+    """The ids of each text."""
+    data, text_bounds = joined_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = _sure_cuts(data)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pieces_of(data, cuts).dictionary_encode()
+
+    is_plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    plain = lists_of(words.dictionary.filter(is_plain), np.arange(is_plain.sum() + 1))
+    others = words.dictionary.filter(~is_plain).to_pylist()
+    split = pa.concat_arrays([plain, pa.array(map(_pieces, others), plain.type)])
+    word_ids = concatenated(_piece_ids(split.flatten(), merges, spellings), split.offsets.to_numpy())
+    places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+    return concatenated(word_ids.take(places[words.indices]), np.searchsorted(cuts, text_bounds))
+
+
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    """Where a piece surely ends: between a letter and other ASCII, and between a visible character and a blank."""
+    is_letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    visible = (data > ord(" ")) & (data < 0x80)
+    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    return is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80) | visible[:-1] & (data[1:] == ord(" "))
+
+
+def _pieces(data: bytes) -> list[bytes]:
+    word = data.decode(errors="surrogateescape")
+    matches = _PIECE.finditer(word if word.isascii() else _RECENT.sub("\N{REPLACEMENT CHARACTER}", word))
+    return [word[match.start() : match.end()].encode(errors="surrogateescape") for match in matches]
+
+
+def _piece_ids(pieces: pa.Array, merges: Merges, spellings: pa.Array) -> pa.ListArray:
+    data, bounds = joined_bytes(pieces)
+    tokens = merges.reduce(data, bounds)
+    # A piece that is a token stands for itself, even if no merges lead to it.
+    own = pc.index_in(pieces, spellings).fill_null(HOLE).to_numpy()
+    tokens[np.repeat(own != HOLE, np.diff(bounds))] = HOLE
+    tokens[bounds[:-1][own != HOLE]] = own[own != HOLE]
+    return lists_of(tokens[tokens != HOLE], bounds_of(tokens != HOLE)[bounds])
 
 
 def _joined_pairwise(leaves: pa.Array, counts: np.ndarray) -> pa.Array:

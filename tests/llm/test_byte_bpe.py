@@ -2,6 +2,7 @@ import hashlib
 import random
 import struct
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -10,12 +11,13 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from strandfront.llm import queries
-from strandfront.llm.byte_bpe import RankFile, TreeEncoder, decode, encode, packed_ids
+from strandfront.llm.byte_bpe import RankFile, decode, encode, encode_texts, packed_ids
+from strandfront.llm.seams import Merges
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_of, prose, sample_rows, with_clashing_columns
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BYTES = {bytes([byte]): byte for byte in range(256)}
-WORDS = st.text("ab", max_size=40).map(str.encode)
+WORDS = st.text("ab", min_size=1, max_size=40).map(str.encode)
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +30,7 @@ def library(ranks):
 
 
 def assert_like_the_library(ranks, texts):
-    found = TreeEncoder(ranks).encode_texts(pa.array(texts)).to_pylist()
+    found = encode_texts(pa.array(texts), Merges(ranks), RankFile(ranks).spellings()).to_pylist()
     assert found == list(map(library(ranks).encode_ordinary, texts))
 
 
@@ -43,6 +45,10 @@ def test_letters_and_numbers_of_every_script_are_cut_as_in_the_library(tokenizer
     assert_like_the_library(tokenizer.ranks, [f"{chr(code)}'s" for code in codes])
 
 
+def test_a_batch_without_any_bytes(tokenizer):
+    assert_like_the_library(tokenizer.ranks, ["", ""])
+
+
 def test_very_long_pieces(tokenizer):
     noise = "".join(random.Random(0).choices("etaoinsh", k=50_000))
     assert_like_the_library(tokenizer.ranks, [" " + "a" * 100_001, "." * 70_000, " " * 30_000 + "x", noise])
@@ -52,11 +58,14 @@ def test_very_long_pieces(tokenizer):
 @given(st.lists(st.text("ab", min_size=2, max_size=5).map(str.encode), unique=True), WORDS, WORDS, WORDS)
 def test_joining_is_the_monoid_of_encodings_for_any_ranks(tokens, first, second, third):
     ranks = BYTES | {token: rank for rank, token in enumerate(tokens, 256)}
-    encoder = TreeEncoder(ranks)
-    a, b, c = map(encoder.merged, (first, second, third))
-    whole = encoder.merged(first + second + third)
-    assert encoder.join(encoder.join(a, b), c) == encoder.join(a, encoder.join(b, c)) == whole
-    assert_like_the_library(ranks, [first.decode(), (first + second + third).decode()])
+    merges, data = Merges(ranks), np.frombuffer(first + second + third, np.uint8)
+    bounds = np.cumsum([0, len(first), len(second), len(third)])
+    for joins in ([[0, 1, 2], [0, 2, 3]], [[1, 2, 3], [0, 1, 3]]):
+        joined = merges.merge(data, bounds)
+        for join in joins:
+            merges.join(data, joined, *bounds[join, None])
+        assert joined.tolist() == merges.merge(data, bounds[[0, 3]]).tolist()
+    assert_like_the_library(ranks, ["", first.decode(), (first + second + third).decode()])
 
 
 def test_odd_rows_make_the_round_trip(spark, tokenizer):
