@@ -116,7 +116,8 @@ class _Phrases:
 def _searched(documents: DataFrame, benchmark: DataFrame, window: int, text: str) -> tuple[DataFrame, str]:
     """The documents with one more column, and its name: a struct of ``n_words``, ``item_ids`` and ``spans``."""
     require_positive(window=window)
-    shard_bytes, files, found = SHARD_BYTES(documents.sparkSession), _stored_blocks(benchmark), f"found_{uuid.uuid4().hex}"
+    shard_bytes, files = SHARD_BYTES(documents.sparkSession), _stored_blocks(benchmark)
+    found = f"found_{uuid.uuid4().hex}"
 
     @F.arrow_udf(f"n_words long, item_ids array<string>, spans {_SPANS}")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

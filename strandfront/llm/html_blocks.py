@@ -35,7 +35,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. ``names`` holds its class, id and role, and it holds the blocks ``start`` up to ``end``."""
+    """A block-level element around the blocks from ``start`` up to ``end``. ``names`` has its class, id and role."""
 
     tag: str
     names: str

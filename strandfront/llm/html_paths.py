@@ -4,7 +4,7 @@ Such hints are only weights on a path's ratios. None of them removes a block by
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 from strandfront.llm.html_blocks import TABLE_TAGS, TEXT_TAGS, Block, Element
@@ -17,7 +17,9 @@ _FURNITURE_WORDS = set(
     navigation newsletter notice pager pagination popup promo replies reply respond share sharing sidebar signup
     sponsor sponsored subscribe toolbar topbar""".split()
 )
-_DOUBTFUL_WORDS = set("alert consent discussion foot hidden recommended related responses search side social widget".split())
+_DOUBTFUL_WORDS = set(
+    "alert consent discussion foot hidden recommended related responses search side social widget".split()
+)
 _CONTENT_WORDS = set("article body content entry main post prose story text".split())
 # The labels with which furniture announces itself.
 _LABEL = re.compile(r"(?i)[\d\W]*((reader|user)s?\W+)?(advertisement|comments|replies|sponsored)[\d\W]*")
@@ -69,17 +71,15 @@ def places_of(elements: list[Element], blocks: list[Block]) -> dict[Element, Pla
             titles_the_page = above.declared or (headed and headlines[-1] == 1 and above.depth > 0)
             weight = _weight(tag, names, opening, above, titles_the_page)
         path = numbers.setdefault((above.path, tag, names, headed, weight), len(numbers) + 1)
-        # A table cell that holds blocks of its own lays out the page.
-        if tag in TEXT_TAGS or tag in TABLE_TAGS:
-            in_cell = element.parent.tag == "td" and above.article is None
-            layout = (element.parent, above.path, 1, 0) if in_cell else (above.container, above.section, 0, 0)
-        else:
-            layout = element, path, 1, bool(element.names)
-        container, section, deeper, named = layout
-        article, declared = element if tag == "article" else above.article, above.declared or tag in ("article", "main")
-        places[element] = Place(
-            container, path, section, above.depth + deeper, above.named + named, above.weight * weight, article, declared
-        )
+        place = places[element] = replace(above, path=path, weight=above.weight * weight)
+        if tag not in TEXT_TAGS and tag not in TABLE_TAGS:
+            place.container, place.section, place.depth = element, path, above.depth + 1
+            place.named += bool(element.names)
+            place.declared |= tag in ("article", "main")
+            place.article = element if tag == "article" else above.article
+        elif element.parent.tag == "td" and above.article is None:
+            # A table cell that holds blocks of its own lays out the page.
+            place.container, place.section, place.depth = element.parent, above.path, above.depth + 1
     return places
 
 
@@ -94,14 +94,13 @@ def _weight(tag: str, names: tuple[frozenset[str], ...], opening: str, above: Pl
     is_header = tag == "header" or ("header" in words and words.isdisjoint(_CONTENT_WORDS))
     if tag in _FURNITURE_TAGS or (tag == "article" and above.article) or (is_header and not titles_the_page):
         return _TAG_WEIGHT
-    if words & _FURNITURE_WORDS:
-        # Another name may say that this is the content, and that of a section may just spell its heading.
-        contradicted = any(name <= _CONTENT_WORDS for name in names) or (
-            tag == "section" and names == _words_by_name(opening[:80].replace(" ", "-")) and not _LABEL.fullmatch(opening)
-        )
-        return _DOUBTFUL_WEIGHT if contradicted else _FURNITURE_WEIGHT
     if tag == "section" and _LABEL.fullmatch(opening):
         return _FURNITURE_WEIGHT
+    if words & _FURNITURE_WORDS:
+        # Another name may say that this is the content, and that of a section may just spell its heading.
+        is_content = any(name <= _CONTENT_WORDS for name in names)
+        is_anchor = tag == "section" and names == _words_by_name(opening[:80].replace(" ", "-"))
+        return _DOUBTFUL_WEIGHT if is_content or is_anchor else _FURNITURE_WEIGHT
     return _DOUBTFUL_WEIGHT if words & _DOUBTFUL_WORDS else 1.0
 
 

@@ -79,8 +79,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
                 if smoothed * min(1, weight / article.core.weight) >= threshold:
                     chosen += path
     chosen.sort(key=lambda block: block.number)
-    # A last heading goes with the blocks below it.
-    while chosen and chosen[-1].element.tag in HEADINGS - {"h1"} and chosen[-1].number + 1 < chosen[-1].element.parent.end:
+    while chosen and _heads_further_blocks(chosen[-1]):
         chosen.pop()
     return "\n".join(block.text for block in chosen)
 
@@ -99,9 +98,10 @@ class _Section:
         self.is_chapter = blocks[0].element.tag in ("h2", "h3") and self.n_prose > 0 and not is_label(blocks[0])
 
         # An article is one node however its paragraphs are wrapped, whereas each record is a node of its own.
-        n_short = sum(each.end - each.start for each in self.containers) - sum(len(b.text) > _BYLINE_LENGTH for b in blocks)
-        are_records = not self.is_chapter and n_short >= len(self.containers)
-        ratios = [_fused_ratio(path, len(self.containers) if are_records else 1) * weight for path, weight in self.paths]
+        n_held = sum(container.end - container.start for container in self.containers)
+        n_short = n_held - sum(len(block.text) > _BYLINE_LENGTH for block in blocks)
+        nodes = len(self.containers) if n_short >= len(self.containers) and not self.is_chapter else 1
+        ratios = [_fused_ratio(path, nodes) * weight for path, weight in self.paths]
         self.weight = self.paths[ratios.index(max(ratios))][1]
         self.ratio = sum(ratios) / self.place.weight if self.place.weight else 0.0
 
@@ -161,6 +161,11 @@ class _Article:
         return _BESIDE + loose + _NAMED * named + deeper * (_NESTED * named + _REPEATED * repeated)
 
 
+def _heads_further_blocks(block: Block) -> bool:
+    """Whether a block is a subheading with something below it. As the last of an article it goes with that."""
+    return block.element.tag in HEADINGS - {"h1"} and block.number + 1 < block.element.parent.end
+
+
 def _holder(element: Element, first: int, last: int) -> Element:
     """The nearest element, from this one upwards, that holds the blocks of both numbers."""
     while not element.start <= first <= last < element.end:

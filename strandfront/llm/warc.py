@@ -116,10 +116,10 @@ def _records(pages: DataFrame, captured_at: str, revisit_bytes: int) -> DataFram
         text_of("html").cast("binary").alias("payload"),
     )
     payloads = with_fields(payloads, F.struct(F.sha1("payload")), ["digest"]).withColumn("record_id", _record_id())
-    repeated = pages.groupBy(_page_hash()).count().where("count > 1").drop("count")
+    repeated = checkpoint(pages.groupBy(_page_hash()).count().where("count > 1").drop("count"))
     equal = payloads.where(F.length("payload") >= revisit_bytes).groupBy("digest")
     responses = equal.agg(F.max(F.struct("page_id", "record_id")).alias("response"), F.count("*").alias("count"))
-    rows = attach(_told_apart(payloads, checkpoint(repeated)), responses.where("count > 1").drop("count"), ["digest"], "left")
+    rows = attach(_told_apart(payloads, repeated), responses.where("count > 1").drop("count"), ["digest"], "left")
 
     is_revisit = F.expr("response IS NOT NULL AND NOT response.page_id <=> page_id")
     record_type = F.when(is_revisit, "revisit").otherwise("response")
@@ -146,7 +146,7 @@ def _records(pages: DataFrame, captured_at: str, revisit_bytes: int) -> DataFram
 
 
 def _told_apart(payloads: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Give all but the first of equal rows a further ``record_id``. Only the pages that are ``repeated`` are shuffled."""
+    """Give all but the first of equal rows a further ``record_id``. Only ``repeated`` pages are shuffled."""
     if repeated.isEmpty():
         return payloads
     hashed = payloads.select("*", _page_hash())

@@ -49,7 +49,7 @@ LEAD, OUTRO = "<p>A short lead, to begin with.</p>", "<p>That is all, for now.</
 FRAME = f"<nav>{MENU}</nav>{{}}<footer>© Us.</footer>"
 # What is not the article stands between double brackets.
 ARTICLES = {
-    "sections with telling ids": f"<article><h1>T</h1>{P[0]}<section id=related-work><h2>Related work</h2>{P[1]}</section>"
+    "telling ids": f"<article><h1>T</h1>{P[0]}<section id=related-work><h2>Related work</h2>{P[1]}</section>"
     f"<section id=side-effects><h2>Side effects</h2>{LEAD}</section><section id=discussion>{P[2]}</section>"
     f"<section id=market-share><h2>Market share</h2>{P[3]}</section>[[<section id=comments><h2>Comments</h2>{P[4]}"
     "</section>]]</article>",

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -79,6 +80,33 @@ def test_the_votes_add_personal_data_and_leave_harmless_text(spark, model):
     assert [row[2:] for row in rows] == [row[2:] for row in by_id(documents)]
 
 
+def test_added_kinds_are_found_in_texts_that_the_model_has_not_seen(spark, model):
+    rng = random.Random(1)
+
+    def number(low, high):
+        return rng.randint(low, high)
+
+    def word():
+        return "".join(rng.choices(["ka", "lo", "ven", "dri", "mus"], k=3)).title()
+
+    forms = [
+        lambda: ("telephone", "our phone is ", f"({number(200, 999)}) 555-01{number(10, 99)}"),
+        lambda: ("ssn", "social security no. ", f"{number(100, 665)}-{number(10, 99)}-{number(1000, 9999)}"),
+        lambda: ("birthdate", "date of birth: ", f"{number(1, 28)}.{number(1, 12)}.{number(1930, 2010)}"),
+        lambda: ("address", "please deliver to ", f"{number(1, 999)} {word()} Street"),
+        lambda: ("mailbox", "mail ", f"{word().lower()} (at) example (dot) com"),
+        lambda: ("name", "signed, ", f"{word()} {word()}"),
+    ]
+    cases = [form() for form in forms for _ in range(40)]
+    texts = [f"{lead}{value} and {prose(at, 20)}" for at, (_, lead, value) in enumerate(cases)]
+    clean = [f"updated {number(2000, 2020)}-03-14 in {word()}, {prose(at, 40)}" for at in range(200)]
+    rows = by_id(find_pii(documents_of(spark, texts + clean), model))
+    spans = [[(span.kind, row.text[span.start : span.end]) for span in row.pii] for row in rows]
+    found = Counter(kind for (kind, _, value), own in zip(cases, spans) if (kind, value) in own)
+    assert all(found[kind] >= 0.9 * 40 for kind, _, _ in cases), found
+    assert not any(row.pii for row in rows[len(cases) :])
+
+
 def test_reliabilities_are_recovered_without_labels():
     rng, true_reliabilities = np.random.default_rng(0), np.array([0.95, 0.8, 0.65])
     truth = rng.choice([-1, 1], size=(100_000, 1))
