@@ -43,14 +43,15 @@ class Cells:
     regions: DataFrame
 
     @classmethod
-    def of(cls, points: DataFrame, groups: Groups, **shape: bool) -> Cells:
+    def of(cls, points: DataFrame, groups: Groups, size: str | None = None, **shape: bool) -> Cells:
         """Partition rows of the group keys, the vector ``_point`` and any further numeric columns.
 
         A vector may repeat only a bounded number of times, since its copies share a cell. ``shape`` takes the
         options of ``KdTree``: distance searches need ``compact`` cells, and fewer ``aligned`` ones depend on another.
+        ``size`` is SQL for the points that a cell of the row's group should hold, in place of the limit.
         """
         keys = list(groups.keys)
-        cell_rows = f"greatest({groups.limit}, 8 * sqrt(_rows))"
+        cell_rows = f"greatest({size or groups.limit}, 8 * sqrt(_rows))"
         sized = groups.sized(points).selectExpr(
             "*", f"{cell_rows} AS _cell_rows", f"ceil(_rows / {cell_rows}) AS _packs"
         )

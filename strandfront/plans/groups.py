@@ -49,15 +49,16 @@ class Groups:
         return cls(tuple(keys), 0)
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> Groups:
-        """Count the rows of every group in one pass over the key columns."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], limit: int, cost: str = "1") -> Groups:
+        """Count the rows of every group in one pass. Against the limit, each counts as the SQL expression ``cost``."""
         if not keys:
             raise ValueError("name a grouping column; a constant one makes all rows one group")
         no_key = " OR ".join(f"{key} IS NULL" for key in keys)
         sizes = checkpoint(
             rows.groupBy(*keys)
-            .agg(F.expr("count(*) AS _rows"))
-            .where(f"IF({no_key}, raise_error('grouping columns must not be null'), _rows > {limit})")
+            .agg(F.expr("count(*) AS _rows"), F.expr(f"sum({cost}) AS _cost"))
+            .where(f"IF({no_key}, raise_error('grouping columns must not be null'), _cost > {limit})")
+            .drop("_cost")
         )
         return cls._listing(keys, limit, sizes)
 
@@ -153,12 +154,12 @@ def attach(rows: DataFrame, summary: DataFrame, by: Grouping, how: str = "inner"
 
 
 def shrink_groups(
-    rows: DataFrame, keys: Sequence[str], fits: int, step: Callable[[DataFrame, Groups], DataFrame]
+    rows: DataFrame, keys: Sequence[str], fits: int, step: Callable[[DataFrame, Groups], DataFrame], cost: str = "1"
 ) -> DataFrame:
-    """Apply ``step``, which removes rows, to the groups of more than ``fits`` rows until none is left."""
+    """Apply ``step``, which removes rows, to the groups whose rows ``cost`` more than ``fits`` until none is left."""
     while True:
         rows = store(rows)
-        groups = Groups.measure(rows, keys, fits)
+        groups = Groups.measure(rows, keys, fits, cost)
         if groups.oversized is None:
             return rows
         rows = groups.small(rows).unionByName(step(groups.large(rows), groups))
