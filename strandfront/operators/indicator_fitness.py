@@ -1,57 +1,63 @@
 """Fitness from the differences in dominated volume between solutions; lower is better.
 
-Every row's fitness has a term for every other row, so the work is quadratic by definition. The terms
-are summed inside tiles of bounded size and never become rows. A row's *load* is its fitness plus its
-term for itself.
+Every row's fitness has a term for every other row, so one pass over all pairs is needed by definition. It is
+spread over tiles of bounded size, and the terms never become rows. The largest difference, which scales the terms,
+is found by branch and bound instead. ``kernels.loads`` explains the loads.
 """
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandfront.arguments import require_positive
 from strandfront.functions.dominance import CONSTRAINED
-from strandfront.functions.vectors import vector_sum
-from strandfront.kernels.fitness import (
-    half_scaled,
-    indicator_terms,
+from strandfront.kernels.loads import (
+    Rivals,
+    Scale,
+    indicator_survivors,
     largest_difference,
-    population_terms,
-    volume_differences,
+    population_fitness,
+    remove_most_loaded,
+    volume_bounds,
 )
-from strandfront.kernels.survival import indicator_survivors
-from strandfront.kernels.thinning import REFRESH_SHARE, remove_most_loaded
+from strandfront.kernels.space import row_slices
 from strandfront.operators.extremes import with_limits
+from strandfront.plans.cells import Cells
 from strandfront.plans.groups import Grouping, Groups, attach, shrink_groups
 from strandfront.plans.limits import TASK_ROWS, TILE_ROWS
 from strandfront.plans.lineage import checkpoint
 from strandfront.plans.ordering import numbered
-from strandfront.plans.tasks import extend_groups, filter_groups, reduce_cogroups
+from strandfront.plans.tasks import Kernel, extend_groups, filter_groups, reduce_cogroups, reduce_groups
 from strandfront.plans.tiles import TILE, tile_sides
 
 _VECTORS = ["_scaled", "_criteria"]
-_SOURCES_AT_ONCE = 32
+_SCALE = ["_largest", "_bits"]
+_LOADED = [*_VECTORS, *_SCALE, "_load"]
+# In one pass, the task that picks a group's next removals computes at most as many terms as so many tiles hold.
+_TILES_PER_PASS = 64
 
 
 def with_indicator_fitness(rows: DataFrame, by: Grouping, id_column: str, criteria: str = CONSTRAINED) -> DataFrame:
     """Add ``fitness``: the sum over all other rows of exp(-difference / (0.05 * largest difference))."""
     groups = Groups.of(rows, by, TILE_ROWS)
+    row = [*groups.keys, id_column]
 
-    def fitness(criteria, objectives):
-        terms = population_terms(criteria, objectives)
-        np.fill_diagonal(terms, 0)
-        return terms.sum(axis=0)
+    def add_up(ids, targets, scale, source_ids, sources):
+        parts = row_slices(len(sources), len(targets))
+        terms = (sources[part].terms(targets, scale.largest) * (source_ids[part, None] != ids) for part in parts)
+        return ids, sum((part.sum(axis=0) for part in terms), np.zeros(len(ids)))
 
     def in_tiles(large: DataFrame) -> DataFrame:
         salted = groups.salted(_with_scale(large, groups, id_column, criteria), id_column)
-        sums = _term_sums(salted, salted, groups, id_column, own_term=False)
-        return large.join(sums.withColumnRenamed("_sum", "fitness"), [*groups.keys, id_column])
+        shares = _per_tile(salted, salted, groups, id_column, add_up, "fitness double")
+        return large.join(shares.groupBy(*row).agg(F.expr("sum(fitness) AS fitness")), row)
 
-    return groups.split(
-        rows,
-        lambda small: extend_groups(small, groups.keys, fitness, [criteria, "objectives"], "fitness double"),
-        in_tiles,
-    )
+    def at_once(small: DataFrame) -> DataFrame:
+        return extend_groups(small, groups.keys, population_fitness, [criteria, "objectives"], "fitness double")
+
+    return groups.split(rows, at_once, in_tiles)
 
 
 def select_by_indicator(
@@ -60,29 +66,32 @@ def select_by_indicator(
     """Cut each group to ``keep`` rows by repeatedly removing the row of greatest fitness.
 
     The lowest id goes on ties. Fitness follows the remaining rows; scaling stays that of the whole group.
-    A group beyond one task shrinks in passes over the cluster until a task can finish it.
+    A group beyond one tile shrinks in passes: one task picks removals with bounded work, and tiles then take
+    their terms off all other rows.
     """
     require_positive(keep=keep)
-    groups = Groups.of(rows, by)
+    groups = Groups.of(rows, by, TILE_ROWS)
 
     def thin(criteria, objectives):
-        if len(objectives) <= keep:
-            return np.ones(len(objectives), bool)
-        scaled = half_scaled(objectives)
-        return indicator_survivors(criteria, scaled, largest_difference(scaled, criteria, scaled, criteria), keep)
+        return indicator_survivors(criteria, objectives, keep)
 
-    def finish(scaled, criteria, largest):
-        return indicator_survivors(criteria, scaled, largest[0], keep)
+    def finish(scaled, criteria, largest, bits, loads):
+        return remove_most_loaded(Rivals.of(scaled, criteria), loads.T, Scale(largest[0], bits[0]), len(loads) - keep)
 
     def removal_pass(rest: DataFrame, sizes: Groups) -> DataFrame:
-        loaded = _with_fresh_loads(rest, sizes, id_column)
-        return _without(loaded, _most_loaded(loaded, sizes, id_column, keep), sizes, id_column)
+        gone = _most_loaded(rest, sizes, id_column, keep)
+        others = rest.join(gone.select(*sizes.keys, id_column), [*sizes.keys, id_column], "left_anti")
+        # The rows gone fit one task, so they form a single part that meets every part of the others.
+        targets = sizes.salted(others, id_column, TILE_ROWS).withColumn("_parts", F.expr("1L"))
+        sources = sizes.salted(gone, id_column, TILE_ROWS).withColumn("_part", F.expr("0L"))
+        return _reloaded(targets, "-", sources, sizes, id_column)
 
     def in_passes(large: DataFrame) -> DataFrame:
-        scaled = _with_scale(large, Groups.of(large, groups, TILE_ROWS), id_column, criteria)
-        unloaded = scaled.selectExpr("*", "0D AS _load", "1D AS _floor")
-        shrunk = shrink_groups(unloaded, groups.keys, max(keep, groups.limit), removal_pass)
-        return filter_groups(shrunk, groups.keys, finish, [*_VECTORS, "_largest"], id_column).select(*large.columns)
+        unloaded = _with_scale(large, groups, id_column, criteria).withColumn("_load", F.expr("array(0L, 0L)"))
+        salted = groups.salted(unloaded, id_column)
+        loaded = _reloaded(salted, "+", salted, groups, id_column)
+        shrunk = shrink_groups(loaded, groups.keys, max(keep, groups.limit), removal_pass)
+        return filter_groups(shrunk, groups.keys, finish, _LOADED, id_column).select(*large.columns)
 
     return groups.split(
         rows, lambda small: filter_groups(small, groups.keys, thin, [criteria, "objectives"], id_column), in_passes
@@ -90,53 +99,78 @@ def select_by_indicator(
 
 
 def _with_scale(rows: DataFrame, groups: Groups, id_column: str, criteria: str) -> DataFrame:
-    """Add ``_criteria``, the objectives ``_scaled`` to half the unit cube, and the ``_largest`` difference."""
+    """Add ``_criteria``, the objectives ``_scaled`` to half the unit cube, and the group's ``Scale``."""
+
+    def within(scaled, criteria):
+        return ([largest_difference(scaled, criteria, scaled, criteria)],)
 
-    def largest(a, a_criteria, b, b_criteria):
-        return ([largest_difference(a, a_criteria, b, b_criteria)],) if len(b) else None
+    def greatest(found: DataFrame) -> DataFrame:
+        return found.groupBy(*groups.keys).agg(F.expr("max(_largest) AS _largest"))
 
-    keys = groups.keys
     share = "try_divide(_x / 2 - _low[_i] / 2, _high[_i] / 2 - _low[_i] / 2)"
-    halves = f"transform(objectives, (_x, _i) -> coalesce({share} / 2, 0D))"
-    points = with_limits(rows, groups).selectExpr(*rows.columns, f"{halves} AS _scaled", f"{criteria} AS _criteria")
-    salted = groups.salted(points, id_column)
-    per_tile = reduce_cogroups(
-        *tile_sides(salted, salted), [*keys, *TILE], largest, (_VECTORS, _VECTORS), "_largest double"
-    )
-    return attach(points, per_tile.groupBy(*keys).agg(F.expr("max(_largest) AS _largest")), groups)
+    vectors = f"transform(objectives, (_x, _i) -> coalesce({share} / 2, 0D)) AS _scaled", f"{criteria} AS _criteria"
+    sized = groups.sized(with_limits(rows, groups))
+    points = checkpoint(sized.selectExpr(*rows.columns, *vectors, f"{Scale.ROOM_BITS}L - length(bin(_rows)) AS _bits"))
+    tasks = Groups.of(points, groups)
+    parts = tasks.salted(points, id_column)
+    largest = greatest(reduce_groups(parts, [*groups.keys, "_part"], within, _VECTORS, "_largest double"))
+    if tasks.oversized is not None:
+        largest = checkpoint(largest)
+        largest = greatest(largest.union(_larger_across_cells(attach(tasks.large(points), largest, tasks), tasks)))
+    return attach(points, largest, tasks)
+
+
+def _larger_across_cells(points: DataFrame, groups: Groups) -> DataFrame:
+    """Improve on the ``_largest`` difference within random parts. A cell gets only the rows that could do so there."""
+
+    def challenge(cell, low, high, own, width, known):
+        open_cells = np.flatnonzero(volume_bounds(own.min(axis=0, keepdims=True), low, high, width[0])[0] > known[0])
+        rows, targets = np.nonzero(volume_bounds(own, low[open_cells], high[open_cells], width[0]) > known[0])
+        return open_cells[targets], own[rows]
+
+    def search(own, width, known, others):
+        sides = (half for side in (others, own) for half in np.hsplit(side, width[:1]))
+        return ([largest_difference(*sides, known[0])],) if len(others) else None
+
+    def corners(own):
+        return own.min(axis=0, keepdims=True), own.max(axis=0, keepdims=True)
+
+    vector = "concat(_scaled, _criteria) AS _point", "size(_scaled) AS _width", "_largest"
+    cells, cell = Cells.of(points.selectExpr(*groups.keys, *vector).distinct(), groups), [*groups.keys, "_cell"]
+    boxes = reduce_groups(cells.points, cell, corners, ["_point"], "_low array<double>, _high array<double>")
+    cells = replace(cells, regions=cells.regions.drop("_low", "_high").join(boxes, cell))
+    own = ["_point", "_width", "_largest"]
+    challengers = cells.send(challenge, own, "_point array<double>")
+    return cells.receive(challengers, search, (own, ["_point"]), "_largest double").select(*groups.keys, "_largest")
+
+
+def _per_tile(
+    targets: DataFrame, sources: DataFrame, groups: Groups, id_column: str, kernel: Kernel, returns: str
+) -> DataFrame:
+    """Call ``kernel(ids, targets, scale, source_ids, sources)`` for every tile of two salted tables."""
 
+    def meet(ids, scaled, criteria, largest, bits, source_ids, *source_vectors):
+        own = Rivals.of(scaled, criteria)
+        others = Rivals.of(*source_vectors) if len(source_ids) else own[:0]
+        return kernel(ids, own, Scale(largest[0], bits[0]), source_ids, others)
+
+    inputs = [id_column, *_VECTORS, *_SCALE], [id_column, *_VECTORS]
+    tile = [*groups.keys, *TILE]
+    return reduce_cogroups(*tile_sides(targets, sources), tile, meet, inputs, f"{id_column} long, {returns}")
 
-def _term_sums(
-    targets: DataFrame, sources: DataFrame, groups: Groups, id_column: str, own_term: bool = True
-) -> DataFrame:
-    """Per target id, the ``_sum`` of the sources' terms, added in a fixed order so that copies tie."""
-
-    def add_up(ids, points, criteria, largest, source_ids, source_points, source_criteria):
-        order, total = np.argsort(source_ids), np.zeros(len(ids))
-        for start in range(0, len(order), _SOURCES_AT_ONCE):
-            rows = order[start : start + _SOURCES_AT_ONCE]
-            differences = volume_differences(source_points[rows], source_criteria[rows], points, criteria)
-            for source, terms in zip(source_ids[rows], indicator_terms(differences, largest[0])):
-                total += terms if own_term else terms * (ids != source)
-        return ids, total
-
-    inputs = [id_column, *_VECTORS, "_largest"], [id_column, *_VECTORS]
-    per_tile = reduce_cogroups(
-        *tile_sides(targets, sources), [*groups.keys, *TILE], add_up, inputs, f"{id_column} long, _sum double"
-    )
-    ordered = "sort_array(collect_list(struct(_right_part, _sum AS share))).share"
-    return per_tile.groupBy(*groups.keys, id_column).agg(F.expr(f"{vector_sum(ordered)} AS _sum"))
 
+def _reloaded(targets: DataFrame, sign: str, sources: DataFrame, groups: Groups, id_column: str) -> DataFrame:
+    """The targets, with the terms of the sources added to their ``_load`` or taken off it."""
 
-def _with_fresh_loads(rows: DataFrame, groups: Groups, id_column: str) -> DataFrame:
-    """Sum every ``_load`` anew if subtractions have brought a group's greatest below its ``_floor``."""
-    worn = rows.groupBy(*groups.keys).agg(F.expr("max(_load) < max(_floor) AS worn")).where("worn")
-    if worn.isEmpty():
-        return rows
-    salted = groups.salted(rows, id_column, TILE_ROWS)
-    loads = checkpoint(_term_sums(salted, salted, groups, id_column).withColumnRenamed("_sum", "_load"))
-    loads = groups.with_totals(loads, _floor=f"max(_load * {REFRESH_SHARE}D)")
-    return rows.drop("_load", "_floor").join(loads, [*groups.keys, id_column])
+    def add_up(ids, targets, scale, source_ids, sources):
+        return ids, *scale.loads(sources, targets)
+
+    row = [*groups.keys, id_column]
+    shares = _per_tile(targets, sources, groups, id_column, add_up, "_upper long, _lower long")
+    sums = shares.groupBy(*row).agg(F.expr(f"{sign}sum(_upper) AS _upper"), F.expr(f"{sign}sum(_lower) AS _lower"))
+    low = "(_load[1] + _lower)"
+    carried = f"array(_load[0] + _upper + shiftright({low}, int(_bits)), pmod({low}, shiftleft(1L, int(_bits))))"
+    return targets.join(sums, row).withColumn("_load", F.expr(carried)).drop("_upper", "_lower", "_part", "_parts")
 
 
 def _most_loaded(rows: DataFrame, groups: Groups, id_column: str, keep: int) -> DataFrame:
@@ -144,32 +178,23 @@ def _most_loaded(rows: DataFrame, groups: Groups, id_column: str, keep: int) ->
 
     The last row of the shortlist stands in for its copies; the other rows behind it set a bound.
     """
-    last = TASK_ROWS(rows.sparkSession)
+    last, budget = TASK_ROWS(rows.sparkSession), _TILES_PER_PASS * TILE_ROWS(rows.sparkSession) ** 2
+    tasks, unbounded = Groups.of(rows, groups), "array(-1L, 0L)"
 
-    def removed(points, criteria, largest, loads, places, bound, size):
-        def terms_of(row: int) -> np.ndarray:
-            return indicator_terms(volume_differences(points[[row]], criteria[[row]], points, criteria), largest[0])[0]
+    def removed(scaled, criteria, largest, bits, loads, stands_in, bound, size):
+        limits = size[0] - keep, budget, tuple(bound[0]), stands_in.argmax() if len(loads) < size[0] else None
+        return ~remove_most_loaded(Rivals.of(scaled, criteria), loads.T, Scale(largest[0], bits[0]), *limits)
 
-        stand_in = places.argmax() if len(places) < size[0] else None
-        return ~remove_most_loaded(terms_of, loads, size[0] - keep, bound[0], stand_in)
-
-    placed = checkpoint(numbered(rows, groups, [F.desc("_load"), id_column], "_place"))
-    vectors = "struct(_scaled, _criteria)"
-    marked = groups.with_totals(placed, _stand_in=f"max(IF(_place = {last}, {vectors}, NULL))")
-    bounded = groups.with_totals(
-        marked, _bound=f"max(IF(_place > {last} AND {vectors} != _stand_in, greatest(_load, _floor), _floor))"
-    )
-    shortlist = groups.sized(bounded.where(f"_place <= {last}"))
-    inputs = [*_VECTORS, "_largest", "_load", "_place", "_bound", "_rows"]
-    return checkpoint(filter_groups(shortlist, groups.keys, removed, inputs, id_column).select(*rows.columns))
+    def shortened(large: DataFrame) -> DataFrame:
+        placed = checkpoint(numbered(large, tasks, [F.desc("_load"), id_column], "_place"))
+        vectors = "struct(_scaled, _criteria)"
+        marked = tasks.with_totals(placed, _stand_in=f"max(IF(_place = {last}, {vectors}, NULL))")
+        behind = f"_place > {last} AND {vectors} != _stand_in"
+        bounded = tasks.with_totals(marked, _bound=f"max(IF({behind}, _load, {unbounded}))")
+        return bounded.where(f"_place <= {last}").selectExpr(*rows.columns, f"_place = {last} AS _stands_in", "_bound")
 
+    def whole(small: DataFrame) -> DataFrame:
+        return small.selectExpr("*", "false AS _stands_in", f"{unbounded} AS _bound")
 
-def _without(rows: DataFrame, gone: DataFrame, groups: Groups, id_column: str) -> DataFrame:
-    """The other rows, with the terms of those ``gone`` taken off their loads."""
-    row = [*groups.keys, id_column]
-    rest = rows.join(gone.select(*row), row, "left_anti")
-    # The rows gone fit one task, so they form a single part that meets every part of the rest.
-    targets = groups.salted(rest, id_column, TILE_ROWS).withColumn("_parts", F.expr("1L"))
-    sources = groups.salted(gone, id_column, TILE_ROWS).withColumn("_part", F.expr("0L"))
-    relief = _term_sums(targets, sources, groups, id_column)
-    return rest.join(relief, row).withColumn("_load", F.expr("_load - _sum")).drop("_sum")
+    shortlist, inputs = groups.sized(tasks.split(rows, whole, shortened)), [*_LOADED, "_stands_in", "_bound", "_rows"]
+    return checkpoint(filter_groups(shortlist, groups.keys, removed, inputs, id_column).select(*rows.columns))

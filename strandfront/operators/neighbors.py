@@ -11,7 +11,7 @@ from strandfront.plans.cells import Cells, join_on_point
 from strandfront.plans.groups import Grouping, Groups
 from strandfront.plans.lookup import Lookup
 from strandfront.plans.ordering import first_copies, numbered
-from strandfront.plans.tasks import extend_groups
+from strandfront.plans.tasks import extend_groups, reduce_groups
 
 _LISTS = "neighbor_ids array<long>, neighbor_distances array<double>"
 
@@ -29,27 +29,41 @@ COMPASS = {
 
 
 def with_neighbors(
-    rows: DataFrame, by: Grouping, id_column: str, count: int, vector: str = "objectives", apart: bool = False
+    rows: DataFrame,
+    by: Grouping,
+    id_column: str,
+    count: int,
+    vector: str = "objectives",
+    apart: bool = False,
+    asking: str = "true",
 ) -> DataFrame:
     """Add ``neighbor_ids`` and ``neighbor_distances``: exactly the ``count`` nearest rows of the group.
 
     They are ordered by Euclidean distance, then id, and a row is among its own neighbours. With ``apart``
-    rows at distance 0 do not count. Lists are shorter where the group has no more to offer.
+    rows at distance 0 do not count. Lists are shorter where the group has no more to offer. Only the rows that
+    meet the predicate ``asking`` are searched for and returned, but any row can be a neighbour.
     """
     require_positive(count=count)
     groups = Groups.of(rows, by)
 
-    def search(ids, points):
-        found, gaps = nearest(points, points, count, apart)
+    def search(ids, points, asks=slice(None)):
+        found, gaps = nearest(points[asks], points, count, apart)
         return ids[found], gaps
 
-    listed = groups.split(
-        rows.withColumn("_point", F.expr(vector)),
-        lambda small: extend_groups(small, groups.keys, search, [id_column, "_point"], _LISTS, id_column),
-        lambda large: _across_cells(large, groups, id_column, count, apart),
-    )
+    def search_some(ids, points, asks):
+        order = np.argsort(ids)
+        return ids[order][asks[order]], *search(ids[order], points[order], asks[order])
+
+    def at_once(small: DataFrame) -> DataFrame:
+        if asking == "true":
+            return extend_groups(small, groups.keys, search, [id_column, "_point"], _LISTS, id_column)
+        inputs, returns = [id_column, "_point", "_asks"], f"{id_column} long, {_LISTS}"
+        return small.join(reduce_groups(small, groups.keys, search_some, inputs, returns), [*groups.keys, id_column])
+
+    points = rows.selectExpr("*", f"{vector} AS _point", f"({asking}) IS TRUE AS _asks")
+    listed = groups.split(points, at_once, lambda large: _across_cells(large, groups, id_column, count, apart))
     if not apart:
-        return listed.drop("_point")
+        return listed.select(*rows.columns, "neighbor_ids", "neighbor_distances")
     return listed.selectExpr(
         *rows.columns,
         "filter(neighbor_ids, (_id, _i) -> neighbor_distances[_i] > 0) AS neighbor_ids",
@@ -106,10 +120,12 @@ def torus_neighbors(rows: DataFrame, by: Grouping, id_column: str) -> DataFrame:
 def _across_cells(points: DataFrame, groups: Groups, id_column: str, count: int, apart: bool) -> DataFrame:
     """Search once per distinct vector. The points around it bound how far it must look into other cells."""
 
-    def ask(cell, low, high, own):
-        targets, asked = [], []
+    def ask(cell, low, high, own, asks):
+        targets, asked = [np.empty(0, np.intp)], [own[:0]]
         for rows in Boxes(own, compact=True).rows:
-            queries = own[rows][distinct_rows(own[rows])[0]]
+            if len(queries := own[rows[asks[rows]]]) == 0:
+                continue
+            queries = queries[distinct_rows(queries)[0]]
             around = own[rows] if len(rows) > 2 * count else own
             radius = np.full(len(queries), np.inf)
             if len(around) >= count:
@@ -125,13 +141,14 @@ def _across_cells(points: DataFrame, groups: Groups, id_column: str, count: int,
         return queries, ids[order][found], gaps
 
     vector = [*groups.keys, "_point"]
-    # Of many copies of a vector, only the first few can be on any list.
-    listable = first_copies(points.select(*vector, id_column), groups, "_point", [id_column], count)
+    # Of many copies of a vector, only the first few can be on any list. The last of those asks for the rest.
+    listable = first_copies(points.select(*vector, id_column, "_asks"), groups, "_point", [id_column], count, "_copy")
+    listable = listable.selectExpr(*vector, id_column, f"_asks OR _copy = {count} AS _asks")
     cells = Cells.of(listable, groups, compact=True)
-    questions = cells.send(ask, ["_point"], "_point array<double>")
+    questions = cells.send(ask, ["_point", "_asks"], "_point array<double>")
     inputs = [id_column, "_point"], ["_point"]
     answers = cells.receive(questions, answer, inputs, f"_point array<double>, {_LISTS}")
-    return join_on_point(points, _merged_lists(answers, vector, count, apart), groups.keys)
+    return join_on_point(points.where("_asks"), _merged_lists(answers, vector, count, apart), groups.keys)
 
 
 def _merged_lists(answers: DataFrame, vector: list[str], count: int, apart: bool) -> DataFrame:

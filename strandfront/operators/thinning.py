@@ -56,8 +56,7 @@ def thin_dense(rows: DataFrame, by: Grouping, id_column: str, keep: int) -> Data
             # The last pass removed little: it met ties that only farther neighbours can settle.
             depth = min(4 * depth, largest)
         rows_before = rows_now
-        shortlist = max(2, min(TASK_ROWS(spark), tile * tile // depth))
-        return _distance_pass(rest, groups, id_column, keep, depth, shortlist)
+        return _distance_pass(rest, groups, id_column, keep, depth)
 
     distinct = _without_spare_copies(rows, keys, id_column, keep)
     shrunk = shrink_groups(distinct, keys, max(keep, TASK_ROWS(spark)), densest_pass)
@@ -124,16 +123,31 @@ def _without_spare_copies(rows: DataFrame, keys: list[str], id_column: str, keep
     return attach(latest, needed, keys).where("_copy <= _needed").select(*rows.columns)
 
 
-def _distance_pass(rows: DataFrame, groups: Groups, id_column: str, keep: int, depth: int, shortlist: int) -> DataFrame:
-    """Find everyone's ``depth`` neighbours, and let one task per group remove among the densest rows."""
+def _distance_pass(rows: DataFrame, groups: Groups, id_column: str, keep: int, depth: int) -> DataFrame:
+    """Let one task per group remove among the densest rows, knowing ``depth`` neighbours of each."""
 
     def removed(ids, neighbor_ids, gaps, places, size):
         last = places.argmax() if len(ids) < size[0] else None
         return ~remove_densest(ids, neighbor_ids, gaps, size[0] <= depth, size[0] - keep, last)
 
-    keys = list(groups.keys)
-    listed = checkpoint(with_neighbors(rows.select(*keys, id_column, "objectives"), keys, id_column, depth))
-    densest = groups.sized(first_rows(listed, keys, ["neighbor_distances", id_column], shortlist, "_order"))
+    row = [*groups.keys, id_column]
+    densest = groups.sized(_densest(rows.select(*row, "objectives"), list(groups.keys), id_column, depth))
     inputs = [id_column, "neighbor_ids", "neighbor_distances", "_order", "_rows"]
-    gone = filter_groups(densest, keys, removed, inputs).select(*keys, id_column)
-    return rows.join(gone, [*keys, id_column], "left_anti")
+    return rows.join(filter_groups(densest, groups.keys, removed, inputs).select(*row), row, "left_anti")
+
+
+def _densest(points: DataFrame, keys: list[str], id_column: str, depth: int) -> DataFrame:
+    """As many of the rows with the smallest lists of ``depth`` neighbours as fit a tile, numbered by ``_order``.
+
+    All rows get a short list. It is deepened only for those that are among the first, or tie with the last of them.
+    """
+    spark, contenders, count = points.sparkSession, points.withColumn("_contends", F.lit(True)), FIRST_NEIGHBOR_COUNT
+    shortlist = max(2, min(TASK_ROWS(spark), TILE_ROWS(spark) ** 2 // depth))
+    while True:
+        listed = checkpoint(with_neighbors(contenders, keys, id_column, min(count, depth), asking="_contends"))
+        first = first_rows(listed, keys, ["neighbor_distances", id_column], shortlist, "_order")
+        if count >= depth:
+            return first
+        bars = first.groupBy(*keys).agg(F.expr("max(neighbor_distances) AS _bar"))
+        tied = attach(listed, bars, keys).where("neighbor_distances <= _bar").select(*keys, id_column, "_contends")
+        contenders, count = points.join(tied, [*keys, id_column], "left"), FIRST_NEIGHBOR_COUNT * count
