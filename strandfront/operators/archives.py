@@ -1,12 +1,11 @@
 """Archives: small sets that stand for the best trade-offs found."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandfront.functions.dominance import CONSTRAINED, MARGIN_FACTOR
 from strandfront.functions.vectors import is_finite_vector
-from strandfront.kernels.neighbors import distances
+from strandfront.kernels.archive import offer
 from strandfront.operators.crowding import with_crowding
 from strandfront.operators.duplicates import SAME_DESIGN_DISTANCE
 from strandfront.operators.grid import BISECTIONS, with_grid_cell
@@ -71,7 +70,7 @@ def margin_archive(rows: DataFrame, by: Grouping, id_column: str, factor: float
     def meet(part: DataFrame, wave: int) -> DataFrame:
         def contest(blocks, stations, *arrays):
             settled = 2 * blocks < wave
-            return _offer(settled, ~settled & (blocks == stations), factor, *arrays)
+            return offer(settled, ~settled & (blocks == stations), factor, SAME_DESIGN_DISTANCE, *arrays)
 
         stationed = part.withColumn("_station", F.expr(f"least({wave} - _block, _block)"))
         inputs = ["_block", "_station", "_shortfall", "objectives", "variables", "_length"]
@@ -98,33 +97,3 @@ def _members(rows: DataFrame, by: Grouping, id_column: str, criteria: str) -> tu
     keys = keys_of(by)
     members = checkpoint(first_copies(skyline(rows, by, criteria), keys, "objectives", [id_column], 1))
     return members, Groups.among(members, members.count(), keys)
-
-
-def _offer(
-    is_member: np.ndarray,
-    may_join: np.ndarray,
-    factor: float,
-    shortfall: np.ndarray,
-    objectives: np.ndarray,
-    variables: np.ndarray,
-    lengths: np.ndarray,
-) -> np.ndarray:
-    """Mark the members that stay, and the newcomers that no member of this station turns away."""
-    stays = np.ones(len(is_member), bool)
-    members = np.flatnonzero(is_member)
-    for new in np.flatnonzero(~is_member):
-        favoured, held = objectives[new] / factor, objectives[members]
-        no_worse, no_better = (favoured <= held).all(axis=1), (favoured >= held).all(axis=1)
-        outcome = np.sign(shortfall[members] - shortfall[new])
-        outcome = np.where(outcome == 0, no_worse.astype(int) - no_better, outcome)
-        refusing = outcome < 0
-        if lengths[new] >= 0:
-            close = distances(variables[[new]], variables[members])[0] < SAME_DESIGN_DISTANCE
-            refusing |= (outcome == 0) & close & (lengths[members] == lengths[new])
-        met = refusing.argmax() if refusing.any() else len(members)
-        stays[members[:met][outcome[:met] > 0]] = False
-        stays[new] = met == len(members)
-        members = members[stays[members]]
-        if stays[new] and may_join[new]:
-            members = np.append(members, new)
-    return stays

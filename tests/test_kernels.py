@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strandfront.kernels import dominance, fitness, neighbors, space, survival, thinning, volume
+from strandfront.kernels import archive, dominance, fitness, loads, neighbors, space, survival, thinning, ties, volume
+from strandfront.kernels.sweep import swept_volumes
 from tests import brute_force
 from tests.support import points_of, rows_of
 
@@ -76,6 +77,15 @@ def test_an_exclusive_volume_is_what_the_union_loses(points):
     assert volume.exclusive_volumes(points, corner).tolist() == losses
 
 
+@repeatable
+@given(small_sets.filter(lambda points: points.shape[1] > 1))
+def test_the_sweep_equals_brute_force(points):
+    rows, corner = points.tolist(), [7.0] * points.shape[1]
+    alone = [brute_force.exclusive_volume(row, rows[:at] + rows[at + 1 :], corner) for at, row in enumerate(rows)]
+    assert swept_volumes(points, np.array(corner), exclusive=False).sum() == brute_force.union_volume(rows, corner)
+    assert swept_volumes(points, np.array(corner), exclusive=True).tolist() == alone
+
+
 @repeatable
 @given(small_sets, st.integers(1, 12))
 def test_selections_break_ties_like_the_literal_rules(points, keep):
@@ -96,10 +106,11 @@ def test_evenly_spaced_points_are_told_apart_by_their_farthest_neighbours():
 
 
 @pytest.mark.parametrize("shape", ["cloud", "surface", "diagonal", "copies"])
-def test_subtracting_terms_does_not_lose_the_small_ones(shape):
+@pytest.mark.parametrize("woken", [1, 7, 128])
+def test_subtracting_terms_does_not_lose_the_small_ones(shape, woken, monkeypatch):
+    monkeypatch.setattr(loads, "_FEWEST_WOKEN", woken)
     points = points_of(shape, 90, 2)
-    terms = fitness.population_terms(points, points)
-    kept = np.flatnonzero(thinning.thin_by_load(lambda *sides: terms[np.ix_(*sides)], 90, 4))
+    kept = np.flatnonzero(loads.indicator_survivors(points, points, 4))
     assert kept.tolist() == [row.id for row in brute_force.select_by_indicator(rows_of(points), 4)]
 
 
@@ -110,4 +121,42 @@ def test_ties_of_any_depth_are_settled_as_by_comparing_whole_lists(seed):
     points = rng.permutation(np.column_stack([lattice, -lattice.sum(axis=1)]))[seed // 3 * 3 :].astype(float)
     expected = sorted(row.id for row in brute_force.select_by_strength(rows_of(points), 5))
     assert np.flatnonzero(thinning.thin_by_distances(points, 5)).tolist() == expected
-    assert np.flatnonzero(thinning.remove_tied(points, np.zeros(len(points)), len(points) - 5)).tolist() == expected
+    assert np.flatnonzero(ties.remove_tied(points, np.zeros(len(points)), len(points) - 5)).tolist() == expected
+
+
+@pytest.mark.parametrize("shape", ["line", "rounded line", "circle", "two lines"])
+def test_ties_that_reach_through_many_shells(shape, monkeypatch):
+    monkeypatch.setattr(ties, "_LEAST_LISTED", 8)
+    monkeypatch.setattr(space, "_CACHED_CELLS", 256)
+    x = np.random.default_rng(0).permutation(260).astype(float)
+    columns = {"line": [x, -x], "rounded line": [x / 259, 1 - x / 259], "two lines": [x // 2, x % 2 * 3, -(x // 2)]}
+    points = np.column_stack(columns.get(shape, [np.cos(x / 170), np.sin(x / 170)]))
+    gaps, rows = neighbors.distances(points, points), list(range(260))
+    while len(rows) > 6:
+        del rows[np.lexsort(np.sort(gaps[np.ix_(rows, rows)]).T[::-1])[0]]
+    assert np.flatnonzero(ties.remove_tied(points, np.zeros(260), 254)).tolist() == rows
+
+
+@any_shape
+@any_width
+@pytest.mark.parametrize("infeasible", [0, 0.3])
+def test_branch_and_bound_finds_the_largest_of_all_differences(shape, width, infeasible):
+    rng, scaled = np.random.default_rng(1), loads.half_scaled(points_of(shape, 1000, width))
+    shortfall = (rng.random((1000, 1)) < infeasible) * rng.integers(1, 4, (1000, 1))
+    criteria = np.hstack([np.where(shortfall, 9.0, scaled), shortfall])
+    rivals = loads.Rivals.of(scaled, criteria)
+    assert loads.largest_difference(scaled, criteria, scaled, criteria) == np.abs(rivals.differences(rivals)).max()
+
+
+@any_shape
+@pytest.mark.parametrize("width", [1, 2, 4])
+def test_the_member_tree_follows_the_sequential_archive(shape, width):
+    rng, objectives = np.random.default_rng(2), points_of(shape, 700, width)
+    shortfall = rng.integers(0, 3, 700) * (np.arange(700) % 150 < 40) + (np.arange(700) < 60)
+    variables = rng.integers(0, 400, (700, 1)) + rng.integers(0, 4, (700, 2)) * 4e-11
+    lengths = np.where(rng.random(700) < 0.1, -1, 2)
+    rows = rows_of(objectives)
+    for row in rows:
+        row.violation, row.variables = -shortfall[row.id], list(variables[row.id]) if lengths[row.id] > 0 else None
+    stays = archive.offer(lengths > 2, lengths < 3, 1.0075, 1e-10, shortfall, objectives, variables, lengths)
+    assert np.flatnonzero(stays).tolist() == [row.id for row in brute_force.margin_archive(rows)]
