@@ -18,7 +18,7 @@ from strandfront.jobs import archives, counting, postings, searches, sequences,
 from strandfront.kernels.sequence_format import COMPRESSIONS
 from strandfront.operators import extremes, indicators, preferences, scoring
 from strandfront.operators.counting import text_lines
-from strandfront.operators.evolution import Effort
+from strandfront.operators.evolution import PLAN_EFFORT, TOUR_EFFORT, Effort
 from strandfront.operators.screening import well_formed
 from strandfront.plans.lineage import checkpoint
 from strandfront.queries.catalog import QUERIES
@@ -83,6 +83,11 @@ def _some_of(name: str, choices: Iterable[str]) -> Argument:
     return _argument(name, "which to use (default all)", nargs="+", choices=list(choices), default=list(choices))
 
 
+def _effort_arguments(default: Effort) -> tuple[Argument, ...]:
+    population = _number("--population", default.population, "designs per run")
+    return population, _number("--evaluations", default.evaluations, "budget per run"), SEED
+
+
 INPUTS = _argument("inputs", "text files or folders", nargs="+")
 ONE_INPUT = _argument("inputs", "a file or folder", nargs=1, metavar="input")
 TREE = _argument("inputs", "the folder that holds the studies' folders", nargs=1, metavar="studies")
@@ -93,7 +98,6 @@ FOLDER = _argument("folder", "the job's folder, kept from run to run")
 STRICT = _flag("--strict", "fail on bad input instead of quarantining it")
 K = _number("-k", 3, "the length of the k-mers")
 SEED = _number("--seed", 0, "the seed of all random draws")
-EFFORT = _number("--population", 100, "designs per run"), _number("--evaluations", 25_000, "budget per run"), SEED
 STREAM = (
     _argument("arrivals", "the folder in which Parquet files arrive"),
     FOLDER,
@@ -360,11 +364,22 @@ def random_search(spark, args):
     searches.search_randomly(problems, args.problem, args.output, args.runs, args.draws, args.seed, formulas)
 
 
-@_command(TABLES, FOLDER, *EFFORT)
+@_command(TABLES, FOLDER, *_effort_arguments(Effort()))
 def evolve(spark, args):
     """Evolve every batch of candidates as a run of its own."""
-    effort = Effort(args.population, args.evaluations, args.seed)
-    searches.evolve_batches(*_candidates(spark, args), args.folder, effort, _formulas(spark, args))
+    searches.evolve_batches(*_candidates(spark, args), args.folder, _effort(args), _formulas(spark, args))
+
+
+@_command(TABLES, FOLDER, *_effort_arguments(PLAN_EFFORT))
+def search_plans(spark, args):
+    """Evolve every batch of radio network plans as a run of its own."""
+    searches.search_plans(*_candidates(spark, args), args.folder, _effort(args))
+
+
+@_command(TABLES, FOLDER, *_effort_arguments(TOUR_EFFORT))
+def search_tours(spark, args):
+    """Evolve every batch of round trips as a run of its own."""
+    searches.search_tours(*_candidates(spark, args), args.folder, _effort(args))
 
 
 @_command(*STREAM)
@@ -419,6 +434,10 @@ def _candidates(spark: SparkSession, args) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, args.tables, "candidates"), read_table(spark, args.tables, "problems")
 
 
+def _effort(args) -> Effort:
+    return Effort(args.population, args.evaluations, args.seed)
+
+
 def _formulas(spark: SparkSession, args) -> dict[str, Formulas]:
     """The built-in problems, and over them those of the table ``problem_formulas`` if there is one."""
     if not exists(spark, f"{args.tables}/problem_formulas.parquet"):

@@ -2,14 +2,16 @@
 
 import math
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandfront.functions.formulas import KNOWN_PROBLEMS, Formulas
-from strandfront.operators.evolution import Effort, evolve
+from strandfront.operators.evolution import PLAN_EFFORT, TOUR_EFFORT, Effort, evolve, evolve_plans, evolve_tours
 from strandfront.operators.generation import random_search
-from strandfront.operators.scoring import HAS_LIMITS, real_designs, variable_count
+from strandfront.operators.scoring import HAS_LIMITS, antenna_coverage, real_designs, tour_lengths, variable_count
+from strandfront.plans.groups import Transform
 from strandfront.plans.lineage import checkpoint
 from strandfront.plans.ordering import numbered
 from strandfront.plans.tasks import task_count
@@ -19,9 +21,7 @@ from strandfront.storage import publishing
 
 # Runs are saved in waves of this many per task, which bounds the work that a stop can cost.
 _RUNS_PER_TASK = 256
-_FRONT_SCHEMA = (
-    "problem string, batch_id long, line_no long, variables array<double>, objectives array<double>, violation double"
-)
+_RUN = ["problem", "batch_id"]
 
 
 def search_randomly(
@@ -54,16 +54,35 @@ def evolve_batches(
     Returns the fronts of all these runs. Problems without limits, or without fitting formulas, have no runs.
     Bit-coded candidates are decoded, and evolve as real variables.
     """
-    run = ["problem", "batch_id"]
     solvable = problems.where(HAS_LIMITS).where(variable_count(formulas) == F.col("n_variables"))
-    designs = real_designs(candidates, solvable).select(*run, "candidate_id", "variables")
+    designs = real_designs(candidates, solvable).select(*_RUN, "candidate_id", "variables")
+    search = partial(evolve, limits=solvable, keys=_RUN, id_column="candidate_id", formulas=formulas, effort=effort)
+    return _in_waves(designs, search, folder, "variables array<double>", "variables")
 
-    finished = StoredTable(candidates.sparkSession, f"{folder}/_fronts", _FRONT_SCHEMA)
-    missing = checkpoint(designs.join(finished.read().select(*run).distinct(), run, "left_anti"))
-    waves = math.ceil(missing.select(*run).distinct().count() / (_RUNS_PER_TASK * task_count(missing)))
+
+def search_plans(candidates: DataFrame, problems: DataFrame, folder: str, effort: Effort = PLAN_EFFORT) -> DataFrame:
+    """``evolve_batches`` for radio network plans. A line of a VAR file is one string of bits."""
+    plans = candidates.join(antenna_coverage(candidates, problems), "candidate_id", "left_semi")
+    search = partial(evolve_plans, problems=problems, keys=_RUN, effort=effort)
+    return _in_waves(plans, search, folder, "bits string", "array(bits)")
+
+
+def search_tours(candidates: DataFrame, problems: DataFrame, folder: str, effort: Effort = TOUR_EFFORT) -> DataFrame:
+    """``evolve_batches`` for round trips. Each run also tells its ``n_starts`` and their least ``start_length``."""
+    tours = candidates.join(tour_lengths(candidates, problems).select("candidate_id", "tour_length"), "candidate_id")
+    search = partial(evolve_tours, problems=problems, keys=_RUN, effort=effort)
+    starts = tours.groupBy(*_RUN).agg(F.expr("count(*) AS n_starts"), F.expr("min(tour_length) AS start_length"))
+    return starts.join(_in_waves(tours.drop("tour_length"), search, folder, "tour array<int>", "tour"), _RUN)
+
+
+def _in_waves(designs: DataFrame, search: Transform, folder: str, design: str, written: str) -> DataFrame:
+    """Search and save the runs that ``folder`` lacks. Fronts have the DDL ``design``; VAR files get ``written``."""
+    schema = f"problem string, batch_id long, line_no long, {design}, objectives array<double>, violation double"
+    finished = StoredTable(designs.sparkSession, f"{folder}/_fronts", schema)
+    missing = checkpoint(designs.join(finished.read().select(*_RUN).distinct(), _RUN, "left_anti"))
+    waves = math.ceil(missing.select(*_RUN).distinct().count() / (_RUNS_PER_TASK * task_count(missing)))
     for wave in range(waves):
-        due = missing.where(F.pmod(F.xxhash64(*run), F.lit(waves)) == wave)
-        fronts = checkpoint(evolve(due, solvable, run, "candidate_id", formulas, effort))
-        write_fronts(fronts, folder, ["problem"], "batch_id")
+        fronts = checkpoint(search(missing.where(F.pmod(F.xxhash64(*_RUN), F.lit(waves)) == wave)))
+        write_fronts(fronts.withColumn("variables", F.expr(written)), folder, ["problem"], "batch_id")
         finished.append(finished.next_version(), fronts)
-    return finished.read().join(designs.select(*run).distinct(), run, "left_semi")
+    return finished.read().join(designs.select(*_RUN).distinct(), _RUN, "left_semi")

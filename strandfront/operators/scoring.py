@@ -12,6 +12,7 @@ from strandfront.functions.binary import count_ones, is_bit_string, unsigned_cod
 from strandfront.functions.dominance import total_violation, violated_count
 from strandfront.functions.formulas import COLUMN_MATH, Formulas
 from strandfront.functions.vectors import is_finite_vector, is_within
+from strandfront.kernels.coverage import MOST_ANTENNAS, MOST_UNCOVERED_PCT, TERRAIN_SIDE, covered_cells
 from strandfront.operators.duplicates import without_near_duplicates
 from strandfront.operators.skyline import skyline
 from strandfront.plans.groups import Grouping, attach
@@ -20,13 +21,6 @@ from strandfront.plans.lineage import checkpoint
 BITS_PER_REAL = 30
 HAS_LIMITS = "lower_limits IS NOT NULL AND upper_limits IS NOT NULL"
 
-# Radio network planning: the terrain's side in cells, and how many cells an antenna reaches each way.
-TERRAIN_SIDE = 287
-ANTENNA_REACH = 20
-# A feasible plan stays within both of these.
-MOST_UNCOVERED_PCT = 10
-MOST_ANTENNAS = 60
-
 
 def within_limits(designs: DataFrame, problems: DataFrame) -> DataFrame:
     """The designs whose ``variables`` lie within their problem's limits."""
@@ -124,16 +118,16 @@ def antenna_coverage(designs: DataFrame, problems: DataFrame) -> DataFrame:
     """Score plans, which have one bit per site, by the ``n_sites`` used and the terrain left uncovered."""
 
     @F.arrow_udf(IntegerType())
-    def covered_cells(xs: pa.Array, ys: pa.Array) -> pa.Array:
+    def coverage(xs: pa.Array, ys: pa.Array) -> pa.Array:
         antennas = (array.to_numpy() for array in (xs.value_parent_indices(), xs.flatten(), ys.flatten()))
-        return pa.array(_covered_cells(*antennas, len(xs)))
+        return pa.array(covered_cells(*antennas, len(xs)))
 
     limits = f"array({MOST_UNCOVERED_PCT} - uncovered_pct, {MOST_ANTENNAS} - n_sites) AS constraints"
     plans = (
         designs.join(problems.where("encoding = 'site_choice'"), "problem")
         .where(is_bit_string("bits", "array_size(sites)"))
         .selectExpr("*", "filter(arrays_zip(sites, split(bits, '')), site -> site['1'] = '1').sites AS chosen")
-        .withColumns({"n_sites": F.expr(count_ones("bits")), "covered_cells": covered_cells("chosen.x", "chosen.y")})
+        .withColumns({"n_sites": F.expr(count_ones("bits")), "covered_cells": coverage("chosen.x", "chosen.y")})
         .select("candidate_id", "problem", "n_sites", "covered_cells")
         .selectExpr("*", f"100 - 100D * covered_cells / {TERRAIN_SIDE**2} AS uncovered_pct")
         .selectExpr("*", limits)
@@ -147,7 +141,9 @@ def formula_values(formulas: Mapping[str, Formulas], name: str) -> Column:
     for problem, formula in formulas.items():
         variables = [f"get(variables, {i})" for i in range(formula.n_variables)]
         values = values.when(F.col("problem") == problem, F.array(*formula.values(name, variables)))
-    return values
+    # Other rows get no values. The lambda also makes Spark generate a method per problem, and not one for the whole
+    # stage, which would be too long to compile.
+    return values.otherwise(F.expr("filter(variables, _x -> false)"))
 
 
 def variable_count(formulas: Mapping[str, Formulas]) -> Column:
@@ -161,28 +157,6 @@ def _decoded(code: str, variable_no: str, bits: int) -> str:
     return f"{low} + {code} * ({high} - {low}) / {2**bits - 1}"
 
 
-def _covered_cells(plans: np.ndarray, xs: np.ndarray, ys: np.ndarray, count: int) -> np.ndarray:
-    """The cells that each of ``count`` plans covers, from the plan and the place of every antenna.
-
-    A word holds 64 cells of a column of the terrain. An antenna's mask is set in its first column and 31 before
-    its last, and five doublings then widen all masks at once to 32 columns.
-    """
-    margin = 2 * ANTENNA_REACH + 1
-    centres = np.stack([xs, ys]).clip(-ANTENNA_REACH - 1, TERRAIN_SIDE + ANTENNA_REACH)
-    (left, top), (right, bottom) = np.ceil(centres - ANTENNA_REACH), np.floor(centres + ANTENNA_REACH) + 1
-    low_bits = np.array([(1 << length) - 1 for length in range(65)], np.uint64)
-    covered = np.zeros(count, np.int32)
-    for first in range(0, TERRAIN_SIDE, 64):
-        start, end = ((edge.clip(0, TERRAIN_SIDE) - first).clip(0, 64).astype(int) for edge in (top, bottom))
-        words = np.zeros((TERRAIN_SIDE + 2 * margin, count), np.uint64)
-        for column in (left, right - 32):
-            np.bitwise_or.at(words, (column.astype(int) + margin, plans), low_bits[end] ^ low_bits[start])
-        for step in (1, 2, 4, 8, 16):
-            words[step:] |= words[:-step]
-        covered += np.bitwise_count(words[margin:-margin]).sum(axis=0, dtype=np.int32)
-    return covered
-
-
 def _fitting(designs: DataFrame, formulas: Mapping[str, Formulas]) -> DataFrame:
     """The designs that have as many variables as the formulas of their problem."""
     return designs.where(F.array_size("variables") == variable_count(formulas))

@@ -22,20 +22,21 @@ def task_count(rows: DataFrame) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, heavy: bool = False) -> DataFrame:
     """Shuffle by ``keys`` into a fixed number of partitions.
 
     Adaptive execution merges partitions by their bytes, which would serialise work that is heavy
-    in computation but light in data.
+    in computation but light in data. Few and ``heavy`` groups get spare partitions, so that they seldom share one.
     """
-    return rows.repartition(task_count(rows), *keys)
+    spare = 4 * rows.sparkSession.sparkContext.defaultParallelism if heavy else 0
+    return rows.repartition(max(task_count(rows), spare), *keys)
 
 
-def grouped(rows: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
+def grouped(rows: DataFrame, keys: Sequence[str], order_by: str | None = None, heavy: bool = False) -> DataFrame:
     """Bring the rows of each group next to each other in one partition."""
     # A leading hash tells most rows apart without a look at their keys.
     order = [F.xxhash64(*keys), *keys, *([order_by] if order_by else [])]
-    return spread(rows, *keys).sortWithinPartitions(*order)
+    return spread(rows, *keys, heavy=heavy).sortWithinPartitions(*order)
 
 
 def use_all_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -71,20 +72,22 @@ def filter_groups(
 
 
 def reduce_groups(
-    rows: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], returns: str
+    rows: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], returns: str, heavy: bool = False
 ) -> DataFrame:
     """Replace each group by its keys and the rows, any number of them, that ``kernel`` returns."""
-    return reduce_adjacent(grouped(_project(rows, keys, inputs), keys), keys, kernel, inputs, returns)
+    reduce = adjacent_reducer(rows, keys, kernel, inputs, returns)
+    return reduce(grouped(_project(rows, keys, inputs), keys, heavy=heavy))
 
 
-def reduce_adjacent(
-    rows: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], returns: str
-) -> DataFrame:
-    """``reduce_groups`` without a shuffle, for rows that are ``grouped`` already.
+def adjacent_reducer(
+    like: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], returns: str
+) -> Callable[[DataFrame], DataFrame]:
+    """``reduce_groups`` without a shuffle, for any rows with the keys of ``like`` that are ``grouped`` already.
 
     The result is grouped too, and stays so through projections, filters and checkpoints.
     """
-    return _map_groups(rows, keys, kernel, inputs, Output(rows, keys, returns), per_row=False)
+    output = Output(like, keys, returns)
+    return lambda rows: _map_groups(rows, keys, kernel, inputs, output, per_row=False)
 
 
 def reduce_cogroups(
@@ -102,10 +105,8 @@ def reduce_cogroups(
         result = kernel(*to_numpy(own, inputs[0]), *to_numpy(other, inputs[1])) if own.num_rows else None
         return output.table(own, [result], [0])
 
-    # These groups are few and heavy. With spare partitions, they seldom have to share one.
-    tasks = max(task_count(left), 4 * left.sparkSession.sparkContext.defaultParallelism)
-    first = _project(left, keys, inputs[0]).repartition(tasks, *keys).groupBy(*keys)
-    second = _project(right, keys, inputs[1]).repartition(tasks, *keys).groupBy(*keys)
+    first = spread(_project(left, keys, inputs[0]), *keys, heavy=True).groupBy(*keys)
+    second = spread(_project(right, keys, inputs[1]), *keys, heavy=True).groupBy(*keys)
     return first.cogroup(second).applyInArrow(reduce, output.schema)
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandfront.functions.dominance import constrained, sort_order
 from strandfront.functions.formulas import CONSTRAINED_PROBLEMS, KNOWN_PROBLEMS
-from strandfront.jobs.searches import evolve_batches, search_randomly
+from strandfront.jobs.searches import evolve_batches, search_plans, search_randomly, search_tours
 from strandfront.operators import breeding, generation, pairs, scoring
 from strandfront.operators.crowding import with_rank_and_crowding
-from strandfront.operators.evolution import Effort
+from strandfront.operators.evolution import PLAN_EFFORT, TOUR_EFFORT, Effort
 from strandfront.operators.skyline import skyline
 from strandfront.plans.groups import Groups
 from strandfront.plans.lineage import scratch_path
@@ -123,6 +123,20 @@ def evolve_front(spark: SparkSession, folder: str, effort: Effort = Effort()) ->
     return fronts.selectExpr("batch_id", "int(line_no) AS point_no", "variables", *_TWO_OBJECTIVES)
 
 
+def antenna_plan_search(spark: SparkSession, folder: str, effort: Effort = PLAN_EFFORT) -> DataFrame:
+    """Evolve each batch of radio network plans towards the best trade-offs between antennas and coverage."""
+    fronts = search_plans(*_tables(spark, folder), scratch_path(spark, "plans"), effort)
+    scores = "int(objectives[0]) AS n_sites", "objectives[1] AS uncovered_pct", "violation"
+    return fronts.selectExpr("problem", "batch_id", *scores, "bits")
+
+
+def tour_search(spark: SparkSession, folder: str, effort: Effort = TOUR_EFFORT) -> DataFrame:
+    """Evolve each batch of round trips, and give the shortest found beside the shortest that it started with."""
+    tours = search_tours(*_tables(spark, folder), scratch_path(spark, "tours"), effort)
+    shortest = "tour", "bigint(objectives[0]) AS tour_length"
+    return tours.selectExpr("problem", "batch_id", "n_starts", "start_length", *shortest)
+
+
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "candidates"), read_table(spark, folder, "problems")
 
