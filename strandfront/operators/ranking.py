@@ -12,13 +12,16 @@ from strandfront.kernels.space import Arrays, shadows
 from strandfront.plans.cells import Cells, join_on_point
 from strandfront.plans.groups import Grouping, Groups, attach
 from strandfront.plans.limits import TASK_ROWS
-from strandfront.plans.lineage import broadcast_if_small, scratch_path, store
+from strandfront.plans.lineage import as_join_side, scratch_path, store
 from strandfront.plans.ordering import numbered
 from strandfront.plans.tasks import extend_groups, reduce_groups
 from strandfront.storage import exists
 
 _RANKED = "_point array<double>, front_rank long"
-_UNRANKED = -1
+_SCHEDULE = "_cell long, _wave long, _low array<double>, _high array<double>, _cells long"
+# In place of a rank: the marks of a cell's own points, and of the two corners of a region.
+_UNRANKED, _LOW, _HIGH = -1, -2, -3
+_NO_REGION = ("0L AS _region", "0L AS _region_wave")
 # The address to which a cell sends its finished ranks.
 _RESULTS = -1
 
@@ -26,8 +29,9 @@ _RESULTS = -1
 def with_front_rank(rows: DataFrame, by: Grouping, criteria: str = CONSTRAINED) -> DataFrame:
     """Add ``front_rank``: 0 for an undominated row, else one more than its dominators' highest.
 
-    A group beyond one task is ranked cell by cell. Cells that cannot dominate each other form a wave
-    and run together, so the jobs grow with about the root of the cells, not with the number of fronts.
+    A group beyond one task is halved again and again into cells. A cell sends those above it just its staircase: the
+    points that no other of at least their rank hides there. Cells that cannot dominate each other form a wave and
+    run together in two jobs, so the jobs grow with about the root of the cells, not with the number of fronts.
     """
     groups = Groups.of(rows, by)
     return groups.split(
@@ -39,43 +43,55 @@ def with_front_rank(rows: DataFrame, by: Grouping, criteria: str = CONSTRAINED)
 
 def _vector_ranks(points: DataFrame, groups: Groups) -> DataFrame:
     """Rank the distinct vectors. The infeasible ones form one chain behind all others, so they are just numbered."""
-    vectors, infeasible = points.select(*groups.keys, "_point").distinct(), marks_infeasible("_point")
+    infeasible, counted = marks_infeasible("_point"), Observation()
+    distinct = points.select(*groups.keys, "_point").distinct()
+    vectors = store(distinct.observe(counted, F.expr(f"count_if({infeasible}) AS n")))
     ranked = _Waves(vectors.where(f"NOT {infeasible}"), groups).ranks()
+    if not counted.get.get("n"):
+        return ranked
+    chain = vectors.where(infeasible)
+    links = Groups.among(chain, counted.get["n"], groups.keys)
     depths = ranked.groupBy(*groups.keys).agg(F.expr("max(front_rank) + 1 AS _fronts"))
-    chain = attach(numbered(vectors.where(infeasible), groups, ["_point"], "_place"), depths, groups, "left")
+    chain = attach(numbered(chain, links, ["_point"], "_place"), depths, links, "left")
     return ranked.unionByName(chain.selectExpr(*vectors.columns, "coalesce(_fronts, 0) + _place AS front_rank"))
 
 
 class _Waves:
     """Ranks distinct vectors through a scratch table with one partition per wave.
 
-    A partition holds the unranked points of its cells and the ranked ones that earlier waves sent them.
-    Each wave reads only its own partition, and appends to later ones and to that of the results.
+    A partition holds all that its cells need: their unranked points, the staircases of ranked points that earlier
+    waves sent them, and the corners and waves of all regions. So a wave is one shuffle of its own partition, after
+    which it appends to later ones and to that of the results.
     """
 
     def __init__(self, vectors: DataFrame, groups: Groups):
-        self.spark, self.cell = vectors.sparkSession, [*groups.keys, "_cell"]
+        self.spark, self.keys, self.cell = vectors.sparkSession, list(groups.keys), [*groups.keys, "_cell"]
         self.path = scratch_path(self.spark, "ranks")
         self.cells = Cells.of(vectors, groups, aligned=True)
-        self.unranked = self.cells.points.withColumn("front_rank", F.lit(_UNRANKED).cast("long"))
-        regions = self.cells.regions
-        self.schedule = broadcast_if_small(
-            reduce_groups(regions, groups.keys, _schedule, ["_cell", "_low", "_high"], "_cell long, _wave long")
-        )
-        self.n_waves = (self.schedule.agg(F.max("_wave")).first()[0] or 0) + 1
+        self.unranked = self.cells.points.selectExpr("*", f"{_UNRANKED}L AS front_rank", *_NO_REGION)
+        waves = reduce_groups(self.cells.regions, self.keys, _schedule, ["_cell", "_low", "_high"], _SCHEDULE)
+        found = Observation()
+        self.schedule = store(waves.observe(found, F.count("*").alias("n"), F.max("_wave").alias("last")))
+        self.n_cells, self.n_waves = found.get.get("n", 0), (found.get.get("last") or 0) + 1
         self.n_received = np.zeros(self.n_waves, np.int64)
 
     def ranks(self) -> DataFrame:
-        self._post(self.unranked)
-        copies = store(self.cells.region_copies().join(self.schedule, self.cell), "_wave")
+        corners = f"stack(2, _low, {_LOW}L, _high, {_HIGH}L) AS (_point, front_rank)"
+        regions = self.schedule.selectExpr(*self.keys, "_cells", corners, "_cell AS _region", "_wave AS _region_wave")
+        copies = regions.withColumn("_cell", F.expr("explode(sequence(0L, _cells - 1))")).drop("_cells")
+        waves = as_join_side(self.schedule.select(*self.cell, "_wave"), self.n_cells)
+        # The only cell of a group too small for a tree is not on the schedule.
+        self._post(self.unranked.unionByName(copies).join(waves, self.cell, "left").fillna({"_wave": 0}))
         for wave in range(self.n_waves):
             rows = self._fetch(wave)
             if self.n_received[wave] > TASK_ROWS(self.spark):
-                own, received = rows.where(f"front_rank = {_UNRANKED}"), rows.where(f"front_rank != {_UNRANKED}")
-                rows = own.unionByName(self._condensed(replace(self.cells, points=own), received))
-            senders, due = replace(self.cells, points=rows), copies.where(f"_wave = {wave}")
-            self._post(senders.send(_rank_cell, ["_point", "front_rank"], _RANKED, due))
-        return self._fetch(_RESULTS).drop("_cell")
+                own = replace(self.cells, points=rows.where(f"front_rank = {_UNRANKED}"))
+                received = self._condensed(own, rows.where("front_rank >= 0").drop("_region", "_region_wave"))
+                rows = rows.where("front_rank < 0").unionByName(received.selectExpr("*", *_NO_REGION))
+            inputs = ["_cell", "_point", "front_rank", "_region", "_region_wave"]
+            sent = reduce_groups(rows, self.cell, _rank_cell, inputs, f"_to long, _wave long, {_RANKED}", heavy=True)
+            self._post(sent.selectExpr(*self.keys, "_to AS _cell", "_wave", "_point", "front_rank", *_NO_REGION))
+        return self._fetch(_RESULTS).select(*self.keys, "_point", "front_rank")
 
     def _condensed(self, cells: Cells, received: DataFrame) -> DataFrame:
         """Where a cell got more than a task can hold, keep only the deepest dominator of each of its points."""
@@ -91,11 +107,9 @@ class _Waves:
         return Groups.of(received, self.cell).split(received, lambda small: small, per_point)
 
     def _post(self, rows: DataFrame) -> None:
-        """File rows under the wave of their cell, and count on the way how many ranked ones each wave gets."""
-        # The results, and the only cell of a group too small for a tree, are not on the schedule.
-        addressed = rows.join(self.schedule, self.cell, "left").withColumn("_wave", F.expr("coalesce(_wave, _cell)"))
-        counts = ", ".join(f"count_if(_wave = {wave} AND front_rank != {_UNRANKED})" for wave in range(self.n_waves))
-        counted = addressed.observe(posted := Observation(), F.expr(f"array({counts}) AS counts"))
+        """File rows under their ``_wave``, and count on the way how many ranked ones each wave gets."""
+        counts = ", ".join(f"count_if(_wave = {wave} AND front_rank >= 0)" for wave in range(self.n_waves))
+        counted = rows.observe(posted := Observation(), F.expr(f"array({counts}) AS counts"))
         counted.write.parquet(self.path, mode="append", partitionBy="_wave")
         self.n_received += posted.get.get("counts", 0)
 
@@ -113,18 +127,20 @@ def _schedule(cells: np.ndarray, low: np.ndarray, high: np.ndarray) -> Arrays:
     waves = np.zeros(len(cells), np.int64)
     for cell in range(1, len(cells)):
         waves[cell] = 1 + waves[:cell][(low[:cell] < high[cell]).all(axis=1)].max(initial=-1)
-    return cells[order], waves
+    return cells[order], waves, low, high, np.full(len(cells), len(cells))
 
 
-def _rank_cell(cell: int, low: np.ndarray, high: np.ndarray, points: np.ndarray, known: np.ndarray) -> Arrays:
+def _rank_cell(
+    cell: np.ndarray, points: np.ndarray, known: np.ndarray, regions: np.ndarray, waves: np.ndarray
+) -> Arrays:
     """Rank a cell's own points, and send later cells those that could set a rank there."""
-    received = known != _UNRANKED
-    own = points[~received]
+    own, received = points[known == _UNRANKED], known >= 0
     ranks = front_ranks(own, fold_below(own, points[received], known[received] + 1, np.maximum))
 
     def deepest(rows, moved):
         return (rows[outer_layers(np.column_stack([moved, -ranks[rows]]))],)
 
-    targets, rows = shadows(own, low, high, deepest, skip=cell)
-    sent = np.append(np.arange(len(own)), rows)
-    return np.append(np.full(len(own), _RESULTS), targets), own[sent], ranks[sent]
+    low, high = (np.flatnonzero(known == mark)[np.argsort(regions[known == mark])] for mark in (_LOW, _HIGH))
+    targets, rows = shadows(own, points[low], points[high], deepest, skip=cell[0])
+    sent, results = np.append(np.arange(len(own)), rows), np.full(len(own), _RESULTS)
+    return np.append(results, targets), np.append(results, waves[low[targets]]), own[sent], ranks[sent]

@@ -1,13 +1,18 @@
 """No task is handed a hot group, even if a third of it is copies of one vector."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from strandfront.functions.vectors import vector_sum
+from strandfront.kernels import loads, volume
+from strandfront.kernels.dominance import front_ranks
+from strandfront.kernels.thinning import thin_by_crowding
+from strandfront.operators import thinning
 from strandfront.operators.archives import margin_archive
 from strandfront.operators.duplicates import near_duplicates
-from strandfront.operators.hypervolume import hypervolume
+from strandfront.operators.hypervolume import hypervolume, with_contributions
 from strandfront.operators.indicator_fitness import select_by_indicator, with_indicator_fitness
 from strandfront.operators.neighbors import with_neighbors
 from strandfront.operators.ranking import with_front_rank
@@ -15,8 +20,9 @@ from strandfront.operators.selection import select_by_stepwise_crowding, select_
 from strandfront.operators.skyline import skyline
 from strandfront.operators.strength import with_dominator_weight
 from strandfront.operators.windows import anchored_windows, as_instants
-from strandfront.plans import tasks
+from strandfront.plans import arrays, tasks
 from strandfront.plans.limits import TASK_ROWS, TILE_ROWS, settings
+from tests.support import points_of
 
 GROUP_ROWS, LIMIT = 6000, 500
 FAMILY = ["family"]
@@ -90,3 +96,79 @@ def test_a_hot_group_is_split(spark, hot_group, name):
 def test_the_guard_notices_a_group_that_is_not_split(hot_group):
     with pytest.raises(Exception, match="6000 rows reached one task"):
         OPERATORS["ranks"](hot_group).collect()
+
+
+def front_of(spark, points):
+    rows = [(0, number, point, 0.0) for number, point in enumerate(points.tolist())]
+    return spark.createDataFrame(rows, "family int, id long, objectives array<double>, violation double")
+
+
+def test_no_task_computes_all_terms_of_a_group_that_it_could_hold(spark, monkeypatch):
+    points = points_of("surface", 3000, 2)
+    expected, remove = np.flatnonzero(loads.indicator_survivors(points, points, 50)), loads.remove_most_loaded
+
+    def guarded(rivals, current, scale, *limits):
+        spent = []
+
+        class CountingScale(type(scale)):
+            def loads(self, sources, targets):
+                spent.append(len(sources) * len(targets))
+                return super().loads(sources, targets)
+
+        stays = remove(rivals, current, CountingScale(scale.largest, scale.digit_bits), *limits)
+        if sum(spent) > 70 * 200**2:
+            raise MemoryError(f"one task computed {sum(spent)} terms")
+        return stays
+
+    monkeypatch.setattr("strandfront.operators.indicator_fitness.remove_most_loaded", guarded)
+    monkeypatch.setattr("strandfront.operators.indicator_fitness.indicator_survivors", None)
+    monkeypatch.setattr(tasks, "whole_groups", arrays.whole_groups)
+    monkeypatch.setattr(tasks, "to_numpy", arrays.to_numpy)
+    with settings(spark, {TILE_ROWS.key: 200}):
+        kept = select_by_indicator(front_of(spark, points), FAMILY, "id", 50)
+        assert sorted(row.id for row in kept.collect()) == expected.tolist()
+
+
+def test_a_front_of_five_objectives_is_split_long_before_the_row_limit(spark, monkeypatch):
+    points, measure = points_of("surface", 700, 5), volume.exclusive_volumes
+    expected = measure(points, points.max(axis=0) + 100) / np.ptp(points, axis=0).prod()
+
+    def guarded(own, corner):
+        if len(own) > 600:
+            raise MemoryError(f"{len(own)} boxes reached one task")
+        return measure(own, corner)
+
+    monkeypatch.setattr("strandfront.operators.hypervolume.exclusive_volumes", guarded)
+    with settings(spark, {TILE_ROWS.key: 200}):
+        found = with_contributions(front_of(spark, points), FAMILY, "id").orderBy("id").collect()
+    assert [row.contribution for row in found] == pytest.approx(expected, rel=1e-9, abs=0)
+
+
+@pytest.mark.parametrize("limit", [60, 1000])
+def test_neighbours_are_listed_only_for_the_rows_that_ask(spark, limit):
+    front = front_of(spark, points_of("copies", 300, 2))
+    with settings(spark, {TASK_ROWS.key: limit, "spark.sql.shuffle.partitions": 3}):
+        some = with_neighbors(front, FAMILY, "id", 3, asking="id % 7 = 6").collect()
+    assert sorted(some) == sorted(with_neighbors(front, FAMILY, "id", 3).where("id % 7 = 6").collect())
+
+
+def test_an_evenly_spaced_front_is_thinned_in_few_passes(spark, monkeypatch):
+    points, passes, one_pass = np.outer(np.arange(4.0 * LIMIT), [1, -1]), [], thinning._crowding_pass
+    monkeypatch.setattr(thinning, "_crowding_pass", lambda *arguments: passes.append(1) or one_pass(*arguments))
+    with settings(spark, {TASK_ROWS.key: LIMIT, "spark.sql.shuffle.partitions": 3}):
+        kept = thinning.thin_crowded(front_of(spark, points).withColumn("quota", F.lit(20)), FAMILY, "id", "quota")
+        assert sorted(row.id for row in kept.collect()) == np.flatnonzero(thin_by_crowding(points, 20)).tolist()
+    assert len(passes) <= 4
+
+
+def test_ten_tasks_worth_of_points_are_ranked_in_at_most_fifty_jobs(spark):
+    points, context = points_of("cloud", 100_000, 2), spark.sparkContext
+    table = pa.table({"family": [0] * len(points), "id": np.arange(len(points)), "objectives": points.tolist()})
+    with settings(spark, {TASK_ROWS.key: 10_000}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tasks, "whole_groups", arrays.whole_groups)
+        patch.setattr(tasks, "to_numpy", arrays.to_numpy)
+        context.setJobGroup("ranks", "counted by the test")
+        ranked = with_front_rank(spark.createDataFrame(table), FAMILY, "objectives").toArrow().sort_by("id")
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert ranked["front_rank"].to_pylist() == front_ranks(points).tolist()
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("ranks")) <= 50
