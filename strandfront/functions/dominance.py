@@ -43,6 +43,18 @@ def dominates(a: str, b: str) -> str:
     return f"({a} < {b} AND forall(zip_with({a}, {b}, (_a, _b) -> _a <= _b), _ok -> _ok))"
 
 
+def clearly_dominates(a: Column, b: Column, factor: float = MARGIN_FACTOR) -> Column:
+    """Whether solution ``a`` has the smaller shortfall, or is nowhere worse and somewhere better by a relative margin.
+
+    The rule is transitive, but cannot be put as criteria.
+    """
+    pairs = F.zip_with(a.objectives, b.objectives, lambda own, other: F.struct(own.alias("own"), other.alias("other")))
+    nowhere_worse = F.forall(pairs, lambda pair: pair.own <= pair.other)
+    clearly_better = F.exists(pairs, lambda pair: pair.own < F.least(pair.other / factor, pair.other * factor))
+    by_objectives = (a.violation >= 0) & (a.objectives < b.objectives) & nowhere_worse & clearly_better
+    return F.when(b.violation < 0, a.violation > b.violation).otherwise(by_objectives)
+
+
 def with_margin(objectives: str, factor: float = MARGIN_FACTOR) -> str:
     """The vector with which a row competes when it is given a relative margin."""
     return f"transform({objectives}, _x -> _x / {factor!r}D)"

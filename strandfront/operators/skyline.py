@@ -1,5 +1,6 @@
 """The rows that no other row of their group beats."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -14,10 +15,15 @@ from strandfront.plans.arrays import split_by_keys, to_numpy
 from strandfront.plans.cells import Cells, join_on_point
 from strandfront.plans.groups import Grouping, Groups, keys_of
 from strandfront.plans.limits import TASK_ROWS, TILE_ROWS
-from strandfront.plans.lineage import checkpoint
+from strandfront.plans.lineage import checkpoint, store
 from strandfront.plans.tasks import filter_groups, spread
 from strandfront.plans.tiles import TILE, tile_sides
 
+Rule = Callable[[Column, Column], Column]
+
+# Pruning goes on while it leaves at most this share of the rows.
+_PRUNED_SHARE = 0.7
+
 
 def skyline(rows: DataFrame, by: Grouping, criteria: str = CONSTRAINED) -> DataFrame:
     """Keep the rows whose ``criteria`` vector is undominated in their group. Equal vectors all stay.
@@ -39,23 +45,37 @@ def skyline(rows: DataFrame, by: Grouping, criteria: str = CONSTRAINED) -> DataF
     ).drop("_point")
 
 
-def unbeaten(rows: DataFrame, by: Grouping, id_column: str, beats: Callable[[Column, Column], Column]) -> DataFrame:
+def unbeaten(rows: DataFrame, by: Grouping, id_column: str, beats: Rule, transitive: bool = False) -> DataFrame:
     """``skyline`` under any rule: ``beats(a, b)`` gets two different rows as structs.
 
-    Nothing is assumed about the rule, not even that it is transitive, so no row can be ruled out
-    without a comparison. Prefer ``skyline`` whenever the rule can be put as criteria.
+    Under a ``transitive`` rule, in which no two rows beat each other, a beaten row is not needed as a rival. Large
+    groups are then pruned within random parts for as long as that pays, and only the rest meet tile by tile.
+    Otherwise no row can be ruled out without a comparison. Prefer ``skyline`` if the rule can be put as criteria.
     """
     groups = Groups.of(rows, by, TILE_ROWS)
-    tile = [*groups.keys, *TILE]
-    salted = groups.salted(rows, id_column)
-    own, rivals = (
-        spread(side, *tile).select(*tile, F.struct(*rows.columns).alias(name))
-        for side, name in zip(tile_sides(salted, salted), ("own", "rival"))
+    size = math.inf
+    while transitive and groups.oversized is not None:
+        before, size = size, groups.oversized.agg(F.sum("_rows")).first()[0]
+        if size > _PRUNED_SHARE * before:
+            break
+        parts = groups.salted(rows, f"{id_column}, {size}")
+        rows = store(_contested(parts, parts, [*groups.keys, "_part"], id_column, beats, "anti").select(*rows.columns))
+        groups = groups.remeasured(rows)
+    if groups.oversized is None:
+        return _contested(rows, rows, list(groups.keys), id_column, beats, "anti")
+    salted, row = groups.salted(rows, id_column), [*groups.keys, id_column]
+    beaten = _contested(*tile_sides(salted, salted), [*groups.keys, *TILE], id_column, beats, "semi")
+    return rows.join(beaten.select(*row).distinct(), row, "left_anti").select(*rows.columns)
+
+
+def _contested(rows: DataFrame, rivals: DataFrame, tile: list[str], id_column: str, beats: Rule, how: str) -> DataFrame:
+    """The rows that a rival in their tile beats ("semi") or that none does ("anti"). A search ends at the first."""
+    own, other = (
+        spread(side, *tile).select(*(F.col(key).alias(f"{name}_{key}") for key in tile), F.struct("*").alias(name))
+        for side, name in ((rows, "own"), (rivals, "rival"))
     )
-    contests = own.join(rivals.hint("merge"), tile).where(f"own.{id_column} != rival.{id_column}")
-    row = [*groups.keys, id_column]
-    beaten = contests.where(beats(F.col("rival"), F.col("own"))).select("own.*").select(*row).distinct()
-    return rows.join(beaten, row, "left_anti").select(*rows.columns)
+    meets = [F.expr(f"own_{key} = rival_{key}") for key in tile] + [F.expr(f"own.{id_column} != rival.{id_column}")]
+    return own.join(other.hint("merge"), [*meets, beats(F.col("rival"), F.col("own"))], how).select("own.*")
 
 
 def local_skylines(points: DataFrame, keys: Sequence[str]) -> DataFrame:

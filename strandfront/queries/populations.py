@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandfront.functions.dominance import sort_order
+from strandfront.functions.dominance import clearly_dominates, sort_order
 from strandfront.jobs.studies import export_populations, latest_export
 from strandfront.operators import hypervolume, neighbors, pairs, selection, strength
 from strandfront.operators.archives import margin_archive
@@ -13,7 +13,7 @@ from strandfront.operators.indicator_fitness import select_by_indicator, with_in
 from strandfront.operators.ranking import with_front_rank
 from strandfront.operators.sampling import random_pairs
 from strandfront.operators.screening import CHECKS, with_dimensions
-from strandfront.operators.skyline import skyline
+from strandfront.operators.skyline import skyline, unbeaten
 from strandfront.plans.groups import Groups
 from strandfront.plans.limits import TILE_ROWS
 from strandfront.plans.lineage import checkpoint, scratch_path
@@ -34,6 +34,11 @@ def population_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return groups.within("front_rank").with_totals(ranked, front_size="count(*)")
 
 
+def tolerant_fronts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each population's best front, widened by the solutions that lose only by less than the margin of noise."""
+    return unbeaten(*populations(spark, folder, TILE_ROWS), _ID, clearly_dominates, transitive=True).select(*_SOLUTION)
+
+
 def crowding_distance(spark: SparkSession, folder: str) -> DataFrame:
     """How isolated each solution is within its front."""
     scored = with_rank_and_crowding(*populations(spark, folder), _ID)

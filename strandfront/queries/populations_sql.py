@@ -134,3 +134,10 @@ FRONT_FILES_EXPORT = f"""
     SELECT {_POPULATION}, row_number() OVER (PARTITION BY {_POPULATION} ORDER BY solution_id) - 1 AS line_no,
         objectives, variables
     FROM ({screened("solutions", _HAS_VARIABLES)})"""
+
+TOLERANT_FRONTS = f"""
+    WITH {_MEMBERS}
+    SELECT {_SOLUTION} FROM members b ANTI JOIN members a
+        ON a.problem = b.problem AND a.population_id = b.population_id AND {A_DOMINATES_B}
+        AND (b.violation < 0 OR list_bool_or(list_transform(
+            list_zip(a.objectives, b.objectives), lambda z: z[1] < least(z[2] / 1.0075, z[2] * 1.0075))))"""
