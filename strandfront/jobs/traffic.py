@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from strandfront.jobs.daily import days_of, stored_among, utc_day
 from strandfront.operators.windows import WINDOW_SCHEMA, anchored_windows, as_instants, unused_instants
-from strandfront.plans.groups import Groups
-from strandfront.plans.lineage import as_join_side, checkpoint, store
-from strandfront.plans.sizes import Size
+from strandfront.plans.groups import Groups, attach
+from strandfront.plans.lineage import checkpoint, store
 from strandfront.sinks.quarantine import QUARANTINE, fail_on_any, quarantine
 from strandfront.sinks.ranged_tables import RangedTable
 from strandfront.sinks.tables import StoredTable
@@ -100,8 +99,7 @@ class WindowStore:
     def _finish(self, step: int) -> None:
         """Redo the days that a step's readings affect, and store the windows that come out differently."""
         due = self._due_days(step)
-        on_due_days = as_join_side(due, Size.of(due))
-        readings = self.readings.read_near(due).join(on_due_days, _SEGMENT_DAY)
+        readings = attach(self.readings.read_near(due), due, _SEGMENT_DAY)
         instants = readings.selectExpr("tmc", "time_ms", "n", "n * speed AS total", "speed AS slowest", "used_until")
         unused = checkpoint(unused_instants(instants))
         fresh = checkpoint(anchored_windows(unused).withColumn("day", F.expr(_day("end_ms"))))
@@ -111,7 +109,7 @@ class WindowStore:
         self.restarts.merge(step, ends.groupBy(*_SEGMENT_DAY).agg(F.expr("max(end_ms) AS last_end")))
 
         figures = "struct(end_ms, n_readings, avg_speed)"
-        stored = self.windows.read_near(due).join(on_due_days, _SEGMENT_DAY)
+        stored = self.windows.read_near(due).join(due, _SEGMENT_DAY)
         redone = stored.where("(end_ms > used_until) IS NOT FALSE").selectExpr(*self.windows.key, f"{figures} AS old")
         changes = fresh.join(redone, self.windows.key, "full").where(f"NOT old <=> {figures}")
         changes = changes.withColumn("end_ms", F.coalesce("end_ms", "old.end_ms"))
