@@ -41,7 +41,7 @@ def sort_jobs(records: DataFrame, counts: DataFrame, output: str) -> DataFrame:
 
 
 def export_records(records: DataFrame, output: str, compression: str = "'none'") -> None:
-    """Write a table of records as the SequenceFiles ``<job_id>/<side>/<file_name>``, each in the order of ``record_pos``.
+    """Write records as the SequenceFiles ``<job_id>/<side>/<file_name>``, each in the order of ``record_pos``.
 
     ``compression`` is SQL over those three columns. An existing ``output`` is refused.
     """

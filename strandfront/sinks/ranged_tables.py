@@ -81,7 +81,7 @@ class RangedTable:
         return self._scan([each for each in self._ranges(version + 1) if each.file.startswith(f"version_{version}/")])
 
     def merge(self, version: int, rows: DataFrame, deleted: str = "false") -> None:
-        """Insert or update ``rows``, whose keys must differ; those that meet the predicate ``deleted`` are taken out."""
+        """Insert or update ``rows``, whose keys must differ; take out those that meet the predicate ``deleted``."""
         if version < self.next_version():
             return
         if version > self._known_versions:
@@ -137,7 +137,7 @@ class RangedTable:
         return parts
 
     def _range_number(self, ranges: list[_Range], rows: DataFrame, names: list[str], strictly: bool = False) -> Column:
-        """By binary search, the last range that starts at or ``strictly`` before a row's key; null if that has a null."""
+        """By binary search, the last range that starts at or ``strictly`` before a key; null if that has a null."""
         key = _comparable(rows, names)
         kind = rows.select(F.array(key)).schema[0].dataType
         starts = F.from_json(F.lit(json.dumps([each.first for each in ranges])), kind)

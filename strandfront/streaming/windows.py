@@ -68,10 +68,11 @@ class LiveWindows:
         classified = classify_readings(lines).withColumn("status", F.expr(f"IF({untimely}, 'untimely', status)"))
         bad = classified.where("status != 'ok'").selectExpr("status", "tmc", "time_ms AS start_ms", "line_id", "line")
         rows = self._closed(classified.where("status = 'ok'")).unionByName(bad, allowMissingColumns=True)
-        writer = rows.withColumn("kind", F.expr("IF(status = 'ok', 'window', 'rejected')")).writeStream
+        rows = rows.withColumn("kind", F.expr("IF(status = 'ok', 'window', 'rejected')"))
+        writer = rows.writeStream.format("parquet").partitionBy("kind").option("path", self.windows.folder)
         # The first start fixes the number of state stores.
         with settings(self.spark, {"spark.sql.shuffle.partitions": task_count(lines)}):
-            run_stream(writer.format("parquet").partitionBy("kind").option("path", self.windows.folder), self.folder, every)
+            run_stream(writer, self.folder, every)
 
     def finish(self, lines: DataFrame) -> None:
         """Process what has arrived and declare the input ended, which makes all waiting readings final."""

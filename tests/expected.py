@@ -255,5 +255,5 @@ def score_by_formulas(folder):
             elif not (finite(x, len(limits)) and all(a <= v <= b for v, (a, b) in zip(x, limits))):
                 continue
             objectives = [brute_force.formula_value(text, x) for text in texts.objective_formulas]
-            violated = [value for text in texts.constraint_formulas if (value := brute_force.formula_value(text, x)) < 0]
-            yield origin, getattr(row, f"{origin[:-1]}_id"), row.problem, x, objectives, len(violated), sum(violated, 0.0)
+            unmet = [value for text in texts.constraint_formulas if (value := brute_force.formula_value(text, x)) < 0]
+            yield origin, getattr(row, f"{origin[:-1]}_id"), row.problem, x, objectives, len(unmet), sum(unmet, 0.0)

@@ -70,8 +70,9 @@ def test_text_outside_the_grammar_is_refused(text):
 
 def test_every_faulty_problem_is_named(spark, awkward_tables):
     rows = [("line", ["x1+x4"], []), ("disc", ["x1"], ["cos(x2"]), ("flat", [], []), ("wedge", ["x1"], None)]
+    texts = spark.createDataFrame(rows, SCHEMAS["problem_formulas"])
     with pytest.raises(FormulaError) as refusal:
-        read_formulas(spark.createDataFrame(rows, SCHEMAS["problem_formulas"]), read_table(spark, awkward_tables, "problems"))
+        read_formulas(texts, read_table(spark, awkward_tables, "problems"))
     assert re.findall("problem '(.*?)'", str(refusal.value)) == ["disc", "flat", "line"]
     assert "x1 to x3 at 'x4', character 4" in str(refusal.value) and "needs ')' at its end" in str(refusal.value)
 
@@ -85,7 +86,8 @@ def test_every_sample_problem_is_scored_under_any_name_and_without_python(spark,
     def renamed(table):
         return table.withColumn("problem", F.concat(F.lit("it's `new` "), "problem"))
 
-    formulas = read_formulas(*(renamed(read_table(spark, sample_tables, name)) for name in ("problem_formulas", "problems")))
+    tables = (read_table(spark, sample_tables, name) for name in ("problem_formulas", "problems"))
+    formulas = read_formulas(*map(renamed, tables))
     scored = scoring.with_scores(renamed(spark.createDataFrame(designs, ["problem", "variables"])), formulas)
     expected = [(x, [formula_value(text, x) for text in texts[name].objective_formulas]) for name, x in designs]
     assert len(formulas) == len(texts)

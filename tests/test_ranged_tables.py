@@ -31,7 +31,8 @@ def test_merges_equal_a_dictionary_while_ranges_split_and_vanish(spark, tmp_path
     assert table.read().collect() == []
     names = ["", "a", "B", 'q"\\', "é", "￿", "😀"]
     for version, count in enumerate([5, 200, 0, 60, 1]):
-        changes = {(rng.choice(names), rng.randrange(-30, 30)): rng.choice([version, version, None]) for _ in range(count)}
+        keys = [(rng.choice(names), rng.randrange(-30, 30)) for _ in range(count)]
+        changes = {key: rng.choice([version, version, None]) for key in keys}
         changes |= {key: None for key in truth if version == 3 and key[0] in ("", "B", "a")}
         rows = spark.createDataFrame([(*key, value) for key, value in changes.items()], ROWS)
         table.merge(version, rows, deleted="value IS NULL")
@@ -45,11 +46,21 @@ def test_merges_equal_a_dictionary_while_ranges_split_and_vanish(spark, tmp_path
         assert {row for row in history[-1] if row[0] == name} <= set(tuples(near)) < set(history[-1])
 
 
+def test_the_bounds_of_the_ranges_are_a_constant_of_the_plan(spark, tmp_path):
+    table, rows = RangedTable(spark, tmp_path, "id long", ["id"]), spark.range(100)
+    table.merge(0, rows)
+    search = rows.select(table._range_number(table._ranges(None), rows, ["id"]).alias("number"))
+    assert "from_json" not in search._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_gaps_null_keys_and_probes_without_the_first_key_are_refused(spark, tmp_path):
     table, rows = RangedTable(spark, tmp_path, ROWS, ["name", "number"]), spark.createDataFrame([("a", None, 1)], ROWS)
-    for refused in (lambda: table.merge(1, rows), lambda: table.merge(0, rows), lambda: table.read_near(rows.drop("name"))):
-        with pytest.raises(ValueError):
-            refused()
+    with pytest.raises(ValueError, match="next version"):
+        table.merge(1, rows)
+    with pytest.raises(ValueError, match="null"):
+        table.merge(0, rows)
+    with pytest.raises(ValueError, match="first columns"):
+        table.read_near(rows.drop("name"))
     assert table.versions() == []
 
 

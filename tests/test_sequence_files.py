@@ -29,7 +29,8 @@ def save_with_hadoop(spark, records, folder, compression="none", codec="Default"
     options[f"{switch}.codec"], options["io.seqfile.compress.blocksize"] = f"{HADOOP}.io.compress.{codec}Codec", "30000"
     output_format = f"{HADOOP}.mapreduce.lib.output.SequenceFileOutputFormat"
     writables = (f"{HADOOP}.io.{name}" for name in classes)
-    spark.sparkContext.parallelize(records, 1).saveAsNewAPIHadoopFile(str(folder), output_format, *writables, conf=options)
+    pairs = spark.sparkContext.parallelize(records, 1)
+    pairs.saveAsNewAPIHadoopFile(str(folder), output_format, *writables, conf=options)
     return (folder / "part-r-00000").read_bytes()
 
 
@@ -91,8 +92,8 @@ def test_large_files_of_hadoop_are_read_and_numbered_in_many_splits(spark, tmp_p
         scan = read_sequence_files(spark, tmp_path, depth=1)
         found = sorted(tuples(read_numbered_records(spark, tmp_path, depth=1)))
     assert scan.rdd.getNumPartitions() > 1
-    numbered = list(enumerate(records))
-    assert found == [(f"{kind}/part-r-00000", kind, at, *pair) for kind in sorted(COMPRESSIONS) for at, pair in numbered]
+    files = [(f"{kind}/part-r-00000", kind) for kind in sorted(COMPRESSIONS)]
+    assert found == [(*file, number, *pair) for file in files for number, pair in enumerate(records)]
 
 
 def test_hadoop_reads_the_files_that_many_tasks_wrote(spark, tmp_path, tiny_limits):

@@ -87,7 +87,8 @@ def test_the_watermark_closes_a_silent_segment_and_a_busy_one_keeps_little_state
         live.follow(stream_files(spark, tmp_path / "in", "traffic_lines", 1))
     assert Counter(row.tmc for row in live.windows.read().collect()) == {"silent": 1, "busy": 21}
     states = spark.read.load(f"{tmp_path}/job/_progress", "statestore")
-    assert dict(tuples(states.selectExpr("key.tmc", "length(value.groupState.instants) / 32"))) == {"silent": 0, "busy": 602}
+    n_instants = dict(tuples(states.selectExpr("key.tmc", "length(value.groupState.instants) / 32")))
+    assert n_instants == {"silent": 0, "busy": 602}
 
 
 def test_a_late_reading_replaces_stored_windows(spark, tmp_path):
