@@ -7,7 +7,7 @@ import re
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
-from strandfront.llm.html_blocks import TABLE_TAGS, TEXT_TAGS, Block, Element
+from strandfront.llm.html_blocks import HEADINGS, TABLE_TAGS, TEXT_TAGS, Block, Element
 
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav", "search"}
 # Words in a class, id or role that mark what is not the article, that may do so, and that mark the article.
@@ -21,8 +21,13 @@ _DOUBTFUL_WORDS = set(
     "alert consent discussion foot hidden recommended related responses search side social widget".split()
 )
 _CONTENT_WORDS = set("article body content entry main post prose story text".split())
-# The labels with which furniture announces itself.
-_LABEL = re.compile(r"(?i)[\d\W]*((reader|user)s?\W+)?(advertisement|comments|replies|sponsored)[\d\W]*")
+# Words that name a part of an article.
+_PART_WORDS = _CONTENT_WORDS | set(
+    """abstract callout caption chapter conclusion ending example footnotes intro introduction lead note outro
+    paragraph quote references section standfirst summary tip warning""".split()
+)
+# The headings with which reader comments announce themselves.
+_LABEL = re.compile(r"(?i)[\d\W]*+((reader|user)s?\W+)?(comments|replies|responses|leave a (comment|reply))[\d\W]*")
 _TAG_WEIGHT, _FURNITURE_WEIGHT, _DOUBTFUL_WEIGHT = 0.06, 0.1, 0.75
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -35,7 +40,8 @@ class Place:
     """Where an element lies.
 
     ``path`` numbers its tag path, and ``section`` that of its ``container``, the nearest element that lays out the
-    page. ``depth`` counts the containers from the root, and ``named`` those of them that have a class or an id.
+    page. ``depth`` counts the containers from the root, and ``named`` those of them with a class or an id that is
+    no name of an article's part. ``is_part`` tells whether the container has such a name.
     """
 
     container: Element
@@ -43,6 +49,7 @@ class Place:
     section: int = 0
     depth: int = 0
     named: int = 0
+    is_part: bool = False
     weight: float = 1.0
     article: Element | None = None
     declared: bool = False
@@ -60,6 +67,8 @@ def places_of(elements: list[Element], blocks: list[Block]) -> dict[Element, Pla
             around_main.add(element.parent)
 
     places, numbers = {elements[0]: Place(elements[0])}, {}
+    # Whether the latest heading directly inside an element announced comments.
+    announced = {}
     for element in elements[1:]:
         above, tag, names = places[element.parent], element.tag, words_of(element.names)
         headed = headlines[element.end] > headlines[element.start]
@@ -70,11 +79,16 @@ def places_of(elements: list[Element], blocks: list[Block]) -> dict[Element, Pla
             opening = blocks[element.start].text if element.start < element.end else ""
             titles_the_page = above.declared or (headed and headlines[-1] == 1 and above.depth > 0)
             weight = _weight(tag, names, opening, above, titles_the_page)
+        if tag in HEADINGS and element.start < element.end:
+            announced[element.parent] = is_label(blocks[element.start])
+        elif tag != "p" and announced.get(element.parent):
+            weight *= _FURNITURE_WEIGHT
         path = numbers.setdefault((above.path, tag, names, headed, weight), len(numbers) + 1)
         place = places[element] = replace(above, path=path, weight=above.weight * weight)
         if tag not in TEXT_TAGS and tag not in TABLE_TAGS:
             place.container, place.section, place.depth = element, path, above.depth + 1
-            place.named += bool(element.names)
+            place.is_part = any(name & _PART_WORDS for name in names)
+            place.named += bool(element.names) and not place.is_part
             place.declared |= tag in ("article", "main")
             place.article = element if tag == "article" else above.article
         elif element.parent.tag == "td" and above.article is None:
@@ -105,5 +119,5 @@ def _weight(tag: str, names: tuple[frozenset[str], ...], opening: str, above: Pl
 
 
 def is_label(block: Block) -> bool:
-    """Whether a block only announces comments or an advert."""
+    """Whether a block only announces comments."""
     return bool(_LABEL.fullmatch(block.text))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strandfront.llm.batches import runs_of
 from strandfront.llm.columns import text_of
-from strandfront.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
+from strandfront.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, parse_blocks
 from strandfront.llm.html_paths import Place, is_label, places_of
 
 _PUNCTUATION = ".,;:!?。，、！？।،"
@@ -35,6 +35,8 @@ _UNLINKED_SHARE = 0.6
 # Repeated containers are records, such as comments, if each has a block this short, such as a name.
 _BYLINE_LENGTH = 40
 _MOST_BLOCKS_AFTER_HEADLINE = 4
+# A box between the paragraphs needs this share of their mean length to read like one of them.
+_BOX_SHARE = 0.7
 _EXHIBIT_TAGS = {"blockquote", "caption", "figcaption", "pre", "td", "th"}
 # What a section's distance from the best is made of. At 0.2 it needs 4% of the best ratio, at 0.5 41%, at 1 136%.
 _BESIDE, _NAMED, _LOOSE, _NESTED, _REPEATED, _INSERTED, _OUTSIDE = 0.1, 0.1, 0.3, 0.4, 0.9, 1.0, 1.5
@@ -140,7 +142,16 @@ class _Article:
             part = _Section(inside, places) if outside else section
             yield part, 0.0 if section is self.core else self._distance(part)
         if outside:
-            yield _Section(outside, places) if inside else section, _OUTSIDE
+            part = _Section(outside, places) if inside else section
+            yield part, self._outer_distance(part)
+
+    def _outer_distance(self, part: _Section) -> float:
+        """Unless an <article> has ended, the text may go on in the containers that follow the root."""
+        container, is_marked = part.containers[0], part.place.declared or part.place.is_part
+        follows = container.parent is self.root.parent and container.start >= self.root.end
+        if self.core.place.article or not follows or len(part.containers) > 1 and not part.place.is_part:
+            return _OUTSIDE
+        return _BESIDE + _NAMED + (0 if is_marked else _NESTED) + _LOOSE * (part.blocks[0].element is container)
 
     def _distance(self, part: _Section) -> float:
         core, container, first = self.core, part.containers[0], part.blocks[0].number
@@ -149,16 +160,25 @@ class _Article:
         if (first < start and "h1" in tags) or (first < core.containers[-1].end and tags <= _EXHIBIT_TAGS):
             return 0.0
         # If no element holds the article together, only plain paragraphs are likely to continue it.
-        loose = _LOOSE * (self.root.parent is None and first > end and part.blocks[0].element.tag != "p")
+        is_plain = part.blocks[0].element.tag == "p" or part.place.is_part
+        loose = _LOOSE * (self.root.parent is None and first > end and not is_plain)
         if part.depth < core.depth and container.start <= start < container.end:
             return loose
-        named = first > start and (container.names != "" or part.place.named > core.place.named)
+        named = first > start and part.place.named > core.place.named
         if named and first < end:
-            return _INSERTED
+            return _BESIDE if tags <= TEXT_TAGS and ("p" not in tags or _reads_like(part, core)) else _INSERTED
         if part.is_chapter and not loose:
             return _BESIDE
         deeper, repeated = part.depth > core.depth, len(part.containers) > 1 and first > end
-        return _BESIDE + loose + _NAMED * named + deeper * (_NESTED * named + _REPEATED * repeated)
+        repeated = repeated and (named or not part.place.is_part)
+        return _BESIDE + loose + _NAMED * (first > end) + deeper * (_NESTED * named + _REPEATED * repeated)
+
+
+def _reads_like(part: _Section, core: _Section) -> bool:
+    """Whether a box has no links, and about as much text as a block of the article."""
+    own, usual = (sum(len(block.text) for block in section.blocks) for section in (part, core))
+    is_long = own / len(part.containers) >= _BOX_SHARE * usual / max(core.n_prose, 1)
+    return is_long and not any(block.linked for block in part.blocks)
 
 
 def _heads_further_blocks(block: Block) -> bool:

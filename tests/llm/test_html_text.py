@@ -66,7 +66,14 @@ ARTICLES = {
     "an open button": f"[[<nav><button>Menu</nav><ul><li><button>A<li><a href=/>B</a></ul>]]<div>{P[0]}{P[1]}</div>",
     "an open hidden span": f"[[<div><span hidden>Skip</div>]]<p>Seen.[[<span style='display:none'>no]]{P[0]}",
     "an open button in the body": f"[[<button>Menu]]<article><h1>T</h1>{P[0]}</article>",
-    "an advert of any name": f"<div class=story><h1>T</h1>{P[0]}[[<div class=k7>{P[5]}</div>]]{P[1]}</div>",
+    "adverts of any name": f"<div class=story><h1>T</h1>{P[0]}[[<div class=k>{prose(5, 35)}</div>]]{P[1]}"
+    f"[[<div class=m>{LEAD}</div>]]{P[2]}[[<div class=n>{P[5][:-4]} <a href=/>Order</a></div>]]{P[3]}</div>",
+    "boxes of the article": f"<article><h1>T</h1>{P[0]}<div class=callout>{LEAD}</div><div class=hd><h2>Two</h2></div>"
+    f"<div class=steps><ol><li>Mix<li>Bake</ol></div><div class=grey>{P[1]}</div>{P[2]}<div class=conclusion>{OUTRO}"
+    "</div></article>",
+    "a headed first part": f"<main><div class=a><h1>T</h1>{P[0]}{P[1]}</div><div class=b>{P[2]}</div></main>",
+    "no headline": f"<div class=body>{P[0]}{P[1]}</div><div class=outro>{OUTRO}</div>[[<div>{LEAD}</div>]]",
+    "a list of comments": f"<article><h1>T</h1>{P[0]}[[<h3>2 responses</h3><ol><li>{P[1]}<li>{P[2]}</ol>]]</article>",
     "comments and adverts of any name": f"<article><h1>T</h1>{P[0]}[[<div class=partner>Buy shoes, today!</div>]]{P[1]}"
     f"[[<div class=box>Try it, for free.</div><h2>Your views</h2><div class=voices>{REMARKS}</div>]]</article>",
     "comments of one block each": f"<article><h1>T</h1>{P[0]}{P[1]}[[<section class=talk><h2>3 comments</h2>"
