@@ -115,6 +115,8 @@ class _Reader(DataSourceReader):
     def _files(self) -> list[tuple[str, int]]:
         filesystem, base = task_filesystem(self.root)
         entries = [filesystem.get_file_info(base)]
+        if entries[0].is_file:
+            raise ValueError(f"{self.root} is a file; name the folder that holds it")
         for _ in range(self.depth + 1):
             folders = [fs.FileSelector(entry.path) for entry in entries if not entry.is_file]
             listed = (entry for folder in folders for entry in filesystem.get_file_info(folder))
