@@ -76,7 +76,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     article, chosen = _Article.around(max(eligible, key=_Section.promise), blocks, places), []
     for section in sections:
         for part, distance in article.distances(section, places):
-            smoothed = (part.ratio / article.core.ratio) ** distance * math.exp(-(distance**2))
+            smoothed = min(part.score / article.core.score, _HEADLINE_WEIGHT) ** distance * math.exp(-(distance**2))
             for path, weight in part.paths:
                 if smoothed * min(1, weight / article.core.weight) >= threshold:
                     chosen += path
@@ -106,12 +106,13 @@ class _Section:
         ratios = [_fused_ratio(path, nodes) * weight for path, weight in self.paths]
         self.weight = self.paths[ratios.index(max(ratios))][1]
         self.ratio = sum(ratios) / self.place.weight if self.place.weight else 0.0
+        self.score = self.ratio * (_DECLARED_WEIGHT if self.place.declared else 1)
 
     def promise(self) -> tuple[bool, float]:
         """How likely this is the heart of the article."""
         headed = self.n_prose > 1 and any(block.element.tag == "h1" for block in self.blocks)
-        boost = (_DECLARED_WEIGHT if self.place.declared else 1) * (_HEADLINE_WEIGHT if headed else 1)
-        return self.n_prose > 0, self.ratio * self.place.weight * boost
+        weighted = self.score * self.place.weight * (_HEADLINE_WEIGHT if headed else 1)
+        return self.n_prose > 0 or self.place.declared, weighted
 
 
 @dataclass(frozen=True)
@@ -149,7 +150,7 @@ class _Article:
         """Unless an <article> has ended, the text may go on in the containers that follow the root."""
         container, is_marked = part.containers[0], part.place.declared or part.place.is_part
         follows = container.parent is self.root.parent and container.start >= self.root.end
-        if self.core.place.article or not follows or len(part.containers) > 1 and not part.place.is_part:
+        if self.core.place.article or not follows or (len(part.containers) > 1 and not part.place.is_part):
             return _OUTSIDE
         return _BESIDE + _NAMED + (0 if is_marked else _NESTED) + _LOOSE * (part.blocks[0].element is container)
 

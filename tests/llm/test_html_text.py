@@ -84,6 +84,7 @@ ARTICLES = {
     "chapters": f"<article><h1>T</h1>{P[0]}{P[1]}" + f"<div class=part><h2>Part</h2>{P[2]}</div>" * 3 + "</article>",
     "wrapped paragraphs": f"<article><h1>T</h1>{P[0]}" + f"<div class=unit>{P[1]}{P[2]}</div>" * 3 + "</article>",
     "a header of the post": f"<div class=post><header><h1>T</h1></header>{P[0]}{P[1]}</div>",
+    "just a headline": f"[[<div class=ad>{OTHER}</div>]]<article><h1>The title</h1></article>",
     "an empty article": f"[[<div class=ad>{prose(4, 15)}</div>]]<article></article>",
 }
 
