@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -13,10 +14,14 @@ SMALL_JOB_SETTINGS = {
     "spark.buffer.pageSize": "512k",
     "spark.default.parallelism": "1",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "20",
 }
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every file that it creates.
+    SMALL_JOB_SETTINGS["spark.driver.extraJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
 
 
 @pytest.fixture(scope="session")

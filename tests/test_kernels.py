@@ -160,3 +160,16 @@ def test_the_member_tree_follows_the_sequential_archive(shape, width):
         row.violation, row.variables = -shortfall[row.id], list(variables[row.id]) if lengths[row.id] > 0 else None
     stays = archive.offer(lengths > 2, lengths < 3, 1.0075, 1e-10, shortfall, objectives, variables, lengths)
     assert np.flatnonzero(stays).tolist() == [row.id for row in brute_force.margin_archive(rows)]
+
+
+def test_an_evenly_spaced_front_lists_few_neighbours_at_once_and_in_all(monkeypatch):
+    shells, listed = ties.NeighborIndex.shells, []
+
+    def counted(index, *arguments):
+        for part, lists in shells(index, *arguments):
+            listed.append(lists.size)
+            yield part, lists
+
+    monkeypatch.setattr(ties.NeighborIndex, "shells", counted)
+    assert thinning.thin_by_distances(np.outer(np.arange(3000.0), [1, -1]), 100).sum() == 100
+    assert max(listed) <= 1 << 14 and sum(listed) < 4 * 3000**2
