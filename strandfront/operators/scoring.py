@@ -138,8 +138,9 @@ def formula_values(formulas: Mapping[str, Formulas], name: str) -> Column:
     """The values of the formula ``name`` of a design's ``problem``, for ``variables`` of the right length."""
     values = F.when(F.lit(False), F.expr("cast(NULL AS array<double>)"))
     for problem, formula in formulas.items():
-        variables = [f"get(variables, {i})" for i in range(formula.n_variables)]
-        values = values.when(F.col("problem") == problem, F.array(*formula.values(name, variables)))
+        variables = [f"variables[{i}]" for i in range(formula.n_variables)]
+        applies = (F.col("problem") == problem) & (F.array_size("variables") == formula.n_variables)
+        values = values.when(applies, F.array(*formula.values(name, variables)))
     # Other rows get no values. The lambda also makes Spark generate a method per problem, and not one for the whole
     # stage, which would be too long to compile.
     return values.otherwise(F.expr("filter(variables, _x -> false)"))

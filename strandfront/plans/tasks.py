@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,8 +76,8 @@ def reduce_groups(
     rows: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], returns: str, heavy: bool = False
 ) -> DataFrame:
     """Replace each group by its keys and the rows, any number of them, that ``kernel`` returns."""
-    reduce = adjacent_reducer(rows, keys, kernel, inputs, returns)
-    return reduce(grouped(_project(rows, keys, inputs), keys, heavy=heavy))
+    adjacent = grouped(_project(rows, keys, inputs), keys, heavy=heavy)
+    return _map_groups(adjacent, keys, kernel, inputs, Output(rows, keys, returns), per_row=False)
 
 
 def adjacent_reducer(
@@ -86,8 +87,8 @@ def adjacent_reducer(
 
     The result is grouped too, and stays so through projections, filters and checkpoints.
     """
-    output = Output(like, keys, returns)
-    return lambda rows: _map_groups(rows, keys, kernel, inputs, output, per_row=False)
+    output, packed = Output(like, keys, returns), _Packed(kernel)
+    return lambda rows: _map_groups(rows, keys, packed, inputs, output, per_row=False)
 
 
 def reduce_cogroups(
@@ -110,6 +111,16 @@ def reduce_cogroups(
     return first.cogroup(second).applyInArrow(reduce, output.schema)
 
 
+class _Packed:
+    """A function that is pickled once, however many steps use it, and arrives in a task as the function itself."""
+
+    def __init__(self, function: Callable):
+        self.pickled = cloudpickle.dumps(function)
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self.pickled,)
+
+
 def _map_groups(
     rows: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], output: Output, per_row: bool
 ) -> DataFrame:
