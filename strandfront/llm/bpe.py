@@ -19,7 +19,7 @@ from strandfront.llm.minimum_trees import MinimumTrees
 from strandfront.llm.vocabulary import NO_TOKEN, Vocabulary
 
 # Bytes of text, or tokens, that a task works on at once.
-_RUN_BYTES = 1 << 22
+_RUN_BYTES = 1 << 20
 _RUN_TOKENS = 1 << 20
 # Fewer pieces than this, such as a single very long one, are faster stepped one by one.
 _FEWEST_TOGETHER = 12
@@ -38,6 +38,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", ids
         for texts in batches:
             for run in runs_of(pc.binary_length(texts), _RUN_BYTES):
                 yield encode_texts(texts[run], vocabulary)
+        # The worker outlives the task, and would keep this memory while it is idle.
+        pa.default_memory_pool().release_unused()
 
     return documents.withColumn(ids, token_ids(text_of(text)))
 
