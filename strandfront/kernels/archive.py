@@ -1,38 +1,66 @@
-"""Offering rows one by one to an archive whose members are indexed by the leaves of a k-d tree."""
+"""Offering rows one by one to an archive whose members are indexed by a tree of boxes."""
+
+from collections.abc import Callable
 
 import numpy as np
 
 from strandfront.kernels.neighbors import distances
 from strandfront.kernels.space import KdTree
 
-_LEAF_SLOTS = 32
+# Testing a few hundred boxes at once costs hardly more than testing one, so the tree is wide.
+_LEAF_SLOTS, _CHILDREN, _MOST_ROOTS = 32, 32, 512
 _NOBODY = np.iinfo(np.int64).max
 
 
 class _MemberTree:
-    """Every row has a slot in a leaf, which shows its number while it is a member. Leaves know their ``oldest``."""
+    """Every row has a slot in a k-d leaf, which shows its number while it is a member.
+
+    Successive nodes of a level share a parent. Each of the ``levels``, from the leaves up, holds the lower and upper
+    corners of its nodes and the oldest member below each.
+    """
 
     def __init__(self, points: np.ndarray):
         leaves = KdTree(points, _LEAF_SLOTS).leaves
         leaves = [rows[at : at + _LEAF_SLOTS] for rows in leaves for at in range(0, len(rows), _LEAF_SLOTS)]
         slots = np.array([np.resize(rows, _LEAF_SLOTS) for rows in leaves])
         self.leaf, self.slot = np.divmod(np.unique(slots, return_index=True)[1], _LEAF_SLOTS)
-        self.points = points.T.take(slots, axis=1)
-        self.low, self.high = self.points.min(axis=2), self.points.max(axis=2)
-        self.members, self.oldest = np.full(slots.shape, _NOBODY), np.full(len(slots), _NOBODY)
+        self.points, self.members = points.T.take(slots, axis=1), np.full(slots.shape, _NOBODY)
+        boxes = [np.array([self.points.min(axis=2), self.points.max(axis=2)])]
+        while (count := boxes[-1].shape[2]) > _MOST_ROOTS:
+            boxes[-1] = np.pad(boxes[-1], [(0, 0), (0, 0), (0, -count % _CHILDREN)], "edge")
+            low, high = boxes[-1].reshape(2, len(self.points), -1, _CHILDREN)
+            boxes.append(np.array([low.min(axis=2), high.max(axis=2)]))
+        self.levels = [(corners, np.full(corners.shape[2], _NOBODY)) for corners in boxes]
+        self.children = np.arange(0, len(slots), _CHILDREN)[:, None] + np.arange(_CHILDREN)
 
     def add(self, row: int) -> None:
-        self.members[leaf := self.leaf[row], self.slot[row]] = row
-        self.oldest[leaf] = min(self.oldest[leaf], row)
+        """Take in a row that is younger than all members."""
+        self.members[node := self.leaf[row], self.slot[row]] = row
+        for _, oldest in self.levels:
+            if oldest[node] < row:
+                break
+            oldest[node], node = row, node // _CHILDREN
 
     def remove(self, rows: np.ndarray) -> None:
-        self.members[leaves := self.leaf[rows], self.slot[rows]] = _NOBODY
-        self.oldest[leaves] = self.members[leaves].min(axis=1)
-
-    def among(self, wanted: np.ndarray, before: int = _NOBODY) -> tuple[np.ndarray, np.ndarray]:
-        """The slots, and their points by axis, of the ``wanted`` leaves that have a member older than ``before``."""
-        leaves = (wanted & (self.oldest < before)).nonzero()[0]
-        return self.members.take(leaves, axis=0).ravel(), self.points.take(leaves, axis=1).reshape(len(self.points), -1)
+        self.members[nodes := self.leaf[rows], self.slot[rows]] = _NOBODY
+        below, width = self.members, _LEAF_SLOTS
+        for _, oldest in self.levels:
+            oldest[nodes] = below.reshape(-1, width)[nodes].min(axis=1)
+            below, width, nodes = oldest, _CHILDREN, nodes // _CHILDREN
+
+    def among(self, wanted: Callable, before: int = _NOBODY) -> tuple[np.ndarray, np.ndarray]:
+        """The slots, and their points by axis, of the ``wanted`` leaves that have a member older than ``before``.
+
+        ``wanted(low, high)`` marks boxes by their corners, and must hold for any box around one for which it holds.
+        """
+        corners, oldest = self.levels[-1]
+        nodes = (wanted(corners[0], corners[1]) & (oldest < before)).nonzero()[0]
+        for corners, oldest in self.levels[-2::-1]:
+            if len(nodes):
+                nodes = self.children.take(nodes, axis=0).ravel()
+                corners = corners.take(nodes, axis=2)
+                nodes = nodes[wanted(corners[0], corners[1]) & (oldest[nodes] < before)]
+        return self.members.take(nodes, axis=0).ravel(), self.points.take(nodes, axis=1).reshape(len(self.points), -1)
 
 
 def offer(
@@ -48,7 +76,7 @@ def offer(
     """Mark the members that stay, and the newcomers that no member turns away. Rows come oldest first.
 
     A newcomer looks for the oldest member that refuses it, and then for the older ones that it beats, each time only
-    in the leaves that can hold one. ``lengths`` counts a row's variables, and is negative if those are unknown.
+    below the nodes that can hold one. ``lengths`` counts a row's variables, and is negative if those are unknown.
     """
     scores = np.column_stack([shortfall, objectives])
     favoured = np.column_stack([shortfall, objectives / factor])[:, :, None]
@@ -59,15 +87,14 @@ def offer(
     for row in range(len(scores)):
         if not is_member[row]:
             own = favoured[row]
-            members, held = by_score.among(_wins(by_score.low, own))
+            members, held = by_score.among(lambda low, _: _wins(low, own))
             refuser = members.min(where=_wins(held, own), initial=_NOBODY)
             if has_twin[row]:
-                gaps = np.maximum(by_design.low - designs[row, :, None], designs[row, :, None] - by_design.high)
-                twins = by_design.among((gaps < same_distance).all(axis=0), refuser)[0]
+                twins = by_design.among(_near(designs[row, :, None], same_distance), refuser)[0]
                 twins = twins[twins < refuser]
                 same = distances(designs[[row]], designs[twins])[0] < same_distance
                 refuser = twins.min(where=same & ~_wins(own, scores[twins].T), initial=refuser)
-            members, held = by_score.among(_wins(own, by_score.high), refuser)
+            members, held = by_score.among(lambda _, high: _wins(own, high), refuser)
             if len(losers := members[_wins(own, held) & (members < refuser)]):
                 by_score.remove(losers)
                 by_design.remove(losers)
@@ -85,6 +112,10 @@ def _wins(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return smaller[0] | ((a <= b).all(axis=0) & smaller.any(axis=0))
 
 
+def _near(point: np.ndarray, distance: float) -> Callable:
+    return lambda low, high: (np.maximum(low - point, point - high) < distance).all(axis=0)
+
+
 def _may_have_twin(variables: np.ndarray, known: np.ndarray, distance: float) -> np.ndarray:
     """Mark the known designs that come within ``distance`` of another such one in every single variable."""
     rows = np.flatnonzero(known)

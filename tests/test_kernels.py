@@ -150,7 +150,10 @@ def test_branch_and_bound_finds_the_largest_of_all_differences(shape, width, inf
 
 @any_shape
 @pytest.mark.parametrize("width", [1, 2, 4])
-def test_the_member_tree_follows_the_sequential_archive(shape, width):
+@pytest.mark.parametrize("tree", [{}, {"_LEAF_SLOTS": 4, "_CHILDREN": 3, "_MOST_ROOTS": 2}], ids=["flat", "deep"])
+def test_the_member_tree_follows_the_sequential_archive(shape, width, tree, monkeypatch):
+    for name, size in tree.items():
+        monkeypatch.setattr(archive, name, size)
     rng, objectives = np.random.default_rng(2), points_of(shape, 700, width)
     shortfall = rng.integers(0, 3, 700) * (np.arange(700) % 150 < 40) + (np.arange(700) < 60)
     variables = rng.integers(0, 400, (700, 1)) + rng.integers(0, 4, (700, 2)) * 4e-11
@@ -162,6 +165,20 @@ def test_the_member_tree_follows_the_sequential_archive(shape, width):
     assert np.flatnonzero(stays).tolist() == [row.id for row in brute_force.margin_archive(rows)]
 
 
+def test_an_offer_is_compared_with_few_boxes_and_members_of_a_long_front(monkeypatch):
+    wins, compared, count = archive._wins, [], 20_000
+
+    def counted(a, b):
+        compared.append(max(a.shape[1], b.shape[1]))
+        return wins(a, b)
+
+    monkeypatch.setattr(archive, "_wins", counted)
+    front, zeros = np.outer(np.random.default_rng(0).permutation(count), [1.0, -1.0]), np.zeros(count)
+    assert archive.offer(zeros > 0, zeros == 0, 1.0, 1e-10, zeros, front, front, np.full(count, 2)).all()
+    # Two descents through roots, children and slots, 32 of each, instead of two looks at all 1,024 leaves.
+    assert sum(compared) < 2 * (3 * 32 + 8) * count
+
+
 def test_an_evenly_spaced_front_lists_few_neighbours_at_once_and_in_all(monkeypatch):
     shells, listed = ties.NeighborIndex.shells, []
 
