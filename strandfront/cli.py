@@ -7,6 +7,7 @@ its input or its output folder.
 import argparse
 import sys
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import fields
 
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,17 @@ from pyspark.sql import functions as F
 from strandfront.functions.dominance import MARGIN_FACTOR
 from strandfront.functions.formulas import KNOWN_PROBLEMS, Formulas
 from strandfront.jobs import archives, counting, postings, searches, sequences, sorts, studies, traffic
+from strandfront.jobs.solver_studies import RUNS_PER_BATCH, SolverStudy
+from strandfront.kernels.generations import SOLVERS, SolverSettings
 from strandfront.kernels.sequence_format import COMPRESSIONS
 from strandfront.operators import extremes, indicators, preferences, scoring
 from strandfront.operators.counting import text_lines
 from strandfront.operators.evolution import PLAN_EFFORT, TOUR_EFFORT, Effort
 from strandfront.operators.screening import well_formed
+from strandfront.operators.solvers import RUNS_PER_PAIR, full_plan
 from strandfront.plans.lineage import checkpoint
 from strandfront.queries.catalog import QUERIES
+from strandfront.queries.inputs import joint_reference_fronts
 from strandfront.sinks.files import COMPRESSION_SUFFIXES
 from strandfront.sources.formulas import read_formulas
 from strandfront.sources.records import read_sort_folders, read_sort_side
@@ -296,6 +301,34 @@ def score_runs(spark, args):
     study.unusable_references.read().show(truncate=False)
 
 
+@_command(
+    TABLES,
+    FOLDER,
+    _argument("--problems", "run these problems instead of the table study_plan", nargs="+"),
+    _some_of("--solvers", SOLVERS),
+    _number("--runs", RUNS_PER_PAIR, "runs of each of the --solvers on each of the --problems"),
+    SEED,
+    _number("--runs-per-batch", RUNS_PER_BATCH, "runs that are made and saved together"),
+    *(
+        _argument(f"--{each.name.replace('_', '-')}", f"default {each.default}", type=each.type, default=each.default)
+        for each in fields(SolverSettings)
+    ),
+)
+def run_study(spark, args):
+    """Make the planned runs that a study's folder lacks, and write their fronts, variables and indicators."""
+    settings = SolverSettings(**{each.name: getattr(args, each.name) for each in fields(SolverSettings)})
+    if args.problems:
+        plan = full_plan(spark, args.solvers, args.problems, args.runs, args.seed)
+    else:
+        plan = read_table(spark, args.tables, "study_plan")
+    has_extra = exists(spark, f"{args.tables}/extra_reference_points.parquet")
+    reference = joint_reference_fronts(spark, args.tables) if has_extra else _reference(spark, args)
+    study, problems = SolverStudy(spark, args.folder), read_table(spark, args.tables, "problems")
+    study.run(plan, problems, _formulas(spark, args), reference, settings, args.runs_per_batch)
+    study.refused.read().groupBy("algorithm", "problem", "reasons").count().show(truncate=False)
+    study.unusable_problems().show(truncate=False)
+
+
 @_command(TREE, OUTPUT, PARQUET)
 def study_statistics(spark, args):
     """Summarise the indicator files of studies."""

@@ -4,6 +4,7 @@ Group sizes are measured on the raw tables, which reads only the key columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandfront.operators.indicators import ReferenceFronts
 from strandfront.operators.screening import well_formed
@@ -47,5 +48,14 @@ def front_points(spark: SparkSession, folder: str) -> DataFrame:
     return screened(spark, folder, "front_points", "objectives")
 
 
+def joint_reference_fronts(spark: SparkSession, folder: str) -> ReferenceFronts:
+    """The points of both reference tables, whose ids are interleaved to keep them apart."""
+    first, second = (
+        screened(spark, folder, table, "objectives").withColumn("ref_id", F.shiftleft("ref_id", 1) + at)
+        for at, table in enumerate(("reference_points", "extra_reference_points"))
+    )
+    return ReferenceFronts(first.unionByName(second))
+
+
 def reference_fronts(spark: SparkSession, folder: str) -> ReferenceFronts:
     return ReferenceFronts(screened(spark, folder, "reference_points", "objectives"))

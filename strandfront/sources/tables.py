@@ -16,6 +16,8 @@ SCHEMAS = {
     ),
     "problem_formulas": "problem string, objective_formulas array<string>, constraint_formulas array<string>",
     "reference_points": "ref_id long, problem string, objectives array<double>",
+    "extra_reference_points": "ref_id long, problem string, objectives array<double>",
+    "study_plan": "algorithm string, problem string, run_no long, seed long",
     "front_points": (
         "point_id long, algorithm string, problem string, run_no long, evaluations long, objectives array<double>"
     ),

@@ -32,6 +32,12 @@ _FORMULAS = [
     ("disc", ["2+pow(x1-2,2)+pow(x2-1,2)", "9*x1-pow(x2-1,2)"], ["1-(x1*x1+x2*x2)/225", "(3*x2-x1)/10-1"]),
     ("unknown", ["x1"], []),
 ]
+_EXTRA_REFERENCE = [("disc", point) for point in ([10, 3], [100, -100], [220, -217], [1], [NAN, 0], None)]
+_PLAN = [
+    *((solver, "disc", 0, 7) for solver in ("NSGA-II", "SPEA2", "MOCell", "SMPSO", "GDE3", "GDE3", "gde3")),
+    *(("GDE3", "disc", run_no, seed) for run_no, seed in ((10, -(2**63)), (2, 7), (3, None))),
+    *(("SMPSO", problem, 0, 1) for problem in ("coded", "bare", "town", "unknown", None)),
+]
 
 
 def write_tables(folder, seed=0):
@@ -58,6 +64,8 @@ def write_tables(folder, seed=0):
         "trials": ("trial_id logged_at problem objectives violation", _trials(rng)),
         "candidates": ("candidate_id problem batch_id variables tour bits", _with_ids(_candidates(rng))),
         "problem_formulas": ("problem objective_formulas constraint_formulas", _FORMULAS),
+        "extra_reference_points": ("ref_id problem objectives", _with_ids(_EXTRA_REFERENCE)),
+        "study_plan": ("algorithm problem run_no seed", _PLAN),
     }
     for name, (columns, rows) in tables.items():
         rows = list(rows)

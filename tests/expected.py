@@ -168,7 +168,7 @@ def evaluations_to_target(folder):
             yield *run, len(fronts), target, max(volumes.values()), needed
 
 
-def _five_indicators(reference, problem, points):
+def five_indicators(reference, problem, points):
     def mean_gap(points, others):
         return math.sqrt(sum(min(distance(a, b) for b in others) ** 2 for a in points)) / len(points)
 
@@ -189,14 +189,14 @@ def _five_indicators(reference, problem, points):
 def study_run_indicators(folder):
     reference = Reference(folder)
     for run, fronts in _saved_fronts(folder):
-        yield *run, *_five_indicators(reference, run[1], fronts[max(fronts)])
+        yield *run, *five_indicators(reference, run[1], fronts[max(fronts)])
 
 
 def archived_run_indicators(folder):
     reference = Reference(folder)
     columns = "file_path, study, algorithm, problem, run_no, list(objectives)"
     for *front, points in run_sql(folder, f"SELECT {columns} FROM ({FRONT_FILES_LOAD}) GROUP BY ALL")[1]:
-        yield *front, *_five_indicators(reference, front[3], points)
+        yield *front, *five_indicators(reference, front[3], points)
 
 
 def study_algorithm_ranking(folder):
