@@ -4,8 +4,9 @@ import random
 
 import pytest
 
+from strandfront.operators import kmers
 from strandfront.operators.kmers import index_segments, occurrences, posting_lists, sequence_pages
-from strandfront.plans.limits import settings
+from strandfront.plans.limits import BLOCK_SPAN, settings
 from strandfront.sources.tables import SCHEMAS
 from tests.support import tuples
 
@@ -60,3 +61,18 @@ def test_kmers_may_be_longer_than_lines_and_pages(spark):
         pages = sequence_pages(lines_of(spark, "\n".join(lines)), 40)
     assert sorted(tuples(occurrences(pages, 40).select("kmer", "base_offset"))) == truth
     assert sorted(tuples(index_segments(pages, 40).selectExpr("kmer", "explode(offsets)"))) == truth
+
+
+@pytest.mark.parametrize("page_size", [2, 100, 4096])
+def test_reads_that_start_in_a_repeat_are_found_without_keeping_a_text_per_place(spark, monkeypatch, page_size):
+    rng, kept, store = random.Random(0), [], kmers.store
+    genome = "".join("A" * 50 + "".join(rng.choices("CGT", k=40)) for _ in range(8)) + "A" * 100
+    reads = [genome[90 : 90 + length] for length in range(21, 400, 9)]
+    reads += [read + "G" for read in reads[::4]] + ["A" * 42, "A" * 84, "A" * 90, "A" * 101, genome, genome + "A"]
+    monkeypatch.setattr(kmers, "store", lambda rows: kept.append(store(rows)) or kept[-1])
+    with settings(spark, {BLOCK_SPAN.key: 256 * page_size}):
+        table = spark.createDataFrame(enumerate(reads), "line_id long, sequence string")
+        found = sorted(tuples(kmers.locate_reads(lines_of(spark, genome), table)))
+    hits = [[at for at in range(len(genome)) if genome.startswith(read, at)] for read in reads]
+    assert found == [(n, len(at), 1, "file", at[0]) if at else (n, 0, 0, None, None) for n, at in enumerate(hits)]
+    assert kept[-1].count() == len({read for read in reads if read in genome})
