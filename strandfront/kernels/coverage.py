@@ -9,6 +9,9 @@ ANTENNA_REACH = 20
 MOST_UNCOVERED_PCT = 10
 MOST_ANTENNAS = 60
 
+# With more sites, so many reach each patch that drawing every plan's antennas is cheaper.
+_MOST_PATCHED_SITES = 600
+
 
 def covered_cells(plans: np.ndarray, xs: np.ndarray, ys: np.ndarray, count: int) -> np.ndarray:
     """The cells that each of ``count`` plans covers, from the plan and the place of every antenna.
@@ -32,9 +35,51 @@ def covered_cells(plans: np.ndarray, xs: np.ndarray, ys: np.ndarray, count: int)
     return covered
 
 
-def plan_scores(plans: np.ndarray, sites: np.ndarray) -> np.ndarray:
-    """For rows of one bit per site: the sites used, the percentage left uncovered, and the violation."""
-    plan, site = plans.nonzero()
-    used, uncovered = plans.sum(axis=1), 100 - 100.0 * covered_cells(plan, *sites[site].T, len(plans)) / TERRAIN_SIDE**2
-    violation = np.minimum(MOST_UNCOVERED_PCT - uncovered, 0) + np.minimum(MOST_ANTENNAS - used, 0)
-    return np.column_stack([used, uncovered, violation])
+class Terrain:
+    """Scores many plans on the same ``sites``. Cells that the same sites reach form a patch, and count together."""
+
+    def __init__(self, sites: np.ndarray):
+        self.sites, self.layers = sites, None
+        if not 0 < len(sites) <= _MOST_PATCHED_SITES:
+            return
+        cells = np.arange(TERRAIN_SIDE)[:, None, None]
+        reached = (cells >= sites.T - ANTENNA_REACH) & (cells <= sites.T + ANTENNA_REACH)
+        across, down = np.packbits(reached, axis=2).swapaxes(0, 1)
+        sets = np.ascontiguousarray(across[:, None] & down).view(f"V{down.shape[1]}")
+        patches, areas = np.unique(sets, return_counts=True)
+        members = np.unpackbits(patches[:, None].view(np.uint8), axis=1)
+        order = np.argsort(members.sum(axis=1), kind="stable")[::-1]
+        patch, site = members[order].nonzero()
+        depth = np.arange(len(patch)) - np.searchsorted(patch, patch)
+        # Layer i names the i-th site of the patches that have so many, which are the first ones.
+        self.layers = [site[depth == layer].astype(np.int16) for layer in range(depth.max(initial=-1) + 1)]
+        self.area_bits = [areas[order] >> bit & 1 == 1 for bit in range((TERRAIN_SIDE**2).bit_length())]
+
+    def scores(self, plans: np.ndarray) -> np.ndarray:
+        """For rows of one bit per site: the sites used, the percentage left uncovered, and the violation."""
+        used, uncovered = plans.sum(axis=1, dtype=np.int32), 100 - 100.0 * self._covered(plans) / TERRAIN_SIDE**2
+        violation = np.minimum(MOST_UNCOVERED_PCT - uncovered, 0) + np.minimum(MOST_ANTENNAS - used, 0)
+        return np.column_stack([used, uncovered, violation])
+
+    def _covered(self, plans: np.ndarray) -> np.ndarray:
+        """A patch has one bit per plan. Its area is added to all plans at once, binary digit by binary digit."""
+        if self.layers is None or not len(plans):
+            plan, site = plans.nonzero()
+            return covered_cells(plan, *self.sites[site].T, len(plans))
+        chosen = np.packbits(np.ascontiguousarray(plans.T), axis=1)
+        covered = np.zeros((len(self.area_bits[0]), chosen.shape[1]), np.uint8)
+        for layer in self.layers:
+            covered[: len(layer)] |= chosen.take(layer, axis=0)
+        total, carries = np.zeros(len(plans), np.int32), []
+        for bit, patches in enumerate(self.area_bits):
+            rows, carries = np.concatenate([covered.compress(patches, axis=0), *carries]), []
+            while len(rows) > np.iinfo(np.uint8).max:
+                # Three rows become their sum and its carry.
+                a, b, c = rows[: len(rows) // 3 * 3].reshape(3, -1, rows.shape[1])
+                odd = a ^ b
+                carries.append(a & b | odd & c)
+                c ^= odd
+                rows = rows[2 * len(a) :]
+            ones = np.unpackbits(rows, axis=1, count=len(plans)).sum(axis=0, dtype=np.uint8)
+            total += ones.astype(np.int32) << bit
+        return total

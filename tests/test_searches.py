@@ -54,6 +54,25 @@ def test_a_run_scores_exactly_its_budget_and_every_design_once(monkeypatch):
     assert (scored["plans"], len(state[0])) == (95, 10)
 
 
+def test_only_the_survivors_of_a_scored_brood_leave_a_generation():
+    breeder = PlanBreeder(np.random.default_rng(0).uniform(0, 287, (80, 2)))
+    starts, advance = np.eye(10, 80, dtype=np.int8), evolution._generation({"p": breeder}, Effort(10, 500), births=80)
+    state = starts, breeder.score(starts), [0], [0]
+    for spent in (90, 170, 250):
+        state = advance(["p"], *state)[:-1]
+        assert (len(state[0]), state[2][0]) == (10, spent) and (state[1] == breeder.score(state[0])).all()
+
+
+@pytest.mark.parametrize("n_sites", [1, 9, 200, 700])
+def test_plans_are_scored_as_if_cell_by_cell(n_sites):
+    random, (x, y) = np.random.default_rng(n_sites), np.indices([287, 287])
+    sites = random.integers(-60, 640, (n_sites, 2)) / 2
+    plans = (random.random((21, n_sites)) < np.linspace(0, 1, 21)[:, None] ** 3).astype(np.int8)
+    reach = np.array([(abs(x - site[0]) <= 20) & (abs(y - site[1]) <= 20) for site in sites])
+    uncovered = [100 - 100.0 * reach[plan == 1].any(axis=0).sum() / 287**2 for plan in plans]
+    assert PlanBreeder(sites).score(plans)[:, 1].tolist() == uncovered
+
+
 def test_plans_end_feasible_rightly_scored_and_alike_however_they_are_split(spark, awkward_tables):
     (sites,) = (row.sites for row in table_rows(awkward_tables, "problems") if row.problem == "masts")
     rows = however_split(spark, lambda: designs.antenna_plan_search(spark, awkward_tables, Effort(20, 1200)))
