@@ -43,6 +43,18 @@ def test_children_are_tours_even_of_very_few_or_coinciding_sites(size):
     assert (np.sort(children) == np.arange(size)).all()
 
 
+def test_a_brood_of_tours_measures_each_leg_once_and_equals_that_without_a_table(monkeypatch):
+    sites, roots, sqrt = np.random.default_rng(0).integers(0, 9, (32, 2)) * 1.5, [], np.sqrt
+    breeder = TourBreeder(sites)
+    parents = breeder.draw(np.random.default_rng(1), 8).repeat(2, axis=0)
+    monkeypatch.setattr(np, "sqrt", lambda squares, **out: roots.append(squares.size) or sqrt(squares, **out))
+    children = breeder.vary(np.random.default_rng(2), parents, 2001)
+    assert breeder.score(children)[:, 0].tolist() == [length_of(tour, sites) for tour in children]
+    assert sum(roots) == 32 * 32
+    monkeypatch.setattr(TourBreeder, "TABULATED_SITES", 0)
+    assert TourBreeder(sites).vary(np.random.default_rng(2), parents, 2001).tolist() == children.tolist()
+
+
 def test_a_run_scores_exactly_its_budget_and_every_design_once(monkeypatch):
     breeder, scored = PlanBreeder(np.random.default_rng(0).uniform(0, 287, (80, 2))), Counter()
     starts, score = np.eye(3, 80, dtype=np.int8), PlanBreeder.score
