@@ -90,7 +90,7 @@ class WindowStore:
             offered = checkpoint(offered)
             applied = self.readings.read_near(offered).selectExpr(*self.readings.key, "n AS applied")
             offered = offered.join(applied, self.readings.key, "left").where("n > coalesce(applied, 0)")
-        unseen = store(offered, "received")
+        unseen = store(offered, "received", gathered=False)
         for day in days_of(unseen.selectExpr("received AS day")):
             step = self.readings.next_version()
             self.readings.merge(step, unseen.where(f"received = {day}").withColumn("step", F.lit(step)))

@@ -104,13 +104,11 @@ class RangedTable:
         self, ranges: list[_Range], changes: DataFrame, sizes: dict[int, int], folder: str, version: int
     ) -> dict[int, list[_Range]]:
         """Write the ranges that have changes anew, and return the ranges that take the place of each."""
-        stored = self._scan([ranges[number] for number in sizes if ranges])
-        stored = stored.withColumn("_range", self._range_number(ranges, stored, self.key))
         sizes = {number: size + (ranges[number].rows if ranges else 0) for number, size in sizes.items()}
         age = F.row_number().over(Window.partitionBy("_range", *self.key).orderBy(F.desc("_deleted")))
         parts = (
             part.withColumn("_age", age).where("_age = 1 AND _deleted IS NOT TRUE")
-            for part in self._in_files(changes.unionByName(stored, allowMissingColumns=True), sizes)
+            for part in self._in_files(ranges, changes, sizes)
         )
         current = reduce(DataFrame.union, parts).sortWithinPartitions("_range", *self.key)
         current.select("_range", *self.schema.names).write.parquet(folder, partitionBy="_range")
@@ -124,30 +122,49 @@ class RangedTable:
             written[number].append(_Range(json.loads(key), f"version_{version}/_range={number}/{name}", count))
         return written
 
-    def _in_files(self, rows: DataFrame, sizes: dict[int, int]) -> list[DataFrame]:
+    def _in_files(self, ranges: list[_Range], changes: DataFrame, sizes: dict[int, int]) -> list[DataFrame]:
         """Shuffle ranges of these sizes whole if they fit a file, and else into files that are half full."""
-        limit = RANGE_ROWS(self.spark)
-        large = [number for number, size in sizes.items() if size > limit]
-        is_large, parts = F.col("_range").isin(large), []
-        if len(large) < len(sizes):
-            parts.append(rows.where(~is_large).repartition(len(sizes) - len(large), "_range"))
-        if large:
+
+        def rows_of(numbers: list[int]) -> DataFrame:
+            changed = changes.where(F.col("_range").isin(numbers))
+            return changed.unionByName(self._numbered(ranges, numbers), allowMissingColumns=True) if ranges else changed
+
+        limit, parts = RANGE_ROWS(self.spark), []
+        if small := [number for number, size in sizes.items() if size <= limit]:
+            parts.append(rows_of(small).repartition(len(small), "_range"))
+        if large := [number for number, size in sizes.items() if size > limit]:
             files = math.ceil(2 * sum(map(sizes.get, large)) / limit)
-            parts.append(rows.where(is_large).repartitionByRange(files, "_range", *self.key))
+            parts.append(rows_of(large).repartitionByRange(files, "_range", *self.key))
         return parts
 
+    def _numbered(self, ranges: list[_Range], numbers: list[int]) -> DataFrame:
+        """The stored rows of these ranges with their ``_range``, which their file tells without a search."""
+        rows = self._scan([ranges[number] for number in numbers])
+        if len(numbers) == 1:
+            return rows.withColumn("_range", F.lit(numbers[0]))
+        listing = F.from_json(F.lit(json.dumps({ranges[number].file: number for number in numbers})), "map<string,int>")
+        files = self.spark.range(0, 1, 1, 1).select(F.explode(listing).alias("_file", "_range"))
+        named = rows.withColumn("_file", F.expr("substring_index(_metadata.file_path, '/', -3)"))
+        number = F.expr("coalesce(_range, raise_error(concat('no range has the file ', _file)))")
+        return named.join(F.broadcast(files), "_file", "left").withColumn("_range", number).drop("_file")
+
     def _range_number(self, ranges: list[_Range], rows: DataFrame, names: list[str], strictly: bool = False) -> Column:
         """By binary search, the last range that starts at or ``strictly`` before a key; null if that has a null."""
         key = _comparable(rows, names)
         kind = rows.select(F.array(key)).schema[0].dataType
         starts = F.from_json(F.lit(json.dumps([each.first for each in ranges])), kind)
 
+        def reaches(number: Column) -> Column:
+            return F.get(starts, number) < key if strictly else F.get(starts, number) <= key
+
         def advance(number: Column, step: Column) -> Column:
-            start = F.get(starts, number + step)
-            return F.when(start < key if strictly else start <= key, number + step).otherwise(number)
+            return F.when(reaches(number + step), number + step).otherwise(number)
 
         steps = [1 << power for power in reversed(range(len(ranges).bit_length()))]
-        found = F.aggregate(F.lit(steps), F.lit(0), advance) if len(ranges) > 1 else F.lit(0)
+        found, last = F.lit(0), len(ranges) - 1
+        if last > 0:
+            # Keys that rise with time mostly fall into the last range.
+            found = F.when(reaches(F.lit(last)), last).otherwise(F.aggregate(F.lit(steps), found, advance))
         return F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names)), found)
 
     def _ranges(self, before: int | None) -> list[_Range]:

@@ -53,6 +53,20 @@ def test_the_bounds_of_the_ranges_are_a_constant_of_the_plan(spark, tmp_path):
     assert "from_json" not in search._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_merge_searches_the_ranges_of_its_changes_and_not_of_stored_rows(spark, tmp_path, monkeypatch):
+    table, searched, search = RangedTable(spark, tmp_path / "a b", "id long", ["id"]), [], RangedTable._range_number
+
+    def counting(own, ranges, rows, names):
+        searched.append(rows.count())
+        return search(own, ranges, rows, names)
+
+    table.merge(0, spark.range(0, 200, 2))
+    monkeypatch.setattr(RangedTable, "_range_number", counting)
+    table.merge(1, spark.range(1, 250, 50))
+    assert sum(searched) == 5
+    assert sorted(row.id for row in table.read().collect()) == sorted([*range(0, 200, 2), *range(1, 250, 50)])
+
+
 def test_gaps_null_keys_and_probes_without_the_first_key_are_refused(spark, tmp_path):
     table, rows = RangedTable(spark, tmp_path, ROWS, ["name", "number"]), spark.createDataFrame([("a", None, 1)], ROWS)
     with pytest.raises(ValueError, match="next version"):
