@@ -85,6 +85,19 @@ def test_plans_are_scored_as_if_cell_by_cell(n_sites):
     assert PlanBreeder(sites).score(plans)[:, 1].tolist() == uncovered
 
 
+def test_a_task_of_evolving_runs_holds_few_python_workers_and_each_design_once(spark, awkward_tables, monkeypatch):
+    workers, checkpoint = [], evolution.checkpoint
+
+    def watched(rows):
+        workers.append(rows._jdf.queryExecution().analyzed().toString().count("MapInArrow"))
+        assert not {"design", "variables"} <= set(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(evolution, "checkpoint", watched)
+    assert designs.evolve_front(spark, awkward_tables, Effort(10, 100)).count()
+    assert 1 <= max(workers) <= 4
+
+
 def test_plans_end_feasible_rightly_scored_and_alike_however_they_are_split(spark, awkward_tables):
     (sites,) = (row.sites for row in table_rows(awkward_tables, "problems") if row.problem == "masts")
     rows = however_split(spark, lambda: designs.antenna_plan_search(spark, awkward_tables, Effort(20, 1200)))
