Stop shuffling every list of nearest_neighbors in large groups

Symptom: Once a problem outgrew one task, nearest_neighbors shuffled about twenty times as many bytes per trial.
Evidence: Every list of a large group was shuffled twice, to be merged and to be joined to its row: 59 of 101 MB on 380,000 trials, though nearly all lists came from one cell.
Fix: Rows go to their cell whole and get their list there. Only rows near a cell's wall, and vectors with very many copies, still ask other cells and are merged and joined.
Effect: at 1 GB of input CPU 738 -> 720 s, shuffle 3.01 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 168 -> 151 MB; at 6 GB of input CPU 3137 -> 2668 s, shuffle 19.37 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 84 -> 60 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 829 -> 635 s, shuffle 3.01 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -78,6 +78,31 @@ def search_radius(gaps: np.ndarray, apart: bool) -> np.ndarray:
     return np.where(last > 0, last, np.inf) if apart else last
 
 
+def wall_distances(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How far each point is from the outside of a region. Rounding never lifts it above that of a point there."""
+    with np.errstate(over="ignore"):
+        return np.sqrt(np.square(np.minimum(points - low, high - points).min(axis=1)))
+
+
+def radius_bounds(points: np.ndarray, asks: np.ndarray, enough: np.ndarray, count: int, apart: bool) -> np.ndarray:
+    """For each point that ``asks``, a radius that holds its ``count`` nearest; infinite if none is known.
+
+    The diagonal of the point's box will do if it is below ``enough``. Otherwise the box is searched, or else all.
+    """
+    radius = np.full(len(points), np.inf)
+    boxes = Boxes(points, compact=True)
+    for box, rows in enumerate(boxes.rows):
+        if len(rows) <= 2 * count:
+            continue
+        if not apart:
+            radius[rows] = distances(boxes.low[[box]], boxes.high[[box]]).item()
+        if len(unsure := rows[asks[rows] & (radius[rows] >= enough[rows])]):
+            radius[unsure] = search_radius(nearest(points[unsure], points[rows], count, apart)[1], apart)
+    if len(points) >= count and len(unsure := np.flatnonzero(asks & np.isinf(radius))):
+        radius[unsure] = search_radius(nearest(points[unsure], points, count, apart)[1], apart)
+    return radius
+
+
 def _nearest_directly(queries: np.ndarray, points: np.ndarray, count: int, apart: bool) -> Arrays:
     found, gaps = np.empty((len(queries), count), np.intp), np.empty((len(queries), count))
     for rows in row_slices(len(queries), len(points)):

@@ -1,17 +1,20 @@
 """Neighbours of rows: the nearest in space, and the adjacent on a wrapped grid."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandfront.arguments import require_positive
-from strandfront.kernels.neighbors import nearest, reachable, search_radius
+from strandfront.kernels.neighbors import nearest, radius_bounds, reachable, wall_distances
 from strandfront.kernels.space import Boxes, distinct_rows
 from strandfront.plans.cells import Cells, join_on_point
 from strandfront.plans.groups import Grouping, Groups
+from strandfront.plans.lineage import checkpoint
 from strandfront.plans.lookup import Lookup
 from strandfront.plans.ordering import first_copies, numbered
-from strandfront.plans.tasks import extend_groups, reduce_groups
+from strandfront.plans.tasks import extend_chosen, extend_cogroups, extend_groups, reduce_groups
 
 _LISTS = "neighbor_ids array<long>, neighbor_distances array<double>"
 
@@ -118,21 +121,53 @@ def torus_neighbors(rows: DataFrame, by: Grouping, id_column: str) -> DataFrame:
 
 
 def _across_cells(points: DataFrame, groups: Groups, id_column: str, count: int, apart: bool) -> DataFrame:
-    """Search once per distinct vector. The points around it bound how far it must look into other cells."""
-
-    def ask(cell, low, high, own, asks):
-        targets, asked = [np.empty(0, np.intp)], [own[:0]]
-        for rows in Boxes(own, compact=True).rows:
-            if len(queries := own[rows[asks[rows]]]) == 0:
-                continue
-            queries = queries[distinct_rows(queries)[0]]
-            around = own[rows] if len(rows) > 2 * count else own
-            radius = np.full(len(queries), np.inf)
-            if len(around) >= count:
-                radius = search_radius(nearest(queries, around, count, apart)[1], apart)
-            query, target = reachable(queries, radius, low, high)
+    """Rows go to their cells whole. Those whose neighbours must all lie there get lists that are never shuffled.
+
+    The others, which lie near a wall or have too many copies for a cell, are searched for once per distinct vector.
+    """
+
+    def measure(own, asks, crowded, low, high):
+        # A group too small to be sampled has no region, and so no walls.
+        room = wall_distances(own, low, high) if len(low) else np.full(len(own), np.inf)
+        radius = radius_bounds(own, asks, room, count, apart)
+        return radius, asks & ~crowded & (radius < room)
+
+    def search(ids, own, inner):
+        order = np.argsort(ids)
+        found, gaps = nearest(own[inner], own[order], count, apart)
+        return ids[order][found], gaps
+
+    vector, cell = [*groups.keys, "_point"], [*groups.keys, "_cell"]
+    hashed = points.withColumn("_vector", F.xxhash64(*vector))
+    copies = Groups.measure(hashed, ["_vector"], max(count, groups.limit // 4))
+    rare, crowded = (part(hashed).drop("_vector") for part in (copies.small, copies.large))
+    # Of many copies of a vector, only the first few can be on any list. The last of those asks for the rest.
+    firsts = copies.pin(first_copies(crowded, groups, "_point", [id_column], count, "_copy"))
+    firsts = firsts.withColumns({"_asks": F.expr(f"_asks OR _copy = {count}"), "_crowded": F.lit(True)}).drop("_copy")
+    listable = rare.withColumn("_crowded", F.lit(False)).unionByName(firsts)
+    cells = Cells.of(listable, groups, carried=listable.drop(*vector, id_column).columns, compact=True)
+
+    inputs = ["_point", "_asks", "_crowded"], ["_low", "_high"]
+    measured = extend_cogroups(cells.points, cells.regions, cell, measure, inputs, "_radius double, _inner boolean")
+    rows = checkpoint(measured)
+    inner = extend_chosen(rows, cell, search, [id_column, "_point", "_inner"], _LISTS, "_inner")
+    outer = rows.where("_asks AND NOT _inner")
+    waiting = outer.where("NOT _crowded").select(*points.columns).unionByName(crowded.where("_asks"))
+    lists = _merged_lists(_answers(cells, outer, id_column, count, apart), vector, count, apart)
+    listed = join_on_point(waiting, lists, groups.keys)
+    return listed.unionByName(inner.select(*listed.columns))
+
+
+def _answers(cells: Cells, askers: DataFrame, id_column: str, count: int, apart: bool) -> DataFrame:
+    """For each distinct vector of ``askers``, a list from every cell that comes within its ``_radius``."""
+
+    def ask(cell, low, high, own, radius):
+        distinct, targets, asked = distinct_rows(own)[0], [], []
+        for box in Boxes(own[distinct], compact=True).rows:
+            rows = distinct[box]
+            query, target = reachable(own[rows], radius[rows], low, high)
             targets.append(target)
-            asked.append(queries[query])
+            asked.append(own[rows[query]])
         return np.concatenate(targets), np.concatenate(asked)
 
     def answer(ids, own, queries):
@@ -140,19 +175,12 @@ def _across_cells(points: DataFrame, groups: Groups, id_column: str, count: int,
         found, gaps = nearest(queries, own[order], count, apart)
         return queries, ids[order][found], gaps
 
-    vector = [*groups.keys, "_point"]
-    # Of many copies of a vector, only the first few can be on any list. The last of those asks for the rest.
-    listable = first_copies(points.select(*vector, id_column, "_asks"), groups, "_point", [id_column], count, "_copy")
-    listable = listable.selectExpr(*vector, id_column, f"_asks OR _copy = {count} AS _asks")
-    cells = Cells.of(listable, groups, compact=True)
-    questions = cells.send(ask, ["_point", "_asks"], "_point array<double>")
-    inputs = [id_column, "_point"], ["_point"]
-    answers = cells.receive(questions, answer, inputs, f"_point array<double>, {_LISTS}")
-    return join_on_point(points.where("_asks"), _merged_lists(answers, vector, count, apart), groups.keys)
+    questions = replace(cells, points=askers).send(ask, ["_point", "_radius"], "_point array<double>")
+    return cells.receive(questions, answer, ([id_column, "_point"], ["_point"]), f"_point array<double>, {_LISTS}")
 
 
 def _merged_lists(answers: DataFrame, vector: list[str], count: int, apart: bool) -> DataFrame:
-    """The best of the lists that a vector got from its cells. Most get only one, which needs no sorting."""
+    """The best of the lists that a vector got from its cells. A single one needs no sorting."""
     entry = f"struct({apart} AND gap = 0 AS unfit, gap, id)"
     merged = f"slice(sort_array(zip_with(flatten(found.gaps), flatten(found.ids), (gap, id) -> {entry})), 1, {count})"
     return (

@@ -21,7 +21,7 @@ from strandfront.functions.draws import uniform
 from strandfront.kernels.space import KdTree, locate
 from strandfront.plans.groups import Groups
 from strandfront.plans.lineage import checkpoint
-from strandfront.plans.tasks import Kernel, reduce_cogroups, reduce_groups, spread
+from strandfront.plans.tasks import Kernel, extend_cogroups, reduce_cogroups, reduce_groups, spread
 
 SAMPLES_PER_CELL = 48
 
@@ -43,21 +43,24 @@ class Cells:
     regions: DataFrame
 
     @classmethod
-    def of(cls, points: DataFrame, groups: Groups, size: str | None = None, **shape: bool) -> Cells:
+    def of(
+        cls, points: DataFrame, groups: Groups, size: str | None = None, carried: Sequence[str] = (), **shape: bool
+    ) -> Cells:
         """Partition rows of the group keys, the vector ``_point`` and any further numeric columns.
 
         A vector may repeat only a bounded number of times, since its copies share a cell. ``shape`` takes the
         options of ``KdTree``: distance searches need ``compact`` cells, and fewer ``aligned`` ones depend on another.
         ``size`` is SQL for the points that a cell of the row's group should hold, in place of the limit.
+        The columns named in ``carried`` may be of any type and hold nulls.
         """
         keys = list(groups.keys)
         cell_rows = f"greatest({size or groups.limit}, 8 * sqrt(_rows))"
         sized = groups.sized(points).selectExpr(
             "*", f"{cell_rows} AS _cell_rows", f"ceil(_rows / {cell_rows}) AS _packs"
         )
-        trees = _grow_trees(sized, keys, min(SAMPLES_PER_CELL, groups.limit), shape)
+        trees = _grow_trees(sized.drop(*carried), keys, min(SAMPLES_PER_CELL, groups.limit), shape)
         regions = trees.where("_axis < 0").selectExpr(*keys, "_link AS _cell", "_low", "_high", "_cells")
-        return cls(keys, checkpoint(_route(sized, trees, keys, points.drop(*keys))), regions)
+        return cls(keys, checkpoint(_route(sized, trees, keys, points.drop(*keys), carried)), regions)
 
     def region_copies(self) -> DataFrame:
         """For every ``_cell``, all regions of its group, each numbered by ``_region``."""
@@ -125,20 +128,24 @@ def _grow_trees(sized: DataFrame, keys: list[str], samples_per_cell: int, shape:
     return checkpoint(spread(reduce_groups(sample, keys, grow, ["_point", "_packs"], _NODE_SCHEMA), *keys, "_node"))
 
 
-def _route(sized: DataFrame, trees: DataFrame, keys: list[str], payload: DataFrame) -> DataFrame:
+def _route(
+    sized: DataFrame, trees: DataFrame, keys: list[str], payload: DataFrame, carried: Sequence[str]
+) -> DataFrame:
     """Find each point's cell. The points are dealt into packs, and every pack gets a copy of the tree."""
-    columns = payload.columns
+    columns, pack, nodes = payload.columns, [*keys, "_pack"], ["_node", "_axis", "_cut", "_link"]
 
-    def place(*arrays):
-        *values, node, axis, cut, link = arrays
+    def find(points, node, axis, cut, link):
         order = np.argsort(node)
-        return *values, locate(values[columns.index("_point")], axis[order], cut[order], link[order])
-
-    return reduce_cogroups(
-        sized.withColumn("_pack", F.expr("pmod(xxhash64(_point), _packs)")),
-        trees.withColumn("_pack", F.expr("explode(sequence(0L, _packs - 1))")),
-        [*keys, "_pack"],
-        place,
-        (columns, ["_node", "_axis", "_cut", "_link"]),
-        f"{payload.schema.toDDL()}, _cell long",
-    ).drop("_pack")
+        return locate(points, axis[order], cut[order], link[order])
+
+    def place(*arrays):
+        values, tree = arrays[: len(columns)], arrays[len(columns) :]
+        return *values, find(values[columns.index("_point")], *tree)
+
+    packed = sized.withColumn("_pack", F.expr("pmod(xxhash64(_point), _packs)"))
+    copies = trees.withColumn("_pack", F.expr("explode(sequence(0L, _packs - 1))"))
+    if carried:
+        routed = extend_cogroups(packed.select(*pack, *columns), copies, pack, find, (["_point"], nodes), "_cell long")
+    else:
+        routed = reduce_cogroups(packed, copies, pack, place, (columns, nodes), f"{payload.schema.toDDL()}, _cell long")
+    return routed.drop("_pack")

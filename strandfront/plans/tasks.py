@@ -68,6 +68,24 @@ def extend_groups(
     return _map_groups(ordered, keys, kernel, names, Output(rows, rows.columns, added), per_row=True)
 
 
+def extend_chosen(
+    rows: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], added: str, chosen: str
+) -> DataFrame:
+    """``extend_groups`` without a shuffle, for rows that are ``grouped`` already.
+
+    ``kernel`` sees a whole group, but computes only for the rows whose column ``chosen`` is true. The others drop out.
+    """
+    output = Output(rows, rows.columns, added)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, keys):
+            columns = [sliceable(table[name]) for name in inputs]
+            results = [kernel(*(column[start:end] for column in columns)) for start, end in pairwise(bounds)]
+            yield from output.table(table.filter(table[chosen]), results).to_batches()
+
+    return rows.mapInArrow(scan, output.schema)
+
+
 def filter_groups(
     rows: DataFrame, keys: Sequence[str], kernel: Kernel, inputs: Sequence[str], order_by: str | None = None
 ) -> DataFrame:
@@ -115,6 +133,26 @@ def reduce_cogroups(
     return first.cogroup(second).applyInArrow(reduce, output.schema)
 
 
+def extend_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    kernel: Kernel,
+    inputs: tuple[Sequence[str], Sequence[str]],
+    added: str,
+) -> DataFrame:
+    """``extend_groups`` over ``left``, whose kernel also gets the rows of ``right``. The result is ``grouped``."""
+    output = Output(left, left.columns, added)
+
+    def extend(own: pa.Table, other: pa.Table) -> pa.Table:
+        result = kernel(*to_numpy(own, inputs[0]), *to_numpy(other, inputs[1])) if own.num_rows else None
+        return output.table(own, [result])
+
+    first = spread(left, *keys, heavy=True).groupBy(*keys)
+    second = spread(_project(right, keys, inputs[1]), *keys, heavy=True).groupBy(*keys)
+    return first.cogroup(second).applyInArrow(extend, output.schema)
+
+
 class _Packed:
     """A function that is pickled once, however many steps use it, and arrives in a task as the function itself."""
 

@@ -9,7 +9,7 @@ from strandfront.functions.vectors import vector_sum
 from strandfront.kernels import loads, volume
 from strandfront.kernels.dominance import front_ranks
 from strandfront.kernels.thinning import thin_by_crowding
-from strandfront.operators import thinning
+from strandfront.operators import neighbors, thinning
 from strandfront.operators.archives import margin_archive
 from strandfront.operators.duplicates import near_duplicates
 from strandfront.operators.hypervolume import hypervolume, with_contributions
@@ -152,6 +152,28 @@ def test_neighbours_are_listed_only_for_the_rows_that_ask(spark, limit):
     assert sorted(some) == sorted(with_neighbors(front, FAMILY, "id", 3).where("id % 7 = 6").collect())
 
 
+def test_only_the_lists_of_rows_near_a_wall_leave_their_cell(spark, monkeypatch):
+    front, shuffled, merge = front_of(spark, points_of("cloud", 4 * LIMIT, 2)), [], neighbors._merged_lists
+    monkeypatch.setattr(neighbors, "_merged_lists", lambda lists, *rest: shuffled.append(lists) or merge(lists, *rest))
+    with settings(spark, {TASK_ROWS.key: LIMIT, "spark.sql.shuffle.partitions": 3}):
+        assert with_neighbors(front, FAMILY, "id", 3).count() == 4 * LIMIT
+        assert 0 < shuffled[0].count() < 2 * LIMIT
+
+
+@pytest.mark.parametrize(
+    "shape, width, count, apart",
+    [("copies", 2, 20, False), ("copies", 3, 2, True), ("grid", 1, 3, True), ("grid", 2, 150, False)],
+)
+def test_cells_give_the_lists_of_one_task_and_keep_odd_rows(spark, shape, width, count, apart):
+    odd = "IF(id % 2 = 0, 9007199254740993 + id, NULL) AS big", "IF(id % 3 = 0, map('a', id), NULL) AS tags"
+    front = front_of(spark, points_of(shape, 400, width)).selectExpr("*", *odd)
+    front = front.union(front.where("id % 50 = 0"))
+    with settings(spark, {TASK_ROWS.key: 120, "spark.sql.shuffle.partitions": 3}):
+        split = with_neighbors(front, FAMILY, "id", count, apart=apart).collect()
+    whole = with_neighbors(front, FAMILY, "id", count, apart=apart).collect()
+    assert sorted(map(repr, split)) == sorted(map(repr, whole))
+
+
 def test_an_evenly_spaced_front_is_thinned_in_few_passes(spark, monkeypatch):
     points, passes, one_pass = np.outer(np.arange(4.0 * LIMIT), [1, -1]), [], thinning._crowding_pass
     monkeypatch.setattr(thinning, "_crowding_pass", lambda *arguments: passes.append(1) or one_pass(*arguments))
