@@ -1,12 +1,13 @@
 """K-mer indexes of short sequences whose results are known."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from strandfront.operators import kmers
 from strandfront.operators.kmers import index_segments, occurrences, posting_lists, sequence_pages
-from strandfront.plans.limits import BLOCK_SPAN, settings
+from strandfront.plans.limits import BLOCK_SPAN, BROADCAST_ROWS, settings
 from strandfront.sources.tables import SCHEMAS
 from tests.support import tuples
 
@@ -76,3 +77,33 @@ def test_reads_that_start_in_a_repeat_are_found_without_keeping_a_text_per_place
     hits = [[at for at in range(len(genome)) if genome.startswith(read, at)] for read in reads]
     assert found == [(n, len(at), 1, "file", at[0]) if at else (n, 0, 0, None, None) for n, at in enumerate(hits)]
     assert kept[-1].count() == len({read for read in reads if read in genome})
+
+
+def shuffled_rows(spark, job_group):
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("broadcast_rows", [2, 1000])
+def test_places_that_only_start_like_a_read_are_not_shuffled(spark, broadcast_rows):
+    rng, start, group = random.Random(0), "ACGTTGCAAGCTTAGGCATCC", f"lookup {broadcast_rows}"
+    genome = "".join(start + "".join(rng.choices("ACGT", k=19)) for _ in range(3000))
+    reads = [(number, genome[4080 : 4080 + length]) for number, length in enumerate((36, 41, 150))]
+    odd = [reads[0], (0, reads[1][1].lower()), (3, None), (4, ""), (5, start + "N"), (None, start + "T" * 19)]
+    table = spark.createDataFrame(reads + odd, "line_id long, sequence string")
+    rows = [("file", 0, genome), ("file", 1 << 30, None), (None, 0, genome)]
+    lines = spark.createDataFrame(rows, SCHEMAS["fasta_lines"])
+    spark.sparkContext.setJobGroup(group, "counted by the test")
+    with settings(spark, {BROADCAST_ROWS.key: broadcast_rows}):
+        found = tuples(kmers.locate_reads(lines, table))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert Counter(found) == Counter([(None, 0, 0, None, None), *((n, 1, 1, "file", 4080) for n in (0, 0, 0, 1, 2))])
+    assert 0 < shuffled_rows(spark, group) < 1000
+
+
+def test_nothing_is_looked_up_without_a_usable_read(spark):
+    reads = spark.createDataFrame([(0, "ACGT"), (1, None)], "line_id long, sequence string")
+    assert kmers.locate_reads(lines_of(spark, SAMPLE), reads).count() == 0
