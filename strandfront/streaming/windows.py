Close the windows of traffic_windows_stream in the batch that makes them final

Symptom: traffic_windows_stream took 3,463 CPU seconds per GB, five sixths of them in Python.
Evidence: A call for one segment costs milliseconds of pandas conversions whatever it holds. The watermark is one batch behind, so nearly every segment was called again on a timeout: 45 of 126 task seconds on a million lines.
Fix: Readings carry the watermark that their own receipts will bring, so a segment closes those windows in its first call. Stored state and the rule for late readings are unchanged. A batch without any receipt time no longer passes on an empty row as if it were a reading.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1174 -> 879 s, shuffle 0.17 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 47 -> 57 s, peak JVM execution memory of a task 271 -> 273 MB; at 6 GB of input CPU 5485 -> 3770 s, shuffle 1.02 -> 1.07 GB, spill 0.12 -> 0.09 GB, read 2.12 -> 2.11 GB, longest task 269 -> 264 s, peak JVM execution memory of a task 990 -> 755 MB; with hot keys, at 1 GB of input CPU 1151 -> 874 s, shuffle 0.17 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 45 -> 47 s, peak JVM execution memory of a task 271 -> 273 MB.

@@ -89,10 +89,14 @@ class LiveWindows:
         """The windows that close, with the status ok, and the instants that come too late.
 
         Only *ticks* carry an event time: the latest receipt that a task saw, or an ending. So the watermark moves,
-        but Spark drops no reading behind it unseen.
+        but Spark drops no reading behind it unseen. The watermark is one batch behind, so an instant also carries the
+        one that its tick will bring. Its segment then closes those windows at once, and needs no second call for them.
         """
         tolerance_ms = self.tolerance_ms
 
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _instants_and_ticks(batches, tolerance_ms)
+
         def advance(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             return _advance(key[0], frames, state, tolerance_ms)
 
@@ -100,7 +104,7 @@ class LiveWindows:
         endings = self.spark.readStream.schema("tick timestamp_ltz").parquet(f"{self.folder}/_endings")
         return (
             readings.select("tmc", "time_ms", "speed", "line_id", "received_at")
-            .mapInArrow(_instants_and_ticks, f"{INSTANT_SCHEMA}, line_id long, tick timestamp_ltz")
+            .mapInArrow(merge, f"{INSTANT_SCHEMA}, line_id long, next_watermark long, tick timestamp_ltz")
             .unionByName(endings, allowMissingColumns=True)
             .withWatermark("tick", f"{tolerance_ms} milliseconds")
             .where("tick IS NULL")
@@ -109,12 +113,15 @@ class LiveWindows:
         )
 
 
-def _instants_and_ticks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _instants_and_ticks(batches: Iterator[pa.RecordBatch], tolerance_ms: int) -> Iterator[pa.RecordBatch]:
     totals = [("speed", "count"), ("speed", "sum"), ("speed", "min"), ("line_id", "min")]
     for batch in batches:
         merged = pa.Table.from_batches([batch]).group_by(["tmc", "time_ms"], use_threads=False).aggregate(totals)
-        tick = pa.table({"tick": pa.repeat(pc.max(batch["received_at"]), 1)})
-        parts = [merged.rename_columns(["tmc", *_INSTANT, "line_id"]), tick]
+        receipt = pc.max(batch["received_at"])
+        # Like Spark's own, a watermark of 0 stands for none.
+        watermark = pa.repeat(max((receipt.value or 0) // 1000 - tolerance_ms, 0), merged.num_rows)
+        instants = merged.rename_columns(["tmc", *_INSTANT, "line_id"]).append_column("next_watermark", watermark)
+        parts = [instants, pa.table({"tick": pa.repeat(receipt, 1).drop_null()})]
         yield from pa.concat_tables(parts, promote_options="default").to_batches()
 
 
@@ -125,20 +132,21 @@ def _advance(tmc: str, frames: Iterator[pd.DataFrame], state: GroupState, tolera
     """
     final, _, stored = state.getOption or (_LONG_AGO, None, b"")
     final = max(final, state.getCurrentWatermarkMs() or _LONG_AGO)
-    parts = [np.frombuffer(stored, np.int64).reshape(-1, len(_INSTANT))]
+    parts, next_watermark = [np.frombuffer(stored, np.int64).reshape(-1, len(_INSTANT))], 0
     for frame in () if state.hasTimedOut else frames:
         fresh = np.column_stack([frame[name].to_numpy(np.int64) for name in _INSTANT])
         if (late := fresh[:, 0] < final).any():
             yield _emitted("late", tmc, fresh[late, 0], *fresh[late, :3].T, frame["line_id"].to_numpy()[late])
         parts.append(fresh[~late])
+        next_watermark = max(next_watermark, int(frame["next_watermark"].to_numpy().max()))
         if sum(map(len, parts)) > 2 * len(parts[0]):
             parts = [_merged(parts)]
     if len(instants := _merged(parts)) == 0:
         return
 
-    # The watermark is one batch behind, but the latest reading tells how late its own receipt was at least.
+    # Even without a tick, the latest reading tells how late its own receipt was at least.
     latest = int(instants[-1, 0])
-    final = max(final, latest - 2 * tolerance_ms)
+    final = max(final, latest - 2 * tolerance_ms, next_watermark or _LONG_AGO)
     ready, waiting = np.split(instants, [np.searchsorted(instants[:, 0], final)])
     if len(ready):
         timeline = Timeline(*ready.T, WINDOW_MS)

@@ -91,6 +91,32 @@ def test_the_watermark_closes_a_silent_segment_and_a_busy_one_keeps_little_state
     assert n_instants == {"silent": 0, "busy": 602}
 
 
+def test_windows_close_in_the_batch_that_makes_them_final(spark, tmp_path):
+    def line(tmc, second, received=True):
+        at = START + timedelta(seconds=second)
+        text = f"{tmc}\t{at:%Y-%m-%d %H:%M:%S}.000\t10"
+        return {"line_id": second, "received_at": at if received else None, "line": text}
+
+    def windows():
+        return sorted(tuples(live.windows.read().select("tmc", "n_readings")))
+
+    odd = [line("", 0), line("", 0), line("", 300, received=False), {**line("", 1), "line": None}]
+    table = pa.Table.from_pylist([*odd, line("a", 0), line("a", 300), line("b", 100), line("b", 400), line("c", 1000)])
+    deliver(table, tmp_path / "in", 1)
+    lines, live = stream_files(spark, tmp_path / "in", "traffic_lines", 1), LiveWindows(spark, tmp_path / "job")
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        live.follow(lines)
+    assert windows() == [("", 3), ("a", 2)]
+    commits = (tmp_path / "job/output/_spark_metadata").glob("[0-9]*")
+    assert [commit.name for commit in commits if "kind=window" in commit.read_text()] == ["0"]
+
+    # A reading right at the watermark is not late, and needs no receipt time.
+    deliver(pa.Table.from_pylist([line("b", 400, received=False)], table.schema), tmp_path / "in", 1, first=1)
+    live.finish(lines)
+    assert windows() == [("", 3), ("a", 2), ("b", 2)]
+    assert [row.status for row in live.rejected.read().collect()] == ["short"]
+
+
 def test_a_late_reading_replaces_stored_windows(spark, tmp_path):
     def lines(*readings):
         line = "a\t1970-01-01 00:{:02}:00.000\t10"
